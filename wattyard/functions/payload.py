@@ -12,14 +12,21 @@ quoted number from a bare one, and the station rules depend on both differences.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BODY = "body"
 
-_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[0-9][0-9.E-]*+|[^"0-9]++'
+_SPACE = r"[ \t\r\n]*"
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-0\.0(?![0-9])|[0-9][0-9.E-]*+|.'
+
+
+def _allow_repeated_keys(messages: DataFrame) -> None:
+    """Spark calls an object with a repeated key malformed unless the session says otherwise."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse(messages: DataFrame) -> DataFrame:
@@ -27,18 +34,18 @@ def parse(messages: DataFrame) -> DataFrame:
 
     Spark stops reading after the first value and would pass ``{} junk``. So the payload is parsed as
     the first element of an array whose second is its own hash: only a single, complete value leaves
-    the hash in that place.
+    the hash in that place. ``body`` is that array, because taking the value out would copy it.
     """
     if BODY in messages.columns:
         return messages
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _allow_repeated_keys(messages)
     sealed = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
     intact = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(payload)"
     # Exploding a one-element array keeps the optimizer from copying the parse into every filter that
     # reads the result, while filters on the other columns still reach the scan.
     return (
         messages.withColumn("_sealed", F.expr(f"explode(array({sealed}))"))
-        .withColumn(BODY, F.expr(f"explode(array(if({intact}, variant_get(_sealed, '$[0]'), null)))"))
+        .withColumn(BODY, F.expr(f"explode(array(if({intact}, _sealed, null)))"))
         .drop("_sealed")
     )
 
@@ -57,7 +64,7 @@ def extract(messages: DataFrame, **fields: Column) -> DataFrame:
 def _get(key: str, as_type: str = "variant") -> str:
     if not key.isidentifier():
         raise ValueError(f"not a plain payload key: {key!r}")
-    return f"try_variant_get({BODY}, '$.{key}', '{as_type}')"
+    return f"try_variant_get({BODY}, '$[0].{key}', '{as_type}')"
 
 
 def _if_quoted(key: str) -> str:
@@ -66,10 +73,11 @@ def _if_quoted(key: str) -> str:
 
 
 def _number(key: str) -> str:
-    value = _get(key, "double")
     # The cast alone would also take Java spellings such as "1d" and "0x1p3".
-    plain = f"({_if_quoted(key)} rlike '[^ 0-9eE+.-]') is not true"
-    return f"if({value} > double('-inf') and {value} < double('inf') and {plain}, {value}, null)"
+    junk = f"{_if_quoted(key)} rlike '[^ 0-9eE+.-]'"
+    # Modulo infinity keeps a finite value and makes the others NaN, without reading the key a second time.
+    finite = f"nanvl({_get(key, 'double')} % double('inf'), null)"
+    return f"if({junk}, null, {finite})"
 
 
 def _or_default(value: str, key: str, default: object) -> Column:
@@ -85,12 +93,12 @@ def is_readable() -> Column:
 
 def is_object() -> Column:
     """The payload is a JSON object, possibly an empty one."""
-    return is_readable() & F.expr(r"startswith(trim(leading ' \t\r\n' from payload), '{')")
+    return is_readable() & (F.col("payload").startswith("{") | F.col("payload").rlike(rf"\A{_SPACE}\{{"))
 
 
 def has_any_key() -> Column:
     """The payload is an object other than ``{}``."""
-    return F.expr(f"(size(try_cast({BODY} as map<string, variant>)) > 0) is true")
+    return F.coalesce(F.size(entries()) > 0, F.lit(False))
 
 
 def has(key: str) -> Column:
@@ -126,11 +134,9 @@ def is_set(key: str) -> Column:
     return F.expr(f"{_get(key, 'double')} <=> 1 and {_if_quoted(key)} is null")
 
 
-def entries(without: Iterable[str] = ()) -> Column:
+def entries() -> Column:
     """An object's keys and values as a map; null for other payloads."""
-    everything = F.expr(f"try_cast({BODY} as map<string, variant>)")
-    dropped = list(without)
-    return F.map_filter(everything, lambda key, _: ~key.isin(dropped)) if dropped else everything
+    return F.expr(f"try_variant_get({BODY}, '$[0]', 'map<string, variant>')")
 
 
 def json_type(value: str) -> Column:
@@ -142,10 +148,28 @@ def json_type(value: str) -> Column:
     )
 
 
-def with_keys(values: Mapping[str, Column]) -> Column:
-    """An object payload as JSON text, with ``values`` added or replaced. SQL null becomes JSON null."""
-    added = [part for key, value in values.items() for part in (F.lit(key), value.cast("variant"))]
-    return F.to_json(F.map_concat(entries(without=values), F.create_map(*added)))
+def _extended(members: Column) -> Column:
+    """The payload with the members of another JSON object at its end. This is JSON only if it was an object."""
+    unclosed = F.regexp_extract("payload", rf"(?s)\A(.*)\}}{_SPACE}\z", 1)
+    is_empty = F.col("payload").rlike(rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z")
+    return F.when(is_empty, members).otherwise(F.concat(unclosed, F.lit(","), F.substr(members, F.lit(2))))
+
+
+def write_keys(messages: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
+    """Write the columns ``keys`` into the payloads selected by ``where``, which must be readable objects.
+
+    The values are added at the end of the text, which otherwise stays as it is. Only if a key is then
+    repeated is the payload parsed and printed anew, which keeps the last value of each.
+    """
+    _allow_repeated_keys(messages)
+    extended = _extended(F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}))
+    unique = "if(size(array_distinct(_keys)) < size(_keys), to_json(parse_json(_extended)), _extended)"
+    return (
+        messages.withColumn("_extended", F.when(where, extended))
+        .withColumn("_keys", F.json_object_keys("_extended"))
+        .withColumn("payload", F.coalesce(F.expr(unique), "payload"))
+        .drop("_extended", "_keys")
+    )
 
 
 def _plain_decimal(token: Column) -> Column:
@@ -159,19 +183,26 @@ def _plain_decimal(token: Column) -> Column:
         .otherwise(F.overlay(digits, F.lit("."), whole + 1, 0))
     )
     return (
-        F.when(token.rlike(r"\A[0-9]+\.0\z"), F.substring_index(token, ".", 1))
+        F.when(token == "-0.0", zero)
+        .when(token.rlike(r"\A[0-9]+\.0\z"), F.substring_index(token, ".", 1))
         .when(token.rlike(r"\A[0-9].*E"), expanded)
         .otherwise(token)
     )
 
 
-def sorted_json(without: Iterable[str] = ()) -> Column:
-    """An object payload as compact JSON text with sorted keys at every depth; null for other payloads."""
-    return F.to_json(F.to_variant_object(entries(without)))
+def with_content(messages: DataFrame, ignoring: Sequence[str]) -> DataFrame:
+    """Replace ``payload`` with ``content``, a text that is equal exactly for payloads that say the same.
 
-
-def with_plain_numbers(compact_json: Column) -> Column:
-    """Spell equal numbers alike in the output of :func:`sorted_json`, so that ``1e2`` matches ``100``."""
-    respelled = F.transform(F.regexp_extract_all(compact_json, F.lit(_JSON_TOKEN), 0), _plain_decimal)
-    has_doubles = compact_json.rlike(r"\.(0[,\]}]|[0-9]+E)")
-    return F.when(has_doubles, F.array_join(respelled, "")).otherwise(compact_json)
+    Objects are compared as JSON values, apart from the top-level keys ``ignoring``: key order, spacing and
+    the spelling of numbers do not matter. Any other payload is its own content.
+    """
+    blanked = _extended(F.lit(json.dumps(dict.fromkeys(ignoring, 0))))
+    printed = extract(
+        messages.drop(BODY).withColumns({"content": F.col("payload"), "payload": blanked}),
+        _sorted=F.expr(f"variant_get({BODY}, '$[0]', 'string')"),
+    )
+    # Printing sorts the keys and spells equal numbers alike, except for those that had an exponent.
+    has_doubles = F.col("_sorted").rlike(r"\.(0[,\]}]|[0-9]+E)")
+    respelled = F.array_join(F.transform(F.regexp_extract_all("_sorted", F.lit(_JSON_TOKEN), 0), _plain_decimal), "")
+    content = F.coalesce(F.when(has_doubles, respelled), "_sorted", "content")
+    return printed.withColumn("content", content).drop("payload", BODY, "_sorted")

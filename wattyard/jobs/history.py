@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from wattyard.functions import clock, topics
 from wattyard.operators import duplicates, readings
 from wattyard.session import materialize
-from wattyard.sources import replay, schemas, sinks, tables
+from wattyard.sources import database, replay, schemas, sinks, tables
 
 #: Import batches overlap by this share, so that a row near a boundary is seen twice rather than never.
 _BATCH_OVERLAP = 0.05
@@ -47,6 +48,19 @@ def import_history(spark: SparkSession, source: str, output: str, batches: int =
     return import_rows(tables.read_checked(spark, source, schemas.HISTORY), output, batches)
 
 
+def import_database(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    output: str,
+    connections: int = 32,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Move a database's history into ``history``. The database is read once, however often its rows are used."""
+    rows = database.read_database_history(spark, url, table, connections, properties)
+    return import_rows(materialize(rows, "database-export"), output)
+
+
 def remove_double_writes(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the ``history`` without the second copies of messages, and list those in ``removed``."""
     history = tables.read_history(spark, source)

@@ -30,7 +30,7 @@ def backfill(spark: SparkSession, source: str, output: str, unguarded: bool = Fa
     accepted = ingest.kept(screened)
     totals = energy.software_energy(accepted, max_gap_s=None if unguarded else energy.MAX_GAP_S)
     keys = ["sw_calculated_energy"] if unguarded else energy.LOGGER_KEYS
-    enriched = energy.with_other_topics(totals, accepted, keys)
+    enriched = energy.enrich_payload(totals, accepted, keys)
     return sinks.replace_days(enriched.select(*MESSAGE_COLUMNS), f"{output}/history")
 
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattyard.functions.clock import TIME_ORDER
 from wattyard.operators import history, live, packs, sketches
-from wattyard.session import cached
 from wattyard.sources import sinks, tables
 
 _PACK_TIME = ("station_id", "bms_id", *TIME_ORDER)
@@ -32,12 +32,11 @@ def station_report(spark: SparkSession, source: str, output: str, day: dt.date |
     """Write the daily ``station_report`` with the ``load_series``, ``pack_list`` and ``pack_traces`` behind it."""
     messages = tables.read_history(spark, source, day)
     sinks.replace_series(history.station_history(messages), f"{output}/load_series", day, sinks.STATION_TIME)
-    with cached(history.battery_traces(messages)) as traces:
-        sinks.replace_series(traces, f"{output}/pack_traces", day, _PACK_TIME)
-        listed = traces.select(*history.PACK_DAY).distinct()
-        sinks.replace_report(listed, f"{output}/pack_list", day, ["station_id", "bms_id"])
-        report = history.station_day_report(messages, listed)
-        return sinks.replace_report(report, f"{output}/station_report", day, ["station_id"])
+    traces = sinks.replace_series(history.battery_traces(messages), f"{output}/pack_traces", day, _PACK_TIME)
+    logged = tables.on_day(traces, day).select(*history.PACK_DAY).distinct()
+    listed = sinks.replace_report(logged, f"{output}/pack_list", day, ["station_id", "bms_id"])
+    report = history.station_day_report(messages, listed if day is None else listed.where(F.col("event_date") == day))
+    return sinks.replace_report(report, f"{output}/station_report", day, ["station_id"])
 
 
 def pack_report(spark: SparkSession, source: str, output: str, day: dt.date | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Recognising the same message twice: stored by two writers, or delivered again by the broker.
 
-Messages are compared by a SHA-256 digest, so that the sorts move 32 bytes in place of each payload.
+Messages are compared by 128 bits of a SHA-256 digest, so that the sorts move 16 bytes in place of each payload.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ def fingerprint(content: Column) -> Column:
     """A digest of a message's topic and ``content``, in which null differs from empty."""
     # The topic's length marks where it ends, and the sign whether any content follows.
     header = F.concat(F.length("topic").cast("string"), F.when(content.isNull(), "-").otherwise("+"), "topic")
-    return F.unhex(F.sha2(F.concat(header.cast("binary"), F.coalesce(content.cast("binary"), F.lit(b""))), 256))
+    message = F.concat(header.cast("binary"), F.coalesce(content.cast("binary"), F.lit(b"")))
+    return F.unhex(F.substring(F.sha2(message, 256), 1, 32))
 
 
 def double_writes(history: DataFrame, within_s: float = DOUBLE_WRITE_S) -> DataFrame:
@@ -30,9 +31,8 @@ def double_writes(history: DataFrame, within_s: float = DOUBLE_WRITE_S) -> DataF
     Twins have the same station, topic and content. Objects are compared as JSON values, without the energy
     keys that each writer fills in by its own formula. Other payloads are compared as text.
     """
-    normalised = payload.extract(history, as_json=payload.sorted_json(without=LOGGER_KEYS))
-    content = F.coalesce(payload.with_plain_numbers(F.col("as_json")), "payload")
-    digests = normalised.select("seq", "station_id", "created_at", fingerprint(content).alias("digest"))
+    contents = payload.with_content(history, ignoring=LOGGER_KEYS)
+    digests = contents.select("seq", "station_id", "created_at", fingerprint(F.col("content")).alias("digest"))
     return (
         scan(digests, ["station_id", "digest"], previous=["created_at", "seq"])
         .where(since_previous() <= within_s * clock.SECOND)

@@ -46,10 +46,9 @@ def through_day(daily_value: str) -> Column:
     return F.sum(daily_value).over(Window.partitionBy("station_id").orderBy("event_date"))
 
 
-def power_readings(messages: DataFrame) -> DataFrame:
-    """The meter messages with their ``watts`` and ``meter_wh``."""
-    readings = payload.extract(messages.where(topics.is_meter()), watts=meter.watts(), meter_wh=meter.meter_wh())
-    return readings.select(*MESSAGE_COLUMNS, "watts", "meter_wh")
+def power_fields() -> dict[str, Column]:
+    """What the running total needs from a payload: ``watts`` and ``meter_wh``, null on other topics."""
+    return {"watts": F.when(topics.is_meter(), meter.watts()), "meter_wh": F.when(topics.is_meter(), meter.meter_wh())}
 
 
 def with_logger_values(totals: DataFrame) -> DataFrame:
@@ -69,26 +68,19 @@ def software_energy(messages: DataFrame, max_gap_s: float | None = MAX_GAP_S) ->
     ``max_gap_s=None`` gives the unguarded formula.
     """
     total = running_sum(held_energy(max_gap_s))
-    readings = power_readings(messages)
+    readings = payload.extract(messages.where(topics.is_meter()), **power_fields()).drop(payload.BODY)
     return with_logger_values(
         scan(readings, ["station_id"], previous=["created_at", "watts"], running={"microjoules": total})
     )
 
 
-def enrich_payload(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Write the columns ``keys`` into the payload, replacing keys of those names and keeping all others.
+def enrich_payload(meter_rows: DataFrame, messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Write the columns ``keys`` of ``meter_rows`` into their payloads, and add the other topics of ``messages``.
 
-    Rows in which the first of these columns is null keep their payload text as it is.
+    Keys of the same names are replaced and all others kept. A meter row whose first value is null keeps its
+    payload. The other topics join in only here, so that they bypass the shuffle that the totals need.
     """
-    rewritten = payload.with_keys({key: F.col(key) for key in keys})
-    # Only the payloads that change are parsed.
-    changing = messages.withColumns({"_original": F.col("payload"), "payload": F.expr(f"nvl2({keys[0]}, payload, null)")})
-    return payload.parse(changing).withColumn("payload", F.coalesce(rewritten, "_original")).select(*messages.columns)
-
-
-def with_other_topics(meter_rows: DataFrame, messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Enrich ``meter_rows`` with ``keys`` and add the rest of ``messages``, which need no shuffle."""
-    enriched = enrich_payload(meter_rows.select(*MESSAGE_COLUMNS, *keys), keys)
+    enriched = payload.write_keys(meter_rows.select(*MESSAGE_COLUMNS, *keys), keys, F.col(keys[0]).isNotNull())
     others = messages.where(~topics.is_meter()).select(*MESSAGE_COLUMNS)
     return enriched.unionByName(others, allowMissingColumns=True)
 
@@ -104,14 +96,12 @@ def stamped_values(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return payload.extract(meter_payloads, **values).drop("payload", payload.BODY)
 
 
-def uptime_readings(messages: DataFrame) -> DataFrame:
-    """Meter messages with their ``watts`` and heartbeats with their ``reported_uptime``, null where unusable."""
-    readings = payload.extract(
-        messages.where(topics.is_meter() | topics.is_heartbeat()),
-        watts=F.when(topics.is_meter() & payload.is_object(), meter.watts()),
-        reported_uptime=F.when(topics.is_heartbeat() & payload.is_object(), meter.uptime_s()),
-    )
-    return readings.select(*MESSAGE_COLUMNS, "watts", "reported_uptime")
+def uptime_fields() -> dict[str, Column]:
+    """A meter message's ``watts`` and a heartbeat's ``reported_uptime``, null where they are unusable."""
+    return {
+        "watts": F.when(topics.is_meter() & payload.is_object(), meter.watts()),
+        "reported_uptime": F.when(topics.is_heartbeat() & payload.is_object(), meter.uptime_s()),
+    }
 
 
 def with_uptime_value(readings: DataFrame) -> DataFrame:
@@ -123,9 +113,9 @@ def with_uptime_value(readings: DataFrame) -> DataFrame:
 
 def uptime_energy(messages: DataFrame) -> DataFrame:
     """Each meter message with the uptime of the last usable heartbeat before it, and power times that uptime."""
-    carried = scan(
-        uptime_readings(messages), ["station_id"], running={"uptime_s": running_last(F.col("reported_uptime"))}
-    )
+    relevant = messages.where(topics.is_meter() | topics.is_heartbeat())
+    readings = payload.extract(relevant, **uptime_fields()).drop(payload.BODY)
+    carried = scan(readings, ["station_id"], running={"uptime_s": running_last(F.col("reported_uptime"))})
     return with_uptime_value(carried.where(topics.is_meter()))
 
 

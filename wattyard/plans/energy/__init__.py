@@ -36,7 +36,7 @@ def unguarded_energy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted messages with the energy values written into meter payloads, and each payload's keys."""
     accepted = _accepted(spark, data_dir)
-    enriched = energy.with_other_topics(energy.software_energy(accepted), accepted, energy.LOGGER_KEYS)
+    enriched = energy.enrich_payload(energy.software_energy(accepted), accepted, energy.LOGGER_KEYS)
     keys = F.sort_array(F.array_distinct(F.coalesce(F.json_object_keys("payload"), F.array())))
     return enriched.select("seq", "station_id", "topic", "payload", keys.alias("payload_keys"), *energy.LOGGER_KEYS)
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattyard.functions import clock, topics
+from wattyard.functions import clock
 from wattyard.functions.clock import TIME_ORDER
 from wattyard.jobs import compaction, reports
 from wattyard.jobs import history as history_jobs
@@ -23,11 +23,6 @@ def _stored_by_day(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _meter_messages_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sort reads its input twice, so it comes before the parsing, which keeps the order."""
-    return Dataset(spark, data_dir).history().where(topics.is_meter()).orderBy("station_id", *TIME_ORDER)
-
-
 def history_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is stored per station and day after importing the history in overlapping batches."""
     output = scratch_folder(spark, "import")
@@ -52,12 +47,12 @@ def double_write_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's load and energy series in time order, tolerant of older key names."""
-    return history.station_history(_meter_messages_in_order(spark, data_dir))
+    return sinks.in_order(history.station_history(Dataset(spark, data_dir).history()), *sinks.STATION_TIME)
 
 
 def production_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's load and energy series in time order, with missing values left null."""
-    return history.production_history(_meter_messages_in_order(spark, data_dir))
+    return sinks.in_order(history.production_history(Dataset(spark, data_dir).history()), *sinks.STATION_TIME)
 
 
 def distinct_packs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +64,7 @@ def battery_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge, voltage and current traces that operators asked for, each in time order."""
     data = Dataset(spark, data_dir)
     traces = history.requested(history.battery_traces(data.history()), data.requests())
-    return traces.orderBy(*history.PACK_DAY, *TIME_ORDER)
+    return sinks.in_order(traces, *history.PACK_DAY, *TIME_ORDER)
 
 
 def daily_station_report(spark: SparkSession, data_dir: str) -> DataFrame:

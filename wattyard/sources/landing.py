@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from wattyard.functions import topics
-from wattyard.sources import schemas
+from wattyard.sources import schemas, tables
 
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _READ_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
-_WRAPPED = StructType([StructField("record", schemas.MESSAGES), StructField("corrupt", StringType())])
+_WRAPPED = StructType().add("record", schemas.MESSAGES).add("whole", BooleanType()).add("corrupt", StringType())
 _REQUIRED = ("seq", "station_id", "created_at", "topic")
 
 
@@ -28,20 +28,28 @@ def land_messages(messages: DataFrame, folder: str, files: int | None = None) ->
     records.write.mode("append").options(**_WRITE_OPTIONS).json(folder)
 
 
-def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Every landed ``line`` with its ``file``, and its ``record``, which is null if it does not fit the schema."""
-    lines = (spark.readStream if streaming else spark.read).text(folder)
+def _parsed(lines: DataFrame) -> DataFrame:
     # Wrapped in an object, a line fails to parse if anything follows its record, such as a second one.
-    wrapped = F.concat(F.lit('{"record":'), "value", F.lit("}"))
+    wrapped = F.concat(F.lit('{"record":'), "value", F.lit(',"whole":true}'))
     parsed = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("value").alias("line"),
         F.inline(F.array(F.from_json(wrapped, _WRAPPED, _READ_OPTIONS))),
     )
-    fits = F.expr(" and ".join(["corrupt is null", *(f"record.{name} is not null" for name in _REQUIRED)]))
+    fits = F.expr(" and ".join(["corrupt is null and whole", *(f"record.{name} is not null" for name in _REQUIRED)]))
     return parsed.select("file", "line", F.when(fits, F.col("record")).alias("record"))
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed ``line`` with its ``file``, and its ``record``, which is null if it does not fit the schema."""
+    return _parsed(spark.read.text(folder))
+
+
+def follow_lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """Like :func:`read_lines`, as a stream that takes at most ``max_bytes`` of files per batch."""
+    return _parsed(tables.stream_reader(spark, max_bytes).text(folder))
+
+
 def subscribed_records(lines: DataFrame, root: str = topics.ROOT) -> DataFrame:
     """The messages under the topic root among the lines of :func:`read_lines`."""
     return lines.where(F.col("record").isNotNull()).select("record.*").where(topics.is_subscribed(root))
@@ -56,4 +64,4 @@ def message_source(
     spark: SparkSession, folder: str, root: str = topics.ROOT, streaming: bool = False
 ) -> DataFrame:
     """The landed messages under the topic root, in batch or as a stream. Payloads are not inspected."""
-    return subscribed_records(read_lines(spark, folder, streaming), root)
+    return subscribed_records((follow_lines if streaming else read_lines)(spark, folder), root)

@@ -30,6 +30,14 @@ def _day_writer(rows: DataFrame, sort_by: Sequence[str]) -> DataFrameWriter:
     return arranged.write.partitionBy("event_date")
 
 
+def in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort rows that are costly to compute, such as parsed ones. A huge key is spread over many partitions.
+
+    A sort reads its input twice, first for a sample. Behind a shuffle, the rows are computed only once.
+    """
+    return rows.repartition(*order).orderBy(*order)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a table whole, and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
@@ -55,13 +63,15 @@ def replace_report(rows: DataFrame, path: str, day: dt.date | None, sort_by: Seq
     return _read_back(rows, path)
 
 
-def replace_series(rows: DataFrame, path: str, day: dt.date | None, order: Sequence[str]) -> None:
+def replace_series(rows: DataFrame, path: str, day: dt.date | None, order: Sequence[str]) -> DataFrame:
     """Like :func:`replace_report`, but sorted throughout: a day's files, in name order, continue each other."""
+    series = in_order(rows, "event_date", *order)
     if day is None:
-        writer = rows.orderBy("event_date", *order).write.partitionBy("event_date")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        writer = series.write.partitionBy("event_date").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(path)
     else:
-        rows.drop("event_date").orderBy(*order).write.mode("overwrite").parquet(f"{path}/event_date={day}")
+        series.drop("event_date").write.mode("overwrite").parquet(f"{path}/event_date={day}")
+    return _read_back(rows, path)
 
 
 def append_days(rows: DataFrame, path: str) -> None:

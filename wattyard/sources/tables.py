@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wattyard.functions import clock
@@ -84,16 +85,17 @@ def read_rack_layout(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.RACK_LAYOUT)
 
 
-def follow(spark: SparkSession, path: str, schema: StructType, max_bytes: int | None = None) -> DataFrame:
-    """Stream the Parquet files that appear in a folder.
+def stream_reader(spark: SparkSession, max_bytes: int | None) -> DataStreamReader:
+    """A file stream reader whose micro-batches hold at most ``max_bytes`` of files, if that is given.
 
-    ``max_bytes`` bounds a micro-batch. Files are then taken oldest first, so services that work in
-    arrival order need them to be written in that order.
+    Files are then taken oldest first, so services that work in arrival order need them written in that order.
     """
-    reader = spark.readStream.schema(schema)
-    if max_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(path).select(*schema.names)
+    return spark.readStream if max_bytes is None else spark.readStream.option("maxBytesPerTrigger", max_bytes)
+
+
+def follow(spark: SparkSession, path: str, schema: StructType, max_bytes: int | None = None) -> DataFrame:
+    """Stream the Parquet files that appear in a folder, or in its folders of days."""
+    return stream_reader(spark, max_bytes).schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 def landed_at() -> Column:

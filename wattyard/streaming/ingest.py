@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattyard.functions import clock, topics
+from wattyard.functions import clock, payload, topics
 from wattyard.operators import duplicates, energy, ingest
 from wattyard.operators.joins import lookup
 from wattyard.operators.latest import latest
@@ -20,12 +22,22 @@ REDELIVERY_S = 10
 OVERDUE_S = 600
 
 
-def _ingest_step(screened: DataFrame, walked: DataFrame, enriched: DataFrame, keys: tuple[str, ...]) -> Step:
-    history = energy.with_other_topics(enriched.where(F.col("fresh") & topics.is_meter()), ingest.kept(screened), keys)
+def _screened(messages: DataFrame, strict: bool, fields: dict[str, Column]) -> DataFrame:
+    """Validate and read each message once, keeping only what the steps of a batch need."""
+    return (
+        ingest.screen(messages, strict)
+        .withColumns({**fields, "received": F.expr("nvl2(reason, received, null)")})
+        .drop(payload.BODY)
+    )
+
+
+def _ingest_step(batch: DataFrame, walked: DataFrame, stamped: DataFrame, keys: Sequence[str]) -> Step:
+    meter_rows = stamped.where(F.col("fresh") & topics.is_meter())
+    history = energy.enrich_payload(meter_rows, batch.where("reason is null"), keys)
     return Step(
         shared=walked,
         carried=latest(walked.drop("topic", "payload"), ["station_id"], RESUMED_ORDER),
-        appended={"history": history.select(*MESSAGE_COLUMNS), "quarantine": ingest.refused(screened)},
+        appended={"history": history.select(*MESSAGE_COLUMNS), "quarantine": ingest.refused(batch)},
     )
 
 
@@ -38,19 +50,20 @@ def start_logger(
     interval starts from. Totals survive restarts. A backfill puts late messages in their place in time.
     """
 
-    def step(screened: DataFrame, carried: DataFrame) -> Step:
+    def step(batch: DataFrame, carried: DataFrame) -> Step:
+        readings = batch.where("reason is null").where(topics.is_meter()).drop("received", "reason")
         total = running_sum(F.when(F.col("fresh"), energy.held_energy(max_gap_s)).otherwise(F.col("microjoules")))
         totals = scan(
-            resumed(carried, energy.power_readings(ingest.kept(screened))),
+            resumed(carried, readings),
             ["station_id"],
             RESUMED_ORDER,
             previous=["created_at", "watts"],
             running={"microjoules": total},
         )
-        return _ingest_step(screened, totals, energy.with_logger_values(totals), energy.LOGGER_KEYS)
+        return _ingest_step(batch, totals, energy.with_logger_values(totals), energy.LOGGER_KEYS)
 
     last_sample = "station_id string, seq bigint, created_at timestamp, watts double, microjoules double"
-    return start_carrying(ingest.screen(messages), output, every, last_sample, step)
+    return start_carrying(_screened(messages, True, energy.power_fields()), output, every, last_sample, step)
 
 
 def start_uptime_logger(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -59,17 +72,18 @@ def start_uptime_logger(messages: DataFrame, output: str, every: str | None = No
     Unreadable messages go to ``quarantine``. A meter message without a usable power is stored unchanged.
     """
 
-    def step(screened: DataFrame, carried: DataFrame) -> Step:
+    def step(batch: DataFrame, carried: DataFrame) -> Step:
+        readings = batch.where("reason is null").where(topics.is_meter() | topics.is_heartbeat())
         uptimes = scan(
-            resumed(carried, energy.uptime_readings(ingest.kept(screened))),
+            resumed(carried, readings.drop("received", "reason")),
             ["station_id"],
             RESUMED_ORDER,
             running={"uptime_s": running_last(F.coalesce("reported_uptime", "uptime_s"))},
         )
-        return _ingest_step(screened, uptimes, energy.with_uptime_value(uptimes), ("sw_calculated_energy",))
+        return _ingest_step(batch, uptimes, energy.with_uptime_value(uptimes), ["sw_calculated_energy"])
 
     last_uptime = "station_id string, seq bigint, uptime_s bigint"
-    return start_carrying(ingest.screen(messages, strict=False), output, every, last_uptime, step)
+    return start_carrying(_screened(messages, False, energy.uptime_fields()), output, every, last_uptime, step)
 
 
 def start_redelivery_filter(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
