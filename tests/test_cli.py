@@ -38,7 +38,9 @@ def test_a_job_with_a_time(spark, run, tmp_path, output):
 def test_a_service_on_landed_files(spark, run, awkward_dir, tmp_path, output):
     data = Dataset(spark, awkward_dir)
     landing.land_messages(data.messages(), f"{tmp_path}/landed")
+    (tmp_path / "landed" / "cut-off.json").write_text('{"seq":')
     run(f"live-views --source {tmp_path}/landed --landed --layout {data.layout_path} --output {output} --once")
+    assert values(spark.read.parquet(f"{output}/unfit_lines"), "line", by=None) == ['{"seq":']
     assert_same_rows(live.live_summary(spark, output), defined_result(streams.stream_live_views, awkward_dir))
 
 

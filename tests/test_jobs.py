@@ -62,6 +62,9 @@ def test_an_import_refuses_a_missing_column(spark, data, tmp_path, output):
     data.history().drop("topic").write.parquet(str(tmp_path / "in"))
     with pytest.raises(ValueError, match="topic"):
         history_jobs.import_history(spark, str(tmp_path / "in"), output)
+    save(tmp_path / "in" / "a-complete-file.parquet", [message(0, METER, "{}")], schemas.HISTORY)
+    with pytest.raises(ValueError, match="some input rows lack"):
+        history_jobs.import_history(spark, str(tmp_path / "in"), output)
 
 
 @pytest.mark.parametrize(("stored", "complaint"), [([1], "-1 rows"), ([1, 2, 2], r"\+1 rows")])

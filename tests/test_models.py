@@ -160,6 +160,11 @@ def test_clusters_fill_up_when_packs_differ_in_temperature_alone(spark, tmp_path
     assert grouped.cluster.nunique() == len(set(zip(grouped.mean_temp // 10, grouped.cluster))) == len(tens)
 
 
+def test_a_few_outliers_among_many_equal_packs_get_the_spare_clusters(spark):
+    profiles = spark.range(1000).selectExpr("90d as mean_soh", "if(id < 4, id, 0d) as mean_temp", "9d as mean_current")
+    assert condition.assign_clusters(profiles).select("cluster").distinct().count() == 4
+
+
 def test_planted_anomalies_rank_first_for_the_right_reasons(spark, tmp_path, output):
     rng, rows = random.Random(4), []
     for slot in range(40):

@@ -52,6 +52,20 @@ def test_reading_one_day_opens_no_other_day(spark, output):
     assert values(tables.read_history(spark, output, day(9)), "seq") == []
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        sinks.replace_table(on_days(spark, 1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+@pytest.mark.parametrize(("files", "spread"), [(1, True), (20, False)])
+def test_only_a_table_with_too_few_row_groups_is_shuffled_on_reading(spark, capsys, output, files, spread):
+    spark.range(100_000, numPartitions=files).toDF("seq").write.parquet(output)
+    tables.read_history(spark, output).explain()
+    assert ("Exchange" in capsys.readouterr().out) == (spread and spark.sparkContext.defaultParallelism > 2)
+
+
 def test_appending_again_adds_only_what_is_missing(spark, output):
     for numbers in [(), (1, 2), (2, 3), (), (1, 2, 3)]:
         sinks.append_missing(on_days(spark, *numbers), output)

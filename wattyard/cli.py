@@ -97,15 +97,17 @@ def _serve(
     max_bytes: int | None = None,
     **options: object,
 ) -> None:
-    if landed:
-        stream = landing.subscribed_records(landing.follow_lines(spark, source, max_bytes))
-    else:
-        stream = tables.follow(spark, source, schema, max_bytes)
     if "layout" in options:
         options["layout"] = tables.read_rack_layout(spark, options["layout"])
     if once:
         options["every"] = None
-    start(stream, **options).awaitTermination()
+    if landed:
+        lines = landing.follow_lines(spark, source, max_bytes)
+        set_aside = ingest_services.start_unfit_lines(lines, options["output"], options["every"])
+        start(landing.subscribed_records(lines), **options).awaitTermination()
+        set_aside.awaitTermination()
+    else:
+        start(tables.follow(spark, source, schema, max_bytes), **options).awaitTermination()
 
 
 def _query(spark: SparkSession, name: str, data: str, output: str | None) -> None:

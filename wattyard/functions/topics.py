@@ -49,8 +49,8 @@ def is_addressed() -> Column:
 def address() -> dict[str, Column]:
     """Rack and slot number of an addressed topic; ``03`` and ``3`` are the same slot."""
     return {
-        "dcu_id": F.expr("try_cast(split_part(topic, '/', 3) as bigint)"),
-        "slot_id": F.expr("try_cast(split_part(topic, '/', 5) as bigint)"),
+        name: F.expr(f"try_cast(substring_index(substring_index(topic, '/', {segment}), '/', -1) as bigint)")
+        for name, segment in [("dcu_id", 3), ("slot_id", 5)]
     }
 
 

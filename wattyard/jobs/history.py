@@ -35,6 +35,9 @@ def verify_import(source: DataFrame, stored: DataFrame) -> None:
 def import_rows(source: DataFrame, output: str, batches: int = 2) -> DataFrame:
     """Merge ``source`` into ``history`` by ``seq``, batch by batch, and check the row counts of every day."""
     tables.require_columns(source, schemas.HISTORY)
+    # A column that is missing from only some of the files shows as nulls, which Parquet finds from its statistics.
+    if not source.where(" or ".join(f"{name} is null" for name in schemas.HISTORY.names)).isEmpty():
+        raise ValueError(f"some input rows lack one of these columns: {', '.join(schemas.HISTORY.names)}")
     path = f"{output}/history"
     for batch in replay.arrival_batches(source.select(*schemas.HISTORY.names), batches, _BATCH_OVERLAP):
         sinks.append_missing(batch, path)
@@ -72,6 +75,5 @@ def remove_double_writes(spark: SparkSession, source: str, output: str) -> DataF
 def build_slot_table(spark: SparkSession, source: str, output: str, day: dt.date | None = None) -> DataFrame:
     """Write the typed ``slots`` table from the history, and the slot messages it cannot place to ``unaddressed``."""
     history = tables.read_history(spark, source, day)
-    unaddressed = history.where(topics.is_slot() & ~topics.is_addressed()).select("*", clock.event_date())
-    sinks.replace_report(unaddressed, f"{output}/unaddressed", day, sinks.STATION_TIME)
-    return sinks.replace_report(readings.slot_analytics(history), f"{output}/slots", day, sinks.STATION_TIME)
+    sinks.replace_days(history.where(topics.is_slot() & ~topics.is_addressed()), f"{output}/unaddressed", day)
+    return sinks.replace_days(readings.slot_analytics(history), f"{output}/slots", day)

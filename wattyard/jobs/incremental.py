@@ -38,7 +38,7 @@ def refresh_latest_state(spark: SparkSession, source: str, history: str, output:
     """
     snapshot = VersionedTable(spark, f"{output}/latest_state")
     if snapshot.version() < 0:
-        newest = live.latest_per_topic(tables.read_history(spark, history))
+        newest = live.latest_per_topic(tables.read_history(spark, history, spread=False))
         snapshot.replace(newest.withColumn("origin", F.lit("history")), version=0)
     for batch in replay.arrival_batches(tables.read_messages(spark, source), batches):
         merge_latest(snapshot, batch)
@@ -52,10 +52,10 @@ def _per_affected_day(samples: DataFrame) -> DataFrame:
     return samples.withColumn("reach", reach).withColumn("event_date", F.explode(days)).drop("reach")
 
 
-def _day_totals(placed: DataFrame) -> DataFrame:
+def _day_totals(placed: DataFrame, sized_by: DataFrame) -> DataFrame:
     """Messages and energy of each station day, from all the samples that affect it."""
     return (
-        scan(placed, STATION_DAY, previous=["created_at", "watts"])
+        scan(placed, STATION_DAY, previous=["created_at", "watts"], sized_by=sized_by)
         .where(clock.utc_date() == F.col("event_date"))
         .groupBy(*STATION_DAY)
         .agg(F.count("*").alias("meter_messages"), energy.sum_kwh(energy.held_energy()).alias("day_kwh"))
@@ -67,18 +67,19 @@ def merge_daily_energy(messages: DataFrame, samples_path: str, daily: VersionedT
 
     A late sample splits an interval that was already counted, so days cannot simply be added to.
     """
-    spark = messages.sparkSession
-    fresh = ingest.meter_fields(ingest.valid_messages(messages), watts=meter.watts()).select("*", clock.event_date())
-    with cached(fresh):
+    with cached(ingest.meter_fields(ingest.valid_messages(messages), watts=meter.watts())) as fresh:
         sinks.append_missing(fresh, samples_path)
         affected = _per_affected_day(fresh).select(*STATION_DAY).distinct()
         days = tables.days_in(affected)
-        needed = F.col("event_date").isin(*days, *(day - dt.timedelta(1) for day in days))
-        kept = _per_affected_day(spark.read.schema(fresh.schema).parquet(samples_path).where(needed))
-        changed = _day_totals(lookup(kept, affected, STATION_DAY, "left_semi", spread_by=["seq"]))
-        unchanged = daily.read(like=changed).join(affected, list(STATION_DAY), "left_anti")
-        merged = unchanged.select(*changed.columns).unionByName(changed)
-        daily.replace(merged.withColumn("total_kwh", energy.through_day("day_kwh")), daily.version() + 1)
+        with_eves = [day - dt.timedelta(back) for day in days for back in (0, 1)]
+        kept = _per_affected_day(tables.read_days(fresh.sparkSession, samples_path, with_eves, fresh.schema))
+        changed = _day_totals(lookup(kept, affected, STATION_DAY, "left_semi", spread_by=["seq"]), sized_by=kept)
+        unchanged = daily.read(like=changed).join(affected, list(STATION_DAY), "left_anti").select(*changed.columns)
+        merged = unchanged.unionByName(changed).withColumn("total_kwh", energy.through_day("day_kwh"))
+        # Cumulative totals change from the earliest affected day on; the days before it stay as they are stored.
+        first_day = min(days, default=dt.date.max)
+        rewritten = [day for day in daily.days() if day >= first_day]
+        daily.replace_days(merged.where(F.col("event_date") >= first_day), rewritten, daily.version() + 1)
 
 
 def refresh_daily_energy(spark: SparkSession, source: str, output: str, batches: int = 1) -> DataFrame:

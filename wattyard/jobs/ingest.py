@@ -42,6 +42,7 @@ def health_report(spark: SparkSession, source: str, output: str, as_of: dt.datet
 
 def watchdog(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write each station's traffic to ``periods`` and its stalls to ``warnings``."""
-    periods = sinks.replace_table(health.stall_watchdog(tables.read_messages(spark, source)), f"{output}/periods")
+    packets = tables.read_messages(spark, source, spread=False)
+    periods = sinks.replace_table(health.stall_watchdog(packets), f"{output}/periods")
     sinks.replace_table(periods.where("stalled").drop("packets", "stalled"), f"{output}/warnings")
     return periods

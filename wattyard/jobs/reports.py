@@ -19,12 +19,14 @@ _PACK_TIME = ("station_id", "bms_id", *TIME_ORDER)
 
 def station_overview(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace ``overview`` with each station's newest load, energy, supply, status and uptime."""
-    return sinks.replace_table(live.station_overview(tables.read_history(spark, source)), f"{output}/overview")
+    overview = live.station_overview(tables.read_history(spark, source, spread=False))
+    return sinks.replace_table(overview, f"{output}/overview")
 
 
 def rack_grid(spark: SparkSession, source: str, layout: str, output: str) -> DataFrame:
     """Replace ``rack_grid`` with the newest state of every slot in each station's first rack."""
-    grid = live.rack_grid_status(tables.read_history(spark, source), tables.read_rack_layout(spark, layout))
+    messages = tables.read_history(spark, source, spread=False)
+    grid = live.rack_grid_status(messages, tables.read_rack_layout(spark, layout))
     return sinks.replace_table(grid, f"{output}/rack_grid")
 
 
@@ -34,9 +36,9 @@ def station_report(spark: SparkSession, source: str, output: str, day: dt.date |
     sinks.replace_series(history.station_history(messages), f"{output}/load_series", day, sinks.STATION_TIME)
     traces = sinks.replace_series(history.battery_traces(messages), f"{output}/pack_traces", day, _PACK_TIME)
     logged = tables.on_day(traces, day).select(*history.PACK_DAY).distinct()
-    listed = sinks.replace_report(logged, f"{output}/pack_list", day, ["station_id", "bms_id"])
+    listed = sinks.replace_days(logged, f"{output}/pack_list", day, ["station_id", "bms_id"])
     report = history.station_day_report(messages, listed if day is None else listed.where(F.col("event_date") == day))
-    return sinks.replace_report(report, f"{output}/station_report", day, ["station_id"])
+    return sinks.replace_days(report, f"{output}/station_report", day, ["station_id"])
 
 
 def pack_report(spark: SparkSession, source: str, output: str, day: dt.date | None = None) -> DataFrame:
@@ -44,17 +46,17 @@ def pack_report(spark: SparkSession, source: str, output: str, day: dt.date | No
     readings = tables.read_slot_readings(spark, source, day)
     sinks.replace_series(packs.pack_timelines(readings), f"{output}/pack_timelines", day, _PACK_TIME)
     report = packs.pack_day_report(readings)
-    return sinks.replace_report(report, f"{output}/pack_report", day, ["station_id", "list_position"])
+    return sinks.replace_days(report, f"{output}/pack_report", day, ["station_id", "list_position"])
 
 
 def sag_audit(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace ``sag_alerts`` with the station days whose register ends well below the software total."""
-    alerts = history.meter_sag(history.day_end_energy(tables.read_history(spark, source)))
+    alerts = history.meter_sag(history.day_end_energy(tables.read_history(spark, source, spread=False)))
     return sinks.replace_table(alerts, f"{output}/sag_alerts")
 
 
 def active_packs(spark: SparkSession, source: str, output: str, day: dt.date | None = None) -> DataFrame:
     """Store one of the ``pack_sketches`` per day, and estimate ``active_packs`` per day and week from those alone."""
     daily = sketches.daily_pack_sketches(tables.read_slot_readings(spark, source, day))
-    stored = sinks.replace_report(daily, f"{output}/pack_sketches", day, sort_by=[])
+    stored = sinks.replace_days(daily, f"{output}/pack_sketches", day, sort_by=[])
     return sinks.replace_table(sketches.active_packs(stored), f"{output}/active_packs")

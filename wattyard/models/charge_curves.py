@@ -75,12 +75,12 @@ def rank_sessions(points: DataFrame, usual: DataFrame) -> DataFrame:
         )
         .withColumns({"anomaly_score": worst["score"], "main_signal": F.when(worst["score"] > 0, worst["signal"])})
     )
-    # Scans order by integers, so the score is taken to nine places.
+    # The fleet is one huge key, which the scan cuts up. It orders by integers, so the score is taken to nine places.
     descending = F.expr("-bigint(least(anomaly_score, 1e9) * 1e9)")
     ranked = scan(
-        materialize(sessions.withColumn("descending", descending), "sessions"),
-        [],
+        materialize(sessions.withColumns({"scope": F.lit("fleet"), "descending": descending}), "sessions"),
+        ["scope"],
         ("descending", "start_seq"),
         running={"anomaly_rank": running_count(F.lit(True))},
     )
-    return ranked.drop("descending")
+    return ranked.drop("scope", "descending")

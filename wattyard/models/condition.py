@@ -60,6 +60,7 @@ def assign_clusters(profiles: DataFrame) -> DataFrame:
 
     assignment = F.expr("2 * int(z_mean_soh > 0) + int(z_mean_current > 0)")
     centres = dict(points.groupBy(assignment).agg(centre).collect())
+    restarted = False
     while centres:
         nearest = _nearest(centres)
         groups = (
@@ -74,13 +75,15 @@ def assign_clusters(profiles: DataFrame) -> DataFrame:
             .collect()
         )
         distance, farthest = max(group.farthest for group in groups)
-        unused = sorted(set(range(CLUSTERS)) - centres.keys()) if distance > 1e-18 else []
-        if not unused and sum(group.moved for group in groups) <= _SETTLED * sum(group.packs for group in groups):
-            break
-        assignment = nearest["cluster"]
         centres = {group.cluster: group.centre for group in groups}
-        if unused:
-            centres[unused[0]] = farthest
+        # An empty cluster is restarted at the pack that fits its own worst, as long as any pack is off centre.
+        empty = sorted(set(range(CLUSTERS)) - centres.keys()) if distance > 1e-18 else []
+        settled = sum(group.moved for group in groups) <= _SETTLED * sum(group.packs for group in groups)
+        if settled and not empty and not restarted:
+            break
+        assignment, restarted = nearest["cluster"], bool(empty)
+        if empty:
+            centres[empty[0]] = farthest
     return points.select(*profiles.columns, assignment.alias("cluster"))
 
 

@@ -198,14 +198,12 @@ class _Walk:
         neighbours = {
             side: F.coalesce(inside, f"_outside.{side}") for side, inside in self._neighbours(window).items()
         }
-        totals = {
-            name: self.running[name].combine(F.col(f"_outside.{name}"), inside)
-            for name, inside in self._totals(window).items()
-        }
+        totals = {name: total.combine(F.col(f"_outside.{name}"), F.col(name)) for name, total in self.running.items()}
         return (
             numbered.repartition(*piece)
             .join(F.broadcast(self._surroundings(oversized, window)), piece, "left")
             .withColumns(neighbours)
+            .withColumns(self._totals(window))
             .withColumns(totals)
             .select(*dict.fromkeys([*rows.columns, *neighbours, *totals]))
         )

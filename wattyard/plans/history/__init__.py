@@ -10,7 +10,7 @@ from wattyard.jobs import compaction, reports
 from wattyard.jobs import history as history_jobs
 from wattyard.operators import history
 from wattyard.session import scratch_folder
-from wattyard.sources import sinks, tables
+from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.dataset import Dataset
 
 #: The day that single-day queries fetch unless they are given another.
@@ -19,7 +19,7 @@ DEFAULT_DAY = dt.date(2024, 2, 29)
 
 def _stored_by_day(spark: SparkSession, data_dir: str) -> str:
     path = scratch_folder(spark, "history")
-    sinks.append_days(Dataset(spark, data_dir).history(), path)
+    sinks.append_days(tables.read_table(spark, Dataset(spark, data_dir).history_path, schemas.HISTORY), path)
     return path
 
 

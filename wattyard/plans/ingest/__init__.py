@@ -31,7 +31,7 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored message's kind, and its rack and slot if it has an address."""
-    routed = ingest.route_topics(Dataset(spark, data_dir).history())
+    routed = ingest.route_topics(Dataset(spark, data_dir).history(spread=False))
     return routed.select("seq", "station_id", "topic", "kind", "dcu_id", "slot_id")
 
 

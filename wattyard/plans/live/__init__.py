@@ -10,7 +10,7 @@ from wattyard.sources.dataset import Dataset
 
 def latest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest whole message of every station and topic."""
-    return live.latest_per_topic(Dataset(spark, data_dir).history())
+    return live.latest_per_topic(Dataset(spark, data_dir).history(spread=False))
 
 
 def latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +26,12 @@ def live_station_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_energy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's register beside its present power times its uptime."""
-    return live.station_energy_audit(Dataset(spark, data_dir).history())
+    return live.station_energy_audit(Dataset(spark, data_dir).history(spread=False))
 
 
 def phase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest voltage and current per phase."""
-    return live.phase_table(Dataset(spark, data_dir).history())
+    return live.phase_table(Dataset(spark, data_dir).history(spread=False))
 
 
 def rack_grid_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +43,4 @@ def rack_grid_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def rack_grid_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots of all of each station's racks, classified by current."""
     data = Dataset(spark, data_dir)
-    return live.rack_grid_current(data.history(), data.layout())
+    return live.rack_grid_current(data.history(spread=False), data.layout())

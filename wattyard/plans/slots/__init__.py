@@ -44,7 +44,7 @@ def stale_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rack_day_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every slot showed at the end of each day."""
-    return racks.day_end_snapshots(Dataset(spark, data_dir).history())
+    return racks.day_end_snapshots(Dataset(spark, data_dir).history(spread=False))
 
 
 def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._storage.listStatus(self._root))
 
+    def row_group_sizes(self, max_files: int) -> list[int]:
+        """The rows in each row group of a Parquet file, or of a flat folder of up to ``max_files``; else nothing."""
+        entries = self._storage.listStatus(self._root) if self.exists() else []
+        if len(entries) > max_files or any(entry.isDirectory() for entry in entries):
+            return []
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        data_files = [entry for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+        footers = [reader.readFooter(self._storage.getConf(), file) for file in data_files if file.getLen()]
+        return [group.getRowCount() for footer in footers for group in footer.getBlocks()]
+
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._entry(name))
         try:

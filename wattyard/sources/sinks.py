@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from wattyard.functions import clock
+from wattyard.sources import tables
 from wattyard.sources.files import Folder
 
 #: Files sorted this way compress well and let station and time filters skip row groups.
 STATION_TIME = ("station_id", "created_at", "seq")
+_TABLE_ENTRIES = ("part-", "event_date=", "_", ".")
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
@@ -24,10 +26,9 @@ def _read_back(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)
 
 
-def _day_writer(rows: DataFrame, sort_by: Sequence[str]) -> DataFrameWriter:
+def _gathered_by_day(rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
     """Gather each day's rows, so that files are few, but let Spark split the days that are large."""
-    arranged = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", *sort_by)
-    return arranged.write.partitionBy("event_date")
+    return _with_day(rows).hint("rebalance", "event_date").sortWithinPartitions("event_date", *sort_by)
 
 
 def in_order(rows: DataFrame, *order: str) -> DataFrame:
@@ -38,48 +39,50 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartition(*order).orderBy(*order)
 
 
+def _replace(writer: DataFrameWriter, rows: DataFrame, path: str) -> None:
+    """Have Spark replace a table, or just the days written if it has days, unless the folder holds anything else."""
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(_TABLE_ENTRIES)]
+    if foreign:
+        raise FileExistsError(f"{path} is not a table that a job wrote: it holds {foreign[0]}")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a table whole, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    _replace(rows.write, rows, path)
     return _read_back(rows, path)
 
 
-def replace_days(rows: DataFrame, path: str, sort_by: Sequence[str] = STATION_TIME) -> DataFrame:
-    """Replace the days that occur in ``rows``, leave the others alone, and return the table as stored."""
-    rows = _with_day(rows)
-    _day_writer(rows, sort_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+def _replace_arranged(rows: DataFrame, path: str, day: dt.date | None) -> DataFrame:
+    if day is None:
+        _replace(rows.write.partitionBy("event_date"), rows, path)
+    else:
+        _replace(rows.drop("event_date").write, rows, f"{path}/event_date={day}")
     return _read_back(rows, path)
 
 
-def replace_report(rows: DataFrame, path: str, day: dt.date | None, sort_by: Sequence[str]) -> DataFrame:
-    """Write a report for all days, or for ``day`` alone, and return the table as stored.
+def replace_days(
+    rows: DataFrame, path: str, day: dt.date | None = None, sort_by: Sequence[str] = STATION_TIME
+) -> DataFrame:
+    """Replace the days that occur in ``rows``, leave the others alone, and return the table as stored.
 
-    A chosen day is replaced even if it has no rows now, so that a rerun leaves nothing stale in it.
+    If the rows are those of one chosen ``day``, it is replaced even when there are none, so that a rerun
+    leaves nothing stale in it.
     """
-    if day is None:
-        return replace_days(rows, path, sort_by)
-    one_day = rows.hint("rebalance").sortWithinPartitions("event_date", *sort_by).drop("event_date")
-    one_day.write.mode("overwrite").parquet(f"{path}/event_date={day}")
-    return _read_back(rows, path)
+    return _replace_arranged(_gathered_by_day(rows, sort_by), path, day)
 
 
 def replace_series(rows: DataFrame, path: str, day: dt.date | None, order: Sequence[str]) -> DataFrame:
-    """Like :func:`replace_report`, but sorted throughout: a day's files, in name order, continue each other."""
-    series = in_order(rows, "event_date", *order)
-    if day is None:
-        writer = series.write.partitionBy("event_date").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(path)
-    else:
-        series.drop("event_date").write.mode("overwrite").parquet(f"{path}/event_date={day}")
-    return _read_back(rows, path)
+    """Like :func:`replace_days`, but sorted throughout: a day's files, in name order, continue each other."""
+    return _replace_arranged(in_order(rows, "event_date", *order), path, day)
 
 
 def append_days(rows: DataFrame, path: str) -> None:
     """Add rows to a table that is read by day."""
     # Hadoop would publish whatever a killed write left under the same attempt number along with this one.
     attempt = uuid.uuid4().int % 2**31
-    writer = _day_writer(_with_day(rows), STATION_TIME).option("mapreduce.job.application.attempt.id", attempt)
-    writer.mode("append").parquet(path)
+    writer = _gathered_by_day(rows, STATION_TIME).write.option("mapreduce.job.application.attempt.id", attempt)
+    writer.partitionBy("event_date").mode("append").parquet(path)
 
 
 def append_missing(rows: DataFrame, path: str) -> None:
@@ -87,9 +90,9 @@ def append_missing(rows: DataFrame, path: str) -> None:
 
     Of the stored table, only the ``seq`` column is read, within the days and numbers that ``rows`` span.
     """
-    rows = _with_day(rows)
-    if Folder(rows.sparkSession, path).exists():
-        span = rows.agg(F.min("event_date"), F.max("event_date"), F.min("seq"), F.max("seq")).first()
-        nearby = F.col("event_date").between(*span[:2]) & F.col("seq").between(*span[2:])
-        rows = rows.join(_read_back(rows, path).where(nearby).select("seq"), "seq", "left_anti")
+    spark = rows.sparkSession
+    if Folder(spark, path).exists():
+        days, lowest, highest = _with_day(rows).agg(F.collect_set("event_date"), F.min("seq"), F.max("seq")).first()
+        stored = tables.read_days(spark, path, days, rows.select("seq").schema)
+        rows = rows.join(stored.where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
     append_days(rows, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from pyspark.sql.types import StructType
 
 from wattyard.functions import clock
 from wattyard.sources import schemas
+from wattyard.sources.files import Folder
+
+_FEW_FILES = 16
+_ROWS_WORTH_A_TASK = 10_000
 
 
 def on_day(rows: DataFrame, day: dt.date | None) -> DataFrame:
@@ -42,6 +47,12 @@ def read_folders(spark: SparkSession, paths: list[str], schema: StructType) -> D
     return spark.read.schema(schema).parquet(*paths) if paths else empty(spark, schema)
 
 
+def read_days(spark: SparkSession, path: str, days: Iterable[dt.date], schema: StructType) -> DataFrame:
+    """Some days of a table that is stored by day, without even listing the files of the others."""
+    stored = set(Folder(spark, path).names()) & {f"event_date={day}" for day in days}
+    return read_folders(spark, [f"{path}/{name}" for name in sorted(stored)], schema)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, day: dt.date | None = None) -> DataFrame:
     """The declared columns of a Parquet table, whether or not it is stored by day."""
     return on_day(spark.read.schema(schema).parquet(path), day).select(*schema.names)
@@ -60,14 +71,26 @@ def read_checked(spark: SparkSession, path: str, schema: StructType, day: dt.dat
     return read_table(spark, path, schema, day)
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Messages as they were received."""
-    return read_table(spark, path, schemas.MESSAGES)
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Share out a table that is stored in too few row groups to keep the cores busy parsing its payloads.
+
+    Spark cannot split a row group. Tables of many files, or of very few rows, are left as they are.
+    """
+    groups = Folder(rows.sparkSession, path).row_group_sizes(_FEW_FILES)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, sum(groups) // _ROWS_WORTH_A_TASK)
+    return rows.repartition(tasks, "seq") if tasks > 2 * len(groups) else rows
+
+
+def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Messages as they were received. Turn ``spread`` off if few of their payloads will be parsed."""
+    messages = read_table(spark, path, schemas.MESSAGES)
+    return _spread(messages, path) if spread else messages
 
 
-def read_history(spark: SparkSession, path: str, day: dt.date | None = None) -> DataFrame:
-    """Stored messages, of all days or of one."""
-    return read_table(spark, path, schemas.HISTORY, day)
+def read_history(spark: SparkSession, path: str, day: dt.date | None = None, spread: bool = True) -> DataFrame:
+    """Stored messages, of all days or of one. Turn ``spread`` off if few of their payloads will be parsed."""
+    history = read_table(spark, path, schemas.HISTORY, day)
+    return _spread(history, path) if spread and day is None else history
 
 
 def read_slot_readings(spark: SparkSession, path: str, day: dt.date | None = None) -> DataFrame:

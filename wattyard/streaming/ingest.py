@@ -13,8 +13,9 @@ from wattyard.operators import duplicates, energy, ingest
 from wattyard.operators.joins import lookup
 from wattyard.operators.latest import latest
 from wattyard.operators.ordered import running_last, running_max, running_sum, scan
+from wattyard.sources import landing
 from wattyard.sources.schemas import MESSAGE_COLUMNS
-from wattyard.streaming.service import RESUMED_ORDER, Step, resumed, start_carrying
+from wattyard.streaming.service import RESUMED_ORDER, Step, resumed, start_carrying, writer
 
 #: The broker delivers a message again within this time.
 REDELIVERY_S = 10
@@ -22,6 +23,12 @@ REDELIVERY_S = 10
 OVERDUE_S = 600
 
 
+def start_unfit_lines(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Append to ``unfit_lines`` the landed lines that are no message. Run it beside a service on landed files."""
+    path = f"{output}/unfit_lines"
+    return writer(landing.unfit_lines(lines), f"{path}_progress", every).start(path, format="parquet")
+
+
 def _screened(messages: DataFrame, strict: bool, fields: dict[str, Column]) -> DataFrame:
     """Validate and read each message once, keeping only what the steps of a batch need."""
     return (
