@@ -82,6 +82,14 @@ def test_the_number_of_cuts_is_bounded(spark, monkeypatch):
     assert 0 < len(ordered.find_cuts(spark.range(2_000_000).toDF("seq"), [], ["seq"])) <= 10
 
 
+def test_a_scan_copes_with_as_many_cuts_as_the_largest_cluster_gets(spark, monkeypatch):
+    rows = spark.range(3 * ordered.MAX_PIECES).toDF("seq")
+    key = ordered.find_cuts(rows, [], ["seq"])[0][0]
+    monkeypatch.setattr(ordered, "find_cuts", lambda *_: [(key, 3 * cut) for cut in range(ordered.MAX_PIECES)])
+    walked = scan(rows, [], ["seq"], previous=["seq"], running={"total": running_sum(F.expr("seq - previous.seq"))})
+    assert walked.where("coalesce(total, 0) = seq").count() == 3 * ordered.MAX_PIECES
+
+
 def test_cuts_from_unrelated_rows_change_nothing(spark, small_pieces):
     rows = spark.range(40).selectExpr("id * 1000 as seq")
     counted = scan(rows, [], ["seq"], running={"rank": running_sum(F.lit(1))}, sized_by=spark.range(5000).toDF("seq"))

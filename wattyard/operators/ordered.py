@@ -155,15 +155,15 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
     return sorted(cuts)
 
 
-def _number_pieces(rows: DataFrame, position: list[Column], cuts: list[Position]) -> DataFrame:
-    """Add ``_piece``, the number of cuts at or before each row, by binary search."""
+def _cuts_passed(position: Column, cuts: list[Position]) -> Column:
+    """The number of cuts at or before a position, by binary search."""
     table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    rows = rows.withColumns({"_position": F.array(*position), "_piece": F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col("_piece") + 2**bit
-        reached = F.try_element_at(table, further) <= F.col("_position")
-        rows = rows.withColumn("_piece", F.when(reached, further).otherwise(F.col("_piece")))
-    return rows.drop("_position")
+    strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(table, passed + stride) <= position, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 @dataclass(frozen=True)
@@ -193,15 +193,19 @@ class _Walk:
     def in_pieces(self, rows: DataFrame, cuts: list[Position]) -> DataFrame:
         piece = [*self.keys, "_piece"]
         window = Window.partitionBy(*piece).orderBy(*self.order)
-        numbered = _number_pieces(rows, _position(rows, self.keys, self.order), cuts)
-        oversized = numbered.where(_key_hash(self.keys).isin(sorted({cut[0] for cut in cuts})))
+        is_oversized = _key_hash(self.keys).isin(sorted({cut[0] for cut in cuts}))
+        numbered = (
+            rows.withColumn("_position", F.array(*_position(rows, self.keys, self.order)))
+            .withColumn("_piece", F.when(is_oversized, _cuts_passed(F.col("_position"), cuts)).otherwise(0))
+            .drop("_position")
+        )
         neighbours = {
             side: F.coalesce(inside, f"_outside.{side}") for side, inside in self._neighbours(window).items()
         }
         totals = {name: total.combine(F.col(f"_outside.{name}"), F.col(name)) for name, total in self.running.items()}
         return (
             numbered.repartition(*piece)
-            .join(F.broadcast(self._surroundings(oversized, window)), piece, "left")
+            .join(F.broadcast(self._surroundings(numbered.where(is_oversized), window)), piece, "left")
             .withColumns(neighbours)
             .withColumns(self._totals(window))
             .withColumns(totals)
