@@ -1,6 +1,7 @@
 """Stopping a job at a chosen point, as a power cut would."""
 
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
@@ -8,11 +9,10 @@ import pytest
 @contextmanager
 def power_cut(owner, name, at_call=1, after=False):
     """Expect the block to fail at the given call of ``owner.name``, just before it or just ``after`` it."""
-    original, calls = getattr(owner, name), []
+    original, calls = getattr(owner, name), count(1)
 
     def failing(*arguments, **options):
-        calls.append(arguments)
-        if len(calls) != at_call:
+        if next(calls) != at_call:
             return original(*arguments, **options)
         if after:
             original(*arguments, **options)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.operators import energy, health, ingest
+from wattyard.session import side_by_side
 from wattyard.sources import landing, sinks, tables
 from wattyard.sources.schemas import MESSAGE_COLUMNS
 
@@ -26,12 +27,18 @@ def backfill(spark: SparkSession, source: str, output: str, unguarded: bool = Fa
     difference from the meter.
     """
     screened = ingest.screen(tables.read_messages(spark, source))
-    sinks.replace_days(ingest.refused(screened), f"{output}/quarantine")
-    accepted = ingest.kept(screened)
-    totals = energy.software_energy(accepted, max_gap_s=None if unguarded else energy.MAX_GAP_S)
-    keys = ["sw_calculated_energy"] if unguarded else energy.LOGGER_KEYS
-    enriched = energy.enrich_payload(totals, accepted, keys)
-    return sinks.replace_days(enriched.select(*MESSAGE_COLUMNS), f"{output}/history")
+    max_gap_s, keys = (None, ["sw_calculated_energy"]) if unguarded else (energy.MAX_GAP_S, energy.LOGGER_KEYS)
+
+    def write_history() -> DataFrame:
+        accepted = ingest.kept(screened)
+        enriched = energy.enrich_payload(energy.software_energy(accepted, max_gap_s), accepted, keys)
+        return sinks.replace_days(enriched.select(*MESSAGE_COLUMNS), f"{output}/history")
+
+    def write_quarantine() -> DataFrame:
+        return sinks.replace_days(ingest.refused(screened), f"{output}/quarantine")
+
+    history, _ = side_by_side(spark, write_history, write_quarantine)
+    return history
 
 
 def health_report(spark: SparkSession, source: str, output: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -8,10 +8,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattyard.functions.clock import TIME_ORDER
 from wattyard.operators import history, live, packs, sketches
+from wattyard.session import side_by_side
 from wattyard.sources import sinks, tables
 
 _PACK_TIME = ("station_id", "bms_id", *TIME_ORDER)
@@ -33,20 +33,32 @@ def rack_grid(spark: SparkSession, source: str, layout: str, output: str) -> Dat
 def station_report(spark: SparkSession, source: str, output: str, day: dt.date | None = None) -> DataFrame:
     """Write the daily ``station_report`` with the ``load_series``, ``pack_list`` and ``pack_traces`` behind it."""
     messages = tables.read_history(spark, source, day)
-    sinks.replace_series(history.station_history(messages), f"{output}/load_series", day, sinks.STATION_TIME)
-    traces = sinks.replace_series(history.battery_traces(messages), f"{output}/pack_traces", day, _PACK_TIME)
-    logged = tables.on_day(traces, day).select(*history.PACK_DAY).distinct()
-    listed = sinks.replace_days(logged, f"{output}/pack_list", day, ["station_id", "bms_id"])
-    report = history.station_day_report(messages, listed if day is None else listed.where(F.col("event_date") == day))
-    return sinks.replace_days(report, f"{output}/station_report", day, ["station_id"])
+
+    def write_load_series() -> DataFrame:
+        return sinks.replace_series(history.station_history(messages), f"{output}/load_series", day, sinks.STATION_TIME)
+
+    def write_packs_and_report() -> DataFrame:
+        traces = sinks.replace_series(history.battery_traces(messages), f"{output}/pack_traces", day, _PACK_TIME)
+        # The written traces name the packs, which saves parsing the slot messages again.
+        listed = tables.on_day(traces, day).select(*history.PACK_DAY).distinct()
+        sinks.replace_days(listed, f"{output}/pack_list", day, ["station_id", "bms_id"])
+        report = history.station_day_report(messages, listed)
+        return sinks.replace_days(report, f"{output}/station_report", day, ["station_id"])
+
+    _, stored_report = side_by_side(spark, write_load_series, write_packs_and_report)
+    return stored_report
 
 
 def pack_report(spark: SparkSession, source: str, output: str, day: dt.date | None = None) -> DataFrame:
     """Write the daily ``pack_report`` from the slot readings, with each listed pack's ``pack_timelines``."""
     readings = tables.read_slot_readings(spark, source, day)
-    sinks.replace_series(packs.pack_timelines(readings), f"{output}/pack_timelines", day, _PACK_TIME)
-    report = packs.pack_day_report(readings)
-    return sinks.replace_days(report, f"{output}/pack_report", day, ["station_id", "list_position"])
+    timelines, report = packs.pack_timelines(readings), packs.pack_day_report(readings)
+    _, stored_report = side_by_side(
+        spark,
+        lambda: sinks.replace_series(timelines, f"{output}/pack_timelines", day, _PACK_TIME),
+        lambda: sinks.replace_days(report, f"{output}/pack_report", day, ["station_id", "list_position"]),
+    )
+    return stored_report
 
 
 def sag_audit(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+Result = TypeVar("Result")
 
 
 def build_session(name: str = "wattyard") -> SparkSession:
@@ -58,3 +62,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:
+    """Run independent writes at once, so that one's last tasks do not leave the cluster idle.
+
+    All of them have ended when this returns or raises. Their Spark jobs stay in the caller's job group.
+    """
+    with ThreadPoolExecutor(max(1, len(writes))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in running]

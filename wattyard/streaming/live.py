@@ -29,22 +29,27 @@ def latest_state(messages: DataFrame) -> DataFrame:
 
 def start_latest_state(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``latest_state`` current: the newest meter message, heartbeat and slot messages of each station."""
-    return start_snapshots(latest_state(messages), output, every, {"latest_state": lambda state: state})
+    return start_snapshots(latest_state(messages), output, every, "latest_state")
 
 
 def start_ingest_counters(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``counters`` current: each station's packets, accepted and rejected, and the time of its last."""
-    return start_snapshots(health.ingest_counters(messages), output, every, {"counters": lambda counts: counts})
+    return start_snapshots(health.ingest_counters(messages), output, every, "counters")
 
 
-def start_live_views(messages: DataFrame, layout: DataFrame, output: str, every: str | None = REFRESH) -> StreamingQuery:
-    """Keep the live page's tables ``audit``, ``grid`` and ``phases`` current."""
-    views = {
-        "audit": live.station_energy_audit,
-        "grid": lambda state: live.rack_grid_current(state, layout),
-        "phases": live.phase_table,
-    }
-    return start_snapshots(latest_state(messages), output, every, views)
+def start_live_views(
+    messages: DataFrame, layout: DataFrame, output: str, every: str | None = REFRESH
+) -> StreamingQuery:
+    """Keep the live page's tables ``audit``, ``grid`` and ``phases`` current, and the ``latest_state`` behind them."""
+    return start_snapshots(
+        latest_state(messages),
+        output,
+        every,
+        "latest_state",
+        audit=live.station_energy_audit,
+        grid=lambda state: live.rack_grid_current(state, layout),
+        phases=live.phase_table,
+    )
 
 
 def live_summary(spark: SparkSession, output: str) -> DataFrame:

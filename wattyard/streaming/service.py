@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wattyard.session import cached
+from wattyard.session import cached, side_by_side
 from wattyard.sources import sinks, tables
 from wattyard.sources.versioned import VersionedTable
 
@@ -44,17 +45,22 @@ def start_batches(
 
 
 def start_snapshots(
-    aggregate: DataFrame, output: str, every: str | None, views: Mapping[str, Callable[[DataFrame], DataFrame]]
+    aggregate: DataFrame, output: str, every: str | None, name: str, **views: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
-    """After each batch, replace the named tables with their views of a streaming aggregate."""
-    targets = {name: VersionedTable(aggregate.sparkSession, f"{output}/{name}") for name in views}
+    """Keep the table ``name`` equal to a streaming aggregate, and further tables equal to ``views`` of it."""
+    spark = aggregate.sparkSession
+    table = VersionedTable(spark, f"{output}/{name}")
+    view_tables = {view: VersionedTable(spark, f"{output}/{view}") for view in views}
+
+    def refresh(view: str, number: int) -> None:
+        view_tables[view].replace(views[view](table.read()), number)
 
     def process(batch: DataFrame, number: int) -> None:
-        with cached(batch.repartition("station_id")) as state:
-            # Spark commits its state only if the whole batch is read, which a retry would not do.
-            state.count()
-            for name, view in views.items():
-                targets[name].replace(view(state), number)
+        if table.version() == number:
+            # A retry has nothing to write, but Spark commits its own state only if the batch is read.
+            batch.count()
+        table.replace(batch, number)
+        side_by_side(spark, *(partial(refresh, view, number) for view in views))
 
     return writer(aggregate, output, every).outputMode("complete").foreachBatch(process).start()
 
@@ -110,7 +116,6 @@ def start_carrying(
         result = step(batch, state.read(before=number, like=nothing))
         with cached(result.shared):
             state.replace(result.carried.select(*nothing.columns), number)
-            for name, rows in result.appended.items():
-                append(rows, f"{output}/{name}")
+            side_by_side(spark, *(partial(append, rows, f"{output}/{name}") for name, rows in result.appended.items()))
 
     return start_batches(stream, output, every, process)
