@@ -70,6 +70,19 @@ def test_an_interval_belongs_to_the_day_it_ends_on_and_the_supply_it_began_with(
     ]
 
 
+def test_an_outage_is_measured_by_the_register_unless_it_fell(spark):
+    samples = [(0, 1000), (4, 1100), (104, 1600), (109, 0)]
+    outages = metering.outage_energy(
+        history(spark, [message(time, METER, {"p_total": 36000, "hw": wh}) for time, wh in samples])
+    )
+    assert values(outages, "outage_s metered_kwh held_kwh") == [(100, 0.5, 1), (5, None, 0.05)]
+
+
+def test_a_late_message_makes_the_logger_drift(spark):
+    rows = history(spark, [message(time, METER, {"p_total": 36000}) for time in (0, 8, 4)])
+    assert values(metering.logger_drift(rows), "logged_kwh rebuilt_kwh drift_kwh", by=None) == [(0, 0.08, -0.08)]
+
+
 def test_only_a_drop_below_half_is_a_restart(spark):
     rows = [
         message(n, METER, {"sw_calculated_energy": total, "energy_difference": None})

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.building import day
-from wattyard.operators import energy, history, ingest, live, load, racks
+from wattyard.operators import conversion, energy, history, ingest, live, load
 from wattyard.plans.catalog import named_queries
 from wattyard.sources import sinks, tables
 from wattyard.sources.dataset import Dataset
@@ -68,7 +68,7 @@ def test_a_scan_and_the_aggregate_after_it_share_one_shuffle(data, plan):
 
 
 def test_payloads_stay_out_of_shuffles_that_do_not_need_them(data, plan, small_pieces):
-    shuffled = re.findall(r"\) Exchange\nInput.*", plan(racks.station_power_balance(data.history())))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan(conversion.station_power_balance(data.history())))
     assert shuffled and not any(re.search("payload|body", columns) for columns in shuffled)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import METER, SLOT_1, at, day, history, message, reading, readings, values
-from wattyard.operators import charging, faults, racks
+from wattyard.operators import charging, conversion, faults
 from wattyard.operators.readings import slot_analytics
 
 SLOT_2 = "SMN/DCU/1/SLOT/2"
@@ -22,6 +22,12 @@ def test_a_session_ends_with_a_long_gap_another_pack_or_a_trickle(spark):
     ]
 
 
+def test_capacity_counts_only_steps_with_a_known_gain(spark):
+    steps = [(0, "P", 10, 20), (360, "P", 20, 40), (720, "P", 255, 40), (900, "Q", 10, 20), (1260, "Q", 19, 20)]
+    rows = readings(spark, [reading(time, pack, soc=soc, bms_i=amps) for time, pack, soc, amps in steps])
+    assert values(charging.pack_capacity(rows), "steps charged_ah capacity_ah", "bms_id") == [(1, 3, 30), (1, 2, None)]
+
+
 def test_utilisation_is_split_at_midnight(spark):
     rows = [reading(-100, "P", bms_i=5), reading(50, "P", bms_i=0), reading(100, "Unknown", bms_i=5), reading(200, "P")]
     used = charging.slot_utilisation(readings(spark, [*rows, reading(801, "P")]))
@@ -78,27 +84,26 @@ def test_a_slot_power_holds_for_a_minute_or_until_the_next_message(spark):
         message(60, METER, {"p_total": 5000}),
         message(60.000001, METER, {"p_total": 5000}),
     ]
-    balance = racks.station_power_balance(history(spark, rows))
+    balance = conversion.station_power_balance(history(spark, rows))
     assert values(balance, "slots slots_kw unaccounted_kw") == [(1, 1, 4), (2, 0.5, 4.5), (1, 1, 4), (0, 0, 5)]
 
 
-def test_efficiency_is_reported_or_else_derived_from_a_fresh_load(spark):
-    charge = {"bms_v": 50, "bms_i": 20}
+def test_efficiency_is_reported_or_else_typical_or_else_derived_from_a_fresh_load(spark):
     rows = [
-        message(0, SLOT_1, charge),
+        message(0, SLOT_1, {"bms_v": 50, "bms_i": 20, "instantaneous_slot_efficiency": 93}, station="B"),
+        message(0, SLOT_1, {"bms_v": 50, "bms_i": 22}),
         message(1, METER, {"p_total": 2500}),
-        message(2, SLOT_2, charge),
-        message(3, SLOT_1, charge | {"instantaneous_slot_efficiency": 93}),
+        message(2, SLOT_2, {"bms_v": 50, "bms_i": 18}),
         message(4, SLOT_1, {"bms_v": 50, "bms_i": 40}),
         message(5, SLOT_1, {"bms_v": 50, "bms_i": 0}),
-        message(62, SLOT_2, charge),
+        message(62, SLOT_2, {"bms_v": 50, "bms_i": 18}),
     ]
-    assert values(racks.slot_efficiency(history(spark, rows)), "instantaneous_slot_efficiency basis") == [
-        (None, "unknown"),
-        (80, "metered"),
+    assert values(conversion.slot_efficiency(history(spark, rows)), "instantaneous_slot_efficiency basis") == [
         (93, "reported"),
-        (None, "unknown"),
-        (None, "unknown"),
+        (93, "typical"),
+        (80, "metered"),
+        (None, None),  # The slots' output exceeds the load.
+        (None, None),  # The load is out of date.
     ]
 
 

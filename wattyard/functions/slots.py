@@ -31,6 +31,11 @@ def finite(name: str) -> Column:
     return F.expr(f"if(abs({name}) < double('inf'), {name}, null)")
 
 
+def percentage(name: str) -> Column:
+    """The column ``name`` if it lies from 0 to 100. Packs report 255 when they do not know their charge."""
+    return F.expr(f"if({name} between 0 and 100, {name}, null)")
+
+
 def is_faulty(status: Column) -> Column:
     """The status text reports any kind of fault. Never null."""
     return F.coalesce(status.contains("FAULT"), F.lit(False))

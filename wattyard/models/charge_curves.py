@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattyard.functions import clock
+from wattyard.functions import slots
 from wattyard.functions.slots import SLOT
-from wattyard.operators.charging import session_readings
-from wattyard.operators.ordered import running_count, scan, since_previous
+from wattyard.models.fitting import quantiles
+from wattyard.operators.charging import charge_step, session_readings
+from wattyard.operators.ordered import running_count, scan
 from wattyard.session import materialize
 
 BAND_PCT = 5
@@ -25,17 +26,16 @@ _NORMAL_IQR = 1.349
 
 def curve_points(readings: DataFrame) -> DataFrame:
     """The readings of all charging sessions with their signals. ``band`` is null if the charge is unknown."""
-    level = "if({0} between 0 and 100, {0}, null)".format
-    amp_hours = F.expr("(previous.bms_i + bms_i) / 2") * (since_previous() / clock.HOUR)
+    amp_hours, gained = charge_step()
     return session_readings(readings).select(
         "start_seq",
         *SLOT,
         "bms_id",
         "created_at",
-        F.expr(f"floor({level('soc')} / {BAND_PCT}) as band"),
+        F.floor(slots.percentage("soc") / BAND_PCT).alias("band"),
         F.col("bms_v").alias("voltage"),
         F.col("bms_i").alias("current"),
-        F.try_divide(F.expr(f"{level('soc')} - {level('previous.soc')}"), amp_hours).alias("uptake"),
+        F.try_divide(gained, amp_hours).alias("uptake"),
     )
 
 
@@ -43,7 +43,7 @@ def usual_curve(points: DataFrame) -> DataFrame:
     """The median and the spread of each signal per band: at most 21 rows."""
     columns = []
     for signal, least_spread in SIGNALS.items():
-        quartiles = F.percentile_approx(signal, [0.25, 0.5, 0.75])
+        quartiles = quantiles(signal, [0.25, 0.5, 0.75])
         spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(least_spread))
         columns += [quartiles[1].alias(f"usual_{signal}"), spread.alias(f"{signal}_spread")]
     return points.where("band is not null").groupBy("band").agg(*columns)

@@ -16,7 +16,7 @@ _HALF_FULL = 50.0
 def examples(readings: DataFrame) -> DataFrame:
     """The readings that can be estimated. ``reported_soc`` is null where the report is no percentage."""
     usable = cleaned(readings.where(slots.is_valid_pack())).dropna(subset=["bms_v", "bms_i"])
-    labelled = usable.withColumn("reported_soc", F.expr("if(soc between 0 and 100, soc, null)"))
+    labelled = usable.withColumn("reported_soc", slots.percentage("soc"))
     return once(labelled, "station_id", "bms_id", "bms_v", "bms_i", "reported_soc")
 
 

@@ -41,7 +41,7 @@ def train(training: DataFrame) -> PipelineModel:
     held within the range seen in training. Unless both outcomes occur, all rows get the same risk.
     """
     total, faults, *spreads = training.agg(
-        F.count("*"), F.count_if("next_is_fault"), *(F.percentile_approx(name, [0.005, 0.5, 0.995]) for name in _INPUTS)
+        F.count("*"), F.count_if("next_is_fault"), *(fitting.quantiles(name, [0.005, 0.5, 0.995]) for name in _INPUTS)
     ).first()
     features = [
         fitting.scaled(f"coalesce({name}, {spread[1]}D)", spread[0], spread[2])

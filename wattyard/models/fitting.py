@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wattyard.functions import clock
 
 _INPUTS = ("bms_v", "bms_i")
-#: Far beyond any real voltage or current. Keeps a corrupt reading from overflowing the least-squares sums.
-_INPUT_LIMIT = 1e6
+#: Beyond any real voltage, current or temperature. Corrupt readings are held at this size.
+_INPUT_LIMIT = 2000.0
 
 
 def is_before(cutoff: dt.date, instant: str = "created_at") -> Column:
@@ -22,6 +22,19 @@ def is_before(cutoff: dt.date, instant: str = "created_at") -> Column:
     return F.col(instant) < clock.midnight(cutoff)
 
 
+def _limited(value: str) -> str:
+    return f"nvl2({value}, least(greatest({value}, -{_INPUT_LIMIT}D), {_INPUT_LIMIT}D), null)"
+
+
+def quantiles(measurement: str, shares: list[float]) -> Column:
+    """Quantiles of a measurement taken to two decimal places.
+
+    Unlike a sketch, they do not depend on how the rows are partitioned, so training is repeatable.
+    The aggregate holds one count per distinct value, and rounding and limiting bound how many there are.
+    """
+    return F.percentile(F.expr(f"rint({_limited(measurement)} * 100) / 100"), shares)
+
+
 def constant_model(column: str, value: float) -> PipelineModel:
     """A model that gives every row the same value, for when there is nothing to learn from."""
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {value}D AS {column} FROM __THIS__")])
@@ -49,11 +62,11 @@ def fit_surface(training: DataFrame, label: str, prediction: str, degree: int, p
     The curved terms are frozen outside the range seen in training, so the surface continues there as a
     plane instead of shooting off. Without training rows the model predicts ``prior``.
     """
-    ranges = training.agg(*(F.percentile_approx(name, [0.001, 0.999]) for name in _INPUTS)).first()
+    ranges = training.agg(*(quantiles(name, [0.001, 0.999]) for name in _INPUTS)).first()
     if ranges[0] is None:
         return constant_model(prediction, prior)
     volts, amps = (scaled(name, *bounds) for name, bounds in zip(_INPUTS, ranges))
-    linear = [f"least(greatest({name}, -{_INPUT_LIMIT}D), {_INPUT_LIMIT}D)" for name in _INPUTS]
+    linear = [_limited(name) for name in _INPUTS]
     curved = [
         " * ".join([volts] * power + [amps] * (total - power))
         for total in range(2, degree + 1)

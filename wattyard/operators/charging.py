@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.functions import clock, slots
@@ -14,6 +14,8 @@ from wattyard.operators.readings import cleaned, once
 
 #: After a longer silence, nothing is assumed about what the slot did in between.
 MAX_READING_GAP = 600 * clock.SECOND
+#: Below this gain in charge, the rounding of the readings would dominate a capacity estimate.
+MIN_GAIN_PCT = 10
 
 
 def _slot_series(readings: DataFrame, *measurements: str) -> DataFrame:
@@ -60,6 +62,28 @@ def charge_sessions(readings: DataFrame) -> DataFrame:
     )
 
 
+def charge_step() -> tuple[Column, Column]:
+    """For a row of :func:`session_readings`: the ampere-hours put in, and the percent gained, since the previous."""
+    amp_hours = F.expr("(previous.bms_i + bms_i) / 2") * (since_previous() / clock.HOUR)
+    return amp_hours, slots.percentage("soc") - slots.percentage("previous.soc")
+
+
+def pack_capacity(readings: DataFrame) -> DataFrame:
+    """Each pack's capacity by counting the charge put into it, as a check on the health that it reports itself.
+
+    ``capacity_ah`` is null until the pack has been seen to gain enough for the figure to mean something.
+    """
+    amp_hours, gained = charge_step()
+    enough = F.round("gained_pct", 6) >= MIN_GAIN_PCT
+    return (
+        session_readings(readings)
+        .where(gained.isNotNull())
+        .groupBy("bms_id")
+        .agg(F.count("*").alias("steps"), F.sum(amp_hours).alias("charged_ah"), F.sum(gained).alias("gained_pct"))
+        .withColumn("capacity_ah", F.when(enough, F.expr("charged_ah / gained_pct * 100")))
+    )
+
+
 def pack_swaps(readings: DataFrame) -> DataFrame:
     """Each change of pack in a slot. Readings without a valid serial neither make nor hide a swap."""
     series = _slot_series(readings.where(slots.is_valid_pack()), "soc")

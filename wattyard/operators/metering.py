@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.functions import clock, meter, payload
-from wattyard.operators.energy import MAX_GAP_S
+from wattyard.functions.clock import ARRIVAL_ORDER
+from wattyard.operators import energy
 from wattyard.operators.ingest import meter_fields
-from wattyard.operators.ordered import running_count, running_min, running_sum, scan
+from wattyard.operators.ordered import running_count, running_min, running_sum, scan, since_previous
 
 
 def register_falls(history: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def sampling_coverage(messages: DataFrame) -> DataFrame:
         following=["created_at"],
         running={"first_arrival": running_min(F.col("seq"))},
     )
-    gap, limit = clock.micros_between("following.created_at", "created_at"), MAX_GAP_S * clock.SECOND
+    gap, limit = clock.micros_between("following.created_at", "created_at"), energy.MAX_GAP_S * clock.SECOND
     integrated = (gap > 0) & (gap < limit)
     return walked.groupBy("station_id", clock.event_date()).agg(
         F.count("*").alias("messages"),
@@ -79,3 +80,43 @@ def sampling_coverage(messages: DataFrame) -> DataFrame:
         (F.max(gap) / clock.SECOND).alias("longest_gap_s"),
         F.expr("count_if(first_arrival < seq) as late_messages"),
     )
+
+
+def outage_energy(messages: DataFrame) -> DataFrame:
+    """Each outage of the meter feed, with the energy that the guarded total leaves out during it.
+
+    ``metered_kwh`` is what the register advanced meanwhile; it is null if either end has no register or
+    the register fell. ``held_kwh`` is what the unguarded formula assumes instead.
+    """
+    samples = meter_fields(messages, watts=meter.watts(), register_wh=meter.register_wh())
+    advance_wh = F.expr("register_wh - previous.register_wh")
+    return (
+        energy.power_intervals(samples, "register_wh")
+        .where(since_previous() >= energy.MAX_GAP_S * clock.SECOND)
+        .select(
+            "seq",
+            "station_id",
+            F.col("previous.created_at").alias("started_at"),
+            F.col("created_at").alias("ended_at"),
+            (since_previous() / clock.SECOND).alias("outage_s"),
+            F.when(advance_wh >= 0, advance_wh / 1000).alias("metered_kwh"),
+            (energy.held_energy(max_gap_s=None) / energy.MICROJOULES_PER_KWH).alias("held_kwh"),
+        )
+    )
+
+
+def logger_drift(messages: DataFrame) -> DataFrame:
+    """Per station and day, how far the live logger's energy is from a backfill's: the days worth rebuilding.
+
+    The logger integrates in arrival order and a backfill in time order, so they differ only through late
+    messages.
+    """
+    samples = meter_fields(messages, watts=meter.watts())
+    as_arrived = scan(samples, ["station_id"], ARRIVAL_ORDER, previous=["created_at", "watts"])
+    logged = as_arrived.withColumn("logged", energy.held_energy()).drop("previous")
+    return (
+        scan(logged, ["station_id"], previous=["created_at", "watts"], sized_by=samples)
+        .groupBy("station_id", clock.event_date())
+        .agg(energy.sum_kwh(F.col("logged")).alias("logged_kwh"), energy.sum_kwh(energy.held_energy()).alias("rebuilt_kwh"))
+        .withColumn("drift_kwh", F.expr("logged_kwh - rebuilt_kwh"))
+    )

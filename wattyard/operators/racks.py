@@ -1,4 +1,4 @@
-"""The state of rack slots according to the stored messages, and how it adds up against the station meter."""
+"""The state of rack slots according to the stored messages."""
 
 from __future__ import annotations
 
@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattyard.functions import clock, payload, slots, topics
-from wattyard.functions.slots import EFFICIENCY, SLOT
+from wattyard.functions.slots import SLOT
 from wattyard.operators.ingest import slot_address, slot_fields
-from wattyard.operators.intervals import running_balance, tick
 from wattyard.operators.joins import lookup
 from wattyard.operators.latest import latest
-from wattyard.operators.load import load_samples
-from wattyard.operators.ordered import Running, running_last, scan, since_previous, until_following
 from wattyard.session import materialize
 
 #: A slot is quiet when the rest of its station has gone on talking for longer than this.
 QUIET_S = 300
-#: How long a power reading is taken to hold if no newer one comes.
-POWER_HOLD = 60 * clock.SECOND
 
 
 def slot_states(history: DataFrame, amps: float = slots.CHARGING_AMPS) -> DataFrame:
@@ -76,85 +71,3 @@ def day_end_snapshots(history: DataFrame) -> DataFrame:
         .withColumn("snapshot_date", F.date_add("event_date", "age_days"))
         .selectExpr(*SLOT, "snapshot_date", "seq", "created_at as reported_at", "bms_id", "soc", "state")
     )
-
-
-def _balance_against_meter(history: DataFrame, slot_power: DataFrame, **running: Running) -> DataFrame:
-    """Merge each station's slot rows and load samples, with the count and sum of the slot powers in force.
-
-    ``slot_power`` has a ``slot_kw`` per message, null if unknown. It replaces the slot's previous power and
-    lapses by itself if nothing follows in time. Turning that into changes of one running balance avoids
-    pairing every meter message with every slot.
-    """
-    walked = scan(slot_power, SLOT, previous=["created_at", "slot_kw"], following=["created_at"])
-    reported = F.struct(
-        tick("created_at").alias("tick"),
-        F.col("slot_kw").alias("added"),
-        F.when(since_previous() <= POWER_HOLD, F.col("previous.slot_kw")).alias("removed"),
-    )
-    lapsed = F.struct(
-        (tick("created_at", POWER_HOLD) + 1).alias("tick"),
-        F.lit(None).cast("double").alias("added"),
-        F.when(until_following() <= POWER_HOLD, None).otherwise(F.col("slot_kw")).alias("removed"),
-    )
-    changes = (
-        walked.select(*slot_power.columns, F.inline(F.array(reported, lapsed)))
-        .where("added is not null or removed is not null")
-        .unionByName(load_samples(history).withColumn("tick", tick("created_at")), allowMissingColumns=True)
-    )
-    traffic = history.select("station_id", tick("created_at").alias("tick"), "seq")
-    return running_balance(changes, ["station_id"], running, sized_by=traffic)
-
-
-def station_power_balance(history: DataFrame) -> DataFrame:
-    """Each load sample against the power that the station's slots were putting into packs at that moment."""
-    slot_power = slot_fields(history, slot_kw=payload.number("bms_v") * payload.number("bms_i") / 1000)
-    return (
-        _balance_against_meter(history, slot_power)
-        .where("load_kw is not null")
-        .selectExpr(
-            "seq",
-            "station_id",
-            "created_at",
-            "load_kw",
-            "open_count as slots",
-            "open_total as slots_kw",
-            "load_kw - open_total as unaccounted_kw",
-        )
-    )
-
-
-def slot_efficiency(history: DataFrame) -> DataFrame:
-    """The conversion efficiency at every slot message that shows a pack being charged.
-
-    Efficiency is DC power out over AC power in. Where the slot reports it, that figure is used
-    (``basis`` is ``reported``). Otherwise the station's latest load is shared among its charging slots in
-    proportion to their output (``metered``). That books the station's own consumption as loss, so it is a
-    lower bound. Without a fresh load that covers the slots' output, the efficiency is ``unknown``.
-    """
-    charging = slots.is_charging(F.col("bms_i")) & (F.col("bms_v") > 0)
-    slot_power = slot_fields(
-        history,
-        bms_id=payload.text("bms_id"),
-        bms_v=payload.number("bms_v"),
-        bms_i=payload.number("bms_i"),
-        reported_pct=payload.number(EFFICIENCY),
-    ).withColumn("slot_kw", F.when(charging, F.expr("bms_v * bms_i / 1000")))
-    supply = running_last(F.expr("nvl2(load_kw, struct(created_at, load_kw), null)"))
-    fresh = clock.micros_between("supply.created_at", "created_at") <= POWER_HOLD
-    metered = F.when(fresh & F.expr("supply.load_kw >= open_total"), F.expr("try_divide(open_total, supply.load_kw)"))
-    return (
-        _balance_against_meter(history, slot_power, supply=supply)
-        .where("added is not null")
-        .withColumn("metered_pct", metered * 100)
-        .selectExpr(
-            "seq",
-            *SLOT,
-            "created_at",
-            "bms_id",
-            "added as output_kw",
-            "reported_pct",
-            "metered_pct",
-            f"coalesce(reported_pct, metered_pct) as {EFFICIENCY}",
-            "nvl2(reported_pct, 'reported', nvl2(metered_pct, 'metered', 'unknown')) as basis",
-        )
-    )

@@ -23,6 +23,12 @@ def _backfilled(spark: SparkSession, data_dir: str, unguarded: bool, keys: Seque
     return ingest.meter_fields(history, **{key: payload.number(key) for key in keys})
 
 
+def software_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter message's power, running energy and difference from the meter, without storing anything."""
+    totals = energy.software_energy(_accepted(spark, data_dir))
+    return totals.selectExpr("seq", "station_id", "created_at", "watts / 1000 as p_total_kw", *energy.LOGGER_KEYS)
+
+
 def software_energy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter message's running energy and difference from the meter, as stored by a backfill."""
     return _backfilled(spark, data_dir, unguarded=False, keys=energy.LOGGER_KEYS)
@@ -78,6 +84,16 @@ def meter_sampling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return metering.sampling_coverage(_accepted(spark, data_dir))
 
 
+def meter_outage_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outage of a meter feed, with the energy that the software total leaves out during it."""
+    return metering.outage_energy(_accepted(spark, data_dir))
+
+
+def logger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late messages put the live logger's daily energy off that of a backfill."""
+    return metering.logger_drift(_accepted(spark, data_dir))
+
+
 def meter_register_falls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every moment at which a cumulative register went backwards."""
     return metering.register_falls(Dataset(spark, data_dir).history())

@@ -36,6 +36,11 @@ def pack_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return packs.health_trend(Dataset(spark, data_dir).readings())
 
 
+def pack_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pack's capacity in ampere-hours, measured from the charge put into it."""
+    return charging.pack_capacity(Dataset(spark, data_dir).readings())
+
+
 def hottest_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's ten hottest packs of each day."""
     return packs.hottest_packs(Dataset(spark, data_dir).history())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.functions.clock import TIME_ORDER
 from wattyard.jobs import history as history_jobs
-from wattyard.operators import charging, faults, racks, readings
+from wattyard.operators import charging, conversion, faults, racks, readings
 from wattyard.plans.history import DEFAULT_DAY
 from wattyard.session import scratch_folder
 from wattyard.sources.dataset import Dataset
@@ -28,13 +28,13 @@ def slot_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_efficiency_formula(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversion efficiency at every charging slot message, as reported or as derived from the meter."""
-    return racks.slot_efficiency(Dataset(spark, data_dir).history())
+    """The conversion efficiency at every charging slot message, as reported or else as estimated."""
+    return conversion.slot_efficiency(Dataset(spark, data_dir).history())
 
 
 def station_power_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load sample against the power that the slots were putting into packs."""
-    return racks.station_power_balance(Dataset(spark, data_dir).history())
+    return conversion.station_power_balance(Dataset(spark, data_dir).history())
 
 
 def stale_slots(spark: SparkSession, data_dir: str) -> DataFrame:
