@@ -46,7 +46,8 @@ def _payload(rng: random.Random, topic: str) -> str:
         fields = {"uptime": rng.choice([0, 59.9, 3600, 90061, -61.5]), "system": rng.choice(["ONLINE", "", 5])}
     else:
         fields = {"bms_id": rng.choice(SERIALS), "status": rng.choice(STATUSES), "soc": rng.randrange(101)}
-        fields |= {"soh": 90, "bms_v": 50.1, "bms_i": rng.choice([-2, 0.5, 0.51, 20]), "bms_temp": rng.randrange(30, 34)}
+        fields |= {"soh": 90, "bms_v": 50.1, "bms_i": rng.choice([-2, 0.5, 0.51, 20])}
+        fields["bms_temp"] = rng.randrange(30, 34)
     members = []
     for key, value in fields.items():
         luck = rng.random()

@@ -126,7 +126,8 @@ def test_rerunning_one_day_of_the_station_report_replaces_only_that_day(spark, t
     reports.station_report(spark, save(tmp_path / "first.parquet", rows, schemas.HISTORY), output)
     other_day = {file for file in data_files(output) if str(day(1)) in file}
     corrected = [message(n * DAY, METER, {"energy": 2000}) for n in (0, 1)]
-    report = reports.station_report(spark, save(tmp_path / "second.parquet", corrected, schemas.HISTORY), output, day(0))
+    source = save(tmp_path / "second.parquet", corrected, schemas.HISTORY)
+    report = reports.station_report(spark, source, output, day(0))
     assert values(report, "final_hw_energy_kwh packs_logged", by="event_date") == [(2, 0), (1, 1)]
     assert len(other_day) == 4 and other_day <= data_files(output)
     for table in ("pack_list", "pack_traces"):

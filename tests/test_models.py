@@ -88,7 +88,8 @@ def test_fault_risk_ranks_later_examples_as_well_as_temperature(spark, sample_di
     chosen = in_time & (rows.state != "fault") & (rows.created_at >= CUTOFF)
 
     scores = frame(training.predict_faults(spark, Dataset(spark, sample_dir).history_path, output, CUTOFF.date()))
-    assert dict(zip(scores.seq, scores.next_is_fault)) == dict(zip(rows.seq[chosen], following.state[chosen] == "fault"))
+    labels = dict(zip(rows.seq[chosen], following.state[chosen] == "fault"))
+    assert dict(zip(scores.seq, scores.next_is_fault)) == labels
     assert scores.risk.between(0, 1).all()
     areas = [area_under_curve(by, scores.next_is_fault) for by in (scores.risk, scores.bms_temp.fillna(-np.inf))]
     assert areas[0] > max(0.75, areas[1] - 0.03)
@@ -122,7 +123,8 @@ def test_the_load_forecast_beats_the_additive_baseline(spark, sample_dir, output
 
 
 def test_later_loads_do_not_reach_the_forecast(spark, tmp_path, output):
-    loads = [(-DAY, "A", 4000), (-DAY + 7200, "IDLE", 0), (0, "A", 9e9), (3600, "A", 1), (7200, "IDLE", 5), (0, "NEW", 5)]
+    loads = [(-DAY, "A", 4000), (-DAY + 7200, "IDLE", 0)]
+    loads += [(0, "A", 9e9), (3600, "A", 1), (7200, "IDLE", 5), (0, "NEW", 5)]
     rows = [message(time, METER, {"p_total": watts}, station) for time, station, watts in loads]
     scores = training.forecast_load(spark, save(tmp_path / "in", rows, schemas.HISTORY), output, day(0))
     assert values(scores, "station_id forecast_kw", by="hour_start") == [("A", 4), ("A", 4), ("IDLE", 0)]
@@ -192,7 +194,8 @@ def test_every_charging_session_is_ranked(spark, awkward_dir, small_pieces):
 
 def test_load_percentiles_are_samples_of_nearly_the_right_rank(spark, sample_dir):
     samples = frame(load_samples(Dataset(spark, sample_dir).history()))
-    groups = {("fleet", ""): samples.load_kw} | {("station", key): kw for key, kw in samples.groupby("station_id").load_kw}
+    groups = {("station", station): loads for station, loads in samples.groupby("station_id").load_kw}
+    groups["fleet", ""] = samples.load_kw
     estimates = load.approx_load_percentiles(spark, sample_dir).collect()
     assert sorted((row.scope, row.station_id) for row in estimates) == sorted(groups)
     for row in estimates:

@@ -16,7 +16,7 @@ JSON_VALUES = st.recursive(
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
     max_leaves=6,
 )
-FRAGMENTS = st.sampled_from(["{", "}", "[", "]", ",", ":", '"', '"a"', "1", "-", ".5", "e2", "null", " ", "\n", "\\", "x"])
+FRAGMENTS = st.sampled_from([*'{}[],:"1- \n\\x', '"a"', ".5", "e2", "null"])
 
 
 def read(spark, texts, field):
@@ -109,7 +109,8 @@ def test_writing_keys_keeps_every_other_value(spark, objects):
 
 def test_content_is_equal_exactly_for_equal_json_values(spark):
     groups = [
-        ['{"a":100,"b":{"x":1,"y":2}}', '{ "b":{"y":2.0,"x":1}, "skip":3, "a":1e2 }', '{"a":0,"b":{"x":1,"y":2},"a":100}'],
+        ['{"a":100,"b":{"x":1,"y":2}}', '{ "b":{"y":2.0,"x":1}, "skip":3, "a":1e2 }'],
+        ['{"a":7}', '{"a":0,"a":7}'],
         ['{"a":15000000000}', '{"a":1.5e10}'],
         ['{"a":12345678.5}', '{"a":1.23456785e7}'],
         ['{"a":[-0.00001]}', '{"a":[-1e-5]}'],

@@ -59,7 +59,8 @@ def test_topic_filters_reach_the_scan_through_validation(data, plan):
 
 def test_a_day_prunes_folders_and_row_groups(spark, data, plan, output):
     sinks.append_days(data.history(), output)
-    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2024-02-29", plan(tables.read_history(spark, output, day(0))))
+    one_day = tables.read_history(spark, output, day(0))
+    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2024-02-29", plan(one_day))
     assert "GreaterThanOrEqual(created_at" in plan(data.readings(day(0)))
 
 

@@ -46,11 +46,13 @@ def test_resampling_interpolates_short_gaps_only(spark):
 def test_stays_that_touch_at_one_instant_conflict(spark):
     rows = [reading(10, "P", "B"), reading(0, "P"), reading(10, "P"), reading(11, "P", "C")]
     conflicts = charging.serial_conflicts(readings(spark, rows))
-    assert values(conflicts, "seq_a seq_b station_a overlap_start overlap_end", by=None) == [(1, 2, "B", at(10), at(10))]
+    (conflict,) = values(conflicts, "seq_a seq_b station_a overlap_start overlap_end", by=None)
+    assert conflict == (1, 2, "B", at(10), at(10))
 
 
 def test_a_fault_episode_outlasts_silence_and_a_change_of_pack(spark):
-    statuses = [(0, "FAULT_OVERTEMP", None), (99999, "CHARGING_FAULT", "Q"), (100000, "Fault", "Q"), (100001, "FAULT", "Q")]
+    statuses = [(0, "FAULT_OVERTEMP", None), (99999, "CHARGING_FAULT", "Q")]
+    statuses += [(100000, "Fault", "Q"), (100001, "FAULT", "Q")]
     rows = [message(time, SLOT_1, {"status": status, "bms_id": pack}) for time, status, pack in statuses]
     assert values(faults.fault_episodes(history(spark, rows)), "bms_id cleared_at statuses", by="start_seq") == [
         (None, at(100000), ["CHARGING_FAULT", "FAULT_OVERTEMP"]),

@@ -5,7 +5,7 @@ import time
 
 import pytest
 
-from tests.building import DAY, METER, at, message, messages, values
+from tests.building import DAY, METER, at, history, message, messages, values
 from tests.comparing import assert_same_rows, defined_result
 from tests.interrupting import power_cut
 from wattyard.plans import ingest as ingest_queries
@@ -106,9 +106,7 @@ def test_a_late_packet_joins_two_sessions_across_midnight(spark, feed, output):
 
 def test_sag_alerts_follow_a_history_that_is_stored_by_day(spark, tmp_path, output):
     def after(seq, seconds, total):
-        sinks.append_days(
-            messages(spark, [message(seconds, METER, {"sw": total}, seq=seq)]).to(schemas.MESSAGES), str(tmp_path / "in")
-        )
+        sinks.append_days(history(spark, [message(seconds, METER, {"sw": total}, seq=seq)]), str(tmp_path / "in"))
         alerts.start_sag_alerts(tables.follow(spark, str(tmp_path / "in"), schemas.HISTORY), output).awaitTermination()
         return values(VersionedTable(spark, f"{output}/open_alerts").read(), "opened_at times_opened", by=None)
 

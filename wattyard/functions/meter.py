@@ -69,6 +69,7 @@ def uptime_kwh(power_w: Column, uptime: Column) -> Column:
 
 
 def rounded(value: Column, places: int = 4) -> Column:
-    """The nearest multiple of ``10 ** -places``, without the decimal conversion that ``round`` pays per row."""
+    """The nearest multiple of ``10 ** -places``, without Spark's costly detour through decimals."""
     scale = 10.0**places
-    return F.rint(value * scale) / scale + 0.0  # Adding zero turns -0.0 into 0.0.
+    nearest = F.rint(value * scale) / scale + 0.0  # Adding zero turns -0.0 into 0.0.
+    return F.when(F.abs(value) < 2**52, nearest).otherwise(value)

@@ -168,7 +168,7 @@ def write_keys(messages: DataFrame, keys: Sequence[str], where: Column) -> DataF
         messages.withColumn("_extended", F.when(where, extended))
         .withColumn("_keys", F.json_object_keys("_extended"))
         .withColumn("payload", F.coalesce(F.expr(unique), "payload"))
-        .drop("_extended", "_keys")
+        .drop("_extended", "_keys", BODY)
     )
 
 

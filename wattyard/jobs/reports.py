@@ -10,11 +10,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.functions.clock import TIME_ORDER
-from wattyard.operators import history, live, packs, sketches
+from wattyard.operators import history, live, packs, sketches, sorting
 from wattyard.session import side_by_side
 from wattyard.sources import sinks, tables
 
-_PACK_TIME = ("station_id", "bms_id", *TIME_ORDER)
+_DAY_PACK_TIME = ("event_date", "station_id", "bms_id", *TIME_ORDER)
 
 
 def station_overview(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -35,12 +35,14 @@ def station_report(spark: SparkSession, source: str, output: str, day: dt.date |
     messages = tables.read_history(spark, source, day)
 
     def write_load_series() -> DataFrame:
-        return sinks.replace_series(history.station_history(messages), f"{output}/load_series", day, sinks.STATION_TIME)
+        series = sorting.in_order(history.station_history(messages), "event_date", *sinks.STATION_TIME)
+        return sinks.replace_series(series, f"{output}/load_series", day)
 
     def write_packs_and_report() -> DataFrame:
-        traces = sinks.replace_series(history.battery_traces(messages), f"{output}/pack_traces", day, _PACK_TIME)
+        traces = sorting.in_order(history.battery_traces(messages), *_DAY_PACK_TIME)
+        written = sinks.replace_series(traces, f"{output}/pack_traces", day)
         # The written traces name the packs, which saves parsing the slot messages again.
-        listed = tables.on_day(traces, day).select(*history.PACK_DAY).distinct()
+        listed = tables.on_day(written, day).select(*history.PACK_DAY).distinct()
         sinks.replace_days(listed, f"{output}/pack_list", day, ["station_id", "bms_id"])
         report = history.station_day_report(messages, listed)
         return sinks.replace_days(report, f"{output}/station_report", day, ["station_id"])
@@ -52,10 +54,11 @@ def station_report(spark: SparkSession, source: str, output: str, day: dt.date |
 def pack_report(spark: SparkSession, source: str, output: str, day: dt.date | None = None) -> DataFrame:
     """Write the daily ``pack_report`` from the slot readings, with each listed pack's ``pack_timelines``."""
     readings = tables.read_slot_readings(spark, source, day)
-    timelines, report = packs.pack_timelines(readings), packs.pack_day_report(readings)
+    timelines = sorting.in_order_with_copies(packs.pack_timelines(readings), *_DAY_PACK_TIME)
+    report = packs.pack_day_report(readings)
     _, stored_report = side_by_side(
         spark,
-        lambda: sinks.replace_series(timelines, f"{output}/pack_timelines", day, _PACK_TIME),
+        lambda: sinks.replace_series(timelines, f"{output}/pack_timelines", day),
         lambda: sinks.replace_days(report, f"{output}/pack_report", day, ["station_id", "list_position"]),
     )
     return stored_report

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.functions import clock, payload, slots
@@ -69,8 +69,13 @@ def quality(scored: DataFrame) -> DataFrame:
     """
     ranked = scored.selectExpr("double(next_is_fault) as label", "risk", "coalesce(bms_temp, double('-inf')) as heat")
     both_outcomes = F.expr("bool_or(next_is_fault) and not bool_and(next_is_fault)")
-    areas = [
-        F.when(both_outcomes, BinaryClassificationEvaluator(rawPredictionCol=by, numBins=0).evaluate(ranked)).alias(name)
-        for name, by in [("auc", "risk"), ("temperature_auc", "heat")]
-    ]
-    return scored.agg(F.count("*").alias("examples"), F.count_if("next_is_fault").alias("faults"), *areas)
+
+    def area(by: str) -> Column:
+        return F.when(both_outcomes, BinaryClassificationEvaluator(rawPredictionCol=by, numBins=0).evaluate(ranked))
+
+    return scored.agg(
+        F.count("*").alias("examples"),
+        F.count_if("next_is_fault").alias("faults"),
+        area("risk").alias("auc"),
+        area("heat").alias("temperature_auc"),
+    )

@@ -19,9 +19,9 @@ def fault_episodes(history: DataFrame) -> DataFrame:
     messages = slot_fields(history, bms_id=payload.text("bms_id"), status=payload.text("status"))
     faulty = slots.is_faulty(F.col("status"))
     # Healthy messages only mark where episodes end, so their texts need not be shuffled.
-    slim = messages.withColumns({"faulty": faulty, **{name: F.when(faulty, F.col(name)) for name in ("bms_id", "status")}})
+    fault_texts = {name: F.when(faulty, F.col(name)) for name in ("bms_id", "status")}
     walked = scan(
-        slim,
+        messages.withColumns({"faulty": faulty, **fault_texts}),
         SLOT,
         previous=["faulty"],
         following=["created_at", "faulty"],

@@ -117,6 +117,9 @@ def logger_drift(messages: DataFrame) -> DataFrame:
     return (
         scan(logged, ["station_id"], previous=["created_at", "watts"], sized_by=samples)
         .groupBy("station_id", clock.event_date())
-        .agg(energy.sum_kwh(F.col("logged")).alias("logged_kwh"), energy.sum_kwh(energy.held_energy()).alias("rebuilt_kwh"))
+        .agg(
+            energy.sum_kwh(F.col("logged")).alias("logged_kwh"),
+            energy.sum_kwh(energy.held_energy()).alias("rebuilt_kwh"),
+        )
         .withColumn("drift_kwh", F.expr("logged_kwh - rebuilt_kwh"))
     )

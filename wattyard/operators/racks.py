@@ -23,9 +23,8 @@ def slot_states(history: DataFrame, amps: float = slots.CHARGING_AMPS) -> DataFr
         state_by_status=slots.state_by_status(payload.text("status")),
         state_by_current=slots.state_by_current(payload.number("bms_i"), amps),
     )
-    return states.selectExpr(
-        "seq", "station_id", "topic", "state_by_status", "state_by_current", "state_by_status = state_by_current as agree"
-    )
+    agree = F.expr("state_by_status = state_by_current as agree")
+    return states.select("seq", "station_id", "topic", "state_by_status", "state_by_current", agree)
 
 
 def stale_slots(history: DataFrame, quiet_s: float = QUIET_S) -> DataFrame:

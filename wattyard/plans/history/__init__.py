@@ -8,7 +8,7 @@ from wattyard.functions import clock
 from wattyard.functions.clock import TIME_ORDER
 from wattyard.jobs import compaction, reports
 from wattyard.jobs import history as history_jobs
-from wattyard.operators import history
+from wattyard.operators import history, sorting
 from wattyard.session import scratch_folder
 from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.dataset import Dataset
@@ -47,12 +47,12 @@ def double_write_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's load and energy series in time order, tolerant of older key names."""
-    return sinks.in_order(history.station_history(Dataset(spark, data_dir).history()), *sinks.STATION_TIME)
+    return sorting.in_order(history.station_history(Dataset(spark, data_dir).history()), *sinks.STATION_TIME)
 
 
 def production_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's load and energy series in time order, with missing values left null."""
-    return sinks.in_order(history.production_history(Dataset(spark, data_dir).history()), *sinks.STATION_TIME)
+    return sorting.in_order(history.production_history(Dataset(spark, data_dir).history()), *sinks.STATION_TIME)
 
 
 def distinct_packs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def battery_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge, voltage and current traces that operators asked for, each in time order."""
     data = Dataset(spark, data_dir)
     traces = history.requested(history.battery_traces(data.history()), data.requests())
-    return sinks.in_order(traces, *history.PACK_DAY, *TIME_ORDER)
+    return sorting.in_order(traces, *history.PACK_DAY, *TIME_ORDER)
 
 
 def daily_station_report(spark: SparkSession, data_dir: str) -> DataFrame:

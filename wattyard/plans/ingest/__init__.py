@@ -12,7 +12,7 @@ from wattyard.sources.schemas import MESSAGE_COLUMNS
 
 
 def message_file_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subscribed messages, after a round trip through landed JSON files."""
+    """The subscribed messages, landed as JSON files and read back."""
     folder = scratch_folder(spark, "landing")
     files = max(2, spark.sparkContext.defaultParallelism)
     landing.land_messages(Dataset(spark, data_dir).messages(), f"{folder}/landed", files)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.functions.clock import TIME_ORDER
 from wattyard.jobs import reports
-from wattyard.operators import charging, history, movements, packs
+from wattyard.operators import charging, history, movements, packs, sorting
 from wattyard.session import scratch_folder
 from wattyard.sources.dataset import Dataset
 
@@ -18,7 +18,7 @@ def pack_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pack timelines that operators asked for, each in time order."""
     data = Dataset(spark, data_dir)
     timelines = history.requested(packs.pack_timelines(data.readings()), data.requests())
-    return timelines.orderBy(*history.PACK_DAY, *TIME_ORDER)
+    return sorting.in_order_with_copies(timelines, *history.PACK_DAY, *TIME_ORDER)
 
 
 def pack_trace_resample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ stays AS (
     SELECT first(seq ORDER BY us, seq) AS name, station_id, dcu_id, slot_id, bms_id,
            min(created_at) AS started_at, max(created_at) AS ended_at
     FROM (
-        SELECT *, count(*) FILTER (NOT continues) OVER (PARTITION BY station_id, dcu_id, slot_id ORDER BY us, seq) AS run
+        SELECT *, count(*) FILTER (NOT continues)
+                  OVER (PARTITION BY station_id, dcu_id, slot_id ORDER BY us, seq) AS run
         FROM marked
     )
     WHERE valid_pack GROUP BY station_id, dcu_id, slot_id, bms_id, run

@@ -44,7 +44,9 @@ parsed AS NOT MATERIALIZED (
            CASE WHEN addressed THEN try_cast(split_part(topic, '/', 5) AS BIGINT) END AS slot_id,
            if(typ['p_total'] IS NULL, 0, num['p_total']) AS watts,
            if(typ['energy'] IS NULL, 0, num['energy']) AS meter_wh,
-           if(typ['uptime'] IS NULL, 0, try_cast(trunc(num['uptime']) AS BIGINT)) AS uptime,
+           CASE WHEN typ['uptime'] IS NULL THEN 0
+                WHEN regexp_full_match(txt['uptime'], '-?\d+') THEN try_cast(txt['uptime'] AS BIGINT)
+                ELSE try_cast(trunc(num['uptime']) AS BIGINT) END AS uptime,
            if(typ['system'] IS NULL, 'OFFLINE', txt['system']) AS system_status,
            coalesce(num['p_total'], num['active_load']) / 1000 AS load_kw,
            coalesce(num['energy'], num['hw_energy'], num['hw']) AS register_wh,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.functions.clock import TIME_ORDER
 from wattyard.jobs import history as history_jobs
-from wattyard.operators import charging, conversion, faults, racks, readings
+from wattyard.operators import charging, conversion, faults, racks, readings, sorting
 from wattyard.plans.history import DEFAULT_DAY
 from wattyard.session import scratch_folder
 from wattyard.sources.dataset import Dataset
@@ -19,7 +19,8 @@ def slot_analytics_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_history(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """One UTC day of slot readings, each station's in time order."""
-    return readings.cleaned(Dataset(spark, data_dir).readings(day)).orderBy("station_id", *TIME_ORDER)
+    of_day = readings.cleaned(Dataset(spark, data_dir).readings(day))
+    return sorting.in_order_with_copies(of_day, "station_id", *TIME_ORDER)
 
 
 def slot_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ grid AS (
 )
 SELECT station_id, p_total_kw, hw_energy_kwh, p_total_kw * (up / 3600) AS sw_energy_kwh,
        printf('%dd %dh %dm %ds', days, rest // 3600, rest % 3600 // 60, rest % 60) AS uptime_text, system_status,
-       charging_slots, standby_slots, (SELECT count(*) FROM rack_layout) - charging_slots - standby_slots AS empty_slots,
-       phase_rows
+       charging_slots, standby_slots,
+       (SELECT count(*) FROM rack_layout) - charging_slots - standby_slots AS empty_slots, phase_rows
 FROM (
     SELECT grid.*, if(m.seq IS NULL, 0, m.watts) / 1000 AS p_total_kw,
            if(m.seq IS NULL, 0, m.meter_wh) / 1000 AS hw_energy_kwh, if(m.typ IS NULL, 0, 3)::BIGINT AS phase_rows,

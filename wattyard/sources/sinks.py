@@ -31,14 +31,6 @@ def _gathered_by_day(rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
     return _with_day(rows).hint("rebalance", "event_date").sortWithinPartitions("event_date", *sort_by)
 
 
-def in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort rows that are costly to compute, such as parsed ones. A huge key is spread over many partitions.
-
-    A sort reads its input twice, first for a sample. Behind a shuffle, the rows are computed only once.
-    """
-    return rows.repartition(*order).orderBy(*order)
-
-
 def _replace(writer: DataFrameWriter, rows: DataFrame, path: str) -> None:
     """Have Spark replace a table, or just the days written if it has days, unless the folder holds anything else."""
     foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(_TABLE_ENTRIES)]
@@ -53,7 +45,11 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return _read_back(rows, path)
 
 
-def _replace_arranged(rows: DataFrame, path: str, day: dt.date | None) -> DataFrame:
+def replace_series(rows: DataFrame, path: str, day: dt.date | None = None) -> DataFrame:
+    """Like :func:`replace_days`, for rows that are already sorted, by ``event_date`` first.
+
+    The order is kept: a day's files, in the order of their names, continue each other.
+    """
     if day is None:
         _replace(rows.write.partitionBy("event_date"), rows, path)
     else:
@@ -69,12 +65,7 @@ def replace_days(
     If the rows are those of one chosen ``day``, it is replaced even when there are none, so that a rerun
     leaves nothing stale in it.
     """
-    return _replace_arranged(_gathered_by_day(rows, sort_by), path, day)
-
-
-def replace_series(rows: DataFrame, path: str, day: dt.date | None, order: Sequence[str]) -> DataFrame:
-    """Like :func:`replace_days`, but sorted throughout: a day's files, in name order, continue each other."""
-    return _replace_arranged(in_order(rows, "event_date", *order), path, day)
+    return replace_series(_gathered_by_day(rows, sort_by), path, day)
 
 
 def append_days(rows: DataFrame, path: str) -> None:

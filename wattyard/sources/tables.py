@@ -55,7 +55,11 @@ def read_days(spark: SparkSession, path: str, days: Iterable[dt.date], schema: S
 
 def read_table(spark: SparkSession, path: str, schema: StructType, day: dt.date | None = None) -> DataFrame:
     """The declared columns of a Parquet table, whether or not it is stored by day."""
-    return on_day(spark.read.schema(schema).parquet(path), day).select(*schema.names)
+    reader = spark.read.schema(schema)
+    if day is not None and f"event_date={day}" in Folder(spark, path).names():
+        # Spark would list the files of all days before it prunes them.
+        reader, path = reader.option("basePath", path), f"{path}/event_date={day}"
+    return on_day(reader.parquet(path), day).select(*schema.names)
 
 
 def require_columns(rows: DataFrame, schema: StructType) -> None:
@@ -65,10 +69,10 @@ def require_columns(rows: DataFrame, schema: StructType) -> None:
         raise ValueError(f"the input lacks these columns: {', '.join(missing)}")
 
 
-def read_checked(spark: SparkSession, path: str, schema: StructType, day: dt.date | None = None) -> DataFrame:
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like :func:`read_table`, for files from elsewhere whose columns cannot be taken on trust."""
     require_columns(spark.read.parquet(path), schema)
-    return read_table(spark, path, schema, day)
+    return read_table(spark, path, schema)
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:
