@@ -45,6 +45,14 @@ def test_the_pack_report_keeps_a_null_last_health_and_skips_placeholders(spark):
     ]
 
 
+def test_one_pack_is_traced_through_all_its_slots(spark):
+    places = [(SLOT_1, "P"), ("SMN/DCU/x/SLOT/", "P"), ("SMN/SLOTS", "P"), (SLOT_1, "p")]
+    rows = history(spark, [message(0, topic, {"bms_id": pack}) for topic, pack in places])
+    assert values(day_views.battery_traces(rows, "P"), "seq soc") == [(1, None), (2, None)]
+    typed = readings(spark, [reading(0, "P"), reading(0, "p"), reading(1, "P", slot=None)])
+    assert values(packs.pack_timelines(typed, "P"), "seq") == [1, 3]
+
+
 def test_a_newer_message_replaces_an_older_one_whole(spark):
     rows = history(
         spark,

@@ -92,7 +92,7 @@ def _serve(
     schema: StructType,
     spark: SparkSession,
     source: str,
-    once: bool,
+    once: bool = False,
     landed: bool = False,
     max_bytes: int | None = None,
     **options: object,
@@ -143,7 +143,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
         every = parameters["every"].default or "1 minute"
         command.add_argument("--every", default=every, help=f"the interval between batches (default: {every})")
-        command.add_argument("--once", action="store_true", help="work off what has arrived, then end")
+        if start is not stalls.start_stall_alerts:
+            command.add_argument("--once", action="store_true", help="work off what has arrived, then end")
         command.add_argument("--max-bytes", type=int, help="the most input to take in one batch")
         if schema is schemas.MESSAGES:
             command.add_argument("--landed", action="store_true", help="the source holds JSON lines, not Parquet")

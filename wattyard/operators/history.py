@@ -87,11 +87,12 @@ def _pack_messages(history: DataFrame, **values: Column) -> DataFrame:
     )
 
 
-def battery_traces(history: DataFrame) -> DataFrame:
-    """Charge, voltage and current of every pack that is named in a slot message, in whichever slot it sat."""
-    return _pack_messages(
+def battery_traces(history: DataFrame, bms_id: str | None = None) -> DataFrame:
+    """Charge, voltage and current of one pack, or of all that slot messages name, in whichever slots they sat."""
+    traces = _pack_messages(
         history, soc=payload.number("soc"), voltage=payload.number("bms_v"), current=payload.number("bms_i")
     )
+    return traces if bms_id is None else traces.where(F.col("bms_id") == bms_id)
 
 
 def distinct_packs(history: DataFrame) -> DataFrame:
@@ -102,7 +103,8 @@ def distinct_packs(history: DataFrame) -> DataFrame:
 def requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows whose station, day and pack were asked for, once each however often they were asked for."""
     wanted = requests.selectExpr("station_id", "target_date as event_date", "bms_id").distinct()
-    return lookup(rows, wanted, PACK_DAY, "left_semi", spread_by=["seq"]).select(*rows.columns)
+    # Exact copies share their seq, so only the task that read them tells them apart.
+    return lookup(rows, wanted, PACK_DAY, "left_semi", spread_by=["seq", F.spark_partition_id()]).select(*rows.columns)
 
 
 def station_day_report(history: DataFrame, packs: DataFrame) -> DataFrame:

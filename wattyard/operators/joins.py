@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 8
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str | Column]
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, spreading each key over several tasks.
 
-    ``how`` is ``inner`` or one of the left joins, and ``spread_by`` names columns of ``rows`` that vary
+    ``how`` is ``inner`` or one of the left joins, and ``spread_by`` lists columns of ``rows`` that vary
     within a key. Nothing is broadcast unless Spark finds it small enough. The salt also puts a shuffle
     of its own under both sides, which adaptive execution needs in order to split a key further.
     """

@@ -14,9 +14,10 @@ from wattyard.operators.ordered import running_count, scan
 from wattyard.operators.readings import cleaned, once
 
 
-def pack_timelines(readings: DataFrame) -> DataFrame:
-    """The cleaned readings of valid packs, with their day."""
-    return cleaned(readings.where(slots.is_valid_pack())).select(
+def pack_timelines(readings: DataFrame, bms_id: str | None = None) -> DataFrame:
+    """The cleaned readings of one valid pack, or of all, with their day."""
+    chosen = readings if bms_id is None else readings.where(F.col("bms_id") == bms_id)
+    return cleaned(chosen.where(slots.is_valid_pack())).select(
         "seq", "station_id", clock.event_date(), "bms_id", "created_at", "dcu_id", "slot_id", *MEASUREMENTS
     )
 
