@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.building import day
-from wattyard.operators import conversion, energy, history, ingest, live, load
+from wattyard.operators import conversion, energy, history, live, load
 from wattyard.plans.catalog import named_queries
 from wattyard.sources import sinks, tables
 from wattyard.sources.dataset import Dataset
@@ -49,11 +49,11 @@ def test_no_python_and_no_product_of_tables(spark, awkward_dir, plan, small_piec
 
 def test_a_payload_is_parsed_once_however_often_it_is_filtered_on(data, plan):
     assert plan(load.phase_imbalance(data.history())).count("parseJson") == 1
-    assert plan(energy.daily_reconciliation(ingest.valid_messages(data.messages()))).count("parseJson") == 1
+    assert plan(energy.daily_reconciliation(data.messages())).count("parseJson") == 1
 
 
 def test_topic_filters_reach_the_scan_through_validation(data, plan):
-    assert "EqualTo(topic,SMN/EDU)" in plan(energy.software_energy(ingest.valid_messages(data.messages())))
+    assert "EqualTo(topic,SMN/EDU)" in plan(energy.software_energy(data.messages()))
     assert "StringStartsWith(topic,SMN/DCU/)" in plan(history.distinct_packs(data.history()))
 
 

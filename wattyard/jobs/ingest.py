@@ -26,16 +26,16 @@ def backfill(spark: SparkSession, source: str, output: str, unguarded: bool = Fa
     ``unguarded`` reproduces the earlier logger, which held the last power across any outage and stored no
     difference from the meter.
     """
-    screened = ingest.screen(tables.read_messages(spark, source))
+    messages = tables.read_messages(spark, source)
     max_gap_s, keys = (None, ["sw_calculated_energy"]) if unguarded else (energy.MAX_GAP_S, energy.LOGGER_KEYS)
 
     def write_history() -> DataFrame:
-        accepted = ingest.kept(screened)
-        enriched = energy.enrich_payload(energy.software_energy(accepted, max_gap_s), accepted, keys)
+        totals = energy.software_energy(messages, max_gap_s)
+        enriched = energy.enrich_payload(totals, ingest.valid_messages(messages), keys)
         return sinks.replace_days(enriched.select(*MESSAGE_COLUMNS), f"{output}/history")
 
     def write_quarantine() -> DataFrame:
-        return sinks.replace_days(ingest.refused(screened), f"{output}/quarantine")
+        return sinks.replace_days(ingest.rejected_messages(messages), f"{output}/quarantine")
 
     history, _ = side_by_side(spark, write_history, write_quarantine)
     return history

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattyard.functions import clock, payload, slots
 from wattyard.functions.slots import SLOT
 from wattyard.models import fitting
-from wattyard.operators.ingest import slot_fields
+from wattyard.operators.ingest import slot_address, slot_fields
 from wattyard.operators.ordered import scan, until_following
 
 #: A message that follows later than this says nothing about the one before it.
@@ -26,7 +26,7 @@ def examples(history: DataFrame) -> DataFrame:
         history, faulty=slots.is_faulty(payload.text("status")), **{key: payload.number(key) for key in _INPUTS}
     )
     return (
-        scan(messages, SLOT, following=["created_at", "faulty"])
+        scan(messages, SLOT, following=["created_at", "faulty"], sized_by=slot_address(history))
         .where(~F.col("faulty") & (until_following() <= HORIZON_S * clock.SECOND))
         .selectExpr(
             "seq", *SLOT, "created_at", *_INPUTS, "following.created_at as next_at", "following.faulty as next_is_fault"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattyard.functions import clock, payload, slots
 from wattyard.functions.slots import EFFICIENCY, SLOT
-from wattyard.operators.ingest import slot_fields
+from wattyard.operators.ingest import slot_address, slot_fields
 from wattyard.operators.intervals import running_balance, tick
 from wattyard.operators.load import load_samples
 from wattyard.operators.ordered import Running, running_last, scan, since_previous, until_following
@@ -27,7 +27,9 @@ def _balance_against_meter(history: DataFrame, slot_power: DataFrame, **running:
     lapses by itself if nothing follows in time. Turning that into changes of one running balance avoids
     pairing every meter message with every slot.
     """
-    walked = scan(slot_power, SLOT, previous=["created_at", "slot_kw"], following=["created_at"])
+    walked = scan(
+        slot_power, SLOT, previous=["created_at", "slot_kw"], following=["created_at"], sized_by=slot_address(history)
+    )
     reported = F.struct(
         tick("created_at").alias("tick"),
         F.col("slot_kw").alias("added"),

@@ -5,19 +5,22 @@ Three formulas have been written to ``sw_calculated_energy`` over time:
 * *guarded*: each power reading is held until the next one, unless that takes five seconds or more;
 * *unguarded*: it is held however long the next one takes;
 * *uptime*: the present power times the time since the station booted.
+
+Operators that take ``messages`` validate them first, so they work on received and on stored messages alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattyard.functions import clock, meter, payload, topics
-from wattyard.operators.ingest import meter_fields
+from wattyard.functions.clock import TIME_ORDER
+from wattyard.operators.ingest import valid_messages
 from wattyard.operators.latest import last_value
-from wattyard.operators.ordered import running_last, running_sum, scan, since_previous
+from wattyard.operators.ordered import Running, running_last, running_sum, scan, since_previous
 from wattyard.sources.schemas import MESSAGE_COLUMNS
 
 #: A gap between meter messages of this length or more is an outage, about which nothing is known.
@@ -46,9 +49,17 @@ def through_day(daily_value: str) -> Column:
     return F.sum(daily_value).over(Window.partitionBy("station_id").orderBy("event_date"))
 
 
-def power_fields() -> dict[str, Column]:
-    """What the running total needs from a payload: ``watts`` and ``meter_wh``, null on other topics."""
-    return {"watts": F.when(topics.is_meter(), meter.watts()), "meter_wh": F.when(topics.is_meter(), meter.meter_wh())}
+def power_intervals(
+    messages: DataFrame,
+    order: Sequence[str] = TIME_ORDER,
+    running: Mapping[str, Running] | None = None,
+    **fields: Column,
+) -> DataFrame:
+    """Scan each station's accepted meter messages, with ``watts`` and payload ``fields`` of each and its previous."""
+    received = messages.where(topics.is_meter())
+    samples = payload.extract(valid_messages(received), watts=meter.watts(), **fields).drop(payload.BODY)
+    previous = ["created_at", "watts", *fields]
+    return scan(samples, ["station_id"], order, previous=previous, running=running, sized_by=received)
 
 
 def with_logger_values(totals: DataFrame) -> DataFrame:
@@ -62,26 +73,24 @@ def with_logger_values(totals: DataFrame) -> DataFrame:
 
 
 def software_energy(messages: DataFrame, max_gap_s: float | None = MAX_GAP_S) -> DataFrame:
-    """Each valid meter message with its station's running energy and the difference from the register.
+    """Each accepted meter message with its station's running energy and the difference from the register.
 
     The total runs in time order from the station's first message and is not reset at midnight.
     ``max_gap_s=None`` gives the unguarded formula.
     """
-    total = running_sum(held_energy(max_gap_s))
-    readings = payload.extract(messages.where(topics.is_meter()), **power_fields()).drop(payload.BODY)
-    return with_logger_values(
-        scan(readings, ["station_id"], previous=["created_at", "watts"], running={"microjoules": total})
-    )
+    total = {"microjoules": running_sum(held_energy(max_gap_s))}
+    totals = with_logger_values(power_intervals(messages, running=total, meter_wh=meter.meter_wh()))
+    return totals.select(*MESSAGE_COLUMNS, "watts", *LOGGER_KEYS)
 
 
-def enrich_payload(meter_rows: DataFrame, messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Write the columns ``keys`` of ``meter_rows`` into their payloads, and add the other topics of ``messages``.
+def enrich_payload(meter_rows: DataFrame, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Write the columns ``keys`` of ``meter_rows`` into their payloads, and add the other ``kept`` messages.
 
     Keys of the same names are replaced and all others kept. A meter row whose first value is null keeps its
     payload. The other topics join in only here, so that they bypass the shuffle that the totals need.
     """
     enriched = payload.write_keys(meter_rows.select(*MESSAGE_COLUMNS, *keys), keys, F.col(keys[0]).isNotNull())
-    others = messages.where(~topics.is_meter()).select(*MESSAGE_COLUMNS)
+    others = kept.where(~topics.is_meter()).select(*MESSAGE_COLUMNS)
     return enriched.unionByName(others, allowMissingColumns=True)
 
 
@@ -112,11 +121,12 @@ def with_uptime_value(readings: DataFrame) -> DataFrame:
 
 
 def uptime_energy(messages: DataFrame) -> DataFrame:
-    """Each meter message with the uptime of the last usable heartbeat before it, and power times that uptime."""
-    relevant = messages.where(topics.is_meter() | topics.is_heartbeat())
-    readings = payload.extract(relevant, **uptime_fields()).drop(payload.BODY)
-    carried = scan(readings, ["station_id"], running={"uptime_s": running_last(F.col("reported_uptime"))})
-    return with_uptime_value(carried.where(topics.is_meter()))
+    """Each readable meter message with the uptime of the last usable heartbeat before it, and power times that."""
+    received = messages.where(topics.is_meter() | topics.is_heartbeat())
+    readings = payload.extract(valid_messages(received, strict=False), **uptime_fields())
+    running = {"uptime_s": running_last(F.col("reported_uptime"))}
+    carried = scan(readings, ["station_id"], running=running, sized_by=received).where(topics.is_meter())
+    return with_uptime_value(carried).select("seq", "station_id", "created_at", "uptime_s", "sw_calculated_energy")
 
 
 def uptime_carry_forward(history: DataFrame) -> DataFrame:
@@ -126,24 +136,18 @@ def uptime_carry_forward(history: DataFrame) -> DataFrame:
     """
     heartbeat_payloads = history.withColumn("payload", F.when(topics.is_heartbeat(), F.col("payload")))
     reports = payload.extract(heartbeat_payloads, reported=F.when(payload.is_object(), meter.uptime_s()))
-    carried = scan(reports, ["station_id"], running={"uptime_s": running_last(F.col("reported"))})
+    carried = scan(reports, ["station_id"], running={"uptime_s": running_last(F.col("reported"))}, sized_by=history)
     return carried.selectExpr("seq", "station_id", "created_at", "topic", "coalesce(uptime_s, 0) as uptime_s")
 
 
-def power_intervals(samples: DataFrame, *carried: str) -> DataFrame:
-    """Give each row with ``watts`` the time, power and ``carried`` columns of its station's ``previous`` one."""
-    return scan(samples, ["station_id"], previous=["created_at", "watts", *carried])
-
-
 def daily_reconciliation(messages: DataFrame) -> DataFrame:
     """Each station day's software energy, set against the register's advance over the very same intervals.
 
     Leaving out the outages on both sides shows the meter's own error instead of the missing data.
     """
-    samples = meter_fields(messages, watts=meter.watts(), register_wh=meter.register_wh())
     advance_wh = F.when(since_previous() < MAX_GAP_S * clock.SECOND, F.expr("register_wh - previous.register_wh"))
     return (
-        power_intervals(samples, "register_wh")
+        power_intervals(messages, register_wh=meter.register_wh())
         .withColumns({"held": held_energy(), "advance_wh": advance_wh})
         .groupBy("station_id", clock.event_date())
         .agg(
@@ -158,11 +162,10 @@ def daily_reconciliation(messages: DataFrame) -> DataFrame:
 
 def energy_by_power_source(messages: DataFrame) -> DataFrame:
     """Each station day's metered time and energy, split by the supply at the start of each interval."""
-    samples = meter_fields(messages, watts=meter.watts(), on_generator=meter.on_generator())
     source = F.when(F.col("previous.on_generator"), meter.ON_GENERATOR).otherwise(meter.ON_GRID)
     both_sources = Window.partitionBy("station_id", "event_date")
     return (
-        power_intervals(samples, "on_generator")
+        power_intervals(messages, on_generator=meter.on_generator())
         .where((since_previous() > 0) & (since_previous() < MAX_GAP_S * clock.SECOND))
         .groupBy("station_id", clock.event_date(), source.alias("power_source"))
         .agg((F.sum(since_previous()) / clock.SECOND).alias("metered_s"), sum_kwh(held_energy()).alias("energy_kwh"))
@@ -172,8 +175,9 @@ def energy_by_power_source(messages: DataFrame) -> DataFrame:
 
 def formula_comparison(messages: DataFrame) -> DataFrame:
     """All three formulas beside the hardware register, as of each station day's last meter message."""
+    received = messages.where(topics.is_meter() | topics.is_heartbeat())
     readings = payload.extract(
-        messages.where(topics.is_meter() | topics.is_heartbeat()),
+        valid_messages(received),
         metered=topics.is_meter(),
         watts=meter.watts(),
         meter_wh=meter.meter_wh(),
@@ -182,7 +186,7 @@ def formula_comparison(messages: DataFrame) -> DataFrame:
     last_meter = running_last(F.when(F.col("metered"), F.struct("created_at", "watts"))).before_row()
     running = {"previous": last_meter, "uptime_s": running_last(F.col("reported_uptime"))}
     return (
-        scan(readings, ["station_id"], running=running)
+        scan(readings, ["station_id"], running=running, sized_by=received)
         .where("metered")
         .groupBy("station_id", clock.event_date())
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattyard.functions import clock, meter, payload, slots, topics
 from wattyard.functions.slots import SLOT
-from wattyard.operators.ingest import meter_fields, slot_fields
+from wattyard.operators.ingest import meter_fields, slot_address, slot_fields
 from wattyard.operators.intervals import tick
 from wattyard.operators.ordered import run_start, running_count, running_max, running_min, scan
 
@@ -26,6 +26,7 @@ def fault_episodes(history: DataFrame) -> DataFrame:
         previous=["faulty"],
         following=["created_at", "faulty"],
         running={"start_seq": run_start(F.col("previous.faulty"))},
+        sized_by=slot_address(history),
     )
     return (
         walked.where("faulty")
@@ -44,7 +45,7 @@ def fault_episodes(history: DataFrame) -> DataFrame:
 def fault_onsets(history: DataFrame) -> DataFrame:
     """The first message of each fault episode."""
     messages = slot_fields(history, faulty=slots.is_faulty(payload.text("status")))
-    walked = scan(messages, SLOT, previous=["faulty"])
+    walked = scan(messages, SLOT, previous=["faulty"], sized_by=slot_address(history))
     return walked.where("faulty and previous.faulty is not true").select("seq", *SLOT, "created_at")
 
 

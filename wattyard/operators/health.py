@@ -46,8 +46,8 @@ def ingest_health(messages: DataFrame, as_of: dt.datetime | None = None) -> Data
     )
     last_uptime = F.max_by("uptime", F.when(F.col("uptime").isNotNull(), time_position()))
     counts = packets.groupBy("station_id").agg(*_counters(), F.coalesce(last_uptime, F.lit(0)).alias("uptime"))
-    samples = ingest.meter_fields(ingest.valid_messages(messages), watts=meter.watts())
-    used = energy.power_intervals(samples).groupBy("station_id").agg(energy.sum_kwh(energy.held_energy()).alias("kwh"))
+    intervals = energy.power_intervals(messages)
+    used = intervals.groupBy("station_id").agg(energy.sum_kwh(energy.held_energy()).alias("kwh"))
     return (
         counts.join(used, "station_id", "left")
         .withColumn("as_of", now)
@@ -106,6 +106,7 @@ def station_reboots(history: DataFrame) -> DataFrame:
         ["station_id"],
         previous=["created_at", "uptime_s"],
         running={"reboot_number": running_count(rebooted)},
+        sized_by=history.where(topics.is_heartbeat()),
     )
     return walked.where(rebooted).select(
         "seq",

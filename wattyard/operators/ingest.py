@@ -35,11 +35,6 @@ def screen(messages: DataFrame, strict: bool = True) -> DataFrame:
     return payload.extract(decoded, reason=reason)
 
 
-def kept(screened: DataFrame) -> DataFrame:
-    """The messages that passed :func:`screen`. ``body`` stays, so later steps need not parse them again."""
-    return screened.where("reason is null").select(*MESSAGE_COLUMNS, payload.BODY)
-
-
 def refused(screened: DataFrame) -> DataFrame:
     """The messages that failed :func:`screen`, with the bytes that were received."""
     lenient = F.col("reason").isin(*_CONTENT_FAULTS)
@@ -49,8 +44,8 @@ def refused(screened: DataFrame) -> DataFrame:
 
 
 def valid_messages(messages: DataFrame, strict: bool = True) -> DataFrame:
-    """The received messages that ingest keeps, in the form that operators on the history take."""
-    return kept(screen(messages, strict))
+    """The received messages that ingest keeps. ``body`` stays, so that later steps need not parse them again."""
+    return screen(messages, strict).where("reason is null").select(*MESSAGE_COLUMNS, payload.BODY)
 
 
 def rejected_messages(messages: DataFrame, strict: bool = True) -> DataFrame:

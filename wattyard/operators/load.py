@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattyard.functions import clock, meter, payload
+from wattyard.functions import clock, meter, payload, topics
 from wattyard.operators.ingest import meter_fields
 from wattyard.operators.intervals import running_balance, tick
 from wattyard.operators.latest import first_value, last_value
@@ -68,16 +68,19 @@ def peak_demand(history: DataFrame, window_s: int = DEMAND_WINDOW_S) -> DataFram
     A sample enters the balance at its own instant and leaves it just before the window has passed.
     The mean is read once all samples of an instant are in.
     """
-    none = F.lit(None).cast("double")
-    enters = F.struct(tick("created_at").alias("tick"), F.col("load_kw").alias("added"), none.alias("removed"))
-    leaves = F.struct(
-        (tick("created_at", window_s * clock.SECOND) - 1).alias("tick"),
-        none.alias("added"),
-        F.col("load_kw").alias("removed"),
+    both_ends = F.inline(
+        F.array(
+            F.struct(tick("created_at").alias("tick"), F.lit(True).alias("enters")),
+            F.struct((tick("created_at", window_s * clock.SECOND) - 1).alias("tick"), F.lit(False).alias("enters")),
+        )
+    )
+    changes = (
+        load_samples(history)
+        .select("*", both_ends)
+        .withColumns({"added": F.expr("if(enters, load_kw, null)"), "removed": F.expr("if(enters, null, load_kw)")})
     )
-    changes = load_samples(history).select("seq", "station_id", F.inline(F.array(enters, leaves)))
     instants = (
-        running_balance(changes, ["station_id"])
+        running_balance(changes, ["station_id"], sized_by=history.where(topics.is_meter()).select("*", both_ends))
         .where("added is not null")
         .groupBy("station_id", "tick")
         .agg(
@@ -148,6 +151,7 @@ def generator_runs(history: DataFrame, max_gap_s: int = RUN_GAP_S) -> DataFrame:
         previous=["created_at", "on_generator"],
         following=["created_at"],
         running={"start_seq": run_start(continues)},
+        sized_by=history.where(topics.is_meter()),
     )
     # Within a run every message is followed in time, so only the last one can fail this.
     followed = F.coalesce(until_following() <= max_gap, F.lit(False))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattyard.functions import clock, meter, payload
+from wattyard.functions import clock, meter, payload, topics
 from wattyard.functions.clock import ARRIVAL_ORDER
 from wattyard.operators import energy
-from wattyard.operators.ingest import meter_fields
+from wattyard.operators.ingest import meter_fields, valid_messages
 from wattyard.operators.ordered import running_count, running_min, running_sum, scan, since_previous
 
 
@@ -21,6 +21,7 @@ def register_falls(history: DataFrame) -> DataFrame:
         ["station_id"],
         previous=["created_at", "register_wh"],
         running={"total_fall_wh": running_sum(fall)},
+        sized_by=history.where(topics.is_meter()),
     )
     return walked.where(fall.isNotNull()).select(
         "seq",
@@ -48,7 +49,10 @@ def stitch_stored_energy(history: DataFrame) -> DataFrame:
         "restarts": running_count(restarted),
         "lost_kwh": running_sum(F.when(restarted, F.col("previous.stored_kwh")).otherwise(0.0)),
     }
-    return scan(stored, ["station_id"], previous=["stored_kwh"], running=running).selectExpr(
+    walked = scan(
+        stored, ["station_id"], previous=["stored_kwh"], running=running, sized_by=history.where(topics.is_meter())
+    )
+    return walked.selectExpr(
         "seq", "station_id", "created_at", "stored_kwh", "restarts", "stored_kwh + lost_kwh as continuous_kwh"
     )
 
@@ -59,15 +63,15 @@ def sampling_coverage(messages: DataFrame) -> DataFrame:
     A message is late if one with a later time arrived before it. Walking from the newest message to the
     oldest finds that with a running minimum of ``seq``, in the same sort that yields the gaps.
     """
-    samples = meter_fields(messages, back_in_time=F.expr("-unix_micros(created_at)")).withColumn(
-        "back_in_arrival", F.expr("~seq")
-    )
+    received = messages.where(topics.is_meter())
+    backwards = {"back_in_time": F.expr("-unix_micros(created_at)"), "back_in_arrival": F.expr("~seq")}
     walked = scan(
-        samples,
+        valid_messages(received).withColumns(backwards),
         ["station_id"],
-        ("back_in_time", "back_in_arrival"),
+        list(backwards),
         following=["created_at"],
         running={"first_arrival": running_min(F.col("seq"))},
+        sized_by=received.withColumns(backwards),
     )
     gap, limit = clock.micros_between("following.created_at", "created_at"), energy.MAX_GAP_S * clock.SECOND
     integrated = (gap > 0) & (gap < limit)
@@ -88,10 +92,9 @@ def outage_energy(messages: DataFrame) -> DataFrame:
     ``metered_kwh`` is what the register advanced meanwhile; it is null if either end has no register or
     the register fell. ``held_kwh`` is what the unguarded formula assumes instead.
     """
-    samples = meter_fields(messages, watts=meter.watts(), register_wh=meter.register_wh())
     advance_wh = F.expr("register_wh - previous.register_wh")
     return (
-        energy.power_intervals(samples, "register_wh")
+        energy.power_intervals(messages, register_wh=meter.register_wh())
         .where(since_previous() >= energy.MAX_GAP_S * clock.SECOND)
         .select(
             "seq",
@@ -111,11 +114,9 @@ def logger_drift(messages: DataFrame) -> DataFrame:
     The logger integrates in arrival order and a backfill in time order, so they differ only through late
     messages.
     """
-    samples = meter_fields(messages, watts=meter.watts())
-    as_arrived = scan(samples, ["station_id"], ARRIVAL_ORDER, previous=["created_at", "watts"])
-    logged = as_arrived.withColumn("logged", energy.held_energy()).drop("previous")
+    logged = energy.power_intervals(messages, ARRIVAL_ORDER).withColumn("logged", energy.held_energy()).drop("previous")
     return (
-        scan(logged, ["station_id"], previous=["created_at", "watts"], sized_by=samples)
+        scan(logged, ["station_id"], previous=["created_at", "watts"], sized_by=messages.where(topics.is_meter()))
         .groupBy("station_id", clock.event_date())
         .agg(
             energy.sum_kwh(F.col("logged")).alias("logged_kwh"),

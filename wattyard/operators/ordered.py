@@ -114,7 +114,7 @@ def scan(
     :param following: columns of the row after, added as the struct ``following`` (null on the last row).
     :param running: running aggregates to add, by name. Their values may use ``previous``.
     :param sized_by: a frame with the same key and order columns and about the same rows, or more, to take
-        the sample from. Pass it when ``rows`` lies behind a shuffle that sampling would repeat.
+        the sample from. Pass it if it is cheaper to read than ``rows``, as messages are before parsing.
     """
     walk = _Walk(list(keys), list(order), previous, following, running or {})
     cuts = find_cuts(rows if sized_by is None else sized_by, keys, order)

@@ -13,10 +13,6 @@ from wattyard.session import scratch_folder
 from wattyard.sources.dataset import Dataset
 
 
-def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.valid_messages(Dataset(spark, data_dir).messages())
-
-
 def _backfilled(spark: SparkSession, data_dir: str, unguarded: bool, keys: Sequence[str]) -> DataFrame:
     output = scratch_folder(spark, "backfill")
     history = ingest_jobs.backfill(spark, Dataset(spark, data_dir).messages_path, output, unguarded)
@@ -25,7 +21,7 @@ def _backfilled(spark: SparkSession, data_dir: str, unguarded: bool, keys: Seque
 
 def software_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter message's power, running energy and difference from the meter, without storing anything."""
-    totals = energy.software_energy(_accepted(spark, data_dir))
+    totals = energy.software_energy(Dataset(spark, data_dir).messages())
     return totals.selectExpr("seq", "station_id", "created_at", "watts / 1000 as p_total_kw", *energy.LOGGER_KEYS)
 
 
@@ -41,16 +37,16 @@ def unguarded_energy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted messages with the energy values written into meter payloads, and each payload's keys."""
-    accepted = _accepted(spark, data_dir)
-    enriched = energy.enrich_payload(energy.software_energy(accepted), accepted, energy.LOGGER_KEYS)
+    messages = Dataset(spark, data_dir).messages()
+    totals = energy.software_energy(messages)
+    enriched = energy.enrich_payload(totals, ingest.valid_messages(messages), energy.LOGGER_KEYS)
     keys = F.sort_array(F.array_distinct(F.coalesce(F.json_object_keys("payload"), F.array())))
     return enriched.select("seq", "station_id", "topic", "payload", keys.alias("payload_keys"), *energy.LOGGER_KEYS)
 
 
 def uptime_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable meter message with the last heartbeat's uptime, and power times that uptime."""
-    estimates = energy.uptime_energy(ingest.valid_messages(Dataset(spark, data_dir).messages(), strict=False))
-    return estimates.select("seq", "station_id", "created_at", "uptime_s", "sw_calculated_energy")
+    return energy.uptime_energy(Dataset(spark, data_dir).messages())
 
 
 def uptime_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +56,7 @@ def uptime_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_energy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station day's energy, and whether the meter advanced by as much over the same moments."""
-    return energy.daily_reconciliation(_accepted(spark, data_dir))
+    return energy.daily_reconciliation(Dataset(spark, data_dir).messages())
 
 
 def daily_energy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,27 +67,27 @@ def daily_energy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_formula_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three software formulas beside the hardware register at the end of each station day."""
-    return energy.formula_comparison(_accepted(spark, data_dir))
+    return energy.formula_comparison(Dataset(spark, data_dir).messages())
 
 
 def energy_by_power_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station day's energy and metered time on generator and on grid."""
-    return energy.energy_by_power_source(_accepted(spark, data_dir))
+    return energy.energy_by_power_source(Dataset(spark, data_dir).messages())
 
 
 def meter_sampling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each station day the energy total covers, and how many meter messages came late."""
-    return metering.sampling_coverage(_accepted(spark, data_dir))
+    return metering.sampling_coverage(Dataset(spark, data_dir).messages())
 
 
 def meter_outage_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outage of a meter feed, with the energy that the software total leaves out during it."""
-    return metering.outage_energy(_accepted(spark, data_dir))
+    return metering.outage_energy(Dataset(spark, data_dir).messages())
 
 
 def logger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far late messages put the live logger's daily energy off that of a backfill."""
-    return metering.logger_drift(_accepted(spark, data_dir))
+    return metering.logger_drift(Dataset(spark, data_dir).messages())
 
 
 def meter_register_falls(spark: SparkSession, data_dir: str) -> DataFrame:

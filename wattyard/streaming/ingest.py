@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattyard.functions import clock, payload, topics
+from wattyard.functions import clock, meter, payload, topics
 from wattyard.operators import duplicates, energy, ingest
 from wattyard.operators.joins import lookup
 from wattyard.operators.latest import latest
@@ -29,7 +29,7 @@ def start_unfit_lines(lines: DataFrame, output: str, every: str | None = None) -
     return writer(landing.unfit_lines(lines), f"{path}_progress", every).start(path, format="parquet")
 
 
-def _screened(messages: DataFrame, strict: bool, fields: dict[str, Column]) -> DataFrame:
+def _screened(messages: DataFrame, strict: bool, **fields: Column) -> DataFrame:
     """Validate and read each message once, keeping only what the steps of a batch need."""
     return (
         ingest.screen(messages, strict)
@@ -70,7 +70,13 @@ def start_logger(
         return _ingest_step(batch, totals, energy.with_logger_values(totals), energy.LOGGER_KEYS)
 
     last_sample = "station_id string, seq bigint, created_at timestamp, watts double, microjoules double"
-    return start_carrying(_screened(messages, True, energy.power_fields()), output, every, last_sample, step)
+    screened = _screened(
+        messages,
+        strict=True,
+        watts=F.when(topics.is_meter(), meter.watts()),
+        meter_wh=F.when(topics.is_meter(), meter.meter_wh()),
+    )
+    return start_carrying(screened, output, every, last_sample, step)
 
 
 def start_uptime_logger(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -90,7 +96,8 @@ def start_uptime_logger(messages: DataFrame, output: str, every: str | None = No
         return _ingest_step(batch, uptimes, energy.with_uptime_value(uptimes), ["sw_calculated_energy"])
 
     last_uptime = "station_id string, seq bigint, uptime_s bigint"
-    return start_carrying(_screened(messages, False, energy.uptime_fields()), output, every, last_uptime, step)
+    screened = _screened(messages, strict=False, **energy.uptime_fields())
+    return start_carrying(screened, output, every, last_uptime, step)
 
 
 def start_redelivery_filter(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
