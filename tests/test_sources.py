@@ -33,13 +33,16 @@ def test_landed_files_keep_every_byte_in_batch_and_as_a_stream(spark, tmp_path):
     assert_same_rows(spark.read.parquet(streamed), messages(spark, kept))
 
 
-def test_lines_that_do_not_fit_are_set_aside(spark, tmp_path, output):
+@pytest.mark.parametrize("incremental", [False, True])
+def test_lines_that_do_not_fit_are_set_aside(spark, tmp_path, output, incremental):
     good = '{"seq":1,"station_id":"A","created_at":"2024-02-29T00:00:00Z","topic":"SMN","payload":"e30="}'
     unfit = [good[:-9], good + good, good + "}", f"[{good}]", "{}", "null", "junk"]
     unfit += [good.replace("1", '"one"'), good.replace("e30=", "***"), good.replace("2024", "then")]
     (tmp_path / "landed").mkdir()
     (tmp_path / "landed" / "lines.json").write_text("\n".join([good, *unfit]))
-    assert values(ingest.load_landed(spark, str(tmp_path / "landed"), output), "payload") == [b"{}"]
+    assert values(ingest.load_landed(spark, str(tmp_path / "landed"), output, incremental), "payload") == [b"{}"]
+    (tmp_path / "landed" / "more.json").write_text(good.replace("1", "2"))
+    assert values(ingest.load_landed(spark, str(tmp_path / "landed"), output, incremental), "seq") == [1, 2]
     assert values(spark.read.parquet(f"{output}/unfit_lines"), "line", by="line") == sorted(unfit)
 
 

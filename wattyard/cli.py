@@ -79,6 +79,7 @@ _OPTIONS = {
     "as_of": {"type": dt.datetime.fromisoformat, "help": "the time to report for, UTC unless it names a zone"},
     "batches": {"type": int, "help": "take the input in this many ranges of seq"},
     "recent_days": {"type": int, "help": "how many of the newest days stay whole"},
+    "incremental": {"action": "store_true", "help": "add only the files that earlier runs have not read"},
     "unguarded": {"action": "store_true", "help": "hold the last power across outages"},
     "url": {"help": "the JDBC address of the database"},
     "table": {"help": "a table name, or a parenthesised query with an alias"},

@@ -10,13 +10,26 @@ from wattyard.operators import energy, health, ingest
 from wattyard.session import side_by_side
 from wattyard.sources import landing, sinks, tables
 from wattyard.sources.schemas import MESSAGE_COLUMNS
+from wattyard.streaming.ingest import start_landed_messages, start_unfit_lines
 
 
-def load_landed(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Turn a folder of landed JSON lines into the table ``messages``, setting aside the ``unfit_lines``."""
-    lines = landing.read_lines(spark, source)
-    sinks.replace_table(landing.unfit_lines(lines), f"{output}/unfit_lines")
-    return sinks.replace_table(landing.subscribed_records(lines), f"{output}/messages")
+def load_landed(spark: SparkSession, source: str, output: str, incremental: bool = False) -> DataFrame:
+    """Turn a folder of landed JSON lines into the table ``messages``, setting aside the ``unfit_lines``.
+
+    An ``incremental`` run reads the folder as a stream, and so adds only the files that earlier ones have not.
+    """
+    if incremental:
+        lines = landing.follow_lines(spark, source)
+        for query in [start_landed_messages(lines, output), start_unfit_lines(lines, output)]:
+            query.awaitTermination()
+    else:
+        lines = landing.read_lines(spark, source)
+        side_by_side(
+            spark,
+            lambda: sinks.replace_table(landing.subscribed_records(lines), f"{output}/messages"),
+            lambda: sinks.replace_table(landing.unfit_lines(lines), f"{output}/unfit_lines"),
+        )
+    return tables.read_messages(spark, f"{output}/messages", spread=False)
 
 
 def backfill(spark: SparkSession, source: str, output: str, unguarded: bool = False) -> DataFrame:

@@ -133,7 +133,9 @@ def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Position]:
     """The sorted positions at which oversized keys start a new piece: at most ``MAX_PIECES``."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    adaptive_tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = int(adaptive_tasks or settings.get("spark.sql.shuffle.partitions"))
     pieces = min(tasks * PIECES_PER_TASK, MAX_PIECES)
     places = max(pieces * SAMPLES_PER_PIECE, MIN_SAMPLE)
     names = [f"p{index}" for index in range(1 + len(order))]

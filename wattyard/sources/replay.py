@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wattyard.session import scratch_folder
 from wattyard.sources import tables
 
+#: Services cache their micro-batch, so a replay delivers no more than this at a time.
+_ROWS_PER_CORE = 2_000_000
+
 
 def arrival_batches(rows: DataFrame, count: int, overlap: float = 0.0) -> list[DataFrame]:
     """Cut a table into ``count`` ranges of ``seq`` of about equal size that cover all of it.
@@ -23,21 +27,22 @@ def arrival_batches(rows: DataFrame, count: int, overlap: float = 0.0) -> list[D
         return [rows]
     ends = [number / count for number in range(1, count)]
     starts = [end - overlap / count for end in ends]
-    bounds = rows.agg(F.percentile_approx("seq", ends + starts, 1000)).first()[0] or [0] * (2 * len(ends))
+    bounds = rows.agg(F.percentile_approx("seq", ends + starts, 500 * count)).first()[0] or [0] * (2 * len(ends))
     upto = [F.col("seq") <= bound for bound in bounds[: len(ends)]] + [F.lit(True)]
     after = [F.lit(True)] + [F.col("seq") > bound for bound in bounds[len(ends) :]]
     return [rows.where(lower & upper) for lower, upper in zip(after, upto)]
 
 
-def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 2) -> None:
+def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Run a streaming service over an archived table.
 
-    The table is delivered to an inbox in several parts. After each, ``start`` is given a stream on the
-    inbox and must return a query that ends once it has caught up. The service is thus stopped and
-    resumed from its checkpoint between deliveries, as it would be when run on a schedule.
+    The table is delivered to an inbox in two or more parts of a size that suits the cluster. After each,
+    ``start`` is given a stream on the inbox and must return a query that ends once it has caught up. The service
+    is thus stopped and resumed from its checkpoint between deliveries, as it would be when run on a schedule.
     """
     spark = rows.sparkSession
     inbox = scratch_folder(spark, "inbox")
+    deliveries = max(2, math.ceil(rows.count() / (_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
     for delivery in arrival_batches(rows, deliveries):
         delivery.write.mode("append").parquet(inbox)
         start(tables.follow(spark, inbox, rows.schema)).awaitTermination()

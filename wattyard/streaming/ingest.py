@@ -23,6 +23,15 @@ REDELIVERY_S = 10
 OVERDUE_S = 600
 
 
+def start_landed_messages(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Append the subscribed messages among the landed lines to ``messages``.
+
+    Each batch appears in the table at once, so services that work in arrival order can follow it.
+    """
+    path = f"{output}/messages"
+    return writer(landing.subscribed_records(lines), f"{path}_progress", every).start(path, format="parquet")
+
+
 def start_unfit_lines(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append to ``unfit_lines`` the landed lines that are no message. Run it beside a service on landed files."""
     path = f"{output}/unfit_lines"
