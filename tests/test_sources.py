@@ -135,9 +135,18 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_never_local_on_a_cluster
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert session.scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///work/"}), "x").startswith("hdfs:///work/x-")
+    assert session.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.scratch_folder(cluster({}), "x")
+        session.shared_folder(cluster({}))
+
+
+def test_scratch_space_removes_its_own_tables_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    staying = session.materialize(on_days(spark, 1), "step")
+    with session.Scratch(spark) as scratch:
+        second = scratch.table(scratch.table(on_days(spark, 2), "step"), "step")
+        assert values(second, "seq") == [2] and len(list(tmp_path.iterdir())) == 2
+    assert values(staying, "seq") == [1] and len(list(tmp_path.iterdir())) == 1
 
 
 def test_a_database_is_read_in_ranges_of_seq(spark, monkeypatch):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattyard.functions import clock, topics
 from wattyard.operators import duplicates, readings
-from wattyard.session import materialize
+from wattyard.session import Scratch, side_by_side
 from wattyard.sources import database, replay, schemas, sinks, tables
 
 #: Import batches overlap by this share, so that a row near a boundary is seen twice rather than never.
@@ -61,15 +61,21 @@ def import_database(
 ) -> DataFrame:
     """Move a database's history into ``history``. The database is read once, however often its rows are used."""
     rows = database.read_database_history(spark, url, table, connections, properties)
-    return import_rows(materialize(rows, "database-export"), output)
+    with Scratch(spark) as scratch:
+        return import_rows(scratch.table(rows, "database-export"), output)
 
 
 def remove_double_writes(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the ``history`` without the second copies of messages, and list those in ``removed``."""
     history = tables.read_history(spark, source)
-    copies = materialize(duplicates.double_writes(history), "double-writes")
-    sinks.replace_days(history.join(copies, "seq", "left_anti"), f"{output}/history")
-    return sinks.replace_table(history.join(copies, "seq"), f"{output}/removed")
+    with Scratch(spark) as scratch:
+        copies = scratch.table(duplicates.double_writes(history), "double-writes")
+        _, removed = side_by_side(
+            spark,
+            lambda: sinks.replace_days(history.join(copies, "seq", "left_anti"), f"{output}/history"),
+            lambda: sinks.replace_table(history.join(copies, "seq"), f"{output}/removed"),
+        )
+    return removed
 
 
 def build_slot_table(spark: SparkSession, source: str, output: str, day: dt.date | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.models import charge_curves, charge_level, condition, efficiency, fault_risk, forecast
 from wattyard.models.fitting import is_before
-from wattyard.session import materialize
+from wattyard.session import Scratch
 from wattyard.sources import sinks, tables
 
 
@@ -24,22 +24,24 @@ def _saved(model: PipelineModel, output: str) -> PipelineModel:
 
 def estimate_charge(spark: SparkSession, source: str, output: str, cutoff: dt.date) -> DataFrame:
     """Learn state of charge from voltage and current, and estimate it for every later slot reading."""
-    examples = materialize(charge_level.examples(tables.read_slot_readings(spark, source)), "examples")
-    training, later = examples.where(is_before(cutoff)), examples.where(~is_before(cutoff))
-    model = _saved(charge_level.train(training), output)
-    scores = sinks.replace_table(charge_level.score(model, later), f"{output}/scores")
-    sinks.replace_table(charge_level.quality(training, scores), f"{output}/quality")
-    return scores
+    with Scratch(spark) as scratch:
+        examples = scratch.table(charge_level.examples(tables.read_slot_readings(spark, source)), "examples")
+        training, later = examples.where(is_before(cutoff)), examples.where(~is_before(cutoff))
+        model = _saved(charge_level.train(training), output)
+        scores = sinks.replace_table(charge_level.score(model, later), f"{output}/scores")
+        sinks.replace_table(charge_level.quality(training, scores), f"{output}/quality")
+        return scores
 
 
 def rate_chargers(spark: SparkSession, source: str, output: str, cutoff: dt.date) -> DataFrame:
     """Learn the efficiency to expect, and write each slot's ``shortfalls`` from it in the later readings."""
-    examples = materialize(efficiency.examples(tables.read_slot_readings(spark, source)), "examples")
-    training, later = examples.where(is_before(cutoff)), examples.where(~is_before(cutoff))
-    model = _saved(efficiency.train(training), output)
-    scores = sinks.replace_table(efficiency.score(model, later), f"{output}/scores")
-    sinks.replace_table(efficiency.quality(training, scores), f"{output}/quality")
-    return sinks.replace_table(efficiency.shortfalls(scores), f"{output}/shortfalls")
+    with Scratch(spark) as scratch:
+        examples = scratch.table(efficiency.examples(tables.read_slot_readings(spark, source)), "examples")
+        training, later = examples.where(is_before(cutoff)), examples.where(~is_before(cutoff))
+        model = _saved(efficiency.train(training), output)
+        scores = sinks.replace_table(efficiency.score(model, later), f"{output}/scores")
+        sinks.replace_table(efficiency.quality(training, scores), f"{output}/quality")
+        return sinks.replace_table(efficiency.shortfalls(scores), f"{output}/shortfalls")
 
 
 def predict_faults(spark: SparkSession, source: str, output: str, cutoff: dt.date) -> DataFrame:
@@ -47,34 +49,38 @@ def predict_faults(spark: SparkSession, source: str, output: str, cutoff: dt.dat
 
     An example is trained on only if its outcome, too, was known before the cutoff.
     """
-    examples = materialize(fault_risk.examples(tables.read_history(spark, source)), "examples")
-    model = _saved(fault_risk.train(examples.where(is_before(cutoff, "next_at"))), output)
-    scores = sinks.replace_table(fault_risk.score(model, examples.where(~is_before(cutoff))), f"{output}/scores")
-    sinks.replace_table(fault_risk.quality(scores), f"{output}/quality")
-    return scores
+    with Scratch(spark) as scratch:
+        examples = scratch.table(fault_risk.examples(tables.read_history(spark, source)), "examples")
+        model = _saved(fault_risk.train(examples.where(is_before(cutoff, "next_at"))), output)
+        scores = sinks.replace_table(fault_risk.score(model, examples.where(~is_before(cutoff))), f"{output}/scores")
+        sinks.replace_table(fault_risk.quality(scores), f"{output}/quality")
+        return scores
 
 
 def forecast_load(spark: SparkSession, source: str, output: str, cutoff: dt.date) -> DataFrame:
     """Learn each station's hourly load, score the later hours, and write the whole ``week_ahead``."""
-    hours = materialize(forecast.station_hours(tables.read_history(spark, source)), "station-hours")
-    forecast.LoadModel.train(hours.where(is_before(cutoff, "hour_start"))).save(f"{output}/model")
-    model = forecast.LoadModel.load(spark, f"{output}/model")
-    sinks.replace_table(model.outlook(cutoff), f"{output}/week_ahead")
-    scores = sinks.replace_table(model.forecast(hours.where(~is_before(cutoff, "hour_start"))), f"{output}/scores")
-    sinks.replace_table(forecast.quality(scores), f"{output}/quality")
-    return scores
+    with Scratch(spark) as scratch:
+        hours = scratch.table(forecast.station_hours(tables.read_history(spark, source)), "station-hours")
+        forecast.LoadModel.train(hours.where(is_before(cutoff, "hour_start"))).save(f"{output}/model")
+        model = forecast.LoadModel.load(spark, f"{output}/model")
+        sinks.replace_table(model.outlook(cutoff), f"{output}/week_ahead")
+        scores = sinks.replace_table(model.forecast(hours.where(~is_before(cutoff, "hour_start"))), f"{output}/scores")
+        sinks.replace_table(forecast.quality(scores), f"{output}/quality")
+        return scores
 
 
 def group_packs(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Sort the ``packs`` into four condition groups, and describe these ``clusters``."""
-    profiles = materialize(condition.pack_profiles(tables.read_history(spark, source)), "pack-profiles")
-    packs = sinks.replace_table(condition.assign_clusters(profiles), f"{output}/packs")
-    sinks.replace_table(condition.cluster_summary(packs), f"{output}/clusters")
-    return packs
+    with Scratch(spark) as scratch:
+        profiles = scratch.table(condition.pack_profiles(tables.read_history(spark, source)), "pack-profiles")
+        packs = sinks.replace_table(condition.assign_clusters(profiles), f"{output}/packs")
+        sinks.replace_table(condition.cluster_summary(packs), f"{output}/clusters")
+        return packs
 
 
 def rank_charge_curves(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Learn the ``usual_curve`` of a charge, and rank all charging ``sessions`` by how far they stray from it."""
-    points = materialize(charge_curves.curve_points(tables.read_slot_readings(spark, source)), "curve-points")
-    usual = sinks.replace_table(charge_curves.usual_curve(points), f"{output}/usual_curve")
-    return sinks.replace_table(charge_curves.rank_sessions(points, usual), f"{output}/sessions")
+    with Scratch(spark) as scratch:
+        points = scratch.table(charge_curves.curve_points(tables.read_slot_readings(spark, source)), "curve-points")
+        usual = sinks.replace_table(charge_curves.usual_curve(points), f"{output}/usual_curve")
+        return sinks.replace_table(charge_curves.rank_sessions(points, usual), f"{output}/sessions")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.operators.joins import lookup
-from wattyard.session import materialize
+from wattyard.session import Scratch
 
 #: The nodes and edges that one task of :func:`expected_visits` may hold in memory.
 BLOCK_SIZE = 500_000
@@ -48,9 +48,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     2014): the edges never grow in number, and even a long chain takes only a few passes.
     """
     ordered = links.where("a != b").selectExpr("greatest(a, b) as high", "least(a, b) as low")
-    edges = materialize(ordered.distinct(), "edges")
+    passes = Scratch(links.sparkSession)
+    edges = passes.table(ordered.distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = passes.table(_small_star(_large_star(edges)), "edges")
     return edges.selectExpr("high as node", "low as component")
 
 
@@ -85,9 +86,10 @@ def expected_visits(
     same_block = block_of("source") == block_of("target")
     inside = edges.where(same_block).withColumn("block", block_of("target")).groupBy("block")
     state = nodes.select("node", F.lit(1.0).alias("inflow"), F.lit(0.0).alias("visits"))
+    passes = Scratch(nodes.sparkSession)
     while True:
         by_block = state.withColumn("block", block_of("node")).groupBy("block").cogroup(inside)
-        settled = materialize(by_block.applyInPandas(settle, "node string, visits double, before double"), "visits")
+        settled = passes.table(by_block.applyInPandas(settle, "node string, visits double, before double"), "visits")
         if blocks == 1 or settled.where(F.expr("abs(visits - before) / visits") > tolerance).isEmpty():
             return settled.select("node", "visits")
         at_source = settled.selectExpr("node as source", "visits")

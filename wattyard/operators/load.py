@@ -90,11 +90,13 @@ def peak_demand(history: DataFrame, window_s: int = DEMAND_WINDOW_S) -> DataFram
         )
         .withColumn("created_at", F.expr("timestamp_micros(tick div 2)"))
     )
+    # Of demands that differ only in their last bits, the earliest is the peak.
+    comparable = meter.rounded(F.col("demand_kw"), 9)
     return instants.groupBy("station_id", clock.event_date()).agg(
         F.sum("samples").alias("samples"),
         F.max("load_kw").alias("peak_load_kw"),
         F.max("demand_kw").alias("peak_demand_kw"),
-        F.expr("max_by(created_at, struct(demand_kw, -tick)) as peak_at"),
+        F.max_by("created_at", F.struct(comparable, -F.col("tick"))).alias("peak_at"),
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wattyard.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
@@ -27,31 +28,57 @@ def build_session(name: str = "wattyard") -> SparkSession:
     )
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path inside the shared folder that ``spark.checkpoint.dir`` names.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names.
 
     Only a local session may fall back to a temporary folder: on a cluster, the other machines
     could not read it.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattyard-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return named
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattyard-"))
+    return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table.
+class Scratch:
+    """New folders and tables inside the shared folder. As a context manager, it removes them again on exit."""
 
-    This cuts the lineage in a way that survives lost executors, and gives the optimizer the true
-    size of the result for the joins that follow.
-    """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    def __init__(self, spark: SparkSession):
+        self._shared = Folder(spark, shared_folder(spark))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._shared.discard_own()
+
+    def folder(self, purpose: str) -> str:
+        """A path that nothing has used before."""
+        return f"{self._shared.path}/{self._shared.reserve(purpose)}"
+
+    def table(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute ``rows`` once, into a table that takes the place of this object's earlier folders and tables.
+
+        This cuts the lineage in a way that survives lost executors, and gives the optimizer the true
+        size of the result for the joins that follow.
+        """
+        name = self._shared.reserve(purpose)
+        rows.write.parquet(f"{self._shared.path}/{name}")
+        self._shared.discard_own(keep={name})
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self._shared.path}/{name}")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A scratch folder that stays, because a result that is returned to the caller reads from it."""
+    return Scratch(spark).folder(purpose)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """A scratch table that stays, because a result that is returned to the caller reads from it."""
+    return Scratch(rows.sparkSession).table(rows, purpose)
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattyard.session import scratch_folder
+from wattyard.session import Scratch
 from wattyard.sources import tables
 
 #: Services cache their micro-batch, so a replay delivers no more than this at a time.
@@ -41,8 +41,9 @@ def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> Non
     is thus stopped and resumed from its checkpoint between deliveries, as it would be when run on a schedule.
     """
     spark = rows.sparkSession
-    inbox = scratch_folder(spark, "inbox")
     deliveries = max(2, math.ceil(rows.count() / (_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
-    for delivery in arrival_batches(rows, deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        start(tables.follow(spark, inbox, rows.schema)).awaitTermination()
+    with Scratch(spark) as scratch:
+        inbox = scratch.folder("inbox")
+        for delivery in arrival_batches(rows, deliveries):
+            delivery.write.mode("append").parquet(inbox)
+            start(tables.follow(spark, inbox, rows.schema)).awaitTermination()
