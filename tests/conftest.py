@@ -42,7 +42,7 @@ def awkward_dir(tmp_path_factory):
 def small_pieces(monkeypatch):
     """Make scans cut up keys of a few dozen rows, as they would a hub's billions."""
     monkeypatch.setattr(ordered, "SAMPLE_EVERY", 1)
-    monkeypatch.setattr(ordered, "SAMPLES_PER_PIECE", 1)
+    monkeypatch.setattr(ordered, "SAMPLES_PER_PIECE", 3)
 
 
 @pytest.fixture

@@ -69,7 +69,8 @@ def remove_double_writes(spark: SparkSession, source: str, output: str) -> DataF
     """Write the ``history`` without the second copies of messages, and list those in ``removed``."""
     history = tables.read_history(spark, source)
     with Scratch(spark) as scratch:
-        copies = scratch.table(duplicates.double_writes(history), "double-writes")
+        digests = scratch.table(duplicates.content_digests(history), "digests")
+        copies = scratch.table(duplicates.double_writes(digests), "double-writes")
         _, removed = side_by_side(
             spark,
             lambda: sinks.replace_days(history.join(copies, "seq", "left_anti"), f"{output}/history"),

@@ -25,14 +25,18 @@ def fingerprint(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(message, 256), 1, 32))
 
 
-def double_writes(history: DataFrame, within_s: float = DOUBLE_WRITE_S) -> DataFrame:
-    """The ``seq`` of each stored message that closely follows a twin, and that twin's as ``twin_seq``.
+def content_digests(history: DataFrame) -> DataFrame:
+    """A ``digest`` of each stored message's topic and content.
 
-    Twins have the same station, topic and content. Objects are compared as JSON values, without the energy
-    keys that each writer fills in by its own formula. Other payloads are compared as text.
+    Objects are compared as JSON values, without the energy keys that each writer fills in by its own formula.
+    Other payloads are compared as text.
     """
     contents = payload.with_content(history, ignoring=LOGGER_KEYS)
-    digests = contents.select("seq", "station_id", "created_at", fingerprint(F.col("content")).alias("digest"))
+    return contents.select("seq", "station_id", "created_at", fingerprint(F.col("content")).alias("digest"))
+
+
+def double_writes(digests: DataFrame, within_s: float = DOUBLE_WRITE_S) -> DataFrame:
+    """The ``seq`` of each row that closely follows one with the same station and digest, its ``twin_seq``."""
     return (
         scan(digests, ["station_id", "digest"], previous=["created_at", "seq"])
         .where(since_previous() <= within_s * clock.SECOND)

@@ -19,7 +19,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,13 +27,13 @@ from pyspark.sql.types import TimestampType
 from wattyard.functions import clock
 from wattyard.functions.clock import TIME_ORDER
 
-#: One row in this many is considered for the sample. The others are skipped before their payload is parsed.
-SAMPLE_EVERY = 64
-SAMPLES_PER_PIECE = 16
+#: One row in this many is considered for the sample. With the next setting, this fixes the least size of a piece.
+SAMPLE_EVERY = 32
+SAMPLES_PER_PIECE = 32
+#: Pieces are smaller than a task's share, so that it does not matter when a few of them land in the same task.
 PIECES_PER_TASK = 4
 #: Bounds the sample, the list of cuts and the broadcast summaries, however large the input is.
 MAX_PIECES = 8192
-MIN_SAMPLE = 1024
 
 #: The hash of a key, followed by the values of the order columns.
 Position = tuple[int, ...]
@@ -136,25 +135,23 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
     settings = rows.sparkSession.conf
     adaptive_tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     tasks = int(adaptive_tasks or settings.get("spark.sql.shuffle.partitions"))
-    pieces = min(tasks * PIECES_PER_TASK, MAX_PIECES)
-    places = max(pieces * SAMPLES_PER_PIECE, MIN_SAMPLE)
-    names = [f"p{index}" for index in range(1 + len(order))]
+    places = min(tasks * PIECES_PER_TASK, MAX_PIECES) * SAMPLES_PER_PIECE
+    names = ["key", *(f"order_{index}" for index in range(len(order)))]
     # Each candidate draws a place in the sample, and the lowest draw keeps it.
-    winners = (
+    sample = (
         rows.where(f"xxhash64({order[-1]}) % {SAMPLE_EVERY} = 0")
-        .select(*(value.alias(name) for name, value in zip(names, _position(rows, keys, order))))
+        .select(*_position(rows, keys, order))
+        .toDF(*names)
         .withColumn("draw", F.xxhash64(*names))
-        .groupBy(F.expr(f"pmod(draw, {places})"))
-        .agg(*(F.expr(f"min_by({name}, draw)") for name in names))
+        .groupBy(F.expr(f"pmod(draw, {places}) as place"))
+        .agg(*(F.expr(f"min_by({name}, draw) as {name}") for name in names))
     )
-    sample = sorted(tuple(winner[1:]) for winner in winners.collect())
-    step = max(SAMPLES_PER_PIECE, len(sample) // pieces)
-    cuts = set()
-    for _, of_key in groupby(sample, key=lambda position: position[0]):
-        positions = list(of_key)
-        if len(positions) > PIECES_PER_TASK * step:
-            cuts.update(positions[step::step])
-    return sorted(cuts)
+    cuts = sample.selectExpr(
+        f"array({', '.join(names)}) as position",
+        f"row_number() over (partition by key order by {', '.join(names[1:])}) as rank",
+        "count(*) over (partition by key) as of_key",
+    ).where(f"of_key > {PIECES_PER_TASK * SAMPLES_PER_PIECE} and rank % {SAMPLES_PER_PIECE} = 0")
+    return sorted(tuple(cut.position) for cut in cuts.collect())
 
 
 def _cuts_passed(position: Column, cuts: list[Position]) -> Column:
