@@ -68,13 +68,14 @@ def test_an_import_refuses_a_missing_column(spark, data, tmp_path, output):
 
 
 @pytest.mark.parametrize(("stored", "complaint"), [([1], "-1 rows"), ([1, 2, 2], r"\+1 rows")])
-def test_the_import_check_notices_lost_and_doubled_rows(spark, stored, complaint):
+def test_the_import_check_notices_lost_and_doubled_rows(spark, output, stored, complaint):
     def numbered(numbers):
         return history(spark, [message(0, METER, "{}", seq=seq) for seq in numbers])
 
-    history_jobs.verify_import(numbered([1, 2]), numbered([1, 2, 7]))
+    sinks.append_days(numbered([*stored, 7]), output)
+    history_jobs.verify_import(numbered([1]), output)
     with pytest.raises(history_jobs.IncompleteImport, match=f"{day(0)}: {complaint}"):
-        history_jobs.verify_import(numbered([1, 2]), numbered(stored))
+        history_jobs.verify_import(numbered([1, 2]), output)
 
 
 def test_cleaning_splits_the_history_and_a_second_pass_removes_nothing(spark, data, output):
@@ -82,6 +83,8 @@ def test_cleaning_splits_the_history_and_a_second_pass_removes_nothing(spark, da
     cleaned = tables.read_history(spark, f"{output}/history")
     assert_same_rows(cleaned.unionByName(removed.select(*cleaned.columns)), data.history())
     assert history_jobs.remove_double_writes(spark, f"{output}/history", f"{output}/again").isEmpty()
+    with pytest.raises(ValueError, match="its own source"):
+        history_jobs.remove_double_writes(spark, f"file:{output}/history/", output)
 
 
 def test_the_slot_table_and_the_unaddressed_messages_are_all_slot_messages(spark, data, output):
@@ -113,6 +116,11 @@ def test_compaction_recovers_a_day_that_a_stop_caught_between_removal_and_replac
     assert_same_rows(tables.read_history(spark, output), expected("history_compaction", data))
 
 
+def test_compaction_refuses_a_table_that_is_not_stored_by_day(spark, data):
+    with pytest.raises(ValueError, match="by day"):
+        compaction.compact(spark, data.history_path)
+
+
 def test_compaction_thins_a_day_again_after_late_rows_arrive(spark, output):
     sinks.append_days(history(spark, [message(1, METER, "{}"), message(7 * DAY, METER, "{}")]), output)
     compaction.compact(spark, output)

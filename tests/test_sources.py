@@ -140,11 +140,18 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_never_local_on_a_cluster
         session.shared_folder(cluster({}))
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert session.shared_folder(local) == session.shared_folder(local) == chosen[1]
+
+
 def test_scratch_space_removes_its_own_tables_and_nothing_else(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
     staying = session.materialize(on_days(spark, 1), "step")
     with session.Scratch(spark) as scratch:
-        second = scratch.table(scratch.table(on_days(spark, 2), "step"), "step")
+        second = scratch.next_pass(scratch.table(on_days(spark, 2), "step"), "step")
         assert values(second, "seq") == [2] and len(list(tmp_path.iterdir())) == 2
     assert values(staying, "seq") == [1] and len(list(tmp_path.iterdir())) == 1
 

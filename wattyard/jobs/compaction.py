@@ -21,6 +21,7 @@ from wattyard.sources.files import Folder
 RECENT_DAYS = 7
 _DAY = "event_date="
 _JOURNAL = "_thinning"
+_COMPLETE = "_complete"
 _APPLIED = "_applied"
 
 
@@ -48,7 +49,7 @@ def _is_thinned(table: Folder, day: str) -> bool:
 def _open_journals(table: Folder) -> list[Folder]:
     """Complete journals that an interrupted run did not finish applying."""
     journals = [table.child(name) for name in table.names() if name.startswith(_JOURNAL)]
-    return [journal for journal in journals if {"_SUCCESS", _APPLIED} & set(journal.names()) == {"_SUCCESS"}]
+    return [journal for journal in journals if _COMPLETE in journal.names() and _APPLIED not in journal.names()]
 
 
 def _read_folders(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -67,6 +68,8 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 def compact(spark: SparkSession, path: str, recent_days: int = RECENT_DAYS) -> DataFrame:
     """Thin all but the newest ``recent_days`` of a history table. Days that are already thin are not read."""
     table = Folder(spark, path)
+    if not table.exists() or any(not name.startswith((_DAY, "_", ".")) for name in table.names()):
+        raise ValueError(f"{path} is not a history table that is stored by day")
     days, unfinished = _days(table), _open_journals(table)
     sources = [(day, journal) for journal in unfinished for day in _days(journal)]
     if days:
@@ -77,6 +80,7 @@ def compact(spark: SparkSession, path: str, recent_days: int = RECENT_DAYS) -> D
     if due:
         journal = table.child(table.reserve(f"{_JOURNAL}-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"))
         sinks.append_days(thin(_read_folders(spark, due)), journal.path)
+        journal.publish_text(_COMPLETE, "")
         thinned = _days(journal)
         sinks.replace_days(_read_folders(spark, [f"{journal.path}/{day}" for day in thinned]), path)
         for day in map(table.child, thinned):

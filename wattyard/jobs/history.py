@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattyard.functions import clock, topics
 from wattyard.operators import duplicates, readings
 from wattyard.session import Scratch, side_by_side
 from wattyard.sources import database, replay, schemas, sinks, tables
+from wattyard.sources.files import Folder
 
 #: Import batches overlap by this share, so that a row near a boundary is seen twice rather than never.
 _BATCH_OVERLAP = 0.05
@@ -21,15 +22,18 @@ class IncompleteImport(RuntimeError):
     """The stored history does not hold each source row exactly once."""
 
 
-def verify_import(source: DataFrame, stored: DataFrame) -> None:
+def _rows_per_day(rows: DataFrame) -> Counter[dt.date]:
+    return Counter(dict(rows.groupBy(clock.event_date()).count().collect()))
+
+
+def verify_import(source: DataFrame, path: str) -> None:
     """Raise unless, on every day, the stored rows with the source's ``seq`` values are as many as the source's."""
-    from_source = stored.join(source, "seq", "left_semi")
-    tally = source.select(clock.event_date(), F.lit(-1).alias("surplus")).unionByName(
-        from_source.select(clock.event_date(), F.lit(1).alias("surplus"))
-    )
-    wrong_days = tally.groupBy("event_date").agg(F.sum("surplus").alias("surplus")).where("surplus != 0").collect()
-    if wrong_days:
-        raise IncompleteImport("; ".join(f"{day}: {surplus:+d} rows" for day, surplus in sorted(wrong_days)))
+    expected = _rows_per_day(source)
+    stored = tables.read_days(source.sparkSession, path, expected, schemas.HISTORY)
+    found = _rows_per_day(stored.join(source, "seq", "left_semi"))
+    wrong = [f"{day}: {found[day] - rows:+d} rows" for day, rows in sorted(expected.items()) if found[day] != rows]
+    if wrong:
+        raise IncompleteImport("; ".join(wrong))
 
 
 def import_rows(source: DataFrame, output: str, batches: int = 2) -> DataFrame:
@@ -41,9 +45,8 @@ def import_rows(source: DataFrame, output: str, batches: int = 2) -> DataFrame:
     path = f"{output}/history"
     for batch in replay.arrival_batches(source.select(*schemas.HISTORY.names), batches, _BATCH_OVERLAP):
         sinks.append_missing(batch, path)
-    stored = tables.read_history(source.sparkSession, path)
-    verify_import(source, stored)
-    return stored
+    verify_import(source, path)
+    return tables.read_history(source.sparkSession, path)
 
 
 def import_history(spark: SparkSession, source: str, output: str, batches: int = 2) -> DataFrame:
@@ -67,6 +70,8 @@ def import_database(
 
 def remove_double_writes(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the ``history`` without the second copies of messages, and list those in ``removed``."""
+    if Folder(spark, source).is_same_as(Folder(spark, f"{output}/history")):
+        raise ValueError("the cleaned history would replace its own source; choose another output")
     history = tables.read_history(spark, source)
     with Scratch(spark) as scratch:
         digests = scratch.table(duplicates.content_digests(history), "digests")

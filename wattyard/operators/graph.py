@@ -49,9 +49,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ordered = links.where("a != b").selectExpr("greatest(a, b) as high", "least(a, b) as low")
     passes = Scratch(links.sparkSession)
-    edges = passes.table(ordered.distinct(), "edges")
+    edges = passes.next_pass(ordered.distinct(), "edges")
     while not _only_stars(edges):
-        edges = passes.table(_small_star(_large_star(edges)), "edges")
+        edges = passes.next_pass(_small_star(_large_star(edges)), "edges")
     return edges.selectExpr("high as node", "low as component")
 
 
@@ -89,7 +89,8 @@ def expected_visits(
     passes = Scratch(nodes.sparkSession)
     while True:
         by_block = state.withColumn("block", block_of("node")).groupBy("block").cogroup(inside)
-        settled = passes.table(by_block.applyInPandas(settle, "node string, visits double, before double"), "visits")
+        solved = by_block.applyInPandas(settle, "node string, visits double, before double")
+        settled = passes.next_pass(solved, "visits")
         if blocks == 1 or settled.where(F.expr("abs(visits - before) / visits") > tolerance).isEmpty():
             return settled.select("node", "visits")
         at_source = settled.selectExpr("node as source", "visits")

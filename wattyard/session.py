@@ -48,6 +48,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._shared = Folder(spark, shared_folder(spark))
+        self._newest = ""
 
     def __enter__(self) -> Scratch:
         return self
@@ -57,18 +58,24 @@ class Scratch:
 
     def folder(self, purpose: str) -> str:
         """A path that nothing has used before."""
-        return f"{self._shared.path}/{self._shared.reserve(purpose)}"
+        self._newest = self._shared.reserve(purpose)
+        return f"{self._shared.path}/{self._newest}"
 
     def table(self, rows: DataFrame, purpose: str) -> DataFrame:
-        """Compute ``rows`` once, into a table that takes the place of this object's earlier folders and tables.
+        """Compute ``rows`` once, into a table.
 
         This cuts the lineage in a way that survives lost executors, and gives the optimizer the true
         size of the result for the joins that follow.
         """
-        name = self._shared.reserve(purpose)
-        rows.write.parquet(f"{self._shared.path}/{name}")
-        self._shared.discard_own(keep={name})
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self._shared.path}/{name}")
+        path = self.folder(purpose)
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def next_pass(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like :meth:`table`, for iterations: the earlier tables are removed once this one is written."""
+        table = self.table(rows, purpose)
+        self._shared.discard_own(keep={self._newest})
+        return table
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Set
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +15,9 @@ class Folder:
         self.path = path.rstrip("/")
         self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(self.path)
-        self._storage = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        as_given = self._hadoop_path(self.path)
+        self._storage = as_given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._root = self._storage.makeQualified(as_given)
         self._made: set[str] = set()
 
     def _entry(self, name: str):
@@ -24,6 +26,9 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def is_same_as(self, other: Folder) -> bool:
+        return self._root.equals(other._root)
+
     def exists(self) -> bool:
         return self._storage.exists(self._root)
 
@@ -68,7 +73,7 @@ class Folder:
         self._made.add(name)
         return name
 
-    def discard_own(self, keep: set[str] = frozenset()) -> None:
+    def discard_own(self, keep: Set[str] = frozenset()) -> None:
         """Remove the entries that this very object made, except ``keep``. Nothing else is ever removed."""
         for name in self._made - keep:
             self._storage.delete(self._entry(name), True)
