@@ -11,8 +11,10 @@ from wattyard.operators import graph, movements
 from wattyard.plans import packs
 from wattyard.sources.dataset import Dataset
 
+COLUMNS = "station_id moves_out moves_in share"
 
-def solved_directly(rows, follow):
+
+def solved_directly(rows, follow=0.85):
     """The steady state from the full transition matrix."""
     stations = sorted({row["station_id"] for row in rows})
     moves, last_seen = np.zeros((len(stations), len(stations))), {}
@@ -30,18 +32,27 @@ def solved_directly(rows, follow):
     ]
 
 
-def test_the_steady_state_solves_the_transition_matrix(spark, awkward_dir):
-    shares = packs.pack_flow_steady_state(spark, awkward_dir)
-    expected = solved_directly(records(Dataset(spark, awkward_dir).readings()), follow=0.85)
-    assert values(shares, "station_id moves_out moves_in share", by="station_id") == expected
+@pytest.mark.parametrize("fleet", ["sample_dir", "awkward_dir"])
+def test_the_steady_state_solves_the_transition_matrix(spark, request, fleet):
+    folder = request.getfixturevalue(fleet)
+    expected = solved_directly(records(Dataset(spark, folder).readings()))
+    assert values(packs.pack_flow_steady_state(spark, folder), COLUMNS, by="station_id") == expected
+
+
+def test_the_steady_state_of_rings_chains_and_a_hub_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_PART", 10)
+    journeys = [[f"ring {stop % 13}" for stop in range(14)], [*(f"chain {stop}" for stop in range(25)), "ring 0"]]
+    journeys += [[f"spoke {spoke}", "hub", f"spoke {spoke // 2}"] for spoke in range(60)] + [["hub", "dead end"]]
+    sightings = readings(
+        spark, [reading(0, f"P{pack}", station) for pack, journey in enumerate(journeys) for station in journey]
+    )
+    shares = movements.flow_steady_state(sightings)
+    assert values(shares, COLUMNS, by="station_id") == solved_directly(records(sightings))
 
 
-def test_the_steady_state_is_the_same_when_spread_over_blocks(spark):
-    rng = random.Random(5)
-    sightings = readings(spark, [reading(time, rng.choice("PQRS"), f"S{rng.randrange(14)}") for time in range(40)])
-    shares = movements.flow_steady_state(sightings, follow=0.1, block_size=20)
-    expected = solved_directly(records(sightings), follow=0.1)
-    assert values(shares, "station_id moves_out moves_in share", by="station_id") == expected
+def test_without_moves_all_stations_have_the_same_share(spark):
+    shares = movements.flow_steady_state(readings(spark, [reading(0, None, station) for station in "ABCD"]))
+    assert values(shares, "moves_out moves_in share", by=None) == [(0, 0, 0.25)] * 4
 
 
 def test_long_chains_become_one_component_each(spark):

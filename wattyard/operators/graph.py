@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.operators.joins import lookup
 from wattyard.session import Scratch
 
-#: The nodes and edges that one task of :func:`expected_visits` may hold in memory.
-BLOCK_SIZE = 500_000
+#: About the most edges of one node that a task has to join.
+EDGES_PER_PART = 1_000_000
+_STEPS_PER_PASS = 10
+_WAVES = [f"wave_{step}" for step in range(_STEPS_PER_PASS + 1)]
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -55,49 +57,67 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.selectExpr("high as node", "low as component")
 
 
-def expected_visits(
-    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-11, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def _spread_out(state: DataFrame, steps: DataFrame) -> DataFrame:
+    """Move ``wave_0`` along the edges again and again, adding the result of each step as the next wave."""
+    for moving, arrived in pairwise(_WAVES):
+        kept = [F.expr(f"max(if(stays, {name}, null)) as {name}") for name in state.columns if name != "node"]
+        state = (
+            state.selectExpr("*", "explode(sequence(0, parts - 1)) as part")
+            .join(steps, ["node", "part"])
+            .groupBy(F.col("target").alias("node"))
+            .agg(*kept, F.expr(f"sum({moving} * probability) as {arrived}"))
+        )
+    return state
+
+
+def _weighted(weights: Sequence[float], terms: Sequence[str]) -> str:
+    return " + ".join(f"({weight}D) * {term}" for weight, term in zip(weights, terms))
+
+
+def _count_waves(waves: DataFrame) -> tuple[DataFrame, float]:
+    """Add the waves to the visits. Returns the state for the next pass and its largest uncounted arrival.
+
+    Counting each wave once is plain iteration, and leaves just the last wave uncounted. Weights fitted by
+    least squares usually leave far less (restarted GMRES; Saad and Schultz, 1986). They are used only if they
+    do, so the passes always converge.
+    """
+    effects = [f"({wave} - {successor})" for wave, successor in pairwise(_WAVES)]
+    products = [f"array({', '.join(f'sum({a} * {b})' for b in effects)})" for a in [*effects, _WAVES[-1]]]
+    *normal_matrix, right_side = waves.selectExpr(*products).first()
+    fitted = np.linalg.lstsq(np.array(normal_matrix, float), np.array(right_side, float), rcond=1e-14)[0]
+
+    corrections = [np.zeros(len(effects)), fitted]
+    uncounted = [f"{_WAVES[-1]} - ({_weighted(correction, effects)})" for correction in corrections]
+    sizes = waves.selectExpr(*(f"array(sum(abs({left})), max(abs({left})))" for left in uncounted)).first()
+    best = sizes.index(min(sizes))
+    visits = f"visits + {_weighted(1 + corrections[best], _WAVES)}"
+    return waves.selectExpr("node", "parts", f"{visits} as visits", f"{uncounted[best]} as wave_0"), sizes[best][1]
+
+
+def expected_visits(nodes: DataFrame, edges: DataFrame, follow: float, tolerance: float = 1e-10) -> DataFrame:
     """How many ``visits`` each ``node`` gets from random walks, one of which starts at every node.
 
-    ``edges`` has ``source``, ``target`` and the ``probability`` of that step. Each source's probabilities
-    must add up to less than 1; the rest is the chance that the walk ends. Both inputs are read repeatedly.
+    With probability ``follow`` a walk takes one of the ``edges`` from its node (``source``, ``target``), in
+    proportion to their whole-number ``weight``. Otherwise it ends. ``nodes`` has each one's ``out_weight``.
 
-    The linear system is solved by block Jacobi iteration. Nodes are hashed to blocks of bounded size.
-    In each pass, a join and an aggregate carry the visits across blocks, and each block then settles the
-    flow among its own nodes. Passes end when no node changes by more than ``tolerance``, relatively.
+    The state holds the visits counted so far and, as ``wave_0``, the arrivals that are not counted yet.
+    No node's relative error exceeds the largest of those, so the passes end when that is within ``tolerance``.
     """
-    blocks = max(1, math.ceil((nodes.count() + edges.count()) / block_size))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    # Nested, so that it travels to the executors by value and they need not have this package.
-    def settle(members: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(members["node"])
-        source, target = index.get_indexer(steps["source"]), index.get_indexer(steps["target"])
-        probability = steps["probability"].to_numpy(float)
-        visits = arriving = members["inflow"].to_numpy(float)
-        while arriving.sum() > tolerance / 100:
-            arriving = np.bincount(target, arriving[source] * probability, len(index))
-            visits = visits + arriving
-        return pd.DataFrame({"node": members["node"], "visits": visits, "before": members["visits"]})
-
-    same_block = block_of("source") == block_of("target")
-    inside = edges.where(same_block).withColumn("block", block_of("target")).groupBy("block")
-    state = nodes.select("node", F.lit(1.0).alias("inflow"), F.lit(0.0).alias("visits"))
-    passes = Scratch(nodes.sparkSession)
-    while True:
-        by_block = state.withColumn("block", block_of("node")).groupBy("block").cogroup(inside)
-        solved = by_block.applyInPandas(settle, "node string, visits double, before double")
-        settled = passes.next_pass(solved, "visits")
-        if blocks == 1 or settled.where(F.expr("abs(visits - before) / visits") > tolerance).isEmpty():
-            return settled.select("node", "visits")
-        at_source = settled.selectExpr("node as source", "visits")
-        crossing = lookup(edges.where(~same_block), at_source, ["source"], "inner", spread_by=["target"])
-        state = (
-            crossing.selectExpr("target as node", "visits * probability as inflow", "0d as visits")
-            .unionByName(settled.selectExpr("node", "1d as inflow", "visits"))
-            .groupBy("node")
-            .agg(F.sum("inflow").alias("inflow"), F.sum("visits").alias("visits"))
-        )
+    if not 0 <= follow < 1:
+        raise ValueError("the probability of following an edge must be at least 0 and below 1")
+    # A node with very many edges has them in several parts, which are joined in different tasks.
+    nodes = nodes.withColumn("parts", F.expr(f"out_weight div {EDGES_PER_PART} + 1"))
+    state = nodes.selectExpr("node", "parts", "0d as visits", "1d as wave_0")
+    moving = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], "inner", ["target"]).selectExpr(
+        "node", "pmod(hash(target), parts) as part", "target", f"{follow}D * weight / out_weight as probability"
+    )
+    # An idle edge from each node to itself carries its columns through a step, which then reads the state only once.
+    staying = nodes.selectExpr("node", "0 as part", "node as target", "0d as probability", "true as stays")
+
+    passes, settled = Scratch(nodes.sparkSession), nodes.isEmpty()
+    with Scratch(nodes.sparkSession) as scratch:
+        steps = scratch.table(moving.unionByName(staying, allowMissingColumns=True), "steps")
+        while not settled:
+            state, uncounted = _count_waves(passes.next_pass(_spread_out(state, steps), "waves"))
+            settled = uncounted <= tolerance
+    return state.select("node", "visits")

@@ -71,16 +71,12 @@ def sharing_networks(readings: DataFrame) -> DataFrame:
     )
 
 
-def flow_steady_state(
-    readings: DataFrame, follow: float = FOLLOW_PROBABILITY, block_size: int = graph.BLOCK_SIZE
-) -> DataFrame:
+def flow_steady_state(readings: DataFrame, follow: float = FOLLOW_PROBABILITY) -> DataFrame:
     """The long-run ``share`` of packs at each station if they keep moving as observed.
 
     A pack that does not follow a route restarts at a random station. So the shares are proportional to
     the visits of walks that start once from every station and end at their first restart.
     """
-    if not 0 <= follow < 1:
-        raise ValueError("the probability of following a route must be at least 0 and below 1")
     routes = materialize(pack_moves(readings).groupBy(*ROUTE).agg(F.count("*").alias("moves")), "routes")
     ends = routes.selectExpr(
         "stack(2, from_station, moves, 0L, to_station, 0L, moves) as (station_id, moves_out, moves_in)"
@@ -92,14 +88,10 @@ def flow_steady_state(
         .agg(F.sum("moves_out").alias("moves_out"), F.sum("moves_in").alias("moves_in")),
         "stations",
     )
-    departures = stations.selectExpr("station_id as from_station", "moves_out")
-    steps = lookup(routes, departures, ["from_station"], "inner", spread_by=["to_station"]).select(
-        F.col("from_station").alias("source"),
-        F.col("to_station").alias("target"),
-        (F.expr("moves / moves_out") * follow).alias("probability"),
-    )
     visits = graph.expected_visits(
-        stations.selectExpr("station_id as node"), materialize(steps, "steps"), block_size=block_size
+        stations.selectExpr("station_id as node", "moves_out as out_weight"),
+        routes.selectExpr("from_station as source", "to_station as target", "moves as weight"),
+        follow,
     )
     share = F.col("visits") / visits.agg(F.sum("visits")).scalar()
     return stations.join(visits.select(F.col("node").alias("station_id"), share.alias("share")), "station_id")
