@@ -9,7 +9,9 @@ from wattyard.functions import clock, meter, payload, slots, topics
 from wattyard.functions.slots import SLOT
 from wattyard.operators.ingest import meter_fields, slot_address, slot_fields
 from wattyard.operators.intervals import tick
+from wattyard.operators.joins import lookup
 from wattyard.operators.ordered import run_start, running_count, running_max, running_min, scan
+from wattyard.session import materialize
 
 CONTEXT_S = 60
 
@@ -69,6 +71,14 @@ def _in_both_halves(rows: DataFrame, length: int, is_onset: Column) -> DataFrame
     return rows.withColumn("moved_at", moved).select(*rows.columns, F.inline(F.array(*halves)))
 
 
+def _meter_messages_near(onsets: DataFrame, history: DataFrame, length: int) -> DataFrame:
+    """The meter messages in an onset's period or the one before. Faults are rare, so most need no parsing."""
+    period = clock.period_number("created_at", length)
+    wanted = onsets.select("station_id", F.explode(F.array(period - 1, period)).alias("period")).distinct()
+    messages = history.where(topics.is_meter()).withColumn("period", period)
+    return lookup(messages, wanted, ["station_id", "period"], "left_semi", spread_by=["seq"])
+
+
 def fault_power_context(history: DataFrame, context_s: int = CONTEXT_S) -> DataFrame:
     """The supply conditions in the minute before each fault, to tell supply trouble from pack trouble.
 
@@ -76,15 +86,16 @@ def fault_power_context(history: DataFrame, context_s: int = CONTEXT_S) -> DataF
     sorting both.
     """
     length = context_s * clock.SECOND
+    onsets = materialize(fault_onsets(history), "fault-onsets")
     supply = meter_fields(
-        history,
+        _meter_messages_near(onsets, history, length),
         voltage=F.least(*(payload.number(key) for key in ("v1", "v2", "v3"))),
         load_kw=meter.load_kw(),
         generator=meter.on_generator(),
     )
     is_onset = F.col("slot_id").isNotNull()
     swept = scan(
-        _in_both_halves(fault_onsets(history).unionByName(supply, allowMissingColumns=True), length, is_onset),
+        _in_both_halves(onsets.unionByName(supply, allowMissingColumns=True), length, is_onset),
         ["station_id", "period", "direction"],
         ("tick", "seq"),
         running={
