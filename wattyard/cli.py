@@ -6,6 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
@@ -151,7 +152,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--landed", action="store_true", help="the source holds JSON lines, not Parquet")
 
     command = add_command("query", _query, _query)
-    command.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name:29} {inspect.getdoc(query)}" for name, query in named_queries().items())
+    command.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries below")
     command.add_argument("--data", required=True, help="the folder that holds the input tables")
     command.add_argument("--output", help="a new Parquet folder for the result; without it, some rows are shown")
     return parser
@@ -160,4 +163,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.pop("run")(build_session(), **options)

@@ -17,6 +17,7 @@ Where the cuts fall affects only the balance of the work, never the result.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,6 +28,8 @@ from pyspark.sql.types import TimestampType
 from wattyard.functions import clock
 from wattyard.functions.clock import TIME_ORDER
 
+_log = logging.getLogger(__name__)
+
 #: One row in this many is considered for the sample. With the next setting, this fixes the least size of a piece.
 SAMPLE_EVERY = 32
 SAMPLES_PER_PIECE = 32
@@ -117,7 +120,10 @@ def scan(
     """
     walk = _Walk(list(keys), list(order), previous, following, running or {})
     cuts = find_cuts(rows if sized_by is None else sized_by, keys, order)
-    return walk.in_pieces(rows, cuts) if cuts else walk.whole(rows)
+    if not cuts:
+        return walk.whole(rows)
+    _log.info("making %d cuts in the oversized values of %s", len(cuts), ", ".join(keys))
+    return walk.in_pieces(rows, cuts)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

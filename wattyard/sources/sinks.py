@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -13,6 +14,8 @@ from wattyard.functions import clock
 from wattyard.sources import tables
 from wattyard.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 #: Files sorted this way compress well and let station and time filters skip row groups.
 STATION_TIME = ("station_id", "created_at", "seq")
 _TABLE_ENTRIES = ("part-", "event_date=", "_", ".")
@@ -37,6 +40,7 @@ def _replace(writer: DataFrameWriter, rows: DataFrame, path: str) -> None:
     if foreign:
         raise FileExistsError(f"{path} is not a table that a job wrote: it holds {foreign[0]}")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    _log.info("wrote %s", path)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -74,6 +78,7 @@ def append_days(rows: DataFrame, path: str) -> None:
     attempt = uuid.uuid4().int % 2**31
     writer = _gathered_by_day(rows, STATION_TIME).write.option("mapreduce.job.application.attempt.id", attempt)
     writer.partitionBy("event_date").mode("append").parquet(path)
+    _log.info("appended to %s", path)
 
 
 def append_missing(rows: DataFrame, path: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from wattyard.sources import tables
 from wattyard.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 _MANIFEST = "_version-"
 _WHOLE = "all"
 
@@ -97,6 +100,7 @@ class VersionedTable:
     def _publish(self, version: int, schema: StructType, parts: dict[str, str]) -> None:
         manifest = {"schema": schema.jsonValue(), "parts": parts}
         self._folder.publish_text(f"{_MANIFEST}{version}", json.dumps(manifest))
+        _log.info("published version %d of %s", version, self._folder.path)
         self._folder.discard_own(keep=self._in_use())
 
     def _in_use(self) -> set[str]:

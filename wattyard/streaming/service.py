@@ -29,7 +29,8 @@ RESUMED_ORDER = ("fresh", "seq")
 def writer(stream: DataFrame, output: str, every: str | None) -> DataStreamWriter:
     """A writer with the service's trigger, and its checkpoint inside ``output``."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    named = stream.writeStream.queryName(f"wattyard {output}")
+    return named.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
 
 
 def start_batches(
