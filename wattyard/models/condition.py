@@ -77,7 +77,7 @@ def assign_clusters(profiles: DataFrame) -> DataFrame:
         distance, farthest = max(group.farthest for group in groups)
         centres = {group.cluster: group.centre for group in groups}
         # An empty cluster is restarted at the pack that fits its own worst, as long as any pack is off centre.
-        empty = sorted(set(range(CLUSTERS)) - centres.keys()) if distance > 1e-18 else []
+        empty = sorted(set(range(CLUSTERS)) - centres.keys()) if distance > 1e-12 else []
         settled = sum(group.moved for group in groups) <= _SETTLED * sum(group.packs for group in groups)
         if settled and not empty and not restarted:
             break

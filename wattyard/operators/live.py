@@ -7,18 +7,19 @@ newest messages first and parses only those, so it serves a full history and a s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.functions import clock, meter, payload, slots, topics
+from wattyard.functions.clock import TIME_ORDER
 from wattyard.functions.slots import SLOT
 from wattyard.operators.ingest import slot_address
 from wattyard.operators.latest import latest, time_position
 from wattyard.sources.schemas import MESSAGE_COLUMNS
 
-#: The layout is attached to stations in pages of about this many slots.
-_LAYOUT_PAGE = 1000
+_SLOTS_PER_PAGE = 1000
 
 
 def latest_per_topic(history: DataFrame) -> DataFrame:
@@ -88,22 +89,16 @@ def phase_table(history: DataFrame) -> DataFrame:
     return newest.where(payload.has_any_key()).select("station_id", F.inline(F.array(*phases)))
 
 
-def _every_slot(history: DataFrame, layout: DataFrame) -> DataFrame:
-    """The layout once for each station.
-
-    The layout is packed into pages, normally just one, that each station looks up by number and unpacks.
-    No row holds more than a page, and Spark broadcasts the pages only if they are small.
-    """
-    pages = layout.count() // _LAYOUT_PAGE + 1
-    packed = layout.groupBy(F.expr(f"pmod(hash(topic), {pages}) as page")).agg(
-        F.expr("collect_list(struct(topic, dcu_id, slot_id)) as slots")
-    )
-    stations = history.select("station_id").distinct()
-    wanted = stations.withColumn("page", F.expr(f"explode(sequence(0, {pages - 1}))"))
-    return wanted.join(packed, "page").selectExpr("station_id", "inline(slots)")
+def _pages(layout: DataFrame) -> list[DataFrame]:
+    """The layout in parts that are small enough to send to every task. Any real layout is one page."""
+    count = layout.count() // _SLOTS_PER_PAGE + 1
+    return [layout.where(f"pmod(hash(topic), {count}) = {page}") for page in range(count)]
 
 
-def _grid(every_slot: DataFrame, newest: DataFrame, on: Sequence[str], **fields: Column) -> DataFrame:
+def _grid(history: DataFrame, page: DataFrame, newest: DataFrame, on: Sequence[str], **fields: Column) -> DataFrame:
+    """Unfold a page of the layout under each station, and fill it with ``fields`` of the ``newest`` messages."""
+    page_slots = page.agg(F.collect_list(F.struct("topic", "dcu_id", "slot_id"))).scalar()
+    every_slot = history.select("station_id").distinct().select("station_id", F.inline(page_slots))
     shown = payload.extract(newest, **fields).select(*on, *fields)
     return every_slot.join(shown, list(on), "left").select(*SLOT, *fields).fillna("empty", ["state"])
 
@@ -117,24 +112,33 @@ def rack_grid_status(history: DataFrame, layout: DataFrame, racks: Sequence[int]
 
     A message must have the layout's exact topic: ``SLOT/03`` does not fill slot 3 here.
     """
-    shown = layout.where(F.col("dcu_id").isin(*racks))
-    return _grid(
-        _every_slot(history, shown),
-        latest_per_topic(history).join(shown, "topic", "left_semi"),
-        on=["station_id", "topic"],
-        state=slots.state_by_status(payload.text("status")),
-        pack_suffix=F.substring_index(payload.text("bms_id", default=""), "-", -1),
-        **_readings("soc", "bms_v", "bms_i"),
-    )
+
+    def grid(page: DataFrame) -> DataFrame:
+        return _grid(
+            history,
+            page,
+            latest_per_topic(history.join(F.broadcast(page), "topic", "left_semi")),
+            on=["station_id", "topic"],
+            state=slots.state_by_status(payload.text("status")),
+            pack_suffix=F.substring_index(payload.text("bms_id", default=""), "-", -1),
+            **_readings("soc", "bms_v", "bms_i"),
+        )
+
+    return reduce(DataFrame.unionByName, map(grid, _pages(layout.where(F.col("dcu_id").isin(*racks)))))
 
 
 def rack_grid_current(history: DataFrame, layout: DataFrame) -> DataFrame:
     """All slots of the layout at every station, matched by number and classified by measured current."""
-    return _grid(
-        _every_slot(history, layout),
-        latest(slot_address(latest_per_topic(history.where(topics.is_slot()))), SLOT),
-        on=SLOT,
-        state=slots.state_by_current(payload.number("bms_i")),
-        pack_prefix=F.substring(payload.text("bms_id", default="---"), 1, 12),
-        **_readings("soc", "bms_v", "bms_i", "bms_temp"),
-    )
+
+    def grid(page: DataFrame) -> DataFrame:
+        return _grid(
+            history,
+            page,
+            latest(slot_address(history).select(*SLOT, *TIME_ORDER, "payload"), SLOT),
+            on=SLOT,
+            state=slots.state_by_current(payload.number("bms_i")),
+            pack_prefix=F.substring(payload.text("bms_id", default="---"), 1, 12),
+            **_readings("soc", "bms_v", "bms_i", "bms_temp"),
+        )
+
+    return reduce(DataFrame.unionByName, map(grid, _pages(layout)))
