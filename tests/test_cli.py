@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.building import METER, day, message, messages, values
+from tests.building import METER, day, history, message, messages, values
 from tests.comparing import assert_same_rows, defined_result
 from wattyard import cli
 from wattyard.plans import load, streams
-from wattyard.sources import landing
+from wattyard.sources import database, landing
 from wattyard.sources.dataset import Dataset
+from wattyard.sources.versioned import VersionedTable
 from wattyard.streaming import live
 
 
@@ -44,6 +45,23 @@ def test_a_service_on_landed_files(spark, run, awkward_dir, tmp_path, output):
     assert_same_rows(live.live_summary(spark, output), defined_result(streams.stream_live_views, awkward_dir))
 
 
+def test_a_service_on_parquet_files(spark, run, tmp_path, output):
+    messages(spark, [message(0, METER, "{}"), message(1, METER, None)]).write.parquet(f"{tmp_path}/in")
+    run(f"ingest-counters --source {tmp_path}/in --output {output} --once --max-bytes 1000000")
+    assert values(VersionedTable(spark, f"{output}/counters").read(), "packets accepted", by=None) == [(2, 1)]
+
+
+def test_a_database_import_takes_its_connection_properties_from_a_file(spark, run, tmp_path, output, monkeypatch):
+    def read_database_history(_, url, table, connections, properties):
+        assert (url, table, connections, properties) == ("jdbc:made-up", "messages", 32, {"ssl": "true"})
+        return history(spark, [message(0, METER, "{}")])
+
+    monkeypatch.setattr(database, "read_database_history", read_database_history)
+    (tmp_path / "db.json").write_text('{"ssl": "true"}')
+    run(f"import-database --url jdbc:made-up --table messages --properties {tmp_path}/db.json --output {output}")
+    assert values(spark.read.parquet(f"{output}/history"), "seq event_date") == [(1, day(0))]
+
+
 def test_a_named_query(spark, run, awkward_dir, output):
     run(f"query generator_runs --data {awkward_dir} --output {output}")
     assert_same_rows(spark.read.parquet(output), defined_result(load.generator_runs, awkward_dir))

@@ -1,6 +1,8 @@
 """The energy formulas and meter checks on hand-worked cases."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.building import DAY, HEARTBEAT, METER, at, day, history, message, values
 from wattyard.operators import energy, load, metering
@@ -37,6 +39,17 @@ def test_a_late_message_takes_its_place_in_time_and_stations_do_not_mix(spark):
     assert values(energy.software_energy(history(spark, rows)), "sw_calculated_energy") == [0, 0, 0.12, 0.04]
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.floats(0, 90), st.integers(0, 10**6)), min_size=20, max_size=60))
+def test_without_negative_power_the_total_never_falls_nor_exceeds_the_unguarded_one(spark, samples):
+    rows = history(spark, [message(time, METER, {"p_total": watts}) for time, watts in samples]).repartition(3)
+    guarded, unguarded = (
+        values(energy.software_energy(rows, max_gap_s), "sw_calculated_energy", by="created_at seq")
+        for max_gap_s in (5, None)
+    )
+    assert guarded == sorted(guarded) and all(a <= b for a, b in zip(guarded, unguarded))
+
+
 def test_the_uptime_formula(spark):
     cases = [
         (METER, {"p_total": 2000, "uptime": 7}, 0, 0),

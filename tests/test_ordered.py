@@ -1,6 +1,7 @@
 """Scans give the result of one plain window, however a key is cut up, and share the work evenly."""
 
 import random
+import re
 from bisect import bisect_right
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, records
+from tests.building import at, records, values
 from wattyard.operators import ordered
 from wattyard.operators.ordered import run_start, running_last, running_max, running_min, running_sum, scan
 
@@ -77,20 +78,34 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, clock):
     assert counted.where("key = -1 and rank = seq div 3 + 1").count() == 100_000
 
 
+def one_key(spark, size, seq="id"):
+    """The key is computed, as one read from a table would be: the optimizer would fold a literal away."""
+    return spark.range(size).selectExpr("int(id < 0) as key", f"{seq} as seq")
+
+
 def test_the_number_of_cuts_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(ordered, "MAX_PIECES", 10)
-    assert 0 < len(ordered.find_cuts(spark.range(2_000_000).toDF("seq"), [], ["seq"])) <= 10
+    assert 0 < len(ordered.find_cuts(one_key(spark, 2_000_000), ["key"], ["seq"])) <= 10
 
 
 def test_a_scan_copes_with_as_many_cuts_as_the_largest_cluster_gets(spark, monkeypatch):
-    rows = spark.range(3 * ordered.MAX_PIECES).toDF("seq")
-    key = ordered.find_cuts(rows, [], ["seq"])[0][0]
+    rows = one_key(spark, 3 * ordered.MAX_PIECES)
+    key = ordered.find_cuts(rows, ["key"], ["seq"])[0][0]
     monkeypatch.setattr(ordered, "find_cuts", lambda *_: [(key, 3 * cut) for cut in range(ordered.MAX_PIECES)])
-    walked = scan(rows, [], ["seq"], previous=["seq"], running={"total": running_sum(F.expr("seq - previous.seq"))})
+    total = running_sum(F.expr("seq - previous.seq"))
+    walked = scan(rows, ["key"], ["seq"], previous=["seq"], running={"total": total})
     assert walked.where("coalesce(total, 0) = seq").count() == 3 * ordered.MAX_PIECES
 
 
 def test_cuts_from_unrelated_rows_change_nothing(spark, small_pieces):
-    rows = spark.range(40).selectExpr("id * 1000 as seq")
-    counted = scan(rows, [], ["seq"], running={"rank": running_sum(F.lit(1))}, sized_by=spark.range(5000).toDF("seq"))
-    assert [row["rank"] for row in records(counted, by="seq")] == list(range(1, 41))
+    rows, rank = one_key(spark, 40, "id * 1000"), running_sum(F.lit(1))
+    counted = scan(rows, ["key"], ["seq"], running={"rank": rank}, sized_by=one_key(spark, 5000))
+    assert values(counted, "rank") == list(range(1, 41))
+
+
+@pytest.mark.parametrize(("seq", "collapse_first"), [("id div 2", False), ("if(id % 3 = 0, 7, id div 2)", True)])
+def test_copies_count_once_and_only_a_huge_group_of_them_costs_a_shuffle(spark, capsys, seq, collapse_first):
+    counted = scan(one_key(spark, 60_000, seq), ["key"], ["seq"], running={"n": running_sum(F.lit(1))}, distinct=True)
+    assert values(counted, "n") == list(range(1, 30_001))
+    counted.explain()
+    assert bool(re.search(r"hashpartitioning\([^)]*seq", capsys.readouterr().out)) == collapse_first

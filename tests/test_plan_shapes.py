@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.building import day
-from wattyard.operators import conversion, energy, history, live, load
+from wattyard.operators import charging, conversion, energy, history, live, load
 from wattyard.plans.catalog import named_queries
 from wattyard.sources import sinks, tables
 from wattyard.sources.dataset import Dataset
@@ -66,6 +66,7 @@ def test_a_day_prunes_folders_and_row_groups(spark, data, plan, output):
 
 def test_a_scan_and_the_aggregate_after_it_share_one_shuffle(data, plan):
     assert plan(load.generator_runs(data.history())).count("hashpartitioning") == 1
+    assert plan(charging.charge_sessions(data.readings())).count("hashpartitioning") == 1
 
 
 def test_payloads_stay_out_of_shuffles_that_do_not_need_them(data, plan, small_pieces):

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.functions import clock, slots
+from wattyard.functions.clock import TIME_ORDER
 from wattyard.functions.slots import SLOT
 from wattyard.operators.intervals import overlapping_pairs
 from wattyard.operators.latest import first_value, last_value
 from wattyard.operators.ordered import run_start, scan, since_previous, until_following
-from wattyard.operators.readings import cleaned, once
+from wattyard.operators.readings import cleaned
 
 #: After a longer silence, nothing is assumed about what the slot did in between.
 MAX_READING_GAP = 600 * clock.SECOND
@@ -19,7 +20,7 @@ MIN_GAIN_PCT = 10
 
 
 def _slot_series(readings: DataFrame, *measurements: str) -> DataFrame:
-    return once(cleaned(readings.where(slots.has_address())), *SLOT, "bms_id", *measurements)
+    return cleaned(readings.where(slots.has_address())).select(*SLOT, *TIME_ORDER, "bms_id", *measurements)
 
 
 def session_readings(readings: DataFrame) -> DataFrame:
@@ -37,6 +38,7 @@ def session_readings(readings: DataFrame) -> DataFrame:
         SLOT,
         previous=["created_at", "charged_pack", "soc", "bms_v", "bms_i"],
         running={"start_seq": run_start(continues)},
+        distinct=True,
     )
     return (
         walked.where("charged_pack is not null")
@@ -88,7 +90,7 @@ def pack_swaps(readings: DataFrame) -> DataFrame:
     """Each change of pack in a slot. Readings without a valid serial neither make nor hide a swap."""
     series = _slot_series(readings.where(slots.is_valid_pack()), "soc")
     return (
-        scan(series, SLOT, previous=["bms_id", "created_at", "soc"])
+        scan(series, SLOT, previous=["bms_id", "created_at", "soc"], distinct=True)
         .where("bms_id != previous.bms_id")
         .selectExpr(
             "seq",
@@ -109,9 +111,9 @@ def slot_utilisation(readings: DataFrame) -> DataFrame:
     A reading's state lasts until the slot's next reading, unless a long silence follows.
     """
     state = F.when(~slots.is_valid_pack(), "vacant").when(slots.is_charging(F.col("bms_i")), "charging")
-    states = cleaned(readings.where(slots.has_address())).withColumn("state", state.otherwise("idle"))
+    states = _slot_series(readings, "bms_i").withColumn("state", state.otherwise("idle")).drop("bms_id", "bms_i")
     spans = (
-        scan(once(states, *SLOT, "state"), SLOT, following=["created_at"])
+        scan(states, SLOT, following=["created_at"], distinct=True)
         .where(until_following() <= MAX_READING_GAP)
         .withColumn("split_at", F.greatest("created_at", clock.period_start("following.created_at", clock.DAY)))
     )
@@ -135,9 +137,8 @@ def slot_utilisation(readings: DataFrame) -> DataFrame:
 def pack_stays(readings: DataFrame) -> DataFrame:
     """Each unbroken stay of a valid pack in a slot, named by the ``start_seq`` of its first reading."""
     continues = F.expr("bms_id = previous.bms_id") & (since_previous() <= MAX_READING_GAP)
-    walked = scan(
-        _slot_series(readings), SLOT, previous=["created_at", "bms_id"], running={"start_seq": run_start(continues)}
-    )
+    running = {"start_seq": run_start(continues)}
+    walked = scan(_slot_series(readings), SLOT, previous=["created_at", "bms_id"], running=running, distinct=True)
     return (
         walked.where(slots.is_valid_pack())
         .groupBy("start_seq", *SLOT, "bms_id")
@@ -174,7 +175,9 @@ def resample_traces(readings: DataFrame) -> DataFrame:
     points = complete.groupBy("station_id", "bms_id", "created_at").agg(
         *(F.max_by(name, "seq").alias(name) for name in values)
     )
-    walked = scan(points, ["station_id", "bms_id"], ["created_at"], following=["created_at", *values])
+    walked = scan(
+        points, ["station_id", "bms_id"], ["created_at"], following=["created_at", *values], sized_by=complete
+    )
 
     # A point serves the minutes from its own instant up to the next point, or just its own instant.
     segments = walked.withColumns(

@@ -9,7 +9,6 @@ from wattyard.functions import clock, slots
 from wattyard.operators import graph
 from wattyard.operators.joins import lookup
 from wattyard.operators.ordered import running_count, scan, since_previous
-from wattyard.operators.readings import once
 from wattyard.session import materialize
 
 ROUTE = ("from_station", "to_station")
@@ -19,9 +18,9 @@ FOLLOW_PROBABILITY = 0.85
 
 def pack_moves(readings: DataFrame) -> DataFrame:
     """Each pair of a pack's consecutive readings at different stations, with the microseconds ``away``."""
-    sightings = once(readings.where(slots.is_valid_pack()), "bms_id", "station_id")
+    sightings = readings.where(slots.is_valid_pack()).select("seq", "created_at", "bms_id", "station_id")
     return (
-        scan(sightings, ["bms_id"], previous=["station_id", "created_at"])
+        scan(sightings, ["bms_id"], previous=["station_id", "created_at"], distinct=True)
         .where("station_id != previous.station_id")
         .withColumn("away", since_previous())
         .selectExpr("seq", "bms_id", "previous.station_id as from_station", "station_id as to_station", "away")

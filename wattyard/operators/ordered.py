@@ -106,34 +106,33 @@ def scan(
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
     running: Mapping[str, Running] | None = None,
+    distinct: bool = False,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Walk each key's rows in order. Calling this runs one light Spark job, to take the sample.
 
-    :param keys: the columns that identify a series. They must not be null.
-    :param order: integer or timestamp columns, not null, of which the last should be close to unique.
+    :param keys: one or more columns that identify a series. They must not be null.
+    :param order: integer or timestamp columns, not null, that together tell the rows of a key apart.
     :param previous: columns of the row before, added as the struct ``previous`` (null on the first row).
     :param following: columns of the row after, added as the struct ``following`` (null on the last row).
     :param running: running aggregates to add, by name. Their values may use ``previous``.
+    :param distinct: count rows that are exact copies of each other once, within the scan's own shuffle.
     :param sized_by: a frame with the same key and order columns and about the same rows, or more, to take
         the sample from. Pass it if it is cheaper to read than ``rows``, as messages are before parsing.
     """
-    walk = _Walk(list(keys), list(order), previous, following, running or {})
+    walk = _Walk(list(keys), list(order), previous, following, running or {}, distinct)
     cuts = find_cuts(rows if sized_by is None else sized_by, keys, order)
     if not cuts:
         return walk.whole(rows)
     _log.info("making %d cuts in the oversized values of %s", len(cuts), ", ".join(keys))
-    return walk.in_pieces(rows, cuts)
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+    # Two cuts at one position mean a huge group of copies. No cut divides it, so it must collapse first.
+    return walk.in_pieces(rows.distinct() if distinct and len(set(cuts)) < len(cuts) else rows, cuts)
 
 
 def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
     instants = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
     values = [F.unix_micros(name) if name in instants else F.col(name).cast("bigint") for name in order]
-    return [_key_hash(keys), *values]
+    return [F.xxhash64(*keys), *values]
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Position]:
@@ -145,10 +144,10 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
     names = ["key", *(f"order_{index}" for index in range(len(order)))]
     # Each candidate draws a place in the sample, and the lowest draw keeps it.
     sample = (
-        rows.where(f"xxhash64({order[-1]}) % {SAMPLE_EVERY} = 0")
-        .select(*_position(rows, keys, order))
+        rows.select(*_position(rows, keys, order))
         .toDF(*names)
-        .withColumn("draw", F.xxhash64(*names))
+        .sample(1 / SAMPLE_EVERY, seed=0)
+        .withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
         .groupBy(F.expr(f"pmod(draw, {places}) as place"))
         .agg(*(F.expr(f"min_by({name}, draw) as {name}") for name in names))
     )
@@ -180,6 +179,11 @@ class _Walk:
     previous: Sequence[str]
     following: Sequence[str]
     running: Mapping[str, Running]
+    distinct: bool
+
+    def _gathered(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        together = rows.repartition(*by)
+        return together.distinct() if self.distinct else together
 
     def _neighbours(self, window: WindowSpec) -> dict[str, Column]:
         sides = {"previous": (F.lag, self.previous), "following": (F.lead, self.following)}
@@ -193,12 +197,12 @@ class _Walk:
 
     def whole(self, rows: DataFrame) -> DataFrame:
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        return rows.withColumns(self._neighbours(window)).withColumns(self._totals(window))
+        return self._gathered(rows, self.keys).withColumns(self._neighbours(window)).withColumns(self._totals(window))
 
     def in_pieces(self, rows: DataFrame, cuts: list[Position]) -> DataFrame:
         piece = [*self.keys, "_piece"]
         window = Window.partitionBy(*piece).orderBy(*self.order)
-        is_oversized = _key_hash(self.keys).isin(sorted({cut[0] for cut in cuts}))
+        is_oversized = F.xxhash64(*self.keys).isin(sorted({cut[0] for cut in cuts}))
         numbered = (
             rows.withColumn("_position", F.array(*_position(rows, self.keys, self.order)))
             .withColumn("_piece", F.when(is_oversized, _cuts_passed(F.col("_position"), cuts)).otherwise(0))
@@ -208,9 +212,10 @@ class _Walk:
             side: F.coalesce(inside, f"_outside.{side}") for side, inside in self._neighbours(window).items()
         }
         totals = {name: total.combine(F.col(f"_outside.{name}"), F.col(name)) for name, total in self.running.items()}
+        surroundings = self._surroundings(self._gathered(numbered.where(is_oversized), piece), window)
         return (
-            numbered.repartition(*piece)
-            .join(F.broadcast(self._surroundings(numbered.where(is_oversized), window)), piece, "left")
+            self._gathered(numbered, piece)
+            .join(F.broadcast(surroundings), piece, "left")
             .withColumns(neighbours)
             .withColumns(self._totals(window))
             .withColumns(totals)
