@@ -64,7 +64,16 @@ def test_a_service_that_is_killed_within_a_batch_resumes_exactly(spark, awkward_
     assert_same_rows(query(spark, awkward_dir), defined_result(query, awkward_dir))
 
 
-def test_the_logger_takes_many_batches_in_one_run_and_quarantines_the_rest(spark, awkward_dir, tmp_path, output):
+@pytest.mark.parametrize("losing_executors", [False, True])
+def test_the_logger_takes_many_batches_in_one_run(spark, awkward_dir, tmp_path, output, monkeypatch, losing_executors):
+    append = sinks.append_days
+
+    def append_after_losing_all_cached_blocks(rows, path):
+        spark.catalog.clearCache()
+        append(rows, path)
+
+    if losing_executors:
+        monkeypatch.setattr(sinks, "append_days", append_after_losing_all_cached_blocks)
     inbox = str(tmp_path / "inbox")
     for delivery in replay.arrival_batches(tables.read_messages(spark, f"{awkward_dir}/broker_messages.parquet"), 4):
         delivery.coalesce(1).write.mode("append").parquet(inbox)

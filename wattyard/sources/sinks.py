@@ -81,14 +81,22 @@ def append_days(rows: DataFrame, path: str) -> None:
     _log.info("appended to %s", path)
 
 
+def _not_stored(rows: DataFrame, path: str) -> DataFrame:
+    days, lowest, highest = _with_day(rows).agg(F.collect_set("event_date"), F.min("seq"), F.max("seq")).first()
+    seq = F.col("seq")
+    same_days = tables.read_days(rows.sparkSession, path, days, rows.select(seq).schema)
+    stored = same_days.where(seq.between(lowest, highest))
+    first, last = stored.agg(F.min(seq), F.max(seq)).first()
+    if first is None:
+        return rows
+    in_doubt = seq.between(first, last)
+    return rows.where(~in_doubt).unionByName(rows.where(in_doubt).join(stored, "seq", "left_anti"))
+
+
 def append_missing(rows: DataFrame, path: str) -> None:
     """Add the rows whose ``seq`` is not stored yet, so that a repeated or interrupted write doubles nothing.
 
-    Of the stored table, only the ``seq`` column is read, within the days and numbers that ``rows`` span.
+    Of the stored table, only the ``seq`` column of the days in question is read, and only the rows in the
+    range where the two overlap go through a join.
     """
-    spark = rows.sparkSession
-    if Folder(spark, path).exists():
-        days, lowest, highest = _with_day(rows).agg(F.collect_set("event_date"), F.min("seq"), F.max("seq")).first()
-        stored = tables.read_days(spark, path, days, rows.select("seq").schema)
-        rows = rows.join(stored.where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
-    append_days(rows, path)
+    append_days(_not_stored(rows, path) if Folder(rows.sparkSession, path).exists() else rows, path)
