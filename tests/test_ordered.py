@@ -69,7 +69,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, clock):
     rows = spark.range(300_000).selectExpr(
         "if(id % 3 = 0, -1, id % 500) as key", f"timestamp_micros({clock}) as created_at", "id as seq"
     )
-    cuts = ordered.find_cuts(rows, ["key"], ["created_at", "seq"])
+    cuts = [cut.position for cut in ordered.find_cuts(rows, ["key"], ["created_at", "seq"])]
     (hub,) = {cut[0] for cut in cuts}
     sizes = Counter(bisect_right(cuts, (hub, seq if clock == "id" else 0, seq)) for seq in range(0, 300_000, 3))
     assert max(sizes.values()) < 300_000 / 16
@@ -90,8 +90,9 @@ def test_the_number_of_cuts_is_bounded(spark, monkeypatch):
 
 def test_a_scan_copes_with_as_many_cuts_as_the_largest_cluster_gets(spark, monkeypatch):
     rows = one_key(spark, 3 * ordered.MAX_PIECES)
-    key = ordered.find_cuts(rows, ["key"], ["seq"])[0][0]
-    monkeypatch.setattr(ordered, "find_cuts", lambda *_: [(key, 3 * cut) for cut in range(ordered.MAX_PIECES)])
+    (key_hash, _), key = ordered.find_cuts(rows, ["key"], ["seq"])[0]
+    cuts = [ordered.Cut((key_hash, 3 * number), key) for number in range(ordered.MAX_PIECES)]
+    monkeypatch.setattr(ordered, "find_cuts", lambda *_: cuts)
     total = running_sum(F.expr("seq - previous.seq"))
     walked = scan(rows, ["key"], ["seq"], previous=["seq"], running={"total": total})
     assert walked.where("coalesce(total, 0) = seq").count() == 3 * ordered.MAX_PIECES

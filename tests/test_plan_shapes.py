@@ -74,8 +74,10 @@ def test_payloads_stay_out_of_shuffles_that_do_not_need_them(data, plan, small_p
     assert shuffled and not any(re.search("payload|body", columns) for columns in shuffled)
 
 
-def test_a_hub_is_shuffled_by_piece(data, plan, small_pieces):
-    assert re.search(r"hashpartitioning\(station_id#\d+, _piece", plan(energy.software_energy(data.history())))
+def test_a_hub_is_shuffled_by_piece_and_its_summaries_read_no_other_stations(data, plan, small_pieces):
+    in_pieces = plan(energy.software_energy(data.history()))
+    assert re.search(r"hashpartitioning\(station_id#\d+, _piece", in_pieces)
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(station_id,[^)]*HUB", in_pieces)
 
 
 def test_latest_messages_are_reduced_before_the_shuffle(data, plan):

@@ -11,7 +11,8 @@ without the bottleneck:
 3. The real window runs per piece, and takes up from there.
 
 Keys of ordinary size are one piece, and if no key is oversized the plan is a single plain window.
-Where the cuts fall affects only the balance of the work, never the result.
+The sample decides only how the work is shared. Every row is processed, and wherever the cuts fall, the result
+is the same but for the last bits of floating-point sums.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,8 +40,14 @@ PIECES_PER_TASK = 4
 #: Bounds the sample, the list of cuts and the broadcast summaries, however large the input is.
 MAX_PIECES = 8192
 
-#: The hash of a key, followed by the values of the order columns.
-Position = tuple[int, ...]
+
+class Cut(NamedTuple):
+    """Where an oversized key starts a new piece."""
+
+    #: The hash of the key, followed by the values of the order columns.
+    position: tuple[int, ...]
+    #: The value of the first key column. Unlike a hash, it makes a filter that Parquet can skip row groups by.
+    leading_key: object
 
 
 @dataclass(frozen=True)
@@ -135,8 +143,8 @@ def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
     return [F.xxhash64(*keys), *values]
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Position]:
-    """The sorted positions at which oversized keys start a new piece: at most ``MAX_PIECES``."""
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Cut]:
+    """The cuts of all oversized keys, in order: at most ``MAX_PIECES``."""
     settings = rows.sparkSession.conf
     adaptive_tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     tasks = int(adaptive_tasks or settings.get("spark.sql.shuffle.partitions"))
@@ -144,24 +152,25 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
     names = ["key", *(f"order_{index}" for index in range(len(order)))]
     # Each candidate draws a place in the sample, and the lowest draw keeps it.
     sample = (
-        rows.select(*_position(rows, keys, order))
-        .toDF(*names)
+        rows.select(*_position(rows, keys, order), keys[0])
+        .toDF(*names, "leading_key")
         .sample(1 / SAMPLE_EVERY, seed=0)
         .withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
         .groupBy(F.expr(f"pmod(draw, {places}) as place"))
-        .agg(*(F.expr(f"min_by({name}, draw) as {name}") for name in names))
+        .agg(*(F.expr(f"min_by({name}, draw) as {name}") for name in [*names, "leading_key"]))
     )
     cuts = sample.selectExpr(
         f"array({', '.join(names)}) as position",
+        "leading_key",
         f"row_number() over (partition by key order by {', '.join(names[1:])}) as rank",
         "count(*) over (partition by key) as of_key",
     ).where(f"of_key > {PIECES_PER_TASK * SAMPLES_PER_PIECE} and rank % {SAMPLES_PER_PIECE} = 0")
-    return sorted(tuple(cut.position) for cut in cuts.collect())
+    return sorted(Cut(tuple(cut.position), cut.leading_key) for cut in cuts.collect())
 
 
-def _cuts_passed(position: Column, cuts: list[Position]) -> Column:
+def _cuts_passed(position: Column, cuts: list[Cut]) -> Column:
     """The number of cuts at or before a position, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    table = F.from_json(F.lit(json.dumps([cut.position for cut in cuts])), "array<array<bigint>>")
     strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
@@ -199,10 +208,11 @@ class _Walk:
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         return self._gathered(rows, self.keys).withColumns(self._neighbours(window)).withColumns(self._totals(window))
 
-    def in_pieces(self, rows: DataFrame, cuts: list[Position]) -> DataFrame:
+    def in_pieces(self, rows: DataFrame, cuts: list[Cut]) -> DataFrame:
         piece = [*self.keys, "_piece"]
         window = Window.partitionBy(*piece).orderBy(*self.order)
-        is_oversized = F.xxhash64(*self.keys).isin(sorted({cut[0] for cut in cuts}))
+        leading_keys, key_hashes = {cut.leading_key for cut in cuts}, {cut.position[0] for cut in cuts}
+        is_oversized = F.col(self.keys[0]).isin(leading_keys) & F.xxhash64(*self.keys).isin(key_hashes)
         numbered = (
             rows.withColumn("_position", F.array(*_position(rows, self.keys, self.order)))
             .withColumn("_piece", F.when(is_oversized, _cuts_passed(F.col("_position"), cuts)).otherwise(0))
