@@ -7,13 +7,29 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattyard.llm import exact_dedup, mixing, rules
+from wattyard.llm import (
+    exact_dedup,
+    extraction,
+    jaccard,
+    language,
+    language_model,
+    mixing,
+    packing,
+    quality,
+    rules,
+    tokens,
+    toxicity,
+)
+from wattyard.llm.frames import in_fold
 
 #: Dealt in turn to the sources in the order of their names.
 MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET_RATIO = 1.5
 MIX_EPOCHS = 2
+SEQUENCE_TOKENS = 2048
+TOKENIZER = "word_bpe_49k.json"
 
 #: What :func:`exact_duplicates` returns, for DuckDB.
 EXACT_DUPLICATES_SQL = r"""
@@ -37,11 +53,52 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_shares(schedule)
 
 
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of ``docs`` in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    pieces = tokens.token_pieces(docs, tokens.tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in as few sequences of 2,048 tokens as could be found."""
+    return pack_documents(read_table(spark, data_dir))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each web page."""
+    return extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the first of the documents that have the same text but for white space."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a Jaccard similarity of 0.9 between three-word shingles links two documents."""
+    return jaccard.near_duplicates(read_table(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, learned from three quarters of the labels."""
+    return quality.score_quality(read_table(spark, data_dir), read_table(spark, data_dir, "labels"), in_fold(4, 2))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of six sevenths of the corpus."""
+    return language_model.score_documents(read_table(spark, data_dir), in_fold(7, 2))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them."""
+    return language.identify_languages(read_table(spark, data_dir), in_fold(3, 1))
+
+
 def host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, and whether it and its source pass."""
     return rules.apply_rules(read_table(spark, data_dir), host="source")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, with the examples that say so, from four fifths of the labels."""
+    return toxicity.score_toxicity(read_table(spark, data_dir), read_table(spark, data_dir, "labels"), in_fold(5, 0))

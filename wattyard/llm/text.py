@@ -135,3 +135,14 @@ def tally(owner: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of ``values`` as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(bounds(lengths), pa.int32()), pa.array(values))
+
+
+def as_binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The ``values`` between each edge and the next as an Arrow binary column, which Spark moves without decoding."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def from_binary(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """All values in a column that :func:`as_binary` made."""
+    return utf8(column.combine_chunks())[0].view(dtype)
