@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import DAY, METER, SLOT_1, day, message, reading, save, values
@@ -45,9 +47,18 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - faults * (faults + 1) / 2) / (faults * (~outcomes).sum())
 
 
-def test_charge_estimates_beat_a_plane_on_later_readings(spark, sample_dir, output):
-    usable = valid_packs(distinct_readings(sample_dir)).dropna(subset=["bms_v", "bms_i"])
-    scores = frame(training.estimate_charge(spark, Dataset(spark, sample_dir).readings_path, output, CUTOFF.date()))
+@pytest.fixture(params=[1, 1000], ids=["volts and amperes", "millivolts and milliamperes"])
+def measured_dir(request, sample_dir, tmp_path):
+    table = pq.read_table(f"{sample_dir}/slot_readings.parquet")
+    for name in ("bms_v", "bms_i"):
+        table = table.set_column(table.column_names.index(name), name, pc.multiply(table[name], request.param))
+    pq.write_table(table, tmp_path / "slot_readings.parquet")
+    return str(tmp_path)
+
+
+def test_charge_estimates_beat_a_plane_on_later_readings(spark, measured_dir, output):
+    usable = valid_packs(distinct_readings(measured_dir)).dropna(subset=["bms_v", "bms_i"])
+    scores = frame(training.estimate_charge(spark, Dataset(spark, measured_dir).readings_path, output, CUTOFF.date()))
     assert sorted(scores.seq) == sorted(usable.seq[usable.created_at >= CUTOFF])
     assert scores.estimated_soc.between(0, 100).all()
     error = np.sqrt(((scores.estimated_soc - scores.reported_soc) ** 2).mean())
@@ -57,9 +68,9 @@ def test_charge_estimates_beat_a_plane_on_later_readings(spark, sample_dir, outp
     assert (quality.rmse, quality.baseline_rmse) == pytest.approx((error, baseline), rel=1e-5)
 
 
-def test_expected_efficiency_beats_a_plane_on_later_readings(spark, sample_dir, output):
-    usable = distinct_readings(sample_dir).dropna(subset=[*SLOT, "bms_v", EFFICIENCY]).query("bms_i > 0.5")
-    rated = frame(training.rate_chargers(spark, Dataset(spark, sample_dir).readings_path, output, CUTOFF.date()))
+def test_expected_efficiency_beats_a_plane_on_later_readings(spark, measured_dir, output):
+    usable = distinct_readings(measured_dir).dropna(subset=[*SLOT, "bms_v", EFFICIENCY]).query("bms_i > 0.5")
+    rated = frame(training.rate_chargers(spark, Dataset(spark, measured_dir).readings_path, output, CUTOFF.date()))
     later = usable[usable.created_at >= CUTOFF].groupby(SLOT)[EFFICIENCY]
     assert rated.sort_values(SLOT).readings.tolist() == later.size().tolist()
     assert rated.sort_values(SLOT).reported_pct.tolist() == pytest.approx(later.mean().tolist())
@@ -184,6 +195,13 @@ def test_planted_anomalies_rank_first_for_the_right_reasons(spark, tmp_path, out
     assert values(ranked, "anomaly_rank", by="anomaly_rank") == list(range(1, 42))
 
 
+def test_extreme_sessions_are_ranked_by_their_scores(spark, tmp_path, output):
+    volts = [50] * 30 + [1e12, 1e13, 1e13 + 1, 1e100, 1e300]
+    rows = [reading(0, "P", slot=slot, soc=50, bms_v=value, bms_i=10) for slot, value in enumerate(volts)]
+    ranked = training.rank_charge_curves(spark, save(tmp_path / "in", rows, schemas.SLOT_READINGS), output)
+    assert values(ranked, "slot_id", by="anomaly_rank")[:6] == [34, 33, 32, 31, 30, 0]
+
+
 def test_every_charging_session_is_ranked(spark, awkward_dir, small_pieces):
     sessions = defined_result(slots.charge_sessions, awkward_dir).select(["start_seq", "ended_at", "readings"])
     ranked = learning.charge_curve_anomalies(spark, awkward_dir)

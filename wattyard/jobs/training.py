@@ -83,4 +83,4 @@ def rank_charge_curves(spark: SparkSession, source: str, output: str) -> DataFra
     with Scratch(spark) as scratch:
         points = scratch.table(charge_curves.curve_points(tables.read_slot_readings(spark, source)), "curve-points")
         usual = sinks.replace_table(charge_curves.usual_curve(points), f"{output}/usual_curve")
-        return sinks.replace_table(charge_curves.rank_sessions(points, usual), f"{output}/sessions")
+        return sinks.replace_table(charge_curves.rank_sessions(points, usual, scratch.table), f"{output}/sessions")

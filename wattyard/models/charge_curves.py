@@ -15,7 +15,7 @@ from wattyard.functions.slots import SLOT
 from wattyard.models.fitting import quantiles
 from wattyard.operators.charging import charge_step, session_readings
 from wattyard.operators.ordered import running_count, scan
-from wattyard.session import materialize
+from wattyard.session import Store, materialize
 
 BAND_PCT = 5
 #: The signals, each with the least spread that is taken seriously, about the resolution of its sensor.
@@ -49,7 +49,7 @@ def usual_curve(points: DataFrame) -> DataFrame:
     return points.where("band is not null").groupBy("band").agg(*columns)
 
 
-def rank_sessions(points: DataFrame, usual: DataFrame) -> DataFrame:
+def rank_sessions(points: DataFrame, usual: DataFrame, store: Store = materialize) -> DataFrame:
     """All sessions, ranked from 1 by ``anomaly_score``, with the ``main_signal`` that sets them apart.
 
     A signal's score is the root mean square of its distances from the usual curve, in spreads. The mean
@@ -75,12 +75,14 @@ def rank_sessions(points: DataFrame, usual: DataFrame) -> DataFrame:
         )
         .withColumns({"anomaly_score": worst["score"], "main_signal": F.when(worst["score"] > 0, worst["signal"])})
     )
-    # The fleet is one huge key, which the scan cuts up. It orders by integers, so the score is taken to nine places.
-    descending = F.expr("-bigint(least(anomaly_score, 1e9) * 1e9)")
+    # The fleet is one huge key, which the scan cuts up. It orders by integers, and these two hold a score exactly.
+    exponent = F.expr("coalesce(floor(least(log2(anomaly_score), 2000)), -2000)")
+    mantissa = (F.try_divide("anomaly_score", F.pow(2, exponent)) * 2.0**54).try_cast("bigint")
+    place = {"scope": F.lit("fleet"), "by_exponent": -exponent, "by_mantissa": -F.coalesce(mantissa, F.lit(0))}
     ranked = scan(
-        materialize(sessions.withColumns({"scope": F.lit("fleet"), "descending": descending}), "sessions"),
+        store(sessions.withColumns(place), "sessions"),
         ["scope"],
-        ("descending", "start_seq"),
+        ("by_exponent", "by_mantissa", "start_seq"),
         running={"anomaly_rank": running_count(F.lit(True))},
     )
-    return ranked.drop("scope", "descending")
+    return ranked.drop(*place)

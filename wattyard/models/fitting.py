@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wattyard.functions import clock
 
 _INPUTS = ("bms_v", "bms_i")
-#: Beyond any real voltage, current or temperature. Corrupt readings are held at this size.
-_INPUT_LIMIT = 2000.0
+#: Quantiles are right to within one part in this many of the rows.
+_SKETCH_ACCURACY = 10_000
 
 
 def is_before(cutoff: dt.date, instant: str = "created_at") -> Column:
@@ -22,17 +22,9 @@ def is_before(cutoff: dt.date, instant: str = "created_at") -> Column:
     return F.col(instant) < clock.midnight(cutoff)
 
 
-def _limited(value: str) -> str:
-    return f"nvl2({value}, least(greatest({value}, -{_INPUT_LIMIT}D), {_INPUT_LIMIT}D), null)"
-
-
 def quantiles(measurement: str, shares: list[float]) -> Column:
-    """Quantiles of a measurement taken to two decimal places.
-
-    Unlike a sketch, they do not depend on how the rows are partitioned, so training is repeatable.
-    The aggregate holds one count per distinct value, and rounding and limiting bound how many there are.
-    """
-    return F.percentile(F.expr(f"rint({_limited(measurement)} * 100) / 100"), shares)
+    """Quantiles of a measurement in any unit and range, from a sketch of bounded size."""
+    return F.percentile_approx(measurement, shares, _SKETCH_ACCURACY)
 
 
 def constant_model(column: str, value: float) -> PipelineModel:
@@ -56,24 +48,34 @@ def scaled(value: str, low: float, high: float) -> str:
     return f"((least(greatest({value}, {low}D), {high}D) - ({middle}D)) / {half_width}D)"
 
 
-def fit_surface(training: DataFrame, label: str, prediction: str, degree: int, prior: float) -> PipelineModel:
-    """Fit ``label`` by least squares as a polynomial in pack voltage and current. Degree 1 is a plane.
+def fit_least_squares(training: DataFrame, features: list[str], label: str, prediction: str) -> PipelineModel:
+    """Fit ``label`` as a linear function, with an intercept, of some SQL expressions."""
+    regression = LinearRegression(labelCol=label, predictionCol=prediction, solver="normal", regParam=1e-8)
+    return Pipeline(stages=[*feature_stages(features), regression]).fit(training)
+
 
-    The curved terms are frozen outside the range seen in training, so the surface continues there as a
-    plane instead of shooting off. Without training rows the model predicts ``prior``.
+def fit_surface(
+    training: DataFrame, label: str, prediction: str, degree: int, prior: float, inputs: tuple[str, str] = _INPUTS
+) -> PipelineModel:
+    """Fit ``label`` by least squares as a polynomial in two inputs, by default pack voltage and current.
+
+    Degree 1 is a plane through the inputs as they are. The curved terms are frozen outside the range seen in
+    training, so the surface continues there as a plane instead of shooting off. Without training rows the
+    model predicts ``prior``.
     """
-    ranges = training.agg(*(quantiles(name, [0.001, 0.999]) for name in _INPUTS)).first()
+    extents = [F.struct(quantiles(name, [0.001, 0.999]), F.max(F.abs(name))) for name in inputs]
+    ranges, sizes = zip(*training.agg(*extents).first())
     if ranges[0] is None:
         return constant_model(prediction, prior)
-    volts, amps = (scaled(name, *bounds) for name, bounds in zip(_INPUTS, ranges))
-    linear = [_limited(name) for name in _INPUTS]
+    first, second = (scaled(name, *bounds) for name, bounds in zip(inputs, ranges))
+    # A change of unit leaves the fit as it is, and keeps the squares of corrupt readings finite.
+    linear = [f"{name} / {size or 1.0}D" for name, size in zip(inputs, sizes)]
     curved = [
-        " * ".join([volts] * power + [amps] * (total - power))
+        " * ".join([first] * power + [second] * (total - power))
         for total in range(2, degree + 1)
         for power in range(total + 1)
     ]
-    regression = LinearRegression(labelCol=label, predictionCol=prediction, solver="normal", regParam=1e-8)
-    return Pipeline(stages=[*feature_stages(linear + curved), regression]).fit(training)
+    return fit_least_squares(training, linear + curved, label, prediction)
 
 
 def predict(model: PipelineModel, rows: DataFrame, column: str) -> DataFrame:

@@ -15,6 +15,8 @@ from wattyard.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Result = TypeVar("Result")
+#: Where an operator puts an intermediate table: :func:`materialize`, or ``table`` of a job's own :class:`Scratch`.
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def build_session(name: str = "wattyard") -> SparkSession:
