@@ -90,7 +90,7 @@ def test_a_slot_power_holds_for_a_minute_or_until_the_next_message(spark):
     assert values(balance, "slots slots_kw unaccounted_kw") == [(1, 1, 4), (2, 0.5, 4.5), (1, 1, 4), (0, 0, 5)]
 
 
-def test_efficiency_is_reported_or_else_typical_or_else_derived_from_a_fresh_load(spark):
+def test_efficiency_is_reported_or_else_derived_from_a_fresh_load(spark):
     rows = [
         message(0, SLOT_1, {"bms_v": 50, "bms_i": 20, "instantaneous_slot_efficiency": 93}, station="B"),
         message(0, SLOT_1, {"bms_v": 50, "bms_i": 22}),
@@ -102,13 +102,19 @@ def test_efficiency_is_reported_or_else_typical_or_else_derived_from_a_fresh_loa
     ]
     assert values(conversion.slot_efficiency(history(spark, rows)), "instantaneous_slot_efficiency basis") == [
         (93, "reported"),
-        (93, "typical"),
+        (None, None),  # What other slots report does not stand in.
         (80, "metered"),
         (None, None),  # The slots' output exceeds the load.
         (None, None),  # The load is out of date.
     ]
 
 
+def test_the_typical_efficiency_follows_the_output_at_any_power(spark):
+    reports = [(20, 93), (22, None), (600, 80), (900, 70)]
+    rows = [message(0, SLOT_1, {"bms_v": 50, "bms_i": i, "instantaneous_slot_efficiency": pct}) for i, pct in reports]
+    assert values(conversion.slot_efficiency(history(spark, rows)), "typical_pct") == [93, 93, 80, 70]
+
+
 def test_a_site_can_supply_its_own_efficiency_formula(spark):
     rows = history(spark, [message(0, SLOT_1, {"bms_v": 50, "bms_i": 18, "instantaneous_slot_efficiency": 1})])
     assert values(slot_analytics(rows, F.expr("bms_v * bms_i / 10")), "instantaneous_slot_efficiency") == [90]

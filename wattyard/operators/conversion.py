@@ -9,14 +9,14 @@ from wattyard.functions import clock, payload, slots
 from wattyard.functions.slots import EFFICIENCY, SLOT
 from wattyard.operators.ingest import slot_address, slot_fields
 from wattyard.operators.intervals import running_balance, tick
+from wattyard.operators.joins import lookup
 from wattyard.operators.load import load_samples
 from wattyard.operators.ordered import Running, running_last, scan, since_previous, until_following
 from wattyard.session import materialize
 
 #: How long a power reading is taken to hold if no newer one comes.
 POWER_HOLD = 60 * clock.SECOND
-#: Reported efficiencies are averaged in this many bands of output power. The last one is open-ended.
-_OUTPUT_BANDS = 100
+#: Reported efficiencies are averaged in bands of output power.
 _BANDS_PER_KW = 4
 
 
@@ -70,13 +70,15 @@ def station_power_balance(history: DataFrame) -> DataFrame:
 def slot_efficiency(history: DataFrame) -> DataFrame:
     """The conversion efficiency, DC power out over AC power in, at every message of a charging slot.
 
-    Slots do not measure their input, so there are three figures. The first that exists is taken, and
+    Slots do not measure their input, so there are two figures. The first that exists is taken, and
     ``basis`` names it:
 
     ``reported``  the slot's own figure, which only some firmware sends;
-    ``typical``   what the fleet's slots report on average at the same output power;
     ``metered``   the output of all the station's charging slots over its latest load. This books whatever
-                  else the station runs as loss, so it is a lower bound and mainly a cross-check.
+                  else the station runs as loss, so it is a lower bound.
+
+    Without either the efficiency is null. ``typical_pct``, what the fleet's slots report on average at the same
+    output power, is only for comparison: in place of a measurement it would make a failing charger look normal.
     """
     charging = slots.is_charging(F.col("bms_i")) & (F.col("bms_v") > 0)
     messages = slot_fields(
@@ -88,7 +90,7 @@ def slot_efficiency(history: DataFrame) -> DataFrame:
     ).withColumn("slot_kw", F.when(charging, F.expr("bms_v * bms_i / 1000")))
     slot_power = materialize(messages.drop("bms_v", "bms_i"), "slot-power")
 
-    band = F.floor(F.least(F.col("slot_kw") * _BANDS_PER_KW, F.lit(_OUTPUT_BANDS - 1)))
+    band = F.floor(F.col("slot_kw") * _BANDS_PER_KW)
     typical = (
         slot_power.where("slot_kw is not null")
         .groupBy(band.alias("band"))
@@ -97,21 +99,20 @@ def slot_efficiency(history: DataFrame) -> DataFrame:
     supply = running_last(F.expr("nvl2(load_kw, struct(created_at, load_kw), null)"))
     fresh = clock.micros_between("supply.created_at", "created_at") <= POWER_HOLD
     of_load = F.expr("try_divide(open_total, supply.load_kw) * 100")
-    return (
+    metered = (
         _balance_against_meter(history, slot_power, supply=supply)
         .where("added is not null")
         .withColumns({"band": band, "metered_pct": F.when(fresh & of_load.between(0, 100), of_load)})
-        .join(F.broadcast(typical), "band", "left")
-        .selectExpr(
-            "seq",
-            *SLOT,
-            "created_at",
-            "bms_id",
-            "slot_kw as output_kw",
-            "reported_pct",
-            "typical_pct",
-            "metered_pct",
-            f"coalesce(reported_pct, typical_pct, metered_pct) as {EFFICIENCY}",
-            "nvl2(reported_pct, 'reported', nvl2(typical_pct, 'typical', nvl2(metered_pct, 'metered', null))) as basis",
-        )
+    )
+    return lookup(metered, typical, ["band"], "left", spread_by=["seq"]).selectExpr(
+        "seq",
+        *SLOT,
+        "created_at",
+        "bms_id",
+        "slot_kw as output_kw",
+        "reported_pct",
+        "typical_pct",
+        "metered_pct",
+        f"coalesce(reported_pct, metered_pct) as {EFFICIENCY}",
+        "nvl2(reported_pct, 'reported', nvl2(metered_pct, 'metered', null)) as basis",
     )

@@ -13,13 +13,12 @@ in_force AS (
     WHERE [p.us, p.seq] <= [m.us, m.seq] AND (p.replaced IS NULL OR p.replaced > [m.us, m.seq])
     GROUP BY m.seq
 )
-SELECT *, coalesce(reported_pct, typical_pct, metered_pct) AS instantaneous_slot_efficiency,
-       CASE WHEN reported_pct IS NOT NULL THEN 'reported' WHEN typical_pct IS NOT NULL THEN 'typical'
-            WHEN metered_pct IS NOT NULL THEN 'metered' END AS basis
+SELECT *, coalesce(reported_pct, metered_pct) AS instantaneous_slot_efficiency,
+       CASE WHEN reported_pct IS NOT NULL THEN 'reported' WHEN metered_pct IS NOT NULL THEN 'metered' END AS basis
 FROM (
     SELECT seq, station_id, dcu_id, slot_id, created_at, bms_id, output_kw, reported_pct,
            avg(reported_pct) FILTER (reported_pct BETWEEN 0 AND 100)
-               OVER (PARTITION BY floor(least(output_kw * 4, 99))) AS typical_pct,
+               OVER (PARTITION BY floor(output_kw * 4)) AS typical_pct,
            if(us - supply.us <= 60000000 AND of_load BETWEEN 0 AND 100, of_load, NULL) AS metered_pct
     FROM powers JOIN in_force USING (seq)
 )
