@@ -95,6 +95,12 @@ def test_writing_keys_leaves_the_rest_of_the_text_alone(spark):
     ]
 
 
+def test_replacing_a_key_leaves_the_other_values_as_they_were_spelled(spark):
+    others = ['"big":1e999', f'"long": {"1234567890" * 4}123', r'"half":"\ud800"', r'"🔋,":["}\",",{"a":[1,2]}]']
+    stale = f' {{{others[0]},"a":{{"x":[0,0]}},{others[1]},{others[2]},\n"\\u0062":0,{others[3]}}}'
+    assert written(spark, [stale]) == ["{" + ",".join(others) + ',"a":1.0E-4,"b":null}']
+
+
 def test_writing_keys_leaves_each_key_once(spark):
     (text,) = written(spark, ['{"x":1,"a":5,"x":"2","n":{"a":null}}'])
     assert json.loads(text, object_pairs_hook=sorted) == [("a", 0.0001), ("b", None), ("n", [("a", None)]), ("x", "2")]

@@ -22,6 +22,8 @@ BODY = "body"
 
 _SPACE = r"[ \t\r\n]*"
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-0\.0(?![0-9])|[0-9][0-9.E-]*+|.'
+#: Brackets and commas one by one, and the strings and other text between them.
+_JSON_STRUCTURE = r'"(?:[^"\\]++|\\.)*+"|[^"{}\[\],]++|.'
 
 
 def _allow_repeated_keys(messages: DataFrame) -> None:
@@ -155,20 +157,37 @@ def _extended(members: Column) -> Column:
     return F.when(is_empty, members).otherwise(F.concat(unclosed, F.lit(","), F.substr(members, F.lit(2))))
 
 
+def _member_bounds(text: str) -> Column:
+    """The positions of the braces and commas around the top-level members of the JSON object in a column."""
+
+    def advance(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        position = state["position"] + F.length(token)
+        separates = (state["depth"] + depth == 1) | ((depth == 1) & (token == ","))
+        bounds = F.when(separates, F.concat(state["bounds"], F.array(position))).otherwise(state["bounds"])
+        return F.struct(depth.alias("depth"), position.alias("position"), bounds.alias("bounds"))
+
+    start = F.expr("struct(0 as depth, 0 as position, cast(array() as array<int>) as bounds)")
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_STRUCTURE), 0), start, advance)["bounds"]
+
+
 def write_keys(messages: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
     """Write the columns ``keys`` into the payloads selected by ``where``, which must be readable objects.
 
-    The values are added at the end of the text, which otherwise stays as it is. Only if a key is then
-    repeated is the payload parsed and printed anew, which keeps the last value of each.
+    The values are added at the end of the text. Members whose key comes again later are cut out of it, and
+    the others stay character for character: printing them anew would change huge numbers and odd escapes.
     """
-    _allow_repeated_keys(messages)
     extended = _extended(F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}))
-    unique = "if(size(array_distinct(_keys)) < size(_keys), to_json(parse_json(_extended)), _extended)"
+    repeats = F.expr("size(array_distinct(_keys)) < size(_keys)")
+    member = "substring(_extended, _bounds[i] + 1, _bounds[i + 1] - _bounds[i] - 1)"
+    last_ones = f"transform(_keys, (key, i) -> if(array_contains(slice(_keys, i + 2, size(_keys)), key), null, {member}))"
+    unique = F.expr(f"nvl2(_bounds, concat('{{', array_join({last_ones}, ','), '}}'), _extended)")
     return (
         messages.withColumn("_extended", F.when(where, extended))
         .withColumn("_keys", F.json_object_keys("_extended"))
-        .withColumn("payload", F.coalesce(F.expr(unique), "payload"))
-        .drop("_extended", "_keys", BODY)
+        .withColumn("_bounds", F.when(repeats, _member_bounds("_extended")))
+        .withColumn("payload", F.coalesce(unique, "payload"))
+        .drop("_extended", "_keys", "_bounds", BODY)
     )
 
 
