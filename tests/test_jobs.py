@@ -41,6 +41,14 @@ def test_a_repeated_backfill_stores_each_message_once(spark, data, output):
     assert_same_rows(spark.read.parquet(f"{output}/quarantine").drop("event_date"), expected("rejected_messages", data))
 
 
+def test_a_corrected_backfill_leaves_nothing_stale_in_either_table(spark, tmp_path, output):
+    for name, payloads in [("first", ["{", "{}", "{"]), ("second", ["{}", "{"])]:
+        rows = [message(number * DAY, METER, text) for number, text in enumerate(payloads)]
+        stored = ingest.backfill(spark, save(tmp_path / name, rows, schemas.MESSAGES), output)
+    assert values(stored, "seq") == [1]
+    assert values(spark.read.parquet(f"{output}/quarantine"), "seq") == [2, 3]
+
+
 def test_the_unguarded_backfill_adds_only_the_total(spark, tmp_path, output):
     source = save(tmp_path / "in.parquet", [message(0, METER, {"v1": "230"})], schemas.MESSAGES)
     (stored,) = values(ingest.backfill(spark, source, output, unguarded=True), "payload")

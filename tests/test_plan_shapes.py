@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.building import day
+from wattyard.jobs import ingest
 from wattyard.operators import charging, conversion, energy, history, live, load
 from wattyard.plans.catalog import named_queries
 from wattyard.sources import sinks, tables
@@ -52,6 +54,24 @@ def test_a_payload_is_parsed_once_however_often_it_is_filtered_on(data, plan):
     assert plan(energy.daily_reconciliation(data.messages())).count("parseJson") == 1
 
 
+@pytest.mark.parametrize("job", [ingest.backfill, ingest.health_report])
+def test_a_job_reads_and_parses_the_received_payloads_once(spark, data, output, monkeypatch, small_pieces, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    job(spark, data.messages_path, output)
+    assert "".join(plans).count("payload:binary") == "".join(plans).count("parseJson") == 1
+
+
+@pytest.mark.parametrize("grid", [live.rack_grid_status, live.rack_grid_current])
+def test_a_grid_scans_the_history_once(data, plan, grid):
+    assert plan(grid(data.history(), data.layout())).count("telemetry_history.parquet") == 1
+
+
 def test_topic_filters_reach_the_scan_through_validation(data, plan):
     assert "EqualTo(topic,SMN/EDU)" in plan(energy.software_energy(data.messages()))
     assert "StringStartsWith(topic,SMN/DCU/)" in plan(history.distinct_packs(data.history()))

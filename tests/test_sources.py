@@ -62,11 +62,11 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-@pytest.mark.parametrize(("files", "spread"), [(1, True), (20, False)])
-def test_only_a_table_with_too_few_row_groups_is_shuffled_on_reading(spark, capsys, output, files, spread):
+@pytest.mark.parametrize("files", [1, 20])
+def test_a_table_is_read_without_a_shuffle_however_it_is_stored(spark, capsys, output, files):
     spark.range(100_000, numPartitions=files).toDF("seq").write.parquet(output)
     tables.read_history(spark, output).explain()
-    assert ("Exchange" in capsys.readouterr().out) == (spread and spark.sparkContext.defaultParallelism > 2)
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_appending_again_adds_only_what_is_missing(spark, output):

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from wattyard.functions import clock
 from wattyard.operators import energy, health, ingest
-from wattyard.session import side_by_side
-from wattyard.sources import landing, sinks, tables
+from wattyard.session import Scratch, side_by_side
+from wattyard.sources import landing, schemas, sinks, tables
 from wattyard.sources.schemas import MESSAGE_COLUMNS
 from wattyard.streaming.ingest import start_landed_messages, start_unfit_lines
 
@@ -29,40 +31,50 @@ def load_landed(spark: SparkSession, source: str, output: str, incremental: bool
             lambda: sinks.replace_table(landing.subscribed_records(lines), f"{output}/messages"),
             lambda: sinks.replace_table(landing.unfit_lines(lines), f"{output}/unfit_lines"),
         )
-    return tables.read_messages(spark, f"{output}/messages", spread=False)
+    return tables.read_messages(spark, f"{output}/messages")
 
 
 def backfill(spark: SparkSession, source: str, output: str, unguarded: bool = False) -> DataFrame:
     """Rebuild the ``history`` from received messages, with the running energy in every meter payload.
 
-    Refused messages go to ``quarantine``. Whole days are replaced, so a rerun stores nothing twice.
+    Refused messages go to ``quarantine``. Every day of the input is replaced in both tables, so a rerun stores
+    nothing twice and leaves nothing stale. The source is read and parsed once.
     ``unguarded`` reproduces the earlier logger, which held the last power across any outage and stored no
     difference from the meter.
     """
-    messages = tables.read_messages(spark, source)
     max_gap_s, keys = (None, ["sw_calculated_energy"]) if unguarded else (energy.MAX_GAP_S, energy.LOGGER_KEYS)
-
-    def write_history() -> DataFrame:
-        totals = energy.software_energy(messages, max_gap_s)
-        enriched = energy.enrich_payload(totals, ingest.valid_messages(messages), keys)
-        return sinks.replace_days(enriched.select(*MESSAGE_COLUMNS), f"{output}/history")
-
-    def write_quarantine() -> DataFrame:
-        return sinks.replace_days(ingest.rejected_messages(messages), f"{output}/quarantine")
-
-    history, _ = side_by_side(spark, write_history, write_quarantine)
-    return history
+    with Scratch(spark) as scratch:
+        messages = tables.read_messages(spark, source)
+        screened = scratch.table(ingest.screened_fields(messages, **energy.logger_fields()), "screened")
+
+        def write_history() -> None:
+            totals = energy.running_energy(energy.accepted_samples(screened), max_gap_s)
+            enriched = energy.enrich_payload(totals, screened.where("reason is null"), keys)
+            sinks.replace_days(enriched.select(*MESSAGE_COLUMNS), f"{output}/history")
+
+        def days_by_table() -> list[Row]:
+            table = F.expr("nvl2(reason, 'quarantine', 'history')")
+            return screened.groupBy(clock.event_date()).agg(F.collect_set(table)).collect()
+
+        refused = ingest.refused(screened)
+        covered, *_ = side_by_side(
+            spark, days_by_table, write_history, lambda: sinks.replace_days(refused, f"{output}/quarantine")
+        )
+    for table, schema in [("history", schemas.HISTORY), ("quarantine", refused.schema)]:
+        sinks.clear_days(spark, f"{output}/{table}", [day for day, filled in covered if table not in filled], schema)
+    return tables.read_history(spark, f"{output}/history").select("*", clock.event_date())
 
 
 def health_report(spark: SparkSession, source: str, output: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Write each station's ingest status to ``ingest_health``, as of a given time or of the newest message."""
-    report = health.ingest_health(tables.read_messages(spark, source), as_of)
-    return sinks.replace_table(report, f"{output}/ingest_health")
+    with Scratch(spark) as scratch:
+        report = health.ingest_health(tables.read_messages(spark, source), as_of, scratch.table)
+        return sinks.replace_table(report, f"{output}/ingest_health")
 
 
 def watchdog(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write each station's traffic to ``periods`` and its stalls to ``warnings``."""
-    packets = tables.read_messages(spark, source, spread=False)
+    packets = tables.read_messages(spark, source)
     periods = sinks.replace_table(health.stall_watchdog(packets), f"{output}/periods")
     sinks.replace_table(periods.where("stalled").drop("packets", "stalled"), f"{output}/warnings")
     return periods

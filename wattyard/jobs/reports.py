@@ -19,13 +19,13 @@ _DAY_PACK_TIME = ("event_date", "station_id", "bms_id", *TIME_ORDER)
 
 def station_overview(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace ``overview`` with each station's newest load, energy, supply, status and uptime."""
-    overview = live.station_overview(tables.read_history(spark, source, spread=False))
+    overview = live.station_overview(tables.read_history(spark, source))
     return sinks.replace_table(overview, f"{output}/overview")
 
 
 def rack_grid(spark: SparkSession, source: str, layout: str, output: str) -> DataFrame:
     """Replace ``rack_grid`` with the newest state of every slot in each station's first rack."""
-    messages = tables.read_history(spark, source, spread=False)
+    messages = tables.read_history(spark, source)
     grid = live.rack_grid_status(messages, tables.read_rack_layout(spark, layout))
     return sinks.replace_table(grid, f"{output}/rack_grid")
 
@@ -66,7 +66,7 @@ def pack_report(spark: SparkSession, source: str, output: str, day: dt.date | No
 
 def sag_audit(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace ``sag_alerts`` with the station days whose register ends well below the software total."""
-    alerts = history.meter_sag(history.day_end_energy(tables.read_history(spark, source, spread=False)))
+    alerts = history.meter_sag(history.day_end_energy(tables.read_history(spark, source)))
     return sinks.replace_table(alerts, f"{output}/sag_alerts")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattyard.functions import clock, meter, payload, topics
 from wattyard.functions.clock import TIME_ORDER
-from wattyard.operators.ingest import valid_messages
+from wattyard.operators.ingest import screened_fields, valid_messages
 from wattyard.operators.latest import last_value
 from wattyard.operators.ordered import Running, running_last, running_sum, scan, since_previous
 from wattyard.sources.schemas import MESSAGE_COLUMNS
@@ -72,15 +72,36 @@ def with_logger_values(totals: DataFrame) -> DataFrame:
     return totals.withColumns(dict(zip(LOGGER_KEYS, values)))
 
 
+def logger_fields() -> dict[str, Column]:
+    """What the logger reads: a meter message's ``watts`` and ``meter_wh``, and a heartbeat's ``uptime_s``."""
+    return {
+        "watts": F.when(topics.is_meter(), meter.watts()),
+        "meter_wh": F.when(topics.is_meter(), meter.meter_wh()),
+        "uptime_s": F.when(topics.is_heartbeat() & F.col("reason").isNull(), meter.uptime_s()),
+    }
+
+
+def accepted_samples(screened: DataFrame) -> DataFrame:
+    """The accepted meter messages among those that were screened with :func:`logger_fields`."""
+    return screened.where(topics.is_meter() & F.col("reason").isNull()).drop("received", "reason", "uptime_s")
+
+
+def running_energy(samples: DataFrame, max_gap_s: float | None, sized_by: DataFrame | None = None) -> DataFrame:
+    """Add the logger's two values, in time order, to :func:`accepted_samples`."""
+    total = {"microjoules": running_sum(held_energy(max_gap_s))}
+    totals = scan(samples, ["station_id"], previous=["created_at", "watts"], running=total, sized_by=sized_by)
+    return with_logger_values(totals)
+
+
 def software_energy(messages: DataFrame, max_gap_s: float | None = MAX_GAP_S) -> DataFrame:
     """Each accepted meter message with its station's running energy and the difference from the register.
 
     The total runs in time order from the station's first message and is not reset at midnight.
     ``max_gap_s=None`` gives the unguarded formula.
     """
-    total = {"microjoules": running_sum(held_energy(max_gap_s))}
-    totals = with_logger_values(power_intervals(messages, running=total, meter_wh=meter.meter_wh()))
-    return totals.select(*MESSAGE_COLUMNS, "watts", *LOGGER_KEYS)
+    received = messages.where(topics.is_meter())
+    samples = accepted_samples(screened_fields(received, **logger_fields()))
+    return running_energy(samples, max_gap_s, sized_by=received).select(*MESSAGE_COLUMNS, "watts", *LOGGER_KEYS)
 
 
 def enrich_payload(meter_rows: DataFrame, kept: DataFrame, keys: Sequence[str]) -> DataFrame:

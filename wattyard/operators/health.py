@@ -11,6 +11,7 @@ from wattyard.functions import clock, meter, payload, topics
 from wattyard.operators import energy, ingest
 from wattyard.operators.latest import time_position
 from wattyard.operators.ordered import running_count, scan
+from wattyard.session import Store, materialize
 
 #: A station that sends nothing for this long has stalled.
 WATCHDOG_S = 30
@@ -30,10 +31,11 @@ def ingest_counters(messages: DataFrame) -> DataFrame:
     return ingest.screen(messages).groupBy("station_id").agg(*_counters())
 
 
-def ingest_health(messages: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+def ingest_health(messages: DataFrame, as_of: dt.datetime | None = None, store: Store = materialize) -> DataFrame:
     """Each station's ingest status at ``as_of``: packet counts, silence, software energy and runtime.
 
     ``as_of`` defaults to the time of the newest message, and is read as UTC if it has no zone.
+    Payloads are read once, into a narrow table that is put in ``store``.
     """
     if as_of is None:
         now = messages.agg(F.max("created_at")).scalar()
@@ -41,12 +43,10 @@ def ingest_health(messages: DataFrame, as_of: dt.datetime | None = None) -> Data
         now = F.lit(as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc))
         messages = messages.where(F.col("created_at") <= now)
 
-    packets = ingest.screen(messages).withColumn(
-        "uptime", F.when(topics.is_heartbeat() & F.col("reason").isNull(), meter.uptime_s())
-    )
-    last_uptime = F.max_by("uptime", F.when(F.col("uptime").isNotNull(), time_position()))
+    packets = store(ingest.screened_fields(messages, **energy.logger_fields()).drop("payload", "received"), "packets")
+    last_uptime = F.max_by("uptime_s", F.when(F.col("uptime_s").isNotNull(), time_position()))
     counts = packets.groupBy("station_id").agg(*_counters(), F.coalesce(last_uptime, F.lit(0)).alias("uptime"))
-    intervals = energy.power_intervals(messages)
+    intervals = scan(energy.accepted_samples(packets), ["station_id"], previous=["created_at", "watts"])
     used = intervals.groupBy("station_id").agg(energy.sum_kwh(energy.held_energy()).alias("kwh"))
     return (
         counts.join(used, "station_id", "left")

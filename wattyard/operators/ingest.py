@@ -35,6 +35,18 @@ def screen(messages: DataFrame, strict: bool = True) -> DataFrame:
     return payload.extract(decoded, reason=reason)
 
 
+def screened_fields(messages: DataFrame, strict: bool = True, **fields: Column) -> DataFrame:
+    """Like :func:`screen`, for rows that are stored and used several times, so that each is parsed only once.
+
+    The payload ``fields`` take the place of ``body``, and only refused messages keep their bytes.
+    """
+    return (
+        screen(messages, strict)
+        .withColumns({**fields, "received": F.expr("nvl2(reason, received, null)")})
+        .drop(payload.BODY)
+    )
+
+
 def refused(screened: DataFrame) -> DataFrame:
     """The messages that failed :func:`screen`, with the bytes that were received."""
     lenient = F.col("reason").isin(*_CONTENT_FAULTS)

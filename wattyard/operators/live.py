@@ -7,7 +7,6 @@ newest messages first and parses only those, so it serves a full history and a s
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,11 @@ from pyspark.sql import functions as F
 from wattyard.functions import clock, meter, payload, slots, topics
 from wattyard.functions.clock import TIME_ORDER
 from wattyard.functions.slots import SLOT
-from wattyard.operators.ingest import slot_address
 from wattyard.operators.latest import latest, time_position
 from wattyard.sources.schemas import MESSAGE_COLUMNS
 
-_SLOTS_PER_PAGE = 1000
+#: The layout is sent to every task, so a larger one is refused. A real station has some dozens of slots.
+MAX_LAYOUT_SLOTS = 100_000
 
 
 def latest_per_topic(history: DataFrame) -> DataFrame:
@@ -89,18 +88,28 @@ def phase_table(history: DataFrame) -> DataFrame:
     return newest.where(payload.has_any_key()).select("station_id", F.inline(F.array(*phases)))
 
 
-def _pages(layout: DataFrame) -> list[DataFrame]:
-    """The layout in parts that are small enough to send to every task. Any real layout is one page."""
-    count = layout.count() // _SLOTS_PER_PAGE + 1
-    return [layout.where(f"pmod(hash(topic), {count}) = {page}") for page in range(count)]
+def _grid(history: DataFrame, layout: DataFrame, message_key: Column, slot_key: Column, **fields: Column) -> DataFrame:
+    """The layout under each station, filled with ``fields`` of the newest message that has each slot's key.
 
-
-def _grid(history: DataFrame, page: DataFrame, newest: DataFrame, on: Sequence[str], **fields: Column) -> DataFrame:
-    """Unfold a page of the layout under each station, and fill it with ``fields`` of the ``newest`` messages."""
-    page_slots = page.agg(F.collect_list(F.struct("topic", "dcu_id", "slot_id"))).scalar()
-    every_slot = history.select("station_id").distinct().select("station_id", F.inline(page_slots))
-    shown = payload.extract(newest, **fields).select(*on, *fields)
-    return every_slot.join(shown, list(on), "left").select(*SLOT, *fields).fillna("empty", ["state"])
+    One aggregate over one scan finds the newest messages, and the stations as the rows with a null key.
+    """
+    places = layout.limit(MAX_LAYOUT_SLOTS + 1).select(slot_key.alias("key"), F.struct(*SLOT[1:]).alias("slot"))
+    too_large = F.raise_error(F.lit(f"the layout has more than {MAX_LAYOUT_SLOTS} slots"))
+    all_places = F.when(F.count("*") <= MAX_LAYOUT_SLOTS, F.collect_list(F.struct("key", "slot"))).otherwise(too_large)
+    own_place = F.array(F.struct("key", F.lit(None).alias("slot")))
+    unfolded = F.when(F.isnull("key"), places.agg(all_places).scalar()).otherwise(own_place)
+
+    keyed = history.withColumn("key", F.explode(F.array_distinct(F.array(message_key, F.lit(None)))))
+    keyed = keyed.selectExpr("station_id", "key", *TIME_ORDER, "nvl2(key, payload, null) as payload")
+    cells = (
+        latest(keyed, ["station_id", "key"])
+        .select("station_id", "payload", F.isnotnull("key").alias("heard"), F.inline(unfolded))
+        .groupBy("station_id", "key")
+        .agg(F.max("payload").alias("payload"), F.bool_or("heard").alias("heard"), F.collect_list("slot").alias("slots"))
+        .select("station_id", "payload", "heard", F.inline("slots"))
+    )
+    shown = payload.extract(cells, **{name: F.when(F.col("heard"), value) for name, value in fields.items()})
+    return shown.select(*SLOT, *fields).fillna("empty", ["state"])
 
 
 def _readings(*keys: str) -> dict[str, Column]:
@@ -112,33 +121,25 @@ def rack_grid_status(history: DataFrame, layout: DataFrame, racks: Sequence[int]
 
     A message must have the layout's exact topic: ``SLOT/03`` does not fill slot 3 here.
     """
-
-    def grid(page: DataFrame) -> DataFrame:
-        return _grid(
-            history,
-            page,
-            latest_per_topic(history.join(F.broadcast(page), "topic", "left_semi")),
-            on=["station_id", "topic"],
-            state=slots.state_by_status(payload.text("status")),
-            pack_suffix=F.substring_index(payload.text("bms_id", default=""), "-", -1),
-            **_readings("soc", "bms_v", "bms_i"),
-        )
-
-    return reduce(DataFrame.unionByName, map(grid, _pages(layout.where(F.col("dcu_id").isin(*racks)))))
+    return _grid(
+        history,
+        layout.where(F.col("dcu_id").isin(*racks)),
+        message_key=F.col("topic"),
+        slot_key=F.col("topic"),
+        state=slots.state_by_status(payload.text("status")),
+        pack_suffix=F.substring_index(payload.text("bms_id", default=""), "-", -1),
+        **_readings("soc", "bms_v", "bms_i"),
+    )
 
 
 def rack_grid_current(history: DataFrame, layout: DataFrame) -> DataFrame:
     """All slots of the layout at every station, matched by number and classified by measured current."""
-
-    def grid(page: DataFrame) -> DataFrame:
-        return _grid(
-            history,
-            page,
-            latest(slot_address(history).select(*SLOT, *TIME_ORDER, "payload"), SLOT),
-            on=SLOT,
-            state=slots.state_by_current(payload.number("bms_i")),
-            pack_prefix=F.substring(payload.text("bms_id", default="---"), 1, 12),
-            **_readings("soc", "bms_v", "bms_i", "bms_temp"),
-        )
-
-    return reduce(DataFrame.unionByName, map(grid, _pages(layout)))
+    return _grid(
+        history,
+        layout,
+        message_key=F.when(topics.is_addressed(), F.concat_ws("_", *topics.address().values())),
+        slot_key=F.concat_ws("_", *SLOT[1:]),
+        state=slots.state_by_current(payload.number("bms_i")),
+        pack_prefix=F.substring(payload.text("bms_id", default="---"), 1, 12),
+        **_readings("soc", "bms_v", "bms_i", "bms_temp"),
+    )

@@ -33,15 +33,15 @@ class Dataset:
     def layout_path(self) -> str:
         return f"{self.folder}/rack_layout.parquet"
 
-    def messages(self, spread: bool = True) -> DataFrame:
-        return tables.read_messages(self.spark, self.messages_path, spread)
+    def messages(self) -> DataFrame:
+        return tables.read_messages(self.spark, self.messages_path)
 
     def message_stream(self) -> DataFrame:
         # A file stream refuses the path of a single file, but takes a glob that matches one.
         return tables.follow(self.spark, f"{self.folder}/{{broker_messages.parquet}}", schemas.MESSAGES)
 
-    def history(self, spread: bool = True) -> DataFrame:
-        return tables.read_history(self.spark, self.history_path, spread=spread)
+    def history(self, day: dt.date | None = None) -> DataFrame:
+        return tables.read_history(self.spark, self.history_path, day)
 
     def readings(self, day: dt.date | None = None) -> DataFrame:
         return tables.read_slot_readings(self.spark, self.readings_path, day)

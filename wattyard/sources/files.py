@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Set
 
@@ -14,12 +15,15 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         as_given = self._hadoop_path(self.path)
         self._storage = as_given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._storage.makeQualified(as_given)
         self._made: set[str] = set()
 
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)
+
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)
 
@@ -36,17 +40,26 @@ class Folder:
         """The sorted entries of the folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._storage.listStatus(self._root))
-
-    def row_group_sizes(self, max_files: int) -> list[int]:
-        """The rows in each row group of a Parquet file, or of a flat folder of up to ``max_files``; else nothing."""
-        entries = self._storage.listStatus(self._root) if self.exists() else []
-        if len(entries) > max_files or any(entry.isDirectory() for entry in entries):
-            return []
-        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        data_files = [entry for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
-        footers = [reader.readFooter(self._storage.getConf(), file) for file in data_files if file.getLen()]
-        return [group.getRowCount() for footer in footers for group in footer.getBlocks()]
+        # Joined in the JVM, the paths come over in one call however many they are.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._storage.listStatus(self._root))
+        joined = self._java("org.apache.hadoop.util.StringUtils").join("\0", self._java("java.util.Arrays").asList(paths))
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def data_files(self) -> list[str]:
+        """The entries that Spark does not treat as hidden."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def publish_files(self, draft: Folder) -> None:
+        """Move a draft's data files here in the order of their names, each with a later time than the one before.
+
+        A file stream takes the oldest files first, so it sees them in this order whenever it looks.
+        """
+        self._storage.mkdirs(self._root)
+        for name in draft.data_files():
+            time.sleep(0.002)
+            self._storage.setTimes(draft._entry(name), time.time_ns() // 1_000_000, -1)
+            if not self._storage.rename(draft._entry(name), self._entry(name)):
+                raise OSError(f"could not publish {self.path}/{name}")
 
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._entry(name))

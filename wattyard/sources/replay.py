@@ -11,11 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattyard.session import Scratch
 from wattyard.sources import tables
+from wattyard.sources.files import Folder
 
 #: Services cache their micro-batch, so a replay delivers no more than this at a time.
 _ROWS_PER_CORE = 2_000_000
 
 
+def _seq_quantiles(rows: DataFrame, shares: list[float]) -> list[int]:
+    return rows.agg(F.percentile_approx("seq", shares, 500 * len(shares))).first()[0] or [0] * len(shares)
+
+
 def arrival_batches(rows: DataFrame, count: int, overlap: float = 0.0) -> list[DataFrame]:
     """Cut a table into ``count`` ranges of ``seq`` of about equal size that cover all of it.
 
@@ -27,7 +32,7 @@ def arrival_batches(rows: DataFrame, count: int, overlap: float = 0.0) -> list[D
         return [rows]
     ends = [number / count for number in range(1, count)]
     starts = [end - overlap / count for end in ends]
-    bounds = rows.agg(F.percentile_approx("seq", ends + starts, 500 * count)).first()[0] or [0] * (2 * len(ends))
+    bounds = _seq_quantiles(rows, ends + starts)
     upto = [F.col("seq") <= bound for bound in bounds[: len(ends)]] + [F.lit(True)]
     after = [F.lit(True)] + [F.col("seq") > bound for bound in bounds[len(ends) :]]
     return [rows.where(lower & upper) for lower, upper in zip(after, upto)]
@@ -36,14 +41,20 @@ def arrival_batches(rows: DataFrame, count: int, overlap: float = 0.0) -> list[D
 def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Run a streaming service over an archived table.
 
-    The table is delivered to an inbox in two or more parts of a size that suits the cluster. After each,
+    The table is split once into two or more deliveries of a size that suits the cluster. After each,
     ``start`` is given a stream on the inbox and must return a query that ends once it has caught up. The service
     is thus stopped and resumed from its checkpoint between deliveries, as it would be when run on a schedule.
     """
     spark = rows.sparkSession
     deliveries = max(2, math.ceil(rows.count() / (_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    ends = _seq_quantiles(rows, [number / deliveries for number in range(1, deliveries)])
+    delivery = F.size(F.filter(F.lit(ends), lambda end: end < F.col("seq")))
     with Scratch(spark) as scratch:
-        inbox = scratch.folder("inbox")
-        for delivery in arrival_batches(rows, deliveries):
-            delivery.write.mode("append").parquet(inbox)
-            start(tables.follow(spark, inbox, rows.schema)).awaitTermination()
+        parts, inbox = (Folder(spark, scratch.folder(purpose)) for purpose in ("deliveries", "inbox"))
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(parts.path)
+        if not parts.data_files():
+            # Without a file there would be no batch, and the service would not even create its tables.
+            rows.write.parquet(f"{parts.path}/delivery=0")
+        for number in range(deliveries):
+            inbox.publish_files(parts.child(f"delivery={number}"))
+            start(tables.follow(spark, inbox.path, rows.schema)).awaitTermination()

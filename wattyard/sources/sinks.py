@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattyard.functions import clock
 from wattyard.sources import tables
@@ -72,6 +73,12 @@ def replace_days(
     return replace_series(_gathered_by_day(rows, sort_by), path, day)
 
 
+def clear_days(spark: SparkSession, path: str, days: Iterable[dt.date], schema: StructType) -> None:
+    """Replace those of the ``days`` that a table has with no rows."""
+    for name in set(Folder(spark, path).names()) & {f"event_date={day}" for day in days}:
+        replace_table(tables.empty(spark, schema), f"{path}/{name}")
+
+
 def append_days(rows: DataFrame, path: str) -> None:
     """Add rows to a table that is read by day."""
     # Hadoop would publish whatever a killed write left under the same attempt number along with this one.
