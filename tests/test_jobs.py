@@ -66,6 +66,17 @@ def test_an_interrupted_import_is_finished_by_running_it_again(spark, data, outp
     assert data_files(output) == files
 
 
+@pytest.mark.parametrize("seconds", [0, DAY])
+def test_an_import_refuses_numbers_that_another_station_has_taken(spark, output, seconds):
+    history_jobs.import_rows(history(spark, [message(0, METER, "{}", "A")] * 3), output)
+    second, files = history(spark, [message(seconds, METER, "{}", "B")] * 4), data_files(output)
+    with pytest.raises(history_jobs.ConflictingImport):
+        history_jobs.import_rows(second, output)
+    assert data_files(output) == files
+    with pytest.raises(history_jobs.IncompleteImport, match="-4 rows"):
+        history_jobs.verify_import(second, f"{output}/history")
+
+
 def test_an_import_refuses_a_missing_column(spark, data, tmp_path, output):
     data.history().drop("topic").write.parquet(str(tmp_path / "in"))
     with pytest.raises(ValueError, match="topic"):
@@ -114,12 +125,18 @@ def test_compaction_leaves_recent_days_untouched_and_a_rerun_changes_nothing(spa
     assert_same_rows(tables.read_history(spark, output), expected("history_compaction", data))
 
 
-def test_compaction_recovers_a_day_that_a_stop_caught_between_removal_and_replacement(spark, data, output):
+def test_no_day_is_lost_to_a_stop_between_its_removal_and_its_replacement(spark, data, tmp_path, output):
     sinks.append_days(data.history(), output)
     with power_cut(sinks, "replace_days"):
         compaction.compact(spark, output)
     shutil.rmtree(f"{output}/event_date={day(-9)}")
-    assert_same_rows(compaction.read(spark, output), expected("history_compaction", data))
+    assert_same_rows(tables.read_history(spark, output), expected("history_compaction", data))
+    whole, thinned = (
+        reports.station_report(spark, source, str(tmp_path / name), day(-9)).drop("meter_messages", "packs_logged")
+        for name, source in [("whole", data.history_path), ("thinned", output)]
+    )
+    assert not whole.isEmpty()
+    assert_same_rows(thinned, whole)
     compaction.compact(spark, output)
     assert_same_rows(tables.read_history(spark, output), expected("history_compaction", data))
 
@@ -163,6 +180,22 @@ def test_the_tables_behind_the_reports_are_whole_and_in_time_order(spark, data,
             assert positions == sorted(positions)
 
 
+@pytest.mark.parametrize("table", ["overview", "rack_grid"])
+def test_a_failed_refresh_leaves_the_polled_table_as_it_was(spark, data, tmp_path, output, table):
+    def refresh(source):
+        if table == "overview":
+            return reports.station_overview(spark, source, output)
+        return reports.rack_grid(spark, source, data.layout_path, output)
+
+    before = refresh(data.history_path)
+    (tmp_path / "spoiled.parquet").write_bytes(b"spoiled for this test")
+    with pytest.raises(Exception, match="spoiled.parquet"):
+        refresh(str(tmp_path / "spoiled.parquet"))
+    assert_same_rows(VersionedTable(spark, f"{output}/{table}").read(), before)
+    after = refresh(save(tmp_path / "new.parquet", [message(0, METER, "{}", "NEW")], schemas.HISTORY))
+    assert set(values(after, "station_id", by=None)) == {"NEW"} and not before.isEmpty()
+
+
 def test_a_rerun_neither_repeats_a_sag_alert_nor_keeps_a_refuted_one(spark, tmp_path, output):
     sagging = [message(0, METER, {"sw": 9})]
     source = save(tmp_path / "first.parquet", sagging, schemas.HISTORY)

@@ -1,28 +1,22 @@
 """Thinning the old days of a history table, in place, to one message per station, topic and minute.
 
-Spark replaces a day by removing its folder and then moving the new one in. To survive a stop between the
-two, the thinned days are first written in full to a hidden journal inside the table. :func:`read` serves
-a day from the journal until it has been swapped in, and the next run finishes from there.
+The thinned days pass through a journal (see ``sources.journal``). Readers therefore see every day either whole
+or fully thinned, also after a stop, and the next run finishes from there.
 No other job may write to the old days while this one runs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.functions import clock
 from wattyard.operators.latest import latest
-from wattyard.sources import schemas, sinks, tables
+from wattyard.sources import journal, schemas, sinks, tables
 from wattyard.sources.files import Folder
 
 RECENT_DAYS = 7
-_DAY = "event_date="
-_JOURNAL = "_thinning"
-_COMPLETE = "_complete"
-_APPLIED = "_applied"
 
 
 def thin(history: DataFrame) -> DataFrame:
@@ -31,61 +25,27 @@ def thin(history: DataFrame) -> DataFrame:
     return latest(by_minute, ["minute", "station_id", "topic"]).select(*history.columns)
 
 
-def _days(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.startswith(_DAY)]
-
-
-def _seal(day_entries: list[str]) -> str:
-    """The name of the marker that calls a day thinned. It stops matching once late rows are added."""
-    data_files = [name for name in day_entries if not name.startswith(("_", "."))]
-    return f"_thinned-{hashlib.sha256(' '.join(data_files).encode()).hexdigest()[:16]}"
-
-
-def _is_thinned(table: Folder, day: str) -> bool:
-    entries = table.child(day).names()
-    return _seal(entries) in entries
-
-
-def _open_journals(table: Folder) -> list[Folder]:
-    """Complete journals that an interrupted run did not finish applying."""
-    journals = [table.child(name) for name in table.names() if name.startswith(_JOURNAL)]
-    return [journal for journal in journals if _COMPLETE in journal.names() and _APPLIED not in journal.names()]
-
-
-def _read_folders(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return tables.read_folders(spark, paths, schemas.HISTORY)
-
-
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """The table with every day either whole or fully thinned, even after an interrupted run."""
-    table = Folder(spark, path)
-    folders = {day: f"{table.path}/{day}" for day in _days(table)}
-    for journal in _open_journals(table):
-        folders.update({day: f"{journal.path}/{day}" for day in _days(journal) if not _is_thinned(table, day)})
-    return _read_folders(spark, list(folders.values()))
-
-
 def compact(spark: SparkSession, path: str, recent_days: int = RECENT_DAYS) -> DataFrame:
     """Thin all but the newest ``recent_days`` of a history table. Days that are already thin are not read."""
     table = Folder(spark, path)
-    if not table.exists() or any(not name.startswith((_DAY, "_", ".")) for name in table.names()):
+    days, unfinished = journal.days(table), journal.unfinished(table)
+    if not table.exists() or table.data_files() != days:
         raise ValueError(f"{path} is not a history table that is stored by day")
-    days, unfinished = _days(table), _open_journals(table)
-    sources = [(day, journal) for journal in unfinished for day in _days(journal)]
+    sources = [(day, earlier) for earlier in unfinished for day in journal.days(earlier)]
     if days:
-        last_old = dt.date.fromisoformat(days[-1].removeprefix(_DAY)) - dt.timedelta(recent_days)
-        sources += [(day, table) for day in days if day <= f"{_DAY}{last_old}"]
-    due = [f"{folder.path}/{day}" for day, folder in sources if not _is_thinned(table, day)]
+        last_old = dt.date.fromisoformat(days[-1].removeprefix(journal.DAY)) - dt.timedelta(recent_days)
+        sources += [(day, table) for day in days if day <= f"{journal.DAY}{last_old}"]
+    due = [f"{folder.path}/{day}" for day, folder in sources if not journal.is_sealed(table.child(day))]
 
     if due:
-        journal = table.child(table.reserve(f"{_JOURNAL}-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"))
-        sinks.append_days(thin(_read_folders(spark, due)), journal.path)
-        journal.publish_text(_COMPLETE, "")
-        thinned = _days(journal)
-        sinks.replace_days(_read_folders(spark, [f"{journal.path}/{day}" for day in thinned]), path)
+        draft = table.child(table.reserve(f"{journal.PREFIX}-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"))
+        sinks.append_days(thin(tables.read_folders(spark, due, schemas.HISTORY)), draft.path)
+        draft.publish_text(journal.COMPLETE, "")
+        thinned = journal.days(draft)
+        sinks.replace_days(tables.read_folders(spark, [f"{draft.path}/{day}" for day in thinned], schemas.HISTORY), path)
         for day in map(table.child, thinned):
-            day.publish_text(_seal(day.names()), "")
-    for journal in unfinished:
-        journal.publish_text(_APPLIED, "")
+            day.publish_text(journal.seal(day), "")
+    for earlier in unfinished:
+        earlier.publish_text(journal.APPLIED, "")
     table.discard_own()
-    return read(spark, path)
+    return tables.read_history(spark, path)

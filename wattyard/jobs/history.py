@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattyard.functions import clock, topics
 from wattyard.operators import duplicates, readings
@@ -22,27 +23,50 @@ class IncompleteImport(RuntimeError):
     """The stored history does not hold each source row exactly once."""
 
 
+class ConflictingImport(ValueError):
+    """Different messages have the same ``seq``, so a merge would lose some of them."""
+
+
 def _rows_per_day(rows: DataFrame) -> Counter[dt.date]:
     return Counter(dict(rows.groupBy(clock.event_date()).count().collect()))
 
 
+def _identities(rows: DataFrame) -> DataFrame:
+    return rows.select("seq", "created_at", F.xxhash64(*schemas.HISTORY.names).alias("content"))
+
+
+def _refuse_conflicts(source: DataFrame, path: str) -> None:
+    """Raise if a ``seq`` of the source stands for another message too, there or on any day of the stored table."""
+    rows = _identities(source)
+    if Folder(source.sparkSession, path).exists():
+        in_range = F.col("seq").between(*source.agg(F.min("seq"), F.max("seq")).first())
+        rows = rows.union(_identities(tables.read_history(source.sparkSession, path).where(in_range)))
+    clashes = rows.groupBy("seq").agg((F.min("content") != F.max("content")).alias("differs")).where("differs")
+    if examples := [row.seq for row in clashes.take(3)]:
+        raise ConflictingImport(f"different messages share a seq, such as {examples}; give each source its own range")
+
+
 def verify_import(source: DataFrame, path: str) -> None:
-    """Raise unless, on every day, the stored rows with the source's ``seq`` values are as many as the source's."""
+    """Raise unless, on every day, as many stored rows equal a row of the source as the source has."""
     expected = _rows_per_day(source)
     stored = tables.read_days(source.sparkSession, path, expected, schemas.HISTORY)
-    found = _rows_per_day(stored.join(source, "seq", "left_semi"))
+    found = _rows_per_day(_identities(stored).join(_identities(source), ["seq", "content"], "left_semi"))
     wrong = [f"{day}: {found[day] - rows:+d} rows" for day, rows in sorted(expected.items()) if found[day] != rows]
     if wrong:
         raise IncompleteImport("; ".join(wrong))
 
 
 def import_rows(source: DataFrame, output: str, batches: int = 2) -> DataFrame:
-    """Merge ``source`` into ``history`` by ``seq``, batch by batch, and check the row counts of every day."""
+    """Merge ``source`` into ``history`` by ``seq``, batch by batch, and check the row counts of every day.
+
+    Nothing is written if a ``seq`` is already taken by another message.
+    """
     tables.require_columns(source, schemas.HISTORY)
     # A column that is missing from only some of the files shows as nulls, which Parquet finds from its statistics.
     if not source.where(" or ".join(f"{name} is null" for name in schemas.HISTORY.names)).isEmpty():
         raise ValueError(f"some input rows lack one of these columns: {', '.join(schemas.HISTORY.names)}")
     path = f"{output}/history"
+    _refuse_conflicts(source, path)
     for batch in replay.arrival_batches(source.select(*schemas.HISTORY.names), batches, _BATCH_OVERLAP):
         sinks.append_missing(batch, path)
     verify_import(source, path)

@@ -13,21 +13,29 @@ from wattyard.functions.clock import TIME_ORDER
 from wattyard.operators import history, live, packs, sketches, sorting
 from wattyard.session import side_by_side
 from wattyard.sources import sinks, tables
+from wattyard.sources.versioned import VersionedTable
 
 _DAY_PACK_TIME = ("event_date", "station_id", "bms_id", *TIME_ORDER)
 
 
+def _publish(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a table that pages poll. They see the old rows until the new ones are complete."""
+    table = VersionedTable(rows.sparkSession, path)
+    table.replace(rows, table.version() + 1)
+    return table.read()
+
+
 def station_overview(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace ``overview`` with each station's newest load, energy, supply, status and uptime."""
     overview = live.station_overview(tables.read_history(spark, source))
-    return sinks.replace_table(overview, f"{output}/overview")
+    return _publish(overview, f"{output}/overview")
 
 
 def rack_grid(spark: SparkSession, source: str, layout: str, output: str) -> DataFrame:
     """Replace ``rack_grid`` with the newest state of every slot in each station's first rack."""
     messages = tables.read_history(spark, source)
     grid = live.rack_grid_status(messages, tables.read_rack_layout(spark, layout))
-    return sinks.replace_table(grid, f"{output}/rack_grid")
+    return _publish(grid, f"{output}/rack_grid")
 
 
 def station_report(spark: SparkSession, source: str, output: str, day: dt.date | None = None) -> DataFrame:

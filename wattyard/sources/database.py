@@ -20,7 +20,8 @@ def read_database_history(
     """The history in a database table, read in parallel ranges of ``seq``.
 
     ``table`` may be a parenthesised query with an alias. That is the way to supply ``seq`` and
-    ``station_id`` for a single station's database, which has only topic, payload and time.
+    ``station_id`` for a single station's database, which has only topic, payload and time. Each database needs
+    its own range of ``seq``, such as the station's number times 2**40 plus the row number.
     The database's JDBC jar must be on Spark's class path; credentials go in ``properties``.
     """
     properties = {"fetchsize": "10000", **(properties or {})}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wattyard.functions import clock
-from wattyard.sources import schemas
+from wattyard.sources import journal, schemas
 from wattyard.sources.files import Folder
 
 
@@ -44,18 +44,27 @@ def read_folders(spark: SparkSession, paths: list[str], schema: StructType) -> D
     return spark.read.schema(schema).parquet(*paths) if paths else empty(spark, schema)
 
 
-def read_days(spark: SparkSession, path: str, days: Iterable[dt.date], schema: StructType) -> DataFrame:
-    """Some days of a table that is stored by day, without even listing the files of the others."""
-    stored = set(Folder(spark, path).names()) & {f"event_date={day}" for day in days}
-    return read_folders(spark, [f"{path}/{name}" for name in sorted(stored)], schema)
+def read_days(spark: SparkSession, path: str, days: Collection[dt.date], schema: StructType) -> DataFrame:
+    """Some days of a table. If it is stored by day, the files of the others are not even listed."""
+    table = Folder(spark, path)
+    stored = journal.day_paths(table)
+    if stored or not days or not table.data_files():
+        wanted = stored.keys() & {f"{journal.DAY}{day}" for day in days}
+        return read_folders(spark, [stored[name] for name in sorted(wanted)], schema)
+    # The time range is redundant, but lets Parquet skip row groups.
+    span = F.col("created_at").between(clock.midnight(min(days)), clock.midnight(max(days) + dt.timedelta(1)))
+    return spark.read.schema(schema).parquet(path).where(span & clock.utc_date().isin(*map(str, days)))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, day: dt.date | None = None) -> DataFrame:
-    """The declared columns of a Parquet table, whether or not it is stored by day."""
-    reader = spark.read.schema(schema)
-    if day is not None and f"event_date={day}" in Folder(spark, path).names():
+    """The declared columns of a Parquet table, whether or not it is stored by day, and even while it is compacted."""
+    table, reader = Folder(spark, path), spark.read.schema(schema)
+    if journal.unfinished(table):
+        paths = [at for name, at in journal.day_paths(table).items() if day is None or name == f"{journal.DAY}{day}"]
+        return read_folders(spark, paths, schema)
+    if day is not None and f"{journal.DAY}{day}" in table.names():
         # Spark would list the files of all days before it prunes them.
-        reader, path = reader.option("basePath", path), f"{path}/event_date={day}"
+        reader, path = reader.option("basePath", path), f"{path}/{journal.DAY}{day}"
     return on_day(reader.parquet(path), day).select(*schema.names)
 
 
