@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from tests.building import DAY, METER, day, history, message, messages, values
 from tests.comparing import assert_same_rows
@@ -93,15 +94,24 @@ def test_arrival_batches_can_overlap(spark):
     assert first | second == set(range(100)) and len(first & second) == 5
 
 
-def test_a_versioned_table_rewrites_only_the_days_it_is_given(spark, output):
-    table = VersionedTable(spark, output)
-    table.replace_days(on_days(spark, 1, 2, 3), [], version=0)
-    untouched = table.read([day(1)]).inputFiles()
+def test_a_versioned_table_rewrites_only_the_parts_it_is_given(spark, output):
+    table, by_day, names = VersionedTable(spark, output), F.col("event_date"), [str(day(n)) for n in range(5)]
+    table.replace_parts(on_days(spark, 1, 2, 3), by_day, [], version=0)
+    untouched = table.read([names[1]]).inputFiles()
     for version in (1, 2, 3):
-        table.replace_days(on_days(spark, 3, 4), [day(2), day(3), day(4)], version)
-    assert table.days() == [day(1), day(3), day(4)]
+        table.replace_parts(on_days(spark, 3, 4), by_day, names[2:], version)
+    assert table.parts() == [names[1], names[3], names[4]]
     assert values(table.read(), "seq") == [1, 3, 4]
-    assert table.read([day(1)]).inputFiles() == untouched
+    assert table.read([names[1]]).inputFiles() == untouched
+
+
+def test_a_slow_reader_outlives_many_versions(spark, output):
+    table = VersionedTable(spark, output)
+    table.replace(on_days(spark, 0), version=0)
+    slow = table.read()
+    for version in range(1, 5):
+        table.replace(on_days(spark, version), version)
+    assert values(slow, "seq") == [0]
 
 
 def test_a_versioned_table_survives_failed_and_repeated_steps(spark, output):
@@ -123,7 +133,7 @@ def test_a_versioned_table_survives_failed_and_repeated_steps(spark, output):
 def test_a_versioned_table_removes_only_what_it_wrote_itself(spark, output):
     VersionedTable(spark, output).replace(on_days(spark, 1), version=0)
     from_earlier_run = Folder(spark, output).names()
-    table = VersionedTable(spark, output)
+    table = VersionedTable(spark, output, grace_s=0)
     for version in range(1, 5):
         table.replace(table.read(), version)
     assert table.superseded() == [f"{output}/{name}" for name in from_earlier_run]

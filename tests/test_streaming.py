@@ -1,22 +1,39 @@
 """Services give the same result however the stream is cut into batches, and wherever they are stopped."""
 
 import json
+import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.building import DAY, METER, at, history, message, messages, values
+from tests.building import (
+    DAY,
+    HEARTBEAT,
+    METER,
+    SLOT_1,
+    at,
+    day,
+    history,
+    layout_rows,
+    message,
+    messages,
+    reading,
+    save,
+    values,
+)
 from tests.comparing import assert_same_rows, defined_result
 from tests.interrupting import power_cut
 from wattyard.plans import ingest as ingest_queries
 from wattyard.plans import streams
-from wattyard.sources import replay, schemas, sinks, tables
+from wattyard.sources import landing, replay, schemas, sinks, tables
 from wattyard.sources.files import Folder
 from wattyard.sources.versioned import VersionedTable
-from wattyard.streaming import alerts, ingest, stalls, summaries
+from wattyard.streaming import alerts, ingest, live, service, stalls, summaries
 
 APPENDING = ["ingest_logger_stream", "ingest_uptime_stream", "stream_redelivery_filter", "stream_fault_alerts"]
 REPLACING = [
+    "stream_logger_status",
     "stream_latest_state",
     "stream_ingest_counters",
     "stream_live_views",
@@ -154,6 +171,179 @@ def test_stall_alerts_fire_while_the_whole_feed_is_silent_and_survive_a_restart(
     assert log.where("alert = 'stalled' and silent_s < warnings").isEmpty()
 
 
-def test_an_archive_that_has_long_been_silent_stalls_every_station(spark, sample_dir):
+def test_an_archive_that_no_longer_grows_stalls_every_station(spark, sample_dir):
     counters = defined_result(streams.stream_ingest_counters, sample_dir).drop_columns(["accepted", "rejected"])
-    assert_same_rows(streams.stream_stall_alerts(spark, sample_dir).select(*counters.column_names), counters)
+    log = streams.stream_stall_alerts(spark, sample_dir, observe_s=3, silence_s=1)
+    assert_same_rows(log.where("warnings = 1").select(*counters.column_names), counters)
+    assert log.where("silent_s not between 1 and 600").isEmpty()
+
+
+def test_the_stall_query_returns_repeated_warnings_and_the_all_clear(spark, tmp_path, output, monkeypatch):
+    def send_again_after_the_second_warning(query, seconds):
+        with ThreadPoolExecutor() as pool:
+            watching = pool.submit(observe, query, 120)
+            for awaited in ("warnings = 2", "alert = 'resumed'"):
+                while not watching.done() and stalls.read_alerts(spark, output).where(awaited).isEmpty():
+                    time.sleep(0.2)
+                draft = save(tmp_path / "draft", [message(1, METER, "{}", seq=2)], schemas.MESSAGES)
+                os.replace(draft, tmp_path / "broker_messages.parquet" / "second.parquet")
+            query.stop()
+
+    observe = stalls.observe
+    monkeypatch.setattr(stalls, "observe", send_again_after_the_second_warning)
+    monkeypatch.setattr(streams, "scratch_folder", lambda *_: output)
+    first = save(tmp_path / "broker_messages.parquet" / "first.parquet", [message(0, METER, "{}")], schemas.MESSAGES)
+    os.utime(first, (time.time() - DAY,) * 2)
+    log = streams.stream_stall_alerts(spark, str(tmp_path), silence_s=1)
+    events = values(log, "alert warnings packets", by="raised_at")
+    assert events[:2] == [("stalled", 1, 1), ("stalled", 2, 1)]
+    assert [packets for alert, _, packets in events if alert == "resumed"] == [2]
+    assert log.where("silent_s > 600").isEmpty()
+
+
+def test_landed_files_give_the_same_totals_in_one_batch_and_in_many(spark, awkward_dir, tmp_path, output):
+    landed = str(tmp_path / "landed")
+    landing.land_messages(tables.read_messages(spark, f"{awkward_dir}/broker_messages.parquet"), landed, files=3)
+    lines = landing.follow_lines(spark, landed, max_bytes=1)
+    ingest.start_logger(landing.subscribed_records(lines), output).awaitTermination()
+    assert VersionedTable(spark, f"{output}/state").version() == 2
+    defined = defined_result(streams.ingest_logger_stream, awkward_dir)
+    assert_same_rows(streams._stamped_history(spark, output, defined.column_names[-2:]), defined)
+
+
+@pytest.mark.parametrize(
+    ("start", "schema", "topic", "table"),
+    [
+        (ingest.start_logger, schemas.MESSAGES, METER, "history"),
+        (ingest.start_uptime_logger, schemas.MESSAGES, METER, "history"),
+        (ingest.start_redelivery_filter, schemas.MESSAGES, METER, "messages"),
+        (alerts.start_fault_alerts, schemas.MESSAGES, SLOT_1, "alerts"),
+        (alerts.start_sag_alerts, schemas.HISTORY, METER, None),
+    ],
+)
+def test_rows_that_come_out_of_order_are_set_aside(spark, tmp_path, output, caplog, start, schema, topic, table):
+    for number, arrivals in enumerate([[(5, "A")], [(3, "A"), (4, "B")]]):
+        rows = [message(seq, topic, {"status": "FAULT", "sw": 9 + seq}, station, seq=seq) for seq, station in arrivals]
+        save(tmp_path / "in" / f"{number}.parquet", rows, schema)
+        start(tables.follow(spark, str(tmp_path / "in"), schema), output).awaitTermination()
+    taken = spark.read.parquet(f"{output}/{table}") if table else VersionedTable(spark, f"{output}/state").read()
+    assert values(taken, "seq") == [4, 5]
+    assert values(spark.read.parquet(f"{output}/out_of_order"), "seq station_id") == [(3, "A")]
+    assert "out_of_order" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("start", "names"),
+    [
+        (live.start_live_views, ["latest_state", "audit", "grid", "phases"]),
+        (live.start_ingest_counters, ["counters"]),
+        (summaries.start_load_windows, ["load_windows"]),
+        (summaries.start_link_sessions, ["link_sessions"]),
+    ],
+)
+def test_one_late_message_rewrites_one_part_of_each_table(spark, feed, output, start, names):
+    def run(stream, to):
+        layout = [spark.createDataFrame(layout_rows(1, 2))] if start is live.start_live_views else []
+        return start(stream, *layout, to, None)
+
+    spark.conf.set(service.BUCKETS_SETTING, "3")
+    try:
+        feed(run, *(message(n * DAY + 600, METER, {"p_total": 1}, f"S{s}") for n in (0, 1) for s in range(20)))
+    finally:
+        spark.conf.unset(service.BUCKETS_SETTING)
+    stored = [VersionedTable(spark, f"{output}/{name}") for name in names]
+    before = [set(table.read().inputFiles()) for table in stored]
+    feed(run, message(610, METER, {"p_total": 2}, "S0"))
+    for table, files in zip(stored, before):
+        assert len(files) == len(table.parts()) >= 3 and len(files - set(table.read().inputFiles())) == 1
+
+
+def test_the_logger_status_holds_counts_energy_and_uptime_across_restarts(spark, feed, output):
+    def status():
+        columns = "packets stored last_packet_age_s software_energy_kwh runtime"
+        return values(VersionedTable(spark, f"{output}/status").read(), columns, by="station_id")
+
+    first = [message(10, METER, {"p_total": 36000}), message(20, HEARTBEAT, {"uptime": 60})]
+    feed(ingest.start_logger, *first, message(7.5, METER, "{", "B"))
+    assert status() == [(2, 2, 0, 0, "0 hr 01 min"), (1, 0, 12.5, 0, "0 hr 00 min")]
+    late_heartbeat, refused = message(1, HEARTBEAT, {"uptime": 90061}), message(2, HEARTBEAT, {"uptime": "x"})
+    feed(ingest.start_logger, message(12, METER, {}), late_heartbeat, refused, message(30, METER, {}, "B"))
+    assert status() == [(5, 4, 10, 0.02, "25 hr 01 min"), (2, 1, 0, 0, "0 hr 00 min")]
+
+
+def test_the_uptime_logger_remembers_the_last_usable_heartbeat_that_arrived(spark, feed, output):
+    start, two_kw = ingest.start_uptime_logger, message(0, METER, {"p_total": 2000})
+    feed(start, two_kw, message(99, HEARTBEAT, {"uptime": 5400.9}))
+    unusable = [message(0, HEARTBEAT, {"uptime": "x"}), message(0, HEARTBEAT, "[1]"), message(0, METER, {"p_total": None})]
+    feed(start, *unusable, two_kw, message(0, HEARTBEAT, {}), two_kw)
+    stored = values(tables.read_history(spark, f"{output}/history").where(f"topic = '{METER}'"), "payload")
+    assert [json.loads(text).get("sw_calculated_energy") for text in stored] == [0, None, 3, 0]
+
+
+@pytest.mark.parametrize("start", [ingest.start_logger, ingest.start_uptime_logger])
+def test_a_logger_keeps_odd_values_beside_a_stale_total(spark, feed, output, start):
+    others = rf'"big":1e999,"long":{"9" * 43},"half":"\ud800"'
+    feed(start, message(0, METER, f'{{"sw_calculated_energy":7,{others}}}'))
+    (stored,) = values(tables.read_history(spark, f"{output}/history"), "payload")
+    assert stored.startswith(f'{{{others},"sw_calculated_energy":0.0')
+
+
+def test_the_latest_state_goes_by_time_and_then_by_arrival(spark, feed, output):
+    feed(live.start_latest_state, message(5, METER, "1"), message(5, "SMN/DCU/1/SLOT/3", "2"), message(5, "SMN/LOG", "3"))
+    feed(live.start_latest_state, message(4, METER, "4"), message(5, "SMN/DCU/1/SLOT/03", "5"), message(6, METER, "{"))
+    state = VersionedTable(spark, f"{output}/latest_state").read()
+    assert values(state, "state_key payload") == [("edu", "1"), ("1_3", "5")]
+
+
+def test_counters_count_packets_before_decoding_and_however_late(spark, feed, output):
+    feed(live.start_ingest_counters, message(0, METER, "{}"), message(9, METER, None), message(99, "LAB/PING", "{}"))
+    feed(live.start_ingest_counters, message(0, METER, "{}"), message(-2 * DAY, METER, "[1]"))
+    counters = VersionedTable(spark, f"{output}/counters").read()
+    assert values(counters, "packets accepted rejected last_packet_at", by=None) == [(4, 2, 2, at(9))]
+
+
+def test_the_live_views_drop_what_a_newer_message_no_longer_has(spark, feed, output):
+    def shown(*rows):
+        layout = spark.createDataFrame(layout_rows(1, 3))
+        feed(lambda stream, to: live.start_live_views(stream, layout, to, None), *rows)
+        columns = "sw_energy_kwh system_status charging_slots standby_slots empty_slots phase_rows"
+        return values(live.live_summary(spark, output), columns, by=None)
+
+    slots = [message(0, f"SMN/DCU/1/SLOT/{slot}", {"bms_i": amps}) for slot, amps in [(1, 0.6), ("02", 0.5), (4, 9)]]
+    power = [message(0, METER, {"p_total": 3000}), message(0, HEARTBEAT, {"uptime": 7200})]
+    assert shown(*power, *slots) == [(6, "OFFLINE", 1, 1, 1, 3)]
+    assert shown(message(1, METER, {}), message(1, SLOT_1, {})) == [(0, "OFFLINE", 0, 2, 1, 0)]
+
+
+def test_a_sample_lies_in_five_windows_that_exclude_their_end(spark, feed, output):
+    feed(summaries.start_load_windows, message(60, METER, {"p_total": 1000}), message(61, METER, {}))
+    feed(summaries.start_load_windows, message(60 - 1e-6, METER, {"active_load": 3000}))
+    windows = VersionedTable(spark, f"{output}/load_windows").read()
+    assert values(windows, "window_start samples mean_kw min_kw max_kw", by="window_start") == [
+        (at(-240), 1, 3, 3, 3),
+        *((at(start), 2, 2, 1, 3) for start in (-180, -120, -60, 0)),
+        (at(60), 1, 1, 1, 1),
+    ]
+
+
+def test_pack_days_count_copies_and_keep_a_null_last_health(spark, tmp_path, output):
+    late = reading(5, "P", soc=80, soh=99, instantaneous_slot_efficiency=93, seq=3)
+    batches = [[reading(DAY - 1e-6, "P", soc=50, instantaneous_slot_efficiency=90), reading(DAY, "P", soh=97)], [late] * 2]
+    for number, rows in enumerate(batches):
+        save(tmp_path / "in" / f"{number}.parquet", rows, schemas.SLOT_READINGS)
+        stream = tables.follow(spark, str(tmp_path / "in"), schemas.SLOT_READINGS)
+        summaries.start_pack_daily_stats(stream, output).awaitTermination()
+    pack_days = VersionedTable(spark, f"{output}/pack_days").read()
+    assert values(pack_days, "event_date readings peak_soc avg_efficiency last_soh", by="event_date") == [
+        (day(0), 3, 80, 92, None),
+        (day(1), 1, None, None, 97),
+    ]
+
+
+def test_fault_alerts_ignore_outdated_messages_but_not_ties(spark, feed, output):
+    def report(seconds, status):
+        return message(seconds, SLOT_1, {"status": status})
+
+    feed(alerts.start_fault_alerts, report(1, "Fault"), report(10, "CHARGING_FAULT"))
+    feed(alerts.start_fault_alerts, report(9, "FULL"), report(10, "FAULT"), report(10, None))
+    assert values(spark.read.parquet(f"{output}/alerts"), "seq alert") == [(2, "raised"), (5, "cleared")]

@@ -78,8 +78,8 @@ def merge_daily_energy(messages: DataFrame, samples_path: str, daily: VersionedT
         merged = unchanged.unionByName(changed).withColumn("total_kwh", energy.through_day("day_kwh"))
         # Cumulative totals change from the earliest affected day on; the days before it stay as they are stored.
         first_day = min(days, default=dt.date.max)
-        rewritten = [day for day in daily.days() if day >= first_day]
-        daily.replace_days(merged.where(F.col("event_date") >= first_day), rewritten, daily.version() + 1)
+        day, rewritten = F.col("event_date"), [part for part in daily.parts() if part >= first_day.isoformat()]
+        daily.replace_parts(merged.where(day >= first_day), day, rewritten, daily.version() + 1)
 
 
 def refresh_daily_energy(spark: SparkSession, source: str, output: str, batches: int = 1) -> DataFrame:

@@ -17,18 +17,20 @@ from wattyard.session import Store, materialize
 WATCHDOG_S = 30
 
 
-def _counters() -> list[Column]:
+def packet_counts() -> list[Column]:
+    """A screened message as counts of one packet."""
     return [
-        F.count("*").alias("packets"),
-        F.expr("count_if(reason is null) as accepted"),
-        F.count("reason").alias("rejected"),
-        F.max("created_at").alias("last_packet_at"),
+        F.expr("1L as packets"),
+        F.expr("bigint(reason is null) as accepted"),
+        F.expr("bigint(reason is not null) as rejected"),
+        F.col("created_at").alias("last_packet_at"),
     ]
 
 
-def ingest_counters(messages: DataFrame) -> DataFrame:
-    """Packets received, accepted and rejected per station, and the time of the last. Works on streams too."""
-    return ingest.screen(messages).groupBy("station_id").agg(*_counters())
+def summed_counts() -> list[Column]:
+    """The aggregates that merge rows of :func:`packet_counts`, or earlier results of their own."""
+    sums = [F.sum(name).alias(name) for name in ("packets", "accepted", "rejected")]
+    return [*sums, F.max("last_packet_at").alias("last_packet_at")]
 
 
 def ingest_health(messages: DataFrame, as_of: dt.datetime | None = None, store: Store = materialize) -> DataFrame:
@@ -45,7 +47,8 @@ def ingest_health(messages: DataFrame, as_of: dt.datetime | None = None, store:
 
     packets = store(ingest.screened_fields(messages, **energy.logger_fields()).drop("payload", "received"), "packets")
     last_uptime = F.max_by("uptime_s", F.when(F.col("uptime_s").isNotNull(), time_position()))
-    counts = packets.groupBy("station_id").agg(*_counters(), F.coalesce(last_uptime, F.lit(0)).alias("uptime"))
+    counts = packets.select("*", *packet_counts()).groupBy("station_id")
+    counts = counts.agg(*summed_counts(), F.coalesce(last_uptime, F.lit(0)).alias("uptime"))
     intervals = scan(energy.accepted_samples(packets), ["station_id"], previous=["created_at", "watts"])
     used = intervals.groupBy("station_id").agg(energy.sum_kwh(energy.held_energy()).alias("kwh"))
     return (

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wattyard.functions import clock, topics
+from wattyard.functions import clock
 from wattyard.operators import energy
 from wattyard.operators.health import WATCHDOG_S
 from wattyard.operators.history import PACK_DAY
@@ -40,6 +40,11 @@ def ingest_logger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stamped_history(spark, output, energy.LOGGER_KEYS)
 
 
+def stream_logger_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logging service's own status: each station's packets, silence, and the energy and runtime that it holds."""
+    return _final_table(Dataset(spark, data_dir).messages(), ingest.start_logger, "status")
+
+
 def ingest_uptime_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the lenient ingest service writes, with its power-times-uptime estimates."""
     output = _replayed(Dataset(spark, data_dir).messages(), ingest.start_uptime_logger)
@@ -98,14 +103,14 @@ def stream_meter_sag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(Dataset(spark, data_dir).history(), alerts.start_sag_alerts, "open_alerts")
 
 
-def stream_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first warning for each station, once the message files have been silent for 30 seconds."""
-    data, output = Dataset(spark, data_dir), scratch_folder(spark, "service")
-    stations = data.messages().where(topics.is_subscribed()).select("station_id").distinct().count()
-    query = stalls.start_stall_alerts(data.message_stream(), output, every="1 second", heard_at=tables.landed_at())
-    try:
-        stalls.await_stalls(spark, query, output, stations, timeout_s=4 * WATCHDOG_S)
-    finally:
-        query.stop()
-    first_warnings = stalls.read_alerts(spark, output).where("alert = 'stalled' and warnings = 1")
-    return first_warnings.select("station_id", "alert", "packets", "last_packet_at")
+def stream_stall_alerts(
+    spark: SparkSession, data_dir: str, observe_s: float = WATCHDOG_S + 2, silence_s: float = WATCHDOG_S
+) -> DataFrame:
+    """Every stall warning and all-clear, with its time, that is logged while the messages are watched for a while.
+
+    The service has no end of its own, so it is stopped ``observe_s`` wall-clock seconds after it began to read.
+    The default is just long enough for a table that no longer grows to go silent once.
+    """
+    messages, output = Dataset(spark, data_dir).message_stream(), scratch_folder(spark, "service")
+    stalls.observe(stalls.start_stall_alerts(messages, output, "1 second", silence_s), observe_s)
+    return stalls.read_alerts(spark, output).drop("event_date")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
 from wattyard.functions import topics
-from wattyard.sources import schemas, tables
+from wattyard.sources import schemas, sinks, tables
 
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _READ_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
@@ -21,11 +21,8 @@ _REQUIRED = ("seq", "station_id", "created_at", "topic")
 
 
 def land_messages(messages: DataFrame, folder: str, files: int | None = None) -> None:
-    """Add messages to a landing folder, spread over ``files`` files if that is given."""
-    records = messages.select(*schemas.MESSAGE_COLUMNS)
-    if files is not None:
-        records = records.repartition(files, "seq")
-    records.write.mode("append").options(**_WRITE_OPTIONS).json(folder)
+    """Add messages to a landing folder in order of arrival, in ``files`` files if that is given."""
+    sinks.append_in_order(messages.select(*schemas.MESSAGE_COLUMNS), folder, files, format="json", **_WRITE_OPTIONS)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

@@ -88,10 +88,31 @@ def append_days(rows: DataFrame, path: str) -> None:
     _log.info("appended to %s", path)
 
 
-def _not_stored(rows: DataFrame, path: str) -> DataFrame:
+def append_in_order(rows: DataFrame, path: str, files: int | None = None, **options: str) -> None:
+    """Add rows to a flat folder as ranges of ``seq`` that appear one after the other, oldest first.
+
+    Services that work in arrival order can follow such a folder with batches of any size. Spark chooses the
+    number of files unless ``files`` is given. ``options`` are those of its writer, such as ``format``.
+    """
+    folder = Folder(rows.sparkSession, path)
+    draft = folder.child(folder.reserve("_draft"))
+    ranges = rows.repartitionByRange("seq") if files is None else rows.repartitionByRange(files, "seq")
+    ranges.sortWithinPartitions("seq").write.save(draft.path, **{"format": "parquet", **options})
+    folder.publish_files(draft)
+    folder.discard_own()
+
+
+def not_stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows whose ``seq`` a table does not have yet.
+
+    Of the table, only the days in question are read, and only the rows in the range where the two overlap
+    go through a join.
+    """
+    if not Folder(rows.sparkSession, path).exists():
+        return rows
     days, lowest, highest = _with_day(rows).agg(F.collect_set("event_date"), F.min("seq"), F.max("seq")).first()
     seq = F.col("seq")
-    same_days = tables.read_days(rows.sparkSession, path, days, rows.select(seq).schema)
+    same_days = tables.read_days(rows.sparkSession, path, days, rows.select(seq, "created_at").schema)
     stored = same_days.where(seq.between(lowest, highest))
     first, last = stored.agg(F.min(seq), F.max(seq)).first()
     if first is None:
@@ -101,9 +122,5 @@ def _not_stored(rows: DataFrame, path: str) -> DataFrame:
 
 
 def append_missing(rows: DataFrame, path: str) -> None:
-    """Add the rows whose ``seq`` is not stored yet, so that a repeated or interrupted write doubles nothing.
-
-    Of the stored table, only the ``seq`` column of the days in question is read, and only the rows in the
-    range where the two overlap go through a join.
-    """
-    append_days(_not_stored(rows, path) if Folder(rows.sparkSession, path).exists() else rows, path)
+    """Add the rows whose ``seq`` is not stored yet, so that a repeated or interrupted write doubles nothing."""
+    append_days(not_stored(rows, path), path)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import logging
+import time
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattyard.sources import tables
@@ -16,6 +15,8 @@ from wattyard.sources.files import Folder
 
 _log = logging.getLogger(__name__)
 
+#: How long a reader may go on using a version after it has been superseded.
+READER_GRACE_S = 600
 _MANIFEST = "_version-"
 _WHOLE = "all"
 
@@ -27,13 +28,15 @@ class VersionedTable:
     making up the table. A stop at any moment leaves the previous version complete, and repeating the
     last step does nothing, which makes a retried batch harmless.
 
-    Superseded files are removed if this object wrote them and the last two versions do not need them.
-    Those of earlier runs are left in place; :meth:`superseded` lists them.
+    Superseded files are removed if this object wrote them, once the last two versions have not needed them
+    for ``grace_s``. Those of earlier runs are left in place; :meth:`superseded` lists them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, grace_s: float = READER_GRACE_S):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._grace_s = grace_s
+        self._last_needed: dict[str, float] = {}
 
     def _versions(self) -> list[int]:
         names = self._folder.names()
@@ -49,14 +52,14 @@ class VersionedTable:
         """The number of the last published step, -1 before the first."""
         return max(self._versions(), default=-1)
 
-    def days(self) -> list[dt.date]:
-        """The days that have rows, in a table written with :meth:`replace_days`."""
-        return sorted(dt.date.fromisoformat(day) for day in self._parts(self.version()))
+    def parts(self) -> list[str]:
+        """The names of the parts that have rows, in a table written with :meth:`replace_parts`."""
+        return sorted(self._parts(self.version()))
 
     def read(
-        self, days: Collection[dt.date] | None = None, before: int | None = None, like: DataFrame | None = None
+        self, parts: Collection[str] | None = None, before: int | None = None, like: DataFrame | None = None
     ) -> DataFrame:
-        """The rows of all or some ``days``, as they are now or as they were ``before`` a step.
+        """The rows of all or some ``parts``, as they are now or as they were ``before`` a step.
 
         If nothing was published by then, the result is empty with the columns of ``like``, or else an error.
         """
@@ -66,8 +69,8 @@ class VersionedTable:
                 raise FileNotFoundError(f"no version of {self._folder.path} has been published")
             return tables.empty(self._spark, like.schema)
         manifest = self._manifest(versions[-1])
-        wanted = manifest["parts"].keys() if days is None else {day.isoformat() for day in days}
-        paths = [f"{self._folder.path}/{part}" for day, part in manifest["parts"].items() if day in wanted]
+        wanted = manifest["parts"].keys() if parts is None else manifest["parts"].keys() & parts
+        paths = [f"{self._folder.path}/{manifest['parts'][part]}" for part in sorted(wanted)]
         return tables.read_folders(self._spark, paths, StructType.fromJson(manifest["schema"]))
 
     def _is_new(self, version: int) -> bool:
@@ -83,28 +86,28 @@ class VersionedTable:
             rows.write.parquet(f"{self._folder.path}/{name}")
             self._publish(version, rows.schema, {_WHOLE: name})
 
-    def replace_days(self, rows: DataFrame, days: Collection[dt.date], version: int) -> None:
-        """Make ``rows`` the content of ``days``, by their ``event_date``. Other days are not rewritten."""
+    def replace_parts(self, rows: DataFrame, part: Column, replaced: Collection[str], version: int) -> None:
+        """Put ``rows`` in place of the ``replaced`` parts, each in the ``part`` that it names. Others are not rewritten."""
         if not self._is_new(version):
             return
         name = self._folder.reserve(f"v{version}")
-        by_day = rows.withColumn("day", F.col("event_date")).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(f"{self._folder.path}/{name}")
-        replaced = {day.isoformat() for day in days}
-        parts = {day: part for day, part in self._parts(self.version()).items() if day not in replaced}
-        for entry in self._folder.child(name).names():
-            if entry.startswith("day="):
-                parts[entry.removeprefix("day=")] = f"{name}/{entry}"
-        self._publish(version, rows.schema, parts)
+        by_part = rows.withColumn("part", part).hint("rebalance", "part")
+        by_part.write.partitionBy("part").parquet(f"{self._folder.path}/{name}")
+        stored = self._parts(self.version())
+        written = {entry.removeprefix("part="): f"{name}/{entry}" for entry in self._folder.child(name).data_files()}
+        self._publish(version, rows.schema, {kept: stored[kept] for kept in stored.keys() - replaced} | written)
 
     def _publish(self, version: int, schema: StructType, parts: dict[str, str]) -> None:
         manifest = {"schema": schema.jsonValue(), "parts": parts}
         self._folder.publish_text(f"{_MANIFEST}{version}", json.dumps(manifest))
         _log.info("published version %d of %s", version, self._folder.path)
-        self._folder.discard_own(keep=self._in_use())
+        now = time.monotonic()
+        recent = {name: then for name, then in self._last_needed.items() if now - then < self._grace_s}
+        self._last_needed = recent | dict.fromkeys(self._in_use(), now)
+        self._folder.discard_own(keep=set(self._last_needed))
 
     def _in_use(self) -> set[str]:
-        """What the last two versions need. The older one serves slow readers and retried steps."""
+        """What the last two versions need. A retried step starts from the older one."""
         names = set()
         for version in self._versions()[-2:]:
             names.add(f"{_MANIFEST}{version}")

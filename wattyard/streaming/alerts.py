@@ -16,7 +16,16 @@ from wattyard.operators.latest import latest
 from wattyard.operators.ordered import running_max, scan
 from wattyard.sources import tables
 from wattyard.sources.versioned import VersionedTable
-from wattyard.streaming.service import RESUMED_ORDER, Step, resumed, start_batches, start_carrying
+from wattyard.streaming.service import (
+    RESUMED_ORDER,
+    Step,
+    in_arrival_order,
+    part_name,
+    parts_in,
+    resumed,
+    start_batches,
+    start_carrying,
+)
 
 _SAG_STATE = (
     "station_id string, event_date date, seq bigint, created_at timestamp, deficit_kwh double, "
@@ -55,7 +64,7 @@ def start_fault_alerts(messages: DataFrame, output: str, every: str | None = Non
         ingest.valid_messages(messages, strict=False), bms_id=payload.text("bms_id"), status=payload.text("status")
     ).withColumn("alarmed", slots.is_faulty(F.col("status")))
     last_report = "station_id string, dcu_id bigint, slot_id bigint, seq bigint, created_at timestamp, alarmed boolean"
-    return start_carrying(reports, output, every, last_report, step)
+    return start_carrying(reports, output, every, last_report, step, keys=SLOT)
 
 
 def start_sag_alerts(
@@ -71,11 +80,13 @@ def start_sag_alerts(
     nothing = tables.empty(spark, _SAG_STATE)
 
     def process(batch: DataFrame, number: int) -> None:
-        days = tables.days_in(batch)
+        part = part_name(state, batch)
+        touched = parts_in(batch, part)
+        carried = state.read(touched, before=number, like=nothing)
         opens = F.expr("fresh and alarmed and not was_alarmed")
         last = F.max(F.struct(*RESUMED_ORDER, "created_at", "deficit_kwh", "alarmed"))
         station_days = (
-            _timely(resumed(state.read(days, before=number, like=nothing), batch), STATION_DAY)
+            _timely(resumed(carried, in_arrival_order(batch, carried, STATION_DAY, output)), STATION_DAY)
             .groupBy(*STATION_DAY)
             .agg(
                 *(last[name].alias(name) for name in ("seq", "created_at", "deficit_kwh", "alarmed")),
@@ -83,10 +94,10 @@ def start_sag_alerts(
                 F.sum(F.coalesce("times_opened", opens.cast("bigint"))).alias("times_opened"),
             )
         )
-        state.replace_days(station_days, days, number)
-        still_open = state.read(days).where("alarmed").withColumnRenamed("created_at", "last_meter_at")
+        state.replace_parts(station_days, part, touched, number)
+        still_open = state.read(touched).where("alarmed").withColumnRenamed("created_at", "last_meter_at")
         shown = still_open.select(*STATION_DAY, "opened_at", "times_opened", "last_meter_at", "deficit_kwh")
-        alerts.replace_days(shown, days, number)
+        alerts.replace_parts(shown, part, touched, number)
 
     readings = history.energy_readings()
     deficits = ingest.meter_fields(stored, deficit_kwh=readings["sw_energy_kwh"] - readings["raw_energy_kwh"])

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattyard.functions import clock, meter, payload, topics
-from wattyard.operators import duplicates, energy, ingest
+from wattyard.functions import clock, meter, topics
+from wattyard.operators import duplicates, energy, health, ingest
 from wattyard.operators.joins import lookup
 from wattyard.operators.latest import latest
 from wattyard.operators.ordered import running_last, running_max, running_sum, scan
-from wattyard.sources import landing
+from wattyard.sources import landing, sinks
 from wattyard.sources.schemas import MESSAGE_COLUMNS
 from wattyard.streaming.service import RESUMED_ORDER, Step, resumed, start_carrying, writer
 
@@ -22,6 +22,13 @@ REDELIVERY_S = 10
 #: A message this far behind its station's newest is overdue: what it might repeat has been forgotten.
 OVERDUE_S = 600
 
+#: A station's last meter message, with the total up to it.
+_SAMPLE = ("created_at", "watts", "microjoules")
+_LOGGER_STATE = (
+    "station_id string, seq bigint, created_at timestamp, watts double, microjoules double, uptime_s bigint, "
+    "packets bigint, accepted bigint, rejected bigint, last_packet_at timestamp"
+)
+
 
 def start_landed_messages(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append the subscribed messages among the landed lines to ``messages``.
@@ -38,22 +45,37 @@ def start_unfit_lines(lines: DataFrame, output: str, every: str | None = None) -
     return writer(landing.unfit_lines(lines), f"{path}_progress", every).start(path, format="parquet")
 
 
-def _screened(messages: DataFrame, strict: bool, **fields: Column) -> DataFrame:
-    """Validate and read each message once, keeping only what the steps of a batch need."""
+def _logged(batch: DataFrame, stamped: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    meter_rows = stamped.where(F.col("fresh") & topics.is_meter())
+    history = energy.enrich_payload(meter_rows, batch.where("reason is null"), keys)
+    return {"history": history.select(*MESSAGE_COLUMNS), "quarantine": ingest.refused(batch)}
+
+
+def _logger_state(carried: DataFrame, batch: DataFrame, totals: DataFrame) -> DataFrame:
+    """What the logger holds for each station after a batch: its counts, its last uptime and its last power sample."""
+    counts = batch.select("station_id", "seq", "uptime_s", *health.packet_counts())
+    samples = totals.select("station_id", "seq", F.struct(*_SAMPLE).alias("sample"))
+
+    def last(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq"))).alias(name)
+
     return (
-        ingest.screen(messages, strict)
-        .withColumns({**fields, "received": F.expr("nvl2(reason, received, null)")})
-        .drop(payload.BODY)
+        counts.unionByName(carried.select(*counts.columns))
+        .unionByName(samples, allowMissingColumns=True)
+        .groupBy("station_id")
+        .agg(F.max("seq").alias("seq"), *health.summed_counts(), last("uptime_s"), last("sample"))
+        .select("*", "sample.*")
     )
 
 
-def _ingest_step(batch: DataFrame, walked: DataFrame, stamped: DataFrame, keys: Sequence[str]) -> Step:
-    meter_rows = stamped.where(F.col("fresh") & topics.is_meter())
-    history = energy.enrich_payload(meter_rows, batch.where("reason is null"), keys)
-    return Step(
-        shared=walked,
-        carried=latest(walked.drop("topic", "payload"), ["station_id"], RESUMED_ORDER),
-        appended={"history": history.select(*MESSAGE_COLUMNS), "quarantine": ingest.refused(batch)},
+def _logger_status(state: DataFrame) -> DataFrame:
+    return state.withColumn("fleet_heard_at", state.agg(F.max("last_packet_at")).scalar()).select(
+        "station_id",
+        "packets",
+        F.col("accepted").alias("stored"),
+        meter.rounded(clock.seconds_between("last_packet_at", "fleet_heard_at"), 1).alias("last_packet_age_s"),
+        (F.coalesce("microjoules", F.lit(0.0)) / energy.MICROJOULES_PER_KWH).alias("software_energy_kwh"),
+        clock.runtime_text("coalesce(uptime_s, 0)").alias("runtime"),
     )
 
 
@@ -64,28 +86,25 @@ def start_logger(
 
     Power is integrated in arrival order, so a late message adds nothing but is the one that the next
     interval starts from. Totals survive restarts. A backfill puts late messages in their place in time.
+
+    After each batch, ``status`` shows what the logger holds for each station: packets received and stored, the
+    seconds from its last packet to the fleet's, its energy total and its runtime.
     """
 
     def step(batch: DataFrame, carried: DataFrame) -> Step:
-        readings = batch.where("reason is null").where(topics.is_meter()).drop("received", "reason")
         total = running_sum(F.when(F.col("fresh"), energy.held_energy(max_gap_s)).otherwise(F.col("microjoules")))
         totals = scan(
-            resumed(carried, readings),
+            resumed(carried.select("station_id", "seq", *_SAMPLE), energy.accepted_samples(batch)),
             ["station_id"],
             RESUMED_ORDER,
             previous=["created_at", "watts"],
             running={"microjoules": total},
         )
-        return _ingest_step(batch, totals, energy.with_logger_values(totals), energy.LOGGER_KEYS)
-
-    last_sample = "station_id string, seq bigint, created_at timestamp, watts double, microjoules double"
-    screened = _screened(
-        messages,
-        strict=True,
-        watts=F.when(topics.is_meter(), meter.watts()),
-        meter_wh=F.when(topics.is_meter(), meter.meter_wh()),
-    )
-    return start_carrying(screened, output, every, last_sample, step)
+        logged = _logged(batch, energy.with_logger_values(totals), energy.LOGGER_KEYS)
+        return Step(shared=totals, carried=_logger_state(carried, batch, totals), appended=logged)
+
+    screened = ingest.screened_fields(messages, **energy.logger_fields())
+    return start_carrying(screened, output, every, _LOGGER_STATE, step, status=_logger_status)
 
 
 def start_uptime_logger(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -102,10 +121,12 @@ def start_uptime_logger(messages: DataFrame, output: str, every: str | None = No
             RESUMED_ORDER,
             running={"uptime_s": running_last(F.coalesce("reported_uptime", "uptime_s"))},
         )
-        return _ingest_step(batch, uptimes, energy.with_uptime_value(uptimes), ["sw_calculated_energy"])
+        last = latest(uptimes.drop("topic", "payload"), ["station_id"], RESUMED_ORDER)
+        logged = _logged(batch, energy.with_uptime_value(uptimes), ["sw_calculated_energy"])
+        return Step(shared=uptimes, carried=last, appended=logged)
 
     last_uptime = "station_id string, seq bigint, uptime_s bigint"
-    screened = _screened(messages, strict=False, **energy.uptime_fields())
+    screened = ingest.screened_fields(messages, strict=False, **energy.uptime_fields())
     return start_carrying(screened, output, every, last_uptime, step)
 
 
@@ -113,7 +134,7 @@ def start_redelivery_filter(messages: DataFrame, output: str, every: str | None
     """Append the subscribed messages to ``messages``, less those that the broker delivered a second time.
 
     Only digests are remembered, and only while a message that is not overdue could still repeat them.
-    Overdue messages always pass, and are marked.
+    Overdue messages always pass, and are marked. The table grows in arrival order, so a logger can follow it.
     """
 
     def step(batch: DataFrame, carried: DataFrame) -> Step:
@@ -136,7 +157,7 @@ def start_redelivery_filter(messages: DataFrame, output: str, every: str | None
         remembered = lookup(walked.drop("newest_at"), newest, ["station_id"], "inner", spread_by=["seq"]).where(
             behind <= (OVERDUE_S + REDELIVERY_S) * clock.SECOND
         )
-        return Step(shared=walked, carried=remembered, appended={"messages": passing})
+        return Step(shared=walked, carried=remembered, appended={"messages": passing}, append=sinks.append_in_order)
 
     subscribed = messages.where(topics.is_subscribed()).withColumn("digest", duplicates.fingerprint(F.col("payload")))
     recent = "station_id string, seq bigint, created_at timestamp, digest binary"

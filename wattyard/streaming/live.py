@@ -11,41 +11,45 @@ from wattyard.operators import health, ingest, live
 from wattyard.operators.latest import latest
 from wattyard.sources.schemas import MESSAGE_COLUMNS
 from wattyard.sources.versioned import VersionedTable
-from wattyard.streaming.service import start_snapshots
+from wattyard.streaming.service import start_merging
 
 REFRESH = "2 seconds"
 
 
-def latest_state(messages: DataFrame) -> DataFrame:
-    """Each station's newest readable meter message, heartbeat and message per slot, in batch or on a stream.
-
-    ``state_key`` is ``edu``, ``heartbeat``, or the rack and slot numbers as in ``1_3``.
-    """
+def _shown_messages(messages: DataFrame) -> DataFrame:
+    """The readable messages that the live page uses. ``state_key`` is ``edu``, ``heartbeat``, or a slot as ``1_3``."""
     state_key = F.when(topics.is_addressed(), F.concat_ws("_", *topics.address().values())).otherwise(topics.kind())
     shown = messages.where(topics.is_meter() | topics.is_heartbeat() | topics.is_addressed())
-    keyed = ingest.valid_messages(shown, strict=False).select(state_key.alias("state_key"), *MESSAGE_COLUMNS)
-    return latest(keyed, ["station_id", "state_key"])
+    return ingest.valid_messages(shown, strict=False).select(state_key.alias("state_key"), *MESSAGE_COLUMNS)
+
+
+def _newest(shown: DataFrame) -> DataFrame:
+    return latest(shown, ["station_id", "state_key"])
 
 
 def start_latest_state(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``latest_state`` current: the newest meter message, heartbeat and slot messages of each station."""
-    return start_snapshots(latest_state(messages), output, every, "latest_state")
+    return start_merging(_shown_messages(messages), output, every, "latest_state", _newest)
 
 
 def start_ingest_counters(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``counters`` current: each station's packets, accepted and rejected, and the time of its last."""
-    return start_snapshots(health.ingest_counters(messages), output, every, "counters")
+    one_packet_each = ingest.screen(messages).select("station_id", *health.packet_counts())
+    return start_merging(
+        one_packet_each, output, every, "counters", lambda rows: rows.groupBy("station_id").agg(*health.summed_counts())
+    )
 
 
 def start_live_views(
     messages: DataFrame, layout: DataFrame, output: str, every: str | None = REFRESH
 ) -> StreamingQuery:
     """Keep the live page's tables ``audit``, ``grid`` and ``phases`` current, and the ``latest_state`` behind them."""
-    return start_snapshots(
-        latest_state(messages),
+    return start_merging(
+        _shown_messages(messages),
         output,
         every,
         "latest_state",
+        _newest,
         audit=live.station_energy_audit,
         grid=lambda state: live.rack_grid_current(state, layout),
         phases=live.phase_table,

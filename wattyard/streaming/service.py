@@ -1,8 +1,8 @@
-"""The ways in which services keep state between micro-batches.
+"""The two ways in which services keep state between micro-batches.
 
-* Results with a fixed set of keys are Spark streaming aggregates (:func:`start_snapshots`).
-* Results that grow with time would never leave a state store, since no watermark may drop late rows.
-  They are their own state: a batch rewrites only the days it touches (:func:`start_merging`).
+* Results that do not depend on the order of rows are their own state (:func:`start_merging`). They are stored
+  in parts, by a bucket of stations and by day, and a batch rewrites only the parts that it touches. Spark's state
+  store could never forget a key, since no watermark may drop late rows.
 * Calculations that depend on the order of rows carry a small table from batch to batch
   (:func:`start_carrying`). A grouped state function would push all of a busy station's rows through one
   task. With carried rows, each batch is an ordinary scan, which splits such a station and stays in the JVM.
@@ -10,20 +10,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattyard.operators.joins import lookup
 from wattyard.session import cached, side_by_side
 from wattyard.sources import sinks, tables
 from wattyard.sources.versioned import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 #: The order of the rows of :func:`resumed`: what was carried over, and then the batch as it arrived.
 RESUMED_ORDER = ("fresh", "seq")
+#: The setting for the number of station buckets in a new table. About 500 stations per bucket work well.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.wattyard.stationBuckets", 16
+
+View = Callable[[DataFrame], DataFrame]
 
 
 def writer(stream: DataFrame, output: str, every: str | None) -> DataStreamWriter:
@@ -34,52 +42,60 @@ def writer(stream: DataFrame, output: str, every: str | None) -> DataStreamWrite
 
 
 def start_batches(
-    stream: DataFrame, output: str, every: str | None, process: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    output: str,
+    every: str | None,
+    process: Callable[[DataFrame, int], None],
+    condense: View | None = None,
 ) -> StreamingQuery:
-    """Call ``process`` with each micro-batch, computed only once, and its number."""
+    """Call ``process`` with each micro-batch, or what ``condense`` makes of it, computed only once, and its number."""
 
     def run(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            process(batch, number)
+        with cached(condense(batch) if condense else batch) as rows:
+            process(rows, number)
 
     return writer(stream, output, every).foreachBatch(run).start()
 
 
-def start_snapshots(
-    aggregate: DataFrame, output: str, every: str | None, name: str, **views: Callable[[DataFrame], DataFrame]
-) -> StreamingQuery:
-    """Keep the table ``name`` equal to a streaming aggregate, and further tables equal to ``views`` of it."""
-    spark = aggregate.sparkSession
-    table = VersionedTable(spark, f"{output}/{name}")
-    view_tables = {view: VersionedTable(spark, f"{output}/{view}") for view in views}
+def part_name(table: VersionedTable, rows: DataFrame) -> Column:
+    """The part of a table that each row belongs in, such as ``3of16``, or ``3of16_2024-03-04`` if it has a day.
 
-    def refresh(view: str, number: int) -> None:
-        view_tables[view].replace(views[view](table.read()), number)
+    A table keeps the number of buckets that it was begun with.
+    """
+    stored = [part.partition("_")[0].partition("of")[2] for part in table.parts()[:1]]
+    buckets = int(stored[0] if stored else rows.sparkSession.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    bucket = F.expr(f"concat(pmod(hash(station_id), {buckets}), 'of{buckets}')")
+    return F.concat_ws("_", bucket, F.col("event_date").cast("string")) if "event_date" in rows.columns else bucket
 
-    def process(batch: DataFrame, number: int) -> None:
-        if table.version() == number:
-            # A retry has nothing to write, but Spark commits its own state only if the batch is read.
-            batch.count()
-        table.replace(batch, number)
-        side_by_side(spark, *(partial(refresh, view, number) for view in views))
 
-    return writer(aggregate, output, every).outputMode("complete").foreachBatch(process).start()
+def parts_in(rows: DataFrame, part: Column) -> set[str]:
+    """The parts that rows belong in: at most the buckets times the days."""
+    return set(rows.agg(F.collect_set(part)).first()[0])
 
 
 def start_merging(
-    partials: DataFrame, output: str, every: str | None, name: str, merge: Callable[[DataFrame], DataFrame]
+    partials: DataFrame, output: str, every: str | None, name: str, merge: View, **views: View
 ) -> StreamingQuery:
-    """Keep the table ``name`` as the ``merge`` of all ``partials``, which have an ``event_date``.
+    """Keep the table ``name`` as the ``merge`` of all ``partials``, and further tables equal to ``views`` of it.
 
-    ``merge`` combines rows with the same key into one row with the same columns.
+    ``merge`` combines rows with the same key into one row with the same columns. The key includes the station,
+    and ``event_date`` if there is one. A view must treat each station by itself.
     """
-    table = VersionedTable(partials.sparkSession, f"{output}/{name}")
+    spark = partials.sparkSession
+    table = VersionedTable(spark, f"{output}/{name}")
+    view_tables = {view: VersionedTable(spark, f"{output}/{view}") for view in views}
 
-    def process(batch: DataFrame, number: int) -> None:
-        days = tables.days_in(batch)
-        table.replace_days(merge(table.read(days, like=batch).unionByName(batch)), days, number)
+    def process(changes: DataFrame, number: int) -> None:
+        part = part_name(table, changes)
+        touched = parts_in(changes, part)
+        table.replace_parts(merge(table.read(touched, like=changes).unionByName(changes)), part, touched, number)
 
-    return start_batches(partials, output, every, process)
+        def refresh(view: str) -> None:
+            view_tables[view].replace_parts(views[view](table.read(touched)), part, touched, number)
+
+        side_by_side(spark, *(partial(refresh, view) for view in views))
+
+    return start_batches(partials, output, every, process, condense=merge)
 
 
 @dataclass(frozen=True)
@@ -92,6 +108,8 @@ class Step:
     carried: DataFrame
     #: New rows, identified by ``seq``, for each named table.
     appended: Mapping[str, DataFrame]
+    #: How they are added to it.
+    append: Callable[[DataFrame, str], None] | None = None
 
 
 def resumed(carried: DataFrame, rows: DataFrame) -> DataFrame:
@@ -100,23 +118,55 @@ def resumed(carried: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.withColumn("fresh", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
 
 
+def in_arrival_order(batch: DataFrame, carried: DataFrame, keys: Sequence[str], output: str) -> DataFrame:
+    """The rows whose ``seq`` is above all that was carried over for their key.
+
+    Any other row should have come in an earlier batch, and would make everything after it wrong. It goes to
+    the table ``out_of_order`` instead, and an error is logged.
+    """
+    reached = carried.groupBy(*keys).agg(F.max("seq").alias("_reached"))
+    overlaps = F.expr("min(if(fresh, seq, null)) <= max(if(fresh, null, seq)) as overlaps")
+    both = resumed(carried.select(*keys, "seq"), batch.select(*keys, "seq"))
+    if not carried.inputFiles() or not both.groupBy(*keys).agg(overlaps).where("overlaps").count():
+        return batch
+    marked, behind = lookup(batch, reached, keys, "left", spread_by=["seq"]), F.expr("(seq <= _reached) is true")
+    sinks.append_missing(marked.where(behind).select(*batch.columns), f"{output}/out_of_order")
+    _log.error("some rows came after ones with a higher seq, and were set aside in %s/out_of_order", output)
+    return marked.where(~behind).select(*batch.columns)
+
+
 def start_carrying(
-    stream: DataFrame, output: str, every: str | None, carried_schema: str, step: Callable[[DataFrame, DataFrame], Step]
+    stream: DataFrame,
+    output: str,
+    every: str | None,
+    carried_schema: str,
+    step: Callable[[DataFrame, DataFrame], Step],
+    keys: Sequence[str] = ("station_id",),
+    **views: View,
 ) -> StreamingQuery:
     """Run ``step(batch, carried)`` on each micro-batch, storing every appended row exactly once.
 
-    The carried rows are saved first, under the batch's number. Finding them there means that the batch is
-    being retried: it then starts from the version before, and appends only the rows that are missing.
+    The rows of each of the ``keys`` must come in order (see :func:`in_arrival_order`). Further tables are kept equal
+    to ``views`` of the carried rows. These rows are saved first, under the batch's number. Finding them there means
+    that the batch is being retried: it then starts from the version before, and appends only what is missing.
     """
     spark = stream.sparkSession
     state = VersionedTable(spark, f"{output}/state")
+    view_tables = {view: VersionedTable(spark, f"{output}/{view}") for view in views}
     nothing = tables.empty(spark, carried_schema)
 
     def process(batch: DataFrame, number: int) -> None:
-        append = sinks.append_missing if state.version() >= number else sinks.append_days
-        result = step(batch, state.read(before=number, like=nothing))
+        retried, carried = state.version() >= number, state.read(before=number, like=nothing)
+        result = step(in_arrival_order(batch, carried, keys, output), carried)
+
+        def store(name: str) -> None:
+            rows, path = result.appended[name], f"{output}/{name}"
+            (result.append or sinks.append_days)(sinks.not_stored(rows, path) if retried else rows, path)
+
         with cached(result.shared):
             state.replace(result.carried.select(*nothing.columns), number)
-            side_by_side(spark, *(partial(append, rows, f"{output}/{name}") for name, rows in result.appended.items()))
+            side_by_side(spark, *(partial(store, name) for name in result.appended))
+        for view, table in view_tables.items():
+            table.replace(views[view](state.read()), number)
 
     return start_batches(stream, output, every, process)

@@ -6,11 +6,10 @@ timer per station instead, which fires even when the whole feed has stopped.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -30,11 +29,10 @@ _LOG = (
 )
 
 
-def stall_alerts(messages: DataFrame, silence_s: float = WATCHDOG_S, heard_at: Column | None = None) -> DataFrame:
+def stall_alerts(messages: DataFrame, silence_s: float = WATCHDOG_S) -> DataFrame:
     """A stream with a ``stalled`` row for every ``silence_s`` that a station stays silent, and then one ``resumed``.
 
-    ``warnings`` counts the stalled rows of one outage. Silence is measured from ``heard_at``, the wall-clock
-    time at which a packet reached the source; by default, the time at which this stream read it.
+    ``warnings`` counts the stalled rows of one outage. Silence is measured from when this stream read a packet.
     """
     silence_ms = max(1, int(silence_s * 1000))
     columns = StructType.fromDDL(_EVENTS).names
@@ -68,7 +66,7 @@ def stall_alerts(messages: DataFrame, silence_s: float = WATCHDOG_S, heard_at: C
         "station_id",
         F.expr("1L as packets"),
         F.unix_micros("created_at").alias("last_packet_us"),
-        F.unix_millis(F.current_timestamp() if heard_at is None else heard_at).alias("heard_ms"),
+        F.unix_millis(F.current_timestamp()).alias("heard_ms"),
     )
     return (
         # Summarising before the shuffle sends a busy station's timer a few rows in place of every packet.
@@ -88,16 +86,12 @@ def stall_alerts(messages: DataFrame, silence_s: float = WATCHDOG_S, heard_at: C
 
 
 def start_stall_alerts(
-    messages: DataFrame,
-    output: str,
-    every: str = CHECK_EVERY,
-    silence_s: float = WATCHDOG_S,
-    heard_at: Column | None = None,
+    messages: DataFrame, output: str, every: str = CHECK_EVERY, silence_s: float = WATCHDOG_S
 ) -> StreamingQuery:
     """Append warnings about silent stations to ``stall_alerts``. This service runs until it is stopped."""
     if every is None:
         raise ValueError("stall alerts follow the wall clock and need an interval")
-    alerts = stall_alerts(messages, silence_s, heard_at).withColumn("event_date", clock.utc_date("raised_at"))
+    alerts = stall_alerts(messages, silence_s).withColumn("event_date", clock.utc_date("raised_at"))
     return writer(alerts, output, every).partitionBy("event_date").start(f"{output}/stall_alerts", format="parquet")
 
 
@@ -106,18 +100,14 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(_LOG).parquet(f"{output}/stall_alerts")
 
 
-def await_stalls(spark: SparkSession, query: StreamingQuery, output: str, stations: int, timeout_s: float) -> None:
-    """Wait until the running service has warned of ``stations`` stations.
-
-    The timeout counts from the service's first finished batch, which may be a long backlog.
-    """
-    deadline = None
-    while not query.awaitTermination(0.2):
-        if query.lastProgress is None:
-            continue
-        deadline = deadline or time.monotonic() + timeout_s
-        if read_alerts(spark, output).select("station_id").distinct().count() >= stations:
-            return
-        if time.monotonic() > deadline:
-            break
-    raise TimeoutError(f"fewer than {stations} stations were reported silent")
+def observe(query: StreamingQuery, seconds: float) -> None:
+    """Let a service run until it has finished a batch that began ``seconds`` after its first, and then stop it."""
+    first = None
+    try:
+        while not query.awaitTermination(0.2):
+            if query.lastProgress is not None:
+                first = first or pd.Timestamp(query.recentProgress[0].timestamp)
+                if (pd.Timestamp(query.lastProgress.timestamp) - first).total_seconds() >= seconds:
+                    return
+    finally:
+        query.stop()

@@ -11,7 +11,7 @@ from wattyard.functions.slots import EFFICIENCY
 from wattyard.operators import ingest, load, packs
 from wattyard.operators.history import PACK_DAY
 from wattyard.sources.versioned import VersionedTable
-from wattyard.streaming.service import start_batches, start_merging
+from wattyard.streaming.service import part_name, parts_in, start_batches, start_merging
 
 #: Contact with a station is unbroken while its packets are at most this far apart.
 LINK_GAP = 30 * clock.SECOND
@@ -103,17 +103,28 @@ def link_sessions(spells: DataFrame) -> DataFrame:
 def start_link_sessions(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``link_sessions`` current: each station's spells of unbroken contact, open ones included.
 
-    A late packet may extend a session or join two. Sessions are stored under the day on which they end,
-    so a batch has to revisit only the days from its oldest packet on.
+    A late packet may extend a session or join two. Sessions are stored under the day on which they end, and a
+    batch rewrites only the parts that have a session within reach of its stations' packets.
     """
     table = VersionedTable(messages.sparkSession, f"{output}/link_sessions")
 
-    def process(batch: DataFrame, number: int) -> None:
-        reach = batch.selectExpr(f"timestamp_micros(unix_micros(min(started_at)) - {LINK_GAP}) as earliest")
-        first_day = reach.select(clock.utc_date("earliest")).first()[0]
-        days = [day for day in table.days() if first_day is not None and day >= first_day]
-        sessions = link_sessions(table.read(days, like=batch).drop("event_date").unionByName(batch))
-        table.replace_days(sessions.withColumn("event_date", clock.utc_date("ended_at")), days, number)
+    def by_last_day(spells: DataFrame) -> DataFrame:
+        return link_sessions(spells).withColumn("event_date", clock.utc_date("ended_at"))
+
+    def process(spells: DataFrame, number: int) -> None:
+        part = part_name(table, spells)
+        reach = spells.groupBy("station_id").agg(
+            F.timestamp_micros(F.unix_micros(F.min("started_at")) - LINK_GAP).alias("earliest"),
+            F.timestamp_micros(F.unix_micros(F.max("ended_at")) + LINK_GAP).alias("latest"),
+        )
+        earliest = sorted(parts_in(reach.withColumn("event_date", clock.utc_date("earliest")), part), reverse=True)
+        first_day = dict(name.split("_") for name in earliest)
+        stored = (name.split("_") for name in table.parts())
+        since = [f"{bucket}_{day}" for bucket, day in stored if bucket in first_day and day >= first_day[bucket]]
+        of_stations = table.read(since, like=spells).join(reach, "station_id")
+        near = of_stations.where("ended_at >= earliest and started_at <= latest").select(*spells.columns)
+        touched = parts_in(near.union(spells), part)
+        table.replace_parts(by_last_day(table.read(touched, like=spells).unionByName(spells)), part, touched, number)
 
     packets = ingest.screen(messages, strict=False).selectExpr(
         "station_id",
@@ -122,4 +133,4 @@ def start_link_sessions(messages: DataFrame, output: str, every: str | None = No
         "1L as packets",
         "bigint(reason is not null) as unreadable",
     )
-    return start_batches(packets, output, every, process)
+    return start_batches(packets, output, every, process, condense=by_last_day)
