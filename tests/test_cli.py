@@ -65,3 +65,10 @@ def test_a_database_import_takes_its_connection_properties_from_a_file(spark, ru
 def test_a_named_query(spark, run, awkward_dir, output):
     run(f"query generator_runs --data {awkward_dir} --output {output}")
     assert_same_rows(spark.read.parquet(output), defined_result(load.generator_runs, awkward_dir))
+
+
+def test_a_named_query_for_a_day_and_a_pack(spark, run, awkward_dir, output):
+    run(f"query battery_trace --data {awkward_dir} --day {day(0)} --pack P-1 --output {output}")
+    assert set(values(spark.read.parquet(output), "event_date bms_id")) == {(day(0), "P-1")}
+    with pytest.raises(SystemExit, match="does not take --pack"):
+        run(f"query production_history --data {awkward_dir} --day {day(0)} --pack P-1")

@@ -204,6 +204,30 @@ def test_a_rerun_neither_repeats_a_sag_alert_nor_keeps_a_refuted_one(spark, tmp_
     assert reports.sag_audit(spark, refuted, output).isEmpty()
 
 
+def test_archive_pages_show_a_pack_or_say_why_not(spark, tmp_path, output):
+    source = save(tmp_path / "h", [message(0, METER, {"p_total": 500}, name) for name in "AM"], schemas.HISTORY)
+    rows = [reading(5, "Q", soc=1, soh=99), reading(5, "P", soc=2), reading(9, "Q", slot=None), reading(DAY, "R")]
+    readings = save(tmp_path / "r", [*rows, reading(0, "Unknown", "N")], schemas.SLOT_READINGS)
+    asked = [("A", None), ("A", "Unknown"), ("A", "P"), ("A", "R"), ("M", "P"), ("N", None), ("Z", None)]
+    asked = [{"station_id": station, "target_date": day(0), "bms_id": pack} for station, pack in asked]
+    pages = reports.archive_pages(spark, source, readings, output, save(tmp_path / "q", asked, schemas.TRACE_REQUESTS))
+    assert values(pages, "outcome packs shown_pack timeline_rows peak_soc last_soh", "station_id requested_pack") == [
+        ("shown", 2, "Q", 2, 1, None),
+        ("shown", 2, "P", 1, 2, None),
+        ("pack_not_found", 2, *[None] * 4),
+        *((outcome, 0, *[None] * 4) for outcome in ("no_readings", "no_packs", "no_records")),
+    ]
+    assert values(spark.read.parquet(f"{output}/pack_list"), "bms_id", by="list_position") == ["Q", "P"]
+
+    for station, stations, samples in [(None, ["A", "M", "N"], 2), ("A", ["A"], 1)]:
+        pages = reports.archive_pages(spark, source, readings, output, day=day(0), station=station, pack="Q")
+        assert values(pages, "station_id", by="station_id") == stations
+        assert values(spark.read.parquet(f"{output}/pack_timelines"), "seq") == [1, 3]
+        assert values(spark.read.parquet(f"{output}/energy_series"), "p_total_kw") == [0.5] * samples
+    with pytest.raises(ValueError, match="either"):
+        reports.archive_pages(spark, source, readings, output)
+
+
 def test_the_watchdog_writes_its_stalls_as_warnings(spark, data, output):
     periods = ingest.watchdog(spark, data.messages_path, output)
     assert_same_rows(spark.read.parquet(f"{output}/warnings"), periods.where("stalled").drop("packets", "stalled"))

@@ -12,7 +12,7 @@ import pytest
 from tests.building import DAY, METER, SLOT_1, day, message, reading, save, values
 from tests.comparing import assert_same_rows, defined_result
 from wattyard.jobs import training
-from wattyard.models import condition
+from wattyard.models import charge_time, condition
 from wattyard.operators.load import load_samples
 from wattyard.plans import learning, load, packs, slots
 from wattyard.sources import schemas
@@ -90,6 +90,30 @@ def test_charge_estimates_need_little_training_and_ignore_later_labels(spark, tm
     assert values(scores, "estimated_soc") == pytest.approx([estimate] * 2, abs=1e-3)
 
 
+def test_charge_times_beat_a_plane_on_later_readings(spark, sample_dir, output):
+    data = Dataset(spark, sample_dir)
+    known = frame(charge_time.examples(data.readings())).dropna()
+    inputs, cutoff = np.c_[np.ones(len(known)), known.soc, known.bms_i], CUTOFF.tz_localize("UTC")
+    earlier, later = known.ready_at < cutoff, known.created_at >= cutoff
+    weights = np.linalg.lstsq(inputs[earlier], known.actual_minutes[earlier])[0]
+    baseline = np.abs(inputs[later] @ weights - known.actual_minutes[later]).mean()
+
+    scores = frame(training.estimate_charge_time(spark, data.readings_path, output, CUTOFF.date()))
+    error = (scores.estimated_minutes - scores.actual_minutes).abs().mean()
+    assert error < 0.8 * baseline and scores.estimated_minutes.between(0, 1e6).all()
+    quality = spark.read.parquet(f"{output}/quality").first()
+    assert (quality.mae, quality.baseline_mae) == pytest.approx((error, baseline), rel=1e-5)
+
+
+def test_a_charge_time_runs_to_the_next_ready_reading_of_the_session(spark, tmp_path, output):
+    levels = [(-60, 70), (0, 80), (60, 255), (120, 90), (180, 89.9), (240, 100), (300, 50), (901, 95)]
+    rows = [reading(time, "P", soc=soc, bms_i=10, seq=time) for time, soc in levels]
+    source = save(tmp_path / "in", rows + rows[1:2], schemas.SLOT_READINGS)
+    scores = training.estimate_charge_time(spark, source, output, day(0))
+    # The one earlier example became ready after the cutoff, so nothing was learned.
+    assert values(scores, "seq actual_minutes estimated_minutes") == [(0, 2, 0), (180, 1, 0), (300, None, 0)]
+
+
 def test_fault_risk_ranks_later_examples_as_well_as_temperature(spark, sample_dir, output):
     rows = defined_result(slots.slot_analytics_build, sample_dir).to_pandas().sort_values(["created_at", "seq"])
     states = defined_result(slots.slot_states, sample_dir).to_pandas().set_index("seq").state_by_status

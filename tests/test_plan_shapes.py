@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.building import day
+from tests.building import day, save
+from tests.comparing import assert_same_rows
 from wattyard.jobs import ingest
 from wattyard.operators import charging, conversion, energy, history, live, load
 from wattyard.plans.catalog import named_queries
-from wattyard.sources import sinks, tables
+from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.dataset import Dataset
 
 #: Queries that return their whole calculation, not a table they have written.
@@ -84,6 +85,27 @@ def test_a_day_prunes_folders_and_row_groups(spark, data, plan, output):
     assert "GreaterThanOrEqual(created_at" in plan(data.readings(day(0)))
 
 
+@pytest.mark.parametrize("broadcast_up_to", [0, 10])
+@pytest.mark.parametrize(("name", "table"), [("battery_trace", "telemetry_history"), ("pack_timeline", "slot_readings")])
+def test_days_without_requests_are_not_opened(spark, data, tmp_path, monkeypatch, name, table, broadcast_up_to):
+    monkeypatch.setattr(history, "BROADCAST_STATION_DAYS", broadcast_up_to)
+    sinks.append_days(spark.read.parquet(f"{data.folder}/{table}.parquet"), f"{tmp_path}/{table}.parquet")
+    for file in tmp_path.rglob("part-*.parquet"):
+        if str(day(0)) not in file.parent.name:
+            file.write_bytes(b"spoiled for this test")
+    request = {"station_id": "HUB", "target_date": day(0), "bms_id": "P-1"}
+    save(tmp_path / "trace_requests.parquet", [request], schemas.TRACE_REQUESTS)
+    query = named_queries()[name]
+    expected = query(spark, data.folder, day(0), "P-1").where("station_id = 'HUB'").toArrow()
+    assert expected.num_rows > 0
+    assert_same_rows(query(spark, str(tmp_path)), expected)
+
+
+def test_only_the_payloads_of_requested_station_days_are_parsed(spark, awkward_dir, plan):
+    steps = plan(named_queries()["battery_trace"](spark, awkward_dir))
+    assert steps.index("Join type: LeftSemi") < steps.index("parseJson")
+
+
 def test_a_scan_and_the_aggregate_after_it_share_one_shuffle(data, plan):
     assert plan(load.generator_runs(data.history())).count("hashpartitioning") == 1
     assert plan(charging.charge_sessions(data.readings())).count("hashpartitioning") == 1

@@ -38,9 +38,11 @@ JOBS = {
     "rack-grid": reports.rack_grid,
     "station-report": reports.station_report,
     "pack-report": reports.pack_report,
+    "archive-pages": reports.archive_pages,
     "sag-audit": reports.sag_audit,
     "active-packs": reports.active_packs,
     "estimate-charge": training.estimate_charge,
+    "estimate-charge-time": training.estimate_charge_time,
     "rate-chargers": training.rate_chargers,
     "predict-faults": training.predict_faults,
     "forecast-load": training.forecast_load,
@@ -75,7 +77,11 @@ _OPTIONS = {
     "path": {"help": "the history table, stored by day"},
     "history": {"help": "the stored history to take the first snapshot from"},
     "layout": {"help": "the rack layout table"},
-    "day": {"type": dt.date.fromisoformat, "help": "read and replace only this UTC day"},
+    "readings": {"help": "the table of slot readings"},
+    "requests": {"help": "the table of trace requests"},
+    "day": {"type": dt.date.fromisoformat, "help": "work on this UTC day only"},
+    "station": {"help": "the one station to show"},
+    "pack": {"help": "the serial of the one pack to show"},
     "cutoff": {"type": dt.date.fromisoformat, "help": "the first UTC day that is not trained on"},
     "as_of": {"type": dt.datetime.fromisoformat, "help": "the time to report for, UTC unless it names a zone"},
     "batches": {"type": int, "help": "take the input in this many ranges of seq"},
@@ -87,6 +93,8 @@ _OPTIONS = {
     "connections": {"type": int, "help": "how many ranges to read in parallel"},
     "properties": {"type": _json_file, "help": "a JSON file of connection properties, such as user and password"},
 }
+#: The parameters of named queries that the command line can set.
+_QUERY_CHOICES = ("day", "station", "pack", "cutoff")
 
 
 def _serve(
@@ -112,9 +120,21 @@ def _serve(
         start(tables.follow(spark, source, schema, max_bytes), **options).awaitTermination()
 
 
-def _query(spark: SparkSession, name: str, data: str, output: str | None) -> None:
+def _choices_of(query: Callable) -> list[str]:
+    return [option for option in _QUERY_CHOICES if option in inspect.signature(query).parameters]
+
+
+def _summary(name: str, query: Callable) -> str:
+    options = "".join(f" [--{option}]" for option in _choices_of(query))
+    return f"{name:29} {inspect.getdoc(query).splitlines()[0]}{options}"
+
+
+def _query(spark: SparkSession, name: str, data: str, output: str | None, **choices: object) -> None:
     """Run a named query on a folder of tables."""
-    result = named_queries()[name](spark, data)
+    query, chosen = named_queries()[name], {option: value for option, value in choices.items() if value is not None}
+    if refused := chosen.keys() - _choices_of(query):
+        raise SystemExit(f"{name} does not take --{min(refused)}")
+    result = query(spark, data, **chosen)
     if output is None:
         result.show(truncate=40)
     else:
@@ -153,10 +173,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add_command("query", _query, _query)
     command.formatter_class = argparse.RawDescriptionHelpFormatter
-    command.epilog = "\n".join(f"{name:29} {inspect.getdoc(query)}" for name, query in named_queries().items())
+    command.epilog = "\n".join(_summary(name, query) for name, query in named_queries().items())
     command.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries below")
     command.add_argument("--data", required=True, help="the folder that holds the input tables")
     command.add_argument("--output", help="a new Parquet folder for the result; without it, some rows are shown")
+    for option in _QUERY_CHOICES:
+        command.add_argument(f"--{option}", **_OPTIONS[option])
     return parser
 
 

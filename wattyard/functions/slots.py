@@ -14,6 +14,8 @@ MEASUREMENTS = ("soc", "soh", "bms_v", "bms_i", EFFICIENCY)
 PLACEHOLDER_SERIALS = ("", "Unknown")
 #: Up to this current a pack is only being kept topped up.
 CHARGING_AMPS = 0.5
+#: From this charge on, in percent, a pack can be handed out.
+READY_SOC = 90.0
 
 
 def is_valid_pack() -> Column:

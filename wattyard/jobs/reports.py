@@ -8,11 +8,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattyard.functions.clock import TIME_ORDER
-from wattyard.operators import history, live, packs, sketches, sorting
-from wattyard.session import side_by_side
-from wattyard.sources import sinks, tables
+from wattyard.operators import archive, history, live, packs, sketches, sorting
+from wattyard.session import Scratch, side_by_side
+from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.versioned import VersionedTable
 
 _DAY_PACK_TIME = ("event_date", "station_id", "bms_id", *TIME_ORDER)
@@ -72,6 +73,52 @@ def pack_report(spark: SparkSession, source: str, output: str, day: dt.date | No
     return stored_report
 
 
+def archive_pages(
+    spark: SparkSession,
+    source: str,
+    readings: str,
+    output: str,
+    requests: str | None = None,
+    day: dt.date | None = None,
+    station: str | None = None,
+    pack: str | None = None,
+) -> DataFrame:
+    """Write the archive ``pages`` for a table of requests, or for a day with an optional station and pack.
+
+    Behind them are each requested station day's ``energy_series`` and ``pack_list``, and the ``pack_timelines`` of
+    the packs shown. All four tables are replaced whole. Only the requested days are read.
+    """
+    if (requests is None) == (day is None) or (requests is not None and (station or pack)):
+        raise ValueError("give either a table of requests, or a day with an optional station and pack")
+    asked = None if requests is None else tables.read_trace_requests(spark, requests)
+    if station is not None:
+        asked = spark.sql("select ? as station_id, date(?) as target_date", [station, day.isoformat()])
+    days = [day] if requests is None else tables.requested_days(asked)
+    messages = tables.read_days(spark, source, days, schemas.HISTORY)
+    slot_rows = tables.read_days(spark, readings, days, schemas.SLOT_READINGS)
+    if asked is not None:
+        messages, slot_rows = (history.at_requested_stations(rows, asked) for rows in (messages, slot_rows))
+
+    def write_energy_series() -> DataFrame:
+        series = sorting.in_order(history.production_history(messages), *sinks.STATION_TIME)
+        return sinks.replace_table(series, f"{output}/energy_series")
+
+    def write_packs_and_pages() -> DataFrame:
+        listed = sorting.in_order(packs.pack_day_report(slot_rows), *history.STATION_DAY, "list_position")
+        pack_list = sinks.replace_table(listed, f"{output}/pack_list")
+        with Scratch(spark) as scratch:
+            records = scratch.table(archive.day_records(messages, slot_rows, pack_list), "day-records")
+            wanted = records.selectExpr("station_id", "event_date as target_date") if asked is None else asked
+            if requests is None:
+                wanted = wanted.withColumn("bms_id", F.lit(pack).cast("string"))
+            pages = sinks.replace_table(archive.look_up_pages(wanted, records, pack_list), f"{output}/pages")
+        shown = history.requested(packs.pack_timelines(slot_rows), pages.withColumnRenamed("shown_pack", "bms_id"))
+        sinks.replace_table(sorting.in_order_with_copies(shown, *_DAY_PACK_TIME), f"{output}/pack_timelines")
+        return pages
+
+    return side_by_side(spark, write_energy_series, write_packs_and_pages)[1]
+
+
 def sag_audit(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace ``sag_alerts`` with the station days whose register ends well below the software total."""
     alerts = history.meter_sag(history.day_end_energy(tables.read_history(spark, source)))

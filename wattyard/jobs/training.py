@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from wattyard.models import charge_curves, charge_level, condition, efficiency, fault_risk, forecast
+from wattyard.models import charge_curves, charge_level, charge_time, condition, efficiency, fault_risk, forecast
 from wattyard.models.fitting import is_before
 from wattyard.session import Scratch
 from wattyard.sources import sinks, tables
@@ -33,6 +33,21 @@ def estimate_charge(spark: SparkSession, source: str, output: str, cutoff: dt.da
         return scores
 
 
+def estimate_charge_time(spark: SparkSession, source: str, output: str, cutoff: dt.date) -> DataFrame:
+    """Learn how long charging packs take to become ready, and estimate it for every later reading of one.
+
+    An example is trained on only if its pack was ready before the cutoff.
+    """
+    with Scratch(spark) as scratch:
+        readings = tables.read_slot_readings(spark, source)
+        examples = scratch.table(charge_time.examples(readings, scratch.table), "examples")
+        training, later = examples.where(is_before(cutoff, "ready_at")), examples.where(~is_before(cutoff))
+        model = _saved(charge_time.train(training), output)
+        scores = sinks.replace_table(charge_time.score(model, later), f"{output}/scores")
+        sinks.replace_table(charge_time.quality(training, scores), f"{output}/quality")
+        return scores
+
+
 def rate_chargers(spark: SparkSession, source: str, output: str, cutoff: dt.date) -> DataFrame:
     """Learn the efficiency to expect, and write each slot's ``shortfalls`` from it in the later readings."""
     with Scratch(spark) as scratch:

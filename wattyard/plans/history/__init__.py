@@ -9,7 +9,7 @@ from wattyard.functions.clock import TIME_ORDER
 from wattyard.jobs import compaction, reports
 from wattyard.jobs import history as history_jobs
 from wattyard.operators import history, sorting
-from wattyard.session import scratch_folder
+from wattyard.session import scratch_folder, side_by_side
 from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.dataset import Dataset
 
@@ -17,9 +17,9 @@ from wattyard.sources.dataset import Dataset
 DEFAULT_DAY = dt.date(2024, 2, 29)
 
 
-def _stored_by_day(spark: SparkSession, data_dir: str) -> str:
-    path = scratch_folder(spark, "history")
-    sinks.append_days(tables.read_table(spark, Dataset(spark, data_dir).history_path, schemas.HISTORY), path)
+def _stored_by_day(rows: DataFrame) -> str:
+    path = scratch_folder(rows.sparkSession, "by-day")
+    sinks.append_days(rows, path)
     return path
 
 
@@ -31,12 +31,13 @@ def history_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_day_scan(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """One UTC day of the history, read from a copy that is stored by day."""
-    return tables.read_history(spark, _stored_by_day(spark, data_dir), day).select("*", clock.event_date())
+    stored = _stored_by_day(Dataset(spark, data_dir).history())
+    return tables.read_history(spark, stored, day).select("*", clock.event_date())
 
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the history after its old days have been thinned."""
-    return compaction.compact(spark, _stored_by_day(spark, data_dir))
+    return compaction.compact(spark, _stored_by_day(Dataset(spark, data_dir).history()))
 
 
 def double_write_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,32 +46,46 @@ def double_write_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_jobs.remove_double_writes(spark, Dataset(spark, data_dir).history_path, output).drop("payload")
 
 
-def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_history(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """Every station's load and energy series in time order, tolerant of older key names."""
-    return sorting.in_order(history.station_history(Dataset(spark, data_dir).history()), *sinks.STATION_TIME)
+    return sorting.in_order(history.station_history(Dataset(spark, data_dir).history(day)), *sinks.STATION_TIME)
 
 
-def production_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_history(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """Every station's load and energy series in time order, with missing values left null."""
-    return sorting.in_order(history.production_history(Dataset(spark, data_dir).history()), *sinks.STATION_TIME)
+    return sorting.in_order(history.production_history(Dataset(spark, data_dir).history(day)), *sinks.STATION_TIME)
 
 
-def distinct_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_packs(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """The serials logged at each station on each day."""
-    return history.distinct_packs(Dataset(spark, data_dir).history())
+    return history.distinct_packs(Dataset(spark, data_dir).history(day))
 
 
-def battery_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charge, voltage and current traces that operators asked for, each in time order."""
+def battery_trace(spark: SparkSession, data_dir: str, day: dt.date | None = None, pack: str | None = None) -> DataFrame:
+    """The charge, voltage and current traces that operators asked for, or those of one pack, each in time order."""
     data = Dataset(spark, data_dir)
-    traces = history.requested(history.battery_traces(data.history()), data.requests())
+    if pack is None:
+        requests = data.pack_requests(day)
+        of_days = tables.read_days(spark, data.history_path, tables.requested_days(requests), schemas.HISTORY)
+        traces = history.requested(history.battery_traces(history.at_requested_stations(of_days, requests)), requests)
+    else:
+        traces = history.battery_traces(data.history(day), pack)
     return sorting.in_order(traces, *history.PACK_DAY, *TIME_ORDER)
 
 
-def daily_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_page_lookup(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, station: str | None = None, pack: str | None = None
+) -> DataFrame:
+    """What the archive page shows for each request, or for a given day: counts and pack figures, or why none."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "archive")
+    stored = side_by_side(spark, lambda: _stored_by_day(data.history()), lambda: _stored_by_day(data.readings()))
+    return reports.archive_pages(spark, *stored, output, None if day else data.requests_path, day, station, pack)
+
+
+def daily_station_report(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """Each station day's final energy readings and number of packs logged."""
     output = scratch_folder(spark, "station-report")
-    return reports.station_report(spark, Dataset(spark, data_dir).history_path, output)
+    return reports.station_report(spark, Dataset(spark, data_dir).history_path, output, day)
 
 
 def meter_sag_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.functions import clock
 from wattyard.jobs import ingest as ingest_jobs
-from wattyard.operators import health, ingest
+from wattyard.operators import availability, health, ingest
 from wattyard.session import scratch_folder
 from wattyard.sources import landing
 from wattyard.sources.dataset import Dataset
@@ -53,3 +53,8 @@ def stall_watchdog(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_reboots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heartbeats that show a station to have rebooted."""
     return health.station_reboots(Dataset(spark, data_dir).history())
+
+
+def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each station reported each system status per day, and its longest unbroken stretch."""
+    return availability.status_times(Dataset(spark, data_dir).history())

@@ -20,6 +20,13 @@ def soc_estimator(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_
     return scores.select("seq", "station_id", "bms_id", "created_at", "reported_soc", "estimated_soc")
 
 
+def charge_time_estimator(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """The minutes that each charging pack still needs until it is ready, beside those it took."""
+    source, output = Dataset(spark, data_dir).readings_path, scratch_folder(spark, "charge-time-model")
+    scores = training.estimate_charge_time(spark, source, output, cutoff)
+    return scores.select("seq", *SLOT, "bms_id", "created_at", "soc", "actual_minutes", "estimated_minutes")
+
+
 def slot_efficiency_model(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """How far each slot's charger falls short of the efficiency that the fleet achieves."""
     source, output = Dataset(spark, data_dir).readings_path, scratch_folder(spark, "efficiency-model")

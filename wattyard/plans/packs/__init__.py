@@ -1,26 +1,40 @@
 """Battery packs: their days, health and travels."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.functions.clock import TIME_ORDER
+from wattyard.functions.slots import READY_SOC
 from wattyard.jobs import reports
-from wattyard.operators import charging, history, movements, packs, sorting
+from wattyard.operators import availability, charging, history, movements, packs, sorting
 from wattyard.session import scratch_folder
+from wattyard.sources import schemas, tables
 from wattyard.sources.dataset import Dataset
 
 
-def daily_pack_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_pack_report(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """Each station day's packs in order of appearance, with peak charge, last health and mean efficiency."""
-    return reports.pack_report(spark, Dataset(spark, data_dir).readings_path, scratch_folder(spark, "pack-report"))
+    return reports.pack_report(spark, Dataset(spark, data_dir).readings_path, scratch_folder(spark, "pack-report"), day)
 
 
-def pack_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pack timelines that operators asked for, each in time order."""
+def pack_timeline(spark: SparkSession, data_dir: str, day: dt.date | None = None, pack: str | None = None) -> DataFrame:
+    """The pack timelines that operators asked for, or those of one pack, each in time order."""
     data = Dataset(spark, data_dir)
-    timelines = history.requested(packs.pack_timelines(data.readings()), data.requests())
+    if pack is None:
+        requests = data.pack_requests(day)
+        of_days = tables.read_days(spark, data.readings_path, tables.requested_days(requests), schemas.SLOT_READINGS)
+        timelines = history.requested(packs.pack_timelines(history.at_requested_stations(of_days, requests)), requests)
+    else:
+        timelines = packs.pack_timelines(data.readings(day), pack)
     return sorting.in_order_with_copies(timelines, *history.PACK_DAY, *TIME_ORDER)
 
 
+def ready_pack_stock(spark: SparkSession, data_dir: str, ready_soc: float = READY_SOC) -> DataFrame:
+    """How many charged packs each station had ready through each day, and for how long it had none."""
+    return availability.ready_pack_stock(Dataset(spark, data_dir).readings(), ready_soc)
+
+
 def pack_trace_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack traces on a one-minute grid."""
     return charging.resample_traces(Dataset(spark, data_dir).readings())

@@ -29,6 +29,10 @@ class Dataset:
     def readings_path(self) -> str:
         return f"{self.folder}/slot_readings.parquet"
 
+    @property
+    def requests_path(self) -> str:
+        return f"{self.folder}/trace_requests.parquet"
+
     @property
     def layout_path(self) -> str:
         return f"{self.folder}/rack_layout.parquet"
@@ -46,8 +50,10 @@ class Dataset:
     def readings(self, day: dt.date | None = None) -> DataFrame:
         return tables.read_slot_readings(self.spark, self.readings_path, day)
 
-    def requests(self) -> DataFrame:
-        return tables.read_trace_requests(self.spark, f"{self.folder}/trace_requests.parquet")
+    def pack_requests(self, day: dt.date | None = None) -> DataFrame:
+        """The requests that name a pack, for all days or for one."""
+        requests = tables.read_trace_requests(self.spark, self.requests_path).where("bms_id is not null")
+        return requests if day is None else requests.where(f"target_date = date '{day}'")
 
     def layout(self) -> DataFrame:
         return tables.read_rack_layout(self.spark, self.layout_path)

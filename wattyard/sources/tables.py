@@ -101,6 +101,11 @@ def read_trace_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.TRACE_REQUESTS)
 
 
+def requested_days(requests: DataFrame) -> list[dt.date]:
+    """The days that requests name, for :func:`read_days`."""
+    return days_in(requests.selectExpr("target_date as event_date"))
+
+
 def read_rack_layout(spark: SparkSession, path: str) -> DataFrame:
     """The slots shown on the live pages."""
     return read_table(spark, path, schemas.RACK_LAYOUT)
