@@ -42,7 +42,7 @@ class Folder:
             return []
         # Joined in the JVM, the paths come over in one call however many they are.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._storage.listStatus(self._root))
-        joined = self._java("org.apache.hadoop.util.StringUtils").join("\0", self._java("java.util.Arrays").asList(paths))
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def data_files(self) -> list[str]:
