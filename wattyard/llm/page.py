@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 from itertools import groupby
 from operator import itemgetter
@@ -19,6 +19,7 @@ _BLOCKS = _CONTAINERS | frozenset(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer h1 h2 h3 h4 h5 h6 "
     "header hgroup hr li menu nav ol p pre summary tbody td tfoot th thead tr ul".split()
 )
+_FORMATTING = frozenset("a b big code em font i s small strong u".split())
 _EMPTY = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 #: The open elements that a start tag ends.
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
@@ -43,6 +44,8 @@ _MARKUP = re.compile(
            | [!?][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+#: Far beyond any character, and too long for Python to read as a number.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -94,15 +97,15 @@ class Page:
     def __init__(self, html: str):
         self._elements = [_Element(ROOT, "", None)]
         self._runs: list[tuple[int, _Element, str]] = []
-        self._parse(html.removeprefix("﻿"))
+        self._parse(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         self._drop_furniture()
 
     def _parse(self, html: str) -> None:
-        current, open_tags, block, position = self._elements[0], Counter(), 0, 0
+        current, opened, block, position = self._elements[0], defaultdict(list), 0, 0
 
         def close(element: _Element, tag: str) -> _Element:
             while True:
-                open_tags[element.tag] -= 1
+                opened[element.tag].pop()
                 if element.tag == tag:
                     return element.parent
                 element = element.parent
@@ -117,8 +120,10 @@ class Page:
             tag = tag.lower()
             if tag in _BLOCKS or tag == "br":
                 block += 1
-            if (ends or tag == "a") and open_tags[tag]:
-                current = close(current, tag)
+            if (ends or tag == "a") and opened[tag]:
+                # Formatting that was left open outside a container does not end it.
+                if tag not in _FORMATTING or opened[tag][-1].container is current.container:
+                    current = close(current, tag)
             if ends:
                 continue
             while tag in _BLOCKS and (current.block.tag == "p" or current.block.tag in _ENDED_BY.get(tag, ())):
@@ -126,7 +131,7 @@ class Page:
             if tag not in _EMPTY and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
                 current = _Element(tag, attributes, current)
                 self._elements.append(current)
-                open_tags[tag] += 1
+                opened[tag].append(current)
         self._runs.append((block, current, html[position:]))
 
     def _drop_furniture(self) -> None:
