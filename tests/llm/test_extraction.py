@@ -27,7 +27,7 @@ FURNITURE = [
     f'<script>var s = "</p>{JUNK}";</script><style>p {{}}</style><!-- <p>{JUNK} -->',
     MENU,
 ]
-SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "text": pa.int8(), "host": pa.int8()})
+SCHEMA = pa.schema({"page_id": pa.int64()} | dict.fromkeys(["url", "html", "text", "host", "paths"], pa.string()))
 
 
 def own_text(markup):
@@ -48,17 +48,18 @@ def unmarked(number, article, remarks):
 @pytest.mark.parametrize("container", ["article", "div"])
 def test_furniture_goes_inside_and_outside_the_article(furniture, container):
     article = f"<{container}><h1>Title</h1><p>One.</p>{furniture}<p>Two.</p></{container}>"
-    assert own_text(f"<title>T</title><header><h1>Site</h1></header>{furniture}{article}{furniture}") == "Title\nOne.\nTwo."
+    head = "<title>T</title><header><h1>Site</h1></header>"
+    assert own_text(f"{head}{furniture}{article}{furniture}") == "Title\nOne.\nTwo."
 
 
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
         ("<p> a \n\t b<b>old</b> <i> c</i> </p><p> </p><p>&amp;lt; &#233;&eacute;&#x1F50B;", "a bold c\n&lt; éé🔋"),
-        ("<article><p><b>open<br><p>next<ul><li>one<li>two</ul>tail<table><td>x<td>y", "open\nnext\none\ntwo\ntail\nx\ny"),
-        ("<article><header><h1>T</h1></header><section>a</section><div><p>much more</div></article>", "T\na\nmuch more"),
+        ("<article><p><b>open<br><p>next<ul><li>1<li>2</ul>tail<table><td>x<td>y", "open\nnext\n1\n2\ntail\nx\ny"),
+        ("<article><header><h1>T</h1></header><section>a</section><div><p>far more</div></article>", "T\na\nfar more"),
         ("<form class=sidebar-layout><div><h1>Title</h1><p>All is in a form.</div></form>", "Title\nAll is in a form."),
-        ("<a href=/>Home<article><p>See <a href=x>this</a> now<p><a>Only a link</a></article>", "See this now\nOnly a link"),
+        ("<a href=/>Home<article><p>See <a href=x>this</a> now<p><a>A link</a></article>", "See this now\nA link"),
         ("1 < 2 and no tags", "1 < 2 and no tags"),
         ('<p>cut off <a href="', "cut off"),
         (f"<p>&#{'9' * 5000};", "\ufffd"),
@@ -71,7 +72,7 @@ def test_blocks_references_and_broken_markup(markup, text):
     assert own_text(markup) == text
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<a>", "</a>", "<li>", "<tr>", "<td>", "<", "x", '="'])))
+@given(st.lists(st.sampled_from('<p> </p> <div> </div> <a> </a> <li> <tr> <td> < x ="'.split())))
 def test_any_markup_can_be_read(fragments):
     assert all(line == line.strip() != "" for line in own_text("".join(fragments)).splitlines())
 
@@ -91,5 +92,12 @@ def test_the_host_overrules_a_page_that_would_mislead(spark, monkeypatch, broadc
     assert result == [(text, n < len(agreed), len(text)) for n, text in enumerate(agreed + alone)]
 
 
+def test_numbers_that_a_host_never_changes_tell_containers_apart(spark):
+    texts = [("A longer article.", "Hi.")] * 3 + [("Short.", JUNK)]
+    markup = [f'<div class="col-8">{article}</div><div class="col-4">{beside}</div>' for article, beside in texts]
+    result = extraction.extract_main_text(pages(spark, [(n, "//a.example", page) for n, page in enumerate(markup)]))
+    assert values(result, "text path", by="page_id") == [(article, "body>div.col-8") for article, _ in texts]
+
+
 def test_no_pages(spark):
     assert extraction.extract_main_text(pages(spark, [])).collect() == []

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattyard.llm.frames import HotKeys, describe_texts, whole_text
-from wattyard.llm.page import Page
+from wattyard.llm.page import NUMBER, WILDCARD, Page
 from wattyard.llm.text import slices
 from wattyard.session import materialize
 
-PATHS_PER_HOST = 4
 MIN_VOTES = 2
 MIN_VOTE_SHARE = 0.2
 #: The hosts' paths are broadcast up to this size, which saves shuffling the pages.
@@ -32,12 +31,12 @@ def host_of(url: str | Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
-def winning_paths(
-    pages: DataFrame, per_host: int = PATHS_PER_HOST, min_votes: int = MIN_VOTES, min_share: float = MIN_VOTE_SHARE
-) -> DataFrame:
-    """Each ``host`` with its number of ``pages`` and its winning ``paths``, by votes and then by name.
+def winning_paths(pages: DataFrame, min_votes: int = MIN_VOTES, min_share: float = MIN_VOTE_SHARE) -> DataFrame:
+    """Each ``host`` with its number of ``pages`` and the ``paths`` that have ``min_votes`` and ``min_share`` of them.
 
-    A path wins with ``min_votes`` and ``min_share`` of the votes. Pages without text or host do not vote.
+    A page votes for its best path both as it is and generalised. So ``col-8`` stays apart from ``col-4`` where a
+    host always uses it, while ``post-17`` and ``post-18`` win together. Exact paths come first, then those with
+    more votes, and ties go by name. Pages without text or host do not vote.
     """
     ballots = describe_texts(
         pages.select(host_of("url").alias("host"), whole_text("html")),
@@ -50,21 +49,24 @@ def winning_paths(
     )
     leading = (
         votes.dropna()
+        .withColumn("path", F.explode(F.array_distinct(F.array("path", F.regexp_replace("path", NUMBER, WILDCARD)))))
+        .groupBy("host", "path")
+        .agg(F.sum("votes").alias("votes"))
         .where(F.col("votes") >= min_votes)
+        # No path further down can have the share, and Spark applies this limit before it gathers a host's paths.
         .withColumn("rank", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path")))
-        .where(F.col("rank") <= per_host)
+        .where(F.col("rank") <= int(2 / min_share))
         .groupBy("host")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "votes", "path"))).alias("leading"))
+        .agg(F.collect_list(F.struct(F.col("path").contains(WILDCARD), "rank", "votes", "path")).alias("leading"))
     )
-    winners = F.filter("leading", lambda path: path["votes"] >= min_share * F.col("voters"))["path"]
+    winners = F.filter(F.array_sort("leading"), lambda path: path["votes"] >= min_share * F.col("voters"))["path"]
     return hosts.join(leading, "host", "left").select("host", "pages", winners.alias("paths"))
 
 
 def _extract(html: str, winners: Sequence[str]) -> tuple[str, str | None, bool]:
     """A page's text, the path that gave it, and whether that path is one of the host's."""
     page = Page(html)
-    on_page = page.paths()
-    present = [path for path in winners if path in on_page]
+    present = [path for path in winners if page.matches(path)]
     for path in present:
         if text := page.text(path):
             return text, path, True

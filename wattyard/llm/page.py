@@ -11,6 +11,8 @@ from operator import itemgetter
 ROOT = "body"
 #: Containers nested deeper than this share the path of the one around them.
 MAX_PATH_STEPS = 40
+#: A path is generalised by putting the wildcard in place of each number, which may differ from page to page.
+NUMBER, WILDCARD = "[0-9]+", "*"
 
 # HTML elements by their part in a page.
 _CONTAINERS = frozenset("article center div form main section table".split())
@@ -67,16 +69,16 @@ class _Element:
         self.in_content = parent.in_content or tag in ("article", "main")
         self.dropped = tag in _FURNITURE and not (tag == "header" and self.in_content)
         self.suspect = tag == "form"
-        classes = self._read(attributes) if attributes else []
+        names = self._read(attributes) if attributes else ""
         self.container, self.article = parent.container, parent.article
-        if tag in _CONTAINERS and parent.container.steps < MAX_PATH_STEPS:
+        if (tag in _CONTAINERS or (tag == "td" and names)) and parent.container.steps < MAX_PATH_STEPS:
             self.container, self.steps = self, parent.container.steps + 1
-            self.path = f"{parent.container.path}>{'.'.join([tag, *classes])}"
+            self.path = f"{parent.container.path}>{tag}{names}"
             if tag == "article":
                 self.article, self.weight = self, 3.0
 
-    def _read(self, attributes: str) -> list[str]:
-        """Take the hints in the attributes, and return the classes in the form that a host's pages share."""
+    def _read(self, attributes: str) -> str:
+        """Take the hints in the attributes, and return the classes, or else the id, as they are written in a path."""
         found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         hidden = "hidden" in found or found.get("aria-hidden") == "true"
         self.dropped |= hidden or "display:none" in found.get("style", "").replace(" ", "").lower()
@@ -88,7 +90,7 @@ class _Element:
             self.suspect |= bool(_HEADER_NAME.search(names)) and not self.in_content
             if _CONTENT_NAME.search(names):
                 self.in_content, self.weight = True, 1.5
-        return sorted({re.sub(r"\d+", "#", name.lower()) for name in classes})
+        return "".join(f".{name}" for name in sorted(set(classes))) or (f"#{found['id']}" if "id" in found else "")
 
 
 class Page:
@@ -152,9 +154,10 @@ class Page:
             element.dropped |= element.parent.dropped or is_menu or (element.suspect and not wraps)
         self._runs = [run for run in self._runs if not run[1].dropped]
 
-    def paths(self) -> set[str]:
-        """The paths of the page's containers, such as ``body>div.page>article.post-#``."""
-        return {element.path for element in self._elements if element.container is element and not element.dropped}
+    def matches(self, path: str) -> list[str]:
+        """The paths of the page's containers that fit an exact or a generalised one, such as ``body>div.post-*``."""
+        own = {element.path for element in self._elements if element.container is element and not element.dropped}
+        return [each for each in own if each == path or re.sub(NUMBER, WILDCARD, each) == path]
 
     def best_path(self) -> str | None:
         """The path that looks most like the article from this page alone, if the page has any text.
@@ -165,19 +168,19 @@ class Page:
         prose: Counter[_Element] = Counter()
         for _, element, text in self._runs:
             prose[element.container] += len(text.strip()) * (0.1 if element.in_link else 1)
-        headline = next((each.container for each in self._elements if each.tag == "h1" and not each.dropped), None)
+        headlines = [each.container for each in self._elements if each.tag == "h1" and not each.dropped]
         scores: Counter[tuple[str, str]] = Counter()
         for element in reversed(self._elements):
             if held := prose.get(element):
-                score = held * element.weight * (2 if element is headline else 1)
+                score = held * element.weight * (2 if element in headlines[-1:] else 1)
                 scores[element.path, (element.article or element).path] += score
                 if element.parent:
                     prose[element.parent.container] += held / 2
         return max(scores, key=lambda paths: (scores[paths], -len(paths[0])))[1] if scores else None
 
     def text(self, path: str) -> str:
-        """The blocks in all containers with this path, one per line, with references decoded and spaces tidied."""
-        within = f"{path}>"
-        runs = [run for run in self._runs if run[1].container.path == path or run[1].container.path.startswith(within)]
+        """The blocks in all containers that fit a path, one per line, with references decoded and spaces tidied."""
+        within = tuple(f"{each}>" for each in self.matches(path))
+        runs = [run for run in self._runs if f"{run[1].container.path}>".startswith(within)]
         blocks = ("".join(unescape(text) for *_, text in block) for _, block in groupby(runs, itemgetter(0)))
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
