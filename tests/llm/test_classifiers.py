@@ -23,7 +23,7 @@ JUNK = [
 def test_languages_of_held_out_documents_and_of_odd_rows(spark):
     truth = [list(SYLLABLES)[number % len(SYLLABLES)] for number in range(360)]
     # A model that learned from held-out rows would learn their false language.
-    rows = [{"text": prose(n, 25, lang), "lang": "xx" if remainder(n, 3) == 1 else lang} for n, lang in enumerate(truth)]
+    rows = [{"text": prose(n, 25, own), "lang": "xx" if remainder(n, 3) == 1 else own} for n, own in enumerate(truth)]
     docs = documents(spark, with_odd_rows(rows))
     result = language.identify_languages(docs, in_fold(3, 1), max_examples=30)
     found = by_id(result)

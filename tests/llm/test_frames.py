@@ -51,7 +51,7 @@ def test_a_running_total_continues_across_tasks(spark):
 
 
 def test_of_rows_that_share_an_id_the_greatest_text_stays(spark):
-    rows = [{"doc_id": number, "text": body} for number, body in [(1, "a"), (1, "b"), (1, None), (None, "c"), (2, None)]]
+    rows = [{"doc_id": n, "text": body} for n, body in [(1, "a"), (1, "b"), (1, None), (None, "c"), (2, None)]]
     assert values(frames.one_row_per_id(documents(spark, rows)), "doc_id text", by="doc_id") == [(1, "b"), (2, None)]
 
 

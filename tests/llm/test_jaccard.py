@@ -20,7 +20,8 @@ def all_pairs(texts, width, percent):
         sets[number] = {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} - {()}
     component = {number: number for number in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        shared = len(sets[a] & sets[b])
+        if shared and component[a] != component[b] and 100 * shared >= percent * len(sets[a] | sets[b]):
             low, high = sorted((component[a], component[b]))
             component = {number: low if own == high else own for number, own in component.items()}
     return sorted((number, len(sets[number]), component[number]) for number in sets)
@@ -60,7 +61,8 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, width, percent, p
 
 
 def test_a_tie_with_the_threshold_links_across_size_bands(spark):
-    texts = [" ".join(f"{group}{n}" for n in range(size)) for group, size in [("a", 70), ("a", 63), ("b", 70), ("b", 62)]]
+    sizes = [("a", 70), ("a", 63), ("b", 70), ("b", 62)]
+    texts = [" ".join(f"{group}{n}" for n in range(size)) for group, size in sizes]
     assert values(jaccard.near_duplicates(documents(spark, texts), 1, 0.9), "component_id", by="doc_id") == [0, 0, 2, 3]
 
 

@@ -22,7 +22,8 @@ class BlockMaxIndex:
         by_weight = np.lexsort((-weights, rows))
         heaviest = by_weight[run_starts(rows[by_weight])]
         block_of = np.zeros(rows.max(initial=0) + 1, np.int64)
-        block_of[rows[heaviest[np.lexsort((weights[heaviest], terms[heaviest]))]]] = np.arange(len(heaviest)) // BLOCK_ROWS
+        stored = rows[heaviest[np.lexsort((weights[heaviest], terms[heaviest]))]]
+        block_of[stored] = np.arange(len(stored)) // BLOCK_ROWS
         self._blocks = int(block_of.max()) + 1
 
         lists = terms.astype(np.int64) * self._blocks + block_of[rows]

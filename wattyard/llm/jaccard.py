@@ -88,13 +88,12 @@ class _Linker:
         return f"({difference}) * {self._slack.denominator}L <= (a_n + b_n) * {self._slack.numerator}L"
 
     def _passing(self, pairs: DataFrame, column: str, difference: str) -> DataFrame:
-        """The pairs of ``a`` and ``b`` whose ``difference`` by one column of the sets is small. Only ``a`` can be hot."""
+        """The pairs whose ``difference`` by one column of the sets is small enough. Only ``a`` can be hot."""
         pairs = self._scratch.table(pairs, "pairs")
         if pairs.isEmpty():
             return pairs
-        first, second = (
-            self._sets.selectExpr(f"doc_id as {side}", f"n as {side}_n", f"{column} as {side}_{column}") for side in "ab"
-        )
+        sets = self._sets.select("doc_id", "n", column)
+        first, second = (sets.toDF(side, f"{side}_n", f"{side}_{column}") for side in "ab")
         both = HotKeys(pairs.groupBy("a").count(), "a", "count").join(pairs.join(second, "b"), first, spread_by="b")
         return both.where(self._within_reach(difference)).select("a", "b")
 
@@ -102,7 +101,8 @@ class _Linker:
         width = "least(size(a_sketch), size(b_sketch))"
         upper_half = f"coalesce(get(a_sketch, i + {width}), get(b_sketch, i + {width}), 0)"
         differing = f"bit_count(a_sketch[i] ^ b_sketch[i] ^ {upper_half})"
-        return self._passing(pairs, "sketch", f"aggregate(sequence(0, {width} - 1), 0, (bits, i) -> bits + {differing})")
+        hamming = f"aggregate(sequence(0, {width} - 1), 0, (bits, i) -> bits + {differing})"
+        return self._passing(pairs, "sketch", hamming)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         exact = self._passing(pairs, "shingles", "a_n + b_n - 2 * size(array_intersect(a_shingles, b_shingles))")

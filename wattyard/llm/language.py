@@ -143,7 +143,7 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
-    """The profiles of up to ``max_examples`` texts per ``lang``, with a ``rank`` that does not depend on partitioning."""
+    """The profiles of up to ``max_examples`` texts per ``lang``, each with a repeatable random ``rank``."""
     counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")

@@ -141,7 +141,7 @@ def pack(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` of packed token pieces with its ``ids``, and the ``doc_ids`` and ``offsets`` of its parts."""
+    """Each ``sequence_id`` of packed pieces with its ``ids``, and the ``doc_ids`` and ``offsets`` of its parts."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

@@ -95,7 +95,8 @@ def _draw_features(described: DataFrame, count: int, seed: int) -> FourierFeatur
     spreads = described.agg(*(F.stddev_pop(F.col("statistics")[i]) for i in range(dimensions))).first()
     widths = np.sqrt(dimensions) * np.array([max(spread or 0, 0.02) for spread in spreads])
     random = np.random.default_rng(seed)
-    return FourierFeatures(random.normal(size=(dimensions, count)) / widths[:, None], random.uniform(0, 2 * np.pi, count))
+    frequencies = random.normal(size=(dimensions, count)) / widths[:, None]
+    return FourierFeatures(frequencies, random.uniform(0, 2 * np.pi, count))
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarray:

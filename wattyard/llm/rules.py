@@ -128,7 +128,8 @@ def apply_rules(docs: DataFrame, host: str | Column = "source", limits: Limits =
     and a long one is counted whole. Rows without a host are judged together as one. Repeated rows and rows
     without an id count like any other, and a value exactly at a limit passes. No rows give no rows.
     """
-    checked = materialize(document_rules(docs, host, limits).withColumn("row", F.monotonically_increasing_id()), "rules")
+    checked = document_rules(docs, host, limits).withColumn("row", F.monotonically_increasing_id())
+    checked = materialize(checked, "rules")
     hosts = host_verdicts(checked, limits)
     judged = HotKeys(hosts, "host", "documents").join(checked, hosts.drop("documents", "failures"), spread_by="row")
     kept = (F.col("host_kept") & (F.size("failed_rules") == 0)).alias("kept")

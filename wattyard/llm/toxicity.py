@@ -99,7 +99,8 @@ def _select_terms(texts: DataFrame, examples: DataFrame) -> tuple[pa.Array, np.n
         clean, toxic = (sum(F.col(names[cell]) for cell in some) for some in cells)
         all_clean, all_toxic = (sum(sizes.get(cell, 0) for cell in some) + 0.5 for some in cells)
         share = (clean + toxic) / (all_clean + all_toxic)
-        ratio = toxic * F.ln(toxic / (share * all_toxic)) + clean * F.ln(F.greatest(clean, F.lit(1)) / (share * all_clean))
+        ratio = toxic * F.ln(toxic / (share * all_toxic))
+        ratio += clean * F.ln(F.greatest(clean, F.lit(1)) / (share * all_clean))
         ratio = F.when((toxic > 1) & (toxic / all_toxic >= MIN_LIFT * clean / all_clean), ratio)
         return F.coalesce(ratio - math.log(all_clean + all_toxic), F.lit(-1.0))
 
