@@ -21,8 +21,8 @@ def test_a_status_holds_for_thirty_seconds_at_most_and_is_cut_at_midnight(spark)
 def test_ready_slots_are_counted_for_as_long_as_their_readings_hold(spark):
     first_slot = [reading(-100, "P", soc=90, seq=1)] * 2 + [reading(200, "Q", soc=89.9)]
     second_slot = [reading(100, "P", slot=2, soc=100), reading(300, "Unknown", slot=2, soc=95)]
-    fleeting = [reading(150, "R", slot=3, soc=99), reading(150, "R", slot=3, soc=255), reading(0, "S", slot=None, soc=99)]
-    after_silence = [reading(5000, "Q", soc=float("nan"))]
+    fleeting = [reading(150, "R", slot=3, soc=99), reading(150, "R", slot=3, soc=255)]
+    after_silence = [reading(5000, "Q", soc=float("nan")), reading(5000, "S", slot=None, soc=99)]
     stock = availability.ready_pack_stock(readings(spark, first_slot + second_slot + fleeting + after_silence))
     assert values(stock, "observed_s stockout_s mean_ready max_ready", by="event_date") == [
         (100, 0, 1, 1),

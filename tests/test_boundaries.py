@@ -77,7 +77,8 @@ def test_a_generator_run_survives_exactly_thirty_seconds_of_silence(spark):
 
 
 def test_every_sample_weighs_the_same_at_every_grain(spark):
-    steps = [(0, {"p_total": 4000}), (0, {"p_total": -2000}), (60, {"active_load": 7000}), (61, {}), (3600, {"p_total": 0})]
+    steps = [(0, {"p_total": 4000}), (0, {"p_total": -2000}), (60, {"active_load": 7000}), (61, {})]
+    steps += [(3600, {"p_total": 0})]
     columns = "grain period_start samples mean_kw first_kw last_kw"
     assert values(load.load_rollups(meter(spark, *steps)), columns, by="grain period_start") == [
         ("day", at(0), 4, 2.25, 4, 0),
@@ -154,7 +155,8 @@ def test_a_day_end_snapshot_lasts_through_silent_days(spark):
         message(DAY, "SMN/DCU/1/SLOT/01", {"soc": "x"}),
         message(2 * DAY, "SMN/LOG", "1", "B"),
     ]
-    assert values(racks.day_end_snapshots(history(spark, rows)), "snapshot_date seq bms_id soc state", "snapshot_date") == [
+    snapshots = racks.day_end_snapshots(history(spark, rows))
+    assert values(snapshots, "snapshot_date seq bms_id soc state", by="snapshot_date") == [
         (day(0), 1, "P", 40, "fault"),
         (day(1), 2, None, None, "standby"),
         (day(2), 2, None, None, "standby"),
@@ -188,7 +190,7 @@ def test_the_health_trend_has_one_point_per_day(spark):
 
 def test_the_ten_hottest_packs_are_ranked_once_each_with_ties_by_serial(spark):
     rows = [message(0, SLOT_1, {"bms_id": f"P{number:02}", "bms_temp": 40}) for number in reversed(range(12))]
-    rows += [message(time, SLOT_1, {"bms_id": "P11", "bms_temp": 41}, station) for time, station in [(9, "A"), (8, "B")]]
+    rows += [message(time, SLOT_1, {"bms_id": "P11", "bms_temp": 41}, name) for time, name in [(9, "A"), (8, "B")]]
     rows += [message(0, SLOT_1, {"bms_id": "Unknown", "bms_temp": 99})]
     assert values(packs.hottest_packs(history(spark, rows)), "heat_rank bms_id station_id peak_at", by="heat_rank") == [
         (1, "P11", "B", at(8)),

@@ -86,7 +86,9 @@ def test_a_day_prunes_folders_and_row_groups(spark, data, plan, output):
 
 
 @pytest.mark.parametrize("broadcast_up_to", [0, 10])
-@pytest.mark.parametrize(("name", "table"), [("battery_trace", "telemetry_history"), ("pack_timeline", "slot_readings")])
+@pytest.mark.parametrize(
+    ("name", "table"), [("battery_trace", "telemetry_history"), ("pack_timeline", "slot_readings")]
+)
 def test_days_without_requests_are_not_opened(spark, data, tmp_path, monkeypatch, name, table, broadcast_up_to):
     monkeypatch.setattr(history, "BROADCAST_STATION_DAYS", broadcast_up_to)
     sinks.append_days(spark.read.parquet(f"{data.folder}/{table}.parquet"), f"{tmp_path}/{table}.parquet")

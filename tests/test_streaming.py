@@ -274,8 +274,8 @@ def test_the_logger_status_holds_counts_energy_and_uptime_across_restarts(spark,
 def test_the_uptime_logger_remembers_the_last_usable_heartbeat_that_arrived(spark, feed, output):
     start, two_kw = ingest.start_uptime_logger, message(0, METER, {"p_total": 2000})
     feed(start, two_kw, message(99, HEARTBEAT, {"uptime": 5400.9}))
-    unusable = [message(0, HEARTBEAT, {"uptime": "x"}), message(0, HEARTBEAT, "[1]"), message(0, METER, {"p_total": None})]
-    feed(start, *unusable, two_kw, message(0, HEARTBEAT, {}), two_kw)
+    unusable = [message(0, HEARTBEAT, {"uptime": "x"}), message(0, HEARTBEAT, "[1]")]
+    feed(start, *unusable, message(0, METER, {"p_total": None}), two_kw, message(0, HEARTBEAT, {}), two_kw)
     stored = values(tables.read_history(spark, f"{output}/history").where(f"topic = '{METER}'"), "payload")
     assert [json.loads(text).get("sw_calculated_energy") for text in stored] == [0, None, 3, 0]
 
@@ -289,8 +289,9 @@ def test_a_logger_keeps_odd_values_beside_a_stale_total(spark, feed, output, sta
 
 
 def test_the_latest_state_goes_by_time_and_then_by_arrival(spark, feed, output):
-    feed(live.start_latest_state, message(5, METER, "1"), message(5, "SMN/DCU/1/SLOT/3", "2"), message(5, "SMN/LOG", "3"))
-    feed(live.start_latest_state, message(4, METER, "4"), message(5, "SMN/DCU/1/SLOT/03", "5"), message(6, METER, "{"))
+    start = live.start_latest_state
+    feed(start, message(5, METER, "1"), message(5, "SMN/DCU/1/SLOT/3", "2"), message(5, "SMN/LOG", "3"))
+    feed(start, message(4, METER, "4"), message(5, "SMN/DCU/1/SLOT/03", "5"), message(6, METER, "{"))
     state = VersionedTable(spark, f"{output}/latest_state").read()
     assert values(state, "state_key payload") == [("edu", "1"), ("1_3", "5")]
 
@@ -328,8 +329,8 @@ def test_a_sample_lies_in_five_windows_that_exclude_their_end(spark, feed, outpu
 
 def test_pack_days_count_copies_and_keep_a_null_last_health(spark, tmp_path, output):
     late = reading(5, "P", soc=80, soh=99, instantaneous_slot_efficiency=93, seq=3)
-    batches = [[reading(DAY - 1e-6, "P", soc=50, instantaneous_slot_efficiency=90), reading(DAY, "P", soh=97)], [late] * 2]
-    for number, rows in enumerate(batches):
+    on_time = [reading(DAY - 1e-6, "P", soc=50, instantaneous_slot_efficiency=90), reading(DAY, "P", soh=97)]
+    for number, rows in enumerate([on_time, [late] * 2]):
         save(tmp_path / "in" / f"{number}.parquet", rows, schemas.SLOT_READINGS)
         stream = tables.follow(spark, str(tmp_path / "in"), schemas.SLOT_READINGS)
         summaries.start_pack_daily_stats(stream, output).awaitTermination()

@@ -180,7 +180,8 @@ def write_keys(messages: DataFrame, keys: Sequence[str], where: Column) -> DataF
     extended = _extended(F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}))
     repeats = F.expr("size(array_distinct(_keys)) < size(_keys)")
     member = "substring(_extended, _bounds[i] + 1, _bounds[i + 1] - _bounds[i] - 1)"
-    last_ones = f"transform(_keys, (key, i) -> if(array_contains(slice(_keys, i + 2, size(_keys)), key), null, {member}))"
+    comes_again = "array_contains(slice(_keys, i + 2, size(_keys)), key)"
+    last_ones = f"transform(_keys, (key, i) -> if({comes_again}, null, {member}))"
     unique = F.expr(f"nvl2(_bounds, concat('{{', array_join({last_ones}, ','), '}}'), _extended)")
     return (
         messages.withColumn("_extended", F.when(where, extended))

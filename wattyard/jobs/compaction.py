@@ -42,7 +42,8 @@ def compact(spark: SparkSession, path: str, recent_days: int = RECENT_DAYS) -> D
         sinks.append_days(thin(tables.read_folders(spark, due, schemas.HISTORY)), draft.path)
         draft.publish_text(journal.COMPLETE, "")
         thinned = journal.days(draft)
-        sinks.replace_days(tables.read_folders(spark, [f"{draft.path}/{day}" for day in thinned], schemas.HISTORY), path)
+        journaled = tables.read_folders(spark, [f"{draft.path}/{day}" for day in thinned], schemas.HISTORY)
+        sinks.replace_days(journaled, path)
         for day in map(table.child, thinned):
             day.publish_text(journal.seal(day), "")
     for earlier in unfinished:

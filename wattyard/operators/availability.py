@@ -24,7 +24,7 @@ def _held_by_day(walked: DataFrame, hold: int) -> DataFrame:
     end = start + F.least(until_following(), F.lit(hold))
     midnight = F.unix_micros(clock.period_start("created_at", clock.DAY)) + clock.DAY
     parts = [
-        F.struct(F.date_add(clock.utc_date(), later).alias("event_date"), since.alias("start_us"), until.alias("end_us"))
+        F.struct((clock.utc_date() + later).alias("event_date"), since.alias("start_us"), until.alias("end_us"))
         for later, since, until in [(0, start, F.least(end, midnight)), (1, midnight, end)]
     ]
     return walked.select("*", F.inline(F.array(*parts))).where("start_us < end_us")

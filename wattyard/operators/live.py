@@ -105,7 +105,7 @@ def _grid(history: DataFrame, layout: DataFrame, message_key: Column, slot_key:
         latest(keyed, ["station_id", "key"])
         .select("station_id", "payload", F.isnotnull("key").alias("heard"), F.inline(unfolded))
         .groupBy("station_id", "key")
-        .agg(F.max("payload").alias("payload"), F.bool_or("heard").alias("heard"), F.collect_list("slot").alias("slots"))
+        .agg(F.max("payload").alias("payload"), F.max("heard").alias("heard"), F.collect_list("slot").alias("slots"))
         .select("station_id", "payload", "heard", F.inline("slots"))
     )
     shown = payload.extract(cells, **{name: F.when(F.col("heard"), value) for name, value in fields.items()})

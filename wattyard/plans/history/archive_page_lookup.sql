@@ -10,7 +10,8 @@ counted AS (
         SELECT station_id, event_date AS target_date, count(*) AS n FROM history WHERE kind = 'edu' GROUP BY ALL
     ) AS m USING (station_id, target_date)
     LEFT JOIN (
-        SELECT station_id, event_date AS target_date, count(*) AS n, count(DISTINCT bms_id) FILTER (valid_pack) AS packs,
+        SELECT station_id, event_date AS target_date, count(*) AS n,
+               count(DISTINCT bms_id) FILTER (valid_pack) AS packs,
                first(bms_id ORDER BY us, seq) FILTER (valid_pack) AS first_pack
         FROM readings GROUP BY ALL
     ) AS r USING (station_id, target_date)

@@ -87,7 +87,7 @@ class VersionedTable:
             self._publish(version, rows.schema, {_WHOLE: name})
 
     def replace_parts(self, rows: DataFrame, part: Column, replaced: Collection[str], version: int) -> None:
-        """Put ``rows`` in place of the ``replaced`` parts, each in the ``part`` that it names. Others are not rewritten."""
+        """Put ``rows`` in place of the ``replaced`` parts, each in its ``part``. Others are not rewritten."""
         if not self._is_new(version):
             return
         name = self._folder.reserve(f"v{version}")
