@@ -76,7 +76,7 @@ def rank_sessions(points: DataFrame, usual: DataFrame, store: Store = materializ
         .withColumns({"anomaly_score": worst["score"], "main_signal": F.when(worst["score"] > 0, worst["signal"])})
     )
     # The fleet is one huge key, which the scan cuts up. It orders by integers, and these two hold a score exactly.
-    exponent = F.expr("coalesce(floor(least(log2(anomaly_score), 2000)), -2000)")
+    exponent = F.expr("floor(least(coalesce(log2(anomaly_score), -2000), 2000))")
     mantissa = (F.try_divide("anomaly_score", F.pow(2, exponent)) * 2.0**54).try_cast("bigint")
     place = {"scope": F.lit("fleet"), "by_exponent": -exponent, "by_mantissa": -F.coalesce(mantissa, F.lit(0))}
     ranked = scan(

@@ -57,9 +57,10 @@ class Folder:
         self._storage.mkdirs(self._root)
         for name in draft.data_files():
             time.sleep(0.002)
-            self._storage.setTimes(draft._entry(name), time.time_ns() // 1_000_000, -1)
-            if not self._storage.rename(draft._entry(name), self._entry(name)):
-                raise OSError(f"could not publish {self.path}/{name}")
+            now_ms = time.time_ns() // 1_000_000
+            self._storage.setTimes(draft._entry(name), now_ms, -1)
+            if not self._storage.rename(draft._entry(name), self._entry(f"{now_ms}-{name}")):
+                raise OSError(f"could not publish {name} in {self.path}")
 
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._entry(name))
