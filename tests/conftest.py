@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On tiny tables most of the time goes into building and compiling plans, which these two shorten.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and not a whole hour, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

@@ -72,7 +72,8 @@ def test_a_service_that_is_killed_within_a_batch_resumes_exactly(spark, awkward_
                 with power_cut(Folder, "publish_text", after=True):
                     run()
             if number == 2 and name in APPENDING:
-                with power_cut(sinks, "append_days", after=True):
+                append = "append_in_order" if name == "stream_redelivery_filter" else "append_days"
+                with power_cut(sinks, append, after=True):
                     run()
             run()
 
