@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows
 from wattyard import session
 from wattyard.functions import clock
 from wattyard.jobs import ingest
-from wattyard.sources import database, landing, replay, sinks, tables
+from wattyard.sources import database, landing, replay, schemas, sinks, tables
 from wattyard.sources.files import Folder
 from wattyard.sources.versioned import VersionedTable
 
@@ -56,6 +56,14 @@ def test_reading_one_day_opens_no_other_day(spark, output):
     assert values(tables.read_history(spark, output, day(9)), "seq") == []
 
 
+def test_days_of_a_flat_table_are_read_by_time_and_a_missing_table_is_an_error(spark, output):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        tables.read_days(spark, output, [day(0)], schemas.HISTORY)
+    times = [-1e-6, 0, DAY, 3 * DAY - 1e-6, 3 * DAY]
+    history(spark, [message(time, METER, "{}") for time in times]).write.parquet(output)
+    assert values(tables.read_days(spark, output, [day(0), day(2)], schemas.HISTORY), "seq") == [2, 4]
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):

@@ -46,9 +46,8 @@ def read_folders(spark: SparkSession, paths: list[str], schema: StructType) -> D
 
 def read_days(spark: SparkSession, path: str, days: Collection[dt.date], schema: StructType) -> DataFrame:
     """Some days of a table. If it is stored by day, the files of the others are not even listed."""
-    table = Folder(spark, path)
-    stored = journal.day_paths(table)
-    if stored or not days or not table.data_files():
+    stored = journal.day_paths(Folder(spark, path))
+    if stored or not days:
         wanted = stored.keys() & {f"{journal.DAY}{day}" for day in days}
         return read_folders(spark, [stored[name] for name in sorted(wanted)], schema)
     # The time range is redundant, but lets Parquet skip row groups.
