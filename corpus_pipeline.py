@@ -9,7 +9,6 @@ none and, of rows that share one, all but that with the greatest text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattyard.llm import exact_dedup, jaccard, language, mixing, queries
 from wattyard.llm.frames import broadcast_if_small, one_row_per_id
