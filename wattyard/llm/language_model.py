@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.llm.frames import doc_id, held_out_flag, whole_text, workspace
-from wattyard.llm.ngram_counts import DELETED, KEPT, UNSEEN, CountedCorpus, Shard
-from wattyard.llm.text import tally
+from wattyard.llm.ngram_counts import DELETED, KEPT, UNSEEN, CountedCorpus, Shard, preceding
+from wattyard.llm.text import bounds, tally
 from wattyard.session import Scratch, materialize
 
 ORDER = 3
@@ -28,22 +28,30 @@ BUCKETS = 128
 #: Held-out tokens are counted by the logarithm of their likelihood ratio, in this many steps per unit from -50.
 _RATIO_STEPS, _LEAST_LOG_RATIO = 32, -50
 _ITERATIONS, _TOLERANCE = 1000, 1e-7
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 Estimate = tuple[np.ndarray, np.ndarray]
 
 
-def _estimates(shard: Shard, replies: pa.Table, order: int, roles: list[int], tokens: int) -> Iterator[Estimate]:
-    """For each order, every token's maximum-likelihood estimate and the bucket of its context."""
-    contexts = np.full(shard.edges[-1], tokens)
+def _estimates(
+    shard: Shard, replies: pa.Table, order: int, roles: list[int], tokens: int, only: int | None = None
+) -> Iterator[Estimate]:
+    """For each order, the maximum-likelihood estimate and the context's bucket for every token, or those of one role.
+
+    The estimates are those of the documents with the given ``roles``, which have that many ``tokens``.
+    """
+    edges = shard.edges if only is None else bounds(shard.lengths[shard.roles == only])
+    contexts = np.full(edges[-1], tokens)
     for n in range(1, order + 1):
-        counts = shard.counts(replies, n, roles)
+        counts = shard.counts(replies, n, roles, only)
         divisors = np.maximum(contexts, 1)
         yield counts / divisors, (2 * np.log2(divisors)).astype(np.uint8) + (contexts > 0)
         if n == 1:
-            # A shard's last token is an end, and there are as many starts as ends.
-            documents = counts[-1]
-        contexts = shard.before(counts, documents)
+            # The last token is an end, and there are as many starts as ends.
+            documents = counts[-1:]
+        contexts = preceding(counts, edges, documents)
 
 
 def _interpolate(estimates: Iterable[Estimate], weights: Sequence[np.ndarray], uniform: float) -> np.ndarray | float:
@@ -77,9 +85,7 @@ def learn_weights(scratch: Scratch, corpus: CountedCorpus, order: int) -> list[n
     weights: list[np.ndarray] = []
 
     def deleted_tokens(shard: Shard, replies: pa.Table) -> dict:
-        deleted = np.repeat(shard.roles == DELETED, shard.lengths)
-        found = _estimates(shard, replies, order, [KEPT], kept_tokens)
-        estimates, buckets = zip(*((estimate[deleted], bucket[deleted]) for estimate, bucket in found))
+        estimates, buckets = zip(*_estimates(shard, replies, order, [KEPT], kept_tokens, only=DELETED))
         return {"estimates": [np.array(estimates, np.float32).tobytes()], "buckets": [np.array(buckets).tobytes()]}
 
     def next_histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

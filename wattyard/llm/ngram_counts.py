@@ -26,6 +26,7 @@ from wattyard.llm.text import (
     count_between,
     extend_hashes,
     from_binary,
+    hash_order,
     hash_strings,
     run_starts,
     slices,
@@ -59,6 +60,13 @@ def _to_shards(batches: Iterator[pa.RecordBatch], schema: pa.Schema, shard_bytes
         yield pa.RecordBatch.from_pylist([row], schema)
 
 
+def preceding(values: np.ndarray, edges: np.ndarray, at_start: object) -> np.ndarray:
+    """For each token, the value of the one before it, or ``at_start`` if it is the first of a document."""
+    shifted = np.roll(values, 1)
+    shifted[edges[:-1]] = at_start
+    return shifted
+
+
 class Shard:
     """Some documents' tokens: their words, each document's followed by an end."""
 
@@ -70,27 +78,28 @@ class Shard:
         codes = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
         self._tokens = np.frombuffer(rows["vocabulary"][row].as_py(), np.uint64)[codes]
 
-    def before(self, values: np.ndarray, at_start: object) -> np.ndarray:
-        """For each token, the value of the one before it, or ``at_start`` if it is a document's first."""
-        shifted = np.roll(values, 1)
-        shifted[self.edges[:-1]] = at_start
-        return shifted
-
     def hashes(self, order: int) -> np.ndarray:
         """The hash of the n-gram that ends in each token, padded with starts."""
         hashes = self._tokens
         for _ in range(1, order):
-            hashes = extend_hashes(self.before(hashes, _START), self._tokens)
+            hashes = extend_hashes(preceding(hashes, self.edges, _START), self._tokens)
         return hashes >> np.uint64(2)
 
-    def counts(self, replies: pa.Table, order: int, roles: list[int]) -> np.ndarray:
-        """How often the documents with these ``roles`` have the n-gram that ends in each token."""
+    def counts(self, replies: pa.Table, order: int, roles: list[int], only: int | None = None) -> np.ndarray:
+        """How often the documents with these ``roles`` have the n-gram that ends in each token.
+
+        With ``only``, just the tokens of the documents with that role are looked up.
+        """
         totals = _decode(replies.filter(pc.equal(replies["order"], order)).sort_by("range"))
         totals = sum(totals[:, role] for role in roles)
         hashes = self.hashes(order)
-        by_hash = np.argsort(hashes)
-        counts = np.empty(len(hashes), np.int64)
-        counts[by_hash] = np.repeat(totals, np.diff(run_starts(hashes[by_hash]), append=len(hashes)))
+        wanted = hashes if only is None else hashes[np.repeat(self.roles == only, self.lengths)]
+        by_hash, counts = hash_order(wanted), np.empty(len(wanted), np.int64)
+        if only is None:
+            counts[by_hash] = np.repeat(totals, np.diff(run_starts(hashes[by_hash]), append=len(hashes)))
+        else:
+            hashes.sort()
+            counts[by_hash] = totals[np.searchsorted(hashes[run_starts(hashes)], wanted[by_hash])]
         return counts
 
 
@@ -125,7 +134,7 @@ def _requests(shard: Shard, order: int, ranges: int) -> pa.RecordBatch:
 def _replies(requests: pa.Table) -> pa.Table:
     """The totals for one range's requests. Its first row has the number of distinct n-grams ``seen`` in training."""
     hashes, counts = from_binary(requests["hashes"], np.uint64), _decode(requests)
-    by_hash = np.argsort(hashes)
+    by_hash = hash_order(hashes)
     runs = np.append(run_starts(hashes[by_hash]), len(hashes))
     occurs = np.zeros(len(runs) - 1, bool)
     for column in counts.T:

@@ -80,6 +80,19 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The positions of hashes in ascending order, several times faster than by ``argsort``.
+
+    A plain sort with the positions in the lowest bits leaves almost nothing for a merge sort to put right.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    nearly = hashes[order]
+    return order if (nearly[1:] >= nearly[:-1]).all() else order[np.argsort(nearly, kind="stable")]
+
+
 def extend_hashes(prefixes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of sequences, from those of all but their last item and those of the last."""
     mixed = prefixes * np.uint64(0x9E3779B97F4A7C15) + following
