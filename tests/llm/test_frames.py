@@ -2,6 +2,7 @@
 
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -24,6 +25,11 @@ def test_slices_keep_every_word_of_every_text(texts, max_bytes):
     assert found == [split(each) for each in texts] and counts == [len(each) for each in found]
 
 
+@given(st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_put_in_order_even_if_they_differ_only_in_their_lowest_bits(hashes):
+    assert [hashes[position] for position in text.hash_order(np.array(hashes, np.uint64))] == sorted(hashes)
+
+
 def test_a_hot_key_is_joined_in_several_tasks_without_losing_a_row(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 2000, null, id % 500) as key")
     sizes = rows.groupBy("key").count()
