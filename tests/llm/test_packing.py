@@ -14,7 +14,7 @@ from tests.building import records, values
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from wattyard.llm import packing, queries, tokens
 
-FRAGMENTS = [*" \n\t\x0b\x1c\u00a0.,!'-7aZßÉÿªµİΣ\u0301\u030c🔋", "J", "'s", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*" \n\t\x0b\x1c\u00a0.,!$'-7aZßÉÿªµİΣ\u0301\u030c🔋", "J", "'s", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def ids(packed):
@@ -37,7 +37,7 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     @settings(max_examples=500, deadline=None)
     @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
     def agree(text):
-        assert ids(encode(text.encode())) == tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids(*encode(pa.array([text]))) == tokenizer.encode(text, add_special_tokens=False).ids
 
     agree()
 

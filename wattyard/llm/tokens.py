@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
@@ -12,14 +13,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from wattyard.llm.frames import arrow_schema, doc_id, whole_text
-from wattyard.llm.text import slices
+from wattyard.llm.text import Words, slices, utf8
 
 ID_BYTES = 4
-#: The most words whose ids a task remembers, and the longest such word in bytes.
-CACHED_WORDS, CACHED_WORD_BYTES = 700_000, 64
+#: About the most words whose ids a task remembers, and the longest such word.
+CACHED_WORDS, CACHED_WORD_LENGTH = 700_000, 64
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
-_STOPS = ".,:;!?"
+#: Signs that are tokenized apart from the letters before them.
+_STOPS = '.,:;!?"#$%&*)]'
 _PROBES = (
     f"One  two,\tTHREE!!\n\n {_LATIN_LETTERS}{_STOPS} it's 1984\x0b\x0c\r",
     " ".join(f"{letter}a{letter}{stop}" for letter, stop in zip(_LATIN_LETTERS, _STOPS * len(_LATIN_LETTERS))),
@@ -36,36 +38,40 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _WordIds(dict):
-    """The ids of words, for a tokenizer that ignores case and white space. Each word is worked out only once."""
+    """The ids of words, for a tokenizer that ignores case and white space. Each word is worked out only once.
+
+    Plain letters go straight to its model, since normalising and splitting take most of a tokenizer's time.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = {ord(letter): split(letter)[0][0] for letter in _LATIN_LETTERS}
-
-    def __missing__(self, raw: bytes) -> bytes:
-        word = raw.decode()
-        letters = word.rstrip(_STOPS)
-        if not letters or letters.strip(_LATIN_LETTERS):
-            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        elif word != letters.lower():
-            ids = self[letters.lower().encode()] + self[word[len(letters) :].encode()]
+        self._spelling = {ord(letter): split(letter.lower())[0][0] for letter in _LATIN_LETTERS}
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha() and word.isascii():
+            ids = _packed([token.id for token in self._merge(word)]) if word.islower() else self[word.lower()]
+        elif (letters := word.rstrip(_STOPS)) != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
+        elif not word.strip(_LATIN_LETTERS):
+            ids = _packed([token.id for token in self._merge(word.translate(self._spelling))])
         else:
-            # Plain letters need neither normalising nor splitting, which take most of the tokenizer's time.
-            spelled = word if word.isascii() else word.translate(self._spelling)
-            ids = _packed([token.id for token in self._model.tokenize(spelled)])
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(raw) <= CACHED_WORD_BYTES:
-            self[raw] = ids
+            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(word) <= CACHED_WORD_LENGTH:
+            self[word] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        words = Words(texts)
+        by_code = list(map(self.__getitem__, words.vocabulary.to_numpy(zero_copy_only=False)))
+        ids, edges = utf8(pa.array(by_code, pa.large_binary()).take(words.codes))
+        return [ids[start:end].tobytes() for start, end in pairwise(edges[words.edges])]
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 to little-endian 32-bit ids, for the JSON ``definition`` of a tokenizer.
+def text_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+    """A function from texts to their little-endian 32-bit ids, for the JSON ``definition`` of a tokenizer.
 
     It goes word by word, which is about ten times as fast, if that reproduces the tokenizer on the probes.
     """
@@ -73,13 +79,13 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_whole(text: bytes) -> bytes:
-        return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+    def encode_whole(texts: pa.Array) -> list[bytes]:
+        return [_packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
 
     if tokenizer.pre_tokenizer is None:
         return encode_whole
-    by_word = _WordIds(tokenizer).encode
-    return by_word if all(by_word(probe) == encode_whole(probe) for probe in map(str.encode, _PROBES)) else encode_whole
+    by_word, probes = _WordIds(tokenizer).encode, pa.array(_PROBES)
+    return by_word if by_word(probes) == encode_whole(probes) else encode_whole
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int = 0) -> DataFrame:
@@ -99,8 +105,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
         for batch in slices(batches):
             encode = encode or text_encoder(definition.value)
             rows = []
-            for document, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.large_binary()).to_pylist()):
-                ids = encode(text) + end
+            for document, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                ids += end
                 for number, at in enumerate(range(0, len(ids), step)):
                     piece = ids[at : at + step]
                     rows.append((document, number, at // ID_BYTES, len(piece) // ID_BYTES, piece))
