@@ -30,7 +30,8 @@ def fewest_bins(lengths, capacity, loads=()):
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
-def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
+def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 100)
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file(name))
     encode = tokens.text_encoder(tokenizer.to_str())
 

@@ -16,7 +16,7 @@ from wattyard.llm.frames import arrow_schema, doc_id, whole_text
 from wattyard.llm.text import Words, slices, utf8
 
 ID_BYTES = 4
-#: About the most words whose ids a task remembers, and the longest such word.
+#: About the most words whose ids a worker remembers, and the longest such word.
 CACHED_WORDS, CACHED_WORD_LENGTH = 700_000, 64
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
@@ -63,7 +63,9 @@ class _WordIds(dict):
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if len(self) > CACHED_WORDS:
-            self.clear()
+            # Frequent words are seen early, so the newest make room.
+            while len(self) > 0.75 * CACHED_WORDS:
+                self.popitem()
         words = Words(texts)
         by_code = list(map(self.__getitem__, words.vocabulary.to_numpy(zero_copy_only=False)))
         ids, edges = utf8(pa.array(by_code, pa.large_binary()).take(words.codes))
@@ -97,13 +99,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     """
     if max_tokens < 1:
         raise ValueError("a piece must have room for a token")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A worker keeps its copy of a broadcast value between tasks, and with it the encoder and the words it knows.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
     schema, end, step = arrow_schema(_PIECES), _packed([end_id]), max_tokens * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
+        kept = per_worker.value
+        encode = kept["encode"] = kept.get("encode") or text_encoder(kept["definition"])
         for batch in slices(batches):
-            encode = encode or text_encoder(definition.value)
             rows = []
             for document, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                 ids += end
