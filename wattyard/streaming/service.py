@@ -28,8 +28,9 @@ _log = logging.getLogger(__name__)
 
 #: The order of the rows of :func:`resumed`: what was carried over, and then the batch as it arrived.
 RESUMED_ORDER = ("fresh", "seq")
-#: The setting for the number of station buckets in a new table. About 500 stations per bucket work well.
-BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.wattyard.stationBuckets", 16
+#: The setting for the number of station buckets in a new table. Without it, the first batch's stations decide.
+BUCKETS_SETTING = "spark.wattyard.stationBuckets"
+STATIONS_PER_BUCKET, MIN_BUCKETS = 500, 4
 
 View = Callable[[DataFrame], DataFrame]
 
@@ -62,8 +63,12 @@ def part_name(table: VersionedTable, rows: DataFrame) -> Column:
 
     A table keeps the number of buckets that it was begun with.
     """
-    stored = [part.partition("_")[0].partition("of")[2] for part in table.parts()[:1]]
-    buckets = int(stored[0] if stored else rows.sparkSession.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    if stored := table.parts():
+        buckets = int(stored[0].partition("_")[0].partition("of")[2])
+    elif chosen := rows.sparkSession.conf.get(BUCKETS_SETTING, None):
+        buckets = int(chosen)
+    else:
+        buckets = max(MIN_BUCKETS, rows.select("station_id").distinct().count() // STATIONS_PER_BUCKET)
     bucket = F.expr(f"concat(pmod(hash(station_id), {buckets}), 'of{buckets}')")
     return F.concat_ws("_", bucket, F.col("event_date").cast("string")) if "event_date" in rows.columns else bucket
 
@@ -163,10 +168,12 @@ def start_carrying(
             rows, path = result.appended[name], f"{output}/{name}"
             (result.append or sinks.append_days)(sinks.not_stored(rows, path) if retried else rows, path)
 
+        def refresh(view: str) -> None:
+            view_tables[view].replace(views[view](state.read()), number)
+
         with cached(result.shared):
             state.replace(result.carried.select(*nothing.columns), number)
-            side_by_side(spark, *(partial(store, name) for name in result.appended))
-        for view, table in view_tables.items():
-            table.replace(views[view](state.read()), number)
+            appends = [partial(store, name) for name in result.appended]
+            side_by_side(spark, *appends, *(partial(refresh, view) for view in views))
 
     return start_batches(stream, output, every, process)
