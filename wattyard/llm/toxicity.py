@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from wattyard.llm.block_max import BlockMaxIndex
 from wattyard.llm.calibration import fit_isotonic
-from wattyard.llm.frames import binary_labels, describe_texts, doc_id, held_out_flag, whole_text, workspace
+from wattyard.llm.frames import (
+    binary_labels,
+    describe_texts,
+    doc_id,
+    held_out_flag,
+    shuffle_partitions,
+    whole_text,
+    workspace,
+)
 from wattyard.llm.sketches import shingle_sets
 from wattyard.llm.text import Words, as_lists, bounds, letters_only, slices, tally
 from wattyard.session import Scratch, materialize
@@ -233,6 +241,8 @@ def score_toxicity(
     def spelled(terms: pa.Array) -> pa.Array:
         return as_lists(vocabulary.take(terms.flatten()), pc.list_value_length(terms).to_numpy())
 
-    voted = vectors.withColumn("vote", full.vote(neighbours)).withColumn("score", calibrated("vote.raw"))
+    # Term counts take so few bytes that a task would otherwise get millions of rows to search for.
+    spread = vectors.repartition(shuffle_partitions(docs.sparkSession))
+    voted = spread.withColumn("vote", full.vote(neighbours)).withColumn("score", calibrated("vote.raw"))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return voted.select("doc_id", "held_out", "score", predicted, "vote.evidence", spelled("terms").alias("terms"))
