@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_fleet
 from wattyard.operators import ordered
-from wattyard.session import QUICK_PLANNING
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +17,6 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(map=QUICK_PLANNING)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and not a whole hour, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
