@@ -1,8 +1,9 @@
 """The parity-sketch join against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -14,10 +15,20 @@ from tests.llm.corpus import documents, lowered_words, prose, split, texts_by_id
 from wattyard.llm import jaccard, sketches
 
 
-def all_pairs(texts, width, percent):
+def shingled(texts, width):
     sets = {}
     for number, words in ((number, lowered_words(text)) for number, text in texts.items() if number is not None):
         sets[number] = {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} - {()}
+    return sets
+
+
+def all_links(sets, percent):
+    overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
+    return {(a, b): shared / either for a, b, shared, either in overlaps if shared and 100 * shared >= percent * either}
+
+
+def all_pairs(texts, width, percent):
+    sets = shingled(texts, width)
     component = {number: number for number in sets}
     for a, b in combinations(sets, 2):
         shared = len(sets[a] & sets[b])
@@ -60,6 +71,23 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, width, percent, p
     assert 30 < len({component for *_, component in found}) < len(found) - 100
 
 
+def test_the_join_has_the_links_of_all_pairs_without_expanding_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE", 16)
+    texts = families_of_copies()
+    docs = documents(spark, with_odd_rows(texts + texts[:40]))
+    members, links = jaccard.similarity_join(docs, 3, 0.9)
+    sets = shingled(texts_by_id(docs), 3)
+    expected = all_links(sets, 90)
+    first = {number: number for number in sets} | {b: a for (a, b), same in reversed(expected.items()) if same == 1}
+    degrees = Counter(chain.from_iterable(expected))
+    assert values(members, "doc_id n_shingles class_id n_links", by="doc_id") == [
+        (number, len(sets[number]), first[number], degrees[number]) for number in sorted(sets)
+    ]
+    between_classes = {(*sorted((first[a], first[b])), share) for (a, b), share in expected.items() if share < 1}
+    assert sorted(map(tuple, links.collect())) == sorted(between_classes)
+    assert 100 < len(between_classes) < len(expected)
+
+
 def test_a_tie_with_the_threshold_links_across_size_bands(spark):
     sizes = [("a", 70), ("a", 63), ("b", 70), ("b", 62)]
     texts = [" ".join(f"{group}{n}" for n in range(size)) for group, size in sizes]
@@ -80,3 +108,7 @@ def test_similar_sets_share_more_keys_than_either_can_spare(hashes, only_first,
 
 def test_no_documents(spark):
     assert jaccard.near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_no_documents_have_no_links(spark):
+    assert [table.collect() for table in jaccard.similarity_join(documents(spark, []))] == [[], []]

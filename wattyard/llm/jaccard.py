@@ -1,4 +1,4 @@
-"""Groups of near duplicates, from an exact Jaccard join of word shingles by parity sketches.
+"""An exact Jaccard join of word shingles by parity sketches, and the groups of near duplicates that it gives.
 
 1. Documents with equal sets are reduced to one.
 2. Each sketch is cut into blocks by its size band (see ``sketches``). Documents with an equal block share a
@@ -7,11 +7,15 @@
    with as many checks as it has members.
 4. Where a bucket still holds several groups, more and more of its members are compared with the rest, by Hamming
    distance and then exactly, until none is left. Only pairs that are already connected are skipped.
+
+:func:`near_duplicates` takes all four steps. :func:`similarity_join` needs every link and not just the groups, so
+after the second step it compares each bucket's members in one sweep.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,10 +62,10 @@ def _crowded_buckets(scratch: Scratch, profiles: DataFrame) -> DataFrame:
 
 
 def _stars(scratch: Scratch, members: DataFrame) -> DataFrame:
-    """The ``members`` that are not alone in a bucket, each with the bucket's ``centre``."""
+    """The ``members`` that are not alone in a bucket, each with the bucket's ``centre`` and ``size``."""
     centre = F.max_by("doc_id", F.struct("reach", F.bitwise_not("doc_id"))).alias("centre")
     centres = scratch.table(members.groupBy("key").agg(centre, F.count("*").alias("size")).where("size > 1"), "centres")
-    return HotKeys(centres, "key", "size").join(members, centres, spread_by="doc_id").select("key", "doc_id", "centre")
+    return HotKeys(centres, "key", "size").join(members.select("key", "doc_id"), centres, spread_by="doc_id")
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
@@ -88,14 +92,18 @@ class _Linker:
         return f"({difference}) * {self._slack.denominator}L <= (a_n + b_n) * {self._slack.numerator}L"
 
     def _passing(self, pairs: DataFrame, column: str, difference: str) -> DataFrame:
-        """The pairs whose ``difference`` by one column of the sets is small enough. Only ``a`` can be hot."""
-        pairs = self._scratch.table(pairs, "pairs")
+        """The pairs whose ``difference`` by one column of the sets is small enough, with the ``similarity`` it gives.
+
+        No ``b`` is in more pairs than its buckets have probes, so only ``a`` can be hot.
+        """
+        pairs = self._scratch.table(pairs.select("a", "b"), "pairs")
         if pairs.isEmpty():
-            return pairs
+            return pairs.selectExpr("a", "b", "double(null) as similarity")
         sets = self._sets.select("doc_id", "n", column)
         first, second = (sets.toDF(side, f"{side}_n", f"{side}_{column}") for side in "ab")
         both = HotKeys(pairs.groupBy("a").count(), "a", "count").join(pairs.join(second, "b"), first, spread_by="b")
-        return both.where(self._within_reach(difference)).select("a", "b")
+        passing = both.withColumn("difference", F.expr(difference)).where(self._within_reach("difference"))
+        return passing.selectExpr("a", "b", "(a_n + b_n - difference) / (a_n + b_n + difference) as similarity")
 
     def _by_sketch(self, pairs: DataFrame) -> DataFrame:
         width = "least(size(a_sketch), size(b_sketch))"
@@ -104,9 +112,11 @@ class _Linker:
         hamming = f"aggregate(sequence(0, {width} - 1), 0, (bits, i) -> bits + {differing})"
         return self._passing(pairs, "sketch", hamming)
 
+    def _by_set(self, pairs: DataFrame) -> DataFrame:
+        return self._passing(pairs, "shingles", "a_n + b_n - 2 * size(array_intersect(a_shingles, b_shingles))")
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        exact = self._passing(pairs, "shingles", "a_n + b_n - 2 * size(array_intersect(a_shingles, b_shingles))")
-        return self._scratch.table(exact, "links")
+        return self._scratch.table(self._by_set(pairs).select("a", "b"), "links")
 
     def _probed_pairs(self, members: DataFrame) -> DataFrame:
         """Each ``probe`` with the members of its bucket in other components, if their short sketches are close."""
@@ -129,6 +139,11 @@ class _Linker:
             .distinct()
         )
 
+    def links(self, stars: DataFrame) -> DataFrame:
+        """Every similar pair once, as ``a``, a greater ``b`` and their ``similarity``."""
+        members = stars.selectExpr("key", "doc_id", "size", "doc_id as component", "true as probe", "size as probes")
+        return self._by_set(self._by_sketch(self._probed_pairs(members)))
+
     def components(self, stars: DataFrame) -> DataFrame:
         """Each linked ``node`` with its ``component``, but for the least node of each."""
         waiting = stars.where("doc_id != centre")
@@ -154,41 +169,88 @@ class _Linker:
             waiting, quota = members.where("not probe").select("key", "doc_id"), quota * PROBES
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """Each document's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
-
-    A document's set has its distinct runs of ``shingle_words`` words, with A to Z in lower case, from a text of
-    any length. Fewer words are one shingle. Two documents are linked if the Jaccard similarity of their sets is
-    at least ``threshold``; a tie with it is a link. Shingles are compared by 64-bit hashes.
+class _Corpus:
+    """Documents as ``classes`` of equal sets, and the ``stars`` of buckets in which a ``linker`` finds their links.
 
-    A null text, or one without words, has an empty set and no links. Rows without an id are left out, and of
-    rows that share one, that with the greatest text counts. No rows give no rows.
+    A class has a ``size``, and is known by the least id in it, its ``node``.
     """
-    similar = Fraction(threshold).limit_denominator(1_000_000)
-    if not Fraction(1, 2) <= similar <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be from 0.5 to 1, and a shingle needs a word")
-    texts = one_row_per_id(docs.select(doc_id(), "text")).select("doc_id", whole_text())
-    with workspace(docs.sparkSession) as scratch:
+
+    def __init__(self, scratch: Scratch, docs: DataFrame, shingle_words: int, threshold: float):
+        similar = Fraction(threshold).limit_denominator(1_000_000)
+        if not Fraction(1, 2) <= similar <= 1 or shingle_words < 1:
+            raise ValueError("the threshold must be from 0.5 to 1, and a shingle needs a word")
+        texts = one_row_per_id(docs.select(doc_id(), "text")).select("doc_id", whole_text())
         profiles = describe_texts(
             texts, lambda some: sketches.describe_blocks(some, shingle_words, similar), sketches.BLOCK_COLUMNS
         )
         profiles = scratch.table(profiles, "profiles")
         equal = profiles.groupBy("set_digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("size"))
-        equal = scratch.table(equal, "equal")
-        by_set, documents = HotKeys(equal, "set_digest", "size"), profiles.select("doc_id", "n_shingles", "set_digest")
-        copies = by_set.join(documents, equal, spread_by="doc_id").where("doc_id != node").select("doc_id")
+        self.classes = scratch.table(equal, "equal")
+        self._by_set = HotKeys(self.classes, "set_digest", "size")
+        self._documents = profiles.select("doc_id", "n_shingles", "set_digest")
+        copies = self._with(self.classes).where("doc_id != node").select("doc_id")
         distinct = profiles.join(broadcast_if_small(scratch.table(copies, "copies")), "doc_id", "left_anti")
 
         members = scratch.table(_crowded_buckets(scratch, distinct), "members")
-        stars = scratch.table(_stars(scratch, members), "stars")
-        suspects = broadcast_if_small(scratch.table(stars.select("doc_id").distinct(), "suspects"))
+        self.stars = scratch.table(_stars(scratch, members), "stars")
+        suspects = broadcast_if_small(scratch.table(self.stars.select("doc_id").distinct(), "suspects"))
         sets = describe_texts(
             texts.join(suspects, "doc_id", "left_semi"),
             lambda some: sketches.describe_sets(some, shingle_words),
             sketches.SET_COLUMNS,
         )
-        labels = _Linker(scratch, scratch.table(sets, "sets"), similar).components(stars)
+        self.linker = _Linker(scratch, scratch.table(sets, "sets"), similar)
+
+    def _with(self, classes: DataFrame) -> DataFrame:
+        return self._by_set.join(self._documents, classes, spread_by="doc_id")
 
-        labelled = by_set.join(documents, equal.join(labels, "node", "left"), spread_by="doc_id")
+    def documents(self, facts: DataFrame) -> DataFrame:
+        """Each ``doc_id`` with its ``n_shingles``, its class, and the row of ``facts`` for that ``node``, if any."""
+        return self._with(self.classes.join(facts, "node", "left"))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+    """Each document's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
+
+    A document's set has its distinct runs of ``shingle_words`` words, with A to Z in lower case, from a text of
+    any length. Fewer words are one shingle. Two documents are linked if the Jaccard similarity of their sets is
+    at least ``threshold``; a tie with it is a link. Shingles are compared by 64-bit hashes.
+
+    A null text, or one without words, has an empty set and no links. Rows without an id are left out, and of
+    rows that share one, that with the greatest text counts. No rows give no rows.
+    """
+    with workspace(docs.sparkSession) as scratch:
+        corpus = _Corpus(scratch, docs, shingle_words, threshold)
+        labelled = corpus.documents(corpus.linker.components(corpus.stars))
         component = "if(n_shingles = 0, doc_id, coalesce(component, node)) as component_id"
         return materialize(labelled.selectExpr("doc_id", "n_shingles", component), "components")
+
+
+class Similarities(NamedTuple):
+    """All links among some documents. Those with equal sets form a class, whose least id stands for them."""
+
+    #: Each ``doc_id`` with its ``n_shingles``, its ``class_id`` and its ``n_links`` to other documents.
+    members: DataFrame
+    #: Each linked pair of classes, as ``a``, a greater ``b`` and their ``similarity``.
+    links: DataFrame
+
+
+def similarity_join(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> Similarities:
+    """Every link between documents, with sets, ties and odd rows as in :func:`near_duplicates`.
+
+    Copies are never expanded into pairs. But different texts that are all similar to each other have links in the
+    square of their number, so use :func:`near_duplicates` where the groups are enough.
+    """
+    with workspace(docs.sparkSession) as scratch:
+        corpus = _Corpus(scratch, docs, shingle_words, threshold)
+        links = materialize(corpus.linker.links(corpus.stars), "links")
+        ends = links.selectExpr("stack(2, a, b, b, a) as (node, partner)")
+        sizes = corpus.classes.selectExpr("node as partner", "size")
+        weighed = HotKeys(ends.groupBy("partner").count(), "partner", "count").join(ends, sizes, spread_by="node")
+        members = corpus.documents(weighed.groupBy("node").agg(F.sum("size").alias("partners"))).selectExpr(
+            "doc_id",
+            "n_shingles",
+            "if(n_shingles = 0, doc_id, node) as class_id",
+            "if(n_shingles = 0, 0, size - 1 + coalesce(partners, 0)) as n_links",
+        )
+        return Similarities(materialize(members, "members"), links)
