@@ -317,6 +317,31 @@ def test_the_live_views_drop_what_a_newer_message_no_longer_has(spark, feed, out
     assert shown(message(1, METER, {}), message(1, SLOT_1, {})) == [(0, "OFFLINE", 0, 2, 1, 0)]
 
 
+@pytest.mark.parametrize("missed", ["totals", "doubled"])
+def test_a_table_that_alone_missed_a_batch_gets_it_once(spark, feed, output, monkeypatch, missed):
+    def start(stream, to):
+        def merge(rows):
+            return rows.groupBy("station_id").sum("n").toDF("station_id", "n")
+
+        ones = stream.selectExpr("station_id", "1L as n")
+        return service.start_merging(ones, to, None, "totals", merge, doubled=lambda rows: merge(rows.union(rows)))
+
+    def publish_the_other(folder, name, text, publish=Folder.publish_text):
+        if folder.path.endswith(missed):
+            raise RuntimeError("power cut")
+        publish(folder, name, text)
+
+    fleet = [message(0, METER, {}, f"S{number}") for number in range(9)]
+    feed(start, *fleet)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(Folder, "publish_text", publish_the_other)
+        feed(start, *fleet[:2])
+    feed(start, fleet[0])
+    for name, factor in [("totals", 1), ("doubled", 2)]:
+        stored = VersionedTable(spark, f"{output}/{name}").read()
+        assert values(stored, "n", by="station_id") == [factor * n for n in [3, 2] + [1] * 7]
+
+
 def test_a_sample_lies_in_five_windows_that_exclude_their_end(spark, feed, output):
     feed(summaries.start_load_windows, message(60, METER, {"p_total": 1000}), message(61, METER, {}))
     feed(summaries.start_load_windows, message(60 - 1e-6, METER, {"active_load": 3000}))

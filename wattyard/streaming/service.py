@@ -11,7 +11,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -58,19 +58,36 @@ def start_batches(
     return writer(stream, output, every).foreachBatch(run).start()
 
 
+def _bucket_count(stored: Iterable[VersionedTable], rows: DataFrame) -> int:
+    """The number of station buckets that some tables were begun with, or else one that suits these first rows."""
+    for table in stored:
+        if parts := table.parts():
+            return int(parts[0].partition("_")[0].partition("of")[2])
+    if chosen := rows.sparkSession.conf.get(BUCKETS_SETTING, None):
+        return int(chosen)
+    return max(MIN_BUCKETS, rows.select("station_id").distinct().count() // STATIONS_PER_BUCKET)
+
+
+def _part(rows: DataFrame, buckets: int) -> Column:
+    bucket = F.expr(f"concat(pmod(hash(station_id), {buckets}), 'of{buckets}')")
+    return F.concat_ws("_", bucket, F.col("event_date").cast("string")) if "event_date" in rows.columns else bucket
+
+
+def _by_bucket(rows: DataFrame, buckets: int, touched: int) -> DataFrame:
+    """The rows shuffled by station, so that all later steps by station and the write by bucket need no shuffle.
+
+    Buckets use the hash that Spark partitions by, so a number of tasks that divides theirs keeps each one whole.
+    """
+    tasks = next((count for count in range(max(1, touched), buckets) if buckets % count == 0), buckets)
+    return rows.repartition(tasks, "station_id")
+
+
 def part_name(table: VersionedTable, rows: DataFrame) -> Column:
     """The part of a table that each row belongs in, such as ``3of16``, or ``3of16_2024-03-04`` if it has a day.
 
     A table keeps the number of buckets that it was begun with.
     """
-    if stored := table.parts():
-        buckets = int(stored[0].partition("_")[0].partition("of")[2])
-    elif chosen := rows.sparkSession.conf.get(BUCKETS_SETTING, None):
-        buckets = int(chosen)
-    else:
-        buckets = max(MIN_BUCKETS, rows.select("station_id").distinct().count() // STATIONS_PER_BUCKET)
-    bucket = F.expr(f"concat(pmod(hash(station_id), {buckets}), 'of{buckets}')")
-    return F.concat_ws("_", bucket, F.col("event_date").cast("string")) if "event_date" in rows.columns else bucket
+    return _part(rows, _bucket_count([table], rows))
 
 
 def parts_in(rows: DataFrame, part: Column) -> set[str]:
@@ -85,20 +102,27 @@ def start_merging(
 
     ``merge`` combines rows with the same key into one row with the same columns. The key includes the station,
     and ``event_date`` if there is one. A view must treat each station by itself.
+
+    All tables are written at the same time, from the batch and the version of ``name`` before it. So a retried
+    batch gives the same rows to the tables that missed it, whichever were published before the stop.
     """
     spark = partials.sparkSession
-    table = VersionedTable(spark, f"{output}/{name}")
-    view_tables = {view: VersionedTable(spark, f"{output}/{view}") for view in views}
+    kept = {each: VersionedTable(spark, f"{output}/{each}") for each in (name, *views)}
 
     def process(changes: DataFrame, number: int) -> None:
-        part = part_name(table, changes)
+        buckets = _bucket_count(kept.values(), changes)
+        part = _part(changes, buckets)
         touched = parts_in(changes, part)
-        table.replace_parts(merge(table.read(touched, like=changes).unionByName(changes)), part, touched, number)
+        old_and_new = kept[name].read(touched, before=number, like=changes).unionByName(changes)
+
+        def store() -> None:
+            kept[name].replace_parts(merge(old_and_new), part, touched, number)
 
         def refresh(view: str) -> None:
-            view_tables[view].replace_parts(views[view](table.read(touched)), part, touched, number)
+            shown = views[view](merge(_by_bucket(old_and_new, buckets, len(touched))))
+            kept[view].replace_parts(shown, part, touched, number, gathered=True)
 
-        side_by_side(spark, *(partial(refresh, view) for view in views))
+        side_by_side(spark, store, *(partial(refresh, view) for view in views))
 
     return start_batches(partials, output, every, process, condense=merge)
 
