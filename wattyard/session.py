@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wattyard.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+#: A service builds the same plans for every batch. With these settings, building one takes fewer calls into the
+#: JVM, and its generated code is compiled once for the process and not again for each stream's own session.
+QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 Result = TypeVar("Result")
 #: Where an operator puts an intermediate table: :func:`materialize`, or ``table`` of a job's own :class:`Scratch`.
 Store = Callable[[DataFrame, str], DataFrame]
@@ -23,6 +30,7 @@ def build_session(name: str = "wattyard") -> SparkSession:
     """The session for command-line runs. Master and resources are left to ``spark-submit``."""
     return (
         SparkSession.builder.appName(name)
+        .config(map=QUICK_PLANNING)
         .config("spark.sql.session.timeZone", "UTC")
         # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
