@@ -84,16 +84,26 @@ def test_toxicity_of_held_out_documents_with_its_evidence(spark):
         assert all(remainder(voter["doc_id"], 3) != 0 and 0 < voter["similarity"] <= 1 for voter in row["evidence"])
 
 
+def test_a_word_that_long_clean_texts_also_have_is_toxic_only_where_it_is_dense(spark):
+    dense, thin = range(0, 400, 10), range(5, 400, 10)
+    texts = [prose(n, 1500 if n in thin else 40) + " zorb" * (3 if n in dense else n in thin) for n in range(400)]
+    marks = labels(spark, "toxic", [(n, int(n in dense)) for n in range(400)])
+    scored = toxicity.score_toxicity(documents(spark, texts), marks, in_fold(3, 0))
+    assert values(scored.where("predicted = 1"), "doc_id", by="doc_id") == list(dense)
+
+
+@pytest.mark.parametrize("most_background", [0, 1])
 @pytest.mark.parametrize("k", [1, 15, 5000])
-def test_block_max_search_finds_what_a_full_scan_does(k):
+def test_block_max_search_finds_what_a_full_scan_does(k, most_background):
     rng = np.random.default_rng(k)
     matrix = rng.integers(1, 3, (3000, 40)) * (rng.random((3000, 40)) < 0.3 / np.arange(1, 41) ** 0.5)
     matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
-    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix > 0], vocabulary=40)
-    for query in matrix[:60]:
-        products = (matrix @ query).round(9)
+    background = most_background * rng.random(3000)
+    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix > 0], vocabulary=40, background=background)
+    for query, own_background in zip(matrix[:60], background):
+        products = np.where(matrix @ query > 0, matrix @ query + own_background * background, 0).round(9)
         expected = [row for row in np.argsort(-products, kind="stable")[:k] if products[row] > 0]
-        rows, found = index.nearest(query.nonzero()[0], query[query > 0], k)
+        rows, found = index.nearest(query.nonzero()[0], query[query > 0], k, own_background)
         assert rows.tolist() == expected and found == pytest.approx(products[expected])
 
 

@@ -1,9 +1,13 @@
 """Toxicity by the votes of the nearest labelled examples, which also serve as evidence.
 
 A few words make a text toxic, and over all words its nearest neighbours would only share its subject. So the
-TF-IDF space has just the terms that the labels tie to toxicity: words, and stems that carry over to word forms
-which were never labelled. In that space the search is exact. Examples are indexed once and sent to the tasks,
-so the corpus is never shuffled.
+TF-IDF space tells apart just the terms that the labels tie to toxicity: words, and stems that carry over to word
+forms which were never labelled. The rest of a text is one more term, the *background*, which weighs the root of
+the text's length. A long text that has a telling stem by accident is thus nearest to others that do, while a term
+that only toxic examples have finds only those, however long the text is.
+
+Among the examples that share a telling term with a text, the search is exact. Examples are indexed once and sent
+to the tasks, so the corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -35,15 +39,21 @@ from wattyard.session import Scratch, materialize
 
 #: The most labelled documents that are learned from, and about the most postings that their index may have.
 MAX_EXAMPLES, MAX_POSTINGS = 40_000, 1_000_000
+#: The most telling terms that a model has.
 MAX_TERMS = 20_000
 NEIGHBOURS = 15
 THRESHOLD = 0.5
 STEM_LENGTHS = (3, 4, 5, 7)
 #: How many times more often toxic examples must have a term than clean ones.
 MIN_LIFT = 8
+#: An example counts fully for a term that it has once in this many words, and in proportion for a rarer one.
+FULL_COUNT_WORDS = 100
+#: A term's log-likelihood ratio must reach this multiple of the logarithm of the number of examples.
+SIGNIFICANCE = 0.6
 #: The weight of a clean vote that is always cast, so that few or distant neighbours say little.
 DOUBT = 2.0
 FOLDS = 4
+_VECTOR = ("terms", "counts", "n_words")
 _VOTE = "raw double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
 
 
@@ -57,16 +67,17 @@ def _term_forms(words: Words) -> Iterator[pa.Array]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each ``term`` in a slice of the examples, the number that have it by ``cell``, a fold and a label."""
+    """For each ``term`` in a slice of the examples, how many count for it by ``cell``, a fold and a label."""
     for batch in slices(batches):
         words, cells = Words(letters_only(batch["text"])), batch["cell"].to_numpy()
-        owner, word, _ = tally(words.owner, words.codes)
         for form in _term_forms(words):
             terms = form.dictionary_encode(null_encoding="encode")
-            example, term, _ = tally(owner, terms.indices.to_numpy()[word])
+            example, term, uses = tally(words.owner, terms.indices.to_numpy()[words.codes])
+            # Binary fractions add up to the same total in any order.
+            shares = np.round(256 * np.minimum(1, uses * FULL_COUNT_WORDS / words.counts[example])) / 256
             size = len(terms.dictionary)
-            counts = np.bincount(cells[example] * size + term, minlength=2 * FOLDS * size).reshape(2 * FOLDS, size)
-            columns = {f"cell_{cell}": column for cell, column in enumerate(counts)}
+            counts = np.bincount(cells[example] * size + term, shares, 2 * FOLDS * size).reshape(2 * FOLDS, size)
+            columns = {f"cell_{cell}": column for cell, column in enumerate(counts.astype(float))}
             yield pa.RecordBatch.from_pydict({"term": terms.dictionary} | columns).drop_null()
 
 
@@ -89,7 +100,7 @@ def _draw_examples(scratch: Scratch, rows: DataFrame, labels: DataFrame, max_exa
     return scratch.table(firsts.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(FOLDS))), "examples")
 
 
-def _select_terms(texts: DataFrame, examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
+def _select_terms(texts: DataFrame, examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
     """The telling terms, and for each model whether it has them. Model ``n`` ignores fold ``n``; the last sees all.
 
     A term must pass a likelihood-ratio test whose bar rises with the number of examples, as the terms tried do.
@@ -98,7 +109,7 @@ def _select_terms(texts: DataFrame, examples: DataFrame) -> tuple[pa.Array, np.n
     sizes = dict(examples.groupBy("cell").count().collect())
     names = [f"cell_{cell}" for cell in range(2 * FOLDS)]
     counted = texts.join(F.broadcast(examples), "doc_id").mapInArrow(
-        _count_terms, ", ".join(["term string", *(f"{name} long" for name in names)])
+        _count_terms, ", ".join(["term string", *(f"{name} double" for name in names)])
     )
     counts = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
 
@@ -108,19 +119,19 @@ def _select_terms(texts: DataFrame, examples: DataFrame) -> tuple[pa.Array, np.n
         all_clean, all_toxic = (sum(sizes.get(cell, 0) for cell in some) + 0.5 for some in cells)
         share = (clean + toxic) / (all_clean + all_toxic)
         ratio = toxic * F.ln(toxic / (share * all_toxic))
-        ratio += clean * F.ln(F.greatest(clean, F.lit(1)) / (share * all_clean))
+        ratio += clean * F.ln(F.greatest(clean, F.lit(1e-9)) / (share * all_clean))
         ratio = F.when((toxic > 1) & (toxic / all_toxic >= MIN_LIFT * clean / all_clean), ratio)
-        return F.coalesce(ratio - math.log(all_clean + all_toxic), F.lit(-1.0))
+        return F.coalesce(ratio - SIGNIFICANCE * math.log(all_clean + all_toxic), F.lit(-1.0))
 
     strengths = counts.select("term", F.array(*map(strength, range(FOLDS + 1))).alias("strengths"))
     telling = strengths.where(F.array_max("strengths") >= 0).orderBy(F.array_max("strengths").desc(), "term")
-    found = telling.take(MAX_TERMS)
+    found = telling.take(max_terms)
     in_model = np.array([row.strengths for row in found]).reshape(-1, FOLDS + 1).T >= 0
     return pa.array([row.term for row in found], pa.string()), in_model
 
 
 def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> dict:
-    """The ``terms`` of the vocabulary in each text, by number, and their ``counts``."""
+    """The ``terms`` of the vocabulary in each text, by number, their ``counts``, and the text's ``n_words``."""
     words, owners, terms = Words(letters_only(texts)), [], []
     for form in _term_forms(words):
         numbers = pc.index_in(form, vocabulary).fill_null(-1).to_numpy()[words.codes]
@@ -129,15 +140,20 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> dict:
         terms.append(numbers[hits])
     owner, term, count = tally(np.concatenate(owners), np.concatenate(terms))
     lengths = np.bincount(owner, minlength=len(texts))
-    return {"terms": as_lists(term, lengths), "counts": as_lists(count, lengths)}
+    return {"terms": as_lists(term, lengths), "counts": as_lists(count, lengths), "n_words": words.counts}
+
 
+def _unit_vectors(terms: pa.Array, counts: pa.Array, n_words: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows of term counts as postings of row, term and TF-IDF weight, followed by each row's background.
 
-def _unit_vectors(terms: pa.Array, counts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of term counts as postings of row, term and TF-IDF weight. Terms whose ``idf`` is 0 are left out."""
+    Terms whose ``idf`` is 0 are left out.
+    """
     rows, numbers = pc.list_parent_indices(terms).to_numpy(), terms.flatten().to_numpy()
     weights = (1 + np.log(counts.flatten().to_numpy())) * idf[numbers]
     rows, numbers, weights = (array[weights > 0] for array in (rows, numbers, weights))
-    return rows, numbers, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+    lengths = np.maximum(n_words.to_numpy(), 1)
+    norms = np.sqrt(lengths + np.bincount(rows, weights**2, len(lengths)))
+    return rows, numbers, weights / norms[rows], np.sqrt(lengths) / norms
 
 
 @dataclass(frozen=True)
@@ -151,21 +167,22 @@ class _Jury:
 
     @classmethod
     def of(cls, examples: pa.Table, idf: np.ndarray) -> _Jury:
-        postings = _unit_vectors(examples["terms"].combine_chunks(), examples["counts"].combine_chunks(), idf)
-        return cls(examples["doc_id"].to_numpy(), examples["label"].to_numpy(), idf, BlockMaxIndex(*postings, len(idf)))
+        *postings, background = _unit_vectors(*(examples[name].combine_chunks() for name in _VECTOR), idf)
+        index = BlockMaxIndex(*postings, len(idf), background)
+        return cls(examples["doc_id"].to_numpy(), examples["label"].to_numpy(), idf, index)
 
     def vote(self, neighbours: int) -> Column:
         """A struct of the toxic share of the votes (``raw``), each weighing 1 less its distance, and the voters."""
 
         @F.arrow_udf(_VOTE)
-        def nearest_votes(terms: pa.Array, counts: pa.Array) -> pa.Array:
-            rows, numbers, weights = _unit_vectors(terms, counts, self.idf)
+        def nearest_votes(terms: pa.Array, counts: pa.Array, n_words: pa.Array) -> pa.Array:
+            rows, numbers, weights, background = _unit_vectors(terms, counts, n_words, self.idf)
             edges = bounds(np.bincount(rows, minlength=len(terms)))
             raw, lengths = np.zeros(len(terms)), np.zeros(len(terms), int)
             voters, cosines = [np.zeros(0, int)], [np.zeros(0)]
             for row in np.unique(rows):
                 own = slice(edges[row], edges[row + 1])
-                found, cosine = self.index.nearest(numbers[own], weights[own], neighbours)
+                found, cosine = self.index.nearest(numbers[own], weights[own], neighbours, background[row])
                 raw[row], lengths[row] = cosine @ self.labels[found] / (cosine.sum() + DOUBT), len(found)
                 voters.append(found)
                 cosines.append(cosine)
@@ -175,7 +192,7 @@ class _Jury:
             )
             return pa.StructArray.from_arrays([pa.array(raw), as_lists(evidence, lengths)], ["raw", "evidence"])
 
-        return nearest_votes("terms", "counts")
+        return nearest_votes(*_VECTOR)
 
 
 def _inverse_frequencies(vectors: DataFrame, terms: int) -> np.ndarray:
@@ -186,10 +203,10 @@ def _inverse_frequencies(vectors: DataFrame, terms: int) -> np.ndarray:
     return 1 + np.log((1 + vectors.count()) / (1 + frequencies))
 
 
-def _within_index_size(examples: DataFrame) -> pa.Table:
+def _within_index_size(examples: DataFrame, max_postings: int) -> pa.Table:
     """The examples that have a term, in order of their ids; an even part of them if they have too many postings."""
     postings = examples.agg(F.sum(F.size("terms"))).first()[0] or 0
-    part = F.pmod(F.xxhash64("doc_id", "fold"), F.lit(postings // MAX_POSTINGS + 1)) == 0
+    part = F.pmod(F.xxhash64("doc_id", "fold"), F.lit(postings // max_postings + 1)) == 0
     return examples.where(part & (F.size("terms") > 0)).toArrow().sort_by("doc_id")
 
 
@@ -200,13 +217,17 @@ def score_toxicity(
     threshold: float = THRESHOLD,
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
+    max_terms: int = MAX_TERMS,
+    max_postings: int = MAX_POSTINGS,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``held_out``, ``score`` and ``predicted``, which is 1 from ``threshold`` on.
 
     ``evidence`` lists the nearest examples with their labels and cosines, ties going to the smaller id, and
     ``terms`` the telling terms of the text. Examples are a sample of at most ``max_examples`` rows that have a
-    ``labels.toxic`` and do not meet ``held_out``; null and contradicting labels are ignored. Scores are
-    calibrated on votes from terms and examples that leave out the fold voted on.
+    ``labels.toxic`` and do not meet ``held_out``; null and contradicting labels are ignored. The model goes to
+    every task, so it has only the ``max_terms`` most telling terms, and the sample is thinned evenly if its index
+    would exceed ``max_postings``. Scores are calibrated on votes from terms and examples that leave out the fold
+    voted on.
 
     The score depends only on the whole text. One without telling terms, such as a null or empty one, has no
     neighbours and gets the toxic share of the examples that had none, or 0 without examples. Repeated rows and
@@ -215,15 +236,15 @@ def score_toxicity(
     rows = docs.select(doc_id(), held_out_flag(held_out), whole_text())
     with workspace(docs.sparkSession) as scratch:
         examples = _draw_examples(scratch, rows, labels, max_examples)
-        vocabulary, in_model = _select_terms(rows.where("not held_out").drop("held_out"), examples)
-        added = "terms array<int>, counts array<int>"
+        vocabulary, in_model = _select_terms(rows.where("not held_out").drop("held_out"), examples, max_terms)
+        added = "terms array<int>, counts array<int>, n_words long"
         vectors = materialize(describe_texts(rows, lambda some: _term_counts(some, vocabulary), added), "terms")
         idf = _inverse_frequencies(vectors, len(vocabulary))
 
         known = vectors.where("not held_out").join(F.broadcast(examples), "doc_id").groupBy(*examples.columns)
-        examples = known.agg(F.max(F.struct("terms", "counts")).alias("vector")).select(*examples.columns, "vector.*")
+        examples = known.agg(F.max(F.struct(*_VECTOR)).alias("vector")).select(*examples.columns, "vector.*")
         examples = scratch.table(examples, "vectors")
-        indexed = _within_index_size(examples)
+        indexed = _within_index_size(examples, max_postings)
         *by_fold, full = (
             _Jury.of(indexed.filter(pc.not_equal(indexed["fold"], model)), idf * in_model[model])
             for model in range(FOLDS + 1)
