@@ -56,9 +56,23 @@ def test_a_running_total_continues_across_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def test_of_rows_that_share_an_id_the_greatest_text_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, frames.BROADCAST_ROWS])
+def test_of_rows_that_share_an_id_the_greatest_text_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     rows = [{"doc_id": n, "text": body} for n, body in [(1, "a"), (1, "b"), (1, None), (None, "c"), (2, None)]]
-    assert values(frames.one_row_per_id(documents(spark, rows)), "doc_id text", by="doc_id") == [(1, "b"), (2, None)]
+    rows += [{"doc_id": 3, "text": None, "source": source} for source in "xzy"]
+    docs = documents(spark, rows)
+    kept = frames.one_row_per_id(docs)
+    assert values(kept, "doc_id text source", by="doc_id") == [(1, "b", None), (2, None, None), (3, None, "z")]
+    assert kept.columns == docs.columns
+
+
+def test_a_repeated_id_does_not_shuffle_the_other_texts(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = frames.one_row_per_id(session.range(900).selectExpr("greatest(id, 300) as doc_id", "string(id) as text"))
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out and kept.count() == 600
 
 
 def test_unusable_and_contradicting_labels_are_left_out(spark):

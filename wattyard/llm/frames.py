@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattyard.llm.text import SLICE_BYTES, slices
-from wattyard.session import Scratch
+from wattyard.session import Scratch, materialize
 
 #: The most rows, of a few numbers each, that are ever broadcast.
 BROADCAST_ROWS = 500_000
@@ -143,15 +143,24 @@ def running_total(scratch: Scratch, rows: DataFrame, order: list[str | Column],
     return joined.select(*rows.columns, (F.col(name) + F.col("_base")).alias(name))
 
 
+def _greatest_texts(docs: DataFrame) -> DataFrame:
+    """Of each ``doc_id``, the row with the greatest text. Its other columns decide a tie."""
+    rank = F.struct("text", F.to_json(F.struct("*").dropFields("text")))
+    return docs.groupBy("doc_id").agg(F.max_by(F.struct("*"), rank).alias("row")).select("row.*")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents that a decision can refer to: none without ``doc_id``, and one of the rows that share it.
 
-    The row with the greatest text stays. Only rows with a repeated id are shuffled to find it.
+    The row with the greatest text stays. If the repeated ids are few enough to broadcast, only their rows are
+    shuffled. Either way each task sends on one row per id, however many share it.
     """
     known = docs.where(F.col("doc_id").isNotNull())
     repeated = known.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
-    if repeated.isEmpty():
+    repeats = repeated.count()
+    if not repeats:
         return known
-    ranked = known.join(repeated, "doc_id", "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
-    chosen = ranked.groupBy("doc_id").agg(F.max_by("row", F.struct("text", F.to_json("row"))).alias("row"))
-    return known.join(repeated, "doc_id", "left_anti").unionByName(chosen.select("row.*"))
+    if repeats > BROADCAST_ROWS:
+        return materialize(_greatest_texts(known), "documents")
+    chosen = materialize(_greatest_texts(known.join(F.broadcast(repeated), "doc_id", "left_semi")), "documents")
+    return known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti").unionByName(chosen)
