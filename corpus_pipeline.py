@@ -8,11 +8,14 @@ none and, of rows that share one, all but that with the greatest text.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wattyard.llm import exact_dedup, jaccard, language, mixing, queries
+from wattyard.llm import exact_dedup, jaccard, language, mixing, packing, queries
 from wattyard.llm.frames import broadcast_if_small, one_row_per_id
-from wattyard.session import Scratch, materialize
+from wattyard.session import Scratch, build_session, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -53,8 +56,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences of 2,048 tokens. A document that was taken twice is placed twice."""
-    return queries.pack_documents(docs)
+    """Each piece of every row with its token ``ids`` and its place in a sequence of 2,048 tokens.
+
+    A document that was taken twice is placed twice.
+    """
+    return packing.pack(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -72,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = results.next_pass(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training sequences that the stages make of a folder's documents."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new Parquet folder, for one row per sequence")
+    options = parser.parse_args(arguments)
+    packing.sequences(run(build_session("corpus pipeline"), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -92,6 +92,13 @@ def test_exchanges_save_sequences_and_every_certificate_holds(spark):
     assert len(exchanged) == 600
 
 
+def test_full_pieces_are_sequences_of_their_own(spark):
+    packed = packing.pack(spark.createDataFrame(pa.table({"length": [8, 3, 8, 5, 8]})), 8)
+    found = values(packed, "length offset partition_sequences partition_lower_bound sequence_id", by="length")
+    assert [row[:-1] for row in found] == [(3, 0, 1, 1), (5, 3, 1, 1), *[(8, 0, 1, 1)] * 3]
+    assert found[0][-1] == found[1][-1] and len({row[-1] for row in found}) == 4
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="from 1 to 8"):
         packing.pack(spark.range(1, 10).toDF("length"), 8)

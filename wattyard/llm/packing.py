@@ -3,7 +3,8 @@
 Pieces are dealt at random into partitions of bounded size, and each is packed by best-fit decreasing. A lower
 bound from dual feasible functions (Fekete and Schepers, "New classes of fast lower bounds for bin packing
 problems", 2001) proves most partitions optimal. Those with a gap exchange their pieces and are packed again.
-Only lengths take part in this; the token ids are joined to their places once, at the end.
+Only lengths take part in this; the token ids are joined to their places once, at the end. A piece that fills a
+sequence by itself needs no packing, and is never shuffled.
 """
 
 from __future__ import annotations
@@ -127,9 +128,10 @@ def pack(
     """``pieces``, each of a ``length`` from 1 to ``capacity``, with a ``sequence_id`` and a gapless ``offset`` in it.
 
     ``partition_id``, ``partition_sequences`` and ``partition_lower_bound`` are the certificate: where the last two
-    are equal, no packing of that partition is shorter. An exchange never adds a sequence. Other columns are kept,
-    unless they have one of these names. Repeated rows are placed once each, equal lengths in the order of the
-    input, and no rows give no rows.
+    are equal, no packing of that partition is shorter. An exchange never adds a sequence. A piece of the full
+    ``capacity`` is a sequence and a partition of its own, with a negative number. Other columns are kept, unless
+    they have one of these names. Repeated rows are placed once each, equal lengths in the order of the input, and
+    no rows give no rows.
     """
     others = pieces.drop(*_PLACE)
     numbered = others.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("piece"))
@@ -137,7 +139,10 @@ def pack(
     lengths = stored.select("row", F.col("piece.length").cast("long").alias("length"))
     if not lengths.where(~F.col("length").between(1, capacity).eqNullSafe(True)).isEmpty():
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    return stored.join(place(lengths, capacity, pieces_per_partition, exchanges), "row").select("piece.*", *_PLACE)
+    places = place(lengths.where(F.col("length") < capacity), capacity, pieces_per_partition, exchanges)
+    own, is_full = F.bitwise_not("row"), F.col("piece.length") == capacity
+    alone = stored.where(is_full).withColumns(dict(zip(_PLACE, [own, F.lit(0), own, F.lit(1), F.lit(1)])))
+    return stored.where(~is_full).join(places.drop("length"), "row").unionByName(alone).select("piece.*", *_PLACE)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -53,10 +53,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_shares(schedule)
 
 
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``ids`` of ``docs`` in pieces of up to 2,048 tokens, each with their checksum ``ids_crc32``."""
+    pieces = tokens.token_pieces(docs, tokens.tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of each piece of ``docs`` in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    pieces = tokens.token_pieces(docs, tokens.tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(document_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
