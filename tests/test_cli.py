@@ -1,8 +1,9 @@
 """The command line reaches jobs, services and named queries."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.building import METER, day, history, message, messages, values
+from tests.building import DAY, METER, day, history, message, messages, values
 from tests.comparing import assert_same_rows, defined_result
 from wattyard import cli
 from wattyard.plans import load, streams
@@ -51,6 +52,20 @@ def test_a_service_on_parquet_files(spark, run, tmp_path, output):
     assert values(VersionedTable(spark, f"{output}/counters").read(), "packets accepted", by=None) == [(2, 1)]
 
 
+def test_sag_alerts_follow_the_feed_of_the_logger_file_by_file(spark, run, tmp_path, output):
+    seconds_and_registers = [(0, -9000), (DAY, -9000), (1, 0), (2, -9000), (DAY + 1, 0)]
+    rows = [message(seconds, METER, {"p_total": 0, "energy": wh}) for seconds, wh in seconds_and_registers]
+    landing.land_messages(messages(spark, rows), f"{tmp_path}/landed", files=2)
+    run(f"logger --source {tmp_path}/landed --landed --output {tmp_path}/logger --once --max-bytes 1 --feed")
+    feed, stored = (spark.read.parquet(f"{tmp_path}/logger/{name}") for name in ("feed", "history"))
+    assert_same_rows(feed, stored.drop("event_date"))
+    oldest_first = sorted((tmp_path / "logger" / "feed").glob("*.parquet"), key=lambda path: path.stat().st_mtime)
+    assert [seq for path in oldest_first for seq in pq.read_table(path)["seq"].to_pylist()] == [1, 2, 3, 4, 5]
+    run(f"sag-alerts --source {tmp_path}/logger/feed --output {output} --once --max-bytes 1")
+    still_open = VersionedTable(spark, f"{output}/open_alerts").read()
+    assert values(still_open, "event_date times_opened", by=None) == [(day(0), 2)]
+
+
 def test_a_database_import_takes_its_connection_properties_from_a_file(spark, run, tmp_path, output, monkeypatch):
     def read_database_history(_, url, table, connections, properties):
         assert (url, table, connections, properties) == ("jdbc:made-up", "messages", 32, {"ssl": "true"})

@@ -167,6 +167,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--every", default=every, help=f"the interval between batches (default: {every})")
         if start is not stalls.start_stall_alerts:
             command.add_argument("--once", action="store_true", help="work off what has arrived, then end")
+        if "feed" in parameters:
+            command.add_argument("--feed", action="store_true", help="also write the history in arrival order")
         command.add_argument("--max-bytes", type=int, help="the most input to take in one batch")
         if schema is schemas.MESSAGES:
             command.add_argument("--landed", action="store_true", help="the source holds JSON lines, not Parquet")

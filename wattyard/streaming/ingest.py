@@ -13,7 +13,7 @@ from wattyard.operators import duplicates, energy, health, ingest
 from wattyard.operators.joins import lookup
 from wattyard.operators.latest import latest
 from wattyard.operators.ordered import running_last, running_max, running_sum, scan
-from wattyard.sources import landing, sinks
+from wattyard.sources import landing
 from wattyard.sources.schemas import MESSAGE_COLUMNS
 from wattyard.streaming.service import RESUMED_ORDER, Step, resumed, start_carrying, writer
 
@@ -80,7 +80,7 @@ def _logger_status(state: DataFrame) -> DataFrame:
 
 
 def start_logger(
-    messages: DataFrame, output: str, every: str | None = None, max_gap_s: float = energy.MAX_GAP_S
+    messages: DataFrame, output: str, every: str | None = None, max_gap_s: float = energy.MAX_GAP_S, feed: bool = False
 ) -> StreamingQuery:
     """Append accepted messages to ``history``, with each station's running energy, and the rest to ``quarantine``.
 
@@ -89,6 +89,9 @@ def start_logger(
 
     After each batch, ``status`` shows what the logger holds for each station: packets received and stored, the
     seconds from its last packet to the fleet's, its energy total and its runtime.
+
+    The history is stored by day, so its files do not appear in arrival order. With ``feed``, the same rows also go
+    to the table ``feed``, whose files do: a service that works in arrival order should follow that one.
     """
 
     def step(batch: DataFrame, carried: DataFrame) -> Step:
@@ -101,7 +104,9 @@ def start_logger(
             running={"microjoules": total},
         )
         logged = _logged(batch, energy.with_logger_values(totals), energy.LOGGER_KEYS)
-        return Step(shared=totals, carried=_logger_state(carried, batch, totals), appended=logged)
+        if feed:
+            logged["feed"] = logged["history"]
+        return Step(shared=totals, carried=_logger_state(carried, batch, totals), appended=logged, in_order=["feed"])
 
     screened = ingest.screened_fields(messages, **energy.logger_fields())
     return start_carrying(screened, output, every, _LOGGER_STATE, step, status=_logger_status)
@@ -157,7 +162,7 @@ def start_redelivery_filter(messages: DataFrame, output: str, every: str | None
         remembered = lookup(walked.drop("newest_at"), newest, ["station_id"], "inner", spread_by=["seq"]).where(
             behind <= (OVERDUE_S + REDELIVERY_S) * clock.SECOND
         )
-        return Step(shared=walked, carried=remembered, appended={"messages": passing}, append=sinks.append_in_order)
+        return Step(shared=walked, carried=remembered, appended={"messages": passing}, in_order=["messages"])
 
     subscribed = messages.where(topics.is_subscribed()).withColumn("digest", duplicates.fingerprint(F.col("payload")))
     recent = "station_id string, seq bigint, created_at timestamp, digest binary"

@@ -137,8 +137,8 @@ class Step:
     carried: DataFrame
     #: New rows, identified by ``seq``, for each named table.
     appended: Mapping[str, DataFrame]
-    #: How they are added to it.
-    append: Callable[[DataFrame, str], None] | None = None
+    #: The tables that grow in ``seq`` order, for other services to follow. The rest are stored by day.
+    in_order: Sequence[str] = ()
 
 
 def resumed(carried: DataFrame, rows: DataFrame) -> DataFrame:
@@ -190,7 +190,8 @@ def start_carrying(
 
         def store(name: str) -> None:
             rows, path = result.appended[name], f"{output}/{name}"
-            (result.append or sinks.append_days)(sinks.not_stored(rows, path) if retried else rows, path)
+            append = sinks.append_in_order if name in result.in_order else sinks.append_days
+            append(sinks.not_stored(rows, path) if retried else rows, path)
 
         def refresh(view: str) -> None:
             view_tables[view].replace(views[view](state.read()), number)
