@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,34 @@ def test_a_word_that_long_clean_texts_also_have_is_toxic_only_where_it_is_dense(
     assert values(scored.where("predicted = 1"), "doc_id", by="doc_id") == list(dense)
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
+    # Made up for the test: "zorn" is a harmless word of long texts that shares a stem with some insults.
+    rng = random.Random(3)
+    toxic = [" ".join([prose(n, 40), *rng.sample(INSULTS, 3)]) for n in range(60)]
+    clean = [prose(n, 2000) + " zorn" if n < 100 else prose(n, 40) for n in range(60, 400)]
+    words, passage = split(prose("around", 3000)), "zorbel quaxoid vimp"
+    hidden = [" ".join([*words[:at], passage, *words[at:]]) for at in (0, 1499, 3000)]
+    docs = documents(spark, [*toxic, *clean, *hidden, " ".join(words), " ".join([*words, "zorn"])])
+    scored = toxicity.score_toxicity(docs, labels(spark, "toxic", [(n, int(n < 60)) for n in range(400)]))
+    found = records(scored.where("doc_id >= 400"), by="doc_id")
+    assert [row["predicted"] for row in found] == [1, 1, 1, 0, 0]
+    assert all([voter["toxic"] for voter in row["evidence"]] == [1] * toxicity.NEIGHBOURS for row in found[:3])
+    assert found[0]["evidence"] == found[2]["evidence"]
+
+
+def test_passages_are_the_whole_text_and_windows_that_cover_it():
+    rng, vocabulary = random.Random(4), ["a", "b"]
+    texts = [rng.choices("abcd", k=size) for size in (0, 1, 100, 101, 150, 151, 0, 777)]
+    counted = toxicity._term_counts(pa.array([" ".join(text) for text in texts]), pa.array(vocabulary))
+    rows, vectors = toxicity._passages(counted["hits"], counted["places"], pa.array(counted["n_words"]))
+    terms, counts, sizes = (column.to_pylist() for column in vectors)
+    for row, text in enumerate(texts):
+        starts = [*range(0, len(text) - 100, 50), len(text) - 100] if len(text) > 100 else []
+        parts = [text, *(text[start : start + 100] for start in starts)]
+        expected = [({n: p.count(word) for n, word in enumerate(vocabulary) if word in p}, len(p)) for p in parts]
+        assert [(dict(zip(terms[n], counts[n])), sizes[n]) for n in np.flatnonzero(rows == row)] == expected
+
+
 @pytest.mark.parametrize("most_background", [0, 1])
 @pytest.mark.parametrize("k", [1, 15, 5000])
 def test_block_max_search_finds_what_a_full_scan_does(k, most_background):

@@ -2,11 +2,12 @@
 
 A few words make a text toxic, and over all words its nearest neighbours would only share its subject. So the
 TF-IDF space tells apart just the terms that the labels tie to toxicity: words, and stems that carry over to word
-forms which were never labelled. The rest of a text is one more term, the *background*, which weighs the root of
-the text's length. A long text that has a telling stem by accident is thus nearest to others that do, while a term
-that only toxic examples have finds only those, however long the text is.
+forms which were never labelled. Other words lengthen a vector, but never make two texts alike.
 
-Among the examples that share a telling term with a text, the search is exact. Examples are indexed once and sent
+A text is searched as a whole and in overlapping windows that cover all of it, and its highest vote counts. So clean
+text around a toxic passage does not thin it out, however much of it there is.
+
+Among the examples that share a telling term with a passage, the search is exact. Examples are indexed once and sent
 to the tasks, so the corpus is never shuffled.
 """
 
@@ -34,7 +35,7 @@ from wattyard.llm.frames import (
     workspace,
 )
 from wattyard.llm.sketches import shingle_sets
-from wattyard.llm.text import Words, as_lists, bounds, letters_only, slices, tally
+from wattyard.llm.text import Words, as_lists, bounds, letters_only, ranges, slices, tally
 from wattyard.session import Scratch, materialize
 
 #: The most labelled documents that are learned from, and about the most postings that their index may have.
@@ -52,8 +53,11 @@ FULL_COUNT_WORDS = 100
 SIGNIFICANCE = 0.6
 #: The weight of a clean vote that is always cast, so that few or distant neighbours say little.
 DOUBT = 2.0
+#: Windows overlap by half, so any passage of up to half this many words lies whole in one of them.
+WINDOW_WORDS = 100
 FOLDS = 4
 _VECTOR = ("terms", "counts", "n_words")
+_HITS = ("hits", "places")
 _VOTE = "raw double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
 
 
@@ -131,29 +135,61 @@ def _select_terms(texts: DataFrame, examples: DataFrame, max_terms: int) -> tupl
 
 
 def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> dict:
-    """The ``terms`` of the vocabulary in each text, by number, their ``counts``, and the text's ``n_words``."""
-    words, owners, terms = Words(letters_only(texts)), [], []
+    """The ``terms`` of the vocabulary in each text, by number, their ``counts``, and the text's ``n_words``.
+
+    ``hits`` has the term of every single use in the order of the text, and ``places`` the number of its word.
+    """
+    words, places, hits = Words(letters_only(texts)), [], []
     for form in _term_forms(words):
         numbers = pc.index_in(form, vocabulary).fill_null(-1).to_numpy()[words.codes]
-        hits = np.flatnonzero(numbers >= 0)
-        owners.append(words.owner[hits])
-        terms.append(numbers[hits])
-    owner, term, count = tally(np.concatenate(owners), np.concatenate(terms))
-    lengths = np.bincount(owner, minlength=len(texts))
-    return {"terms": as_lists(term, lengths), "counts": as_lists(count, lengths), "n_words": words.counts}
+        places.append(np.flatnonzero(numbers >= 0))
+        hits.append(numbers[places[-1]])
+    order = np.argsort(np.concatenate(places), kind="stable")
+    places, hits = np.concatenate(places)[order], np.concatenate(hits)[order]
+    owners = words.owner[places]
+    owner, term, count = tally(owners, hits)
+    lengths, uses = (np.bincount(some, minlength=len(texts)) for some in (owner, owners))
+    return {
+        "terms": as_lists(term, lengths),
+        "counts": as_lists(count, lengths),
+        "n_words": words.counts,
+        "hits": as_lists(hits, uses),
+        "places": as_lists(places - words.edges[owners], uses),
+    }
+
+
+def _passages(hits: pa.Array, places: pa.Array, n_words: pa.Array) -> tuple[np.ndarray, tuple[pa.Array, ...]]:
+    """The row of each passage, and the passages' terms, counts and numbers of words.
+
+    The passages of a text are the whole of it and, if it is longer than one, its windows. The last window ends
+    with the text, so that all have the same length.
+    """
+    sizes, step = n_words.to_numpy(), WINDOW_WORDS // 2
+    windows = np.where(sizes > WINDOW_WORDS, (sizes - 1) // step, 0)
+    owners, edges = np.repeat(np.arange(len(sizes)), windows), bounds(sizes)
+    offsets = np.minimum(ranges(np.zeros_like(windows), windows) * step, sizes[owners] - WINDOW_WORDS)
+    starts = np.concatenate([edges[:-1], edges[owners] + offsets])
+    widths = np.concatenate([sizes, np.full(len(owners), WINDOW_WORDS)])
+
+    positions = edges[pc.list_parent_indices(places).to_numpy()] + places.flatten().to_numpy()
+    first, end = np.searchsorted(positions, [starts, starts + widths])
+    inside = hits.flatten().to_numpy()[ranges(first, end - first)]
+    passage, term, count = tally(np.repeat(np.arange(len(starts)), end - first), inside)
+    lengths = np.bincount(passage, minlength=len(starts))
+    vectors = as_lists(term, lengths), as_lists(count, lengths), pa.array(widths)
+    return np.concatenate([np.arange(len(sizes)), owners]), vectors
 
 
 def _unit_vectors(terms: pa.Array, counts: pa.Array, n_words: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Rows of term counts as postings of row, term and TF-IDF weight, followed by each row's background.
+    """Rows of term counts as postings of row, term and TF-IDF weight. Terms whose ``idf`` is 0 are left out.
 
-    Terms whose ``idf`` is 0 are left out.
+    Each word also counts in its row's norm, like a term of weight 1 that no other row has.
     """
     rows, numbers = pc.list_parent_indices(terms).to_numpy(), terms.flatten().to_numpy()
     weights = (1 + np.log(counts.flatten().to_numpy())) * idf[numbers]
     rows, numbers, weights = (array[weights > 0] for array in (rows, numbers, weights))
-    lengths = np.maximum(n_words.to_numpy(), 1)
-    norms = np.sqrt(lengths + np.bincount(rows, weights**2, len(lengths)))
-    return rows, numbers, weights / norms[rows], np.sqrt(lengths) / norms
+    norms = np.sqrt(n_words.to_numpy() + np.bincount(rows, weights**2, len(n_words)))
+    return rows, numbers, weights / norms[rows]
 
 
 @dataclass(frozen=True)
@@ -167,32 +203,36 @@ class _Jury:
 
     @classmethod
     def of(cls, examples: pa.Table, idf: np.ndarray) -> _Jury:
-        *postings, background = _unit_vectors(*(examples[name].combine_chunks() for name in _VECTOR), idf)
-        index = BlockMaxIndex(*postings, len(idf), background)
+        postings = _unit_vectors(*(examples[name].combine_chunks() for name in _VECTOR), idf)
+        index = BlockMaxIndex(*postings, len(idf))
         return cls(examples["doc_id"].to_numpy(), examples["label"].to_numpy(), idf, index)
 
     def vote(self, neighbours: int) -> Column:
-        """A struct of the toxic share of the votes (``raw``), each weighing 1 less its distance, and the voters."""
+        """A struct of the toxic share of the votes (``raw``), each weighing 1 less its distance, and the voters.
+
+        Both are those of the passage with the highest share. A tie goes to the whole text, then to the first window.
+        """
 
         @F.arrow_udf(_VOTE)
-        def nearest_votes(terms: pa.Array, counts: pa.Array, n_words: pa.Array) -> pa.Array:
-            rows, numbers, weights, background = _unit_vectors(terms, counts, n_words, self.idf)
-            edges = bounds(np.bincount(rows, minlength=len(terms)))
-            raw, lengths = np.zeros(len(terms)), np.zeros(len(terms), int)
-            voters, cosines = [np.zeros(0, int)], [np.zeros(0)]
-            for row in np.unique(rows):
-                own = slice(edges[row], edges[row + 1])
-                found, cosine = self.index.nearest(numbers[own], weights[own], neighbours, background[row])
-                raw[row], lengths[row] = cosine @ self.labels[found] / (cosine.sum() + DOUBT), len(found)
-                voters.append(found)
-                cosines.append(cosine)
-            found = np.concatenate(voters)
+        def nearest_votes(hits: pa.Array, places: pa.Array, n_words: pa.Array) -> pa.Array:
+            rows, vectors = _passages(hits, places, n_words)
+            passages, numbers, weights = _unit_vectors(*vectors, self.idf)
+            edges = bounds(np.bincount(passages, minlength=len(rows)))
+            raw = np.zeros(len(hits))
+            voters, cosines = [np.zeros(0, int)] * len(hits), [np.zeros(0)] * len(hits)
+            for passage in np.unique(passages):
+                row, own = rows[passage], slice(edges[passage], edges[passage + 1])
+                found, cosine = self.index.nearest(numbers[own], weights[own], neighbours)
+                share = cosine @ self.labels[found] / (cosine.sum() + DOUBT)
+                if share > raw[row] or not len(voters[row]):
+                    raw[row], voters[row], cosines[row] = share, found, cosine
+            found, lengths = np.concatenate(voters), np.array([len(some) for some in voters])
             evidence = pa.StructArray.from_arrays(
                 [self.ids[found], self.labels[found], np.concatenate(cosines)], ["doc_id", "toxic", "similarity"]
             )
             return pa.StructArray.from_arrays([pa.array(raw), as_lists(evidence, lengths)], ["raw", "evidence"])
 
-        return nearest_votes(*_VECTOR)
+        return nearest_votes(*_HITS, "n_words")
 
 
 def _inverse_frequencies(vectors: DataFrame, terms: int) -> np.ndarray:
@@ -222,8 +262,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``held_out``, ``score`` and ``predicted``, which is 1 from ``threshold`` on.
 
-    ``evidence`` lists the nearest examples with their labels and cosines, ties going to the smaller id, and
-    ``terms`` the telling terms of the text. Examples are a sample of at most ``max_examples`` rows that have a
+    The score is that of the text's most toxic passage: all of it, or any of its windows of ``WINDOW_WORDS`` words.
+    ``evidence`` lists the examples nearest to that passage with their labels and cosines, ties going to the smaller
+    id, and ``terms`` the telling terms of the text. Examples are a sample of at most ``max_examples`` rows that have a
     ``labels.toxic`` and do not meet ``held_out``; null and contradicting labels are ignored. The model goes to
     every task, so it has only the ``max_terms`` most telling terms, and the sample is thinned evenly if its index
     would exceed ``max_postings``. Scores are calibrated on votes from terms and examples that leave out the fold
@@ -237,14 +278,14 @@ def score_toxicity(
     with workspace(docs.sparkSession) as scratch:
         examples = _draw_examples(scratch, rows, labels, max_examples)
         vocabulary, in_model = _select_terms(rows.where("not held_out").drop("held_out"), examples, max_terms)
-        added = "terms array<int>, counts array<int>, n_words long"
+        added = "terms array<int>, counts array<int>, n_words long, hits array<int>, places array<int>"
         vectors = materialize(describe_texts(rows, lambda some: _term_counts(some, vocabulary), added), "terms")
         idf = _inverse_frequencies(vectors, len(vocabulary))
 
         known = vectors.where("not held_out").join(F.broadcast(examples), "doc_id").groupBy(*examples.columns)
-        examples = known.agg(F.max(F.struct(*_VECTOR)).alias("vector")).select(*examples.columns, "vector.*")
+        examples = known.agg(F.max(F.struct(*_VECTOR, *_HITS)).alias("vector")).select(*examples.columns, "vector.*")
         examples = scratch.table(examples, "vectors")
-        indexed = _within_index_size(examples, max_postings)
+        indexed = _within_index_size(examples.drop(*_HITS), max_postings)
         *by_fold, full = (
             _Jury.of(indexed.filter(pc.not_equal(indexed["fold"], model)), idf * in_model[model])
             for model in range(FOLDS + 1)
