@@ -43,6 +43,14 @@ def test_machines_are_trained_between_families_and_within_each(spark):
     assert len(model.weights) == 3 + 3 + 0 + 1
 
 
+@pytest.mark.parametrize("filler", [[prose(0, 25, "el")] * 5000, list(map(str, range(5000)))], ids=["copies", "digits"])
+def test_copies_and_texts_without_letters_do_not_shrink_the_sample_of_a_language(spark, filler):
+    rows = [{"text": text, "lang": "el"} for text in [prose(n, 25, "el") for n in range(20)] + filler]
+    rows += [{"text": prose(n, 25), "lang": "en"} for n in range(500)]
+    sample = language._sample(documents(spark, rows).select("lang", "text"), max_examples=30)
+    assert dict(sample.groupBy("lang").count().collect()) == {"el": 20, "en": 30}
+
+
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0)), ("fr", ("fr", 1))])
 def test_one_language_or_none_to_learn(spark, lang, expected):
     docs = documents(spark, [{"text": "some words", "lang": lang}])

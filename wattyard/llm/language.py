@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 MAX_EXAMPLES = 1000
 #: The model goes to every task, so its size is bounded: a machine takes 32 KB.
 MAX_LANGUAGES, MAX_MACHINES = 500, 2000
+_MIN_SPARE_TEXTS = 150
 _CELL_BITS, _LONGEST_NGRAM = 13, 4
 _COST, _EPOCHS, _TOLERANCE = 10.0, 40, 0.01
 
@@ -143,13 +144,19 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
-    """The profiles of up to ``max_examples`` texts per ``lang``, each with a repeatable random ``rank``."""
-    counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    """The profiles of up to ``max_examples`` distinct texts per ``lang``, each with a repeatable random ``rank``.
+
+    Copies are drawn together, so the rate comes from the number of distinct texts with a letter. It draws enough
+    spare texts that chance does not leave even a small sample short.
+    """
+    draw = (F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53)).alias("draw")
+    usable = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "text", draw)
+    counts = usable.groupBy("lang").agg(F.count_distinct("draw")).take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    rates = [F.when(F.col("lang") == language, 1.25 * max_examples / count) for language, count in counts]
-    drawn = labelled.select("lang", "text", (F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53)).alias("draw"))
-    drawn = drawn.where((F.col("draw") < F.coalesce(*rates, F.lit(0.0))) & F.col("text").rlike(r"\p{L}"))
+    wanted = max_examples + max(max_examples / 4, _MIN_SPARE_TEXTS)
+    rates = [F.when(F.col("lang") == language, wanted / count) for language, count in counts]
+    drawn = usable.where(F.col("draw") < F.coalesce(*rates, F.lit(0.0)))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     ranked = drawn.distinct().select("lang", "text", rank.alias("rank")).where(F.col("rank") <= max_examples)
     return describe_texts(ranked, _sparse_profiles, "cells array<int>, values array<float>")
