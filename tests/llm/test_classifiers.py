@@ -11,7 +11,7 @@ from tests.building import records, values
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, labels, prose, remainder, split, with_odd_rows
 from wattyard.llm import language, quality, queries, toxicity
 from wattyard.llm.block_max import BlockMaxIndex
-from wattyard.llm.frames import in_fold
+from wattyard.llm.frames import in_fold, workspace
 
 INSULTS = [stem + ending for stem in ("zorb", "quax", "vimp") for ending in ("", "el", "oid", "ix")]
 JUNK = [
@@ -129,6 +129,16 @@ def test_passages_are_the_whole_text_and_windows_that_cover_it():
         assert [(dict(zip(terms[n], counts[n])), sizes[n]) for n in np.flatnonzero(rows == row)] == expected
 
 
+def test_only_real_copies_count_as_one_toxicity_example(spark):
+    footer, copied = prose("footer", 100), prose("copied", 200)
+    texts = [f"{prose(n, 40)} {footer}" for n in range(20)] + [copied, copied, f"{copied} again", copied]
+    rows = documents(spark, texts).selectExpr("doc_id", "false as held_out", "text")
+    marks = labels(spark, "toxic", [(n, int(n < 23)) for n in range(24)])
+    with workspace(spark) as scratch:
+        examples = toxicity._draw_examples(scratch, rows, marks, toxicity.MAX_EXAMPLES)
+        assert values(examples, "doc_id", by="doc_id") == [*range(21), 23]
+
+
 @pytest.mark.parametrize("most_background", [0, 1])
 @pytest.mark.parametrize("k", [1, 15, 5000])
 def test_block_max_search_finds_what_a_full_scan_does(k, most_background):

@@ -34,7 +34,7 @@ from wattyard.llm.frames import (
     whole_text,
     workspace,
 )
-from wattyard.llm.sketches import shingle_sets
+from wattyard.llm.jaccard import near_duplicates
 from wattyard.llm.text import Words, as_lists, bounds, letters_only, ranges, slices, tally
 from wattyard.session import Scratch, materialize
 
@@ -55,6 +55,8 @@ SIGNIFICANCE = 0.6
 DOUBT = 2.0
 #: Windows overlap by half, so any passage of up to half this many words lies whole in one of them.
 WINDOW_WORDS = 100
+#: Examples are copies from this Jaccard similarity on, between their shingles of this many words.
+COPY_SIMILARITY, COPY_SHINGLE_WORDS = 0.9, 3
 FOLDS = 4
 _VECTOR = ("terms", "counts", "n_words")
 _HITS = ("hits", "places")
@@ -88,19 +90,15 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _draw_examples(scratch: Scratch, rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Up to ``max_examples`` labelled texts, as ``doc_id``, ``label`` and ``fold``.
 
-    Of texts with the same least shingle hash only one stays. Otherwise every rare word of a much copied toxic
-    text would look toxic.
+    Of copies with the same label only that with the least id stays. Otherwise every rare word of a much copied
+    toxic text would look toxic.
     """
     usable = rows.where("not held_out")
     known = binary_labels(labels, "toxic").join(usable.select("doc_id"), "doc_id", "left_semi")
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    texts = usable.select("doc_id", "text")
-    marked = describe_texts(
-        texts.join(F.broadcast(drawn), "doc_id"),
-        lambda some: {"mark": [int(shingles[:1].view(np.int64).sum()) for shingles in shingle_sets(some, 3)]},
-        "mark long",
-    )
-    firsts = marked.groupBy("mark", "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").distinct()
+    drawn = F.broadcast(scratch.table(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "drawn"))
+    groups = near_duplicates(usable.join(drawn, "doc_id", "left_semi"), COPY_SHINGLE_WORDS, COPY_SIMILARITY)
+    copies = groups.join(drawn, "doc_id").groupBy("component_id", "label")
+    firsts = copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label")
     return scratch.table(firsts.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(FOLDS))), "examples")
 
 
@@ -265,10 +263,10 @@ def score_toxicity(
     The score is that of the text's most toxic passage: all of it, or any of its windows of ``WINDOW_WORDS`` words.
     ``evidence`` lists the examples nearest to that passage with their labels and cosines, ties going to the smaller
     id, and ``terms`` the telling terms of the text. Examples are a sample of at most ``max_examples`` rows that have a
-    ``labels.toxic`` and do not meet ``held_out``; null and contradicting labels are ignored. The model goes to
-    every task, so it has only the ``max_terms`` most telling terms, and the sample is thinned evenly if its index
-    would exceed ``max_postings``. Scores are calibrated on votes from terms and examples that leave out the fold
-    voted on.
+    ``labels.toxic`` and do not meet ``held_out``; null and contradicting labels are ignored. Copies, linked by
+    a verified Jaccard similarity of ``COPY_SIMILARITY``, count as one example per label. The model goes to every
+    task, so it has only the ``max_terms`` most telling terms, and the sample is thinned evenly if its index would
+    exceed ``max_postings``. Scores are calibrated on votes from terms and examples that leave out the fold voted on.
 
     The score depends only on the whole text. One without telling terms, such as a null or empty one, has no
     neighbours and gets the toxic share of the examples that had none, or 0 without examples. Repeated rows and
