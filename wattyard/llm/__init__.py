@@ -8,8 +8,11 @@
 ``language_model``  n-gram probabilities by deleted interpolation
 ``exact_dedup``     equal texts, by recipes of content-defined chunks
 ``jaccard``         near duplicates, by a join of parity sketches
+``substring_dedup`` passages that an earlier document has, by sharded FM-indexes
+``periodic_runs``   loops within a text, by block convolution
 ``mixing``          sources mixed to target weights by fair queueing
 ``packing``         token sequences by best fit, with certified bin counts
+``alignment``       the tokens of two tokenizers, cut into groups that cover the same bytes
 ``queries``         each operator applied to a folder of tables
 
 Operators read only the columns that they name, so other columns never clash with theirs. A *word* is a run of

@@ -17,8 +17,11 @@ QUERIES = (
     queries.text_probabilities,
     queries.exact_duplicates,
     queries.near_duplicates,
+    queries.repeated_passages,
+    queries.loops,
     queries.source_mix,
     queries.packed_pieces,
+    queries.token_alignments,
 )
 
 

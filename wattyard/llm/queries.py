@@ -6,10 +6,14 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattyard.llm import (
+    alignment,
     exact_dedup,
     extraction,
     jaccard,
@@ -17,8 +21,10 @@ from wattyard.llm import (
     language_model,
     mixing,
     packing,
+    periodic_runs,
     quality,
     rules,
+    substring_dedup,
     tokens,
     toxicity,
 )
@@ -30,6 +36,7 @@ MIX_BUDGET_RATIO = 1.5
 MIX_EPOCHS = 2
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 #: What :func:`exact_duplicates` returns, for DuckDB.
 EXACT_DUPLICATES_SQL = r"""
@@ -42,6 +49,30 @@ FROM normalised
 WINDOW equal AS (PARTITION BY text)
 """
 
+#: What :func:`repeated_passages` returns, for DuckDB.
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS phrase
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+),
+judged AS (
+    SELECT doc_id, word, place, phrase IS NOT NULL AND min(doc_id) OVER (PARTITION BY phrase) < doc_id AS repeats
+    FROM windows
+),
+covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM (SELECT doc_id FROM documents) LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -107,3 +138,50 @@ def host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is toxic, with the examples that say so, from four fifths of the labels."""
     return toxicity.score_toxicity(read_table(spark, data_dir), read_table(spark, data_dir, "labels"), in_fold(5, 0))
+
+
+def _words_sha256(text: str) -> Column:
+    """The digest of a text's words, joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(text, r"\s{2,}|[\x09-\x0D]", " ")), 256)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 50-word passages of earlier ones, and a digest of the others."""
+    cleaned = substring_dedup.remove_repeated_passages(read_table(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", _words_sha256("text").alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each row's number of periodic runs, the one with the most periods, and digests of the runs and the kept words.
+
+    Of runs with equally many periods, the earliest is shown, and then that with the shortest period.
+    """
+    steeper = "run.length * best.period > best.length * run.period"
+    steepest = F.expr(f"aggregate(runs, get(runs, 0), (best, run) -> if({steeper}, run, best))")
+    listed = F.expr(r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))")
+    return periodic_runs.collapse_runs(docs).withColumn("steepest", steepest).select(
+        "doc_id",
+        F.expr("bigint(size(runs)) as n_runs"),
+        "steepest.*",
+        F.expr("1000 * steepest.length div steepest.period as exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        _words_sha256("text").alias("collapsed_sha256"),
+    )
+
+
+def loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periodic runs in each document, and its text with every run cut to one period."""
+    return periodic_runs.collapse_runs(read_table(spark, data_dir))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens from two tokenizers line up, and how usual its links are in the corpus."""
+
+    @F.arrow_udf("string")
+    def digest(groups: pa.Array) -> pa.Array:
+        texts = (text.as_buffer() for rows in alignment.Groups.in_slices(groups) for text in rows.texts())
+        return pa.array([hashlib.sha256(text).hexdigest() if len(text) else "" for text in texts], pa.string())
+
+    files = (tokens.tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    aligned = alignment.align_corpus(read_table(spark, data_dir), *files)
+    return aligned.withColumn("groups_sha256", digest("groups")).drop("groups")
