@@ -1,6 +1,8 @@
 """Main-text extraction on made-up pages."""
 
 import html
+import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -25,7 +27,7 @@ FURNITURE = [
     f'<div role="complementary">{JUNK}</div>',
     f'<div style="DISPLAY: none">{JUNK}</div><span hidden>{JUNK}</span>',
     f'<script>var s = "</p>{JUNK}";</script><style>p {{}}</style><!-- <p>{JUNK} -->',
-    MENU,
+    f'<div class="reader-comments"><p>{JUNK}</div><ul class="share-buttons"><li>{JUNK}</ul>',
 ]
 SCHEMA = pa.schema({"page_id": pa.int64()} | dict.fromkeys(["url", "html", "text", "host", "paths"], pa.string()))
 
@@ -49,7 +51,7 @@ def unmarked(number, article, remarks):
 def test_furniture_goes_inside_and_outside_the_article(furniture, container):
     article = f"<{container}><h1>Title</h1><p>One.</p>{furniture}<p>Two.</p></{container}>"
     head = "<title>T</title><header><h1>Site</h1></header>"
-    assert own_text(f"{head}{furniture}{article}{furniture}") == "Title\nOne.\nTwo."
+    assert own_text(f"{head}{MENU}{furniture}{article}{furniture}{MENU}") == "Title\nOne.\nTwo."
 
 
 @pytest.mark.parametrize(
@@ -99,5 +101,69 @@ def test_numbers_that_a_host_never_changes_tell_containers_apart(spark):
     assert values(result, "text path", by="page_id") == [(article, "body>div.col-8") for article, _ in texts]
 
 
+SECTIONS = "".join(f'<section id="{n}"><p>{n}</section>' for n in ("related-work", "binary-search", "social-history"))
+LINKS = "<ul><li><a>a</a><li><a>b</a><li><a>c</a></ul><table><td><a>d</a><td><a>e</a><td class=share><a>f</a></table>"
+#: Markup around an article's prose at "@", and the text that it should give.
+TEMPLATES = [
+    ('<div class="content-sidebar-wrap"><article><h2>T</h2><p>@</article><div class=sidebar>S</div></div>', "T\n@"),
+    ('<div class="sidebar-right"><div><p>@</div></div>', "@"),
+    ("<form><label>Find</label><article><h2>T</h2><p>@</article></form><div>Copyright</div>", "T\n@"),
+    ("<form><h2>T</h2><p>@</form><div>Copyright</div>", "T\n@"),
+    ('<article class="post comments-open"><h2>T</h2><p>@</article>', "T\n@"),
+    (f"<article><p>@</p>{SECTIONS}</article>", "@\nrelated-work\nbinary-search\nsocial-history"),
+    ('<article><p>@ The <span class="share-price">42 dollar</span> close.</article>', "@ The 42 dollar close."),
+    ('<article><p>@<pre>x <span class="hljs-comment"># y</span><div class="comment"># z</div></pre>', "@\nx # y\n# z"),
+    (f"<article><p>@</p>{LINKS}</article>", "@\na\nb\nc\nd\ne\nf"),
+    (f"{MENU}<h1>T</h1><p>@</p>{LINKS}<p>End</p>{MENU}", "T\n@\na\nb\nc\nd\ne\nf\nEnd"),
+    ("<div>We use cookies.</div><div><p>@</p></div><div>Copyright</div>", "@"),
+    ("<div><div>@</div><div>@</div></div>", "@\n@"),
+    *(("<div>" * depth + '<div class="a"><p>@</div><div class="b">A remark.</div>', "@") for depth in (1, 40, 3000)),
+]
+
+
+def test_names_links_and_depth_take_nothing_from_an_article(spark):
+    texts = [" ".join(prose(number, 30).split()) for number in range(3)]
+    cases = [(f"//h{n}.example", *(part.replace("@", t) for part in c)) for n, c in enumerate(TEMPLATES) for t in texts]
+    result = extraction.extract_main_text(pages(spark, [(n, url, markup) for n, (url, markup, _) in enumerate(cases)]))
+    assert values(result, "text by_consensus", by="page_id") == [(text, True) for *_, text in cases]
+
+
+def test_doubtful_parts_go_only_if_the_host_repeats_them_beside_different_articles(spark):
+    def page(number):
+        own = f"<ul>{f'<li><a>Source {number}</a>' * 3}</ul>"
+        return f'<article><h1>{number}</h1>{MENU}<p>{JUNK}</p>{own}<p class="social-nudge">Follow us</article>'
+
+    rows = [(n, "//varied.example", page(n)) for n in range(6)]
+    rows += [(n, "//copies.example", page(0)) for n in range(6, 12)]
+    texts = values(extraction.extract_main_text(pages(spark, rows)), "text", by="page_id")
+    assert texts[:6] == ["\n".join([str(n), JUNK.strip(), *[f"Source {n}"] * 3]) for n in range(6)]
+    assert all("Menu entry" in text and "Follow us" in text for text in texts[6:])
+
+
+def test_the_position_of_a_plain_container_is_voted_on(spark):
+    parts = [("We use cookies.", "The article, which is a good deal longer.")] * 3 + [(JUNK, "Short."), (JUNK, "")]
+    rows = [(n, "//a.example", f"<div>{notice}</div><div>{article}</div>") for n, (notice, article) in enumerate(parts)]
+    hosts = extraction.winning_paths(pages(spark, rows), min_share=0.5)
+    assert values(extraction.extract_by_paths(pages(spark, rows), hosts), "text", by="page_id") == [a for _, a in parts]
+
+
+def test_hosts_with_several_templates_against_plain_voting(spark):
+    rng, made = random.Random(0), []
+    for host in range(25):
+        for _ in range(rng.randint(1, 14)):
+            names = rng.choice(["pq", "qr", "rst", "uv"][: 1 + host % 4])
+            made.append((host, names, rng.choice(names)))
+    made += [(99, "pq", longest) for longest in "qpqp"]
+    votes, sizes = Counter((host, longest) for host, _, longest in made), Counter(host for host, *_ in made)
+    rows, expected = [], []
+    for number, (host, names, longest) in enumerate(made):
+        texts = {name: " ".join([f"{name}{number}"] * (40 if name == longest else 2)) for name in names}
+        rows.append((number, f"//h{host}.example", "".join(f"<div class={n}>{t}</div>" for n, t in texts.items())))
+        winners = [name for name in names if votes[host, name] >= max(2, 0.2 * sizes[host])]
+        expected.append(texts[min(winners, key=lambda name: (-votes[host, name], name), default=longest)])
+    assert values(extraction.extract_main_text(pages(spark, rows)), "text", by="page_id") == expected
+    assert all(text.startswith("p") for text in expected[-4:])
+
+
 def test_no_pages(spark):
     assert extraction.extract_main_text(pages(spark, [])).collect() == []

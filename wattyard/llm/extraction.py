@@ -2,12 +2,14 @@
 
 One page alone can mislead, as when a long discussion follows a short article. But the pages of a host share a
 few templates. So each page votes for the path of its best container, and all are then extracted by the paths
-that won on their host.
+that won on their host. The same ballots show which doubtful parts inside the winner, such as lists of links, stand
+unchanged beside many different articles, and so belong to the template.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +23,8 @@ from wattyard.session import materialize
 
 MIN_VOTES = 2
 MIN_VOTE_SHARE = 0.2
+#: A doubtful part is template if it stands in this many different articles, and in the same share of the host's.
+MIN_REPEATS = 5
 #: The hosts' paths are broadcast up to this size, which saves shuffling the pages.
 BROADCAST_BYTES = 32 << 20
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
@@ -31,27 +35,31 @@ def host_of(url: str | Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
+def _ballots(pages: pa.Array) -> dict:
+    """Each page's best ``path``, and the digests of the ``article`` there and of its ``doubtful`` parts."""
+    rows = []
+    for page in map(Page, pages.to_pylist()):
+        path = page.best_path()
+        rows.append((path, *page.digests(path)) if path else (None, None, []))
+    return dict(zip(("path", "article", "doubtful"), zip(*rows)))
+
+
 def winning_paths(pages: DataFrame, min_votes: int = MIN_VOTES, min_share: float = MIN_VOTE_SHARE) -> DataFrame:
     """Each ``host`` with its number of ``pages`` and the ``paths`` that have ``min_votes`` and ``min_share`` of them.
 
     A page votes for its best path both as it is and generalised. So ``col-8`` stays apart from ``col-4`` where a
     host always uses it, while ``post-17`` and ``post-18`` win together. Exact paths come first, then those with
-    more votes, and ties go by name. Pages without text or host do not vote.
+    more votes, and ties go by name. Pages without text or host do not vote. ``repeated`` has the digests of the
+    doubtful parts that belong to the host's template.
     """
-    ballots = describe_texts(
-        pages.select(host_of("url").alias("host"), whole_text("html")),
-        lambda pages: {"path": [Page(html).best_path() for html in pages.to_pylist()]},
-        "path string",
-    )
-    votes = materialize(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")), "votes")
-    hosts = votes.groupBy("host").agg(
-        F.sum("votes").alias("pages"), F.sum(F.when(F.isnotnull("path"), F.col("votes"))).alias("voters")
-    )
+    rows = pages.select(host_of("url").alias("host"), whole_text("html"))
+    ballots = materialize(describe_texts(rows, _ballots, "path string, article long, doubtful array<long>"), "ballots")
+    hosts = ballots.groupBy("host").agg(F.count("*").alias("pages"), F.count("path").alias("voters"))
     leading = (
-        votes.dropna()
+        ballots.dropna()
         .withColumn("path", F.explode(F.array_distinct(F.array("path", F.regexp_replace("path", NUMBER, WILDCARD)))))
         .groupBy("host", "path")
-        .agg(F.sum("votes").alias("votes"))
+        .agg(F.count("*").alias("votes"))
         .where(F.col("votes") >= min_votes)
         # No path further down can have the share, and Spark applies this limit before it gathers a host's paths.
         .withColumn("rank", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path")))
@@ -60,26 +68,38 @@ def winning_paths(pages: DataFrame, min_votes: int = MIN_VOTES, min_share: float
         .agg(F.collect_list(F.struct(F.col("path").contains(WILDCARD), "rank", "votes", "path")).alias("leading"))
     )
     winners = F.filter(F.array_sort("leading"), lambda path: path["votes"] >= min_share * F.col("voters"))["path"]
-    return hosts.join(leading, "host", "left").select("host", "pages", winners.alias("paths"))
+    parts = ballots.dropna().withColumn("part", F.explode("doubtful")).groupBy("host", "part")
+    frequent = parts.agg(F.count_distinct("article").alias("articles")).where(F.col("articles") >= MIN_REPEATS)
+    repeated = (
+        HotKeys(hosts, "host", "pages")
+        .join(frequent, hosts, spread_by="part")
+        .where(F.col("articles") >= min_share * F.col("voters"))
+        .groupBy("host")
+        .agg(F.collect_list("part").alias("repeated"))
+    )
+    chosen = hosts.join(leading, "host", "left").join(repeated, "host", "left")
+    return chosen.select("host", "pages", winners.alias("paths"), "repeated")
 
 
-def _extract(html: str, winners: Sequence[str]) -> tuple[str, str | None, bool]:
+def _extract(html: str, winners: Sequence[str], repeated: Collection[int]) -> tuple[str, str | None, bool]:
     """A page's text, the path that gave it, and whether that path is one of the host's."""
     page = Page(html)
     present = [path for path in winners if page.matches(path)]
+    # Where the exact container is there but empty, its siblings are no stand-in.
+    outranked = {re.sub(NUMBER, WILDCARD, path) for path in present if re.search(NUMBER, path)}
     for path in present:
-        if text := page.text(path):
+        if path not in outranked and (text := page.text(path, repeated)):
             return text, path, True
     if present:
         return "", present[0], True
     own = page.best_path()
-    return page.text(own) if own else "", own, False
+    return page.text(own, repeated) if own else "", own, False
 
 
 def extract_by_paths(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     """:func:`extract_main_text` by the stored :func:`winning_paths` of these or of earlier pages."""
     rows = pages.select("page_id", "url", host_of("url").alias("host"), whole_text("html"))
-    size = hosts.agg(F.sum(F.octet_length(F.concat_ws(" ", "host", "paths")) + 100)).first()[0] or 0
+    size = hosts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 100)).first()[0] or 0
     if size <= BROADCAST_BYTES:
         guided = rows.join(F.broadcast(hosts), "host", "left")
     else:
@@ -87,14 +107,14 @@ def extract_by_paths(pages: DataFrame, hosts: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = zip(batch["text"].to_pylist(), batch["paths"].to_pylist())
-            texts, paths, agreed = zip(*(_extract(html, winners or []) for html, winners in found))
+            found = zip(*(batch[name].to_pylist() for name in ("text", "paths", "repeated")))
+            texts, paths, agreed = zip(*(_extract(html, won or [], set(parts or [])) for html, won, parts in found))
             added = {"text": texts, "path": pa.array(paths, pa.string()), "by_consensus": agreed}
             yield pa.RecordBatch.from_pydict({"page_id": batch["page_id"], "url": batch["url"]} | added)
 
     added = StructType.fromDDL("text string, path string, by_consensus boolean")
     schema = StructType([*rows.select("page_id", "url").schema, *added])
-    extracted = guided.select("page_id", "url", "text", "paths").mapInArrow(extract, schema)
+    extracted = guided.select("page_id", "url", "text", "paths", "repeated").mapInArrow(extract, schema)
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) as n_chars", "path", "by_consensus")
 
 
@@ -103,7 +123,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text is that of the first of the host's paths that has any. A page that has such a path, but empty, has no
     article. A page with none of them, or without a host, goes by its own best container, and ``by_consensus`` is
-    false. Null or empty ``html`` gives an empty text, and long, broken or cut-off markup is read to its end.
-    Repeated rows each vote and each get a row, a null ``page_id`` is passed on, and no rows give no rows.
+    false. Null or empty ``html`` gives an empty text, and long, deep, broken or cut-off markup is read to its end.
+    Of paths with equal votes, the first by name is tried first. Repeated rows each vote and each get a row, a null
+    ``page_id`` is passed on, and no rows give no rows.
     """
     return extract_by_paths(pages, materialize(winning_paths(pages), "paths"))

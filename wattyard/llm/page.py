@@ -1,16 +1,22 @@
-"""One web page as runs of text in a tree of elements. It reads any string, in time linear in its length."""
+"""One web page as runs of text in a tree of elements. It reads any string, in time linear in its length.
+
+Only what the markup itself declares, such as ``nav`` or ``hidden``, is beyond doubt. Class names and ids are hints:
+they lower the score of what lies inside, and never keep a container from being chosen for its ancestors' names.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Collection
+from enum import IntEnum
 from html import unescape
 from itertools import groupby
 from operator import itemgetter
 
+from xxhash import xxh3_64_intdigest
+
 ROOT = "body"
-#: Containers nested deeper than this share the path of the one around them.
-MAX_PATH_STEPS = 40
 #: A path is generalised by putting the wildcard in place of each number, which may differ from page to page.
 NUMBER, WILDCARD = "[0-9]+", "*"
 
@@ -27,14 +33,21 @@ _EMPTY = frozenset("area base body br col embed head hr html img input link meta
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY["tr"] = ("td", "th", "tr")
 
-# Words in a class, id or role that mark what is not the article, and what is.
-_FURNITURE_NAME = re.compile(
-    r"\b(?:ads?|adv|ad(?:box|slot|sense|vert\w*)|alert|banner|breadcrumbs?|comments?|commentlist|complementary|consent|"
-    r"contentinfo|cookies?|dialog|disqus|foot(?:er)?|gdpr|login|masthead|menu(?:bar)?|modal|nav(?:bar|igation)?|"
-    r"newsletter|notices?|pager|pagination|popup|promo\w*|related|repl(?:y|ies)|search|shar(?:e|ing)|side(?:bar)?|"
-    r"signup|social|sponsor\w*|subscribe|toolbar|topbar|widgets?)\b"
+# Words in a class, id or role: those that mark page furniture, those that may also be an article's subject, those that
+# furniture names are padded with, and those that mark the article.
+_FURNITURE_WORD = re.compile(
+    r"ads?|ad(?:box|slot|sense|vert\w*)|breadcrumbs?|comments|commentlist|contentinfo|cookies?|disqus|footer|gdpr|"
+    r"masthead|menubar|nav(?:bar)?|newsletter|pager|pagination|popup|promo|sidebar|signup|subscribe|toolbar|topbar"
+)
+_AMBIGUOUS_WORD = re.compile(
+    r"adv|alert|banner|comment|complementary|consent|dialog|foot|login|menu|modal|navigation|notices?|promo\w+|"
+    r"related|repl(?:y|ies)|search|shar(?:e|ing)|side|social|sponsor\w*|widgets?"
+)
+_PADDING = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form global icons inline "
+    "item items links list main media page panel post posts primary reader section site stories text thread tools top "
+    "user wrap wrapper".split()
 )
-_HEADER_NAME = re.compile(r"\bheader\b")
 _CONTENT_NAME = re.compile(r"\b(?:article|content|entry|main|post|story|text)\b")
 #: Classes that describe the page or its state, and not the element.
 _INCIDENTAL = re.compile(r"(?:author|category|format|has|is|lang|no|status|tag|with)-")
@@ -51,56 +64,98 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
+class _Doubt(IntEnum):
+    """How much speaks against an element being part of the article."""
+
+    NONE = 0
+    #: Inside the article it stays, unless its host shows the same text beside many other articles.
+    SOME = 1
+    #: Inside the article it goes.
+    STRONG = 2
+
+
+#: The share of its score that text keeps inside an element, by the doubt about that element.
+_TRUST = (1.0, 0.5, 0.001)
+
+
+def _doubt_by_name(name: str, is_class: bool, in_content: bool) -> _Doubt:
+    """An id is often made from a heading, so one word of it says little."""
+    words = re.findall(r"[^\W\d_]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower())
+    plain = set(filter(_FURNITURE_WORD.fullmatch, words))
+    marks = plain | {word for word in words if _AMBIGUOUS_WORD.fullmatch(word) or (word == "header" and not in_content)}
+    if not marks:
+        return _Doubt.NONE
+    says_so = (is_class and plain) or _PADDING.issuperset(set(words) - marks)
+    return _Doubt.STRONG if says_so and words[0] != "content" else _Doubt.SOME
+
+
 class _Element:
-    """An element, with the ``container`` that it is or lies in. Only containers have a ``path``."""
+    """An element, with the ``container`` that it is or lies in. Containers have a ``step`` and ``children``."""
 
-    suspect = dropped = leads = False
-    characters = link_characters = links = 0
-    weight = 1.0
+    doubt = _Doubt.NONE
+    hidden = leads = in_menu = False
+    characters = link_characters = links = digest = 0
+    weight = trust = 1.0
+    score = 0.0
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         self.tag, self.parent = tag, parent
         if parent is None:
             self.block = self.container = self
-            self.path, self.steps, self.article, self.in_link, self.in_content = ROOT, 1, None, False, False
+            self.step, self.children, self.article = ROOT, [], None
+            self.in_link = self.in_content = self.in_form = self.in_code = False
             return
         self.block = self if tag in _BLOCKS else parent.block
         self.in_link = tag == "a" or (parent.in_link and tag not in _CONTAINERS)
         self.in_content = parent.in_content or tag in ("article", "main")
-        self.dropped = tag in _FURNITURE and not (tag == "header" and self.in_content)
-        self.suspect = tag == "form"
+        self.in_form, self.in_code = parent.in_form or tag == "form", parent.in_code or tag == "pre"
+        is_furniture = tag in _FURNITURE and not (tag == "header" and self.in_content)
+        self.hidden = parent.hidden or is_furniture or (self.in_form and tag in ("label", "legend"))
         names = self._read(attributes) if attributes else ""
         self.container, self.article = parent.container, parent.article
-        if (tag in _CONTAINERS or (tag == "td" and names)) and parent.container.steps < MAX_PATH_STEPS:
-            self.container, self.steps = self, parent.container.steps + 1
-            self.path = f"{parent.container.path}>{tag}{names}"
+        if not self.hidden and (tag in _CONTAINERS or (tag == "td" and names)):
+            parent.container.children.append(self)
+            self.container, self.step, self.children = self, tag + names.replace(">", "_"), []
             if tag == "article":
                 self.article, self.weight = self, 3.0
 
     def _read(self, attributes: str) -> str:
         """Take the hints in the attributes, and return the classes, or else the id, as they are written in a path."""
         found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        hidden = "hidden" in found or found.get("aria-hidden") == "true"
-        self.dropped |= hidden or "display:none" in found.get("style", "").replace(" ", "").lower()
+        self.hidden |= "hidden" in found or found.get("aria-hidden") == "true"
+        self.hidden |= "display:none" in found.get("style", "").replace(" ", "").lower()
+        if self.block is not self or self.parent.in_code:
+            return ""
         classes = [name for name in found.get("class", "").split() if not _INCIDENTAL.match(name)]
-        if names := " ".join([*classes, found.get("id", ""), found.get("role", "")]).strip():
-            names = re.sub(r"[\d_]|(?<=[a-z])(?=[A-Z])", " ", names).lower()
-            is_heading = self.tag[0] == "h" and self.tag[1:].isdigit() and not classes
-            self.suspect |= bool(_FURNITURE_NAME.search(names)) and not is_heading
-            self.suspect |= bool(_HEADER_NAME.search(names)) and not self.in_content
-            if _CONTENT_NAME.search(names):
-                self.in_content, self.weight = True, 1.5
+        names = [*classes, found.get("role", ""), "" if re.fullmatch("h[1-6]", self.tag) else found.get("id", "")]
+        doubts = {name: _doubt_by_name(name, name in classes, self.in_content) for name in names if name}
+        self.doubt = max(doubts.values(), default=_Doubt.NONE)
+        harmless = " ".join(name for name, doubt in doubts.items() if not doubt)
+        is_content = _CONTENT_NAME.search(re.sub(r"[\d_]|(?<=[a-z])(?=[A-Z])", " ", harmless).lower())
+        if (is_content and self.tag in ("article", "main")) or self.tag in ("td", "th", "tr"):
+            self.doubt = min(self.doubt, _Doubt.SOME)
+        if is_content:
+            self.in_content, self.weight = True, 1.5
         return "".join(f".{name}" for name in sorted(set(classes))) or (f"#{found['id']}" if "id" in found else "")
 
 
 class Page:
-    """A page without its furniture: menus, headers, footers, sidebars, notices, adverts, forms and comments."""
+    """A page whose containers are scored, and whose text can be taken from any of them without its furniture.
+
+    A *path* names the containers from the body down, each by its tag and classes, such as ``body>div.post>article``.
+    Plain containers beside others of their kind are told apart by position: ``div[2/3]`` is the second of three.
+    """
 
     def __init__(self, html: str):
         self._elements = [_Element(ROOT, "", None)]
         self._runs: list[tuple[int, _Element, str]] = []
         self._parse(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-        self._drop_furniture()
+        self._elements = [element for element in self._elements if not element.hidden]
+        self._runs = [run for run in self._runs if not run[1].hidden]
+        self._containers = [element for element in self._elements if element.container is element]
+        self._number_siblings()
+        self._weigh_doubts()
+        self._score()
 
     def _parse(self, html: str) -> None:
         current, opened, block, position = self._elements[0], defaultdict(list), 0, 0
@@ -136,51 +191,104 @@ class Page:
                 opened[tag].append(current)
         self._runs.append((block, current, html[position:]))
 
-    def _drop_furniture(self) -> None:
+    def _number_siblings(self) -> None:
+        for container in self._containers:
+            for tag in ("center", "div", "table") if len(container.children) > 1 else ():
+                alike = [child for child in container.children if child.step == tag]
+                for place, child in enumerate(alike if len(alike) > 1 else (), 1):
+                    child.step = f"{tag}[{place}/{len(alike)}]"
+
+    def _weigh_doubts(self) -> None:
         for _, element, text in self._runs:
-            element.characters += len(text.strip())
+            if stripped := text.strip():
+                element.characters += len(stripped)
+                element.digest += xxh3_64_intdigest(stripped.encode(errors="replace"))
         root, *others = self._elements
         for element in reversed(others):
             parent = element.parent
             parent.characters += element.characters
+            parent.digest += element.digest
             parent.link_characters += element.characters if element.in_link else element.link_characters
             parent.links += element.links + (element.tag == "a")
-            parent.leads |= element.leads or element.tag in ("h1", "main")
+            is_title = element.tag == "h1" or (element.tag == "h2" and element.article is not None)
+            parent.leads |= element.leads or is_title or element.tag == "main"
         for element in others:
-            prose = element.characters - element.link_characters
-            # Whatever its name, an element with the headline and most of the prose is a wrapper around the article.
-            wraps = element.leads and 2 * prose > root.characters - root.link_characters
+            prose, is_form = element.characters - element.link_characters, element.tag == "form"
+            # Whatever its name, an element with the title and most of the prose is a wrapper around the article.
+            if (element.leads or is_form) and 2 * prose > root.characters - root.link_characters:
+                element.doubt, is_form = _Doubt.NONE, False
+            element.trust = element.parent.trust * _TRUST[max(element.doubt, is_form)]
             is_menu = element.links >= 3 and 5 * prose < element.characters and element.tag != "p" and not element.leads
-            element.dropped |= element.parent.dropped or is_menu or (element.suspect and not wraps)
-        self._runs = [run for run in self._runs if not run[1].dropped]
+            element.in_menu = is_menu or element.parent.in_menu
+            if is_form:
+                element.doubt = _Doubt.STRONG
+            elif is_menu or (element.container is element and element.step.endswith("]")):
+                element.doubt = max(element.doubt, _Doubt.SOME)
+
+    def _score(self) -> None:
+        """A container scores its own prose and 0.6 of what its children hold, and more with the headline."""
+        prose: Counter[_Element] = Counter()
+        for _, element, text in self._runs:
+            prose[element.container] += len(text.strip()) * element.trust * (0.1 if element.in_link else 1)
+        headlines = [element.container for element in self._elements if element.tag == "h1"]
+        for container in reversed(self._containers):
+            container.score = prose[container] * container.weight * (2 if container in headlines[-1:] else 1)
+            if container.parent:
+                prose[container.parent.container] += 0.6 * prose[container]
 
-    def matches(self, path: str) -> list[str]:
-        """The paths of the page's containers that fit an exact or a generalised one, such as ``body>div.post-*``."""
-        own = {element.path for element in self._elements if element.container is element and not element.dropped}
-        return [each for each in own if each == path or re.sub(NUMBER, WILDCARD, each) == path]
+    def matches(self, path: str) -> list[_Element]:
+        """The containers that fit an exact or a generalised path. If it leaves their position open, the best one."""
+        found = self._elements[:1]
+        for step in path.split(">")[1:]:
+            children = (child for container in found for child in container.children)
+            found = [child for child in children if step in (child.step, re.sub(NUMBER, WILDCARD, child.step))]
+        if found and f"[{WILDCARD}/" in path:
+            return [max(found, key=lambda container: container.score)]
+        return found
 
     def best_path(self) -> str | None:
-        """The path that looks most like the article from this page alone, if the page has any text.
+        """The path that looks most like the article from this page alone, or None if no article is there.
 
-        A container scores its own prose and half of what its children hold. That counts more if it has the
-        headline or is marked as content. The best one stands for the ``article`` element that it lies in.
+        Containers with the same path add up their scores, and a tie goes to the first. The best one stands for the
+        ``article`` element that it lies in.
         """
-        prose: Counter[_Element] = Counter()
-        for _, element, text in self._runs:
-            prose[element.container] += len(text.strip()) * (0.1 if element.in_link else 1)
-        headlines = [each.container for each in self._elements if each.tag == "h1" and not each.dropped]
-        scores: Counter[tuple[str, str]] = Counter()
-        for element in reversed(self._elements):
-            if held := prose.get(element):
-                score = held * element.weight * (2 if element in headlines[-1:] else 1)
-                scores[element.path, (element.article or element).path] += score
-                if element.parent:
-                    prose[element.parent.container] += held / 2
-        return max(scores, key=lambda paths: (scores[paths], -len(paths[0])))[1] if scores else None
-
-    def text(self, path: str) -> str:
-        """The blocks in all containers that fit a path, one per line, with references decoded and spaces tidied."""
-        within = tuple(f"{each}>" for each in self.matches(path))
-        runs = [run for run in self._runs if f"{run[1].container.path}>".startswith(within)]
+        firsts, first_of, scores = {}, {}, Counter()
+        for container in self._containers:
+            above = container.parent and first_of[container.parent.container]
+            first_of[container] = firsts.setdefault((above, container.step), container)
+            scores[first_of[container]] += container.score * (container.doubt < _Doubt.STRONG)
+        best, steps = max(scores, key=scores.get), []
+        best = best.article or best
+        while best:
+            steps.append(best.step)
+            best = best.parent and best.parent.container
+        path = ">".join(reversed(steps))
+        kept = self._kept(path)
+        return path if any(element in kept and text.strip() for _, element, text in self._runs) else None
+
+    def _kept(self, path: str, repeated: Collection[int] = ()) -> set[_Element]:
+        kept = set(self.matches(path))
+        for element in self._elements:
+            if element.parent in kept and element.doubt < _Doubt.STRONG:
+                if not element.doubt or element.digest % 2**63 not in repeated:
+                    kept.add(element)
+        return kept
+
+    def digests(self, path: str) -> tuple[int, list[int]]:
+        """A digest of the text under a path, and one for each part of it that could be furniture."""
+        doubtful = {element.digest % 2**63 for element in self._kept(path) if element.doubt and element.digest}
+        return sum(container.digest for container in self.matches(path)) % 2**63, sorted(doubtful)
+
+    def text(self, path: str, repeated: Collection[int] = ()) -> str:
+        """The blocks in the containers that fit a path, one per line, with references decoded and spaces tidied.
+
+        Furniture inside is left out, and so are the doubtful parts whose :meth:`digests` are ``repeated``.
+        """
+        kept = self._kept(path, repeated)
+        runs = [run for run in self._runs if run[1] in kept]
+        if path == ROOT:
+            # No container bounds this article, so lists of links before and after its prose are menus.
+            prose = [at for at, (_, element, text) in enumerate(runs) if text.strip() and not element.in_menu]
+            runs = runs[prose[0] : prose[-1] + 1] if prose else []
         blocks = ("".join(unescape(text) for *_, text in block) for _, block in groupby(runs, itemgetter(0)))
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
