@@ -1,5 +1,7 @@
 """Rule counts against plain counting, and host verdicts on made-up hosts."""
 
+import itertools
+import math
 from collections import Counter
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.building import records
+from tests.building import records, values
 from tests.llm.corpus import documents, prose, split, texts_by_id, with_odd_rows
 from wattyard.llm import rules
 from wattyard.llm.text import Words
@@ -62,5 +64,35 @@ def test_the_prior_is_that_of_the_hosts(spark):
     assert rules.beta_prior(hosts) == pytest.approx((2, 8), rel=0.1)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_a_long_tail_of_tiny_hosts_does_not_save_a_large_bad_one(spark, seed):
+    rng = np.random.default_rng(seed)
+    hosts = np.repeat(np.arange(20_001), [10_000, *rng.integers(1, 4, 20_000)])
+    fails = np.where(hosts == 0, np.arange(len(hosts)) < 9000, rng.random(len(hosts)) < 0.1)
+    checked = spark.createDataFrame(pa.table({"host": hosts, "failed_rules": [["rule"] * int(f) for f in fails]}))
+    rejected = rules.host_verdicts(checked).where("not host_kept")
+    assert values(rejected, "host host_failure_rate", by=None) == [(0, pytest.approx(0.9, abs=0.01))]
+
+
+def test_host_rates_are_shrunk_by_the_likeliest_prior(spark):
+    counts = [(40, 2), (25, 9), (60, 3), (3, 3), (1, 0), (200, 150), (12, 1), (30, 6)]
+
+    def likelihood(prior):
+        def log_beta(alpha, beta):
+            return math.lgamma(alpha) + math.lgamma(beta) - math.lgamma(alpha + beta)
+
+        return sum(log_beta(prior[0] + bad, prior[1] + size - bad) - log_beta(*prior) for size, bad in counts)
+
+    alpha, beta = max(itertools.product(np.geomspace(0.2, 5, 300).tolist(), repeat=2), key=likelihood)
+    rows = [
+        {"source": str(host), "text": "too short" if n < bad else prose((host, n), 20)}
+        for host, (size, bad) in enumerate(counts)
+        for n in range(size)
+    ]
+    rates = dict(values(rules.apply_rules(documents(spark, rows)), "host host_failure_rate", by=None))
+    expected = {str(host): (bad + alpha) / (size + alpha + beta) for host, (size, bad) in enumerate(counts)}
+    assert rates == pytest.approx(expected, abs=0.003)
+
+
 def test_no_documents(spark):
     assert rules.apply_rules(documents(spark, [])).collect() == []

@@ -20,6 +20,8 @@ from wattyard.session import materialize
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+#: This many documents fix a rate closely enough that more would hardly change the prior.
+MAX_EVIDENCE = 1000
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
 
@@ -99,17 +101,32 @@ def document_rules(docs: DataFrame, host: str | Column = "source", limits: Limit
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
-    """The beta distribution of the hosts' true failure rates, by the method of moments, as alpha and beta.
+    """The beta distribution of the hosts' true failure rates that makes their counts likeliest, as alpha and beta.
 
-    ``hosts`` has each host's ``documents`` and ``failures``. All hosts count alike, so a huge one does not set
-    the prior. If their rates differ no more than chance explains, the prior is worth a million documents.
+    ``hosts`` has each host's ``documents`` and ``failures``. The likelihood lets a host speak in proportion to what it
+    shows, so a long tail of tiny hosts cannot drown a large bad one. It needs only three histograms. A host counts
+    with at most ``MAX_EVIDENCE`` documents at its rate, and the prior is worth from one document to that many.
     """
-    rate = F.col("failures") / F.col("documents")
-    mean, variance, by_chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("documents"))).first()
-    mean = mean or 0.0
-    correlation = (variance / (mean * (1 - mean)) - by_chance) / (1 - by_chance) if variance and by_chance < 1 else 0
-    strength = 1 / float(np.clip(correlation, 1e-6, 0.5)) - 1
-    return mean * strength, (1 - mean) * strength
+    size = F.least("documents", F.lit(MAX_EVIDENCE))
+    failures = F.round(F.col("failures") * size / F.col("documents")).cast("long")
+    tallied = hosts.select(F.posexplode(F.array(failures, size - failures, size))).groupBy("pos", "col").count()
+    histograms = np.zeros((3, MAX_EVIDENCE + 1))
+    for kind, documents, count in tallied.collect():
+        histograms[kind, documents] = count
+    failed, passed, seen = histograms[:, :0:-1].cumsum(axis=1)[:, ::-1]
+
+    def rising(start: np.ndarray, hosts_beyond: np.ndarray) -> np.ndarray:
+        return np.log(start[:, None] + np.arange(MAX_EVIDENCE)) @ hosts_beyond
+
+    # Ever finer grids over the log odds of the mean and the logarithm of the worth. A tie goes to the stronger prior.
+    best, offsets = np.zeros((2, 1)), np.mgrid[-1:1:21j, -1:1:21j].reshape(2, -1)
+    for reach in 15 * 0.4 ** np.arange(16):
+        grid = np.clip(best + reach * offsets, [[-15], [0]], [[15], [np.log(MAX_EVIDENCE)]])
+        alpha, beta = np.exp(grid[1]) / (1 + np.exp([-grid[0], grid[0]]))
+        likelihood = (rising(alpha, failed) + rising(beta, passed) - rising(alpha + beta, seen)) / max(1, seen[0])
+        chosen = np.argmax(likelihood + 1e-9 * grid[1])
+        best = grid[:, [chosen]]
+    return float(alpha[chosen]), float(beta[chosen])
 
 
 def host_verdicts(checked: DataFrame, limits: Limits = Limits()) -> DataFrame:
