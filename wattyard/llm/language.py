@@ -2,11 +2,13 @@
 
 Each step is decided by one-versus-one linear support vector machines on hashed character n-grams. The machine
 for two close languages sees only those two, so its weights go to the few n-grams that tell them apart. Every
-machine is trained in a task of its own, on a bounded sample.
+machine is trained in a task of its own, on a bounded sample. Languages whose family is not given are grouped by how
+alike their texts are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, combinations, pairwise
@@ -23,13 +25,15 @@ from wattyard.llm.text import as_lists, letters_only, slices, utf8
 UNDETERMINED = "und"
 #: The most documents of a language, or of a family, that one machine is trained on.
 MAX_EXAMPLES = 1000
-#: The model goes to every task, so its size is bounded: a machine takes 32 KB.
-MAX_LANGUAGES, MAX_MACHINES = 500, 2000
+#: The model goes to every task. A machine takes 32 KB, and this many languages need 3,500 to 7,500 of them.
+MAX_LANGUAGES = 500
+#: Languages are related if the cosine between their mean profiles reaches this.
+RELATED = 0.8
 _MIN_SPARE_TEXTS = 150
 _CELL_BITS, _LONGEST_NGRAM = 13, 4
 _COST, _EPOCHS, _TOLERANCE = 10.0, 40, 0.01
 
-#: ISO 639-1 codes by the branch of languages that they belong to. Any other language is a family of its own.
+#: ISO 639-1 codes by the branch of languages that they belong to.
 FAMILIES = {
     "baltic": "lt lv".split(),
     "celtic": "br cy ga gd".split(),
@@ -162,23 +166,60 @@ def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     return describe_texts(ranked, _sparse_profiles, "cells array<int>, values array<float>")
 
 
+def _mean_profile(key: tuple, examples: pa.Table) -> pa.Table:
+    cells, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("cells", "values"))
+    total = np.bincount(cells, values, 1 << _CELL_BITS)
+    return pa.table({"lang": [key[0].as_py()], "profile": [total / np.linalg.norm(total)]})
+
+
+def _merge_alike(groups: list[list[str]], given: np.ndarray, profiles: Mapping[str, np.ndarray]) -> list[list[str]]:
+    """Join the most alike groups by average linkage, but never two that are both ``given`` families.
+
+    Related groups always join, and others while there are too many. With ``0.8 * n ** (2 / 3)`` families for ``n``
+    languages, none much larger than the root of ``n``, the machines between and within them are fewest.
+    """
+    wanted, largest = round(0.8 * len(profiles) ** (2 / 3)), math.isqrt(len(profiles)) + 2
+    centres = np.array([np.mean([profiles[language] for language in group], axis=0) for group in groups])
+    likeness, sizes = (centres @ centres.T).round(9), np.array([len(group) for group in groups])
+    while True:
+        fits = (np.outer(sizes, sizes) > 0) & (sizes[:, None] + sizes <= largest) & ~np.outer(given, given)
+        choices = np.where(np.triu(fits, 1), likeness, -1)
+        kept, gone = pair = list(np.unravel_index(choices.argmax(), choices.shape))
+        if choices[kept, gone] < (0 if np.count_nonzero(sizes) > wanted else RELATED):
+            return [sorted(group) for group in groups if group]
+        likeness[kept] = likeness[:, kept] = np.average(likeness[pair], axis=0, weights=sizes[pair])
+        groups[kept], groups[gone] = groups[kept] + groups[gone], []
+        sizes[pair], given[kept] = (len(groups[kept]), 0), given[pair].any()
+
+
+def _group_languages(examples: DataFrame, families: Mapping[str, Sequence[str]]) -> list[list[str]]:
+    """The languages of the examples by family: as ``families`` say, and else by their profiles."""
+    family_of = {language: (name,) for name, languages in families.items() for language in languages}
+    grouped: dict[object, list[str]] = {}
+    for language in sorted(row.lang for row in examples.select("lang").distinct().collect()):
+        grouped.setdefault(family_of.get(language, language), []).append(language)
+    groups = list(grouped.values())
+    given = np.array([group[0] in family_of for group in groups])
+    if given.all():
+        return groups
+    means = examples.groupBy("lang").applyInArrow(_mean_profile, "lang string, profile array<double>").toArrow()
+    return _merge_alike(groups, given, dict(zip(means["lang"].to_pylist(), means["profile"].to_numpy())))
+
+
 def fit_languages(
     docs: DataFrame, families: Mapping[str, Sequence[str]] = FAMILIES, max_examples: int = MAX_EXAMPLES
 ) -> LanguageModel:
-    """Learn from the whole texts that have a letter and a ``lang``: a sample of ``max_examples`` per language."""
+    """Learn from the whole texts that have a letter and a ``lang``: a sample of ``max_examples`` per language.
+
+    Labels may be any strings. Those that ``families`` does not list join the families that they resemble, or form new
+    ones. More than ``MAX_LANGUAGES`` labels are refused.
+    """
     spark = docs.sparkSession
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).where(F.isnotnull("lang"))
     with workspace(spark) as scratch:
         examples = scratch.table(_sample(labelled, max_examples), "examples")
-        family_of = {language: (name,) for name, languages in families.items() for language in languages}
-        grouped: dict[object, list[str]] = {}
-        for language in sorted(row.lang for row in examples.select("lang").distinct().collect()):
-            grouped.setdefault(family_of.get(language, language), []).append(language)
-        learned = list(grouped.values())
+        learned = _group_languages(examples, families)
         contests = _contests(learned)
-        if len(contests) > MAX_MACHINES:
-            raise ValueError(f"{len(contests)} machines would be needed; group the languages into families")
-
         sides = [
             (machine, language, sign, -(-max_examples // len(side)))
             for machine, contest in enumerate(contests)
@@ -192,7 +233,12 @@ def fit_languages(
     return LanguageModel(learned, weights.reshape(-1, 1 << _CELL_BITS))
 
 
-def identify_languages(docs: DataFrame, held_out: Column | None = None, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def identify_languages(
+    docs: DataFrame,
+    held_out: Column | None = None,
+    max_examples: int = MAX_EXAMPLES,
+    families: Mapping[str, Sequence[str]] = FAMILIES,
+) -> DataFrame:
     """Each row's ``doc_id``, ``held_out``, ``lang_pred`` and ``score``, learned from the rows that are not held out.
 
     The prediction depends only on the whole text. It is ``und``, with a score of 0, if the text is null or has no
@@ -200,5 +246,5 @@ def identify_languages(docs: DataFrame, held_out: Column | None = None, max_exam
     is predicted but not learned from. Repeated rows and rows without an id each get a row; no rows give no rows.
     """
     rows = docs.select(doc_id(), held_out_flag(held_out), "lang", "text")
-    model = fit_languages(rows.where("not held_out"), max_examples=max_examples)
+    model = fit_languages(rows.where("not held_out"), families, max_examples)
     return rows.withColumn("found", model.predict()).select("doc_id", "held_out", "found.*")
