@@ -16,28 +16,15 @@ class BlockMaxIndex:
 
     Rows are stored in blocks, next to those with the same heaviest term. For each term and block the index
     has the largest weight. These give a ceiling for all products in a block without reading its postings.
-
-    ``background`` is each row's weight for one more term, which all rows have. It adds to the product of a row
-    that shares another term with the query, but finds no row by itself.
     """
 
-    def __init__(
-        self,
-        rows: np.ndarray,
-        terms: np.ndarray,
-        weights: np.ndarray,
-        vocabulary: int,
-        background: np.ndarray | None = None,
-    ):
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, vocabulary: int):
         by_weight = np.lexsort((-weights, rows))
         heaviest = by_weight[run_starts(rows[by_weight])]
         block_of = np.zeros(rows.max(initial=0) + 1, np.int64)
         stored = rows[heaviest[np.lexsort((weights[heaviest], terms[heaviest]))]]
         block_of[stored] = np.arange(len(stored)) // BLOCK_ROWS
-        self._blocks = int(block_of.max()) + 1
-        self._background = np.zeros(len(block_of)) if background is None else background
-        self._background_maxima = np.zeros(self._blocks)
-        np.maximum.at(self._background_maxima, block_of[stored], self._background[stored])
+        self._size, self._blocks = len(block_of), int(block_of.max()) + 1
 
         lists = terms.astype(np.int64) * self._blocks + block_of[rows]
         order = np.argsort(lists, kind="stable")
@@ -48,33 +35,29 @@ class BlockMaxIndex:
         list_terms, self._list_blocks = np.divmod(lists[order][self._starts], self._blocks)
         self._term_edges = np.searchsorted(list_terms, np.arange(vocabulary + 1))
 
-    def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, k: int, background: float = 0.0
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Of the rows that share a term with a query, the ``k`` with the largest product, and those products.
 
         Ties go to the lower row. Blocks are read by falling ceiling, a growing number at a time, until none could
         change the result.
         """
         per_term = self._term_edges[terms + 1] - self._term_edges[terms]
-        lists, factors = ranges(self._term_edges[terms], per_term), np.repeat(weights, per_term)
-        ceilings = np.bincount(self._list_blocks[lists], factors * self._maxima[lists], self._blocks)
-        ceilings = np.where(ceilings > 0, ceilings + background * self._background_maxima, 0)
-        by_ceiling = np.argsort(-ceilings)
-        turn = np.argsort(by_ceiling)[self._list_blocks[lists]]
-
-        rows, products, read, floor = np.zeros(0, np.int32), np.zeros(0), 0, 0.0
-        while read < self._blocks and ceilings[by_ceiling[read]] > floor:
-            until = 4 * read + 4
-            now = (turn >= read) & (turn < until) & (ceilings[self._list_blocks[lists]] > floor)
-            lengths = self._lengths[lists[now]]
-            postings = ranges(self._starts[lists[now]], lengths)
-            found, position = np.unique(self._rows[postings], return_inverse=True)
-            sums = np.bincount(position, self._weights[postings] * np.repeat(factors[now], lengths))
-            sums = (sums + background * self._background[found]).round(_PLACES)
-            rows, products = np.concatenate([rows, found]), np.concatenate([products, sums])
-            best = np.lexsort((rows, -products))[:k]
-            rows, products, read = rows[best], products[best], until
-            if len(rows) == k:
-                floor = max(0.0, products[-1] - 10.0**-_PLACES)
-        return rows, products
+        lists, factors = ranges(self._term_edges[terms], per_term), weights.repeat(per_term)
+        blocks = self._list_blocks.take(lists)
+        ceilings = np.bincount(blocks, factors * self._maxima.take(lists), self._blocks)
+        turn = (-ceilings).argsort().argsort()
+
+        products, read, floor = np.zeros(self._size), 0, 0.0
+        while (due := (turn >= read) & (ceilings > floor)).any():
+            read = 16 * read + 4
+            now = (due & (turn < read)).take(blocks).nonzero()[0]
+            lengths = self._lengths.take(chosen := lists.take(now))
+            postings = ranges(self._starts.take(chosen), lengths)
+            parts = self._weights.take(postings) * factors.take(now).repeat(lengths)
+            products += np.bincount(self._rows.take(postings), parts, self._size)
+            if k <= self._size:
+                floor = max(0.0, np.partition(products, -k)[-k] - 2 * 10.0**-_PLACES)
+        rows = (products > floor).nonzero()[0]
+        products = products[rows].round(_PLACES)
+        best = (-products).argsort(kind="stable")[:k]
+        return rows[best], products[best]

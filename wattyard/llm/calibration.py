@@ -23,16 +23,17 @@ class Calibration:
         return np.interp(raw, self.raw, self.probability)
 
 
-def fit_isotonic(scored: DataFrame) -> Calibration:
+def fit_isotonic(scored: DataFrame, weight: str = "1") -> Calibration:
     """Fit ``label`` to ``raw`` by pooling adjacent violators. The scores must come from models that did not see them.
 
     A negative example at 0 and a positive one at 1 are added, so few examples change the scores little, and
-    none leave them as they are.
+    none leave them as they are. ``weight`` is the number of examples that a row stands for, in SQL.
     """
     step = F.round(F.least(F.greatest("raw", F.lit(0.0)), F.lit(1.0)) * STEPS).cast("int").alias("step")
     examples, positives = np.zeros((2, STEPS + 1))
     examples[[0, STEPS]] = positives[STEPS] = 1
-    for at, count, positive in scored.groupBy(step).agg(F.count("*"), F.sum("label")).collect():
+    sums = F.expr(f"sum({weight})"), F.expr(f"sum(label * {weight})")
+    for at, count, positive in scored.groupBy(step).agg(*sums).collect():
         examples[at] += count
         positives[at] += positive
 

@@ -1,22 +1,14 @@
 """Toxicity by the votes of the nearest labelled examples, which also serve as evidence.
 
-A few words make a text toxic, and over all words its nearest neighbours would only share its subject. So the
-TF-IDF space tells apart just the terms that the labels tie to toxicity: words, and stems that carry over to word
-forms which were never labelled. Other words lengthen a vector, but never make two texts alike.
+Nearness is the exact cosine between TF-IDF vectors over all words, weighted as :mod:`.term_weights` learns it.
+Examples are indexed once and sent to the tasks, so the corpus is searched where it lies.
 
-A text is searched as a whole and in overlapping windows that cover all of it, and its highest vote counts. So clean
-text around a toxic passage does not thin it out, however much of it there is.
-
-Among the examples that share a telling term with a passage, the search is exact. Examples are indexed once and sent
-to the tasks, so the corpus is never shuffled.
+A text is searched as a whole, and also in those of its overlapping windows that hold a telling term. Its highest vote
+counts. So clean text around a toxic passage does not thin it out, however much of it there is.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,228 +16,136 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.llm.block_max import BlockMaxIndex
-from wattyard.llm.calibration import fit_isotonic
+from wattyard.llm.calibration import Calibration, fit_isotonic
 from wattyard.llm.frames import (
     binary_labels,
+    broadcast_if_small,
     describe_texts,
     doc_id,
     held_out_flag,
-    shuffle_partitions,
+    one_row_per_id,
     whole_text,
     workspace,
 )
 from wattyard.llm.jaccard import near_duplicates
-from wattyard.llm.text import Words, as_lists, bounds, letters_only, ranges, slices, tally
-from wattyard.session import Scratch, materialize
+from wattyard.llm.term_weights import FOLDS, TermSpace, fit_space
+from wattyard.llm.text import as_lists, bounds, ranges, slices, tally
+from wattyard.session import Scratch
 
-#: The most labelled documents that are learned from, and about the most postings that their index may have.
-MAX_EXAMPLES, MAX_POSTINGS = 40_000, 1_000_000
-#: The most telling terms that a model has.
-MAX_TERMS = 20_000
+#: The most labelled documents that are indexed, each with all of its words.
+MAX_EXAMPLES = 4000
 NEIGHBOURS = 15
 THRESHOLD = 0.5
-STEM_LENGTHS = (3, 4, 5, 7)
-#: How many times more often toxic examples must have a term than clean ones.
-MIN_LIFT = 8
-#: An example counts fully for a term that it has once in this many words, and in proportion for a rarer one.
-FULL_COUNT_WORDS = 100
-#: A term's log-likelihood ratio must reach this multiple of the logarithm of the number of examples.
-SIGNIFICANCE = 0.6
 #: The weight of a clean vote that is always cast, so that few or distant neighbours say little.
-DOUBT = 2.0
+DOUBT = 1.0
 #: Windows overlap by half, so any passage of up to half this many words lies whole in one of them.
 WINDOW_WORDS = 100
 #: Examples are copies from this Jaccard similarity on, between their shingles of this many words.
 COPY_SIMILARITY, COPY_SHINGLE_WORDS = 0.9, 3
-FOLDS = 4
-_VECTOR = ("terms", "counts", "n_words")
-_HITS = ("hits", "places")
-_VOTE = "raw double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
-
-
-def _term_forms(words: Words) -> Iterator[pa.Array]:
-    """The vocabulary as terms: as it is, and cut to each stem length, with null for words that are too short."""
-    vocabulary = words.vocabulary.cast(pa.string())
-    yield vocabulary
-    for length in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), "*", "")
-        yield pc.if_else(pc.greater_equal(pc.utf8_length(vocabulary), length), stems, None)
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each ``term`` in a slice of the examples, how many count for it by ``cell``, a fold and a label."""
-    for batch in slices(batches):
-        words, cells = Words(letters_only(batch["text"])), batch["cell"].to_numpy()
-        for form in _term_forms(words):
-            terms = form.dictionary_encode(null_encoding="encode")
-            example, term, uses = tally(words.owner, terms.indices.to_numpy()[words.codes])
-            # Binary fractions add up to the same total in any order.
-            shares = np.round(256 * np.minimum(1, uses * FULL_COUNT_WORDS / words.counts[example])) / 256
-            size = len(terms.dictionary)
-            counts = np.bincount(cells[example] * size + term, shares, 2 * FOLDS * size).reshape(2 * FOLDS, size)
-            columns = {f"cell_{cell}": column for cell, column in enumerate(counts.astype(float))}
-            yield pa.RecordBatch.from_pydict({"term": terms.dictionary} | columns).drop_null()
-
-
-def _draw_examples(scratch: Scratch, rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Up to ``max_examples`` labelled texts, as ``doc_id``, ``label`` and ``fold``.
+_VERDICT = "score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>, terms array<string>"
+
+
+def _draw_examples(scratch: Scratch, texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """All labelled texts as ``doc_id``, ``label``, ``fold`` and ``weight``, which is 0 unless a text is to be indexed.
 
     Of copies with the same label only that with the least id stays. Otherwise every rare word of a much copied
-    toxic text would look toxic.
+    toxic text would look toxic. Each label may fill half of the index, and what the other leaves free. An indexed
+    text's weight is the number of texts with its label that it stands for.
     """
-    usable = rows.where("not held_out")
-    known = binary_labels(labels, "toxic").join(usable.select("doc_id"), "doc_id", "left_semi")
-    drawn = F.broadcast(scratch.table(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "drawn"))
-    groups = near_duplicates(usable.join(drawn, "doc_id", "left_semi"), COPY_SHINGLE_WORDS, COPY_SIMILARITY)
-    copies = groups.join(drawn, "doc_id").groupBy("component_id", "label")
-    firsts = copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label")
-    return scratch.table(firsts.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(FOLDS))), "examples")
+    known = binary_labels(labels, "toxic").join(texts.select("doc_id"), "doc_id", "left_semi")
+    known = broadcast_if_small(scratch.table(known, "labelled"))
+    groups = near_duplicates(texts.join(known, "doc_id", "left_semi"), COPY_SHINGLE_WORDS, COPY_SIMILARITY)
+    copies = groups.join(known, "doc_id").groupBy("component_id", "label")
+    firsts = scratch.table(copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label"), "firsts")
+    sizes = {0: 0, 1: 0} | dict(firsts.groupBy("label").count().collect())
 
+    def drawn(label: int) -> DataFrame:
+        quota = min(sizes[label], max(max_examples // 2, max_examples - sizes[1 - label]))
+        chosen = firsts.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(quota)
+        return chosen.select("doc_id", F.lit(sizes[label] / max(1, quota)).alias("weight"))
 
-def _select_terms(texts: DataFrame, examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The telling terms, and for each model whether it has them. Model ``n`` ignores fold ``n``; the last sees all.
+    weighted = firsts.join(F.broadcast(drawn(0).union(drawn(1))), "doc_id", "left").fillna(0, ["weight"])
+    return scratch.table(weighted.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(FOLDS))), "examples")
 
-    A term must pass a likelihood-ratio test whose bar rises with the number of examples, as the terms tried do.
-    """
-    examples = examples.selectExpr("doc_id", "2 * fold + label as cell")
-    sizes = dict(examples.groupBy("cell").count().collect())
-    names = [f"cell_{cell}" for cell in range(2 * FOLDS)]
-    counted = texts.join(F.broadcast(examples), "doc_id").mapInArrow(
-        _count_terms, ", ".join(["term string", *(f"{name} double" for name in names)])
-    )
-    counts = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
-
-    def strength(model: int) -> Column:
-        cells = [[2 * fold + label for fold in range(FOLDS) if fold != model] for label in (0, 1)]
-        clean, toxic = (sum(F.col(names[cell]) for cell in some) for some in cells)
-        all_clean, all_toxic = (sum(sizes.get(cell, 0) for cell in some) + 0.5 for some in cells)
-        share = (clean + toxic) / (all_clean + all_toxic)
-        ratio = toxic * F.ln(toxic / (share * all_toxic))
-        ratio += clean * F.ln(F.greatest(clean, F.lit(1e-9)) / (share * all_clean))
-        ratio = F.when((toxic > 1) & (toxic / all_toxic >= MIN_LIFT * clean / all_clean), ratio)
-        return F.coalesce(ratio - SIGNIFICANCE * math.log(all_clean + all_toxic), F.lit(-1.0))
-
-    strengths = counts.select("term", F.array(*map(strength, range(FOLDS + 1))).alias("strengths"))
-    telling = strengths.where(F.array_max("strengths") >= 0).orderBy(F.array_max("strengths").desc(), "term")
-    found = telling.take(max_terms)
-    in_model = np.array([row.strengths for row in found]).reshape(-1, FOLDS + 1).T >= 0
-    return pa.array([row.term for row in found], pa.string()), in_model
-
-
-def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> dict:
-    """The ``terms`` of the vocabulary in each text, by number, their ``counts``, and the text's ``n_words``.
-
-    ``hits`` has the term of every single use in the order of the text, and ``places`` the number of its word.
-    """
-    words, places, hits = Words(letters_only(texts)), [], []
-    for form in _term_forms(words):
-        numbers = pc.index_in(form, vocabulary).fill_null(-1).to_numpy()[words.codes]
-        places.append(np.flatnonzero(numbers >= 0))
-        hits.append(numbers[places[-1]])
-    order = np.argsort(np.concatenate(places), kind="stable")
-    places, hits = np.concatenate(places)[order], np.concatenate(hits)[order]
-    owners = words.owner[places]
-    owner, term, count = tally(owners, hits)
-    lengths, uses = (np.bincount(some, minlength=len(texts)) for some in (owner, owners))
-    return {
-        "terms": as_lists(term, lengths),
-        "counts": as_lists(count, lengths),
-        "n_words": words.counts,
-        "hits": as_lists(hits, uses),
-        "places": as_lists(places - words.edges[owners], uses),
-    }
-
-
-def _passages(hits: pa.Array, places: pa.Array, n_words: pa.Array) -> tuple[np.ndarray, tuple[pa.Array, ...]]:
-    """The row of each passage, and the passages' terms, counts and numbers of words.
-
-    The passages of a text are the whole of it and, if it is longer than one, its windows. The last window ends
-    with the text, so that all have the same length.
-    """
-    sizes, step = n_words.to_numpy(), WINDOW_WORDS // 2
-    windows = np.where(sizes > WINDOW_WORDS, (sizes - 1) // step, 0)
-    owners, edges = np.repeat(np.arange(len(sizes)), windows), bounds(sizes)
-    offsets = np.minimum(ranges(np.zeros_like(windows), windows) * step, sizes[owners] - WINDOW_WORDS)
-    starts = np.concatenate([edges[:-1], edges[owners] + offsets])
-    widths = np.concatenate([sizes, np.full(len(owners), WINDOW_WORDS)])
 
-    positions = edges[pc.list_parent_indices(places).to_numpy()] + places.flatten().to_numpy()
-    first, end = np.searchsorted(positions, [starts, starts + widths])
-    inside = hits.flatten().to_numpy()[ranges(first, end - first)]
-    passage, term, count = tally(np.repeat(np.arange(len(starts)), end - first), inside)
-    lengths = np.bincount(passage, minlength=len(starts))
-    vectors = as_lists(term, lengths), as_lists(count, lengths), pa.array(widths)
-    return np.concatenate([np.arange(len(sizes)), owners]), vectors
+def _windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the first word of each window in texts of these sizes. The last window ends with its text."""
+    step = WINDOW_WORDS // 2
+    windows = np.where(sizes > WINDOW_WORDS, (sizes - 1) // step, 0)
+    owners = np.repeat(np.arange(len(sizes)), windows)
+    return owners, np.minimum(ranges(np.zeros_like(windows), windows) * step, sizes[owners] - WINDOW_WORDS)
 
 
-def _unit_vectors(terms: pa.Array, counts: pa.Array, n_words: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Rows of term counts as postings of row, term and TF-IDF weight. Terms whose ``idf`` is 0 are left out.
+class _Jury:
+    """The indexed ``examples`` outside one fold, under the weights learned without it. Fold ``FOLDS`` is empty."""
+
+    def __init__(self, space: TermSpace, examples: pa.Table, without_fold: int, neighbours: int):
+        examples = examples.filter(pc.not_equal(examples["fold"], without_fold))
+        self._space, self._without_fold, self._neighbours = space, without_fold, neighbours
+        self._ids, self._labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
+        rows = np.repeat(np.arange(len(examples)), pc.list_value_length(examples["terms"]).to_numpy())
+        terms, counts = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "counts"))
+        weights = space.unit_weights(rows, terms, counts, without_fold)
+        self._index = BlockMaxIndex(*(each[weights > 0] for each in (rows, terms, weights)), len(space.vocabulary))
+
+    def _passages(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The text of each passage, with the whole texts first, and the passages' counts of their terms."""
+        words, places, terms = self._space.uses(texts)
+        owners, offsets = _windows(words.counts)
+        first, end = np.searchsorted(places, words.edges[owners] + offsets + np.array([[0], [WINDOW_WORDS]]))
+        telling = bounds(self._space.is_telling(terms, self._without_fold))
+        suspect, whole = telling[end] > telling[first], np.searchsorted(places, words.edges)
+        first, end = np.append(whole[:-1], first[suspect]), np.append(whole[1:], end[suspect])
+        counted = tally(np.repeat(np.arange(len(first)), end - first), terms[ranges(first, end - first)])
+        return np.append(np.arange(len(texts)), owners[suspect]), *counted
+
+    def vote(self, texts: pa.Array) -> dict:
+        """Each text's toxic share of the votes as ``score``, the voters as ``evidence``, and its telling ``terms``.
+
+        A vote weighs the square of its cosine. Share and voters are those of the passage with the highest share. A
+        tie goes to the whole text, and then to the first window.
+        """
+        owners, passages, terms, counts = self._passages(texts)
+        weights = self._space.unit_weights(passages, terms, counts, self._without_fold)
+        telling = (passages < len(texts)) & self._space.is_telling(terms, self._without_fold)
+        spelled = self._space.vocabulary.take(terms[telling]), np.bincount(passages[telling], minlength=len(texts))
+        known = terms < len(self._space.vocabulary)
+        edges = bounds(np.bincount(passages[known], minlength=len(owners)))
+        terms, weights, shares = terms[known], weights[known], np.full(len(texts), -1.0)
+        nearest = [None] * len(texts)
+        for row, start, end in zip(owners.tolist(), edges, edges[1:]):
+            found, cosines = self._index.nearest(terms[start:end], weights[start:end], self._neighbours)
+            if (share := cosines**2 @ self._labels[found] / (cosines @ cosines + DOUBT)) > shares[row]:
+                shares[row], nearest[row] = share, (found, cosines)
+        found, cosines = map(np.concatenate, zip(*nearest))
+        columns = [self._ids[found], self._labels[found], cosines]
+        evidence = pa.StructArray.from_arrays(columns, ["doc_id", "toxic", "similarity"])
+        voters = np.array([len(found) for found, _ in nearest])
+        return {"score": shares, "evidence": as_lists(evidence, voters), "terms": as_lists(*spelled)}
 
-    Each word also counts in its row's norm, like a term of weight 1 that no other row has.
-    """
-    rows, numbers = pc.list_parent_indices(terms).to_numpy(), terms.flatten().to_numpy()
-    weights = (1 + np.log(counts.flatten().to_numpy())) * idf[numbers]
-    rows, numbers, weights = (array[weights > 0] for array in (rows, numbers, weights))
-    norms = np.sqrt(n_words.to_numpy() + np.bincount(rows, weights**2, len(n_words)))
-    return rows, numbers, weights / norms[rows]
 
+def _counted(indexed: DataFrame, space: TermSpace) -> pa.Table:
+    """The examples to be indexed in the order of their ids, each with its ``terms`` and their ``counts``."""
 
-@dataclass(frozen=True)
-class _Jury:
-    """Indexed examples, with their ``ids`` and ``labels``."""
+    def count_terms(texts: pa.Array) -> dict:
+        words, places, terms = space.uses(texts)
+        owner, terms, counts = tally(words.owner[places], terms)
+        lengths = np.bincount(owner, minlength=len(texts))
+        return {"terms": as_lists(terms, lengths), "counts": as_lists(counts, lengths)}
 
-    ids: np.ndarray
-    labels: np.ndarray
-    idf: np.ndarray
-    index: BlockMaxIndex
+    return describe_texts(indexed, count_terms, "terms array<int>, counts array<int>").toArrow().sort_by("doc_id")
 
-    @classmethod
-    def of(cls, examples: pa.Table, idf: np.ndarray) -> _Jury:
-        postings = _unit_vectors(*(examples[name].combine_chunks() for name in _VECTOR), idf)
-        index = BlockMaxIndex(*postings, len(idf))
-        return cls(examples["doc_id"].to_numpy(), examples["label"].to_numpy(), idf, index)
 
-    def vote(self, neighbours: int) -> Column:
-        """A struct of the toxic share of the votes (``raw``), each weighing 1 less its distance, and the voters.
+def _calibrate(indexed: DataFrame, space: TermSpace, counted: pa.Table, neighbours: int) -> Calibration:
+    """Fit the labels to the votes of juries that know nothing of the fold that they vote on."""
 
-        Both are those of the passage with the highest share. A tie goes to the whole text, then to the first window.
-        """
+    def try_fold(key: tuple, fold: pa.Table) -> pa.Table:
+        jury = _Jury(space, counted, key[0].as_py(), neighbours)
+        shares = [jury.vote(batch["text"])["score"] for batch in slices(fold.to_batches())]
+        return fold.select(["label", "weight"]).append_column("raw", pa.array(np.concatenate(shares)))
 
-        @F.arrow_udf(_VOTE)
-        def nearest_votes(hits: pa.Array, places: pa.Array, n_words: pa.Array) -> pa.Array:
-            rows, vectors = _passages(hits, places, n_words)
-            passages, numbers, weights = _unit_vectors(*vectors, self.idf)
-            edges = bounds(np.bincount(passages, minlength=len(rows)))
-            raw = np.zeros(len(hits))
-            voters, cosines = [np.zeros(0, int)] * len(hits), [np.zeros(0)] * len(hits)
-            for passage in np.unique(passages):
-                row, own = rows[passage], slice(edges[passage], edges[passage + 1])
-                found, cosine = self.index.nearest(numbers[own], weights[own], neighbours)
-                share = cosine @ self.labels[found] / (cosine.sum() + DOUBT)
-                if share > raw[row] or not len(voters[row]):
-                    raw[row], voters[row], cosines[row] = share, found, cosine
-            found, lengths = np.concatenate(voters), np.array([len(some) for some in voters])
-            evidence = pa.StructArray.from_arrays(
-                [self.ids[found], self.labels[found], np.concatenate(cosines)], ["doc_id", "toxic", "similarity"]
-            )
-            return pa.StructArray.from_arrays([pa.array(raw), as_lists(evidence, lengths)], ["raw", "evidence"])
-
-        return nearest_votes(*_HITS, "n_words")
-
-
-def _inverse_frequencies(vectors: DataFrame, terms: int) -> np.ndarray:
-    """The smoothed inverse document frequency of each term, over all documents."""
-    frequencies = np.zeros(terms)
-    for term, count in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequencies[term] = count
-    return 1 + np.log((1 + vectors.count()) / (1 + frequencies))
-
-
-def _within_index_size(examples: DataFrame, max_postings: int) -> pa.Table:
-    """The examples that have a term, in order of their ids; an even part of them if they have too many postings."""
-    postings = examples.agg(F.sum(F.size("terms"))).first()[0] or 0
-    part = F.pmod(F.xxhash64("doc_id", "fold"), F.lit(postings // max_postings + 1)) == 0
-    return examples.where(part & (F.size("terms") > 0)).toArrow().sort_by("doc_id")
+    folds = indexed.repartitionByRange(FOLDS, "fold").groupBy("fold")
+    return fit_isotonic(folds.applyInArrow(try_fold, "label int, weight double, raw double"), "weight")
 
 
 def score_toxicity(
@@ -255,54 +155,35 @@ def score_toxicity(
     threshold: float = THRESHOLD,
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
-    max_postings: int = MAX_POSTINGS,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``held_out``, ``score`` and ``predicted``, which is 1 from ``threshold`` on.
 
-    The score is that of the text's most toxic passage: all of it, or any of its windows of ``WINDOW_WORDS`` words.
-    ``evidence`` lists the examples nearest to that passage with their labels and cosines, ties going to the smaller
-    id, and ``terms`` the telling terms of the text. Examples are a sample of at most ``max_examples`` rows that have a
-    ``labels.toxic`` and do not meet ``held_out``; null and contradicting labels are ignored. Copies, linked by
-    a verified Jaccard similarity of ``COPY_SIMILARITY``, count as one example per label. The model goes to every
-    task, so it has only the ``max_terms`` most telling terms, and the sample is thinned evenly if its index would
-    exceed ``max_postings``. Scores are calibrated on votes from terms and examples that leave out the fold voted on.
-
-    The score depends only on the whole text. One without telling terms, such as a null or empty one, has no
-    neighbours and gets the toxic share of the examples that had none, or 0 without examples. Repeated rows and
-    rows without an id are each scored, and no rows give no rows.
+    The score is that of the text's most toxic passage: all of it, or a window of ``WINDOW_WORDS`` words. ``evidence``
+    lists the examples nearest to that passage with their labels and cosines, ties going to the smaller id, and
+    ``terms`` the telling terms of the text.
+
+    Term weights are learned from all rows that have a ``labels.toxic`` and do not meet ``held_out``; null and
+    contradicting labels are ignored. Copies, linked by a verified Jaccard similarity of ``COPY_SIMILARITY``, count
+    once per label. The index goes to every task, so it holds a sample of at most ``max_examples`` of these rows, which
+    is the only bound. Scores are calibrated on votes from weights and examples that leave out the fold voted on.
+
+    The score depends only on the whole text. One that shares no word with any example, such as a null or empty one,
+    gets the score of no toxic vote, or 0 without examples. Repeated rows and rows without an id are each scored, and
+    no rows give no rows.
     """
     rows = docs.select(doc_id(), held_out_flag(held_out), whole_text())
     with workspace(docs.sparkSession) as scratch:
-        examples = _draw_examples(scratch, rows, labels, max_examples)
-        vocabulary, in_model = _select_terms(rows.where("not held_out").drop("held_out"), examples, max_terms)
-        added = "terms array<int>, counts array<int>, n_words long, hits array<int>, places array<int>"
-        vectors = materialize(describe_texts(rows, lambda some: _term_counts(some, vocabulary), added), "terms")
-        idf = _inverse_frequencies(vectors, len(vocabulary))
-
-        known = vectors.where("not held_out").join(F.broadcast(examples), "doc_id").groupBy(*examples.columns)
-        examples = known.agg(F.max(F.struct(*_VECTOR, *_HITS)).alias("vector")).select(*examples.columns, "vector.*")
-        examples = scratch.table(examples, "vectors")
-        indexed = _within_index_size(examples.drop(*_HITS), max_postings)
-        *by_fold, full = (
-            _Jury.of(indexed.filter(pc.not_equal(indexed["fold"], model)), idf * in_model[model])
-            for model in range(FOLDS + 1)
-        )
-        tried = examples.where("false").selectExpr("label", "0d as raw")
-        for fold, jury in enumerate(by_fold):
-            tried = tried.union(examples.where(F.col("fold") == fold).select("label", jury.vote(neighbours)["raw"]))
-        calibration = fit_isotonic(tried)
-
-    @F.arrow_udf("double")
-    def calibrated(raw: pa.Array) -> pa.Array:
-        return pa.array(calibration(raw.to_numpy()))
-
-    @F.arrow_udf("array<string>")
-    def spelled(terms: pa.Array) -> pa.Array:
-        return as_lists(vocabulary.take(terms.flatten()), pc.list_value_length(terms).to_numpy())
-
-    # Term counts take so few bytes that a task would otherwise get millions of rows to search for.
-    spread = vectors.repartition(shuffle_partitions(docs.sparkSession))
-    voted = spread.withColumn("vote", full.vote(neighbours)).withColumn("score", calibrated("vote.raw"))
+        texts = one_row_per_id(rows.where("not held_out").drop("held_out"))
+        examples = _draw_examples(scratch, texts, labels, max_examples)
+        space = fit_space(rows, texts, examples)
+        indexed = scratch.table(texts.join(F.broadcast(examples.where("weight > 0")), "doc_id"), "indexed")
+        counted = _counted(indexed, space)
+        calibration = _calibrate(indexed, space, counted, neighbours)
+    jury = docs.sparkSession.sparkContext.broadcast(_Jury(space, counted, FOLDS, neighbours))
+
+    def judge(some: pa.Array) -> dict:
+        votes = jury.value.vote(some)
+        return votes | {"score": calibration(votes["score"])}
+
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return voted.select("doc_id", "held_out", "score", predicted, "vote.evidence", spelled("terms").alias("terms"))
+    return describe_texts(rows, judge, _VERDICT).select("doc_id", "held_out", "score", predicted, "evidence", "terms")
