@@ -54,7 +54,8 @@ def documents(spark: SparkSession, rows: list[str | None | dict], partitions: in
 
 def labels(spark: SparkSession, column: str, marks: list[tuple[int | None, int | None]]) -> DataFrame:
     schema = pa.schema({"doc_id": pa.int64(), column: pa.int32()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, mark)) for mark in marks], schema))
+    table = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, mark)) for mark in marks], schema))
+    return table.withColumns(dict.fromkeys([*CLASHING, "text", "fold", "weight"], F.lit("clash")))
 
 
 def with_odd_rows(rows: list, **columns: object) -> list:

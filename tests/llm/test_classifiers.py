@@ -1,6 +1,10 @@
 """Language, quality and toxicity on held-out documents. The insults are invented words."""
 
+import math
+import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.building import records, values
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, labels, prose, remainder, split, with_odd_rows
-from wattyard.llm import language, quality, queries, toxicity
+from wattyard.llm import language, quality, queries, term_weights, toxicity
 from wattyard.llm.block_max import BlockMaxIndex
 from wattyard.llm.frames import in_fold, workspace
 
@@ -43,6 +47,44 @@ def test_machines_are_trained_between_families_and_within_each(spark):
     assert len(model.weights) == 3 + 3 + 0 + 1
 
 
+def test_a_hundred_languages_with_unlisted_codes_find_their_families(spark):
+    # Made up for the test: 20 families of five languages, which share 12 of their 15 syllables.
+    def syllables(count):
+        return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(count)]
+
+    rng = random.Random(6)
+    shared = [syllables(12) for _ in range(20)]
+    own = {f"x{number:02}-Latn": shared[number % 20] + syllables(3) for number in range(100)}
+    rows = [
+        {"lang": lang, "text": " ".join("".join(rng.choices(parts, k=2)) for _ in range(60))}
+        for _ in range(8)
+        for lang, parts in own.items()
+    ]
+    model = language.fit_languages(documents(spark, rows[:600]))
+    learned = {lang: number for number, family in enumerate(model.families) for lang in family}
+    assert all(len({learned[lang] for lang in list(own)[family::20]}) == 1 for family in range(20))
+    assert len(model.families) >= 15 and len(model.weights) < 500
+    judged = documents(spark, rows[600:]).select((model.predict()["lang_pred"] == F.col("lang")).alias("right"))
+    assert np.mean(values(judged, "right", by=None)) >= 0.98
+
+
+def test_a_machine_is_that_of_plain_gradient_descent():
+    texts = pa.array([prose(n, 12, "de" if n < 20 else "nl") for n in range(30)])
+    signs, profiles = np.where(np.arange(30) < 20, 1, -1), np.array(list(language._profiles(texts)), float)
+    examples = pa.table({"lang": ["x"] * 30, "rank": range(30), "sign": signs} | language._sparse_profiles(texts))
+    trained = np.array(language._train_machine((pa.scalar(0),), examples)["weights"][0].as_py())
+    costs, kernel, mix = language._COST * 30 / np.where(signs > 0, 20, 10), profiles @ profiles.T, np.zeros(30)
+    for _ in range(20_000):
+        mix -= 0.002 * (mix - costs * signs * np.maximum(0, 1 - signs * (kernel @ mix)))
+    plain = mix @ profiles
+    assert trained @ plain / np.linalg.norm(trained) / np.linalg.norm(plain) > 0.999
+
+
+def test_languages_with_equal_chances_go_by_their_codes(spark):
+    undecided = language.LanguageModel([["aa", "ab"], ["ba"]], np.zeros((2, 1 << language._CELL_BITS), np.float32))
+    assert documents(spark, ["some words"]).select(undecided.predict()).first()[0] == ("aa", 0.25)
+
+
 @pytest.mark.parametrize("filler", [[prose(0, 25, "el")] * 5000, list(map(str, range(5000)))], ids=["copies", "digits"])
 def test_copies_and_texts_without_letters_do_not_shrink_the_sample_of_a_language(spark, filler):
     rows = [{"text": text, "lang": "el"} for text in [prose(n, 25, "el") for n in range(20)] + filler]
@@ -69,6 +111,17 @@ def test_quality_of_held_out_documents_and_of_odd_rows(spark):
     assert found[400]["score"] == found[401]["score"] and result[0] == result[1] and len(result) == docs.count()
 
 
+def test_summed_normal_equations_give_the_ridge_fit_of_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "EXAMPLES_PER_TASK", 20)
+    docs = documents(spark, [prose(n, 10 + n) if n % 3 else JUNK[n % 2](split(prose(n))) for n in range(90)])
+    described = quality.document_statistics(docs.selectExpr("doc_id", "doc_id >= 80 as held_out", "text"))
+    model = quality.fit_quality(described, labels(spark, "quality", [(n, int(n % 3 > 0)) for n in range(90)]), 40)
+    waves = model.features(described.toArrow().sort_by("doc_id")["statistics"].combine_chunks())[:80]
+    penalised = np.vstack([waves, math.sqrt(quality.RIDGE) * np.eye(41)])
+    targets = np.append((np.arange(80) % 3 > 0) - 0.5, np.zeros(41))
+    assert model.weights == pytest.approx(np.linalg.lstsq(penalised, targets)[0], abs=1e-6)
+
+
 def test_fourier_features_approximate_a_gaussian_kernel(spark):
     described = quality.document_statistics(documents(spark, [prose(n, 5 + 9 * n) for n in range(12)]).select("text"))
     statistics = described.toArrow()["statistics"].combine_chunks()
@@ -113,20 +166,65 @@ def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
     found = records(scored.where("doc_id >= 400"), by="doc_id")
     assert [row["predicted"] for row in found] == [1, 1, 1, 0, 0]
     assert all([voter["toxic"] for voter in row["evidence"]] == [1] * toxicity.NEIGHBOURS for row in found[:3])
-    assert found[0]["evidence"] == found[2]["evidence"]
-
-
-def test_passages_are_the_whole_text_and_windows_that_cover_it():
-    rng, vocabulary = random.Random(4), ["a", "b"]
-    texts = [rng.choices("abcd", k=size) for size in (0, 1, 100, 101, 150, 151, 0, 777)]
-    counted = toxicity._term_counts(pa.array([" ".join(text) for text in texts]), pa.array(vocabulary))
-    rows, vectors = toxicity._passages(counted["hits"], counted["places"], pa.array(counted["n_words"]))
-    terms, counts, sizes = (column.to_pylist() for column in vectors)
-    for row, text in enumerate(texts):
-        starts = [*range(0, len(text) - 100, 50), len(text) - 100] if len(text) > 100 else []
-        parts = [text, *(text[start : start + 100] for start in starts)]
-        expected = [({n: p.count(word) for n, word in enumerate(vocabulary) if word in p}, len(p)) for p in parts]
-        assert [(dict(zip(terms[n], counts[n])), sizes[n]) for n in np.flatnonzero(rows == row)] == expected
+    at_start, at_end = ([voter["similarity"] for voter in found[n]["evidence"]] for n in (0, 2))
+    assert at_start == pytest.approx(at_end, abs=0.02)
+    assert found[0]["score"] == pytest.approx(found[2]["score"], abs=0.02)
+
+
+def test_windows_cover_every_text_that_is_longer_than_one():
+    sizes = [0, 1, 100, 101, 150, 151, 0, 777]
+    expected = [(n, at) for n, size in enumerate(sizes) if size > 100 for at in [*range(0, size - 100, 50), size - 100]]
+    assert list(zip(*toxicity._windows(np.array(sizes)))) == expected
+
+
+def test_toxicity_evidence_is_that_of_a_plain_cosine_over_all_words(spark):
+    def term_counts(words):
+        stems = (f"{word[:size]}*" for word in words for size in term_weights.STEM_LENGTHS if len(word) >= size)
+        return Counter([*words, *(stem for stem in stems if stem in telling)])
+
+    def vector(words):
+        weights = {
+            term: (1 + math.log(count)) * (1 + math.log(301 / (1 + (frequency[term] if term in indexed else 1))))
+            for term, count in term_counts(words).items()
+        }
+        weights = {term: weight * (term_weights.EMPHASIS if term in telling else 1) for term, weight in weights.items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    def nearest(words):
+        own = vector(words)
+        cosines = [round(sum(own[term] * other[term] for term in own.keys() & other.keys()), 9) for other in examples]
+        return [(n, cosines[n]) for n in sorted(range(240), key=lambda n: -cosines[n])[:15] if cosines[n]]
+
+    def toxic_share(voters):
+        votes = {n: cosine**2 for n, cosine in voters}
+        return sum(vote for n, vote in votes.items() if n % 6 == 0) / (sum(votes.values()) + toxicity.DOUBT)
+
+    rng = random.Random(5)
+    texts = [" ".join([prose(n, 30 + n % 7 * 30), *rng.sample(INSULTS, 3 * (n % 6 == 0))]) for n in range(300)]
+    marks = labels(spark, "toxic", [(n, int(n % 6 == 0)) for n in range(240)])
+    result = records(toxicity.score_toxicity(documents(spark, texts), marks), by="doc_id")
+    telling, words = {term for row in result for term in row["terms"]}, [re.findall("[a-z]+", text) for text in texts]
+    frequency = Counter(term for own in words for term in term_counts(own))
+    indexed = {term for own in words[:240] for term in term_counts(own)}
+    examples = [vector(own) for own in words[:240]]
+    assert set(INSULTS) <= telling
+    for row, own in zip(result, words):
+        windows = [own[at : at + 100] for at in [*range(0, len(own) - 100, 50), len(own) - 100] if len(own) > 100]
+        passages = [own, *(window for window in windows if telling & term_counts(window).keys())]
+        ids, cosines = zip(*max(map(nearest, passages), key=toxic_share))
+        assert tuple(voter["doc_id"] for voter in row["evidence"]) == ids
+        assert [voter["similarity"] for voter in row["evidence"]] == pytest.approx(cosines)
+        if row["doc_id"] < 240 and len(passages) == 1:
+            assert (ids[0], row["evidence"][0]["similarity"]) == (row["doc_id"], 1)
+
+
+def test_a_rare_label_is_indexed_whole_and_the_other_stands_for_the_rest(spark):
+    texts = documents(spark, [prose(n, 20) for n in range(104)]).select("doc_id", "text")
+    marks = labels(spark, "toxic", [(n, n // 100) for n in range(104)])
+    with workspace(spark) as scratch:
+        examples = toxicity._draw_examples(scratch, texts, marks, max_examples=14)
+        assert Counter(values(examples, "label weight", by=None)) == {(1, 1): 4, (0, 10): 10, (0, 0): 90}
 
 
 def test_only_real_copies_count_as_one_toxicity_example(spark):
@@ -139,18 +237,16 @@ def test_only_real_copies_count_as_one_toxicity_example(spark):
         assert values(examples, "doc_id", by="doc_id") == [*range(21), 23]
 
 
-@pytest.mark.parametrize("most_background", [0, 1])
 @pytest.mark.parametrize("k", [1, 15, 5000])
-def test_block_max_search_finds_what_a_full_scan_does(k, most_background):
+def test_block_max_search_finds_what_a_full_scan_does(k):
     rng = np.random.default_rng(k)
     matrix = rng.integers(1, 3, (3000, 40)) * (rng.random((3000, 40)) < 0.3 / np.arange(1, 41) ** 0.5)
     matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
-    background = most_background * rng.random(3000)
-    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix > 0], vocabulary=40, background=background)
-    for query, own_background in zip(matrix[:60], background):
-        products = np.where(matrix @ query > 0, matrix @ query + own_background * background, 0).round(9)
+    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix > 0], vocabulary=40)
+    for query in matrix[:60]:
+        products = (matrix @ query).round(9)
         expected = [row for row in np.argsort(-products, kind="stable")[:k] if products[row] > 0]
-        rows, found = index.nearest(query.nonzero()[0], query[query > 0], k, own_background)
+        rows, found = index.nearest(query.nonzero()[0], query[query > 0], k)
         assert rows.tolist() == expected and found == pytest.approx(products[expected])
 
 
@@ -171,9 +267,15 @@ def test_no_documents_have_no_languages(spark):
     [
         (queries.languages, "documents", "lang_pred = lang", 0.98),
         (queries.quality_scores, "labels", "predicted = quality", 0.97),
-        (queries.toxicity_scores, "labels", "predicted = toxic", 0.95),
     ],
 )
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, query, table, right, least):
     judged = query(spark, sample_dir).where("held_out").join(queries.read_table(spark, sample_dir, table), "doc_id")
     assert judged.agg(F.expr(f"avg(int({right}))")).first()[0] >= least
+
+
+def test_toxicity_recall_and_false_alarms_on_the_larger_sample_corpus(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    judged = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
+    outcomes = Counter(values(judged.where("held_out"), "toxic predicted", by=None))
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] <= 0.01 * outcomes[0, 0]

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import records, values
 from tests.llm.corpus import ODD_TEXTS, documents, split
@@ -43,6 +44,24 @@ def test_the_mix_is_gapless_and_every_start_of_it_is_in_proportion(schedule):
     assert order != sorted(order)
 
 
+def test_the_mix_is_that_of_a_plain_fair_queue(spark, schedule):
+    shuffled = values(spark.range(len(ROWS)).withColumn("draw", F.xxhash64(F.lit(0), "id")), "id", by="draw")
+    targets, served, mix = {"B": 400, "a": 4000, "é": 3000, None: 1600}, Counter(), []
+    queues = {source: [n for n in shuffled if ROWS[n]["source"] == source] * 2 for source in targets}
+    sizes = [len(split(row["text"])) for row in ROWS]
+    while served.total() <= 9000:
+        waiting = (source for source in targets if queues[source])
+        source = min(waiting, key=lambda source: (served[source] + sizes[queues[source][0]]) / targets[source])
+        mix.append(queues[source].pop(0))
+        served[source] += sizes[mix[-1]]
+    assert values(schedule.where("chosen"), "doc_id", by="position") == mix[:-1]
+
+
+def test_equal_finish_times_go_by_source_with_null_last(spark):
+    docs = documents(spark, [{"source": source, "text": "two words"} for source in (None, "b", "a") * 2])
+    assert values(mixing.mix_schedule(docs, (1,)), "source", by="position") == ["a", "b", None] * 2
+
+
 def test_the_mix_does_not_depend_on_partitioning(spark, schedule):
     again = mixing.mix_schedule(documents(spark, ROWS, partitions=5), (5, 2, 1), budget_ratio=1.5, max_epochs=2)
     assert values(again, "position", by="doc_id epoch") == values(schedule, "position", by="doc_id epoch")

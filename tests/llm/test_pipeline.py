@@ -2,11 +2,14 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.building import values
 from tests.llm.corpus import SCHEMA, documents, prose, with_odd_rows
+from wattyard.llm import queries, tokens
 
 CLEAN = [
     {"text": prose(number, 150, lang), "lang": lang, "source": "abc"[number % 3]}
@@ -37,6 +40,27 @@ def test_the_mix_repeats_and_drops_documents(spark):
     assert set(Counter(mixed["doc_id"].to_pylist()).values()) == {1, 2}
 
 
+def test_the_mix_takes_a_repeated_id_as_one_document_and_none_without_id_or_words(spark):
+    rows = with_odd_rows([{"doc_id": -1, "text": "a lesser text", "source": "a"}], source="a")
+    rows += [{"doc_id": 99, "text": "other words " * 600_000, "source": "b"}]
+    mixed = values(STAGES["source_mixing"](spark, documents(spark, rows), "unused"), "doc_id text", by=None)
+    assert Counter(number for number, _ in mixed) == dict.fromkeys([-1, 4, 5, 6, 7, 8], 2) | {99: 1}
+    assert dict(mixed)[-1] == prose("twice")
+
+
+def test_the_packing_stage_places_every_token_of_odd_rows(spark):
+    docs, expected = documents(spark, with_odd_rows([])), Counter()
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(queries.TOKENIZER))
+    for number, text in values(docs, "doc_id text", by=None):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        expected.update((number, start, ids[start : start + 2048].tobytes()) for start in range(0, len(ids), 2048))
+    packed, filled = STAGES["best_fit_packing"](spark, docs, "unused"), Counter()
+    assert Counter(values(packed, "doc_id start ids", by=None)) == expected
+    for sequence, offset, length in values(packed, "sequence_id offset length", by="offset"):
+        assert offset == filled[sequence] <= 2048 - length
+        filled[sequence] += length
+
+
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd rows", "no rows"])
 def test_the_whole_pipeline_packs_what_all_stages_kept(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
