@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tests import awkward_fleet
 from wattyard.operators import ordered
 from wattyard.session import QUICK_PLANNING
+from wattyard.sources.dataset import Dataset
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +51,17 @@ def small_pieces(monkeypatch):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def data(spark, awkward_dir):
+    return Dataset(spark, awkward_dir)
+
+
+@pytest.fixture
+def plan(capsys):
+    def formatted(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return formatted

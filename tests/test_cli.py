@@ -8,8 +8,8 @@ from tests.comparing import assert_same_rows, defined_result
 from wattyard import cli
 from wattyard.plans import load, streams
 from wattyard.sources import database, landing
+from wattyard.sources.changes import ChangeTable
 from wattyard.sources.dataset import Dataset
-from wattyard.sources.versioned import VersionedTable
 from wattyard.streaming import live
 
 
@@ -49,7 +49,7 @@ def test_a_service_on_landed_files(spark, run, awkward_dir, tmp_path, output):
 def test_a_service_on_parquet_files(spark, run, tmp_path, output):
     messages(spark, [message(0, METER, "{}"), message(1, METER, None)]).write.parquet(f"{tmp_path}/in")
     run(f"ingest-counters --source {tmp_path}/in --output {output} --once --max-bytes 1000000")
-    assert values(VersionedTable(spark, f"{output}/counters").read(), "packets accepted", by=None) == [(2, 1)]
+    assert values(ChangeTable(spark, f"{output}/counters").read(), "packets accepted", by=None) == [(2, 1)]
 
 
 def test_sag_alerts_follow_the_feed_of_the_logger_file_by_file(spark, run, tmp_path, output):
@@ -62,7 +62,7 @@ def test_sag_alerts_follow_the_feed_of_the_logger_file_by_file(spark, run, tmp_p
     oldest_first = sorted((tmp_path / "logger" / "feed").glob("*.parquet"), key=lambda path: path.stat().st_mtime)
     assert [seq for path in oldest_first for seq in pq.read_table(path)["seq"].to_pylist()] == [1, 2, 3, 4, 5]
     run(f"sag-alerts --source {tmp_path}/logger/feed --output {output} --once --max-bytes 1")
-    still_open = VersionedTable(spark, f"{output}/open_alerts").read()
+    still_open = ChangeTable(spark, f"{output}/open_alerts").read()
     assert values(still_open, "event_date times_opened", by=None) == [(day(0), 2)]
 
 

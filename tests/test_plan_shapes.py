@@ -11,7 +11,6 @@ from wattyard.jobs import ingest
 from wattyard.operators import charging, conversion, energy, history, live, load
 from wattyard.plans.catalog import named_queries
 from wattyard.sources import schemas, sinks, tables
-from wattyard.sources.dataset import Dataset
 
 #: Queries that return their whole calculation, not a table they have written.
 LAZY = [
@@ -31,20 +30,6 @@ LAZY = [
 ]
 
 
-@pytest.fixture
-def plan(capsys):
-    def formatted(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return formatted
-
-
-@pytest.fixture
-def data(spark, awkward_dir):
-    return Dataset(spark, awkward_dir)
-
-
 @pytest.mark.parametrize("name", LAZY)
 def test_no_python_and_no_product_of_tables(spark, awkward_dir, plan, small_pieces, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan(named_queries()[name](spark, awkward_dir)))

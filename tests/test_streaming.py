@@ -27,8 +27,8 @@ from tests.interrupting import power_cut
 from wattyard.plans import ingest as ingest_queries
 from wattyard.plans import streams
 from wattyard.sources import landing, replay, schemas, sinks, tables
+from wattyard.sources.changes import ChangeTable
 from wattyard.sources.files import Folder
-from wattyard.sources.versioned import VersionedTable
 from wattyard.streaming import alerts, ingest, live, service, stalls, summaries
 
 APPENDING = ["ingest_logger_stream", "ingest_uptime_stream", "stream_redelivery_filter", "stream_fault_alerts"]
@@ -96,7 +96,7 @@ def test_the_logger_takes_many_batches_in_one_run(spark, awkward_dir, tmp_path,
     for delivery in replay.arrival_batches(tables.read_messages(spark, f"{awkward_dir}/broker_messages.parquet"), 4):
         delivery.coalesce(1).write.mode("append").parquet(inbox)
     ingest.start_logger(tables.follow(spark, inbox, schemas.MESSAGES, max_bytes=1), output).awaitTermination()
-    assert VersionedTable(spark, f"{output}/state").version() == 3
+    assert ChangeTable(spark, f"{output}/state").version() == 3
 
     defined = defined_result(streams.ingest_logger_stream, awkward_dir).to_pylist()
     stored = values(tables.read_history(spark, f"{output}/history").where(f"topic = '{METER}'"), "seq payload")
@@ -118,13 +118,13 @@ def test_a_late_message_adds_nothing_but_starts_the_next_interval(spark, feed, o
 def test_the_redelivery_filter_remembers_just_long_enough(spark, feed, output):
     start = ingest.start_redelivery_filter
     feed(start, message(-1, METER, "old"), message(0, METER, None), message(610, METER, "new"))
-    assert values(VersionedTable(spark, f"{output}/state").read(), "seq") == [2, 3]
+    assert values(ChangeTable(spark, f"{output}/state").read(), "seq") == [2, 3]
     feed(start, message(10, METER, None), message(10, METER, ""), message(9, METER, None))
     assert values(spark.read.parquet(f"{output}/messages"), "seq overdue")[3:] == [(5, False), (6, True)]
 
 
 def test_a_late_packet_joins_two_sessions_across_midnight(spark, feed, output):
-    table = VersionedTable(spark, f"{output}/link_sessions")
+    table = ChangeTable(spark, f"{output}/link_sessions")
     feed(summaries.start_link_sessions, message(-20, METER, "{}"), message(40, METER, "{}"))
     assert table.read().count() == 2
     feed(summaries.start_link_sessions, message(10, METER, None))
@@ -135,7 +135,7 @@ def test_sag_alerts_follow_a_history_that_is_stored_by_day(spark, tmp_path, outp
     def after(seq, seconds, total):
         sinks.append_days(history(spark, [message(seconds, METER, {"sw": total}, seq=seq)]), str(tmp_path / "in"))
         alerts.start_sag_alerts(tables.follow(spark, str(tmp_path / "in"), schemas.HISTORY), output).awaitTermination()
-        return values(VersionedTable(spark, f"{output}/open_alerts").read(), "opened_at times_opened", by=None)
+        return values(ChangeTable(spark, f"{output}/open_alerts").read(), "opened_at times_opened", by=None)
 
     assert after(1, DAY + 10, total=6) == [(at(DAY + 10), 1)]
     assert after(2, DAY + 5, total=0) == [(at(DAY + 10), 1)]
@@ -207,7 +207,7 @@ def test_landed_files_give_the_same_totals_in_one_batch_and_in_many(spark, awkwa
     landing.land_messages(tables.read_messages(spark, f"{awkward_dir}/broker_messages.parquet"), landed, files=3)
     lines = landing.follow_lines(spark, landed, max_bytes=1)
     ingest.start_logger(landing.subscribed_records(lines), output).awaitTermination()
-    assert VersionedTable(spark, f"{output}/state").version() == 2
+    assert ChangeTable(spark, f"{output}/state").version() == 2
     defined = defined_result(streams.ingest_logger_stream, awkward_dir)
     assert_same_rows(streams._stamped_history(spark, output, defined.column_names[-2:]), defined)
 
@@ -227,42 +227,52 @@ def test_rows_that_come_out_of_order_are_set_aside(spark, tmp_path, output, capl
         rows = [message(seq, topic, {"status": "FAULT", "sw": 9 + seq}, station, seq=seq) for seq, station in arrivals]
         save(tmp_path / "in" / f"{number}.parquet", rows, schema)
         start(tables.follow(spark, str(tmp_path / "in"), schema), output).awaitTermination()
-    taken = spark.read.parquet(f"{output}/{table}") if table else VersionedTable(spark, f"{output}/state").read()
+    taken = spark.read.parquet(f"{output}/{table}") if table else ChangeTable(spark, f"{output}/state").read()
     assert values(taken, "seq") == [4, 5]
     assert values(spark.read.parquet(f"{output}/out_of_order"), "seq station_id") == [(3, "A")]
     assert "out_of_order" in caplog.text
 
 
 @pytest.mark.parametrize(
-    ("start", "names"),
+    ("start", "stations", "written"),
     [
-        (live.start_live_views, ["latest_state", "audit", "grid", "phases"]),
-        (live.start_ingest_counters, ["counters"]),
-        (summaries.start_load_windows, ["load_windows"]),
-        (summaries.start_link_sessions, ["link_sessions"]),
+        (live.start_live_views, 100, {"latest_state": 2, "audit": 1, "grid": 1, "phases": 3}),
+        (live.start_live_views, 100_000, {"latest_state": 2, "audit": 1, "grid": 1, "phases": 3}),
+        (live.start_latest_state, 100, {"latest_state": 2}),
+        (live.start_ingest_counters, 100, {"counters": 1}),
+        (summaries.start_load_windows, 100, {"load_windows": 5}),
+        (summaries.start_link_sessions, 100, {"link_sessions": 2}),
+        (ingest.start_logger, 100, {"state": 1, "status": 1}),
+        (ingest.start_uptime_logger, 100, {"state": 1}),
+        (ingest.start_redelivery_filter, 100, {"state": 2}),
+        (alerts.start_fault_alerts, 100, {"state": 1}),
     ],
 )
-def test_one_late_message_rewrites_one_part_of_each_table(spark, feed, output, start, names):
-    def run(stream, to):
-        layout = [spark.createDataFrame(layout_rows(1, 2))] if start is live.start_live_views else []
-        return start(stream, *layout, to, None)
-
-    spark.conf.set(service.BUCKETS_SETTING, "3")
-    try:
-        feed(run, *(message(n * DAY + 600, METER, {"p_total": 1}, f"S{s}") for n in (0, 1) for s in range(20)))
-    finally:
-        spark.conf.unset(service.BUCKETS_SETTING)
-    stored = [VersionedTable(spark, f"{output}/{name}") for name in names]
-    before = [set(table.read().inputFiles()) for table in stored]
-    feed(run, message(610, METER, {"p_total": 2}, "S0"))
-    for table, files in zip(stored, before):
-        assert len(files) == len(table.parts()) >= 3 and len(files - set(table.read().inputFiles())) == 1
+def test_silent_stations_cost_no_write_whatever_the_first_batch_held(spark, tmp_path, output, start, stations, written):
+    def deliver(number, fleet):
+        first_seq = f"{number * 10**6} + 2 * id + seq as seq"
+        rows = messages(spark, [message(600 + number, topic, {"p_total": number}) for topic in (METER, SLOT_1)])
+        copies = spark.range(fleet).join(rows).selectExpr(first_seq, "concat('S', id) as station_id", *rows.columns[2:])
+        copies.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+
+    for number, fleet in enumerate([1, stations, 1]):
+        deliver(number, fleet)
+    layout = [spark.createDataFrame(layout_rows(1, 2))] if start is live.start_live_views else []
+    query = start(tables.follow(spark, str(tmp_path / "in"), schemas.MESSAGES, max_bytes=1), *layout, output, None)
+    query.awaitTermination()
+    for name, rows in written.items():
+        table = ChangeTable(spark, f"{output}/{name}")
+        assert table.log.read(["2"]).count() == rows and table.read().count() >= stations
+    if start.__module__ == live.__name__:
+        (state,) = query.lastProgress.stateOperators
+        assert state.numRowsUpdated <= 2 < stations <= state.numRowsTotal and "rocksdbPutCount" in state.customMetrics
+        assert all(spark.conf.get(name, None) is None for name in service.KEYED_STATE)
 
 
 def test_the_logger_status_holds_counts_energy_and_uptime_across_restarts(spark, feed, output):
     def status():
         columns = "packets stored last_packet_age_s software_energy_kwh runtime"
-        return values(VersionedTable(spark, f"{output}/status").read(), columns, by="station_id")
+        return values(ingest.logger_status(spark, output), columns, by="station_id")
 
     first = [message(10, METER, {"p_total": 36000}), message(20, HEARTBEAT, {"uptime": 60})]
     feed(ingest.start_logger, *first, message(7.5, METER, "{", "B"))
@@ -293,14 +303,14 @@ def test_the_latest_state_goes_by_time_and_then_by_arrival(spark, feed, output):
     start = live.start_latest_state
     feed(start, message(5, METER, "1"), message(5, "SMN/DCU/1/SLOT/3", "2"), message(5, "SMN/LOG", "3"))
     feed(start, message(4, METER, "4"), message(5, "SMN/DCU/1/SLOT/03", "5"), message(6, METER, "{"))
-    state = VersionedTable(spark, f"{output}/latest_state").read()
+    state = ChangeTable(spark, f"{output}/latest_state").read()
     assert values(state, "state_key payload") == [("edu", "1"), ("1_3", "5")]
 
 
 def test_counters_count_packets_before_decoding_and_however_late(spark, feed, output):
     feed(live.start_ingest_counters, message(0, METER, "{}"), message(9, METER, None), message(99, "LAB/PING", "{}"))
     feed(live.start_ingest_counters, message(0, METER, "{}"), message(-2 * DAY, METER, "[1]"))
-    counters = VersionedTable(spark, f"{output}/counters").read()
+    counters = ChangeTable(spark, f"{output}/counters").read()
     assert values(counters, "packets accepted rejected last_packet_at", by=None) == [(4, 2, 2, at(9))]
 
 
@@ -320,11 +330,9 @@ def test_the_live_views_drop_what_a_newer_message_no_longer_has(spark, feed, out
 @pytest.mark.parametrize("missed", ["totals", "doubled"])
 def test_a_table_that_alone_missed_a_batch_gets_it_once(spark, feed, output, monkeypatch, missed):
     def start(stream, to):
-        def merge(rows):
-            return rows.groupBy("station_id").sum("n").toDF("station_id", "n")
-
-        ones = stream.selectExpr("station_id", "1L as n")
-        return service.start_merging(ones, to, None, "totals", merge, doubled=lambda rows: merge(rows.union(rows)))
+        totals = stream.groupBy("station_id").count().toDF("station_id", "n")
+        doubled = service.Output(["station_id"], lambda rows: rows.selectExpr("station_id", "2 * n as n"))
+        return service.start_keyed(totals, to, None, totals=service.Output(["station_id"]), doubled=doubled)
 
     def publish_the_other(folder, name, text, publish=Folder.publish_text):
         if folder.path.endswith(missed):
@@ -338,14 +346,14 @@ def test_a_table_that_alone_missed_a_batch_gets_it_once(spark, feed, output, mon
         feed(start, *fleet[:2])
     feed(start, fleet[0])
     for name, factor in [("totals", 1), ("doubled", 2)]:
-        stored = VersionedTable(spark, f"{output}/{name}").read()
+        stored = ChangeTable(spark, f"{output}/{name}").read()
         assert values(stored, "n", by="station_id") == [factor * n for n in [3, 2] + [1] * 7]
 
 
 def test_a_sample_lies_in_five_windows_that_exclude_their_end(spark, feed, output):
     feed(summaries.start_load_windows, message(60, METER, {"p_total": 1000}), message(61, METER, {}))
     feed(summaries.start_load_windows, message(60 - 1e-6, METER, {"active_load": 3000}))
-    windows = VersionedTable(spark, f"{output}/load_windows").read()
+    windows = ChangeTable(spark, f"{output}/load_windows").read()
     assert values(windows, "window_start samples mean_kw min_kw max_kw", by="window_start") == [
         (at(-240), 1, 3, 3, 3),
         *((at(start), 2, 2, 1, 3) for start in (-180, -120, -60, 0)),
@@ -360,7 +368,7 @@ def test_pack_days_count_copies_and_keep_a_null_last_health(spark, tmp_path, out
         save(tmp_path / "in" / f"{number}.parquet", rows, schemas.SLOT_READINGS)
         stream = tables.follow(spark, str(tmp_path / "in"), schemas.SLOT_READINGS)
         summaries.start_pack_daily_stats(stream, output).awaitTermination()
-    pack_days = VersionedTable(spark, f"{output}/pack_days").read()
+    pack_days = ChangeTable(spark, f"{output}/pack_days").read()
     assert values(pack_days, "event_date readings peak_soc avg_efficiency last_soh", by="event_date") == [
         (day(0), 3, 80, 92, None),
         (day(1), 1, None, None, 97),

@@ -6,6 +6,9 @@ Those that take a ``day`` read and replace only that day; without it they cover
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,27 +19,46 @@ from wattyard.session import Scratch, side_by_side
 from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.versioned import VersionedTable
 
+#: The seconds between refreshes of a polled table, and for how many of them a superseded version stays readable.
+POLL_S, POLLED_VERSIONS = 4.0, 15
 _DAY_PACK_TIME = ("event_date", "station_id", "bms_id", *TIME_ORDER)
 
 
-def _publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a table that pages poll. They see the old rows until the new ones are complete."""
-    table = VersionedTable(rows.sparkSession, path)
-    table.replace(rows, table.version() + 1)
+def _publish(
+    spark: SparkSession, rows: Callable[[], DataFrame], path: str, refreshes: int, every_s: float
+) -> DataFrame:
+    """Replace a table that pages poll, that many times or for 0 without end. They never see it half written.
+
+    One run keeps only the versions that a reader may still be using, however long it goes on.
+    """
+    table, due = VersionedTable(spark, path, grace_s=POLLED_VERSIONS * every_s), time.monotonic()
+    for _ in range(refreshes) if refreshes else itertools.count():
+        time.sleep(max(0.0, due - time.monotonic()))
+        due = time.monotonic() + every_s
+        table.replace(rows(), table.version() + 1)
     return table.read()
 
 
-def station_overview(spark: SparkSession, source: str, output: str) -> DataFrame:
+def station_overview(
+    spark: SparkSession, source: str, output: str, refreshes: int = 1, every_s: float = POLL_S
+) -> DataFrame:
     """Replace ``overview`` with each station's newest load, energy, supply, status and uptime."""
-    overview = live.station_overview(tables.read_history(spark, source))
-    return _publish(overview, f"{output}/overview")
 
+    def overview() -> DataFrame:
+        return live.station_overview(tables.read_history(spark, source))
+
+    return _publish(spark, overview, f"{output}/overview", refreshes, every_s)
 
-def rack_grid(spark: SparkSession, source: str, layout: str, output: str) -> DataFrame:
+
+def rack_grid(
+    spark: SparkSession, source: str, layout: str, output: str, refreshes: int = 1, every_s: float = POLL_S
+) -> DataFrame:
     """Replace ``rack_grid`` with the newest state of every slot in each station's first rack."""
-    messages = tables.read_history(spark, source)
-    grid = live.rack_grid_status(messages, tables.read_rack_layout(spark, layout))
-    return _publish(grid, f"{output}/rack_grid")
+
+    def grid() -> DataFrame:
+        return live.rack_grid_status(tables.read_history(spark, source), tables.read_rack_layout(spark, layout))
+
+    return _publish(spark, grid, f"{output}/rack_grid", refreshes, every_s)
 
 
 def station_report(spark: SparkSession, source: str, output: str, day: dt.date | None = None) -> DataFrame:

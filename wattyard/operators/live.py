@@ -26,8 +26,8 @@ def latest_per_topic(history: DataFrame) -> DataFrame:
     return latest(history.select(*MESSAGE_COLUMNS), ["station_id", "topic"])
 
 
-def _station_figures(history: DataFrame, **from_meter: Column) -> DataFrame:
-    """One row per station, with fields of its newest meter message and heartbeat. A missing one has no keys."""
+def _newest_pairs(history: DataFrame) -> DataFrame:
+    """One row per station, with the ``payload`` of its newest meter message and that of its newest ``heartbeat``."""
 
     def newest(of_topic: Column) -> Column:
         return F.max_by("payload", F.when(of_topic, time_position()))
@@ -36,15 +36,19 @@ def _station_figures(history: DataFrame, **from_meter: Column) -> DataFrame:
     pairs = relevant.groupBy("station_id").agg(
         newest(topics.is_meter()).alias("payload"), newest(topics.is_heartbeat()).alias("heartbeat")
     )
-    stations = history.select("station_id").distinct().join(pairs, "station_id", "left")
-    metered = payload.extract(stations, **from_meter).selectExpr("station_id", *from_meter, "heartbeat as payload")
+    return history.select("station_id").distinct().join(pairs, "station_id", "left")
+
+
+def _station_figures(pairs: DataFrame, **from_meter: Column) -> DataFrame:
+    """Fields of each station's meter ``payload`` and ``heartbeat``. A missing one has no keys."""
+    metered = payload.extract(pairs, **from_meter).selectExpr("station_id", *from_meter, "heartbeat as payload")
     return payload.extract(metered, uptime=meter.uptime_s(), system_status=meter.system_status())
 
 
 def station_overview(history: DataFrame) -> DataFrame:
     """Each station's present load, energy readings, supply, status and uptime."""
     figures = _station_figures(
-        history,
+        _newest_pairs(history),
         watts=meter.watts(),
         hw_energy_wh=meter.meter_wh(),
         sw_energy_kwh=payload.number("sw_calculated_energy", default=0.0),
@@ -62,9 +66,9 @@ def station_overview(history: DataFrame) -> DataFrame:
     )
 
 
-def station_energy_audit(history: DataFrame) -> DataFrame:
-    """Each station's register beside its present power times its uptime."""
-    return _station_figures(history, watts=meter.watts(), meter_wh=meter.meter_wh()).select(
+def audit_rows(pairs: DataFrame) -> DataFrame:
+    """The energy audit of stations that are given with their newest meter ``payload`` and ``heartbeat``."""
+    return _station_figures(pairs, watts=meter.watts(), meter_wh=meter.meter_wh()).select(
         "station_id",
         F.expr("watts / 1000 as p_total_kw"),
         F.expr("meter_wh / 1000 as hw_energy_kwh"),
@@ -74,8 +78,13 @@ def station_energy_audit(history: DataFrame) -> DataFrame:
     )
 
 
-def phase_table(history: DataFrame) -> DataFrame:
-    """Voltage and current per phase from each station's newest meter message, unless that is empty."""
+def station_energy_audit(history: DataFrame) -> DataFrame:
+    """Each station's register beside its present power times its uptime."""
+    return audit_rows(_newest_pairs(history))
+
+
+def phase_rows() -> Column:
+    """A parsed meter message as three rows of ``phase``, ``voltage`` and ``current``."""
     phases = [
         F.struct(
             F.lit(f"L{phase}").alias("phase"),
@@ -84,8 +93,13 @@ def phase_table(history: DataFrame) -> DataFrame:
         )
         for phase in (1, 2, 3)
     ]
+    return F.inline(F.array(*phases))
+
+
+def phase_table(history: DataFrame) -> DataFrame:
+    """Voltage and current per phase from each station's newest meter message, unless that is empty."""
     newest = payload.parse(latest_per_topic(history.where(topics.is_meter())))
-    return newest.where(payload.has_any_key()).select("station_id", F.inline(F.array(*phases)))
+    return newest.where(payload.has_any_key()).select("station_id", phase_rows())
 
 
 def _grid(history: DataFrame, layout: DataFrame, message_key: Column, slot_key: Column, **fields: Column) -> DataFrame:
@@ -108,6 +122,11 @@ def _grid(history: DataFrame, layout: DataFrame, message_key: Column, slot_key:
         .agg(F.max("payload").alias("payload"), F.max("heard").alias("heard"), F.collect_list("slot").alias("slots"))
         .select("station_id", "payload", "heard", F.inline("slots"))
     )
+    return fill_cells(cells, **fields)
+
+
+def fill_cells(cells: DataFrame, **fields: Column) -> DataFrame:
+    """Slots with ``fields`` of their ``payload``. One that was never ``heard`` has none, and is ``empty``."""
     shown = payload.extract(cells, **{name: F.when(F.col("heard"), value) for name, value in fields.items()})
     return shown.select(*SLOT, *fields).fillna("empty", ["state"])
 
@@ -132,6 +151,15 @@ def rack_grid_status(history: DataFrame, layout: DataFrame, racks: Sequence[int]
     )
 
 
+def cell_by_current() -> dict[str, Column]:
+    """What the grid that goes by measured current shows of a parsed slot message."""
+    return {
+        "state": slots.state_by_current(payload.number("bms_i")),
+        "pack_prefix": F.substring(payload.text("bms_id", default="---"), 1, 12),
+        **_readings("soc", "bms_v", "bms_i", "bms_temp"),
+    }
+
+
 def rack_grid_current(history: DataFrame, layout: DataFrame) -> DataFrame:
     """All slots of the layout at every station, matched by number and classified by measured current."""
     return _grid(
@@ -139,7 +167,5 @@ def rack_grid_current(history: DataFrame, layout: DataFrame) -> DataFrame:
         layout,
         message_key=F.when(topics.is_addressed(), F.concat_ws("_", *topics.address().values())),
         slot_key=F.concat_ws("_", *SLOT[1:]),
-        state=slots.state_by_current(payload.number("bms_i")),
-        pack_prefix=F.substring(payload.text("bms_id", default="---"), 1, 12),
-        **_readings("soc", "bms_v", "bms_i", "bms_temp"),
+        **cell_by_current(),
     )

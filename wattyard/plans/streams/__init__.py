@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,10 +12,13 @@ from wattyard.operators.health import WATCHDOG_S
 from wattyard.operators.history import PACK_DAY
 from wattyard.session import scratch_folder
 from wattyard.sources import schemas, tables
+from wattyard.sources.changes import ChangeTable
 from wattyard.sources.dataset import Dataset
 from wattyard.sources.replay import replay
-from wattyard.sources.versioned import VersionedTable
-from wattyard.streaming import alerts, ingest, live, stalls, summaries
+from wattyard.streaming import alerts, ingest, ledger, live, stalls, summaries
+from wattyard.streaming.monitor import MonitoredQuery
+
+_DRILL = "stopped on purpose, so that a written batch is repeated"
 
 
 def _replayed(rows: DataFrame, start: Callable[[DataFrame, str], StreamingQuery]) -> str:
@@ -25,7 +29,7 @@ def _replayed(rows: DataFrame, start: Callable[[DataFrame, str], StreamingQuery]
 
 
 def _final_table(rows: DataFrame, start: Callable[[DataFrame, str], StreamingQuery], name: str) -> DataFrame:
-    return VersionedTable(rows.sparkSession, f"{_replayed(rows, start)}/{name}").read()
+    return ChangeTable(rows.sparkSession, f"{_replayed(rows, start)}/{name}").read()
 
 
 def _stamped_history(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
@@ -42,7 +46,29 @@ def ingest_logger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_logger_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logging service's own status: each station's packets, silence, and the energy and runtime that it holds."""
-    return _final_table(Dataset(spark, data_dir).messages(), ingest.start_logger, "status")
+    return ingest.logger_status(spark, _replayed(Dataset(spark, data_dir).messages(), ingest.start_logger))
+
+
+def stream_write_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the logging service read, wrote and set aside per station and day, and how late the messages came.
+
+    As a drill, the service is stopped once its first batch is written, so that the restart has to repeat it.
+    """
+
+    def stop(number: int) -> None:
+        raise InterruptedError(_DRILL)
+
+    def start(stream: DataFrame, output: str) -> MonitoredQuery:
+        if ChangeTable(spark, f"{output}/batches").version() < 0:
+            try:
+                ledger.start_accounted_logger(stream, output, on_batch=stop).awaitTermination()
+            except StreamingQueryException as failure:
+                if _DRILL not in str(failure):
+                    raise
+        return ledger.start_accounted_logger(stream, output)
+
+    output = _replayed(Dataset(spark, data_dir).messages(), start)
+    return ledger.read_ledger(spark, output).drop("out_of_order", "newest_at")
 
 
 def ingest_uptime_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +102,7 @@ def stream_live_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_link_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's spells of unbroken contact."""
-    sessions = _final_table(Dataset(spark, data_dir).messages(), summaries.start_link_sessions, "link_sessions")
-    return sessions.drop("event_date")
+    return _final_table(Dataset(spark, data_dir).messages(), summaries.start_link_sessions, "link_sessions")
 
 
 def stream_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:

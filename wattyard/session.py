@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -68,8 +68,8 @@ class Scratch:
 
     def folder(self, purpose: str) -> str:
         """A path that nothing has used before."""
-        self._newest = self._shared.reserve(purpose)
-        return f"{self._shared.path}/{self._newest}"
+        name = self._newest = self._shared.reserve(purpose)
+        return f"{self._shared.path}/{name}"
 
     def table(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Compute ``rows`` once, into a table.
@@ -108,6 +108,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within one ``with`` block, give the session those of the ``settings`` that it has no value of its own for."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:
     """Run independent writes at once, so that one's last tasks do not leave the cluster idle.
 

@@ -37,6 +37,14 @@ class Dataset:
     def layout_path(self) -> str:
         return f"{self.folder}/rack_layout.parquet"
 
+    @property
+    def charge_traces_path(self) -> str:
+        return f"{self.folder}/charge_traces.parquet"
+
+    @property
+    def charge_reviews_path(self) -> str:
+        return f"{self.folder}/charge_reviews.parquet"
+
     def messages(self) -> DataFrame:
         return tables.read_messages(self.spark, self.messages_path)
 

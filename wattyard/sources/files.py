@@ -30,6 +30,17 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def qualified_path(self) -> str:
+        """The path with its scheme, which means the same in any session and working directory."""
+        return self._root.toString()
+
+    def uri(self) -> str:
+        return self._root.toUri().toASCIIString()
+
+    def sql_literal(self) -> str:
+        """The qualified path as a string in SQL."""
+        return "'" + self.qualified_path().replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def is_same_as(self, other: Folder) -> bool:
         return self._root.equals(other._root)
 

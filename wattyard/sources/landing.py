@@ -7,12 +7,14 @@ The payload is Base64, so that every byte survives, line breaks and invalid UTF-
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
 from wattyard.functions import topics
 from wattyard.sources import schemas, sinks, tables
+from wattyard.sources.files import Folder
+from wattyard.sources.log_files import TASK_BYTES, LogFiles
 
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _READ_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
@@ -20,41 +22,59 @@ _WRAPPED = StructType().add("record", schemas.MESSAGES).add("whole", BooleanType
 _REQUIRED = ("seq", "station_id", "created_at", "topic")
 
 
+def as_line() -> Column:
+    """A message in the landing format, without its line break."""
+    return F.to_json(F.struct(*schemas.MESSAGE_COLUMNS), _WRITE_OPTIONS)
+
+
 def land_messages(messages: DataFrame, folder: str, files: int | None = None) -> None:
     """Add messages to a landing folder in order of arrival, in ``files`` files if that is given."""
     sinks.append_in_order(messages.select(*schemas.MESSAGE_COLUMNS), folder, files, format="json", **_WRITE_OPTIONS)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
+    """Add the ``record`` in each ``line``, which may be text or bytes."""
     # Wrapped in an object, a line fails to parse if anything follows its record, such as a second one.
-    wrapped = F.concat(F.lit('{"record":'), "value", F.lit(',"whole":true}'))
-    parsed = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("value").alias("line"),
-        F.inline(F.array(F.from_json(wrapped, _WRAPPED, _READ_OPTIONS))),
-    )
+    wrapped = F.concat(F.lit('{"record":'), F.expr("try_validate_utf8(string(line))"), F.lit(',"whole":true}'))
+    parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, _WRAPPED, _READ_OPTIONS))))
     fits = F.expr(" and ".join(["corrupt is null and whole", *(f"record.{name} is not null" for name in _REQUIRED)]))
-    return parsed.select("file", "line", F.when(fits, F.col("record")).alias("record"))
+    return parsed.select(*lines.columns, F.when(fits, F.col("record")).alias("record"))
+
+
+def _parsed_text(text: DataFrame) -> DataFrame:
+    return _parsed(text.selectExpr("_metadata.file_path as file", "value as line"))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed ``line`` with its ``file``, and its ``record``, which is null if it does not fit the schema."""
-    return _parsed(spark.read.text(folder))
+    return _parsed_text(spark.read.text(folder))
 
 
 def follow_lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
-    """Like :func:`read_lines`, as a stream that takes at most ``max_bytes`` of files per batch."""
-    return _parsed(tables.stream_reader(spark, max_bytes).text(folder))
+    """Like :func:`read_lines`, as a stream that takes at most ``max_bytes`` of finished files per batch."""
+    return _parsed_text(tables.stream_reader(spark, max_bytes).text(folder))
+
+
+def log_lines(spark: SparkSession, folder: str, streaming: bool = True, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The complete lines of logs that are still growing: ``log_file``, ``byte_offset``, ``line`` and ``record``.
+
+    Each batch of the stream has all lines that were completed since the one before. If a station always writes to
+    the same log, services that work in arrival order can follow it.
+    """
+    spark.dataSource.register(LogFiles)
+    reader = (spark.readStream if streaming else spark.read).format(LogFiles.name()).option("taskBytes", task_bytes)
+    return _parsed(reader.load(Folder(spark, folder).uri()))
 
 
 def subscribed_records(lines: DataFrame, root: str = topics.ROOT) -> DataFrame:
-    """The messages under the topic root among the lines of :func:`read_lines`."""
-    return lines.where(F.col("record").isNotNull()).select("record.*").where(topics.is_subscribed(root))
+    """The messages under the topic root among some lines. Those of :func:`log_lines` keep their file and offset."""
+    place = [name for name in ("log_file", "byte_offset") if name in lines.columns]
+    return lines.where(F.col("record").isNotNull()).select("record.*", *place).where(topics.is_subscribed(root))
 
 
 def unfit_lines(lines: DataFrame) -> DataFrame:
-    """The lines of :func:`read_lines` that are no message, with the files they came from."""
-    return lines.where(F.col("record").isNull()).select("file", "line")
+    """The lines that are no message, with where they came from."""
+    return lines.where(F.col("record").isNull()).drop("record")
 
 
 def message_source(

@@ -4,6 +4,7 @@
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -29,6 +30,31 @@ MESSAGES = _schema(**_ENVELOPE, topic=StringType(), payload=BinaryType())
 #: Stored messages, with the payload as JSON text.
 HISTORY = _schema(**_ENVELOPE, topic=StringType(), payload=StringType())
 
+#: The payload keys of each kind of message that have a column in the typed history.
+METER_KEYS = _schema(
+    **dict.fromkeys(["p_total", "active_load", "energy", "hw_energy", "hw"], DoubleType()),
+    **dict.fromkeys(["sw_calculated_energy", "sw_energy", "sw", "v1", "v2", "v3", "i1", "i2", "i3"], DoubleType()),
+)
+HEARTBEAT_KEYS = _schema(uptime=LongType(), system=StringType())
+SLOT_KEYS = _schema(
+    **dict.fromkeys(["bms_id", "status"], StringType()),
+    **dict.fromkeys(["soc", "soh", "bms_v", "bms_i", "bms_temp", "instantaneous_slot_efficiency"], DoubleType()),
+)
+
+#: Stored messages with those keys as columns. They can be read as :data:`HISTORY` too.
+TYPED = StructType(
+    [
+        *_schema(**_ENVELOPE, event_date=DateType(), topic=StringType()),
+        *METER_KEYS,
+        *HEARTBEAT_KEYS,
+        *SLOT_KEYS,
+        *_schema(unusable_keys=ArrayType(StringType()), payload=StringType()),
+    ]
+)
+
+#: The stations and days on which each pack was seen.
+PACK_INDEX = _schema(bms_id=StringType(), station_id=StringType(), event_date=DateType())
+
 #: Typed per-slot readings. Rows with the same ``seq`` are copies of each other.
 SLOT_READINGS = _schema(
     **_ENVELOPE,
@@ -47,12 +73,20 @@ TRACE_REQUESTS = _schema(
     station_id=StringType(), target_date=DateType(), bms_id=StringType(), requested_at=TimestampType()
 )
 
+#: Operators' verdicts on charges. ``trace_seq`` is the ``seq`` of any one reading of the charge.
+CHARGE_REVIEWS = _schema(
+    review_id=LongType(), trace_seq=LongType(), abnormal=BooleanType(), reviewed_at=TimestampType()
+)
+
 #: The slots that the live pages show for every station.
 RACK_LAYOUT = _schema(topic=StringType(), dcu_id=LongType(), slot_id=LongType())
 
 #: Messages that passed the redelivery filter. They can be read as :data:`MESSAGES` too.
 FILTERED_MESSAGES = StructType([*MESSAGES, StructField("overdue", BooleanType())])
 
+#: Messages that were read from growing logs, with where their lines start. They can be read as :data:`MESSAGES` too.
+LOGGED_MESSAGES = StructType([*MESSAGES, *_schema(log_file=StringType(), byte_offset=LongType())])
+
 #: The log of slots entering and leaving faults.
 FAULT_ALERTS = _schema(
     seq=LongType(),

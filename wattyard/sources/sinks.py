@@ -7,7 +7,7 @@ import logging
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +30,7 @@ def _read_back(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)
 
 
-def _gathered_by_day(rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+def _gathered_by_day(rows: DataFrame, sort_by: Sequence[str | Column]) -> DataFrame:
     """Gather each day's rows, so that files are few, but let Spark split the days that are large."""
     return _with_day(rows).hint("rebalance", "event_date").sortWithinPartitions("event_date", *sort_by)
 
@@ -63,7 +63,7 @@ def replace_series(rows: DataFrame, path: str, day: dt.date | None = None) -> Da
 
 
 def replace_days(
-    rows: DataFrame, path: str, day: dt.date | None = None, sort_by: Sequence[str] = STATION_TIME
+    rows: DataFrame, path: str, day: dt.date | None = None, sort_by: Sequence[str | Column] = STATION_TIME
 ) -> DataFrame:
     """Replace the days that occur in ``rows``, leave the others alone, and return the table as stored.
 
@@ -79,15 +79,26 @@ def clear_days(spark: SparkSession, path: str, days: Iterable[dt.date], schema:
         replace_table(tables.empty(spark, schema), f"{path}/{name}")
 
 
-def append_days(rows: DataFrame, path: str) -> None:
-    """Add rows to a table that is read by day."""
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds just these rows to a table."""
     # Hadoop would publish whatever a killed write left under the same attempt number along with this one.
-    attempt = uuid.uuid4().int % 2**31
-    writer = _gathered_by_day(rows, STATION_TIME).write.option("mapreduce.job.application.attempt.id", attempt)
-    writer.partitionBy("event_date").mode("append").parquet(path)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+
+
+def append_days(rows: DataFrame, path: str, sort_by: Sequence[str | Column] = STATION_TIME) -> None:
+    """Add rows to a table that is read by day."""
+    appender(_gathered_by_day(rows, sort_by)).partitionBy("event_date").parquet(path)
     _log.info("appended to %s", path)
 
 
+def append_counted(rows: DataFrame, path: str) -> int:
+    """Like :func:`append_days`. Returns the number of rows, as the tasks that wrote them counted it."""
+    written = Observation()
+    observed = _gathered_by_day(rows, STATION_TIME).observe(written, F.count(F.lit(1)).alias("rows"))
+    appender(observed).partitionBy("event_date").parquet(path)
+    return written.get["rows"]
+
+
 def append_in_order(rows: DataFrame, path: str, files: int | None = None, **options: str) -> None:
     """Add rows to a flat folder as ranges of ``seq`` that appear one after the other, oldest first.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def read_folders(spark: SparkSession, paths: list[str], schema: StructType) -> D
     return spark.read.schema(schema).parquet(*paths) if paths else empty(spark, schema)
 
 
+def read_files(spark: SparkSession, uris: Collection[str], schema: StructType) -> DataFrame:
+    """Some of the ``inputFiles`` of a table."""
+    return read_folders(spark, sorted(map(unquote, uris)), schema)
+
+
 def read_days(spark: SparkSession, path: str, days: Collection[dt.date], schema: StructType) -> DataFrame:
     """Some days of a table. If it is stored by day, the files of the others are not even listed."""
     stored = journal.day_paths(Folder(spark, path))
@@ -105,6 +111,11 @@ def requested_days(requests: DataFrame) -> list[dt.date]:
     return days_in(requests.selectExpr("target_date as event_date"))
 
 
+def read_charge_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """What operators thought of the charges that they looked at."""
+    return read_table(spark, path, schemas.CHARGE_REVIEWS)
+
+
 def read_rack_layout(spark: SparkSession, path: str) -> DataFrame:
     """The slots shown on the live pages."""
     return read_table(spark, path, schemas.RACK_LAYOUT)

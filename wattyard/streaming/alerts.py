@@ -14,18 +14,8 @@ from wattyard.operators import history, ingest
 from wattyard.operators.history import STATION_DAY
 from wattyard.operators.latest import latest
 from wattyard.operators.ordered import running_max, scan
-from wattyard.sources import tables
-from wattyard.sources.versioned import VersionedTable
-from wattyard.streaming.service import (
-    RESUMED_ORDER,
-    Step,
-    in_arrival_order,
-    part_name,
-    parts_in,
-    resumed,
-    start_batches,
-    start_carrying,
-)
+from wattyard.sources.changes import REMOVED
+from wattyard.streaming.service import RESUMED_ORDER, Carrier, Output, Step, resumed
 
 _SAG_STATE = (
     "station_id string, event_date date, seq bigint, created_at timestamp, deficit_kwh double, "
@@ -58,13 +48,14 @@ def start_fault_alerts(messages: DataFrame, output: str, every: str | None = Non
         alerts = timely.where("fresh and alarmed != was_alarmed").selectExpr(
             "seq", *SLOT, "created_at", "if(alarmed, 'raised', 'cleared') as alert", "bms_id", "status"
         )
-        return Step(shared=timely, carried=latest(timely, SLOT, RESUMED_ORDER), appended={"alerts": alerts})
+        last = latest(timely.select("fresh", *carried.columns), SLOT, RESUMED_ORDER).drop("fresh")
+        return Step(shared=timely, carried=last, appended={"alerts": alerts})
 
     reports = ingest.slot_fields(
         ingest.valid_messages(messages, strict=False), bms_id=payload.text("bms_id"), status=payload.text("status")
     ).withColumn("alarmed", slots.is_faulty(F.col("status")))
     last_report = "station_id string, dcu_id bigint, slot_id bigint, seq bigint, created_at timestamp, alarmed boolean"
-    return start_carrying(reports, output, every, last_report, step, keys=SLOT)
+    return Carrier(messages.sparkSession, output, last_report, step, SLOT).start(reports, every)
 
 
 def start_sag_alerts(
@@ -75,18 +66,12 @@ def start_sag_alerts(
     A newer reading without a deficit withdraws the alert. ``state`` remembers every station day, so that
     reopenings are counted.
     """
-    spark = stored.sparkSession
-    state, alerts = VersionedTable(spark, f"{output}/state"), VersionedTable(spark, f"{output}/open_alerts")
-    nothing = tables.empty(spark, _SAG_STATE)
-
-    def process(batch: DataFrame, number: int) -> None:
-        part = part_name(state, batch)
-        touched = parts_in(batch, part)
-        carried = state.read(touched, before=number, like=nothing)
+
+    def step(batch: DataFrame, carried: DataFrame) -> Step:
         opens = F.expr("fresh and alarmed and not was_alarmed")
         last = F.max(F.struct(*RESUMED_ORDER, "created_at", "deficit_kwh", "alarmed"))
         station_days = (
-            _timely(resumed(carried, in_arrival_order(batch, carried, STATION_DAY, output)), STATION_DAY)
+            _timely(resumed(carried, batch), STATION_DAY)
             .groupBy(*STATION_DAY)
             .agg(
                 *(last[name].alias(name) for name in ("seq", "created_at", "deficit_kwh", "alarmed")),
@@ -94,12 +79,14 @@ def start_sag_alerts(
                 F.sum(F.coalesce("times_opened", opens.cast("bigint"))).alias("times_opened"),
             )
         )
-        state.replace_parts(station_days, part, touched, number)
-        still_open = state.read(touched).where("alarmed").withColumnRenamed("created_at", "last_meter_at")
-        shown = still_open.select(*STATION_DAY, "opened_at", "times_opened", "last_meter_at", "deficit_kwh")
-        alerts.replace_parts(shown, part, touched, number)
+        return Step(shared=station_days, carried=station_days)
+
+    def open_alerts(station_days: DataFrame) -> DataFrame:
+        shown = ("opened_at", "times_opened", "created_at as last_meter_at", "deficit_kwh")
+        return station_days.selectExpr(*STATION_DAY, *shown, f"not alarmed as {REMOVED}")
 
     readings = history.energy_readings()
     deficits = ingest.meter_fields(stored, deficit_kwh=readings["sw_energy_kwh"] - readings["raw_energy_kwh"])
     marked = deficits.select("*", clock.event_date(), (F.col("deficit_kwh") > kwh).alias("alarmed"))
-    return start_batches(marked, output, every, process)
+    shown = Output(STATION_DAY, open_alerts)
+    return Carrier(stored.sparkSession, output, _SAG_STATE, step, STATION_DAY, open_alerts=shown).start(marked, every)

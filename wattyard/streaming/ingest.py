@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +14,10 @@ from wattyard.operators.joins import lookup
 from wattyard.operators.latest import latest
 from wattyard.operators.ordered import running_last, running_max, running_sum, scan
 from wattyard.sources import landing
+from wattyard.sources.changes import REMOVED, ChangeTable
 from wattyard.sources.schemas import MESSAGE_COLUMNS
-from wattyard.streaming.service import RESUMED_ORDER, Step, resumed, start_carrying, writer
+from wattyard.stores.typed import TypedHistory
+from wattyard.streaming.service import RESUMED_ORDER, Carrier, Output, Step, resumed, start_batches, writer
 
 #: The broker delivers a message again within this time.
 REDELIVERY_S = 10
@@ -31,7 +33,7 @@ _LOGGER_STATE = (
 
 
 def start_landed_messages(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append the subscribed messages among the landed lines to ``messages``.
+    """Append the subscribed messages among the lines of landed files or growing logs to ``messages``.
 
     Each batch appears in the table at once, so services that work in arrival order can follow it.
     """
@@ -45,6 +47,12 @@ def start_unfit_lines(lines: DataFrame, output: str, every: str | None = None) -
     return writer(landing.unfit_lines(lines), f"{path}_progress", every).start(path, format="parquet")
 
 
+def start_typed_history(history: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Follow the history as it is written, adding to the typed ``messages`` and their ``pack_index``, in any order."""
+    store = TypedHistory(history.sparkSession, output)
+    return start_batches(history, output, every, lambda batch, _: store.append(batch))
+
+
 def _logged(batch: DataFrame, stamped: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
     meter_rows = stamped.where(F.col("fresh") & topics.is_meter())
     history = energy.enrich_payload(meter_rows, batch.where("reason is null"), keys)
@@ -65,34 +73,39 @@ def _logger_state(carried: DataFrame, batch: DataFrame, totals: DataFrame) -> Da
         .groupBy("station_id")
         .agg(F.max("seq").alias("seq"), *health.summed_counts(), last("uptime_s"), last("sample"))
         .select("*", "sample.*")
+        .drop("sample")
     )
 
 
-def _logger_status(state: DataFrame) -> DataFrame:
-    return state.withColumn("fleet_heard_at", state.agg(F.max("last_packet_at")).scalar()).select(
+def _status_rows(state: DataFrame) -> DataFrame:
+    return state.select(
         "station_id",
         "packets",
         F.col("accepted").alias("stored"),
-        meter.rounded(clock.seconds_between("last_packet_at", "fleet_heard_at"), 1).alias("last_packet_age_s"),
+        "last_packet_at",
         (F.coalesce("microjoules", F.lit(0.0)) / energy.MICROJOULES_PER_KWH).alias("software_energy_kwh"),
         clock.runtime_text("coalesce(uptime_s, 0)").alias("runtime"),
     )
 
 
-def start_logger(
-    messages: DataFrame, output: str, every: str | None = None, max_gap_s: float = energy.MAX_GAP_S, feed: bool = False
-) -> StreamingQuery:
-    """Append accepted messages to ``history``, with each station's running energy, and the rest to ``quarantine``.
+def logger_status(spark: SparkSession, output: str) -> DataFrame:
+    """A logger's ``status``, with the seconds from each station's last packet to the fleet's.
 
-    Power is integrated in arrival order, so a late message adds nothing but is the one that the next
-    interval starts from. Totals survive restarts. A backfill puts late messages in their place in time.
+    These change for all stations with every batch, so they are worked out here and not stored.
+    """
+    status = ChangeTable(spark, f"{output}/status").read()
+    age = meter.rounded(clock.seconds_between("last_packet_at", "fleet_heard_at"), 1).alias("last_packet_age_s")
+    compared = status.withColumn("fleet_heard_at", status.agg(F.max("last_packet_at")).scalar())
+    return compared.select(*(age if name == "last_packet_at" else name for name in status.columns))
 
-    After each batch, ``status`` shows what the logger holds for each station: packets received and stored, the
-    seconds from its last packet to the fleet's, its energy total and its runtime.
 
-    The history is stored by day, so its files do not appear in arrival order. With ``feed``, the same rows also go
-    to the table ``feed``, whose files do: a service that works in arrival order should follow that one.
-    """
+def screen_for_logger(messages: DataFrame) -> DataFrame:
+    """The messages as :func:`logger` takes them."""
+    return ingest.screened_fields(messages, **energy.logger_fields())
+
+
+def logger(spark: SparkSession, output: str, max_gap_s: float = energy.MAX_GAP_S, feed: bool = False) -> Carrier:
+    """What :func:`start_logger` does with each batch."""
 
     def step(batch: DataFrame, carried: DataFrame) -> Step:
         total = running_sum(F.when(F.col("fresh"), energy.held_energy(max_gap_s)).otherwise(F.col("microjoules")))
@@ -108,8 +121,24 @@ def start_logger(
             logged["feed"] = logged["history"]
         return Step(shared=totals, carried=_logger_state(carried, batch, totals), appended=logged, in_order=["feed"])
 
-    screened = ingest.screened_fields(messages, **energy.logger_fields())
-    return start_carrying(screened, output, every, _LOGGER_STATE, step, status=_logger_status)
+    return Carrier(spark, output, _LOGGER_STATE, step, status=Output(["station_id"], _status_rows))
+
+
+def start_logger(
+    messages: DataFrame, output: str, every: str | None = None, max_gap_s: float = energy.MAX_GAP_S, feed: bool = False
+) -> StreamingQuery:
+    """Append accepted messages to ``history``, with each station's running energy, and the rest to ``quarantine``.
+
+    Power is integrated in arrival order, so a late message adds nothing but is the one that the next
+    interval starts from. Totals survive restarts. A backfill puts late messages in their place in time.
+
+    After each batch, ``status`` shows what the logger holds for each station: packets received and stored, the
+    time of its last packet, its energy total and its runtime. Only the stations in the batch are written.
+
+    The history is stored by day, so its files do not appear in arrival order. With ``feed``, the same rows also go
+    to the table ``feed``, whose files do: a service that works in arrival order should follow that one.
+    """
+    return logger(messages.sparkSession, output, max_gap_s, feed).start(screen_for_logger(messages), every)
 
 
 def start_uptime_logger(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -126,13 +155,13 @@ def start_uptime_logger(messages: DataFrame, output: str, every: str | None = No
             RESUMED_ORDER,
             running={"uptime_s": running_last(F.coalesce("reported_uptime", "uptime_s"))},
         )
-        last = latest(uptimes.drop("topic", "payload"), ["station_id"], RESUMED_ORDER)
+        last = latest(uptimes.select("fresh", *carried.columns), ["station_id"], RESUMED_ORDER).drop("fresh")
         logged = _logged(batch, energy.with_uptime_value(uptimes), ["sw_calculated_energy"])
         return Step(shared=uptimes, carried=last, appended=logged)
 
     last_uptime = "station_id string, seq bigint, uptime_s bigint"
     screened = ingest.screened_fields(messages, strict=False, **energy.uptime_fields())
-    return start_carrying(screened, output, every, last_uptime, step)
+    return Carrier(messages.sparkSession, output, last_uptime, step).start(screened, every)
 
 
 def start_redelivery_filter(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -159,11 +188,14 @@ def start_redelivery_filter(messages: DataFrame, output: str, every: str | None
             .selectExpr(*MESSAGE_COLUMNS, "overdue is true as overdue")
         )
         newest = walked.groupBy("station_id").agg(F.max("created_at").alias("newest_at"))
-        remembered = lookup(walked.drop("newest_at"), newest, ["station_id"], "inner", spread_by=["seq"]).where(
-            behind <= (OVERDUE_S + REDELIVERY_S) * clock.SECOND
+        changes = (
+            lookup(walked.drop("newest_at"), newest, ["station_id"], "inner", spread_by=["seq"])
+            .withColumn(REMOVED, behind > (OVERDUE_S + REDELIVERY_S) * clock.SECOND)
+            .where(F.col("fresh") != F.col(REMOVED))
+            .select(*carried.columns, REMOVED)
         )
-        return Step(shared=walked, carried=remembered, appended={"messages": passing}, in_order=["messages"])
+        return Step(shared=walked, carried=changes, appended={"messages": passing}, in_order=["messages"])
 
     subscribed = messages.where(topics.is_subscribed()).withColumn("digest", duplicates.fingerprint(F.col("payload")))
     recent = "station_id string, seq bigint, created_at timestamp, digest binary"
-    return start_carrying(subscribed, output, every, recent, step)
+    return Carrier(messages.sparkSession, output, recent, step, within=["seq"]).start(subscribed, every)

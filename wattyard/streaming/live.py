@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattyard.functions import topics
+from wattyard.functions import payload, topics
+from wattyard.functions.slots import SLOT
 from wattyard.operators import health, ingest, live
 from wattyard.operators.latest import latest
+from wattyard.sources.changes import REMOVED, ChangeTable
 from wattyard.sources.schemas import MESSAGE_COLUMNS
-from wattyard.sources.versioned import VersionedTable
-from wattyard.streaming.service import start_merging
+from wattyard.streaming.service import Output, start_keyed
 
 REFRESH = "2 seconds"
+_STATE_KEY = ("station_id", "state_key")
+#: The live page has a panel for each slot, and this one for the station as a whole.
+_STATION_PANEL = "station"
 
 
 def _shown_messages(messages: DataFrame) -> DataFrame:
@@ -23,42 +27,99 @@ def _shown_messages(messages: DataFrame) -> DataFrame:
     return ingest.valid_messages(shown, strict=False).select(state_key.alias("state_key"), *MESSAGE_COLUMNS)
 
 
-def _newest(shown: DataFrame) -> DataFrame:
-    return latest(shown, ["station_id", "state_key"])
-
-
 def start_latest_state(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``latest_state`` current: the newest meter message, heartbeat and slot messages of each station."""
-    return start_merging(_shown_messages(messages), output, every, "latest_state", _newest)
+    return start_keyed(latest(_shown_messages(messages), _STATE_KEY), output, every, latest_state=Output(_STATE_KEY))
 
 
 def start_ingest_counters(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``counters`` current: each station's packets, accepted and rejected, and the time of its last."""
     one_packet_each = ingest.screen(messages).select("station_id", *health.packet_counts())
-    return start_merging(
-        one_packet_each, output, every, "counters", lambda rows: rows.groupBy("station_id").agg(*health.summed_counts())
+    counters = one_packet_each.groupBy("station_id").agg(*health.summed_counts())
+    return start_keyed(counters, output, every, counters=Output(["station_id"]))
+
+
+def _panels(messages: DataFrame) -> DataFrame:
+    """The state of each ``panel`` of the live page: all that its rows need, so that no view reads another key.
+
+    A slot's panel has its newest ``message``. A station's has its newest meter ``message`` and ``heartbeat``, and says
+    whether the station ``is_new``, having been heard in one batch only.
+    """
+    of_slot, of_heartbeat = topics.is_slot(), topics.is_heartbeat()
+    panels = F.when(of_slot, F.array(F.lit(_STATION_PANEL), "state_key")).otherwise(F.array(F.lit(_STATION_PANEL)))
+    whole = F.struct("created_at", "seq", "state_key", "topic", "payload")
+    return (
+        _shown_messages(messages)
+        .withColumn("panel", F.explode(panels))
+        .select(
+            "station_id",
+            "panel",
+            F.when(topics.is_meter() | (F.col("panel") != _STATION_PANEL), whole).alias("message"),
+            F.when(of_heartbeat, whole).alias("heartbeat"),
+            # In a stream this is the time of the batch, which stays the same if the batch is repeated.
+            F.current_timestamp().alias("read_at"),
+        )
+        .groupBy("station_id", "panel")
+        .agg(
+            F.max("message").alias("message"),
+            F.max("heartbeat").alias("heartbeat"),
+            F.expr("min(read_at) = max(read_at) as is_new"),
+        )
     )
 
 
+def _layout_panels(layout: DataFrame) -> Column:
+    """The panels of the layout's slots as a constant array."""
+    names = layout.select(F.concat_ws("_", *SLOT[1:])).distinct().take(live.MAX_LAYOUT_SLOTS + 1)
+    if len(names) > live.MAX_LAYOUT_SLOTS:
+        raise ValueError(f"the layout has more than {live.MAX_LAYOUT_SLOTS} slots")
+    return F.array_remove(F.split(F.lit(" ".join(name for (name,) in names)), " "), "")
+
+
 def start_live_views(
     messages: DataFrame, layout: DataFrame, output: str, every: str | None = REFRESH
 ) -> StreamingQuery:
-    """Keep the live page's tables ``audit``, ``grid`` and ``phases`` current, and the ``latest_state`` behind them."""
-    return start_merging(
-        _shown_messages(messages),
+    """Keep the live page's tables ``audit``, ``grid`` and ``phases`` current, and the ``latest_state`` behind them.
+
+    A message rewrites its own slot and its station's few rows. A station's empty slots are written once, by the layout
+    of the time when it is first heard.
+    """
+    of_station, shown = F.col("panel") == _STATION_PANEL, _layout_panels(layout)
+    cell, phase_rows, no_keys = live.cell_by_current(), live.phase_rows(), (~payload.has_any_key()).alias(REMOVED)
+    own_slot = F.when(F.array_contains(shown, F.col("panel")), F.array("panel"))
+    changed_slots = F.explode(F.when(of_station & F.col("is_new"), shown).otherwise(own_slot)).alias("slot")
+
+    def latest_state(panels: DataFrame) -> DataFrame:
+        held = panels.selectExpr("station_id", "inline(array_compact(array(message, heartbeat)))")
+        return held.select(*_STATE_KEY, "seq", "created_at", "topic", "payload")
+
+    def stations(panels: DataFrame) -> DataFrame:
+        return panels.where(of_station).selectExpr("station_id", "message.payload", "heartbeat.payload as heartbeat")
+
+    def phases(panels: DataFrame) -> DataFrame:
+        return payload.parse(stations(panels)).select("station_id", phase_rows, no_keys)
+
+    def grid(panels: DataFrame) -> DataFrame:
+        cells = panels.select("*", changed_slots).groupBy("station_id", "slot").agg(
+            F.expr("max(if(slot = panel, message.payload, null)) as payload"), F.expr("bool_or(slot = panel) as heard")
+        )
+        address = (f"bigint(split_part(slot, '_', {part})) as {name}" for part, name in enumerate(SLOT[1:], 1))
+        return live.fill_cells(cells.selectExpr("*", *address), **cell)
+
+    return start_keyed(
+        _panels(messages),
         output,
         every,
-        "latest_state",
-        _newest,
-        audit=live.station_energy_audit,
-        grid=lambda state: live.rack_grid_current(state, layout),
-        phases=live.phase_table,
+        latest_state=Output(_STATE_KEY, latest_state),
+        audit=Output(["station_id"], lambda panels: live.audit_rows(stations(panels))),
+        grid=Output(SLOT, grid),
+        phases=Output(["station_id", "phase"], phases),
     )
 
 
 def live_summary(spark: SparkSession, output: str) -> DataFrame:
     """One row per station from the tables of :func:`start_live_views`: its audit, slot counts and phase rows."""
-    audit, grid, phases = (VersionedTable(spark, f"{output}/{name}").read() for name in ("audit", "grid", "phases"))
+    audit, grid, phases = (ChangeTable(spark, f"{output}/{name}").read() for name in ("audit", "grid", "phases"))
     slot_counts = grid.groupBy("station_id").agg(
         *(F.count_if(F.col("state") == state).alias(f"{state}_slots") for state in ("charging", "standby", "empty"))
     )

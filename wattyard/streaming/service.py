@@ -1,40 +1,56 @@
-"""The two ways in which services keep state between micro-batches.
-
-* Results that do not depend on the order of rows are their own state (:func:`start_merging`). They are stored
-  in parts, by a bucket of stations and by day, and a batch rewrites only the parts that it touches. Spark's state
-  store could never forget a key, since no watermark may drop late rows.
-* Calculations that depend on the order of rows carry a small table from batch to batch
-  (:func:`start_carrying`). A grouped state function would push all of a busy station's rows through one
-  task. With carried rows, each batch is an ordinary scan, which splits such a station and stays in the JVM.
+"""How services keep state between micro-batches. Whichever way, a batch writes only the keys that it changes.
+
+* What is kept per station or slot, in any order, is a streaming aggregate in Spark's RocksDB state store
+  (:func:`start_keyed`). Rows are reduced in the tasks that read them, so a busy station is no hot key.
+* What is kept per day or window is merged into the rows of its own table (:func:`start_merging`). Such keys never
+  end, and the state store could forget none of them, since no watermark may drop late rows.
+* Calculations that depend on the order of rows carry a few rows per key from batch to batch (:class:`Carrier`).
+  A grouped state function would push all of a busy station's rows through one task. With carried rows, each batch
+  is an ordinary scan, which cuts such a station into pre-summed pieces and stays in the JVM.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattyard.operators.joins import lookup
-from wattyard.session import cached, side_by_side
+from wattyard.session import cached, default_settings, side_by_side
 from wattyard.sources import sinks, tables
-from wattyard.sources.versioned import VersionedTable
+from wattyard.sources.changes import ChangeTable
+from wattyard.sources.files import Folder
 
 _log = logging.getLogger(__name__)
 
 #: The order of the rows of :func:`resumed`: what was carried over, and then the batch as it arrived.
 RESUMED_ORDER = ("fresh", "seq")
-#: The setting for the number of station buckets in a new table. Without it, the first batch's stations decide.
-BUCKETS_SETTING = "spark.wattyard.stationBuckets"
-STATIONS_PER_BUCKET, MIN_BUCKETS = 500, 4
+_STORE = "spark.sql.streaming.stateStore"
+#: Unless the session says otherwise, keyed state lives off the heap, and a batch checkpoints only what it changed.
+KEYED_STATE = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+#: The changed keys that one task writes.
+KEYS_PER_TASK = 50_000
 
 View = Callable[[DataFrame], DataFrame]
 
 
+class Output(NamedTuple):
+    """A table that a service upserts into: its ``keys``, and what makes its changed ``rows`` of the changed state."""
+
+    keys: Sequence[str]
+    rows: View = lambda changes: changes
+
+
 def writer(stream: DataFrame, output: str, every: str | None) -> DataStreamWriter:
     """A writer with the service's trigger, and its checkpoint inside ``output``."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
@@ -46,85 +62,64 @@ def start_batches(
     stream: DataFrame,
     output: str,
     every: str | None,
-    process: Callable[[DataFrame, int], None],
+    process: Callable[[DataFrame, int], object],
     condense: View | None = None,
 ) -> StreamingQuery:
-    """Call ``process`` with each micro-batch, or what ``condense`` makes of it, computed only once, and its number."""
+    """Call ``process`` with each micro-batch, or what ``condense`` makes of it, computed only once, and its number.
+
+    The batch of a streaming aggregate has the keys that it changed.
+    """
 
     def run(batch: DataFrame, number: int) -> None:
         with cached(condense(batch) if condense else batch) as rows:
             process(rows, number)
 
-    return writer(stream, output, every).foreachBatch(run).start()
+    return writer(stream, output, every).outputMode("update").foreachBatch(run).start()
 
 
-def _bucket_count(stored: Iterable[VersionedTable], rows: DataFrame) -> int:
-    """The number of station buckets that some tables were begun with, or else one that suits these first rows."""
-    for table in stored:
-        if parts := table.parts():
-            return int(parts[0].partition("_")[0].partition("of")[2])
-    if chosen := rows.sparkSession.conf.get(BUCKETS_SETTING, None):
-        return int(chosen)
-    return max(MIN_BUCKETS, rows.select("station_id").distinct().count() // STATIONS_PER_BUCKET)
+def _upserts(spark: SparkSession, output: str, outputs: Mapping[str, Output]) -> list[Callable[[DataFrame, int], None]]:
+    """For each of the named tables, a function that applies a numbered batch of changed state to it."""
 
+    def upsert(table: ChangeTable, rows: View, changes: DataFrame, number: int) -> None:
+        table.upsert(rows(changes), number)
 
-def _part(rows: DataFrame, buckets: int) -> Column:
-    bucket = F.expr(f"concat(pmod(hash(station_id), {buckets}), 'of{buckets}')")
-    return F.concat_ws("_", bucket, F.col("event_date").cast("string")) if "event_date" in rows.columns else bucket
+    return [partial(upsert, ChangeTable(spark, f"{output}/{name}", to.keys), to.rows) for name, to in outputs.items()]
 
 
-def _by_bucket(rows: DataFrame, buckets: int, touched: int) -> DataFrame:
-    """The rows shuffled by station, so that all later steps by station and the write by bucket need no shuffle.
+def start_keyed(aggregate: DataFrame, output: str, every: str | None, **outputs: Output) -> StreamingQuery:
+    """Hold a streaming ``aggregate`` in the state store, and upsert what each batch changes into the named tables.
 
-    Buckets use the hash that Spark partitions by, so a number of tasks that divides theirs keeps each one whole.
+    The state has as many partitions as ``spark.sql.shuffle.partitions`` says at the first start. Their number sets
+    only the parallelism: a key is read and written alone, however many others its partition has.
     """
-    tasks = next((count for count in range(max(1, touched), buckets) if buckets % count == 0), buckets)
-    return rows.repartition(tasks, "station_id")
+    spark = aggregate.sparkSession
+    upserts = _upserts(spark, output, outputs)
 
+    def process(changes: DataFrame, number: int) -> None:
+        # Counting also commits the state of a repeated batch, whose tables may have nothing left to read it for.
+        gathered = changes.coalesce(changes.count() // KEYS_PER_TASK + 1)
+        side_by_side(spark, *(partial(upsert, gathered, number) for upsert in upserts))
 
-def part_name(table: VersionedTable, rows: DataFrame) -> Column:
-    """The part of a table that each row belongs in, such as ``3of16``, or ``3of16_2024-03-04`` if it has a day.
+    def unordered(batch: DataFrame) -> DataFrame:
+        # Spark fails to cache the batch of a sorted aggregate, whose order names columns of the stream's own plan.
+        return batch.coalesce(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    A table keeps the number of buckets that it was begun with.
-    """
-    return _part(rows, _bucket_count([table], rows))
+    with default_settings(spark, KEYED_STATE):
+        return start_batches(aggregate, output, every, process, condense=unordered)
 
 
-def parts_in(rows: DataFrame, part: Column) -> set[str]:
-    """The parts that rows belong in: at most the buckets times the days."""
-    return set(rows.agg(F.collect_set(part)).first()[0])
+def merge_into(table: ChangeTable, partials: DataFrame, merge: View, number: int) -> None:
+    """Upsert the ``merge`` of a batch's ``partials`` with the rows that the table had for their keys before it."""
+    held = table.held_for(partials.select(*table.keys), before=number, like=partials)
+    table.upsert(merge(partials.unionByName(held)), number)
 
 
 def start_merging(
-    partials: DataFrame, output: str, every: str | None, name: str, merge: View, **views: View
+    partials: DataFrame, output: str, every: str | None, name: str, keys: Sequence[str], merge: View
 ) -> StreamingQuery:
-    """Keep the table ``name`` as the ``merge`` of all ``partials``, and further tables equal to ``views`` of it.
-
-    ``merge`` combines rows with the same key into one row with the same columns. The key includes the station,
-    and ``event_date`` if there is one. A view must treat each station by itself.
-
-    All tables are written at the same time, from the batch and the version of ``name`` before it. So a retried
-    batch gives the same rows to the tables that missed it, whichever were published before the stop.
-    """
-    spark = partials.sparkSession
-    kept = {each: VersionedTable(spark, f"{output}/{each}") for each in (name, *views)}
-
-    def process(changes: DataFrame, number: int) -> None:
-        buckets = _bucket_count(kept.values(), changes)
-        part = _part(changes, buckets)
-        touched = parts_in(changes, part)
-        old_and_new = kept[name].read(touched, before=number, like=changes).unionByName(changes)
-
-        def store() -> None:
-            kept[name].replace_parts(merge(old_and_new), part, touched, number)
-
-        def refresh(view: str) -> None:
-            shown = views[view](merge(_by_bucket(old_and_new, buckets, len(touched))))
-            kept[view].replace_parts(shown, part, touched, number, gathered=True)
-
-        side_by_side(spark, store, *(partial(refresh, view) for view in views))
-
-    return start_batches(partials, output, every, process, condense=merge)
+    """Keep the table ``name`` as the ``merge`` of all ``partials``, which makes one such row of those of each key."""
+    table = ChangeTable(partials.sparkSession, f"{output}/{name}", keys)
+    return start_batches(partials, output, every, lambda rows, n: merge_into(table, rows, merge, n), condense=merge)
 
 
 @dataclass(frozen=True)
@@ -133,10 +128,10 @@ class Step:
 
     #: The intermediate result that the others are made from. It is cached while they are written.
     shared: DataFrame
-    #: The rows that the next batch starts from.
+    #: The changes to the rows that later batches start from.
     carried: DataFrame
     #: New rows, identified by ``seq``, for each named table.
-    appended: Mapping[str, DataFrame]
+    appended: Mapping[str, DataFrame] = field(default_factory=dict)
     #: The tables that grow in ``seq`` order, for other services to follow. The rest are stored by day.
     in_order: Sequence[str] = ()
 
@@ -153,52 +148,61 @@ def in_arrival_order(batch: DataFrame, carried: DataFrame, keys: Sequence[str],
     Any other row should have come in an earlier batch, and would make everything after it wrong. It goes to
     the table ``out_of_order`` instead, and an error is logged.
     """
-    reached = carried.groupBy(*keys).agg(F.max("seq").alias("_reached"))
     overlaps = F.expr("min(if(fresh, seq, null)) <= max(if(fresh, null, seq)) as overlaps")
     both = resumed(carried.select(*keys, "seq"), batch.select(*keys, "seq"))
-    if not carried.inputFiles() or not both.groupBy(*keys).agg(overlaps).where("overlaps").count():
+    if not both.groupBy(*keys).agg(overlaps).where("overlaps").count():
         return batch
+    reached = carried.groupBy(*keys).agg(F.max("seq").alias("_reached"))
     marked, behind = lookup(batch, reached, keys, "left", spread_by=["seq"]), F.expr("(seq <= _reached) is true")
     sinks.append_missing(marked.where(behind).select(*batch.columns), f"{output}/out_of_order")
     _log.error("some rows came after ones with a higher seq, and were set aside in %s/out_of_order", output)
     return marked.where(~behind).select(*batch.columns)
 
 
-def start_carrying(
-    stream: DataFrame,
-    output: str,
-    every: str | None,
-    carried_schema: str,
-    step: Callable[[DataFrame, DataFrame], Step],
-    keys: Sequence[str] = ("station_id",),
-    **views: View,
-) -> StreamingQuery:
-    """Run ``step(batch, carried)`` on each micro-batch, storing every appended row exactly once.
+class Carrier:
+    """Runs ``step(batch, carried)`` on each micro-batch, and stores every appended row exactly once.
 
-    The rows of each of the ``keys`` must come in order (see :func:`in_arrival_order`). Further tables are kept equal
-    to ``views`` of the carried rows. These rows are saved first, under the batch's number. Finding them there means
-    that the batch is being retried: it then starts from the version before, and appends only what is missing.
+    The rows of each of the ``keys`` must come in order (see :func:`in_arrival_order`). A step is given the carried
+    rows of its batch's keys alone, and its changes are upserted into the table ``state``, so a silent key costs no
+    write. ``within`` tells several carried rows of one key apart. The same changes go to further ``outputs``.
     """
-    spark = stream.sparkSession
-    state = VersionedTable(spark, f"{output}/state")
-    view_tables = {view: VersionedTable(spark, f"{output}/{view}") for view in views}
-    nothing = tables.empty(spark, carried_schema)
-
-    def process(batch: DataFrame, number: int) -> None:
-        retried, carried = state.version() >= number, state.read(before=number, like=nothing)
-        result = step(in_arrival_order(batch, carried, keys, output), carried)
-
-        def store(name: str) -> None:
-            rows, path = result.appended[name], f"{output}/{name}"
-            append = sinks.append_in_order if name in result.in_order else sinks.append_days
-            append(sinks.not_stored(rows, path) if retried else rows, path)
-
-        def refresh(view: str) -> None:
-            view_tables[view].replace(views[view](state.read()), number)
-
-        with cached(result.shared):
-            state.replace(result.carried.select(*nothing.columns), number)
-            appends = [partial(store, name) for name in result.appended]
-            side_by_side(spark, *appends, *(partial(refresh, view) for view in views))
 
-    return start_batches(stream, output, every, process)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        carried_schema: str,
+        step: Callable[[DataFrame, DataFrame], Step],
+        keys: Sequence[str] = ("station_id",),
+        within: Sequence[str] = (),
+        **outputs: Output,
+    ):
+        self._spark, self._output, self._step, self._keys = spark, output, step, keys
+        self._nothing = tables.empty(spark, carried_schema)
+        self._state = ChangeTable(spark, f"{output}/state", [*keys, *within])
+        self._upserts = [self._state.upsert, *_upserts(spark, output, outputs)]
+        begun = map(int, filter(str.isdigit, Folder(spark, f"{output}/checkpoint/offsets").names()))
+        self._last_begun = max([self._state.version(), *begun])
+
+    def is_repeat(self, number: int) -> bool:
+        """Whether an earlier run began this batch, and so may have stored any part of it."""
+        return number <= self._last_begun
+
+    def process(self, batch: DataFrame, number: int, append: Callable[[DataFrame, str], object] | None = None) -> dict:
+        """Take one batch. ``append`` may stand in for the writer of tables by day; what it returns comes back."""
+
+        def store(result: Step, name: str) -> object:
+            rows, path = result.appended[name], f"{self._output}/{name}"
+            write = sinks.append_in_order if name in result.in_order else append or sinks.append_days
+            return write(sinks.not_stored(rows, path) if self.is_repeat(number) else rows, path)
+
+        with cached(self._state.held_for(batch.select(*self._keys), before=number, like=self._nothing)) as carried:
+            in_order = in_arrival_order(batch, carried, self._keys, self._output) if number else batch
+            result = self._step(in_order, carried)
+            appends = [partial(store, result, name) for name in result.appended]
+            upserts = [partial(upsert, result.carried, number) for upsert in self._upserts]
+            with cached(result.shared):
+                return dict(zip(result.appended, side_by_side(self._spark, *appends, *upserts)))
+
+    def start(self, stream: DataFrame, every: str | None) -> StreamingQuery:
+        return start_batches(stream, self._output, every, self.process)

@@ -1,4 +1,4 @@
-"""Services that keep summaries over time, stored by day. Arrival order does not matter to them."""
+"""Services that keep summaries over time. Arrival order does not matter to them."""
 
 from __future__ import annotations
 
@@ -10,15 +10,18 @@ from wattyard.functions import clock
 from wattyard.functions.slots import EFFICIENCY
 from wattyard.operators import ingest, load, packs
 from wattyard.operators.history import PACK_DAY
-from wattyard.sources.versioned import VersionedTable
-from wattyard.streaming.service import part_name, parts_in, start_batches, start_merging
+from wattyard.session import cached
+from wattyard.sources.changes import REMOVED, ChangeTable
+from wattyard.streaming.service import start_batches, start_merging
 
 #: Contact with a station is unbroken while its packets are at most this far apart.
 LINK_GAP = 30 * clock.SECOND
+_WINDOW = ("station_id", "event_date", "window_start", "window_end")
+_SESSION = ("station_id", "started_at", "ended_at")
 
 
 def _merge_windows(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("station_id", "event_date", "window_start", "window_end").agg(
+    return windows.groupBy(*_WINDOW).agg(
         F.sum("samples").alias("samples"),
         F.sum("sum_kw").alias("sum_kw"),
         (F.sum("sum_kw") / F.sum("samples")).alias("mean_kw"),
@@ -44,7 +47,7 @@ def start_load_windows(
             *(f"load_kw as {name}" for name in ("sum_kw", "mean_kw", "min_kw", "max_kw")),
         )
     )
-    return start_merging(one_sample_each, output, every, "load_windows", _merge_windows)
+    return start_merging(one_sample_each, output, every, "load_windows", _WINDOW, _merge_windows)
 
 
 def _merge_pack_days(pack_days: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def start_pack_daily_stats(readings: DataFrame, output: str, every: str | None =
         "seq as last_seq",
         "soh as last_soh",
     )
-    return start_merging(one_reading_each, output, every, "pack_days", _merge_pack_days)
+    return start_merging(one_reading_each, output, every, "pack_days", PACK_DAY, _merge_pack_days)
 
 
 def link_sessions(spells: DataFrame) -> DataFrame:
@@ -103,28 +106,25 @@ def link_sessions(spells: DataFrame) -> DataFrame:
 def start_link_sessions(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``link_sessions`` current: each station's spells of unbroken contact, open ones included.
 
-    A late packet may extend a session or join two. Sessions are stored under the day on which they end, and a
-    batch rewrites only the parts that have a session within reach of its stations' packets.
+    A late packet may extend a session or join two. A batch looks only at the sessions within reach of its stations'
+    packets, and writes only those that it changes or replaces.
     """
-    table = VersionedTable(messages.sparkSession, f"{output}/link_sessions")
-
-    def by_last_day(spells: DataFrame) -> DataFrame:
-        return link_sessions(spells).withColumn("event_date", clock.utc_date("ended_at"))
+    table = ChangeTable(messages.sparkSession, f"{output}/link_sessions", _SESSION)
 
     def process(spells: DataFrame, number: int) -> None:
-        part = part_name(table, spells)
         reach = spells.groupBy("station_id").agg(
             F.timestamp_micros(F.unix_micros(F.min("started_at")) - LINK_GAP).alias("earliest"),
             F.timestamp_micros(F.unix_micros(F.max("ended_at")) + LINK_GAP).alias("latest"),
         )
-        earliest = sorted(parts_in(reach.withColumn("event_date", clock.utc_date("earliest")), part), reverse=True)
-        first_day = dict(name.split("_") for name in earliest)
-        stored = (name.split("_") for name in table.parts())
-        since = [f"{bucket}_{day}" for bucket, day in stored if bucket in first_day and day >= first_day[bucket]]
-        of_stations = table.read(since, like=spells).join(reach, "station_id")
-        near = of_stations.where("ended_at >= earliest and started_at <= latest").select(*spells.columns)
-        touched = parts_in(near.union(spells), part)
-        table.replace_parts(by_last_day(table.read(touched, like=spells).unionByName(spells)), part, touched, number)
+        held = table.held_for(spells.select("station_id"), before=number, like=spells)
+        # One bound for the whole batch is a filter that skips the files of older sessions.
+        recent = held.where(F.col("ended_at") >= reach.agg(F.min("earliest")).scalar())
+        near = recent.join(reach, "station_id").where("ended_at >= earliest and started_at <= latest")
+        with cached(near.select(*spells.columns)) as before:
+            after = link_sessions(before.unionByName(spells))
+            changed = after.join(before, after.columns, "left_anti").withColumn(REMOVED, F.lit(False))
+            replaced = before.join(after, list(_SESSION), "left_anti").withColumn(REMOVED, F.lit(True))
+            table.upsert(changed.unionByName(replaced), number)
 
     packets = ingest.screen(messages, strict=False).selectExpr(
         "station_id",
@@ -133,4 +133,4 @@ def start_link_sessions(messages: DataFrame, output: str, every: str | None = No
         "1L as packets",
         "bigint(reason is not null) as unreadable",
     )
-    return start_batches(packets, output, every, process, condense=by_last_day)
+    return start_batches(packets, output, every, process, condense=link_sessions)
