@@ -191,8 +191,8 @@ class _Walk:
     distinct: bool
 
     def _gathered(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        together = rows.repartition(*by)
-        return together.distinct() if self.distinct else together
+        # A window shuffles by itself, and only if the rows are not stored by its keys already.
+        return rows.repartition(*by).distinct() if self.distinct else rows
 
     def _neighbours(self, window: WindowSpec) -> dict[str, Column]:
         sides = {"previous": (F.lag, self.previous), "following": (F.lead, self.following)}

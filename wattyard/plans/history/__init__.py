@@ -1,17 +1,20 @@
 """Keeping the stored history, and its day-by-day views."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.functions import clock
 from wattyard.functions.clock import TIME_ORDER
-from wattyard.jobs import compaction, reports
+from wattyard.jobs import compaction, reports, stores
 from wattyard.jobs import history as history_jobs
 from wattyard.operators import history, sorting
 from wattyard.session import scratch_folder, side_by_side
 from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.dataset import Dataset
+from wattyard.stores import catalog
+from wattyard.stores.typed import TypedHistory
 
 #: The day that single-day queries fetch unless they are given another.
 DEFAULT_DAY = dt.date(2024, 2, 29)
@@ -91,3 +94,26 @@ def daily_station_report(spark: SparkSession, data_dir: str, day: dt.date | None
 def meter_sag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station days whose register ends more than 5 kWh below the stored software energy."""
     return reports.sag_audit(spark, Dataset(spark, data_dir).history_path, scratch_folder(spark, "sag-audit"))
+
+
+def typed_history_build(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Every stored message with its payload keys as typed columns, read back from the converted history."""
+    output = scratch_folder(spark, "typed")
+    return stores.build_typed_history(spark, Dataset(spark, data_dir).history_path, output, day).drop("payload")
+
+
+def pack_life_trace(spark: SparkSession, data_dir: str, pack: str | None = None) -> DataFrame:
+    """The whole life of each requested pack, or of one, across stations and days, found by the pack index."""
+    data, store = Dataset(spark, data_dir), TypedHistory(spark, scratch_folder(spark, "typed"))
+    store.convert(data.history())
+    return store.pack_lives(data.pack_requests() if pack is None else spark.sql("select ? as bms_id", [pack]))
+
+
+def sql_page_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to the pages' six questions for every requested station and day, asked in SQL."""
+    data, store, database = Dataset(spark, data_dir), scratch_folder(spark, "typed"), f"wattyard_{uuid.uuid4().hex}"
+    _, readings = side_by_side(
+        spark, lambda: TypedHistory(spark, store).convert(data.history()), lambda: _stored_by_day(data.readings())
+    )
+    catalog.publish(spark, store, readings, database)
+    return catalog.answer_requests(tables.read_trace_requests(spark, data.requests_path), database)

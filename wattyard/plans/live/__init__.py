@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattyard.jobs import incremental, reports
+from wattyard.jobs import incremental, reports, stores
 from wattyard.operators import live
 from wattyard.session import scratch_folder
 from wattyard.sources.dataset import Dataset
@@ -13,6 +13,11 @@ def latest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.latest_per_topic(Dataset(spark, data_dir).history())
 
 
+def bucketed_latest_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest message per topic, from a copy of the history that is bucketed by station."""
+    return stores.store_by_station(spark, Dataset(spark, data_dir).history_path, scratch_folder(spark, "by-station"))
+
+
 def latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's snapshot of newest messages, after merging in the received messages in three batches."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "latest-state")
