@@ -11,15 +11,25 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from wattyard.models import charge_curves, charge_level, charge_time, condition, efficiency, fault_risk, forecast
+from wattyard.models import (
+    charge_curves,
+    charge_level,
+    charge_review,
+    charge_time,
+    condition,
+    efficiency,
+    fault_risk,
+    forecast,
+)
 from wattyard.models.fitting import is_before
-from wattyard.session import Scratch
+from wattyard.operators.charging import session_readings
+from wattyard.session import Scratch, side_by_side
 from wattyard.sources import sinks, tables
 
 
-def _saved(model: PipelineModel, output: str) -> PipelineModel:
-    model.write().overwrite().save(f"{output}/model")
-    return PipelineModel.load(f"{output}/model")
+def _saved(model: PipelineModel, output: str, name: str = "model") -> PipelineModel:
+    model.write().overwrite().save(f"{output}/{name}")
+    return PipelineModel.load(f"{output}/{name}")
 
 
 def estimate_charge(spark: SparkSession, source: str, output: str, cutoff: dt.date) -> DataFrame:
@@ -96,6 +106,35 @@ def group_packs(spark: SparkSession, source: str, output: str) -> DataFrame:
 def rank_charge_curves(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Learn the ``usual_curve`` of a charge, and rank all charging ``sessions`` by how far they stray from it."""
     with Scratch(spark) as scratch:
-        points = scratch.table(charge_curves.curve_points(tables.read_slot_readings(spark, source)), "curve-points")
+        in_sessions = session_readings(tables.read_slot_readings(spark, source))
+        points = scratch.table(charge_curves.curve_points(in_sessions), "curve-points")
         usual = sinks.replace_table(charge_curves.usual_curve(points), f"{output}/usual_curve")
-        return sinks.replace_table(charge_curves.rank_sessions(points, usual, scratch.table), f"{output}/sessions")
+        ranked = charge_curves.rank_sessions(charge_curves.score_sessions(points, usual), scratch.table)
+        return sinks.replace_table(ranked, f"{output}/sessions")
+
+
+def learn_charge_reviews(spark: SparkSession, source: str, reviews: str, output: str, cutoff: dt.date) -> DataFrame:
+    """Learn from operators' reviews of earlier charges, and give every session its chance of being called abnormal.
+
+    The ``voltage_model`` is saved beside the ``model``, and reviews of no session go to ``unmatched_reviews``.
+    """
+    with Scratch(spark) as scratch:
+        in_sessions = scratch.table(session_readings(tables.read_slot_readings(spark, source)), "session-readings")
+        paced = scratch.table(charge_review.paced_readings(in_sessions), "paced-readings")
+        opinions = tables.read_charge_reviews(spark, reviews)
+
+        def write_scores() -> DataFrame:
+            usual = _saved(charge_review.train_usual_voltage(paced.where(is_before(cutoff))), output, "voltage_model")
+            sessions = scratch.table(charge_review.describe_sessions(paced, usual, opinions), "sessions")
+            sessions = sessions.withColumn("held_out", ~is_before(cutoff, "started_at"))
+            model = _saved(charge_review.train(sessions.where("not held_out")), output)
+            return sinks.replace_table(charge_review.score(model, sessions), f"{output}/scores")
+
+        def score_without_reviews() -> DataFrame:
+            sinks.replace_table(charge_review.unmatched_reviews(opinions, paced), f"{output}/unmatched_reviews")
+            points = charge_curves.curve_points(in_sessions)
+            return scratch.table(charge_curves.score_sessions(points, charge_curves.usual_curve(points)), "anomalies")
+
+        scores, anomalies = side_by_side(spark, write_scores, score_without_reviews)
+        sinks.replace_table(charge_review.quality(scores, anomalies), f"{output}/quality")
+        return scores

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattyard.functions import slots
 from wattyard.functions.slots import SLOT
 from wattyard.models.fitting import quantiles
-from wattyard.operators.charging import charge_step, session_readings
+from wattyard.operators.charging import charge_step
 from wattyard.operators.ordered import running_count, scan
 from wattyard.session import Store, materialize
 
@@ -24,10 +24,10 @@ SIGNALS = {"voltage": 0.05, "current": 0.5, "uptake": 0.1}
 _NORMAL_IQR = 1.349
 
 
-def curve_points(readings: DataFrame) -> DataFrame:
-    """The readings of all charging sessions with their signals. ``band`` is null if the charge is unknown."""
+def curve_points(in_sessions: DataFrame) -> DataFrame:
+    """The readings of charging sessions with their signals. ``band`` is null if the charge is unknown."""
     amp_hours, gained = charge_step()
-    return session_readings(readings).select(
+    return in_sessions.select(
         "start_seq",
         *SLOT,
         "bms_id",
@@ -49,8 +49,8 @@ def usual_curve(points: DataFrame) -> DataFrame:
     return points.where("band is not null").groupBy("band").agg(*columns)
 
 
-def rank_sessions(points: DataFrame, usual: DataFrame, store: Store = materialize) -> DataFrame:
-    """All sessions, ranked from 1 by ``anomaly_score``, with the ``main_signal`` that sets them apart.
+def score_sessions(points: DataFrame, usual: DataFrame) -> DataFrame:
+    """All sessions with their ``anomaly_score``, and the ``main_signal`` that sets them apart.
 
     A signal's score is the root mean square of its distances from the usual curve, in spreads. The mean
     includes one imaginary normal reading, so that a lone glitch weighs less than a lasting deviation.
@@ -64,7 +64,7 @@ def rank_sessions(points: DataFrame, usual: DataFrame, store: Store = materializ
         for signal in SIGNALS
     ]
     worst = F.greatest(*(F.expr(f"struct({signal}_score as score, '{signal}' as signal)") for signal in SIGNALS))
-    sessions = (
+    return (
         points.join(F.broadcast(usual), "band", "left")
         .groupBy("start_seq", *SLOT, "bms_id")
         .agg(
@@ -75,6 +75,10 @@ def rank_sessions(points: DataFrame, usual: DataFrame, store: Store = materializ
         )
         .withColumns({"anomaly_score": worst["score"], "main_signal": F.when(worst["score"] > 0, worst["signal"])})
     )
+
+
+def rank_sessions(sessions: DataFrame, store: Store = materialize) -> DataFrame:
+    """Add the ``anomaly_rank``, from 1 for the highest ``anomaly_score``."""
     # The fleet is one huge key, which the scan cuts up. It orders by integers, and these two hold a score exactly.
     exponent = F.expr("floor(least(coalesce(log2(anomaly_score), -2000), 2000))")
     mantissa = (F.try_divide("anomaly_score", F.pow(2, exponent)) * 2.0**54).try_cast("bigint")

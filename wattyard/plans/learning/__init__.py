@@ -11,6 +11,8 @@ from wattyard.sources.dataset import Dataset
 
 #: The first day that is held out from training, unless a query is given another.
 DEFAULT_CUTOFF = dt.date(2024, 2, 26)
+#: The same for the later export of charges that operators reviewed.
+REVIEW_CUTOFF = dt.date(2024, 3, 25)
 
 
 def soc_estimator(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
@@ -55,3 +57,10 @@ def charge_curve_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All charging sessions, ranked by how far they stray from the fleet's usual charge curve."""
     output = scratch_folder(spark, "charge-curves")
     return training.rank_charge_curves(spark, Dataset(spark, data_dir).readings_path, output)
+
+
+def charge_review_model(spark: SparkSession, data_dir: str, cutoff: dt.date = REVIEW_CUTOFF) -> DataFrame:
+    """Each charging session's reviews, and the chance that an operator would call it abnormal."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "review-model")
+    scores = training.learn_charge_reviews(spark, data.charge_traces_path, data.charge_reviews_path, output, cutoff)
+    return scores.select("start_seq", "station_id", "bms_id", "started_at", "reviews", "verdict", "held_out", "chance")
