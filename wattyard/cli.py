@@ -14,11 +14,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from wattyard.jobs import compaction, history, incremental, ingest, reports, training
+from wattyard.jobs import compaction, history, incremental, ingest, reports, stores, training
 from wattyard.plans.catalog import named_queries
 from wattyard.session import build_session
 from wattyard.sources import landing, schemas, tables
-from wattyard.streaming import alerts, live, stalls, summaries
+from wattyard.streaming import alerts, ledger, live, stalls, summaries
 from wattyard.streaming import ingest as ingest_services
 
 #: A job's options are its parameters.
@@ -27,10 +27,15 @@ JOBS = {
     "backfill": ingest.backfill,
     "health-report": ingest.health_report,
     "watchdog": ingest.watchdog,
+    "audit-ledger": ingest.audit_ledger,
     "import-history": history.import_history,
     "import-database": history.import_database,
     "remove-double-writes": history.remove_double_writes,
     "build-slot-table": history.build_slot_table,
+    "build-typed-history": stores.build_typed_history,
+    "store-by-station": stores.store_by_station,
+    "pack-lives": stores.pack_lives,
+    "sql": stores.run_sql,
     "compact": compaction.compact,
     "refresh-latest-state": incremental.refresh_latest_state,
     "refresh-daily-energy": incremental.refresh_daily_energy,
@@ -48,11 +53,15 @@ JOBS = {
     "forecast-load": training.forecast_load,
     "group-packs": training.group_packs,
     "rank-charge-curves": training.rank_charge_curves,
+    "learn-charge-reviews": training.learn_charge_reviews,
 }
 
-#: Each service with the schema of the stream that it follows.
+#: Each service with the schema of the stream that it follows, or None if that is lines of text.
 SERVICES = {
+    "load-logs": (ingest_services.start_landed_messages, None),
     "logger": (ingest_services.start_logger, schemas.MESSAGES),
+    "accounted-logger": (ledger.start_accounted_logger, schemas.MESSAGES),
+    "typed-history": (ingest_services.start_typed_history, schemas.HISTORY),
     "uptime-logger": (ingest_services.start_uptime_logger, schemas.MESSAGES),
     "redelivery-filter": (ingest_services.start_redelivery_filter, schemas.MESSAGES),
     "latest-state": (live.start_latest_state, schemas.MESSAGES),
@@ -79,6 +88,14 @@ _OPTIONS = {
     "layout": {"help": "the rack layout table"},
     "readings": {"help": "the table of slot readings"},
     "requests": {"help": "the table of trace requests"},
+    "reviews": {"help": "the table of charge reviews"},
+    "store": {"help": "the folder of a typed history"},
+    "statement": {"help": "the SQL to run"},
+    "database": {"help": "the database to publish the SQL names in"},
+    "packs": {"nargs": "+", "help": "the serials of the packs to find"},
+    "buckets": {"type": int, "help": "the number of buckets of a new table"},
+    "refreshes": {"type": int, "help": "how often to refresh the table; 0 goes on until stopped"},
+    "every_s": {"type": float, "help": "the seconds between refreshes"},
     "day": {"type": dt.date.fromisoformat, "help": "work on this UTC day only"},
     "station": {"help": "the one station to show"},
     "pack": {"help": "the serial of the one pack to show"},
@@ -99,11 +116,12 @@ _QUERY_CHOICES = ("day", "station", "pack", "cutoff")
 
 def _serve(
     start: Callable,
-    schema: StructType,
+    schema: StructType | None,
     spark: SparkSession,
     source: str,
     once: bool = False,
     landed: bool = False,
+    logs: bool = False,
     max_bytes: int | None = None,
     **options: object,
 ) -> None:
@@ -111,10 +129,12 @@ def _serve(
         options["layout"] = tables.read_rack_layout(spark, options["layout"])
     if once:
         options["every"] = None
-    if landed:
-        lines = landing.follow_lines(spark, source, max_bytes)
+    if logs and max_bytes:
+        raise SystemExit("a batch takes all that the logs have gained, so --max-bytes does not apply")
+    if landed or logs:
+        lines = landing.log_lines(spark, source) if logs else landing.follow_lines(spark, source, max_bytes)
         set_aside = ingest_services.start_unfit_lines(lines, options["output"], options["every"])
-        start(landing.subscribed_records(lines), **options).awaitTermination()
+        start(lines if schema is None else landing.subscribed_records(lines), **options).awaitTermination()
         set_aside.awaitTermination()
     else:
         start(tables.follow(spark, source, schema, max_bytes), **options).awaitTermination()
@@ -169,9 +189,16 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--once", action="store_true", help="work off what has arrived, then end")
         if "feed" in parameters:
             command.add_argument("--feed", action="store_true", help="also write the history in arrival order")
-        command.add_argument("--max-bytes", type=int, help="the most input to take in one batch")
+        if silence := parameters.get("silence_every_s"):
+            command.add_argument("--silence-every-s", default=silence.default, **_OPTIONS["every_s"])
+        if schema is None:
+            command.set_defaults(logs=True)
+        else:
+            command.add_argument("--max-bytes", type=int, help="the most input to take in one batch")
         if schema is schemas.MESSAGES:
-            command.add_argument("--landed", action="store_true", help="the source holds JSON lines, not Parquet")
+            as_lines = command.add_mutually_exclusive_group()
+            as_lines.add_argument("--landed", action="store_true", help="the source holds finished files of JSON lines")
+            as_lines.add_argument("--logs", action="store_true", help="the source holds growing logs of JSON lines")
 
     command = add_command("query", _query, _query)
     command.formatter_class = argparse.RawDescriptionHelpFormatter

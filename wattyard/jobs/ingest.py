@@ -12,6 +12,7 @@ from wattyard.operators import energy, health, ingest
 from wattyard.session import Scratch, side_by_side
 from wattyard.sources import landing, schemas, sinks, tables
 from wattyard.sources.schemas import MESSAGE_COLUMNS
+from wattyard.streaming import ledger
 from wattyard.streaming.ingest import start_landed_messages, start_unfit_lines
 
 
@@ -78,3 +79,8 @@ def watchdog(spark: SparkSession, source: str, output: str) -> DataFrame:
     periods = sinks.replace_table(health.stall_watchdog(packets), f"{output}/periods")
     sinks.replace_table(periods.where("stalled").drop("packets", "stalled"), f"{output}/warnings")
     return periods
+
+
+def audit_ledger(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Check a stopped logger's books against its stored rows, and replace ``ledger_audit`` with what differs."""
+    return sinks.replace_table(ledger.discrepancies(spark, source), f"{output}/ledger_audit")
