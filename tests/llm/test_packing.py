@@ -79,6 +79,15 @@ def test_sequences_hold_every_token_of_every_row(spark):
     assert max(map(len, sequences.values())) == 64
 
 
+def test_a_very_long_text_is_cut_into_full_sequences_and_a_rest(spark):
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(queries.TOKENIZER))
+    encoded = tokenizer.encode(ODD_TEXTS[-1], add_special_tokens=False)
+    packed = packing.pack(queries.document_pieces(documents(spark, ODD_TEXTS[-1:])), queries.SEQUENCE_TOKENS)
+    pieces = [ids(piece) for piece in values(packed, "ids", by="piece")]
+    assert [token for piece in pieces for token in piece] == [*encoded.ids, 0]
+    assert {len(piece) for piece in pieces[:-1]} == {queries.SEQUENCE_TOKENS}
+
+
 def test_exchanges_save_sequences_and_every_certificate_holds(spark):
     rng = random.Random(1)
     pieces = spark.createDataFrame(pa.table({"length": [rng.randint(10, 90) for _ in range(600)], "row": [0] * 600}))
