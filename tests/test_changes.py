@@ -42,6 +42,32 @@ def test_a_repeated_step_sees_the_rows_before_it_and_changes_nothing(spark, outp
         table.upsert(changed(spark, {1: 0}), 0)
 
 
+@pytest.mark.parametrize("filtered_keys", [0, 10])
+@pytest.mark.parametrize(("by", "expected"), [(["key"], [1, 4, 2, 5]), (["key", "slot"], [1, 5])])
+def test_few_keys_and_many_find_the_same_rows(spark, output, monkeypatch, filtered_keys, by, expected):
+    monkeypatch.setattr(changes, "FILTERED_KEYS", filtered_keys)
+    table = ChangeTable(spark, output, ["key", "slot"])
+    rows = spark.range(0, 6, 1, 1).selectExpr("id % 3 as key", "id div 3 as slot", "id as number")
+    table.upsert(rows, 0)
+    held = table.held_for(rows.where("number in (1, 5)").select(*by), before=1, like=rows)
+    assert values(held, "number", by="key slot") == expected
+
+
+def test_looking_up_a_key_reads_no_rows_of_the_files_that_lack_it(spark, tmp_path, output):
+    table = ChangeTable(spark, output, ["key"])
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("md5(string(id)) as key", "id as number")
+    table.upsert(rows, 0)
+    others = [file for file in tmp_path.rglob("part-*.parquet") if not file.name.startswith("part-00000")]
+    for file in others:
+        # The first page is spoiled for this test, and an empty checksum file makes Hadoop take it as it is.
+        file.write_bytes(b"PAR1" + bytes(1000) + file.read_bytes()[1004:])
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+    held = table.held_for(rows.where("number = 7").select("key"), before=1, like=rows)
+    assert len(others) == 3 and values(held, "number", by="key") == [7]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().count()
+
+
 def test_a_table_without_rows_has_its_columns(spark, output):
     ChangeTable(spark, output, ["key"]).upsert(changed(spark, {1: 1}).limit(0), 0)
     rows = ChangeTable(spark, output).read()

@@ -14,6 +14,8 @@ from wattyard.sources.versioned import READER_GRACE_S, VersionedTable
 REMOVED = "_removed"
 #: From this many stored steps on, the small ones are folded into one.
 FOLD_FROM_STEPS = 12
+#: Up to this many values of the first key are looked up in the files' Bloom filters. More are found by a join.
+FILTERED_KEYS = 200
 
 
 class ChangeTable:
@@ -50,14 +52,26 @@ class ChangeTable:
     def held_for(self, wanted: DataFrame, before: int, like: DataFrame) -> DataFrame:
         """The rows as they were ``before`` a step, for the values of some key columns that ``wanted`` has.
 
-        If ``event_date`` is among these, the files of other days are skipped. The columns are those of ``like``.
+        The first key must be among these. If it has few values, only the files that hold them are read, and with an
+        ``event_date`` only those of its days. The columns are those of ``like``.
         """
-        logged = self.log.read(before=before, like=like)
+        logged, leading = self.log.read(before=before, like=like), self.keys[0]
         if "_step" not in logged.columns:
             return logged
+        named = [value for (value,) in wanted.select(leading).distinct().take(FILTERED_KEYS + 1)]
+        if are_few := len(named) <= FILTERED_KEYS:
+            logged = logged.where(F.col(leading).isin(named))
         if "event_date" in wanted.columns:
             logged = logged.where(F.col("event_date").isin(tables.days_in(wanted)))
-        return self._current(logged.join(wanted.distinct(), wanted.columns, "left_semi")).select(*like.columns)
+        if not are_few or wanted.columns != [leading]:
+            logged = logged.join(wanted.distinct(), wanted.columns, "left_semi")
+        return self._current(logged).select(*like.columns)
+
+    def _bloom_filters(self) -> dict[str, str]:
+        """The options that give each file a filter of its first key's values, from 2 KB to 1 MB as they need."""
+        options = {"enabled": "true", "candidates.number": "10"}
+        of_key = {f"parquet.bloom.filter.{option}#{self.keys[0]}": value for option, value in options.items()}
+        return of_key | {"parquet.bloom.filter.adaptive.enabled": "true"}
 
     def _steps_to_fold(self, steps: list[str]) -> list[str]:
         """All steps from the oldest one that has no more rows than the later ones together."""
@@ -80,4 +94,4 @@ class ChangeTable:
             rows = self._newest(rows.unionByName(self.log.read(folded))).drop("_step").select("*", step)
             if folded == steps:
                 rows = rows.where(~F.col(REMOVED))
-        self.log.replace_parts(rows, F.lit(version), folded, version, gathered=True)
+        self.log.replace_parts(rows, F.lit(version), folded, version, gathered=True, **self._bloom_filters())

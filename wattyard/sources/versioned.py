@@ -87,18 +87,25 @@ class VersionedTable:
             self._publish(version, rows.schema, {_WHOLE: name})
 
     def replace_parts(
-        self, rows: DataFrame, part: Column, replaced: Collection[str], version: int, gathered: bool = False
+        self,
+        rows: DataFrame,
+        part: Column,
+        replaced: Collection[str],
+        version: int,
+        gathered: bool = False,
+        **options: str,
     ) -> None:
         """Put ``rows`` in place of the ``replaced`` parts, each in its ``part``. Others are not rewritten.
 
         To keep files few, each part's rows are brought together first, unless they are ``gathered`` already.
+        ``options`` are those of the Parquet writer.
         """
         if not self._is_new(version):
             return
         name = self._folder.reserve(f"v{version}")
         named = rows.withColumn("part", part)
         by_part = named if gathered else named.hint("rebalance", "part")
-        by_part.write.partitionBy("part").parquet(f"{self._folder.path}/{name}")
+        by_part.write.options(**options).partitionBy("part").parquet(f"{self._folder.path}/{name}")
         stored = self._parts(self.version())
         written = {entry.removeprefix("part="): f"{name}/{entry}" for entry in self._folder.child(name).data_files()}
         self._publish(version, rows.schema, {kept: stored[kept] for kept in stored.keys() - replaced} | written)
