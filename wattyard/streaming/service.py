@@ -142,16 +142,19 @@ def resumed(carried: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.withColumn("fresh", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
 
 
+def is_out_of_order(batch: DataFrame, carried: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any row has a ``seq`` that is not above all that was carried over for its key."""
+    overlaps = F.expr("min(if(fresh, seq, null)) <= max(if(fresh, null, seq)) as overlaps")
+    both = resumed(carried.select(*keys, "seq"), batch.select(*keys, "seq"))
+    return not both.groupBy(*keys).agg(overlaps).where("overlaps").isEmpty()
+
+
 def in_arrival_order(batch: DataFrame, carried: DataFrame, keys: Sequence[str], output: str) -> DataFrame:
-    """The rows whose ``seq`` is above all that was carried over for their key.
+    """Of a batch that :func:`is_out_of_order`, the rows whose ``seq`` is above all that was carried for their key.
 
     Any other row should have come in an earlier batch, and would make everything after it wrong. It goes to
     the table ``out_of_order`` instead, and an error is logged.
     """
-    overlaps = F.expr("min(if(fresh, seq, null)) <= max(if(fresh, null, seq)) as overlaps")
-    both = resumed(carried.select(*keys, "seq"), batch.select(*keys, "seq"))
-    if not both.groupBy(*keys).agg(overlaps).where("overlaps").count():
-        return batch
     reached = carried.groupBy(*keys).agg(F.max("seq").alias("_reached"))
     marked, behind = lookup(batch, reached, keys, "left", spread_by=["seq"]), F.expr("(seq <= _reached) is true")
     sinks.append_missing(marked.where(behind).select(*batch.columns), f"{output}/out_of_order")
@@ -188,6 +191,16 @@ class Carrier:
         """Whether an earlier run began this batch, and so may have stored any part of it."""
         return number <= self._last_begun
 
+    def _plan(self, batch: DataFrame, carried: DataFrame, number: int) -> Step:
+        """The step for a batch. Rows are seldom out of order, so it is planned while that is being checked."""
+        if not number:
+            return self._step(batch, carried)
+        check = partial(is_out_of_order, batch, carried, self._keys)
+        planned, disordered = side_by_side(self._spark, partial(self._step, batch, carried), check)
+        if disordered:
+            return self._step(in_arrival_order(batch, carried, self._keys, self._output), carried)
+        return planned
+
     def process(self, batch: DataFrame, number: int, append: Callable[[DataFrame, str], object] | None = None) -> dict:
         """Take one batch. ``append`` may stand in for the writer of tables by day; what it returns comes back."""
 
@@ -197,8 +210,7 @@ class Carrier:
             return write(sinks.not_stored(rows, path) if self.is_repeat(number) else rows, path)
 
         with cached(self._state.held_for(batch.select(*self._keys), before=number, like=self._nothing)) as carried:
-            in_order = in_arrival_order(batch, carried, self._keys, self._output) if number else batch
-            result = self._step(in_order, carried)
+            result = self._plan(batch, carried, number)
             appends = [partial(store, result, name) for name in result.appended]
             upserts = [partial(upsert, result.carried, number) for upsert in self._upserts]
             with cached(result.shared):
