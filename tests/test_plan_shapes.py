@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.building import day, save
 from tests.comparing import assert_same_rows
 from wattyard.jobs import ingest
-from wattyard.operators import charging, conversion, energy, history, live, load
+from wattyard.operators import charging, conversion, energy, history, live, load, requests
 from wattyard.plans.catalog import named_queries
 from wattyard.sources import schemas, sinks, tables
 
@@ -70,12 +70,12 @@ def test_a_day_prunes_folders_and_row_groups(spark, data, plan, output):
     assert "GreaterThanOrEqual(created_at" in plan(data.readings(day(0)))
 
 
-@pytest.mark.parametrize("broadcast_up_to", [0, 10])
+@pytest.mark.parametrize("broadcast_up_to", [0, 1000])
 @pytest.mark.parametrize(
     ("name", "table"), [("battery_trace", "telemetry_history"), ("pack_timeline", "slot_readings")]
 )
 def test_days_without_requests_are_not_opened(spark, data, tmp_path, monkeypatch, name, table, broadcast_up_to):
-    monkeypatch.setattr(history, "BROADCAST_STATION_DAYS", broadcast_up_to)
+    monkeypatch.setattr(requests, "BROADCAST_BYTES", broadcast_up_to)
     sinks.append_days(spark.read.parquet(f"{data.folder}/{table}.parquet"), f"{tmp_path}/{table}.parquet")
     for file in tmp_path.rglob("part-*.parquet"):
         if str(day(0)) not in file.parent.name:
@@ -93,6 +93,11 @@ def test_only_the_payloads_of_requested_station_days_are_parsed(spark, awkward_d
     assert steps.index("Join type: LeftSemi") < steps.index("parseJson")
 
 
+@pytest.mark.parametrize("name", ["battery_trace", "pack_timeline"])
+def test_few_requests_are_read_once_and_not_copied_for_salts(spark, awkward_dir, plan, name):
+    assert not re.search("trace_requests|_salt", plan(named_queries()[name](spark, awkward_dir)))
+
+
 def test_a_scan_and_the_aggregate_after_it_share_one_shuffle(data, plan):
     assert plan(load.generator_runs(data.history())).count("hashpartitioning") == 1
     assert plan(charging.charge_sessions(data.readings())).count("hashpartitioning") == 1

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattyard.functions.clock import TIME_ORDER
 from wattyard.operators import archive, history, live, packs, sketches, sorting
+from wattyard.operators.requests import Requests
 from wattyard.session import Scratch, side_by_side
 from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.versioned import VersionedTable
@@ -113,32 +114,35 @@ def archive_pages(
     if (requests is None) == (day is None) or (requests is not None and (station or pack)):
         raise ValueError("give either a table of requests, or a day with an optional station and pack")
     asked = None if requests is None else tables.read_trace_requests(spark, requests)
+    chosen_pack = F.lit(pack).cast("string").alias("bms_id")
     if station is not None:
         asked = spark.sql("select ? as station_id, date(?) as target_date", [station, day.isoformat()])
-    days = [day] if requests is None else tables.requested_days(asked)
-    messages = tables.read_days(spark, source, days, schemas.HISTORY)
-    slot_rows = tables.read_days(spark, readings, days, schemas.SLOT_READINGS)
-    if asked is not None:
-        messages, slot_rows = (history.at_requested_stations(rows, asked) for rows in (messages, slot_rows))
-
-    def write_energy_series() -> DataFrame:
-        series = sorting.in_order(history.production_history(messages), *sinks.STATION_TIME)
-        return sinks.replace_table(series, f"{output}/energy_series")
-
-    def write_packs_and_pages() -> DataFrame:
-        listed = sorting.in_order(packs.pack_day_report(slot_rows), *history.STATION_DAY, "list_position")
-        pack_list = sinks.replace_table(listed, f"{output}/pack_list")
-        with Scratch(spark) as scratch:
+        asked = asked.select("*", chosen_pack)
+    with Scratch(spark) as scratch:
+        reduced = None if asked is None else Requests(asked, scratch.table)
+        days = [day] if reduced is None else reduced.days
+        messages = tables.read_days(spark, source, days, schemas.HISTORY)
+        slot_rows = tables.read_days(spark, readings, days, schemas.SLOT_READINGS)
+        if reduced is not None:
+            messages, slot_rows = map(reduced.at_stations, (messages, slot_rows))
+
+        def write_energy_series() -> DataFrame:
+            series = sorting.in_order(history.production_history(messages), *sinks.STATION_TIME)
+            return sinks.replace_table(series, f"{output}/energy_series")
+
+        def write_packs_and_pages() -> DataFrame:
+            listed = sorting.in_order(packs.pack_day_report(slot_rows), *history.STATION_DAY, "list_position")
+            pack_list = sinks.replace_table(listed, f"{output}/pack_list")
             records = scratch.table(archive.day_records(messages, slot_rows, pack_list), "day-records")
-            wanted = records.selectExpr("station_id", "event_date as target_date") if asked is None else asked
-            if requests is None:
-                wanted = wanted.withColumn("bms_id", F.lit(pack).cast("string"))
+            all_stations = records.select("station_id", F.col("event_date").alias("target_date"), chosen_pack)
+            wanted = all_stations if asked is None else asked
             pages = sinks.replace_table(archive.look_up_pages(wanted, records, pack_list), f"{output}/pages")
-        shown = history.requested(packs.pack_timelines(slot_rows), pages.withColumnRenamed("shown_pack", "bms_id"))
-        sinks.replace_table(sorting.in_order_with_copies(shown, *_DAY_PACK_TIME), f"{output}/pack_timelines")
-        return pages
+            shown = Requests(pages.withColumnRenamed("shown_pack", "bms_id"), scratch.table)
+            timelines = sorting.in_order_with_copies(shown.of_packs(packs.pack_timelines(slot_rows)), *_DAY_PACK_TIME)
+            sinks.replace_table(timelines, f"{output}/pack_timelines")
+            return pages
 
-    return side_by_side(spark, write_energy_series, write_packs_and_pages)[1]
+        return side_by_side(spark, write_energy_series, write_packs_and_pages)[1]
 
 
 def sag_audit(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -9,15 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.functions import clock, meter, payload, topics
-from wattyard.operators.joins import lookup
 from wattyard.operators.latest import last_value
 
 STATION_DAY = ("station_id", "event_date")
 PACK_DAY = ("station_id", "event_date", "bms_id")
 #: A register that ends the day more than this below the software total has sagged.
 SAG_KWH = 5.0
-#: Up to this many requested station days are sent to every task. More are joined by a shuffle.
-BROADCAST_STATION_DAYS = 500_000
 
 
 def energy_readings() -> dict[str, Column]:
@@ -102,22 +99,6 @@ def distinct_packs(history: DataFrame) -> DataFrame:
     return _pack_messages(history).select(*PACK_DAY).distinct()
 
 
-def at_requested_stations(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of the station days that were asked for. Apply it before reading payloads, so that few are parsed."""
-    wanted = requests.selectExpr("station_id", "target_date as event_date").distinct()
-    dated = rows.withColumn("event_date", clock.utc_date())
-    if wanted.count() <= BROADCAST_STATION_DAYS:
-        return dated.join(F.broadcast(wanted), list(STATION_DAY), "left_semi").select(*rows.columns)
-    return lookup(dated, wanted, STATION_DAY, "left_semi", ["seq", F.spark_partition_id()]).select(*rows.columns)
-
-
-def requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows whose station, day and pack were asked for, once each however often they were asked for."""
-    wanted = requests.selectExpr("station_id", "target_date as event_date", "bms_id").distinct()
-    # Exact copies share their seq, so only the task that read them tells them apart.
-    return lookup(rows, wanted, PACK_DAY, "left_semi", spread_by=["seq", F.spark_partition_id()]).select(*rows.columns)
-
-
 def station_day_report(history: DataFrame, packs: DataFrame) -> DataFrame:
     """One row per station day with any message: its day-end readings and how many ``packs`` it logged.
 

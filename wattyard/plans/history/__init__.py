@@ -10,6 +10,7 @@ from wattyard.functions.clock import TIME_ORDER
 from wattyard.jobs import compaction, reports, stores
 from wattyard.jobs import history as history_jobs
 from wattyard.operators import history, sorting
+from wattyard.operators.requests import Requests
 from wattyard.session import scratch_folder, side_by_side
 from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.dataset import Dataset
@@ -68,9 +69,9 @@ def battery_trace(spark: SparkSession, data_dir: str, day: dt.date | None = None
     """The charge, voltage and current traces that operators asked for, or those of one pack, each in time order."""
     data = Dataset(spark, data_dir)
     if pack is None:
-        requests = data.pack_requests(day)
-        of_days = tables.read_days(spark, data.history_path, tables.requested_days(requests), schemas.HISTORY)
-        traces = history.requested(history.battery_traces(history.at_requested_stations(of_days, requests)), requests)
+        requests = Requests(data.pack_requests(day))
+        of_days = tables.read_days(spark, data.history_path, requests.days, schemas.HISTORY)
+        traces = requests.of_packs(history.battery_traces(requests.at_stations(of_days)))
     else:
         traces = history.battery_traces(data.history(day), pack)
     return sorting.in_order(traces, *history.PACK_DAY, *TIME_ORDER)

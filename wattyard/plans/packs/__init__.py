@@ -8,6 +8,7 @@ from wattyard.functions.clock import TIME_ORDER
 from wattyard.functions.slots import READY_SOC
 from wattyard.jobs import reports
 from wattyard.operators import availability, charging, history, movements, packs, sorting
+from wattyard.operators.requests import Requests
 from wattyard.session import scratch_folder
 from wattyard.sources import schemas, tables
 from wattyard.sources.dataset import Dataset
@@ -22,9 +23,9 @@ def pack_timeline(spark: SparkSession, data_dir: str, day: dt.date | None = None
     """The pack timelines that operators asked for, or those of one pack, each in time order."""
     data = Dataset(spark, data_dir)
     if pack is None:
-        requests = data.pack_requests(day)
-        of_days = tables.read_days(spark, data.readings_path, tables.requested_days(requests), schemas.SLOT_READINGS)
-        timelines = history.requested(packs.pack_timelines(history.at_requested_stations(of_days, requests)), requests)
+        requests = Requests(data.pack_requests(day))
+        of_days = tables.read_days(spark, data.readings_path, requests.days, schemas.SLOT_READINGS)
+        timelines = requests.of_packs(packs.pack_timelines(of_days))
     else:
         timelines = packs.pack_timelines(data.readings(day), pack)
     return sorting.in_order_with_copies(timelines, *history.PACK_DAY, *TIME_ORDER)
