@@ -243,11 +243,13 @@ def test_block_max_search_finds_what_a_full_scan_does(k):
     matrix = rng.integers(1, 3, (3000, 40)) * (rng.random((3000, 40)) < 0.3 / np.arange(1, 41) ** 0.5)
     matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
     index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix > 0], vocabulary=40)
-    for query in matrix[:60]:
+    queries = matrix[:300]
+    edges = np.append(0, np.count_nonzero(queries, axis=1).cumsum())
+    counts, *found = index.nearest(edges, queries.nonzero()[1], queries[queries > 0], k)
+    for query, rows, largest in zip(queries, *(np.split(each, counts.cumsum()[:-1]) for each in found), strict=True):
         products = (matrix @ query).round(9)
         expected = [row for row in np.argsort(-products, kind="stable")[:k] if products[row] > 0]
-        rows, found = index.nearest(query.nonzero()[0], query[query > 0], k)
-        assert rows.tolist() == expected and found == pytest.approx(products[expected])
+        assert rows.tolist() == expected and largest == pytest.approx(products[expected])
 
 
 @pytest.mark.parametrize("texts", [[], ["some words", None]])

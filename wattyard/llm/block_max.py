@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
-from wattyard.llm.text import ranges, run_starts
+from wattyard.llm.text import bounds, ranges, run_starts
 
-BLOCK_ROWS = 64
+BLOCK_ROWS = 128
+#: A term's list is long if more than one in this many rows have the term.
+LONG_LIST_SHARE = 12
+_QUERIES_AT_ONCE = 128
 #: Products are rounded to this many places, so that the order of a sum does not decide a tie.
 _PLACES = 9
 
@@ -14,50 +19,66 @@ _PLACES = 9
 class BlockMaxIndex:
     """Sparse rows with positive weights, given as one entry of ``rows``, ``terms`` and ``weights`` per posting.
 
-    Rows are stored in blocks, next to those with the same heaviest term. For each term and block the index
-    has the largest weight. These give a ceiling for all products in a block without reading its postings.
+    Rows are stored in blocks, next to those with the same heaviest term. A query reads the short lists of its rare
+    terms whole. Nearly all postings that it could meet are in the long lists of common terms, so for those the index
+    has the largest weight in each block. These give a ceiling for all products in a block without reading it.
+    A block's long lists have a place for every row, so that many queries can read them in one matrix product.
     """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, vocabulary: int):
         by_weight = np.lexsort((-weights, rows))
         heaviest = by_weight[run_starts(rows[by_weight])]
-        block_of = np.zeros(rows.max(initial=0) + 1, np.int64)
-        stored = rows[heaviest[np.lexsort((weights[heaviest], terms[heaviest]))]]
-        block_of[stored] = np.arange(len(stored)) // BLOCK_ROWS
-        self._size, self._blocks = len(block_of), int(block_of.max()) + 1
-
-        lists = terms.astype(np.int64) * self._blocks + block_of[rows]
-        order = np.argsort(lists, kind="stable")
-        self._rows, self._weights = rows[order].astype(np.int32), weights[order]
-        self._starts = run_starts(lists[order])
-        self._lengths = np.diff(self._starts, append=len(order))
-        self._maxima = np.maximum.reduceat(self._weights, self._starts)
-        list_terms, self._list_blocks = np.divmod(lists[order][self._starts], self._blocks)
-        self._term_edges = np.searchsorted(list_terms, np.arange(vocabulary + 1))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Of the rows that share a term with a query, the ``k`` with the largest product, and those products.
-
-        Ties go to the lower row. Blocks are read by falling ceiling, a growing number at a time, until none could
-        change the result.
+        self._rows = rows[heaviest[np.lexsort((weights[heaviest], terms[heaviest]))]]
+        place_of = np.zeros(rows.max(initial=0) + 1, np.int64)
+        place_of[self._rows] = np.arange(len(self._rows))
+        places, lengths = place_of[rows], np.bincount(terms, minlength=vocabulary)
+
+        is_long = lengths * LONG_LIST_SHARE > max(len(self._rows), BLOCK_ROWS)
+        self._long_lists, long = np.where(is_long, np.cumsum(is_long) - 1, -1), is_long[terms]
+        self._blocks = np.zeros((len(self._rows) // BLOCK_ROWS + 1, is_long.sum(), BLOCK_ROWS))
+        block, within = np.divmod(places[long], BLOCK_ROWS)
+        self._blocks[block, self._long_lists[terms[long]], within] = weights[long]
+        self._maxima = self._blocks.max(axis=2)
+
+        short = np.flatnonzero(~long)[np.argsort(terms[~long], kind="stable")]
+        self._places, self._weights, self._edges = places[short], weights[short], bounds(lengths * ~is_long)
+
+    @staticmethod
+    def _floors(best: np.ndarray, k: int) -> np.ndarray:
+        """What a product must exceed to be among a query's ``k`` largest, by the ``best`` so far in each block."""
+        reached = np.partition(best, -k)[:, -k] if k <= best.shape[1] else np.zeros(len(best))
+        return np.maximum(0, reached - 2 * 10.0**-_PLACES)
+
+    def _search(self, edges: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        products = np.empty((len(edges) - 1, len(self._blocks), BLOCK_ROWS))
+        starts, long_lists = self._edges[terms], self._long_lists[terms]
+        lengths = self._edges[terms + 1] - starts
+        for of_query, (first, end) in zip(products.reshape(len(products), -1), pairwise(edges.tolist())):
+            postings = ranges(starts[first:end], lengths[first:end])
+            parts = self._weights.take(postings) * weights[first:end].repeat(lengths[first:end])
+            of_query[:] = np.bincount(self._places.take(postings), parts, len(of_query))
+
+        factors, long = np.zeros((len(products), self._maxima.shape[1])), long_lists >= 0
+        factors[np.repeat(np.arange(len(products)), np.diff(edges))[long], long_lists[long]] = weights[long]
+        best = products.max(axis=2)
+        ceilings = best + factors @ self._maxima.T
+        for block in np.argsort(-ceilings.sum(axis=0)):
+            due = np.flatnonzero(ceilings[:, block] > self._floors(best, k))
+            products[due, block] = whole = products[due, block] + factors[due] @ self._blocks[block]
+            best[due, block] = whole.max(axis=1)
+
+        found = np.flatnonzero(products > self._floors(best, k)[:, None, None])
+        queries, places = np.divmod(found, products[0].size)
+        rows, rounded = self._rows[places], products.take(found).round(_PLACES)
+        ranked = np.lexsort((rows, -rounded, queries))[np.arange(len(found)) - np.searchsorted(queries, queries) < k]
+        return np.bincount(queries[ranked], minlength=len(products)), rows[ranked], rounded[ranked]
+
+    def nearest(self, edges: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """For each query, the ``k`` rows with the largest product among those that share a term with it.
+
+        A query is the ``terms`` and ``weights`` between one of the ``edges`` and the next, and there must be one. The
+        result is the number of rows for each, and then all rows and their products by rank. Ties go to the lower row.
         """
-        per_term = self._term_edges[terms + 1] - self._term_edges[terms]
-        lists, factors = ranges(self._term_edges[terms], per_term), weights.repeat(per_term)
-        blocks = self._list_blocks.take(lists)
-        ceilings = np.bincount(blocks, factors * self._maxima.take(lists), self._blocks)
-        turn = (-ceilings).argsort().argsort()
-
-        products, read, floor = np.zeros(self._size), 0, 0.0
-        while (due := (turn >= read) & (ceilings > floor)).any():
-            read = 16 * read + 4
-            now = (due & (turn < read)).take(blocks).nonzero()[0]
-            lengths = self._lengths.take(chosen := lists.take(now))
-            postings = ranges(self._starts.take(chosen), lengths)
-            parts = self._weights.take(postings) * factors.take(now).repeat(lengths)
-            products += np.bincount(self._rows.take(postings), parts, self._size)
-            if k <= self._size:
-                floor = max(0.0, np.partition(products, -k)[-k] - 2 * 10.0**-_PLACES)
-        rows = (products > floor).nonzero()[0]
-        products = products[rows].round(_PLACES)
-        best = (-products).argsort(kind="stable")[:k]
-        return rows[best], products[best]
+        groups = (edges[first : first + _QUERIES_AT_ONCE + 1] for first in range(0, len(edges) - 1, _QUERIES_AT_ONCE))
+        found = [self._search(at - at[0], terms[at[0] : at[-1]], weights[at[0] : at[-1]], k) for at in groups]
+        return tuple(map(np.concatenate, zip(*found)))

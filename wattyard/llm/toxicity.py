@@ -29,7 +29,7 @@ from wattyard.llm.frames import (
 )
 from wattyard.llm.jaccard import near_duplicates
 from wattyard.llm.term_weights import FOLDS, TermSpace, fit_space
-from wattyard.llm.text import as_lists, bounds, ranges, slices, tally
+from wattyard.llm.text import as_lists, bounds, ranges, run_starts, slices, tally
 from wattyard.session import Scratch
 
 #: The most labelled documents that are indexed, each with all of its words.
@@ -111,17 +111,16 @@ class _Jury:
         spelled = self._space.vocabulary.take(terms[telling]), np.bincount(passages[telling], minlength=len(texts))
         known = terms < len(self._space.vocabulary)
         edges = bounds(np.bincount(passages[known], minlength=len(owners)))
-        terms, weights, shares = terms[known], weights[known], np.full(len(texts), -1.0)
-        nearest = [None] * len(texts)
-        for row, start, end in zip(owners.tolist(), edges, edges[1:]):
-            found, cosines = self._index.nearest(terms[start:end], weights[start:end], self._neighbours)
-            if (share := cosines**2 @ self._labels[found] / (cosines @ cosines + DOUBT)) > shares[row]:
-                shares[row], nearest[row] = share, (found, cosines)
-        found, cosines = map(np.concatenate, zip(*nearest))
-        columns = [self._ids[found], self._labels[found], cosines]
-        evidence = pa.StructArray.from_arrays(columns, ["doc_id", "toxic", "similarity"])
-        voters = np.array([len(found) for found, _ in nearest])
-        return {"score": shares, "evidence": as_lists(evidence, voters), "terms": as_lists(*spelled)}
+        voters, found, cosines = self._index.nearest(edges, terms[known], weights[known], self._neighbours)
+        voted_on, votes = np.repeat(np.arange(len(owners)), voters), cosines**2
+        toxic, cast = (np.bincount(voted_on, some, len(owners)) for some in (votes * self._labels[found], votes))
+        shares = toxic / (cast + DOUBT)
+        ranked = np.lexsort((-shares, owners))
+        worst = ranked[run_starts(owners[ranked])]
+        shown = ranges(bounds(voters)[worst], voters[worst])
+        columns = [self._ids[found[shown]], self._labels[found[shown]], cosines[shown]]
+        evidence = as_lists(pa.StructArray.from_arrays(columns, ["doc_id", "toxic", "similarity"]), voters[worst])
+        return {"score": shares[worst], "evidence": evidence, "terms": as_lists(*spelled)}
 
 
 def _counted(indexed: DataFrame, space: TermSpace) -> pa.Table:
