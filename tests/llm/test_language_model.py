@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from tests.building import records, values
 from tests.llm.corpus import documents, lowered_words, remainder, with_odd_rows
 from wattyard.llm import language_model, ngram_counts
 from wattyard.llm.frames import in_fold
+from wattyard.session import Scratch
 
 
 def chained(seed):
@@ -27,45 +28,103 @@ def trigrams(text):
     return list(zip(tokens, tokens[1:], tokens[2:]))
 
 
-def test_scores_are_those_of_plain_counting(spark, monkeypatch):
+class PlainModel:
+    """The counts of some texts in dictionaries."""
+
+    def __init__(self, texts):
+        self.counts, self.contexts = Counter(), Counter()
+        for trigram, times in Counter(each for text in texts for each in trigrams(text)).items():
+            for ngram in (trigram[2:], trigram[1:], trigram):
+                self.counts[ngram] += times
+                self.contexts[ngram[:-1]] += times
+        self.vocabulary = [ngram[0] for ngram in self.counts if len(ngram) == 1] + ["unknown"]
+
+    def bucket(self, ngram):
+        seen = self.contexts[ngram[:-1]]
+        return int(2 * math.log2(seen)) + 1 if seen else 0
+
+    def estimate(self, ngram):
+        return self.counts[ngram] / self.contexts[ngram[:-1]]
+
+    def probability(self, trigram, weights, uniform):
+        mixed = uniform
+        for by_bucket, ngram in zip(weights, (trigram[2:], trigram[1:], trigram)):
+            if bucket := self.bucket(ngram):
+                mixed = by_bucket[bucket] * self.estimate(ngram) + (1 - by_bucket[bucket]) * mixed
+        return mixed
+
+    def learn(self, held_out, uniform):
+        """Expectation-maximisation over every held-out token, one order and one bucket at a time."""
+        tokens, weights = Counter(each for text in held_out for each in trigrams(text)), []
+        for n in (1, 2, 3):
+            cases, learned = defaultdict(list), {}
+            for trigram, times in tokens.items():
+                if bucket := self.bucket(trigram[-n:]):
+                    lower = self.probability(trigram, weights, uniform)
+                    cases[bucket].append((times, self.estimate(trigram[-n:]), lower))
+            for bucket in sorted(cases):
+                (times, higher, lower), weight = np.array(cases[bucket]).T, 0.5
+                for _ in range(1000):
+                    credited = times @ (weight * higher / (weight * higher + (1 - weight) * lower))
+                    weight = learned[bucket] = (credited + 0.5) / (times.sum() + 1)
+            weights.append(np.interp(range(language_model.BUCKETS), list(learned), list(learned.values())))
+        return weights
+
+
+@pytest.mark.parametrize("ratio_steps", [32, 4096])
+def test_weights_and_scores_are_those_of_plain_counting_up_to_the_histogram_step(spark, monkeypatch, ratio_steps):
+    monkeypatch.setattr(language_model, "_RATIO_STEPS", ratio_steps)
     learn, weights = language_model.learn_weights, []
     monkeypatch.setattr(language_model, "learn_weights", lambda *given: weights.extend(learn(*given)) or weights)
-    monkeypatch.setattr(ngram_counts, "SHARD_BYTES", 10_000)
+    monkeypatch.setattr(ngram_counts, "SHARD_BYTES", 2000)
+    monkeypatch.setattr(ngram_counts, "HASHES_PER_RANGE", 10_000)
     docs = documents(spark, with_odd_rows([chained(seed) for seed in range(400)]))
     result = records(language_model.score_documents(docs, in_fold(7, 2)))
 
-    rows, counts, contexts = values(docs, "doc_id text", by=None), Counter(), Counter()
-    training = Counter(each for n, text in rows if n is None or remainder(n, 7) != 2 for each in trigrams(text))
-    for trigram, times in training.items():
-        for ngram in (trigram[2:], trigram[1:], trigram):
-            counts[ngram] += times
-            contexts[ngram[:-1]] += times
-    outcomes = sum(len(ngram) == 1 for ngram in counts) + 1
+    rows = values(docs.selectExpr("*", "pmod(xxhash64(doc_id), 10) = 0 as deleted"), "doc_id text deleted", by=None)
+    training = [(text, deleted) for n, text, deleted in rows if n is None or remainder(n, 7) != 2]
+    model, kept = PlainModel(text for text, _ in training), PlainModel(text for text, gone in training if not gone)
+    tokens, outcomes = model.contexts[()], len(model.vocabulary)
+    plain_weights = kept.learn((text for text, deleted in training if deleted), 1 / outcomes)
+    assert np.array(weights)[:, 1:] == pytest.approx(np.array(plain_weights)[:, 1:], abs=1 / ratio_steps)
 
-    def probability(trigram):
-        mixed = 1 / outcomes
-        for by_bucket, ngram in zip(weights, (trigram[2:], trigram[1:], trigram)):
-            if seen := contexts[ngram[:-1]]:
-                weight = by_bucket[int(2 * math.log2(seen)) + 1]
-                mixed = weight * counts[ngram] / seen + (1 - weight) * mixed
-        return mixed
+    def score(own, by):
+        return sum(n * math.log10(model.probability(each, by, 1 / outcomes)) for each, n in own.items())
 
     assert len(result) == len(rows)
+    texts = {n: text for n, text, _ in rows}
     for row in result:
-        own = Counter(trigrams(dict(rows)[row["doc_id"]]))
-        base = sum(n * math.log10((counts[each[2:]] + 1) / (contexts[()] + outcomes)) for each, n in own.items())
-        assert (row["n_tokens"], row["train_tokens"]) == (own.total(), contexts[()])
-        assert row["n_known"] == sum(n for each, n in own.items() if counts[each[2:]])
+        own = Counter(trigrams(texts[row["doc_id"]]))
+        base = sum(n * math.log10((model.counts[each[2:]] + 1) / (tokens + outcomes)) for each, n in own.items())
+        assert (row["n_tokens"], row["train_tokens"]) == (own.total(), tokens)
+        assert row["n_known"] == sum(n for each, n in own.items() if model.counts[each[2:]])
         assert row["base_score"] == pytest.approx(base)
-        assert row["score"] == pytest.approx(sum(n * math.log10(probability(each)) for each, n in own.items()))
+        assert row["score"] == pytest.approx(score(own, weights))
+        assert row["score"] == pytest.approx(score(own, plain_weights), rel=len(weights) / ratio_steps)
 
-    vocabulary = [ngram[0] for ngram in counts if len(ngram) == 1] + ["unknown"]
     for context in [("w1", "w8"), ("unknown", "w8"), ("<start> ", "<start> ")]:
-        assert sum(probability((*context, word)) for word in vocabulary) == pytest.approx(1)
+        chances = (model.probability((*context, word), weights, 1 / outcomes) for word in model.vocabulary)
+        assert sum(chances) == pytest.approx(1)
     unseen = [row for row in result if row["held_out"] and row["doc_id"] < 400]
     assert sum(row["score"] for row in unseen) > 0.6 * sum(row["base_score"] for row in unseen)
 
 
+def test_only_deleted_documents_move_for_the_weights_and_no_task_gets_many_shards(spark, monkeypatch, plan):
+    monkeypatch.setattr(ngram_counts, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(ngram_counts, "GROUPS_PER_TASK", 2)
+    docs = documents(spark, [chained(seed) for seed in range(90)]).selectExpr("*", "int(doc_id % 3) as role")
+    with Scratch(spark) as scratch:
+        corpus = ngram_counts.CountedCorpus(scratch, docs, order=1)
+        everything, deleted = (
+            corpus.map_shards(lambda shard, _: {"ids": [shard.doc_ids.to_pylist()]}, "ids array<long>", only_deleted)
+            for only_deleted in (False, True)
+        )
+        assert sorted(n for (ids,) in deleted.collect() for n in ids) == list(range(ngram_counts.DELETED, 90, 3))
+        per_task = Counter(everything.select(F.spark_partition_id()).collect())
+        assert per_task.total() > 16 and max(per_task.values()) <= 2
+        assert plan(everything).count(") Exchange") == 2
+
+
 def test_expectation_maximisation_finds_the_true_mixture():
     higher, lower = np.array([0.7, 0.3, 0.0]), np.array([0.1, 0.4, 0.5])
     tokens = np.concatenate([1e6 * (weight * higher + (1 - weight) * lower) for weight in (0.2, 0.8)])

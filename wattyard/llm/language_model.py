@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattyard.llm.frames import doc_id, held_out_flag, whole_text, workspace
 from wattyard.llm.ngram_counts import DELETED, KEPT, UNSEEN, CountedCorpus, Shard, preceding
-from wattyard.llm.text import bounds, tally
+from wattyard.llm.text import tally
 from wattyard.session import Scratch, materialize
 
 ORDER = 3
@@ -35,23 +35,20 @@ _SCORES = (
 Estimate = tuple[np.ndarray, np.ndarray]
 
 
-def _estimates(
-    shard: Shard, replies: pa.Table, order: int, roles: list[int], tokens: int, only: int | None = None
-) -> Iterator[Estimate]:
-    """For each order, the maximum-likelihood estimate and the context's bucket for every token, or those of one role.
+def _estimates(shard: Shard, replies: pa.Table, order: int, tokens: int) -> Iterator[Estimate]:
+    """For each order, the maximum-likelihood estimate and the context's bucket for every token.
 
-    The estimates are those of the documents with the given ``roles``, which have that many ``tokens``.
+    The documents that the replies count have that many ``tokens``.
     """
-    edges = shard.edges if only is None else bounds(shard.lengths[shard.roles == only])
-    contexts = np.full(edges[-1], tokens)
+    contexts = np.full(shard.edges[-1], tokens)
     for n in range(1, order + 1):
-        counts = shard.counts(replies, n, roles, only)
+        counts = shard.counts(replies, n)
         divisors = np.maximum(contexts, 1)
         yield counts / divisors, (2 * np.log2(divisors)).astype(np.uint8) + (contexts > 0)
         if n == 1:
             # The last token is an end, and there are as many starts as ends.
             documents = counts[-1:]
-        contexts = preceding(counts, edges, documents)
+        contexts = preceding(counts, shard.edges, documents)
 
 
 def _interpolate(estimates: Iterable[Estimate], weights: Sequence[np.ndarray], uniform: float) -> np.ndarray | float:
@@ -81,11 +78,11 @@ def maximise_expectation(buckets: np.ndarray, ratios: np.ndarray, tokens: np.nda
 
 def learn_weights(scratch: Scratch, corpus: CountedCorpus, order: int) -> list[np.ndarray]:
     """The weights of each order by bucket. Every deleted token counts, but only their histogram is collected."""
-    kept_tokens, uniform = corpus.tokens[KEPT], 1 / (corpus.distinct_tokens + 1)
+    kept_tokens, uniform = corpus.kept_tokens, 1 / (corpus.distinct_tokens + 1)
     weights: list[np.ndarray] = []
 
     def deleted_tokens(shard: Shard, replies: pa.Table) -> dict:
-        estimates, buckets = zip(*_estimates(shard, replies, order, [KEPT], kept_tokens, only=DELETED))
+        estimates, buckets = zip(*_estimates(shard, replies, order, kept_tokens))
         return {"estimates": [np.array(estimates, np.float32).tobytes()], "buckets": [np.array(buckets).tobytes()]}
 
     def next_histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +94,8 @@ def learn_weights(scratch: Scratch, corpus: CountedCorpus, order: int) -> list[n
             cells = tally(buckets[len(weights)], steps.round().astype(np.int64))
             yield pa.record_batch(list(cells), names=["bucket", "step", "tokens"])
 
-    held_out = scratch.table(corpus.map_shards(deleted_tokens, "estimates binary, buckets binary"), "deleted")
+    held_out = corpus.map_shards(deleted_tokens, "estimates binary, buckets binary", deleted=True)
+    held_out = scratch.table(held_out, "deleted")
     for _ in range(order):
         cells = held_out.mapInArrow(next_histogram, "bucket long, step long, tokens long").groupBy("bucket", "step")
         histogram = cells.sum("tokens").toArrow().sort_by([("bucket", "ascending"), ("step", "ascending")])
@@ -124,10 +122,10 @@ def score_documents(
     with workspace(docs.sparkSession) as scratch:
         corpus = CountedCorpus(scratch, docs.select(doc_id(), role.alias("role"), whole_text()), order)
         weights = learn_weights(scratch, corpus, order)
-        tokens, outcomes = corpus.tokens[KEPT] + corpus.tokens[DELETED], corpus.distinct_tokens + 1
+        tokens, outcomes = corpus.train_tokens, corpus.distinct_tokens + 1
 
         def score(shard: Shard, replies: pa.Table) -> dict:
-            estimates = list(_estimates(shard, replies, order, [KEPT, DELETED], tokens))
+            estimates = list(_estimates(shard, replies, order, tokens))
             counts, starts = (estimates[0][0] * tokens).round(), shard.edges[:-1]
             return {
                 "doc_id": shard.doc_ids,

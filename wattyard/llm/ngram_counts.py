@@ -4,18 +4,22 @@ Documents are stored in *shards* of about a million tokens. A shard sends the ha
 with its own counts, to the tasks that own their ranges of hashes. Those add the counts up and reply with the
 totals alone, in the order asked. However frequent an n-gram is, a task gets it once per shard.
 
+Deleted documents have shards of their own. Only those also get the totals without the deleted documents, and only
+those are moved to learn the weights.
+
 N-grams are known by 62-bit hashes. Among ten trillion of them, about two in a million share a count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattyard.llm.frames import arrow_schema, shuffle_partitions
@@ -38,22 +42,44 @@ KEPT, DELETED, UNSEEN = 0, 1, 2
 SHARD_BYTES = 6 << 20
 #: About the most hashes that one task adds up at a time.
 HASHES_PER_RANGE = 1_500_000
+#: The most ranges or shards that one task works through, however few shuffle partitions the session has.
+GROUPS_PER_TASK = 8
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-_SHARDS = "doc_ids array<long>, roles array<byte>, lengths array<long>, vocabulary binary, codes binary"
-_REQUESTS = "range long, shard long, hashes binary, small binary, large binary"
-_REPLIES = "range long, shard long, seen long, small binary, large binary"
+_SHARDS = (
+    "place int, deleted boolean, tokens long, counted long, "
+    "doc_ids array<long>, roles array<byte>, lengths array<long>, vocabulary binary, codes binary"
+)
+_REQUESTS = "range int, shard int, deleted boolean, hashes binary, small binary, large binary"
+_REPLIES = "range int, shard int, kept_only boolean, seen long, small binary, large binary"
 
 
-def _to_shards(batches: Iterator[pa.RecordBatch], schema: pa.Schema, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+def _deleted_apart(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The documents in slices of which either all are deleted or none is. A slice may be empty."""
+    waiting: list[pa.RecordBatch] = []
     for batch in slices(batches, shard_bytes):
+        deleted = pc.equal(batch["role"], DELETED)
+        yield batch.filter(pc.invert(deleted))
+        waiting = [pa.concat_batches([*waiting, batch.filter(deleted)])]
+        if waiting[0].nbytes > shard_bytes / 2:
+            yield waiting.pop()
+    yield from waiting
+
+
+def _to_shards(batches: Iterator[pa.RecordBatch], schema: pa.Schema, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    for place, batch in enumerate(filter(len, _deleted_apart(batches, shard_bytes))):
         words = Words(pc.ascii_lower(batch["text"]))
         codes = np.insert(words.codes, words.edges[1:], len(words.vocabulary))
         # Sorted by significance, the bytes of the codes compress to less than half.
         planes = np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 4).T)
+        roles, lengths = batch["role"].to_numpy(), words.counts + 1
         row = {
+            "place": place,
+            "deleted": bool(roles[0] == DELETED),
+            "tokens": len(codes),
+            "counted": lengths[roles != UNSEEN].sum(),
             "doc_ids": batch["doc_id"].to_pylist(),
-            "roles": batch["role"].to_pylist(),
-            "lengths": words.counts + 1,
+            "roles": roles.tolist(),
+            "lengths": lengths,
             "vocabulary": np.append(hash_strings(words.vocabulary), _END).tobytes(),
             "codes": pa.compress(planes, "zstd", asbytes=True),
         }
@@ -71,7 +97,8 @@ class Shard:
     """Some documents' tokens: their words, each document's followed by an end."""
 
     def __init__(self, rows: pa.RecordBatch | pa.Table, row: int = 0):
-        self.number, self.doc_ids = rows["shard"][row].as_py(), rows["doc_ids"][row].values
+        self.number, self.deleted = (rows[name][row].as_py() for name in ("shard", "deleted"))
+        self.doc_ids = rows["doc_ids"][row].values
         self.roles, self.lengths = (rows[name][row].values.to_numpy() for name in ("roles", "lengths"))
         self.edges = bounds(self.lengths)
         planes = pa.decompress(rows["codes"][row].as_buffer(), 4 * self.edges[-1], "zstd")
@@ -85,81 +112,83 @@ class Shard:
             hashes = extend_hashes(preceding(hashes, self.edges, _START), self._tokens)
         return hashes >> np.uint64(2)
 
-    def counts(self, replies: pa.Table, order: int, roles: list[int], only: int | None = None) -> np.ndarray:
-        """How often the documents with these ``roles`` have the n-gram that ends in each token.
-
-        With ``only``, just the tokens of the documents with that role are looked up.
-        """
+    def counts(self, replies: pa.Table, order: int) -> np.ndarray:
+        """The total that the replies give for the n-gram that ends in each token."""
         totals = _decode(replies.filter(pc.equal(replies["order"], order)).sort_by("range"))
-        totals = sum(totals[:, role] for role in roles)
         hashes = self.hashes(order)
-        wanted = hashes if only is None else hashes[np.repeat(self.roles == only, self.lengths)]
-        by_hash, counts = hash_order(wanted), np.empty(len(wanted), np.int64)
-        if only is None:
-            counts[by_hash] = np.repeat(totals, np.diff(run_starts(hashes[by_hash]), append=len(hashes)))
-        else:
-            hashes.sort()
-            counts[by_hash] = totals[np.searchsorted(hashes[run_starts(hashes)], wanted[by_hash])]
+        by_hash, counts = hash_order(hashes), np.empty(len(hashes), np.int64)
+        counts[by_hash] = np.repeat(totals, np.diff(run_starts(hashes[by_hash]), append=len(hashes)))
         return counts
 
 
 def _encode(counts: np.ndarray, edges: np.ndarray) -> dict[str, pa.Array]:
-    """Runs of kept and deleted counts as one byte each, with the few that do not fit in a second column."""
-    flat = counts.ravel()
-    large = flat >= 255
-    small = as_binary(np.minimum(flat, 255).astype(np.uint8), 2 * edges)
-    return {"small": small, "large": as_binary(flat[large], bounds(count_between(large, 2 * edges)))}
+    """Runs of counts as one byte each, with the few that do not fit in a second column."""
+    large = counts >= 255
+    small = as_binary(np.minimum(counts, 255).astype(np.uint8), edges)
+    return {"small": small, "large": as_binary(counts[large], bounds(count_between(large, edges)))}
 
 
 def _decode(rows: pa.Table) -> np.ndarray:
-    flat = from_binary(rows["small"], np.uint8).astype(np.int64)
-    flat[flat == 255] = from_binary(rows["large"], np.int64)
-    return flat.reshape(-1, 2)
+    counts = from_binary(rows["small"], np.uint8).astype(np.int64)
+    counts[counts == 255] = from_binary(rows["large"], np.int64)
+    return counts
 
 
 def _requests(shard: Shard, order: int, ranges: int) -> pa.RecordBatch:
     """One row per range of hashes, with the shard's distinct n-grams in it and their counts."""
-    tagged = np.sort(shard.hashes(order) << np.uint64(2) | np.repeat(shard.roles, shard.lengths).astype(np.uint64))
-    hashes, roles = tagged >> np.uint64(2), tagged.astype(np.uint8) & 3
-    starts = run_starts(hashes)
-    runs = np.append(starts, len(hashes))
-    counts = np.column_stack([np.diff(bounds(roles == role)[runs]) for role in (KEPT, DELETED)])
-    owner = (hashes[starts] // np.uint64((1 << 62) // ranges + 1)).astype(np.int64)
+    is_counted = np.repeat(shard.roles != UNSEEN, shard.lengths).astype(np.uint64)
+    tagged = np.sort(shard.hashes(order) << np.uint64(1) | is_counted)
+    starts = run_starts(hashes := tagged >> np.uint64(1))
+    counts = np.diff(bounds(tagged.astype(np.uint8) & 1)[np.append(starts, len(hashes))])
+    owner = (hashes[starts] // np.uint64((1 << 62) // ranges + 1)).astype(np.int32)
     firsts = run_starts(owner)
     edges = np.append(firsts, len(owner))
-    address = {"range": owner[firsts], "shard": np.full(len(firsts), shard.number)}
-    return pa.record_batch(address | {"hashes": as_binary(hashes[starts], edges)} | _encode(counts, edges))
+    sender = {"shard": np.full(len(firsts), shard.number, np.int32), "deleted": np.full(len(firsts), shard.deleted)}
+    asked = {"hashes": as_binary(hashes[starts], edges)} | _encode(counts, edges)
+    return pa.record_batch({"range": owner[firsts]} | sender | asked)
 
 
 def _replies(requests: pa.Table) -> pa.Table:
     """The totals for one range's requests. Its first row has the number of distinct n-grams ``seen`` in training."""
     hashes, counts = from_binary(requests["hashes"], np.uint64), _decode(requests)
-    by_hash = hash_order(hashes)
+    sizes, deleted = pc.binary_length(requests["hashes"]).to_numpy() // 8, requests["deleted"].to_numpy()
+    by_hash, ngrams = hash_order(hashes), np.empty(len(hashes), np.int32)
     runs = np.append(run_starts(hashes[by_hash]), len(hashes))
-    occurs = np.zeros(len(runs) - 1, bool)
-    for column in counts.T:
-        totals = np.diff(bounds(column[by_hash])[runs])
-        column[by_hash] = np.repeat(totals, np.diff(runs))
-        occurs |= totals > 0
-    seen = np.zeros(len(requests), np.int64)
-    seen[0] = occurs.sum()
-    edges = bounds(pc.binary_length(requests["hashes"]).to_numpy() // 8)
-    return pa.table({"range": requests["range"], "shard": requests["shard"], "seen": seen} | _encode(counts, edges))
+    ngrams[by_hash] = np.repeat(np.arange(len(runs) - 1, dtype=np.int32), np.diff(runs))
+    totals, of_deleted = np.diff(bounds(counts[by_hash])[runs]), np.repeat(deleted, sizes)
+    kept = totals - np.bincount(ngrams[of_deleted], counts[of_deleted], len(totals)).astype(np.int64)
+
+    answered = np.append(np.arange(len(requests)), np.flatnonzero(deleted))
+    place = np.arange(len(answered))
+    address = {name: requests[name].take(answered) for name in ("range", "shard")}
+    marks = {"kept_only": place >= len(requests), "seen": np.where(place, 0, np.count_nonzero(totals))}
+    answers = np.append(totals[ngrams], kept[ngrams[of_deleted]])
+    return pa.table(address | marks | _encode(answers, bounds(sizes[answered])))
+
+
+def _dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """The rows by a ``number`` below ``groups``, dealt to the tasks in turn. A hash would give some several shares."""
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(groups / GROUPS_PER_TASK))
+    return rows.repartitionById(min(tasks, groups), number).groupBy(number)
 
 
 class CountedCorpus:
     """Documents (``doc_id``, ``role``, ``text``) with the counts of their n-grams up to ``order``, in ``scratch``.
 
-    ``tokens`` has the number of tokens by role, and ``distinct_tokens`` counts those of the first two roles.
+    The kept and deleted documents together have ``train_tokens``, of which ``distinct_tokens`` differ. The kept ones
+    alone have ``kept_tokens``.
     """
 
     def __init__(self, scratch: Scratch, docs: DataFrame, order: int):
         schema, shard_bytes = arrow_schema(_SHARDS), SHARD_BYTES
         shards = docs.mapInArrow(lambda batches: _to_shards(batches, schema, shard_bytes), _SHARDS)
-        self._shards = scratch.table(shards.withColumn("shard", F.monotonically_increasing_id()), "shards")
-        sizes = self._shards.select(F.inline(F.arrays_zip("roles", "lengths"))).groupBy("roles").sum("lengths")
-        self.tokens = {KEPT: 0, DELETED: 0, UNSEEN: 0} | dict(sizes.collect())
-        ranges = max(shuffle_partitions(docs.sparkSession), sum(self.tokens.values()) // HASHES_PER_RANGE)
+        shards = scratch.table(shards.withColumn("task", F.spark_partition_id()), "shards")
+        sizes = "sum(tokens)", "sum(counted)", "sum(if(deleted, 0, counted))", "max(task) + 1", "max(place) + 1"
+        tokens, self.train_tokens, self.kept_tokens, tasks, places = (n or 0 for n in shards.selectExpr(*sizes).first())
+        self._shards = shards.withColumn("shard", F.col("task") * places + F.col("place"))
+        self._numbers = max(1, tasks * places)
+        partitions = shuffle_partitions(docs.sparkSession)
+        ranges = partitions * (tokens // (partitions * HASHES_PER_RANGE) + 1)
         # One order at a time and the largest first, which keeps the disks emptiest.
         replies = [scratch.table(self._count(n, ranges), "counts") for n in range(order, 0, -1)]
         self.distinct_tokens = replies[-1].agg(F.sum("seen")).first()[0] or 0
@@ -171,14 +200,19 @@ class CountedCorpus:
                 for row in range(batch.num_rows):
                     yield _requests(Shard(batch, row), order, ranges)
 
-        requests = self._shards.mapInArrow(ask, _REQUESTS)
-        return requests.groupBy("range").applyInArrow(_replies, _REPLIES).withColumn("order", F.lit(order))
+        requests = _dealt(self._shards.mapInArrow(ask, _REQUESTS), "range", ranges)
+        return requests.applyInArrow(_replies, _REPLIES).withColumn("order", F.lit(order))
+
+    def map_shards(self, work: Callable[[Shard, pa.Table], dict], columns: str, deleted: bool = False) -> DataFrame:
+        """The ``columns`` (as DDL) that ``work`` makes of each shard and the replies for :meth:`Shard.counts`.
 
-    def map_shards(self, work: Callable[[Shard, pa.Table], dict], columns: str) -> DataFrame:
-        """The ``columns`` (as DDL) that ``work`` makes of each shard and the replies for :meth:`Shard.counts`."""
+        With ``deleted``, it is given only the deleted documents, and the counts of the kept ones.
+        """
         schema = arrow_schema(columns)
 
         def run(shard: pa.Table, replies: pa.Table) -> pa.Table:
             return pa.table(work(Shard(shard), replies), schema=schema)
 
-        return self._shards.groupBy("shard").cogroup(self._replies.groupBy("shard")).applyInArrow(run, columns)
+        shards = _dealt(self._shards.where("deleted") if deleted else self._shards, "shard", self._numbers)
+        replies = _dealt(self._replies.where(F.col("kept_only") == deleted), "shard", self._numbers)
+        return shards.cogroup(replies).applyInArrow(run, columns)
