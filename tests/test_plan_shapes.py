@@ -58,6 +58,13 @@ def test_a_grid_scans_the_history_once(data, plan, grid):
     assert plan(grid(data.history(), data.layout())).count("telemetry_history.parquet") == 1
 
 
+@pytest.mark.parametrize("grid", [live.rack_grid_status, live.rack_grid_current])
+def test_a_grid_reduces_the_history_before_it_unfolds_any_row(data, plan, grid):
+    steps = plan(grid(data.history(), data.layout()))
+    assert steps.index("partial_max_by") < steps.index(") Generate")
+    assert steps.count("hashpartitioning(station_id") == 2
+
+
 def test_topic_filters_reach_the_scan_through_validation(data, plan):
     assert "EqualTo(topic,SMN/EDU)" in plan(energy.software_energy(data.messages()))
     assert "StringStartsWith(topic,SMN/DCU/)" in plan(history.distinct_packs(data.history()))

@@ -90,6 +90,20 @@ def test_the_two_rack_grids_match_and_classify_differently(spark):
     ]
 
 
+@pytest.mark.parametrize("grid", [live.rack_grid_status, live.rack_grid_current])
+def test_every_station_gets_the_layout_once_whatever_it_sent(spark, grid):
+    sent = {"A": [SLOT_1], "B": ["SMN/DCU/2/SLOT/1"], "C": [SLOT_1, "SMN/DCU/1/SLOT/2", "SMN/LOG"]}
+    rows = history(spark, [message(0, topic, {"soc": 7}, station) for station in sent for topic in sent[station]])
+    shown = values(grid(rows, layout(spark, 1, 2)), "station_id slot_id soc", by=None)
+    assert sorted(shown) == [("A", 1, 7), ("A", 2, None), ("B", 1, None), ("B", 2, None), ("C", 1, 7), ("C", 2, 7)]
+
+
+def test_a_layout_beyond_the_limit_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(live, "MAX_LAYOUT_SLOTS", 2)
+    with pytest.raises(Exception, match="more than 2 slots"):
+        live.rack_grid_current(history(spark, [message(0, SLOT_1, {})]), layout(spark, 1, 3)).collect()
+
+
 def test_a_grid_is_whole_however_large_the_layout(spark):
     rows = history(spark, [message(0, "SMN/LOG", "1", station) for station in "AB"])
     slots = values(live.rack_grid_current(rows, layout(spark, 50, 70)), "station_id dcu_id slot_id", by=None)

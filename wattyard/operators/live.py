@@ -105,21 +105,30 @@ def phase_table(history: DataFrame) -> DataFrame:
 def _grid(history: DataFrame, layout: DataFrame, message_key: Column, slot_key: Column, **fields: Column) -> DataFrame:
     """The layout under each station, filled with ``fields`` of the newest message that has each slot's key.
 
-    One aggregate over one scan finds the newest messages, and the stations as the rows with a null key.
+    One aggregate over one scan finds the stations and their newest messages. Messages outside the layout share a null
+    key and lose their payload, so a task shuffles one row per station and slot shown, and one more per station.
     """
     places = layout.limit(MAX_LAYOUT_SLOTS + 1).select(slot_key.alias("key"), F.struct(*SLOT[1:]).alias("slot"))
     too_large = F.raise_error(F.lit(f"the layout has more than {MAX_LAYOUT_SLOTS} slots"))
     all_places = F.when(F.count("*") <= MAX_LAYOUT_SLOTS, F.collect_list(F.struct("key", "slot"))).otherwise(too_large)
     own_place = F.array(F.struct("key", F.lit(None).alias("slot")))
-    unfolded = F.when(F.isnull("key"), places.agg(all_places).scalar()).otherwise(own_place)
+    unfolded = F.when(F.col("is_first"), F.concat(own_place, places.agg(all_places).scalar())).otherwise(own_place)
 
-    keyed = history.withColumn("key", F.explode(F.array_distinct(F.array(message_key, F.lit(None)))))
-    keyed = keyed.selectExpr("station_id", "key", *TIME_ORDER, "nvl2(key, payload, null) as payload")
+    keyed = (
+        history.select("station_id", *TIME_ORDER, "payload", message_key.alias("sent_to"))
+        .join(F.broadcast(places.select("key").distinct()), F.col("sent_to") == F.col("key"), "left")
+        .selectExpr("station_id", "key", *TIME_ORDER, "nvl2(key, payload, null) as payload")
+    )
     cells = (
         latest(keyed, ["station_id", "key"])
-        .select("station_id", "payload", F.isnotnull("key").alias("heard"), F.inline(unfolded))
+        .withColumn("is_first", F.expr("row_number() over (partition by station_id order by key) = 1"))
+        .select("station_id", "payload", F.inline(unfolded))
         .groupBy("station_id", "key")
-        .agg(F.max("payload").alias("payload"), F.max("heard").alias("heard"), F.collect_list("slot").alias("slots"))
+        .agg(
+            F.expr("max(nvl2(slot, null, payload)) as payload"),
+            F.expr("bool_or(slot is null and key is not null) as heard"),
+            F.collect_list("slot").alias("slots"),
+        )
         .select("station_id", "payload", "heard", F.inline("slots"))
     )
     return fill_cells(cells, **fields)
