@@ -34,6 +34,7 @@ JOBS = {
     "build-slot-table": history.build_slot_table,
     "build-typed-history": stores.build_typed_history,
     "store-by-station": stores.store_by_station,
+    "running-values": stores.running_values,
     "pack-lives": stores.pack_lives,
     "sql": stores.run_sql,
     "compact": compaction.compact,
@@ -89,7 +90,7 @@ _OPTIONS = {
     "readings": {"help": "the table of slot readings"},
     "requests": {"help": "the table of trace requests"},
     "reviews": {"help": "the table of charge reviews"},
-    "store": {"help": "the folder of a typed history"},
+    "store": {"help": "the folder of a typed history, or for running-values that of a history by station"},
     "statement": {"help": "the SQL to run"},
     "database": {"help": "the database to publish the SQL names in"},
     "packs": {"nargs": "+", "help": "the serials of the packs to find"},

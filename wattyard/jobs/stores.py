@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattyard.operators import live
+from wattyard.operators import energy, live
 from wattyard.sources import schemas, sinks, tables
 from wattyard.stores import catalog
 from wattyard.stores.stations import StationHistory
@@ -74,3 +74,16 @@ def store_by_station(spark: SparkSession, source: str, output: str, buckets: int
     store = StationHistory(spark, output)
     store.append(tables.read_checked(spark, source, schemas.HISTORY), buckets)
     return sinks.replace_table(store.per_station(live.latest_per_topic), f"{output}/latest_per_topic")
+
+
+def running_values(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Replace ``software_energy`` and ``uptimes`` with the running values of a history that is stored by station.
+
+    The energy is integrated anew over all stored meter messages, so it does not restart with the logger as the totals
+    in the payloads do. Only the hubs' rows are shuffled.
+    """
+    history = StationHistory(spark, store)
+    sinks.replace_table(history.per_station(energy.uptime_carry_forward), f"{output}/uptimes")
+    totals = history.per_station(energy.software_energy)
+    shown = totals.selectExpr("seq", "station_id", "created_at", "watts / 1000 as p_total_kw", *energy.LOGGER_KEYS)
+    return sinks.replace_table(shown, f"{output}/software_energy")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattyard.functions import payload
-from wattyard.jobs import incremental
+from wattyard.jobs import incremental, stores
 from wattyard.jobs import ingest as ingest_jobs
 from wattyard.operators import energy, ingest, metering
 from wattyard.session import scratch_folder
 from wattyard.sources.dataset import Dataset
+from wattyard.stores.stations import StationHistory
 
 
 def _backfilled(spark: SparkSession, data_dir: str, unguarded: bool, keys: Sequence[str]) -> DataFrame:
@@ -54,6 +55,13 @@ def uptime_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.uptime_carry_forward(Dataset(spark, data_dir).history())
 
 
+def bucketed_software_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running energy over all stored meter messages, from a copy of the history that is bucketed by station."""
+    store = scratch_folder(spark, "by-station")
+    StationHistory(spark, store).append(Dataset(spark, data_dir).history())
+    return stores.running_values(spark, store, scratch_folder(spark, "running-values"))
+
+
 def daily_energy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station day's energy, and whether the meter advanced by as much over the same moments."""
     return energy.daily_reconciliation(Dataset(spark, data_dir).messages())

@@ -3,6 +3,10 @@
 The shuffle by station is paid once, when rows are stored. Latest values, running energy and carried uptimes then read
 each bucket in one task and shuffle nothing. A hub would make its bucket the slowest task of every such job, so hubs
 are stored apart, without buckets, and the operators split them as they do in any other table.
+
+A station can become a hub at any append. Its earlier rows are not moved: from then on the buckets' readers skip them,
+and the hubs' readers take them from the same files as from a plain table. Files are sorted by station, so Parquet
+skips most row groups for both.
 """
 
 from __future__ import annotations
@@ -11,35 +15,61 @@ import hashlib
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattyard.session import side_by_side
 from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.files import Folder
 
-_LAYOUT = "_layout.json"
+_LAYOUT = "_layout"
 
 
 class StationHistory:
-    """A folder with the bucketed table ``stations``, the table ``hubs`` by day, and a note of the layout.
+    """A folder with the bucketed table ``stations``, the table ``hubs`` by day, and notes of the layout.
 
-    The first rows fix the layout. When the fleet has outgrown it, append :meth:`read` to a new folder.
+    The first append fixes the number of buckets. When the fleet has outgrown it, append :meth:`read` to a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, Folder(spark, folder)
         self._stations, self._hubs = self._folder.child("stations"), self._folder.child("hubs")
 
+    def _notes(self) -> list[str]:
+        """The names of the layouts so far, oldest first. Each has all the hubs of the one before it, and more."""
+        return [name for name in self._folder.names() if name.startswith(_LAYOUT)]
+
     def layout(self) -> dict:
         """The number of ``buckets``, and the stations that are ``hubs``."""
-        return json.loads(self._folder.read_text(_LAYOUT))
+        return self._layout_at(-1)
+
+    def _layout_at(self, position: int) -> dict:
+        if not (notes := self._notes()):
+            raise FileNotFoundError(f"{self._folder.path} holds no history by station")
+        return json.loads(self._folder.read_text(notes[position]))
+
+    def _is_promoted(self) -> Column:
+        """Whether a row's station became a hub after the first append, and so may have rows in the buckets."""
+        return F.col("station_id").isin(sorted(set(self.layout()["hubs"]) - set(self._layout_at(0)["hubs"])))
 
-    def _choose_layout(self, history: DataFrame, buckets: int) -> None:
-        """A hub has more than a bucket's share of the rows, so there are fewer hubs than buckets."""
-        sizes = history.groupBy("station_id").count()
-        hubs = sizes.where(F.col("count") * buckets > sizes.agg(F.sum("count")).scalar()).collect()
-        self._folder.publish_text(_LAYOUT, json.dumps({"buckets": buckets, "hubs": sorted(hub for hub, _ in hubs)}))
+    def _unbucketed(self, table: Folder) -> DataFrame:
+        """All rows in the files of either table, which Spark may split among any number of tasks."""
+        if not table.exists():
+            return tables.empty(self._spark, schemas.HISTORY)
+        return tables.read_history(self._spark, table.path)
+
+    def _promote(self, layout: dict, added: DataFrame) -> list[str]:
+        """Note and return the hubs, now including each station that ``added`` takes over a bucket's share of the rows.
+
+        Fewer stations than buckets can be that large at once. A hub stays one, so no row has to move back.
+        """
+        stored = self._unbucketed(self._stations).unionByName(self._unbucketed(self._hubs))
+        sizes = stored.unionByName(added).groupBy("station_id").count()
+        large = sizes.where(F.col("count") * layout["buckets"] > sizes.agg(F.sum("count")).scalar()).collect()
+        hubs = sorted({*layout["hubs"], *(station for station, _ in large)})
+        if hubs != layout["hubs"] or not self._notes():
+            self._folder.publish_text(f"{_LAYOUT}_{len(hubs):09}.json", json.dumps(layout | {"hubs": hubs}))
+        return hubs
 
     def _table(self) -> str:
         """The bucketed table's name in the catalog, which is the only place where Spark looks for buckets."""
@@ -56,27 +86,30 @@ class StationHistory:
     def append(self, history: DataFrame, buckets: int | None = None) -> None:
         """Add the messages whose ``seq`` is not stored yet, as one sorted file per bucket.
 
-        A new table gets that many ``buckets``, by default one per shuffle partition.
+        A new table gets that many ``buckets``, by default one per shuffle partition. Hubs are noted before any row is
+        written, so an interrupted append can be repeated. Finding them reads the stored rows' stations, nothing more.
         """
-        if _LAYOUT not in self._folder.names():
-            self._choose_layout(history, buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions")))
-        layout, rows = self.layout(), history.select(*schemas.MESSAGE_COLUMNS)
+        unused = {"buckets": buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions")), "hubs": []}
+        layout = self.layout() if self._notes() else unused
         if buckets not in (None, layout["buckets"]):
             raise ValueError(f"{self._folder.path} has {layout['buckets']} buckets; store it anew to change that")
-        is_hub = F.col("station_id").isin(layout["hubs"])
+        rows = sinks.not_stored(history.select(*schemas.MESSAGE_COLUMNS), self._stations.path)
+        was_hub = F.col("station_id").isin(layout["hubs"])
+        missing = rows.where(~was_hub).unionByName(sinks.not_stored(rows.where(was_hub), self._hubs.path))
+        is_hub = F.col("station_id").isin(self._promote(layout, missing))
 
         def append_stations() -> None:
-            missing = sinks.not_stored(rows.where(~is_hub), self._stations.path)
-            sinks.appender(missing.repartition(layout["buckets"], "station_id")).insertInto(self._table())
+            sinks.appender(rows.where(~is_hub).repartition(layout["buckets"], "station_id")).insertInto(self._table())
 
-        side_by_side(self._spark, append_stations, lambda: sinks.append_missing(rows.where(is_hub), self._hubs.path))
+        side_by_side(self._spark, append_stations, lambda: sinks.append_days(missing.where(is_hub), self._hubs.path))
 
     def stations(self) -> DataFrame:
         """The messages of all stations but the hubs, already partitioned by station."""
-        return self._spark.table(self._table())
+        return self._spark.table(self._table()).where(~self._is_promoted())
 
     def hubs(self) -> DataFrame:
-        return tables.read_history(self._spark, self._hubs.path)
+        """The hubs' messages, with those from before they were hubs."""
+        return self._unbucketed(self._hubs).unionByName(self._unbucketed(self._stations).where(self._is_promoted()))
 
     def read(self) -> DataFrame:
         """All messages."""
