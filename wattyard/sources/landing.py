@@ -7,14 +7,17 @@ The payload is Base64, so that every byte survives, line breaks and invalid UTF-
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StringType, StructType
 
 from wattyard.functions import topics
 from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.files import Folder
-from wattyard.sources.log_files import TASK_BYTES, LogFiles
+from wattyard.sources.log_files import TASK_BYTES, LogFiles, file_sizes, recorded_sizes
 
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _READ_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
@@ -66,6 +69,32 @@ def log_lines(spark: SparkSession, folder: str, streaming: bool = True, task_byt
     return _parsed(reader.load(Folder(spark, folder).uri()))
 
 
+class BoundedLogs:
+    """Growing logs for the one stream that keeps this ``checkpoint``, in batches of at most ``max_bytes``.
+
+    After an outage, the backlog is then worked off in steps that each fit the cluster and are each saved.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, checkpoint: str, max_bytes: int):
+        self._folder, self._checkpoint = Folder(spark, folder).uri(), Folder(spark, checkpoint).uri()
+        spark.dataSource.register(LogFiles)
+        reader = spark.readStream.format(LogFiles.name()).options(maxBytes=max_bytes, checkpoint=self._checkpoint)
+        #: The stream, with the columns of :func:`log_lines`.
+        self.lines = _parsed(reader.load(self._folder))
+
+    def work_off(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
+        """Run a service on the lines until it has read all that the logs hold now.
+
+        Told to take what is available, Spark ends a stream on a Python source after one batch. So it is started anew.
+        """
+        due = file_sizes(self._folder)
+        while True:
+            start(self.lines).awaitTermination()
+            reached = recorded_sizes(self._folder, self._checkpoint)
+            if all(reached.get(name, 0) >= due.get(name, 0) for name in file_sizes(self._folder)):
+                return
+
+
 def subscribed_records(lines: DataFrame, root: str = topics.ROOT) -> DataFrame:
     """The messages under the topic root among some lines. Those of :func:`log_lines` keep their file and offset."""
     place = [name for name in ("log_file", "byte_offset") if name in lines.columns]

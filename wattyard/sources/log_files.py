@@ -1,8 +1,8 @@
 """A Spark data source for the lines of log files that are still being written.
 
 A stream's position is the size that each file had. A line belongs to the stretch of bytes that holds its line
-break. So a half-written line waits until it is complete, Spark's driver only lists the folder and reads no file, and a
-file can be cut into tasks at any byte.
+break. So a half-written line waits until it is complete, Spark's driver only lists the folder and reads no log, and a
+file can be cut into tasks, or into batches of a bounded size, at any byte.
 
 Files may only grow. To rotate a log, begin a file with a new name; an old one can go once it has been read.
 They are opened by Arrow, so they can lie on a shared mount, HDFS, S3, GCS or Azure.
@@ -10,6 +10,7 @@ They are opened by Arrow, so they can lie on a shared mount, HDFS, S3, GCS or Az
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator, Mapping
 
@@ -36,6 +37,28 @@ def waiting_bytes(position: Mapping) -> int:
     return sum(max(0, size - position["sizes"].get(name, 0)) for name, size in file_sizes(position["folder"]).items())
 
 
+def recorded_sizes(folder: str, checkpoint: str) -> dict[str, int]:
+    """How far into each log the last batch reaches that a stream has recorded in its checkpoint, given as a URI."""
+    storage, root = fs.FileSystem.from_uri(checkpoint)
+    if not (batches := list(filter(str.isdigit, file_sizes(f"{checkpoint}/offsets")))):
+        return {}
+    with storage.open_input_stream(f"{root}/offsets/{max(batches, key=int)}") as entry:
+        positions = [json.loads(line) for line in entry.read().splitlines() if line.startswith(b"{")]
+    return next((position["sizes"] for position in positions if position.get("folder") == folder), {})
+
+
+def _advance(reached: Mapping[str, int], sizes: Mapping[str, int], budget: int) -> dict[str, int]:
+    """How far a ``budget`` of bytes gets in each log. All have an equal share, and leave to the others what is over.
+
+    So the backlog of a hub never holds up the logs of quiet stations.
+    """
+    gains, advanced = sorted((size - reached.get(name, 0), name) for name, size in sizes.items()), {}
+    for served, (gain, name) in enumerate(gains):
+        taken = min(gain, -(-budget // (len(gains) - served)))
+        advanced[name], budget = reached.get(name, 0) + taken, budget - taken
+    return advanced
+
+
 def _line_start(file: pa.NativeFile, position: int) -> int:
     """Where the line begins that the byte at ``position`` belongs to."""
     while position:
@@ -84,11 +107,26 @@ class _Stretches:
 
 
 class _Stream(_Stretches, DataSourceStreamReader):
+    """A batch takes at most ``maxBytes``, if that option is set.
+
+    Spark does not tell a Python source where a batch begins when it asks where it should end. A bounded stream
+    therefore also needs the option ``checkpoint``, to look that up.
+    """
+
+    def __init__(self, options: Mapping[str, str]):
+        super().__init__(options)
+        self._max_bytes, self._checkpoint = int(options.get("maxBytes", 0)), options.get("checkpoint")
+        if "maxBytes" in options and (self._max_bytes < 1 or not self._checkpoint):
+            raise ValueError("bounded batches need at least one byte each, and the stream's checkpoint")
+
     def initialOffset(self) -> dict:
         return {"folder": self.folder, "sizes": {}}
 
     def latestOffset(self) -> dict:
-        return {"folder": self.folder, "sizes": dict(sorted(file_sizes(self.folder).items()))}
+        sizes = file_sizes(self.folder)
+        if self._max_bytes:
+            sizes = _advance(recorded_sizes(self.folder, self._checkpoint), sizes, self._max_bytes)
+        return {"folder": self.folder, "sizes": dict(sorted(sizes.items()))}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return self.plan(start["sizes"], end["sizes"])

@@ -51,11 +51,16 @@ class Output(NamedTuple):
     rows: View = lambda changes: changes
 
 
+def checkpoint_of(output: str) -> str:
+    """Where the service that writes under ``output`` keeps its checkpoint."""
+    return f"{output}/checkpoint"
+
+
 def writer(stream: DataFrame, output: str, every: str | None) -> DataStreamWriter:
     """A writer with the service's trigger, and its checkpoint inside ``output``."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     named = stream.writeStream.queryName(f"wattyard {output}")
-    return named.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    return named.option("checkpointLocation", checkpoint_of(output)).trigger(**trigger)
 
 
 def start_batches(
