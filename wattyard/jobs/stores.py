@@ -76,6 +76,16 @@ def store_by_station(spark: SparkSession, source: str, output: str, buckets: int
     return sinks.replace_table(store.per_station(live.latest_per_topic), f"{output}/latest_per_topic")
 
 
+def rebucket(spark: SparkSession, store: str, buckets: int) -> DataFrame:
+    """Store a history by station anew in this many buckets, and switch to it in one step.
+
+    Its small files are merged and its hubs are chosen anew. The earlier files stay for jobs that are reading them.
+    """
+    history = StationHistory(spark, store)
+    history.rebucket(buckets)
+    return history.read()
+
+
 def running_values(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Replace ``software_energy`` and ``uptimes`` with the running values of a history that is stored by station.
 

@@ -7,12 +7,16 @@ are stored apart, without buckets, and the operators split them as they do in an
 A station can become a hub at any append. Its earlier rows are not moved: from then on the buckets' readers skip them,
 and the hubs' readers take them from the same files as from a plain table. Files are sorted by station, so Parquet
 skips most row groups for both.
+
+Spark cannot add buckets to a table. A history that has outgrown its buckets is therefore written once more, as a new
+*generation*, and one small file switches readers and writers over to it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,17 +26,19 @@ from wattyard.session import side_by_side
 from wattyard.sources import schemas, sinks, tables
 from wattyard.sources.files import Folder
 
+#: The most rows that the buckets hold on average before an append gives the history more of them.
+BUCKET_ROWS = 20_000_000
+#: It then gets room for this many times its rows, so all rewrites together cost little more than the last.
+HEADROOM = 4
 _LAYOUT = "_layout"
+_SWITCH = "_switch"
 
 
-class StationHistory:
-    """A folder with the bucketed table ``stations``, the table ``hubs`` by day, and notes of the layout.
-
-    The first append fixes the number of buckets. When the fleet has outgrown it, append :meth:`read` to a new folder.
-    """
+class _Generation:
+    """A folder with the table ``stations`` in a fixed number of buckets, ``hubs`` by day, and notes of the layout."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, Folder(spark, folder)
+    def __init__(self, spark: SparkSession, folder: Folder):
+        self._spark, self._folder = spark, folder
         self._stations, self._hubs = self._folder.child("stations"), self._folder.child("hubs")
 
     def _notes(self) -> list[str]:
@@ -83,16 +89,12 @@ class StationHistory:
         self._spark.catalog.refreshTable(name)
         return name
 
-    def append(self, history: DataFrame, buckets: int | None = None) -> None:
-        """Add the messages whose ``seq`` is not stored yet, as one sorted file per bucket.
-
-        A new table gets that many ``buckets``, by default one per shuffle partition. Hubs are noted before any row is
-        written, so an interrupted append can be repeated. Finding them reads the stored rows' stations, nothing more.
-        """
+    def append(self, history: DataFrame, buckets: int | None) -> None:
+        """Add the missing rows. Hubs are noted before any row is written, so an interrupted append can be repeated."""
         unused = {"buckets": buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions")), "hubs": []}
         layout = self.layout() if self._notes() else unused
         if buckets not in (None, layout["buckets"]):
-            raise ValueError(f"{self._folder.path} has {layout['buckets']} buckets; store it anew to change that")
+            raise ValueError(f"{self._folder.path} has {layout['buckets']} buckets; rebucket it to change that")
         rows = sinks.not_stored(history.select(*schemas.MESSAGE_COLUMNS), self._stations.path)
         was_hub = F.col("station_id").isin(layout["hubs"])
         missing = rows.where(~was_hub).unionByName(sinks.not_stored(rows.where(was_hub), self._hubs.path))
@@ -111,10 +113,67 @@ class StationHistory:
         """The hubs' messages, with those from before they were hubs."""
         return self._unbucketed(self._hubs).unionByName(self._unbucketed(self._stations).where(self._is_promoted()))
 
+
+class StationHistory:
+    """The history by station in a folder, for one writer at a time. Every call works on the current generation."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, Folder(spark, folder)
+
+    def _switches(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith(_SWITCH)]
+
+    def _current(self) -> _Generation:
+        """The generation in the subfolder that the last switch names. The first one lies in the folder itself."""
+        if switches := self._switches():
+            return _Generation(self._spark, self._folder.child(self._folder.read_text(switches[-1])))
+        return _Generation(self._spark, self._folder)
+
+    def layout(self) -> dict:
+        """The number of ``buckets``, and the stations that are ``hubs``."""
+        return self._current().layout()
+
+    def append(self, history: DataFrame, buckets: int | None = None, bucket_rows: int = BUCKET_ROWS) -> None:
+        """Add the messages whose ``seq`` is not stored yet, as one sorted file per bucket. It is safe to repeat.
+
+        A new history gets that many ``buckets``, and a stored one must have them. Without that number it begins with
+        one per shuffle partition, and gets more whenever they hold over ``bucket_rows`` on average.
+        """
+        current = self._current()
+        current.append(history, buckets)
+        if buckets is None and (needed := current.stations().count() / bucket_rows) > current.layout()["buckets"]:
+            self.rebucket(math.ceil(HEADROOM * needed))
+
+    def rebucket(self, buckets: int) -> None:
+        """Store all messages anew in this many buckets, with the hubs that this number calls for.
+
+        That also merges the files of all appends, and returns a hub that is no longer large to the buckets. An
+        interrupted call changes nothing. The earlier generation stays on disk for the jobs that are still reading it.
+        """
+        if buckets < 1:
+            raise ValueError("a history needs at least one bucket")
+        drafts, switch = Folder(self._spark, self._folder.path), f"{_SWITCH}_{len(self._switches()):09}"
+        name = drafts.reserve("generation")
+        try:
+            _Generation(self._spark, drafts.child(name)).append(self.read(), buckets)
+        except BaseException:
+            drafts.discard_own()
+            raise
+        self._folder.publish_text(switch, name)
+
+    def stations(self) -> DataFrame:
+        """The messages of all stations but the hubs, already partitioned by station."""
+        return self._current().stations()
+
+    def hubs(self) -> DataFrame:
+        """All messages of the hubs."""
+        return self._current().hubs()
+
     def read(self) -> DataFrame:
         """All messages."""
-        return self.stations().unionByName(self.hubs())
+        return self.per_station(lambda messages: messages)
 
     def per_station(self, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The result of an operator that treats each station by itself. Only the hubs' rows are shuffled."""
-        return operator(self.stations()).unionByName(operator(self.hubs()))
+        current = self._current()
+        return operator(current.stations()).unionByName(operator(current.hubs()))
