@@ -98,6 +98,50 @@ def test_the_logger_keeps_its_total_along_a_growing_log(spark, logs, output, run
     assert values(ledger.read_batches(spark, output), "written waiting_bytes", by="batch") == [(1, 0), (1, 0)]
 
 
+def bounded_batch(folder, checkpoint, max_bytes):
+    """Record and read one more batch as Spark would after a restart. Returns the bytes taken by log, and the lines."""
+    options = {"path": folder.as_uri(), "checkpoint": checkpoint.as_uri(), "maxBytes": max_bytes}
+    reader, offsets = log_files.LogFiles(options).streamReader(None), checkpoint / "offsets"
+    offsets.mkdir(exist_ok=True)
+    before, end = log_files.recorded_sizes(options["path"], options["checkpoint"]), reader.latestOffset()
+    (offsets / str(len(list(offsets.iterdir())))).write_text("\n".join(["v1", "{}", json.dumps(end)]))
+    batches = [batch for task in reader.partitions({"sizes": before}, end) for batch in reader.read(task)]
+    taken = {name: size - before.get(name, 0) for name, size in end["sizes"].items()}
+    return taken, [(row["log_file"], row["line"]) for batch in batches for row in batch.to_pylist()]
+
+
+@settings(deadline=None)
+@given(st.dictionaries(st.sampled_from("abc"), st.text("xy\n", max_size=20)), st.integers(1, 9))
+def test_bounded_batches_are_full_and_bring_each_logs_lines_once_in_order(tmp_path_factory, texts, max_bytes):
+    folder, checkpoint = tmp_path_factory.mktemp("logs"), tmp_path_factory.mktemp("checkpoint")
+    for name, text in texts.items():
+        extend(folder / name, text.encode())
+    delivered = []
+    for waiting in [*range(sum(map(len, texts.values())), 0, -max_bytes), 0]:
+        taken, lines = bounded_batch(folder, checkpoint, max_bytes)
+        assert sum(taken.values()) == min(waiting, max_bytes)
+        delivered += lines
+    for name, text in texts.items():
+        assert [read for log, read in delivered if log == name] == text.encode().split(b"\n")[:-1]
+
+
+def test_the_backlog_of_hubs_does_not_hold_up_a_quiet_log(logs, tmp_path):
+    for name, size in {"a hub": 5000, "another hub": 900, "quiet": 20}.items():
+        extend(logs / name, b"x" * size)
+    assert bounded_batch(logs, tmp_path, 100)[0] == {"a hub": 40, "another hub": 40, "quiet": 20}
+    with pytest.raises(ValueError, match="checkpoint"):
+        log_files.LogFiles({"path": logs.as_uri(), "maxBytes": 100}).streamReader(None)
+
+
+def test_the_logger_works_off_a_backlog_in_bounded_batches(spark, logs, output, run):
+    backlog = b"".join(line(seq, b'{"p_total":36000}') for seq in (1, 3, 5))
+    extend(logs / "a.log", backlog)
+    run("accounted-logger", "--logs", "--max-bytes", str(len(backlog) - 30))
+    stored = values(tables.read_history(spark, f"{output}/history"), "payload")
+    assert [json.loads(text)["sw_calculated_energy"] for text in stored] == [0, 0.02, 0.04]
+    assert values(ledger.read_batches(spark, output), "written waiting_bytes", by="batch") == [(2, 30), (1, 0)]
+
+
 def test_one_large_log_is_read_by_many_tasks(spark, logs):
     extend(logs / "hub.log", b"".join(map(line, range(100))))
     lines = landing.log_lines(spark, str(logs), streaming=False, task_bytes=4000)

@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wattyard.jobs import compaction, history, incremental, ingest, reports, stores, training
@@ -20,6 +21,7 @@ from wattyard.session import build_session
 from wattyard.sources import landing, schemas, tables
 from wattyard.streaming import alerts, ledger, live, stalls, summaries
 from wattyard.streaming import ingest as ingest_services
+from wattyard.streaming.service import checkpoint_of
 
 #: A job's options are its parameters.
 JOBS = {
@@ -34,6 +36,7 @@ JOBS = {
     "build-slot-table": history.build_slot_table,
     "build-typed-history": stores.build_typed_history,
     "store-by-station": stores.store_by_station,
+    "rebucket": stores.rebucket,
     "running-values": stores.running_values,
     "pack-lives": stores.pack_lives,
     "sql": stores.run_sql,
@@ -90,11 +93,11 @@ _OPTIONS = {
     "readings": {"help": "the table of slot readings"},
     "requests": {"help": "the table of trace requests"},
     "reviews": {"help": "the table of charge reviews"},
-    "store": {"help": "the folder of a typed history, or for running-values that of a history by station"},
+    "store": {"help": "the folder of a typed history, or of a history by station for the jobs on that"},
     "statement": {"help": "the SQL to run"},
     "database": {"help": "the database to publish the SQL names in"},
     "packs": {"nargs": "+", "help": "the serials of the packs to find"},
-    "buckets": {"type": int, "help": "the number of buckets of a new table"},
+    "buckets": {"type": int, "help": "the number of buckets; without it, a history gets more as it grows"},
     "refreshes": {"type": int, "help": "how often to refresh the table; 0 goes on until stopped"},
     "every_s": {"type": float, "help": "the seconds between refreshes"},
     "day": {"type": dt.date.fromisoformat, "help": "work on this UTC day only"},
@@ -130,15 +133,21 @@ def _serve(
         options["layout"] = tables.read_rack_layout(spark, options["layout"])
     if once:
         options["every"] = None
-    if logs and max_bytes:
-        raise SystemExit("a batch takes all that the logs have gained, so --max-bytes does not apply")
-    if landed or logs:
-        lines = landing.log_lines(spark, source) if logs else landing.follow_lines(spark, source, max_bytes)
-        set_aside = ingest_services.start_unfit_lines(lines, options["output"], options["every"])
-        start(lines if schema is None else landing.subscribed_records(lines), **options).awaitTermination()
-        set_aside.awaitTermination()
-    else:
+    if not (landed or logs):
         start(tables.follow(spark, source, schema, max_bytes), **options).awaitTermination()
+        return
+
+    def start_on(lines: DataFrame) -> StreamingQuery:
+        return start(lines if schema is None else landing.subscribed_records(lines), **options)
+
+    lines = landing.log_lines(spark, source) if logs else landing.follow_lines(spark, source, max_bytes)
+    set_aside = ingest_services.start_unfit_lines(lines, options["output"], options["every"])
+    bounded = logs and max_bytes and landing.BoundedLogs(spark, source, checkpoint_of(options["output"]), max_bytes)
+    if bounded and once:
+        bounded.work_off(start_on)
+    else:
+        start_on(bounded.lines if bounded else lines).awaitTermination()
+    set_aside.awaitTermination()
 
 
 def _choices_of(query: Callable) -> list[str]:
