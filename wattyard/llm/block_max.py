@@ -11,7 +11,11 @@ from wattyard.llm.text import bounds, ranges, run_starts
 BLOCK_ROWS = 128
 #: A term's list is long if more than one in this many rows have the term.
 LONG_LIST_SHARE = 12
+#: Short lists are stored and fetched in chunks of this many postings, whose weights fill one cache line.
+CHUNK_POSTINGS = 8
 _QUERIES_AT_ONCE = 128
+#: The floors of a search are raised after this many blocks.
+_BLOCKS_AT_ONCE = 8
 #: Products are rounded to this many places, so that the order of a sum does not decide a tie.
 _PLACES = 9
 
@@ -41,31 +45,45 @@ class BlockMaxIndex:
         self._maxima = self._blocks.max(axis=2)
 
         short = np.flatnonzero(~long)[np.argsort(terms[~long], kind="stable")]
-        self._places, self._weights, self._edges = places[short], weights[short], bounds(lengths * ~is_long)
+        self._edges = bounds(-(-lengths // CHUNK_POSTINGS) * ~is_long)
+        # Postings of weight 0 fill up each list's last chunk.
+        self._weights = np.zeros((self._edges[-1], CHUNK_POSTINGS))
+        self._places = np.zeros_like(self._weights, np.min_scalar_type(len(self._rows)))
+        slots = ranges(self._edges[:-1] * CHUNK_POSTINGS, lengths * ~is_long)
+        self._places.flat[slots], self._weights.flat[slots] = places[short], weights[short]
 
     @staticmethod
     def _floors(best: np.ndarray, k: int) -> np.ndarray:
-        """What a product must exceed to be among a query's ``k`` largest, by the ``best`` so far in each block."""
+        """What a product must exceed to be among a query's ``k`` largest, by the ``best`` so far at each position.
+
+        Similar rows share a block, so the best at each position of any block come closer than the best of each block.
+        """
         reached = np.partition(best, -k)[:, -k] if k <= best.shape[1] else np.zeros(len(best))
         return np.maximum(0, reached - 2 * 10.0**-_PLACES)
 
-    def _search(self, edges: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        products = np.empty((len(edges) - 1, len(self._blocks), BLOCK_ROWS))
-        starts, long_lists = self._edges[terms], self._long_lists[terms]
+    def _short_products(self, edges: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the short lists add to each query's product with each row, by block."""
+        products = np.empty((len(edges) - 1, len(self._blocks) * BLOCK_ROWS))
+        starts = self._edges[terms]
         lengths = self._edges[terms + 1] - starts
-        for of_query, (first, end) in zip(products.reshape(len(products), -1), pairwise(edges.tolist())):
-            postings = ranges(starts[first:end], lengths[first:end])
-            parts = self._weights.take(postings) * weights[first:end].repeat(lengths[first:end])
-            of_query[:] = np.bincount(self._places.take(postings), parts, len(of_query))
+        chunks, postings = np.split(ranges(starts, lengths), bounds(lengths)[edges[1:-1]]), lengths * CHUNK_POSTINGS
+        for of_query, read, (first, end) in zip(products, chunks, pairwise(edges.tolist())):
+            parts = self._weights.take(read, axis=0).ravel()
+            parts *= weights[first:end].repeat(postings[first:end])
+            of_query[:] = np.bincount(self._places.take(read, axis=0).ravel(), parts, len(of_query))
+        return products.reshape(len(products), -1, BLOCK_ROWS)
 
+    def _search(self, edges: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        products, long_lists = self._short_products(edges, terms, weights), self._long_lists[terms]
         factors, long = np.zeros((len(products), self._maxima.shape[1])), long_lists >= 0
         factors[np.repeat(np.arange(len(products)), np.diff(edges))[long], long_lists[long]] = weights[long]
-        best = products.max(axis=2)
-        ceilings = best + factors @ self._maxima.T
-        for block in np.argsort(-ceilings.sum(axis=0)):
-            due = np.flatnonzero(ceilings[:, block] > self._floors(best, k))
+        best, ceilings = products.max(axis=1), products.max(axis=2) + factors @ self._maxima.T
+        for visited, block in enumerate(np.argsort(-ceilings.sum(axis=0))):
+            if visited % _BLOCKS_AT_ONCE == 0:
+                floors = self._floors(best, k)
+            due = np.flatnonzero(ceilings[:, block] > floors)
             products[due, block] = whole = products[due, block] + factors[due] @ self._blocks[block]
-            best[due, block] = whole.max(axis=1)
+            best[due] = np.maximum(best[due], whole)
 
         found = np.flatnonzero(products > self._floors(best, k)[:, None, None])
         queries, places = np.divmod(found, products[0].size)

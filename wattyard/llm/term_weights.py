@@ -34,9 +34,9 @@ FULL_COUNT_WORDS = 100
 SIGNIFICANCE = 0.6
 
 
-def _term_forms(words: Words) -> Iterator[pa.Array]:
-    """The vocabulary as terms: as it is, and cut to each stem length, with null for words that are too short."""
-    vocabulary = words.vocabulary.cast(pa.string())
+def _term_forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """Some words as terms: as they are, and cut to each stem length, with null for those that are too short."""
+    vocabulary = vocabulary.cast(pa.string())
     yield vocabulary
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), "*", "")
@@ -58,14 +58,20 @@ class TermSpace:
     def uses(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words of some texts, and in their order the word and the number of each use of a term."""
         words = Words(letters_only(texts))
-        whole, *stems = _term_forms(words)
+        whole, telling = words.vocabulary.cast(pa.string()), self.vocabulary[: self.telling.shape[1]]
         known = pc.index_in(whole, self.vocabulary).fill_null(-1).to_numpy()
         numbers = np.where(known < 0, len(self.vocabulary) + np.arange(len(known)), known)
         places, terms = [np.arange(len(words.codes))], [numbers[words.codes]]
+        # Only a word that begins like a telling term can have one as its stem.
+        beginnings = (pc.utf8_slice_codeunits(some, 0, min(STEM_LENGTHS)) for some in (whole, telling))
+        alike = pc.is_in(*beginnings).to_numpy(zero_copy_only=False)
+        stemmed = np.flatnonzero(alike[words.codes])
+        codes = (np.cumsum(alike) - 1)[words.codes[stemmed]]
+        _, *stems = _term_forms(whole.filter(alike))
         for form in stems:
-            found = pc.index_in(form, self.vocabulary[: self.telling.shape[1]]).fill_null(-1).to_numpy()[words.codes]
-            places.append(np.flatnonzero(found >= 0))
-            terms.append(found[places[-1]])
+            found = pc.index_in(form, telling).fill_null(-1).to_numpy()[codes]
+            places.append(stemmed[found >= 0])
+            terms.append(found[found >= 0])
         order = np.argsort(np.concatenate(places), kind="stable")
         return words, np.concatenate(places)[order], np.concatenate(terms)[order]
 
@@ -85,7 +91,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, cells = Words(letters_only(batch["text"])), batch["cell"].to_numpy()
         indexed = batch["indexed"].to_numpy(zero_copy_only=False)
-        for form in _term_forms(words):
+        for form in _term_forms(words.vocabulary):
             terms = form.dictionary_encode(null_encoding="encode")
             example, term, uses = tally(words.owner, terms.indices.to_numpy()[words.codes])
             # Binary fractions add up to the same total in any order.
