@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.building import METER, at, values
 from wattyard import cli
 from wattyard.sources import landing, log_files, schemas, tables
-from wattyard.streaming import ingest, ledger
+from wattyard.streaming import ingest, ledger, service
 
 
 def line(seq, payload=b"{}", station="A", topic=METER):
@@ -142,6 +142,18 @@ def test_the_logger_works_off_a_backlog_in_bounded_batches(spark, logs, output,
     assert values(ledger.read_batches(spark, output), "written waiting_bytes", by="batch") == [(2, 30), (1, 0)]
 
 
+def test_a_running_stream_goes_on_from_one_bounded_batch_to_the_next(spark, logs, output):
+    extend(logs / "a.log", b"".join(map(line, (1, 2, 3))))
+    bounded, batches = landing.BoundedLogs(spark, str(logs), service.checkpoint_of(output), 2 * len(line(1))), []
+    messages = landing.subscribed_records(bounded.lines)
+    query = service.start_batches(messages, output, "1 second", lambda rows, _: batches.append(values(rows, "seq")))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert batches == [[1, 2], [3]]
+
+
 def test_one_large_log_is_read_by_many_tasks(spark, logs):
     extend(logs / "hub.log", b"".join(map(line, range(100))))
     lines = landing.log_lines(spark, str(logs), streaming=False, task_bytes=4000)
