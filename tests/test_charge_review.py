@@ -2,12 +2,16 @@
 
 import os
 import random
+import re
 
 import pytest
 
 from tests.building import DAY, at, day, reading, save, values
 from wattyard.jobs import training
+from wattyard.models import charge_review, fitting
+from wattyard.operators.charging import session_readings
 from wattyard.plans import learning
+from wattyard.session import default_settings, materialize
 from wattyard.sources import schemas
 from wattyard.sources.dataset import Dataset
 
@@ -55,3 +59,16 @@ def test_verdicts_go_by_majority_and_held_out_reviews_change_no_chance(spark, tm
     assert values(spark.read.parquet(f"{output}/unmatched_reviews"), "trace_seq", by=None) == [9999]
     second = scored(opinions + [(10 * number, number % 4 > 0) for number in range(50, 60)])
     assert [row[3] for row in second] == [row[3] for row in first]
+
+
+def test_reviews_too_many_to_broadcast_are_matched_without_moving_the_measurements(spark, tmp_path, plan):
+    rows = [reading(60 * seq, f"P{seq // 3}", slot=seq // 3, soc=20, bms_v=50, bms_i=30, seq=seq) for seq in range(6)]
+    traces = spark.read.parquet(save(tmp_path / "traces.parquet", rows, schemas.SLOT_READINGS))
+    paced = materialize(charge_review.paced_readings(session_readings(traces)), "paced-readings")
+    reviews = spark.range(3).selectExpr("id as trace_seq", "id > 0 as abnormal")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sessions = charge_review.describe_sessions(paced, fitting.constant_model("usual_v", 50.0), reviews)
+        by_seq = re.findall(r"\) Exchange\n(Input.*)\nArguments: hashpartitioning\(seq#", plan(sessions))
+        described = values(sessions, "start_seq readings reviews verdict", by="start_seq")
+    assert described == [(0, 3, 3, True), (3, 3, 0, None)]
+    assert by_seq and not any("bms_i#" in columns for columns in by_seq)

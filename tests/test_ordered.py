@@ -110,3 +110,26 @@ def test_copies_count_once_and_only_a_huge_group_of_them_costs_a_shuffle(spark,
     assert values(counted, "n") == list(range(1, 30_001))
     counted.explain()
     assert bool(re.search(r"hashpartitioning\([^)]*seq", capsys.readouterr().out)) == collapse_first
+
+
+def test_copies_are_dropped_in_the_one_sort_and_rows_that_differ_stay(spark, plan):
+    measured = [None, 1.0, 2.0, float("nan")]
+    rows = [{"key": "a", "seq": seq, "value": value} for seq in range(3) for value in measured]
+    frame = spark.createDataFrame(pa.Table.from_pylist(rows * 3))
+    counted = scan(frame, ["key"], ["seq"], previous=["seq"], running={"n": running_sum(F.lit(1))}, distinct=True)
+    steps = plan(counted)
+    assert "Aggregate" not in steps and steps.count(") Sort") == 1
+    assert values(counted, "n", by="n") == list(range(1, 13))
+    kept = Counter((seq, str(value)) for seq, value in counted.select("seq", "value").collect())
+    assert kept == Counter((row["seq"], str(row["value"])) for row in rows)
+
+
+@pytest.mark.parametrize("keys", [3000, 10], ids=["small keys", "keys larger than a task"])
+def test_a_scan_that_drops_copies_takes_more_tasks_for_more_rows(spark, small_pieces, monkeypatch, keys):
+    monkeypatch.setattr(ordered, "SAMPLES_PER_PIECE", 32)
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1000, raising=False)
+    once = spark.range(30_000).selectExpr(f"id % {keys} as key", "id as seq")
+    counted = scan(once.union(once), ["key"], ["seq"], running={"n": running_sum(F.lit(1))}, distinct=True)
+    walked = values(counted.withColumn("task", F.spark_partition_id()), "n task")
+    assert [n for n, _ in walked] == [seq // keys + 1 for seq in range(30_000)]
+    assert max(Counter(task for _, task in walked).values()) < 2000

@@ -78,15 +78,22 @@ def describe_sessions(paced: DataFrame, usual_voltage: PipelineModel, reviews: D
     opinions = reviews.groupBy(F.col("trace_seq").alias("seq")).agg(
         F.count("*").alias("reviews"), F.expr("count_if(abnormal) - count_if(not abnormal) as lead")
     )
+    session = F.struct("start_seq", "station_id", "bms_id").alias("session")
+    # A join by seq scatters each session over all tasks, so the measurements and their wide aggregates stay out of it.
+    verdicts = (
+        paced.select("seq", session)
+        .join(opinions, "seq")
+        .groupBy("session")
+        .agg(F.sum("reviews").alias("reviews"), F.expr("nullif(sum(lead), 0) > 0 as verdict"))
+    )
     sessions = (
-        compared.join(opinions, "seq", "left")
-        .groupBy("start_seq", "station_id", "bms_id")
+        compared.groupBy(session)
         .agg(
             F.min("created_at").alias("started_at"),
-            F.expr("coalesce(sum(reviews), 0) as reviews"),
-            F.expr("nullif(sum(lead), 0) > 0 as verdict"),
             *(F.expr(f"double({value}) as {name}") for name, value in FEATURES.items()),
         )
+        .join(verdicts, "session", "left")
+        .selectExpr("session.*", "started_at", "coalesce(reviews, 0) as reviews", "verdict", *FEATURES)
     )
     # Rounding keeps the order of addition, which varies with the plan, from moving a session across a split.
     return sessions.withColumns({name: F.round(F.coalesce(slots.finite(name), F.lit(0.0)), 6) for name in FEATURES})

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -39,6 +40,8 @@ SAMPLES_PER_PIECE = 32
 PIECES_PER_TASK = 4
 #: Bounds the sample, the list of cuts and the broadcast summaries, however large the input is.
 MAX_PIECES = 8192
+#: A scan that drops copies takes enough tasks for each to sort about this many rows at most.
+ROWS_PER_TASK = 500_000
 
 
 class Cut(NamedTuple):
@@ -125,11 +128,14 @@ def scan(
     :param following: columns of the row after, added as the struct ``following`` (null on the last row).
     :param running: running aggregates to add, by name. Their values may use ``previous``.
     :param distinct: count rows that are exact copies of each other once, within the scan's own shuffle.
+        A second light job counts the rows, to give that shuffle more tasks as they grow.
     :param sized_by: a frame with the same key and order columns and about the same rows, or more, to take
         the sample from. Pass it if it is cheaper to read than ``rows``, as messages are before parsing.
     """
-    walk = _Walk(list(keys), list(order), previous, following, running or {}, distinct)
-    cuts = find_cuts(rows if sized_by is None else sized_by, keys, order)
+    measured = rows if sized_by is None else sized_by
+    tasks = _tasks_needed(measured) if distinct else None
+    walk = _Walk(list(keys), list(order), previous, following, running or {}, distinct, tasks)
+    cuts = find_cuts(measured, keys, order, tasks)
     if not cuts:
         return walk.whole(rows)
     _log.info("making %d cuts in the oversized values of %s", len(cuts), ", ".join(keys))
@@ -143,12 +149,21 @@ def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
     return [F.xxhash64(*keys), *values]
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Cut]:
-    """The cuts of all oversized keys, in order: at most ``MAX_PIECES``."""
+def _session_tasks(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     adaptive_tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    tasks = int(adaptive_tasks or settings.get("spark.sql.shuffle.partitions"))
-    places = min(tasks * PIECES_PER_TASK, MAX_PIECES) * SAMPLES_PER_PIECE
+    return int(adaptive_tasks or settings.get("spark.sql.shuffle.partitions"))
+
+
+def _tasks_needed(rows: DataFrame) -> int | None:
+    """How many tasks should sort the rows. None leaves it to Spark, which may merge them down to one per core."""
+    needed, usual = math.ceil(rows.count() / ROWS_PER_TASK), _session_tasks(rows)
+    return max(needed, usual) if needed > min(usual, rows.sparkSession.sparkContext.defaultParallelism) else None
+
+
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None) -> list[Cut]:
+    """The cuts of all oversized keys, in order: at most ``MAX_PIECES``. ``tasks`` defaults to the session's setting."""
+    places = min((tasks or _session_tasks(rows)) * PIECES_PER_TASK, MAX_PIECES) * SAMPLES_PER_PIECE
     names = ["key", *(f"order_{index}" for index in range(len(order)))]
     # Each candidate draws a place in the sample, and the lowest draw keeps it.
     sample = (
@@ -189,10 +204,18 @@ class _Walk:
     following: Sequence[str]
     running: Mapping[str, Running]
     distinct: bool
+    tasks: int | None
 
     def _gathered(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        # A window shuffles by itself, and only if the rows are not stored by its keys already.
-        return rows.repartition(*by).distinct() if self.distinct else rows
+        if not self.distinct:
+            # A window shuffles by itself, and only if the rows are not stored by its keys already.
+            return rows
+        # Sorted by all columns, copies tie. The walk reuses this sort; hashing would hold every row twice more.
+        others = [name for name in rows.columns if name not in (*by, *self.order)]
+        window = Window.partitionBy(*by).orderBy(*self.order, *others)
+        is_copy = F.row_number().over(window) > F.rank().over(window)
+        shuffled = rows.repartition(self.tasks, *by) if self.tasks else rows.repartition(*by)
+        return shuffled.withColumn("_copy", is_copy).where("not _copy").drop("_copy")
 
     def _neighbours(self, window: WindowSpec) -> dict[str, Column]:
         sides = {"previous": (F.lag, self.previous), "following": (F.lead, self.following)}
